@@ -20,6 +20,8 @@ from landloom.sources import files
 
 Kernel = Callable[..., Iterable[tuple]]
 
+BUNDLE_BYTES = 1 << 19
+
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
@@ -65,13 +67,14 @@ def map_rows(
     keep = [name for name in frame.columns if name not in inputs] if keep is None else list(keep)
     schema, build = _result_builder(frame, keep, outputs)
 
-    def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def results(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in stream:
             for rows, *made in kernel(*(batch.column(name) for name in inputs)):
                 if len(rows):
                     yield build([batch.column(name).take(rows) for name in keep], made)
 
-    return frame.select(*dict.fromkeys([*keep, *inputs])).mapInArrow(run, schema)
+    narrow = frame.select(*dict.fromkeys([*keep, *inputs]))
+    return narrow.mapInArrow(lambda stream: _bundled(results(stream)), schema)
 
 
 def map_groups(
@@ -98,6 +101,19 @@ def map_groups(
     return groups.applyInArrow(run, schema)
 
 
+def _bundled(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join small batches, such as one per file, since each costs a message to the JVM."""
+    waiting, size = [], 0
+    for batch in stream:
+        waiting.append(batch)
+        size += batch.get_total_buffer_size()
+        if size >= BUNDLE_BYTES:
+            yield pa.concat_batches(waiting) if len(waiting) > 1 else batch
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _result_builder(
     frame: DataFrame, carried: Sequence[str], outputs: str
 ) -> tuple[StructType, Callable[[list, Sequence], pa.RecordBatch]]:

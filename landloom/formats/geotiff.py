@@ -90,6 +90,8 @@ def decode(content: bytes) -> Image:
 def _read_tags(content: bytes, order: str) -> dict[int, tuple]:
     (directory,) = struct.unpack_from(order + "I", content, 4)
     (n_tags,) = struct.unpack_from(order + "H", content, directory)
+    if directory + 6 + 12 * n_tags > len(content):
+        raise Unreadable("cut_off")
     tags = {}
     for entry in range(directory + 2, directory + 2 + 12 * n_tags, 12):
         tag, kind, count, place = struct.unpack_from(order + "HHII", content, entry)

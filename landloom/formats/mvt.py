@@ -91,17 +91,17 @@ def _zigzag(values: np.ndarray) -> np.ndarray:
 
 def _varints(numbers: np.ndarray, bounds: np.ndarray | slice = slice(None)) -> pa.Array:
     """Base-128 encodings, one per number or concatenated between the positions in `bounds`."""
-    rest = numbers.astype(np.uint64)
-    sizes = np.ones(len(rest), np.int64)
-    for shift in range(7, int(rest.max(initial=0)).bit_length(), 7):
-        sizes += rest >> shift != 0
-    places = ragged.offsets(sizes)
-    encoded, at = np.empty(places[-1], np.uint8), places[:-1]
-    while len(at):
-        more = rest > 127
-        encoded[at] = rest.astype(np.uint8) & 127 | more.view(np.uint8) << 7
-        rest, at = rest[more] >> 7, at[more] + 1
-    cuts = places[bounds].astype(np.int32)
+    unsigned = numbers.astype(np.uint64)
+    greatest = int(unsigned.max(initial=1))
+    rest = unsigned.astype(np.min_scalar_type(greatest))
+    digits = np.empty((len(rest), (greatest.bit_length() + 6) // 7), np.uint8)
+    is_used, sizes = np.empty(digits.shape, bool), np.zeros(len(rest), np.uint8)
+    more = np.ones(len(rest), bool)
+    for place in range(digits.shape[1]):
+        is_used[:, place], sizes, more = more, sizes + more, rest > 127
+        digits[:, place], rest = rest.astype(np.uint8) | more.view(np.uint8) << 7, rest >> 7
+    encoded = digits.ravel().compress(is_used.ravel())
+    cuts = ragged.offsets(sizes)[bounds].astype(np.int32)
     return pa.Array.from_buffers(
         pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(encoded)]
     )

@@ -17,9 +17,7 @@ GEOMETRY = "struct<rings: array<array<array<double>>>>"
 RINGS = "array<struct<xs: array<double>, ys: array<double>>>"
 BOX = ("xmin", "ymin", "xmax", "ymax")
 
-# Conditions on a ring called `r`. NaN sorts above every number, so it is out of range.
-_IN_RANGE = """(size(r.xs) = 0 OR array_min(r.xs) >= -180 AND array_max(r.xs) < 180
-                              AND array_min(r.ys) > -90 AND array_max(r.ys) <= 90)"""
+# Conditions on a ring called `r`.
 IS_CLOSED = "(r.xs[0] = element_at(r.xs, -1) AND r.ys[0] = element_at(r.ys, -1))"
 # The first three points nearly always settle it. Otherwise points are compared as text, because
 # array_distinct hashes strings but compares structs pairwise; adding zero turns -0.0 into 0.0.
@@ -47,8 +45,14 @@ def sound_rings(stored: str) -> Column:
     A geometry is sound if all its points are longitudes and latitudes and some ring has three
     distinct points.
     """
+    # NaN sorts above every number, and one null ring makes the flattened coordinates null.
+    xs, ys = f"flatten({stored}.xs)", f"flatten({stored}.ys)"
+    in_range = f"""array_min({xs}) >= -180 AND array_max({xs}) < 180
+               AND array_min({ys}) > -90 AND array_max({ys}) <= 90"""
     return F.expr(f"""CASE
-        WHEN forall({stored}, r -> {_IN_RANGE}) AND exists({stored}, r -> {HAS_THREE_POINTS})
+        WHEN ({in_range}) IS NOT true THEN NULL
+        WHEN forall({stored}, r -> if({HAS_THREE_POINTS}, {IS_CLOSED}, false)) THEN {stored}
+        WHEN exists({stored}, r -> {HAS_THREE_POINTS})
         THEN transform(filter({stored}, r -> {HAS_THREE_POINTS}), r -> if({IS_CLOSED}, r,
             struct(concat(r.xs, array(r.xs[0])) AS xs, concat(r.ys, array(r.ys[0])) AS ys)))
         END""")
@@ -80,13 +84,13 @@ def stored_point_count(geometry: str = "geom") -> Column:
 
 def vertex_count(rings: str = "rings") -> Column:
     """The number of points, closing and repeated ones included."""
-    return F.expr(f"aggregate({rings}, 0, (n, r) -> n + size(r.xs))")
+    return F.expr(f"array_size(flatten({rings}.xs))")
 
 
 def box(rings: str = "rings") -> dict[str, Column]:
     """The bounding box as the columns xmin, ymin, xmax and ymax, ready for `withColumns`."""
     return {
-        f"{axis}{end}": F.expr(f"array_{end}(transform({rings}, r -> array_{end}(r.{axis}s)))")
+        f"{axis}{end}": F.expr(f"array_{end}(flatten({rings}.{axis}s))")
         for end in ("min", "max")
         for axis in "xy"
     }

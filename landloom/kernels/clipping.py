@@ -15,7 +15,7 @@ import pyarrow as pa
 from landloom.kernels import ragged
 from landloom.kernels.ragged import Rings
 
-VERTICES_AT_ONCE = 1 << 17
+VERTICES_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)

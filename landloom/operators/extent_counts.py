@@ -94,15 +94,16 @@ def _own_slabs(events: DataFrame) -> DataFrame:
     lines = """inline(array(
         struct(true AS is_column, col AS slab, x AS position),
         struct(false AS is_column, row AS slab, if(is_probe, cols_before - 0.5D, col) AS position)))"""
+    extent = f"if(is_probe, struct({', '.join(_SIDES)}), NULL) AS extent"
+    placed = events.selectExpr("*", extent, lines).where("slab & 1 = 0")
     sums = batches.map_groups(
-        events.selectExpr("*", f"if(is_probe, array({', '.join(_SIDES)}), NULL) AS extent", lines).where("slab & 1 = 0"),
+        placed,
         _slab_sums,
         ["x_strict", "y_strict", "is_column", "slab"],
         ["position", "y", "extent", *_WEIGHTS],
-        "extent array<double>, n_features bigint, n_vertices bigint",
+        placed.select("extent", *_WEIGHTS).schema.simpleString(),
     )
-    sides = (f"extent[{i}] AS {side}" for i, side in enumerate(_SIDES))
-    return sums.selectExpr("x_strict", "y_strict", *sides, *_WEIGHTS)
+    return sums.select("x_strict", "y_strict", "extent.*", *_WEIGHTS)
 
 
 def _slab_sums(x_strict, y_strict, _is_column, _slab, x, y, extents: pa.Array, *weights) -> Iterator[tuple]:

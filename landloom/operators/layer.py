@@ -54,11 +54,12 @@ def with_rings(layer: DataFrame, keep_stored: bool = False) -> DataFrame:
 
     With `keep_stored`, the unrepaired rings come along as `stored`.
     """
+    both = layer.withColumn("stored", geometry.stored_rings())
+    both = both.withColumn("rings", geometry.sound_rings("stored"))
     # A one-item explode is a fence: without it, Catalyst would copy the whole repair into every
     # later filter on the rings or their box.
-    repaired = F.explode(F.array(geometry.sound_rings("stored")))
-    both = layer.withColumn("stored", geometry.stored_rings()).withColumn("rings", repaired)
-    return both if keep_stored else both.drop("stored")
+    fenced = both.withColumn("rings", F.expr("explode(array(rings))"))
+    return fenced if keep_stored else fenced.drop("stored")
 
 
 def sound_features(layer: DataFrame) -> DataFrame:

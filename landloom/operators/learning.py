@@ -89,13 +89,15 @@ def landscape_types(raster: DataFrame, legend: DataFrame, n_types: int = 6, seed
         summaries.with_class_group(raster, legend)
         .groupBy(F.expr("px >> 1 AS square_x"), F.expr("py >> 1 AS square_y"))
         .agg(masks.cell_count().alias("n_cells"), F.array(*cells_of).alias("cells"))
-        .select(*square, "n_cells", array_to_vector(F.expr("transform(cells, n -> n / n_cells)")).alias("features"))
+        .selectExpr(*square, "n_cells", "transform(cells, n -> n / n_cells) AS shares")
     )
-    n_squares = profiles.count()
-    if not n_squares:
+    # K-means needs two different points.
+    n_squares, are_varied = profiles.selectExpr("count(*)", "min(shares) != max(shares)").first()
+    if not are_varied:
         return profiles.selectExpr(*square, "n_cells", "0 AS cluster_no")
-    layout = profiles.repartition(max(math.ceil(n_squares / PROFILES_PER_TASK), 4), *square)
+    vectors = profiles.withColumn("features", array_to_vector("shares")).drop("shares")
+    layout = vectors.repartition(max(math.ceil(n_squares / PROFILES_PER_TASK), 4), *square)
     model = KMeans(k=n_types, seed=seed, maxIter=40, tol=1e-3, predictionCol="cluster_no").fit(
         layout.sortWithinPartitions(*square)
     )
-    return model.transform(profiles).drop("features")
+    return model.transform(vectors).drop("features")

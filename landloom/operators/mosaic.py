@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landloom import runtime
 from landloom.functions import masks
+from landloom.functions.masks import PATCH
 from landloom.model import TOP_LEVEL, Grid
 from landloom.operators import patches, spans
 
@@ -20,15 +22,16 @@ def flatten(cells: DataFrame) -> DataFrame:
 
 
 def flatten_cells(cells: DataFrame) -> DataFrame:
-    """The merged raster cell by cell: class_code, raster_id, and n_rasters with data there."""
-    return (
-        patches.unpack(patches.pack(cells, "raster_id"))
-        .groupBy("cx", "cy")
-        .agg(
-            F.expr("max_by(class_code, raster_id) AS class_code"),
-            F.expr("max(raster_id) AS raster_id"),
-            F.expr("count(*) AS n_rasters"),
-        )
+    """The merged raster cell by cell: class_code, raster_id, and n_rasters with data there.
+
+    The rasters are counted patch by patch too, so single cells appear only after the last shuffle.
+    """
+    stack = runtime.checkpoint(patches.pack(cells, "raster_id"))
+    counts = ", ".join(f"count_if(getbit(mask, {bit}) = 1)" for bit in range(64))
+    depths = stack.groupBy(*PATCH).agg(F.expr(f"array({counts}) AS depths"))
+    merged = patches.keep_top(stack, "raster_id").join(depths.hint("merge"), list(PATCH))
+    return patches.unpack(merged).selectExpr(
+        "cx", "cy", "class_code", "raster_id", "depths[int((cy & 7) * 8 + (cx & 7))] AS n_rasters"
     )
 
 

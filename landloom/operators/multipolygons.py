@@ -23,7 +23,7 @@ def with_polygons(features: DataFrame) -> DataFrame:
     """
     arrange = batches.map_column(features.sparkSession, nesting.polygon_layout, "array<array<int>>")
     layout = F.when(F.expr("size(rings) = 1"), F.expr("array(array(0))")).otherwise(
-        arrange(F.expr("if(size(rings) > 1, rings, NULL)"))
+        arrange(F.expr("if(size(rings) > 1, rings, array())"))
     )
     polygons = F.expr("transform(layout, polygon -> transform(polygon, i -> rings[i]))")
     return features.withColumn("layout", layout).withColumn("polygons", polygons)

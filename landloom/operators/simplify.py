@@ -54,22 +54,24 @@ def simplify_shared_borders(
     features = runtime.checkpoint(layer.without_copies(features))
     points = runtime.checkpoint(_points(features))
 
-    free = (
-        points.where("is_free")
-        .selectExpr("inline(array(first_use, last_use))")
-        .groupBy("feature_id")
-        .agg(F.collect_list("position").alias("free"))
-    )
-    marked = runtime.checkpoint(features.join(free.hint("merge"), "feature_id", "left"))
+    free = points.where("is_free").selectExpr("inline(array(first_use, last_use))")
+    marked = runtime.checkpoint(_with_positions(features, free, "free"))
     blocked = _blocked(_shortcuts(marked, coarsest), points, side=coarsest)
     return batches.map_rows(
-        marked.join(blocked.hint("merge"), "feature_id", "left"),
+        _with_positions(marked, blocked, "blocked"),
         partial(arcs.thin_arcs, tolerances=allowed),
         ["rings", "free", "blocked"],
         _SIMPLIFIED,
     )
 
 
+def _with_positions(features: DataFrame, vertices: DataFrame, name: str) -> DataFrame:
+    """Add `name`, the list of each feature's positions among `vertices`."""
+    listed = vertices.groupBy("feature_id").agg(F.collect_list("position").alias(name))
+    joined = features.join(listed.hint("merge"), "feature_id", "left")
+    return joined.withColumn(name, F.expr(f"nvl({name}, array())"))
+
+
 def _points(features: DataFrame) -> DataFrame:
     """The distinct vertices. For a free one, first_use and last_use name all places where it is."""
     corners = batches.map_rows(
@@ -100,7 +102,7 @@ def _shortcuts(marked: DataFrame, coarsest: float) -> DataFrame:
 
 
 def _blocked(shortcuts: DataFrame, points: DataFrame, side: float) -> DataFrame:
-    """For each feature, the apexes of its shortcuts whose rectangle holds a foreign vertex.
+    """The apexes of the shortcuts whose rectangle holds a foreign vertex.
 
     Both meet in square buckets. A rectangle is followed column by column, so a long diagonal one
     costs its length and not its box, and the semi join stops at the first vertex that it finds.
@@ -138,11 +140,8 @@ def _blocked(shortcuts: DataFrame, points: DataFrame, side: float) -> DataFrame:
         AND (x - x1) * ux + (y - y1) * uy BETWEEN along_min - {slack} AND along_max + {slack}
         AND NOT (x = x1 AND y = y1 OR x = x2 AND y = y2
                  OR {is_skipped("first_use")} OR {is_skipped("last_use")})"""
-    return (
-        bucketed.join(points.hint("merge"), F.expr(obstructs), "left_semi")
-        .groupBy("feature_id")
-        .agg(F.collect_list("apex").alias("blocked"))
-    )
+    obstructed = bucketed.join(points.hint("merge"), F.expr(obstructs), "left_semi")
+    return obstructed.selectExpr("feature_id", "apex AS position")
 
 
 def _buckets(axis: str, start: str, end: str, side: str) -> str:

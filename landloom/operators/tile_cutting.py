@@ -75,20 +75,13 @@ def encode_tiles(
     def cut(some: DataFrame) -> DataFrame:
         return _cut(indexed, some, mvt.encode_geometry, "geometry binary").drop("double_area")
 
-    paged = cut(tiles.where(~may_overflow)).withColumn("page", F.lit(0))
-    if not tiles.where(may_overflow).isEmpty():
-        heavy = runtime.checkpoint(cut(tiles.where(may_overflow)))
-        offsets = ordering.with_total_before(heavy, "page", F.length("geometry") + 16, ["feature_id"], keys)
-        paged = paged.unionByName(offsets.withColumn("page", F.expr(f"int(page div {page_bytes})")))
-
-    pack = partial(mvt.encode_tiles, resolution=indexed.scheme.resolution)
-    pages = (
-        runtime.spread(paged, *keys, "page")
-        .groupBy(*keys, "page")
-        .agg(F.expr("collect_list(struct(feature_id, label, geometry)) AS features"))
-        .selectExpr("*", f"concat_ws('.', '{LAYER_NAME}', nullif(page, 0)) AS layer_name")
-    )
-    return batches.map_rows(pages, pack, ["features", "layer_name"], "n_features bigint, label_sum bigint, payload binary")
+    pages = _packed(cut(tiles.where(~may_overflow)), keys, indexed.scheme)
+    if tiles.where(may_overflow).isEmpty():
+        return pages
+    heavy = runtime.checkpoint(cut(tiles.where(may_overflow)))
+    placed = ordering.with_total_before(heavy, "offset", F.length("geometry") + 16, ["feature_id"], keys)
+    paged = placed.withColumn("page", F.expr(f"int(offset div {page_bytes})"))
+    return pages.unionByName(_packed(paged, [*keys, "page"], indexed.scheme))
 
 
 def whole_tiles(pages: DataFrame) -> DataFrame:
@@ -105,6 +98,20 @@ def whole_tiles(pages: DataFrame) -> DataFrame:
     return pages.join(continued, list(TILE), "left_anti").drop("page").unionByName(joined)
 
 
+def _packed(cut: DataFrame, keys: Sequence[str], scheme: TileScheme) -> DataFrame:
+    """One vector tile per group of `keys`, which is page 0 unless `page` is one of them."""
+    listed = runtime.spread(cut, *keys).groupBy(*keys).agg(
+        F.expr("collect_list(struct(feature_id, label, geometry)) AS features")
+    )
+    paged = listed if "page" in keys else listed.withColumn("page", F.lit(0))
+    return batches.map_rows(
+        paged.selectExpr("*", f"concat_ws('.', '{LAYER_NAME}', nullif(page, 0)) AS layer_name"),
+        partial(mvt.encode_tiles, resolution=scheme.resolution),
+        ["features", "layer_name"],
+        "n_features bigint, label_sum bigint, payload binary",
+    )
+
+
 def _cut(indexed: IndexedLayer, tiles: DataFrame, encode: Callable, column: str) -> DataFrame:
     """Tiles are found from the narrow ranges, so each geometry is shuffled once, not once per tile."""
     scheme = indexed.scheme

@@ -60,9 +60,13 @@ class Package:
 
 def write_package(indexed: IndexedLayer, folder: str, name: str) -> Package:
     """Cut an indexed layer into the package `name`. Each level of it can be read alone."""
-    place = _write_tables(indexed, folder, name)
+    spark, place = indexed.index.sparkSession, _fresh_place(name)
+    runtime.together(
+        spark,
+        lambda: _write_by(tile_cutting.encode_tiles(indexed), f"{folder}/{place}/tiles", "z"),
+        lambda: indexed.index.write.parquet(f"{folder}/{place}/index"),
+    )
     described = {"name": name, "scheme": vars(indexed.scheme), "index": f"{place}/index", "tiles": f"{place}/tiles"}
-    spark = indexed.index.sparkSession
     descriptor = files.qualified(spark, f"{folder}/{name}{manifest.EXTENSION}")
     files.write_bytes(descriptor, json.dumps(described).encode())
     return Package.open(spark, descriptor)
@@ -75,7 +79,7 @@ def shards_to_package(
 
     The merged records, with the audit of the shards, and the invalid records are kept beside it.
     """
-    name = _unique_name()
+    name = NAME_PREFIX + uuid.uuid4().hex
     merged = shards.merge_shards(spark, shard_folder, output_folder=f"{output_folder}/{name}", field=field)
     package, _ = runtime.together(
         spark,
@@ -147,40 +151,36 @@ def write_manifest(spark: SparkSession, package_folder: Folder, output_folder: s
     return store.save(output_folder, manifest=manifest.package_items(listing))
 
 
-def _unique_name() -> str:
-    return NAME_PREFIX + uuid.uuid4().hex
-
-
 def _package_records(merged: Store, folder: str, name: str, scheme: TileScheme) -> Package:
     numbered = records.with_serial_id(merged.read("records"), merged.read("audit"))
     return write_package(IndexedLayer.build(layer.valid_features(numbered, "label"), scheme), folder, name)
 
 
-def _write_tables(indexed: IndexedLayer, folder: str, name: str) -> str:
-    """Write the index and the tiles to a fresh place, and return it relative to `folder`."""
-    place = f"{name}/build-{uuid.uuid4().hex[:12]}"
+def _fresh_place(parent: str) -> str:
+    """A new directory for every attempt, so that the remains of a stopped one are never read."""
+    return f"{parent}/build-{uuid.uuid4().hex[:12]}"
 
-    def write(rows: DataFrame, table: str, *by: str) -> None:
-        rows.hint("rebalance", *by).write.partitionBy(*by).parquet(f"{folder}/{place}/{table}")
 
-    runtime.together(
-        indexed.index.sparkSession,
-        lambda: write(tile_cutting.encode_tiles(indexed), "tiles", *(indexed.per or ["z"])),
-        lambda: write(indexed.index, "index", *indexed.per),
-    )
-    return place
+def _write_by(rows: DataFrame, location: str, key: str, *subkeys: str) -> None:
+    """Write a directory per key. Rebalancing splits a heavy key over several tasks and files."""
+    rows.hint("rebalance", key).write.partitionBy(key, *subkeys).parquet(location)
 
 
 def _write_source_packages(indexed: IndexedLayer, names: DataFrame, folder: str) -> None:
-    place = _write_tables(indexed, folder, "sources")
-    tiles = names.sparkSession.read.schema(f"{_TILES}, source_id bigint").parquet(f"{folder}/{place}/tiles")
-    totals = (
-        indexed.index.selectExpr("source_id", "z", "0L AS n_features")
-        .union(tiles.selectExpr("source_id", "NULL", "n_features"))
-        .groupBy("source_id")
-        .agg(F.expr("count(z) AS n_tiles"), F.expr("max(z) AS deepest_z"), F.expr("sum(n_features) AS n_tile_features"))
+    """Write the tables of all sources in one stage, then their descriptors from the executors."""
+    place = _fresh_place("sources")
+    tiles = tile_cutting.encode_tiles(indexed).withColumn("table", F.lit("tiles"))
+    both = tiles.unionByName(indexed.index.withColumn("table", F.lit("index")), allowMissingColumns=True)
+    _write_by(both, f"{folder}/{place}", "source_id", "table")
+
+    written = names.sparkSession.read.schema(both.schema).parquet(f"{folder}/{place}")
+    totals = written.groupBy("source_id").agg(
+        F.expr("count(weight) AS n_tiles"),
+        F.expr("max(z) AS deepest_z"),
+        F.expr("sum(nvl2(page, n_features, 0L)) AS n_tile_features"),
     )
     scheme = F.struct(*(F.lit(value).alias(key) for key, value in vars(indexed.scheme).items()))
-    tables = (F.concat(F.lit(f"{place}/{table}/source_id="), "source_id").alias(table) for table in ("index", "tiles"))
+    tables = (F.format_string(f"{place}/source_id=%d/table={table}", "source_id").alias(table) for table in ("index", "tiles"))
     descriptor = F.to_json(F.struct("name", scheme.alias("scheme"), *tables, *totals.columns))
-    folders.write_files(names.join(totals, "source_id").select("path", descriptor.cast("binary").alias("content")), folder)
+    described = names.join(totals, "source_id").withColumn("content", descriptor.cast("binary"))
+    folders.write_files(described, folder)

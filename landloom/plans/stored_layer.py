@@ -7,7 +7,6 @@ tile indexes and extent reads never have to decode the geometry.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -56,10 +55,16 @@ def valid(rows: DataFrame) -> DataFrame:
 
 
 def write_layer(edition: Edition, source: DataFrame, field: str, grid: Grid) -> None:
-    """Add the table `layer` to an edition."""
-    n_buckets = max(math.ceil(source.count() / BUCKET_ROWS), edition.spark.sparkContext.defaultParallelism)
+    """Add the table `layer` to an edition.
+
+    Buckets use Spark's own hash and are a multiple of the shuffle width, so the shuffle that removes
+    copies has already brought each bucket's rows together.
+    """
+    width = runtime.task_count(edition.spark)
+    n_buckets = width * (source.count() // (width * BUCKET_ROWS) + 1)
     edition.notes.update(buckets=n_buckets, field=field, grid=vars(grid))
-    edition.write(layer=InParts(_measured(edits.editable(source), edition), _bucket(edition)))
+    rows = _measured(edits.editable(source), edition)
+    edition.write(layer=InParts(rows, _bucket(edition), regroup=False))
 
 
 def merge_edits(edition: Edition, changes: DataFrame) -> Edited:
@@ -76,7 +81,7 @@ def merge_edits(edition: Edition, changes: DataFrame) -> Edited:
 
 
 def _bucket(stored: Store) -> Column:
-    return F.expr(f"string(pmod(xxhash64(bigint(feature_id)), {stored.notes['buckets']}))")
+    return F.expr(f"string(pmod(hash(bigint(feature_id)), {stored.notes['buckets']}))")
 
 
 def _measured(rows: DataFrame, stored: Store) -> DataFrame:

@@ -58,8 +58,19 @@ def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
     return frame.repartition(task_count(frame.sparkSession), *keys)
 
 
+def widened(scan: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores. A larger one stays as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return spread(scan, *keys) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def sized_for_join(frame: DataFrame, n_rows: int) -> DataFrame:
-    """Mark a narrow table for its join: broadcast if its `n_rows` allow, else sort-merge."""
+    """Mark a narrow table for its join: broadcast if its `n_rows` allow, else sort-merge.
+
+    An empty one is marked as such, so that the optimizer removes the join.
+    """
+    if n_rows == 0:
+        return frame.limit(0)
     return F.broadcast(frame) if n_rows <= MAX_BROADCAST_ROWS else frame.hint("merge")
 
 

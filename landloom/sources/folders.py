@@ -41,7 +41,7 @@ def list_folder(spark: SparkSession, folder: str, recursive: bool = False) -> Da
 def fetch(paths: DataFrame, folder: str, contents: dict[str, str]) -> DataFrame:
     """Read files on the executors. `contents` maps each new binary column to its path column.
 
-    Rows leave Python one at a time, so a task never holds all of its files at once.
+    Rows are passed on as they are read, so a task never holds all of its files at once.
     """
     kernel = partial(_fetch, root=files.qualified(paths.sparkSession, folder))
     inputs = list(contents.values())

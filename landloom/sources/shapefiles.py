@@ -24,7 +24,7 @@ from landloom.sources import files, folders
 # What desktop tools call the merge of a folder, which they leave in that same folder.
 STALE_TARGET = "target.shp"
 ID_FIELD = "FEATURE_ID"
-VOLUME_BYTES = 128 << 20
+VOLUME_BYTES = 64 << 20
 RECORDS_AT_ONCE = 10_000
 
 # Well-known text of the coordinate systems that can be declared by their number alone.
@@ -104,7 +104,7 @@ def read_records(shards: DataFrame, field: str = "DLBM", keep: Sequence[str] = (
 
 def record_bytes(rings: str = "rings") -> Column:
     """The size of a feature's record in a .shp file."""
-    return F.expr(f"aggregate({rings}, 52L, (size, r) -> size + 4 + 16 * size(r.xs))")
+    return F.expr(f"52 + 4L * size({rings}) + 16L * size(flatten({rings}.xs))")
 
 
 def write_shards(

@@ -1,19 +1,31 @@
 """The Spark session and the data folders. TEST_DATA_DIR names the folder of the sample tables."""
 
 import os
+from contextlib import contextmanager
 
 import pytest
+from hypothesis import settings
 
 from landloom.session import build_session
 from landloom.sources.tables import SCHEMAS
 from tests.support import made_up
+from tests.support.brute_force import Expected
 
-pytest.register_assert_rewrite("tests.support.compare")
+settings.register_profile("repeatable", derandomize=True, deadline=None, database=None)
+settings.load_profile("repeatable")
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session(
+        "local[*]",
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "6g",
+            # The jobs here are too short for the optimizing compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        },
+    )
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -30,6 +42,12 @@ def data_folders(tmp_path_factory):
     return folders
 
 
+@pytest.fixture(scope="session")
+def expected(data_folders):
+    """The brute-force view of each set of tables."""
+    return {name: Expected(folder) for name, folder in data_folders.items()}
+
+
 @pytest.fixture(scope="session")
 def table(spark):
     """Build one of the input tables from tuples; by default, from its made-up odd rows."""
@@ -38,3 +56,19 @@ def table(spark):
         return spark.createDataFrame(getattr(made_up, name)() if rows is None else rows, SCHEMAS[name])
 
     return build
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """A block that must be stopped by a failure when it calls `owner.name`."""
+
+    @contextmanager
+    def stopping(owner, name):
+        def stop(*args, **kwargs):
+            raise RuntimeError("stopped on purpose")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+            patch.setattr(owner, name, stop)
+            yield
+
+    return stopping

@@ -4,6 +4,7 @@ import json
 import math
 import random
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -313,3 +314,11 @@ def write_rows(rows: list[tuple], like: str, path: str) -> None:
     """Write rows with the schema of the Parquet file `like`."""
     schema = pq.read_schema(like)
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+
+
+def write_folder(files: list[tuple], folder: Path) -> str:
+    """Put rows of (path, modified_at, content) on disk as real files."""
+    for path, _, content in files:
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content)
+    return str(folder)

@@ -1,0 +1,58 @@
+"""The paths of the range counts and running totals that small tables do not reach."""
+
+import random
+from collections import Counter
+from itertools import accumulate
+
+from pyspark.sql import functions as F
+
+from landloom import Grid
+from landloom.operators import extent_counts, ordering, patches, window_counts
+from tests.support.compare import assert_same_rows
+
+BOX = "xmin double, ymin double, xmax double, ymax double"
+
+
+def random_boxes(count, coordinate):
+    pairs = ([sorted(float(coordinate()) for _ in range(2)) for _ in "xy"] for _ in range(count))
+    return [(xs[0], ys[0], xs[1], ys[1]) for xs, ys in pairs]
+
+
+def test_extent_counts_with_many_slabs_and_crowded_coordinates(spark):
+    rng = random.Random(1)
+
+    def coordinate():
+        return rng.choice((7, rng.randrange(20), rng.randrange(400) / 20))
+
+    boxes = [(*box, rng.randrange(4, 99)) for box in random_boxes(900, coordinate)]
+    extents = random_boxes(300, coordinate)
+    found = extent_counts.count_meeting(
+        spark.createDataFrame(extents, BOX), spark.createDataFrame(boxes, f"{BOX}, n_vertices int"), slab_rows=70
+    )
+    met = {e: [b[4] for b in boxes if b[0] <= e[2] and b[2] >= e[0] and b[1] <= e[3] and b[3] >= e[1]] for e in extents}
+    assert_same_rows(found.collect(), [(*extent, len(sizes), sum(sizes)) for extent, sizes in met.items()])
+
+
+def test_windows_that_span_several_tiers(spark):
+    rng = random.Random(2)
+    cells = {(rng.randrange(-900, 1500), rng.randrange(-700, 900)): rng.randrange(4) for _ in range(6000)}
+    extents = random_boxes(120, lambda: rng.choice((rng.randrange(-3200, 3200) / 2, rng.randrange(-12, 12) * 128)))
+    rows = spark.createDataFrame([(*cell, code) for cell, code in cells.items()], "cx long, cy long, class_code long")
+    found = window_counts.summarize_windows(spark.createDataFrame(extents, BOX), patches.pack(rows), Grid(1.0, west=0.0, north=0.0))
+
+    def summary(xmin, ymin, xmax, ymax):
+        counts = Counter(code for (cx, cy), code in cells.items() if xmin <= cx + 0.5 <= xmax and ymin <= -cy - 0.5 <= ymax)
+        top = max(sorted(counts), key=counts.get, default=None)
+        return counts.total(), len(counts), top, counts[top]
+
+    assert_same_rows(found.collect(), [(*extent, *summary(*extent)) for extent in extents])
+
+
+def test_running_totals_carry_over_between_ranges(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(3000).selectExpr("id", "id % 3 = 0 AS is_third")
+    found = ordering.with_total_before(rows, "before", F.col("id"), ["id"], ["is_third"]).collect()
+    for is_third in (True, False):
+        group = sorted(row for row in found if row.is_third == is_third)
+        assert [row.before for row in group] == [0, *accumulate(row.id for row in group[:-1])]
