@@ -15,6 +15,7 @@ from landloom.functions.literals import bits
 
 PATCH = ("px", "py")
 BLOCK = ("block_x", "block_y")
+CELL_BOUNDS = ("cx_min", "cy_min", "cx_max", "cy_max")
 BLOCK_CELLS = 256
 BLOCK_PATCHES = BLOCK_CELLS // 8
 
@@ -58,17 +59,23 @@ def cell_bounds() -> list[Column]:
     return [bound(axis, end) for end in ("min", "max") for axis in "xy"]
 
 
-def window_mask(cx_min: str, cy_min: str, cx_max: str, cy_max: str) -> Column:
-    """The cells of patch (px, py) that lie within inclusive cell bounds."""
-    columns_from = ", ".join(mask_of(columns=range(first, 8)) for first in range(9))
-    rows_from = ", ".join(mask_of(rows=range(first, 8)) for first in range(9))
+def outer_bounds() -> list[Column]:
+    """Aggregates: the bounds around rows that have cell bounds of their own."""
+    return [F.expr(f"{name[-3:]}({name}) AS {name}") for name in CELL_BOUNDS]
 
-    def onward(table: str, offset: str) -> str:
-        return f"array({table})[int(least(greatest({offset}, 0), 8))]"
 
-    return F.expr(f"""
-        {onward(columns_from, f"{cx_min} - px * 8")} & ~{onward(columns_from, f"{cx_max} + 1 - px * 8")}
-        & {onward(rows_from, f"{cy_min} - py * 8")} & ~{onward(rows_from, f"{cy_max} + 1 - py * 8")}""")
+def window_mask() -> Column:
+    """The cells of patch (px, py) that lie within the cell bounds of its row."""
+    from_line = {
+        "x": ", ".join(mask_of(columns=range(first, 8)) for first in range(9)),
+        "y": ", ".join(mask_of(rows=range(first, 8)) for first in range(9)),
+    }
+
+    def onward(axis: str, cell: str) -> str:
+        return f"array({from_line[axis]})[int(least(greatest({cell} - p{axis} * 8, 0), 8))]"
+
+    strips = (f"{onward(a, f'c{a}_min')} & ~{onward(a, f'c{a}_max + 1')}" for a in "xy")
+    return F.expr(" & ".join(strips))
 
 
 def lattice_mask(stride: int) -> Column:

@@ -67,7 +67,7 @@ def tiles_per_level(features: DataFrame, scheme: TileScheme) -> DataFrame:
         rectangles = tile_index.on_levels(ranges, scheme, first_deep, scheme.last_level).selectExpr(
             "z", *(f"t{axis}_{end} AS c{axis}_{end}" for axis in "xy" for end in ("min", "max"))
         )
-        tiles = tiles.union(spans.union_of_rectangles(rectangles.distinct(), "z").groupBy("z").sum("n_cells"))
+        tiles = tiles.union(spans.union_of_rectangles(rectangles, "z").groupBy("z").sum("n_cells"))
     return levels.join(tiles, "z").selectExpr("z", "n_pairs", "least(approx_tiles, n_pairs) AS approx_tiles")
 
 

@@ -25,7 +25,6 @@ from landloom.operators import components, patches
 # A region with more runs than this is traced in parts of 4 by 4 blocks.
 RUNS_PER_POLYGON = 500_000
 
-_BOUNDS = ("cx_min", "cy_min", "cx_max", "cy_max")
 _FRAGMENT = """fragment bigint, class_code bigint, n_cells bigint, perimeter bigint,
     cx_min bigint, cy_min bigint, cx_max bigint, cy_max bigint,
     runs array<struct<cy: bigint, cx_first: bigint, cx_last: bigint>>,
@@ -77,7 +76,7 @@ def describe(regions: Regions) -> DataFrame:
     """One row per region: its first cell, class_code, n_cells, perimeter and bounds."""
     totals = regions.fragments.groupBy("region", "class_code").agg(
         *(F.expr(f"sum({name}) AS {name}") for name in ("n_cells", "perimeter")),
-        *(F.expr(f"{name[-3:]}({name}) AS {name}") for name in _BOUNDS),
+        *masks.outer_bounds(),
     )
     return _named_by_first_cell(totals)
 

@@ -21,6 +21,8 @@ SCREEN_PIXELS_PER_TILE = 512
 # A vertex within this many degrees (a fifth of a millimetre) of a border counts as lying on it.
 ON_BORDER = 2e-9
 
+CROWD = 4096
+
 _SIMPLIFIED = f"z int, rings {geometry.RINGS}"
 
 
@@ -36,7 +38,7 @@ def simplify_rings(features: DataFrame, scheme: TileScheme, levels: Sequence[int
 
 
 def simplify_shared_borders(
-    features: DataFrame, scheme: TileScheme, levels: Sequence[int] = LEVELS
+    features: DataFrame, scheme: TileScheme, levels: Sequence[int] = LEVELS, crowd: int = CROWD
 ) -> DataFrame:
     """One row per feature and level z, thinned so that the layer's topology is kept.
 
@@ -47,12 +49,14 @@ def simplify_shared_borders(
        (after Saalfeld, 1999). Shortcuts that sweep no vertex cannot cross anything new.
 
     So neighbours keep one common border, no ring vanishes, no border moves by more than a screen
-    pixel, and no gap, overlap or crossing appears that the layer did not have.
+    pixel, and no gap, overlap or crossing appears that the layer did not have. Where features are
+    piled up, with more than `crowd` vertices in one pixel of the coarsest level, all borders stay
+    exactly as they are.
     """
     allowed = tolerances(scheme, levels)
     coarsest = max(allowed.values())
     features = runtime.checkpoint(layer.without_copies(features))
-    points = runtime.checkpoint(_points(features))
+    points = _bucketed(runtime.checkpoint(_points(features)), coarsest, crowd)
 
     free = points.where("is_free").selectExpr("inline(array(first_use, last_use))")
     marked = runtime.checkpoint(_with_positions(features, free, "free"))
@@ -93,6 +97,15 @@ def _points(features: DataFrame) -> DataFrame:
     )
 
 
+def _bucketed(points: DataFrame, side: float, crowd: int) -> DataFrame:
+    """Add each point's square bucket. A crowded bucket becomes one row that has no location."""
+    bucket = ["bucket_x", "bucket_y"]
+    placed = points.selectExpr("*", *(f"floor({a} / {double(side)}) AS bucket_{a}" for a in "xy"))
+    crowded = runtime.checkpoint(placed.groupBy(bucket).count().where(f"count > {crowd}").select(bucket))
+    sparse = placed.join(runtime.sized_for_join(crowded, crowded.count()), bucket, "left_anti")
+    return sparse.unionByName(crowded, allowMissingColumns=True)
+
+
 def _shortcuts(marked: DataFrame, coarsest: float) -> DataFrame:
     columns = """apex int, leaves int, rejoins int, ring_first int, ring_last int,
         x1 double, y1 double, x2 double, y2 double,
@@ -135,11 +148,11 @@ def _blocked(shortcuts: DataFrame, points: DataFrame, side: float) -> DataFrame:
             AND if(leaves < rejoins, {use}.position > leaves AND {use}.position < rejoins,
                                      {use}.position > leaves OR {use}.position < rejoins)"""
 
-    obstructs = f"""bx = floor(x / {side}) AND by = floor(y / {side})
-        AND (y - y1) * ux - (x - x1) * uy BETWEEN across_min - {slack} AND across_max + {slack}
+    obstructs = f"""bx = bucket_x AND by = bucket_y AND (x IS NULL OR
+        (y - y1) * ux - (x - x1) * uy BETWEEN across_min - {slack} AND across_max + {slack}
         AND (x - x1) * ux + (y - y1) * uy BETWEEN along_min - {slack} AND along_max + {slack}
         AND NOT (x = x1 AND y = y1 OR x = x2 AND y = y2
-                 OR {is_skipped("first_use")} OR {is_skipped("last_use")})"""
+                 OR {is_skipped("first_use")} OR {is_skipped("last_use")}))"""
     obstructed = bucketed.join(points.hint("merge"), F.expr(obstructs), "left_semi")
     return obstructed.selectExpr("feature_id", "apex AS position")
 

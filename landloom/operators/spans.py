@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from landloom import runtime
 from landloom.functions import masks
-
-BAND_ROWS = 1024
+from landloom.functions.masks import CELL_BOUNDS
 
 
 def merge_spans(spans: DataFrame, line: Sequence[str], first: str, last: str) -> DataFrame:
@@ -52,29 +51,27 @@ def union_of_rectangles(rectangles: DataFrame, *keys: str) -> DataFrame:
     """The union of rectangles (cx_min, cy_min, cx_max, cy_max) as disjoint ones, with n_cells.
 
     The union falls into longest spans in each row, and equal spans in consecutive rows form one
-    rectangle. Rows are taken a *slab* at a time: a stretch of one band of the grid in which no
-    rectangle starts or ends. A tall rectangle so costs a row per slab, not one per cell row.
+    rectangle. Rows are taken a *slab* at a time: those of a 64-row band in which no rectangle starts
+    or ends. A tall rectangle so costs a row per slab, not one per cell row.
     """
-    banded = rectangles.selectExpr(
-        *keys,
-        "cx_min",
-        "cx_max",
-        f"""inline(transform(sequence(floor(cy_min / {BAND_ROWS}), floor(cy_max / {BAND_ROWS})), b ->
-            struct(b AS band, greatest(cy_min, b * {BAND_ROWS}) AS top,
-                   least(cy_max + 1, (b + 1) * {BAND_ROWS}) AS bottom)))""",
+    banded = runtime.checkpoint(rectangles.select(*keys, *CELL_BOUNDS).distinct())
+    banded = banded.selectExpr("*", "explode(sequence(cy_min >> 6, cy_max >> 6)) AS band").selectExpr(
+        "*", "int(greatest(cy_min - band * 64, 0)) AS top", "int(least(cy_max - band * 64, 63)) AS bottom"
     )
-    banded = runtime.checkpoint(banded)
-    breaks = banded.groupBy(*keys, "band").agg(
-        F.expr("sort_array(array_union(collect_set(top), collect_set(bottom))) AS breaks")
+    # Bit i of `ends` says that a slab ends with row i of the band.
+    ends = banded.groupBy(*keys, "band").agg(
+        F.expr("bit_or(shiftleft(1L, bottom) | shiftrightunsigned(shiftleft(1L, top), 1)) AS ends")
     )
-    slab = "explode(sequence(array_position(breaks, top), array_position(breaks, bottom) - 1))"
+    row_after = "if(earlier = 0, 0, length(bin(earlier)))"
     spans = (
-        banded.join(breaks.hint("merge"), [*keys, "band"])
-        .selectExpr("*", f"{slab} AS slab")
-        .groupBy(*keys, F.expr("breaks[slab - 1] AS cy_min"), F.expr("breaks[slab] - 1 AS cy_max"), "cx_min")
-        .agg(F.max("cx_max").alias("cx_max"))
+        banded.join(runtime.lookup_side(ends), [*keys, "band"])
+        .selectExpr("*", "explode(sequence(top, bottom)) AS row")
+        .where("getbit(ends, row) = 1")
+        .groupBy(*keys, "band", "row", "cx_min")
+        .agg(F.expr("max(cx_max) AS cx_max"), F.expr("max(ends & ~shiftleft(-1L, row)) AS earlier"))
+        .selectExpr("*", f"band * 64 + {row_after} AS cy_min", "band * 64 + row AS cy_max")
     )
     wide = merge_spans(spans, [*keys, "cy_min", "cy_max"], "cx_min", "cx_max")
     tall = merge_spans(wide, [*keys, "cx_min", "cx_max"], "cy_min", "cy_max")
     n_cells = "(cx_max - cx_min + 1) * (cy_max - cy_min + 1) AS n_cells"
-    return tall.selectExpr(*keys, "cx_min", "cy_min", "cx_max", "cy_max", n_cells)
+    return tall.selectExpr(*keys, *CELL_BOUNDS, n_cells)

@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 from landloom import runtime
 from landloom.functions import masks
 from landloom.functions.literals import double
-from landloom.functions.masks import PATCH
+from landloom.functions.masks import CELL_BOUNDS, PATCH
 from landloom.model import Grid
 from landloom.operators import patches
 
-_WINDOW = ["cx_min", "cy_min", "cx_max", "cy_max"]
-
 
 def summarize_windows(extents: DataFrame, raster: DataFrame, grid: Grid) -> DataFrame:
     """Add n_cells, n_classes, top_code and top_cells of the cells centred in each extent."""
@@ -38,22 +36,22 @@ def summarize_windows(extents: DataFrame, raster: DataFrame, grid: Grid) -> Data
             }
         )
 
-    distinct = windows.select(*_WINDOW).where("cx_min <= cx_max AND cy_min <= cy_max").distinct()
+    distinct = windows.select(*CELL_BOUNDS).where("cx_min <= cx_max AND cy_min <= cy_max").distinct()
     counts = (
-        _squares_of(runtime.spread(distinct, *_WINDOW), top)
+        _squares_of(runtime.spread(distinct, *CELL_BOUNDS), top)
         .join(_tiers(raster, top).hint("merge"), ["tier", *PATCH])
-        .withColumn("mask", masks.window_mask(*_WINDOW).bitwiseAND(F.col("mask")))
-        .groupBy(*_WINDOW, "class_code")
+        .withColumn("mask", masks.window_mask().bitwiseAND(F.col("mask")))
+        .groupBy(*CELL_BOUNDS, "class_code")
         .agg(F.expr("sum(nvl(cell_count, bit_count(mask))) AS cell_count"))
         .where("cell_count > 0")
     )
-    summary = counts.groupBy(*_WINDOW).agg(
+    summary = counts.groupBy(*CELL_BOUNDS).agg(
         F.expr("sum(cell_count) AS n_cells"),
         F.expr("count(*) AS n_classes"),
         masks.commonest("cell_count").alias("top_code"),
         F.expr("max(cell_count) AS top_cells"),
     )
-    return windows.join(summary, _WINDOW, "left").drop(*_WINDOW).fillna(0, ["n_cells", "n_classes", "top_cells"])
+    return windows.join(summary, list(CELL_BOUNDS), "left").drop(*CELL_BOUNDS).fillna(0, ["n_cells", "n_classes", "top_cells"])
 
 
 def _with_cell_bounds(extents: DataFrame, grid: Grid) -> DataFrame:
@@ -102,5 +100,5 @@ def _squares_of(windows: DataFrame, top: int) -> DataFrame:
         .selectExpr("*", f"if({in_core}, greatest(x_core_end - x_core_first, 0), 0) AS skipped")
         .where("x_first < x_end - skipped")
         .selectExpr("*", "explode(sequence(x_first, x_end - skipped - 1)) AS x")
-        .selectExpr(*_WINDOW, "tier", "if(x < x_core_first, x, x + skipped) AS px", "py")
+        .selectExpr(*CELL_BOUNDS, "tier", "if(x < x_core_first, x, x + skipped) AS px", "py")
     )

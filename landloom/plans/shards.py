@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landloom import runtime
+from landloom.functions import masks
 from landloom.model import DEFAULT_SRID, Grid
 from landloom.operators import layer, rasterize, records
 from landloom.sources import folders, images, shapefiles, store
@@ -70,7 +71,7 @@ def convert_shards(
 
     totals = written.groupBy(F.expr("stem || '.shp' AS path"), F.expr("stem || '.tif' AS raster_name")).agg(
         *(F.expr(f"sum({name}) AS {name}") for name in ("n_cells", "code_sum")),
-        *(F.expr(f"{name[-3:]}({name}) AS {name}") for name in ("cx_min", "cy_min", "cx_max", "cy_max")),
+        *masks.outer_bounds(),
     )
     status = """CASE WHEN reason IS NOT NULL THEN 'unreadable'
                      WHEN raster_name IS NULL THEN 'empty' ELSE 'written' END AS status"""

@@ -84,14 +84,14 @@ def test_no_vertex_changes_sides_of_a_ring(versions):
             assert point in outline or shapes.holds([outline], *point) == shapes.holds([original[name]], *point)
 
 
-@pytest.mark.parametrize("with_islet", [False, True])
-def test_a_bay_is_closed_only_if_nothing_lies_in_it(table, with_islet):
+@pytest.mark.parametrize(("with_islet", "crowd"), [(False, 99), (True, 99), (True, 2)])
+def test_a_bay_is_closed_only_if_nothing_lies_in_it(table, with_islet, crowd):
     border = [(0, 20), (14, 20), (15, 22), (16, 20), (30, 20)]
     rows = [
         parcel(1, "1", [ring((0, 0), (30, 0), *border[::-1])]),
         parcel(2, "2", [ring(*border, (30, 40), (0, 40))]),
         *[parcel(3, "3", [square(14.8, 20.4, 0.4)])] * with_islet,
     ]
-    result = simplify.simplify_shared_borders(layer.valid_features(table("parcels", rows)), TileScheme(), [10])
+    result = simplify.simplify_shared_borders(layer.valid_features(table("parcels", rows)), TileScheme(), [10], crowd)
     for row in result.where("feature_id < 3").collect():
         assert (tuple(at(15, 22)) in zip(*row.rings[0])) == with_islet
