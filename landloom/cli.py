@@ -23,7 +23,11 @@ OPTIONS = {
     "strict": {"--strict": {"action": "store_true", "help": "fail on a code that is no integer"}},
     "grid": {"--cell-size": {"type": float, "default": Grid.cell_size, "help": "in degrees"}},
     "scheme": {
-        "--min-scale": {"type": float, "default": TileScheme.min_scale, "help": "coarsest map scale"},
+        "--min-scale": {
+            "type": float,
+            "default": TileScheme.min_scale,
+            "help": "coarsest map scale",
+        },
         "--max-scale": {"type": float, "default": TileScheme.max_scale, "help": "finest map scale"},
     },
 }
@@ -34,27 +38,44 @@ def ingest(spark: SparkSession, json_lines: str, output_folder: str, *, field: s
     exports.ingest_features(read_json_lines(spark, json_lines), output_folder, field)
 
 
-def export(spark: SparkSession, layer: str, shard_folder: str, *, extent: Extent | None, field: str, strict: bool, srid: int) -> None:
+def export(
+    spark: SparkSession,
+    layer: str,
+    shard_folder: str,
+    *,
+    extent: Extent | None,
+    field: str,
+    strict: bool,
+    srid: int,
+) -> None:
     """Export a layer as one shapefile per source."""
     exports.export_layer(read_layer(spark, layer), shard_folder, extent, field, strict, srid)
 
 
-def declare_srid(spark: SparkSession, shard_folder: str, output_folder: str, *, field: str, srid: int) -> None:
+def declare_srid(
+    spark: SparkSession, shard_folder: str, output_folder: str, *, field: str, srid: int
+) -> None:
     """Copy shapefiles with a declaration of their coordinate system."""
     shards.declare_srid(spark, shard_folder, output_folder, srid, field)
 
 
-def convert(spark: SparkSession, shard_folder: str, image_folder: str, *, field: str, grid: Grid) -> None:
+def convert(
+    spark: SparkSession, shard_folder: str, image_folder: str, *, field: str, grid: Grid
+) -> None:
     """Turn every shapefile into a class raster."""
     shards.convert_shards(spark, shard_folder, image_folder, field, grid)
 
 
-def mosaic(spark: SparkSession, image_folder: str, output_folder: str, name: str, *, grid: Grid) -> None:
+def mosaic(
+    spark: SparkSession, image_folder: str, output_folder: str, name: str, *, grid: Grid
+) -> None:
     """Load images into a mosaic with its catalog, boundary, pyramids and statistics."""
     imagery.create_mosaic(spark, image_folder, output_folder, name, grid)
 
 
-def merge_images(spark: SparkSession, image_folder: str, output_folder: str, name: str, *, grid: Grid) -> None:
+def merge_images(
+    spark: SparkSession, image_folder: str, output_folder: str, name: str, *, grid: Grid
+) -> None:
     """Merge images into one, with an attribute table."""
     imagery.merge_images(spark, image_folder, output_folder, name, grid)
 
@@ -62,7 +83,9 @@ def merge_images(spark: SparkSession, image_folder: str, output_folder: str, nam
 def stage_service(spark: SparkSession, mosaic_folder: str, draft_folder: str, name: str) -> None:
     """Stage a mosaic as the draft of an image service."""
     stored = Store(spark, mosaic_folder)
-    imagery.stage_service(stored.read("raster"), draft_folder, name, Grid(**stored.notes.get("grid", {})))
+    imagery.stage_service(
+        stored.read("raster"), draft_folder, name, Grid(**stored.notes.get("grid", {}))
+    )
 
 
 def merge_shards(spark: SparkSession, shard_folder: str, target: str, *, field: str) -> None:
@@ -70,7 +93,9 @@ def merge_shards(spark: SparkSession, shard_folder: str, target: str, *, field:
     shards.merge_shards(spark, shard_folder, target, field=field)
 
 
-def package(spark: SparkSession, shard_folder: str, package_folder: str, *, field: str, scheme: TileScheme) -> None:
+def package(
+    spark: SparkSession, shard_folder: str, package_folder: str, *, field: str, scheme: TileScheme
+) -> None:
     """Cut a folder of shapefiles into one package of vector tiles, and print its name."""
     print(packages.shards_to_package(spark, shard_folder, package_folder, scheme, field).name)
 
@@ -80,18 +105,54 @@ def manifest(spark: SparkSession, package_folder: str, output_folder: str) -> No
     packages.write_manifest(spark, package_folder, output_folder)
 
 
-def layer_to_image(spark: SparkSession, layer: str, draft_folder: str, publish_folder: str, name: str, *, extent: Extent | None, field: str, grid: Grid) -> None:
+def layer_to_image(
+    spark: SparkSession,
+    layer: str,
+    draft_folder: str,
+    publish_folder: str,
+    name: str,
+    *,
+    extent: Extent | None,
+    field: str,
+    grid: Grid,
+) -> None:
     """Run the whole raster branch."""
-    imagery.layer_to_image(read_layer(spark, layer), draft_folder, publish_folder, name, extent, field, grid)
-
-
-def layer_to_package(spark: SparkSession, layer: str, draft_folder: str, package_folder: str, *, extent: Extent | None, field: str, scheme: TileScheme) -> None:
+    imagery.layer_to_image(
+        read_layer(spark, layer), draft_folder, publish_folder, name, extent, field, grid
+    )
+
+
+def layer_to_package(
+    spark: SparkSession,
+    layer: str,
+    draft_folder: str,
+    package_folder: str,
+    *,
+    extent: Extent | None,
+    field: str,
+    scheme: TileScheme,
+) -> None:
     """Run the whole vector branch, and print the package's name."""
     source = read_layer(spark, layer)
-    print(packages.layer_to_package(source, draft_folder, package_folder, extent, field, scheme).name)
-
-
-COMMANDS = (ingest, export, declare_srid, convert, mosaic, merge_images, stage_service, merge_shards, package, manifest, layer_to_image, layer_to_package)
+    print(
+        packages.layer_to_package(source, draft_folder, package_folder, extent, field, scheme).name
+    )
+
+
+COMMANDS = (
+    ingest,
+    export,
+    declare_srid,
+    convert,
+    mosaic,
+    merge_images,
+    stage_service,
+    merge_shards,
+    package,
+    manifest,
+    layer_to_image,
+    layer_to_package,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -99,7 +160,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="landloom", description=__doc__)
     choices = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
-        _describe(choices.add_parser(command.__name__.replace("_", "-"), help=command.__doc__), command)
+        _describe(
+            choices.add_parser(command.__name__.replace("_", "-"), help=command.__doc__), command
+        )
     given = parser.parse_args(argv)
     if "cell_size" in given:
         given.grid = Grid(given.cell_size, given.srid)
@@ -109,7 +172,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("landloom").setLevel(logging.INFO)
     given.spark = SparkSession.getActiveSession() or build_session()
-    given.command(**{name: getattr(given, name) for name in inspect.signature(given.command).parameters})
+    given.command(
+        **{name: getattr(given, name) for name in inspect.signature(given.command).parameters}
+    )
 
 
 def _describe(parser: argparse.ArgumentParser, command: Callable) -> None:

@@ -82,7 +82,9 @@ def decode(content: bytes) -> Image:
     if not 0 < scale[0] == scale[1]:
         raise Unreadable("pixels_not_square")
     keys = tags.get(Tag.GEO_KEYS, ())[4:]
-    inline = {key: value for key, place, value in zip(keys[::4], keys[1::4], keys[3::4]) if not place}
+    inline = {
+        key: value for key, place, value in zip(keys[::4], keys[1::4], keys[3::4]) if not place
+    }
     west, north = tie[3] - tie[0] * scale[0], tie[4] + tie[1] * scale[0]
     return Image(pixels, west, north, scale[0], _nodata(tags), inline.get(_SRID_KEY))
 
@@ -118,7 +120,9 @@ def _read_pixels(content: bytes, order: str, tags: dict[int, tuple]) -> np.ndarr
         view[int(place) : int(place) + min(strip_rows, height - row) * row_bytes]
         for place, row in zip(tags[Tag.STRIP_OFFSETS], range(0, height, strip_rows))
     ]
-    understated = any(size < len(strip) for size, strip in zip(tags.get(Tag.STRIP_BYTES, ()), strips))
+    understated = any(
+        size < len(strip) for size, strip in zip(tags.get(Tag.STRIP_BYTES, ()), strips)
+    )
     if understated or sum(map(len, strips)) != height * row_bytes:
         raise Unreadable("cut_off")
     return np.frombuffer(b"".join(strips), f"{order}{kind}{bits // 8}").reshape(height, width)

@@ -17,7 +17,9 @@ from landloom.kernels.tiling import Shapes
 _MOVE_TO, _LINE_TO, _CLOSE_PATH = 1, 2, 7
 _POLYGON = 3
 _TILE_LAYER = 3
-_LAYER_NAME, _LAYER_FEATURE, _LAYER_KEY, _LAYER_VALUE, _LAYER_EXTENT, _LAYER_VERSION = 1, 2, 3, 4, 5, 15
+_LAYER_NAME, _LAYER_FEATURE, _LAYER_KEY, _LAYER_VALUE, _LAYER_EXTENT, _LAYER_VERSION = (
+    1, 2, 3, 4, 5, 15
+)
 _FEATURE_ID, _FEATURE_TAGS, _FEATURE_TYPE, _FEATURE_GEOMETRY = 1, 2, 3, 4
 _VALUE_SIGNED = 6
 
@@ -50,7 +52,9 @@ def encode_tiles(features: pa.Array, layer_names: pa.Array, resolution: int) ->
     """Yield (row, n_features, label_sum, tile) for lists of (feature_id, label, geometry)."""
     sizes, listed = ragged.list_sizes(features), features.flatten()
     tile = ragged.owners(sizes)
-    ids, labels, geometries = listed.take(ragged.order_by(tile, listed.field(0).to_numpy())).flatten()
+    ids, labels, geometries = listed.take(
+        ragged.order_by(tile, listed.field(0).to_numpy())
+    ).flatten()
     labels = labels.to_numpy()
 
     order = ragged.order_by(tile, labels)

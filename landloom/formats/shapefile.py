@@ -35,7 +35,10 @@ class Shapes:
         try:
             code, words = struct.unpack_from(">i20xi", view)
             version, shape_type = struct.unpack_from("<ii", view, 28)
-            if (code, version) != (FILE_CODE, VERSION) or not HEADER_BYTES <= 2 * words <= len(view):
+            if (
+                (code, version) != (FILE_CODE, VERSION)
+                or not HEADER_BYTES <= 2 * words <= len(view)
+            ):
                 raise Unreadable("bad_shp")
             records = _records(view[HEADER_BYTES : 2 * words])
             if shape_type != POLYGON:
@@ -143,7 +146,9 @@ def encode_shapes(rings: Rings) -> tuple[bytes, bytes]:
     first_point = bounds[first_ring]
     n_points = bounds[first_ring + n_rings] - first_point
     ring_starts = (bounds[:-1] - np.repeat(first_point, n_rings)).astype("<i4")
-    boxes = np.hstack([extreme.reduceat(points, first_point) for extreme in (np.minimum, np.maximum)])
+    boxes = np.hstack(
+        [extreme.reduceat(points, first_point) for extreme in (np.minimum, np.maximum)]
+    )
     words = (_POLYGON_HEAD.size + 4 * n_rings + 16 * n_points) // 2
 
     body = bytearray()

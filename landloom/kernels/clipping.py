@@ -109,7 +109,9 @@ def cut_panes(
     rings = replace(rings, y=-rings.y)
     panes = np.array([pane_x, pane_y])
     width, height = (
-        np.minimum((rings.per_ring(np.maximum, c) - rings.per_ring(np.minimum, c)) / side, 2**levels)
+        np.minimum(
+            (rings.per_ring(np.maximum, c) - rings.per_ring(np.minimum, c)) / side, 2**levels
+        )
         for c in (rings.x, rings.y)
     )
     costs = np.bincount(rings.owner, rings.sizes + 4 * (width + 1) * (height + 1))

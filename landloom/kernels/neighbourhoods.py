@@ -23,7 +23,9 @@ def fill_gaps(canvas: np.ndarray, passes: int, quorum: int) -> Iterator[tuple]:
     side = len(canvas)
     for number in range(1, passes + 1):
         has_data = (canvas >= 0).view(np.int8)
-        support = sum(has_data[1 + dy : side - 1 + dy, 1 + dx : side - 1 + dx] for dy, dx in _AROUND)
+        support = sum(
+            has_data[1 + dy : side - 1 + dy, 1 + dx : side - 1 + dx] for dy, dx in _AROUND
+        )
         rows, columns = np.array(np.nonzero((support >= quorum) & (canvas[1:-1, 1:-1] < 0))) + 1
         if not len(rows):
             return
@@ -66,7 +68,9 @@ def fragments(
 
     order = np.argsort(fragment_of_run, kind="stable")
     starts, n_runs = ragged.groups(fragment_of_run[order])
-    cy, cx_first, cx_last = row[order] + corner[1], first[order] + corner[0], last[order] + corner[0]
+    cy, cx_first, cx_last = (
+        row[order] + corner[1], first[order] + corner[0], last[order] + corner[0]
+    )
     n_cells = np.add.reduceat(cx_last - cx_first + 1, starts)
     perimeter = 2 * (n_cells + n_runs - np.bincount(fragment[1:][stacked], minlength=len(ids)))
     bounds = (
@@ -96,7 +100,9 @@ def _neighbours(fragment: np.ndarray, ids: np.ndarray, wanted: np.ndarray) -> pa
     sides = ((0, 1), (2, 1), (1, 0), (1, 2))
     own = np.tile(fragment[rows, columns], len(sides))
     other = np.concatenate([padded[rows + dy, columns + dx] for dy, dx in sides])
-    own, other = np.divmod(np.unique((own * len(ids) + other)[(other >= 0) & (other != own)]), len(ids))
+    own, other = np.divmod(
+        np.unique((own * len(ids) + other)[(other >= 0) & (other != own)]), len(ids)
+    )
     return _listed(own, ids[other], len(ids))
 
 

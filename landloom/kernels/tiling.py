@@ -50,7 +50,9 @@ def _key(row: np.ndarray, tx: np.ndarray, ty: np.ndarray) -> np.ndarray:
     return row << 46 | tx << 23 | ty
 
 
-def _descend(rings: Rings, tiles: pa.Array, scheme: TileScheme, encode: Callable) -> Iterator[tuple]:
+def _descend(
+    rings: Rings, tiles: pa.Array, scheme: TileScheme, encode: Callable
+) -> Iterator[tuple]:
     listed, row = tiles.flatten().to_numpy(), ragged.owners(ragged.list_sizes(tiles))
     level, tx, ty = listed >> 48, listed >> 24 & 0xFFFFFF, listed & 0xFFFFFF
     shell = shells_of(rings)

@@ -34,17 +34,25 @@ def connected_components(links: DataFrame, links_in_one_task: int = LINKS_IN_ONE
         )
         steps.append(moves)
         for end in "ab":
-            links = links.join(moves.toDF(end, "target"), end).drop(end).withColumnRenamed("target", end)
+            links = (
+                links.join(moves.toDF(end, "target"), end)
+                .drop(end)
+                .withColumnRenamed("target", end)
+            )
         links = runtime.checkpoint(_tidied(links))
 
     remainder = links.withColumn("task", F.lit(0))
-    labels = batches.map_groups(remainder, _label, ["task"], ["a", "b"], "node bigint, component bigint")
+    labels = batches.map_groups(
+        remainder, _label, ["task"], ["a", "b"], "node bigint, component bigint"
+    )
     labels = labels.drop("task")
     if not steps:
         return labels
     for moves in reversed(steps):
         followed = moves.join(labels.toDF("target", "component"), "target", "left")
-        labels = runtime.checkpoint(followed.selectExpr("node", "nvl(component, target) AS component"))
+        labels = runtime.checkpoint(
+            followed.selectExpr("node", "nvl(component, target) AS component")
+        )
     lowest = labels.groupBy("component").agg(F.min("node").alias("lowest"))
     return labels.join(lowest, "component").selectExpr("node", "lowest AS component")
 

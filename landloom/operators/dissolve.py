@@ -41,11 +41,15 @@ def dissolve(features: DataFrame, grid: Grid) -> Dissolved:
 
     A group is named after its lowest feature_id. Its outline is the edges that it uses only once.
     """
-    features = runtime.checkpoint(layer.without_copies(features.select("feature_id", "label", "rings")))
+    features = runtime.checkpoint(
+        layer.without_copies(features.select("feature_id", "label", "rings"))
+    )
     uses = features.select("feature_id", "label", F.inline(geometry.edges()))
     edges = runtime.checkpoint(
         uses.groupBy(*_EDGE).agg(
-            F.expr("count(*) AS n_uses"), F.expr("min(feature_id) AS a"), F.expr("max(feature_id) AS b")
+            F.expr("count(*) AS n_uses"),
+            F.expr("min(feature_id) AS a"),
+            F.expr("max(feature_id) AS b")
         )
     )
     # Two features on an edge are its least and greatest. Where there are more, each is linked to
@@ -55,10 +59,14 @@ def dissolve(features: DataFrame, grid: Grid) -> Dissolved:
     if n_crowded := crowded.count():
         stars = uses.join(runtime.sized_for_join(crowded, n_crowded), _EDGE)
         links = links.union(stars.select("a", "feature_id"))
-    groups = runtime.lookup_side(components.connected_components(links).toDF("feature_id", "group_id"))
+    groups = runtime.lookup_side(
+        components.connected_components(links).toDF("feature_id", "group_id")
+    )
 
     def grouped(rows: DataFrame) -> DataFrame:
-        return rows.join(groups, "feature_id", "left").withColumn("group_id", F.expr("nvl(group_id, feature_id)"))
+        return rows.join(groups, "feature_id", "left").withColumn(
+            "group_id", F.expr("nvl(group_id, feature_id)")
+        )
 
     members = grouped(features.select("feature_id", "label", geometry.area(grid).alias("area")))
     outlines = grouped(edges.where("n_uses = 1").withColumnRenamed("a", "feature_id"))

@@ -16,7 +16,10 @@ from landloom.operators import layer
 def editable(rows: DataFrame) -> DataFrame:
     """A layer as it is before any edit."""
     return layer.without_copies(rows).selectExpr(
-        "*", "bigint(NULL) AS last_edit_id", "CAST(NULL AS timestamp_ntz) AS edited_at", "false AS is_deleted"
+        "*",
+        "bigint(NULL) AS last_edit_id",
+        "CAST(NULL AS timestamp_ntz) AS edited_at",
+        "false AS is_deleted"
     )
 
 
@@ -35,12 +38,18 @@ def apply_edits(current: DataFrame, latest: DataFrame) -> DataFrame:
     An edit that is newer than its feature's row sets every column that it shares with the layer,
     to null as well. The layer's other attributes stay, and are null for a new feature.
     """
-    changes = latest.withColumns({"last_edit_id": F.col("edit_id"), "is_deleted": F.expr("op <=> 'delete'")})
+    changes = latest.withColumns(
+        {"last_edit_id": F.col("edit_id"), "is_deleted": F.expr("op <=> 'delete'")}
+    )
     shared = [name for name in current.columns if name in changes.columns and name != "feature_id"]
     is_newer = F.expr("""edit IS NOT NULL AND (last_edit_id IS NULL
         OR (edit.edited_at, edit.last_edit_id) > (edited_at, last_edit_id))""")
     return (
-        current.join(changes.select("feature_id", F.struct(*shared).alias("edit")), "feature_id", "full")
-        .withColumns({name: F.when(is_newer, F.col("edit")[name]).otherwise(F.col(name)) for name in shared})
+        current.join(
+            changes.select("feature_id", F.struct(*shared).alias("edit")), "feature_id", "full"
+        )
+        .withColumns(
+            {name: F.when(is_newer, F.col("edit")[name]).otherwise(F.col(name)) for name in shared}
+        )
         .select(*current.columns)
     )

@@ -20,7 +20,9 @@ GUESSED_CELLS_PER_FEATURE = 20
 SKETCH_BITS = 14
 
 
-def class_cover(features: DataFrame, grid: Grid, n_rows: int, sample_cells: int = SAMPLE_CELLS) -> DataFrame:
+def class_cover(
+    features: DataFrame, grid: Grid, n_rows: int, sample_cells: int = SAMPLE_CELLS
+) -> DataFrame:
     """Estimate each class's share and cell_count in the layer's raster from a sample of patches.
 
     Patches are picked by a hash, so the estimate is repeatable, and a feature that touches none is
@@ -30,10 +32,15 @@ def class_cover(features: DataFrame, grid: Grid, n_rows: int, sample_cells: int
     one_in = max(n_rows * GUESSED_CELLS_PER_FEATURE // sample_cells, 1)
     while True:
         counts = runtime.checkpoint(patches.class_counts(_sampled_raster(features, grid, one_in)))
-        if one_in == 1 or (found := counts.groupBy().sum("cell_count").first()[0] or 0) >= sample_cells:
+        if (
+            one_in == 1
+            or (found := counts.groupBy().sum("cell_count").first()[0] or 0) >= sample_cells
+        ):
             break
         one_in = max(one_in * found // (2 * sample_cells), one_in // 64, 1)
-    return summaries.with_shares(counts).selectExpr("class_code", "share", f"cell_count * {one_in} AS cell_count")
+    return summaries.with_shares(counts).selectExpr(
+        "class_code", "share", f"cell_count * {one_in} AS cell_count"
+    )
 
 
 def _sampled_raster(features: DataFrame, grid: Grid, one_in: int) -> DataFrame:
@@ -52,7 +59,9 @@ def tiles_per_level(features: DataFrame, scheme: TileScheme) -> DataFrame:
     Tiles go into a HyperLogLog sketch without a shuffle. On levels where there are too many pairs
     to list, the area of the union of the tile ranges is taken instead.
     """
-    ranges = runtime.checkpoint(tile_index.feature_boxes(features.select("feature_id", "rings"), scheme))
+    ranges = runtime.checkpoint(
+        tile_index.feature_boxes(features.select("feature_id", "rings"), scheme)
+    )
     levels = runtime.checkpoint(tile_index.pair_counts(ranges, scheme))
     too_deep = [level.z for level in levels.where("NOT is_affordable").collect()]
     first_deep = min(too_deep, default=scheme.last_level + 1)
@@ -68,10 +77,14 @@ def tiles_per_level(features: DataFrame, scheme: TileScheme) -> DataFrame:
             "z", *(f"t{axis}_{end} AS c{axis}_{end}" for axis in "xy" for end in ("min", "max"))
         )
         tiles = tiles.union(spans.union_of_rectangles(rectangles, "z").groupBy("z").sum("n_cells"))
-    return levels.join(tiles, "z").selectExpr("z", "n_pairs", "least(approx_tiles, n_pairs) AS approx_tiles")
+    return levels.join(tiles, "z").selectExpr(
+        "z", "n_pairs", "least(approx_tiles, n_pairs) AS approx_tiles"
+    )
 
 
-def size_quantiles(features: DataFrame, grid: Grid, percents: Sequence[int] = (10, 50, 90, 99)) -> DataFrame:
+def size_quantiles(
+    features: DataFrame, grid: Grid, percents: Sequence[int] = (10, 50, 90, 99)
+) -> DataFrame:
     """Per label and percent `p`: n_features, and the approximate percentiles of area and n_vertices.
 
     Each is a value of the label whose rank is off by at most a thousandth.
@@ -80,7 +93,10 @@ def size_quantiles(features: DataFrame, grid: Grid, percents: Sequence[int] = (1
     sketched = layer.measures(features, grid).groupBy("label").agg(
         F.count("*").alias("n_features"),
         F.lit(list(percents)).alias("p"),
-        *(F.percentile_approx(name, fractions, 1000).alias(name) for name in ("area", "n_vertices")),
+        *(
+            F.percentile_approx(name, fractions, 1000).alias(name)
+            for name in ("area", "n_vertices")
+        ),
     )
     listed = sketched.selectExpr("label", "n_features", "inline(arrays_zip(p, area, n_vertices))")
     return listed.select("label", "p", "n_features", "area", "n_vertices")

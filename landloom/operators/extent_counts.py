@@ -39,8 +39,12 @@ def count_meeting(extents: DataFrame, boxes: DataFrame, slab_rows: int = SLAB_RO
         .toDF(*_SIDES, *_WEIGHTS)
     )
     n_slabs = max(math.ceil(rows.count() / slab_rows), 4)
-    quantiles = rows.approxQuantile(list(_SIDES), [i / n_slabs for i in range(1, n_slabs)], 0.2 / n_slabs)
-    slabbed = rows.selectExpr("*", *(_slab(side, sorted(set(cuts))) for side, cuts in zip(_SIDES, quantiles)))
+    quantiles = rows.approxQuantile(
+        list(_SIDES), [i / n_slabs for i in range(1, n_slabs)], 0.2 / n_slabs
+    )
+    slabbed = rows.selectExpr(
+        "*", *(_slab(side, sorted(set(cuts))) for side, cuts in zip(_SIDES, quantiles))
+    )
 
     corners = ", ".join(
         f"struct({x == 'out'} AS x_strict, {y == 'out'} AS y_strict, x_{x} AS x, y_{y} AS y,"
@@ -77,14 +81,18 @@ def _whole_slabs(events: DataFrame, size: int) -> DataFrame:
     )
     totals = (
         events.where("NOT is_probe")
-        .selectExpr("x_strict", "y_strict", "col + 1L AS cols_before", "row + 1L AS rows_before", *_WEIGHTS)
+        .selectExpr(
+            "x_strict", "y_strict", "col + 1L AS cols_before", "row + 1L AS rows_before", *_WEIGHTS
+        )
         .union(blank)
         .groupBy(*place)
         .agg(*(F.sum(name).alias(name) for name in _WEIGHTS))
     )
     for line, along in (place[2:], reversed(place[2:])):
         running = f"OVER (PARTITION BY x_strict, y_strict, {line} ORDER BY {along})"
-        totals = totals.selectExpr(*place, *(f"sum({name}) {running} AS {name}" for name in _WEIGHTS))
+        totals = totals.selectExpr(
+            *place, *(f"sum({name}) {running} AS {name}" for name in _WEIGHTS)
+        )
     probes = events.where("is_probe").select(*place, *_SIDES)
     return probes.join(runtime.sized_for_join(totals, 4 * size * size), place).drop(*place[2:])
 
@@ -106,7 +114,9 @@ def _own_slabs(events: DataFrame) -> DataFrame:
     return sums.select("x_strict", "y_strict", "extent.*", *_WEIGHTS)
 
 
-def _slab_sums(x_strict, y_strict, _is_column, _slab, x, y, extents: pa.Array, *weights) -> Iterator[tuple]:
+def _slab_sums(
+    x_strict, y_strict, _is_column, _slab, x, y, extents: pa.Array, *weights
+) -> Iterator[tuple]:
     is_probe = extents.is_valid().to_numpy(zero_copy_only=False)
     if not is_probe.any():
         return
@@ -115,5 +125,7 @@ def _slab_sums(x_strict, y_strict, _is_column, _slab, x, y, extents: pa.Array, *
         np.nextafter(values[is_probe], -np.inf) if strict else values[is_probe]
         for values, strict in ((x, x_strict), (y, y_strict))
     )
-    sums = dominated_sums(x[~is_probe], y[~is_probe], np.column_stack(weights)[~is_probe], probe_x, probe_y)
+    sums = dominated_sums(
+        x[~is_probe], y[~is_probe], np.column_stack(weights)[~is_probe], probe_x, probe_y
+    )
     yield extents.drop_null(), *sums.T

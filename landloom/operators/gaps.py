@@ -35,7 +35,9 @@ def fill_gaps(raster: DataFrame, passes: int = 5, quorum: int = 5) -> DataFrame:
     ).drop(*BLOCK)
 
 
-def _fill_block(block_x: int, block_y: int, *block, margin: int, passes: int, quorum: int) -> Iterator[tuple]:
+def _fill_block(
+    block_x: int, block_y: int, *block, margin: int, passes: int, quorum: int
+) -> Iterator[tuple]:
     left, top = block_x * BLOCK_CELLS - margin, block_y * BLOCK_CELLS - margin
     classes, canvas = pixels.class_canvas((left, top), BLOCK_CELLS + 2 * margin, *block)
     for number, rows, columns, winners in neighbourhoods.fill_gaps(canvas, passes, quorum):

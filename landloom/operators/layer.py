@@ -44,7 +44,9 @@ def with_label(
     is_number = isinstance(layer.select(code).schema[0].dataType, NumericType)
     label = labels.label_of_number(code) if is_number else labels.label_of_text(code)
     if unlabelled == "fail":
-        label = F.coalesce(label, F.raise_error(F.format_string("class code '%s' has no label", code)))
+        label = F.coalesce(
+            label, F.raise_error(F.format_string("class code '%s' has no label", code))
+        )
     labelled = layer.withColumn("label", label)
     return labelled if unlabelled == "keep" else labelled.where("label IS NOT NULL")
 

@@ -27,15 +27,23 @@ def suggest_labels(training: DataFrame, unknown: DataFrame, measures: Sequence[s
     finite is left out for that row, so no row is excluded. Both results are null without training
     rows. The model travels with the plan, a bounded number of classes at a time.
     """
-    values = f"array({', '.join(f'if(abs({name}) < 1e100, double({name}), NULL)' for name in measures)})"
+    values = (
+        f"array({', '.join(f'if(abs({name}) < 1e100, double({name}), NULL)' for name in measures)})"
+    )
     scored = unknown.selectExpr(
-        "*", f"{values} AS _values", "struct(bigint(NULL) AS label, double('-inf') AS score, 0D AS mass) AS _best"
+        "*",
+        f"{values} AS _values",
+        "struct(bigint(NULL) AS label, double('-inf') AS score, 0D AS mass) AS _best"
     )
     classes = _class_profiles(training.selectExpr("label", f"{values} AS _values"), len(measures))
     for number, some in enumerate(itertools.batched(classes.toLocalIterator(), CLASSES_AT_ONCE)):
-        scored = _compare(runtime.checkpoint(scored) if number else scored, [row.asDict(True) for row in some])
+        scored = _compare(
+            runtime.checkpoint(scored) if number else scored, [row.asDict(True) for row in some]
+        )
     return scored.selectExpr(
-        *unknown.columns, "_best.label AS predicted_label", "round(try_divide(1, _best.mass), 6) AS confidence"
+        *unknown.columns,
+        "_best.label AS predicted_label",
+        "round(try_divide(1, _best.mass), 6) AS confidence"
     )
 
 
@@ -49,7 +57,9 @@ def _class_profiles(training: DataFrame, n_measures: int) -> DataFrame:
     moments = ", ".join(
         f"struct(count(_values[{i}]) AS n, avg(_values[{i}]) AS mean, var_pop(_values[{i}]) AS variance)" for i in each
     )
-    summed = runtime.checkpoint(training.rollup("label").agg(F.expr("count(*) AS n"), F.expr(f"array({moments}) AS own")))
+    summed = runtime.checkpoint(
+        training.rollup("label").agg(F.expr("count(*) AS n"), F.expr(f"array({moments}) AS own"))
+    )
     overall = summed.where("label IS NULL").select("own").scalar()
     steadied = """zip_with(own, overall, (a, b) -> struct(
         float(nvl(a.mean, b.mean)) AS mean,
@@ -75,7 +85,9 @@ def _compare(scored: DataFrame, classes: list[dict]) -> DataFrame:
     return modelled.withColumn("_best", F.expr(best)).drop("_classes")
 
 
-def landscape_types(raster: DataFrame, legend: DataFrame, n_types: int = 6, seed: int = 1) -> DataFrame:
+def landscape_types(
+    raster: DataFrame, legend: DataFrame, n_types: int = 6, seed: int = 1
+) -> DataFrame:
     """Cluster the squares of 16 by 16 cells by their shares of each class group, with k-means.
 
     Returns square_x, square_y, n_cells and cluster_no. The training rows are laid out by their own
@@ -83,7 +95,10 @@ def landscape_types(raster: DataFrame, legend: DataFrame, n_types: int = 6, seed
     """
     named = legend.select("class_group").distinct().dropna().collect()
     groups = sorted({name for (name,) in named} | {summaries.UNLISTED_GROUP})
-    cells_of = [F.sum(F.when(F.col("class_group") == name, F.bit_count("mask")).otherwise(0)) for name in groups]
+    cells_of = [
+        F.sum(F.when(F.col("class_group") == name, F.bit_count("mask")).otherwise(0))
+        for name in groups
+    ]
     square = ["square_x", "square_y"]
     profiles = runtime.checkpoint(
         summaries.with_class_group(raster, legend)

@@ -27,6 +27,17 @@ def newest_per_title(items: DataFrame) -> DataFrame:
     """Each title's newest package, the greatest path on a tie, with the sum of `n_files`."""
     return (
         items.groupBy("title", "description", "tags")
-        .agg(F.expr("max(struct(modified_at, path, size_bytes)) AS newest"), F.expr("sum(n_files) AS n_files"))
-        .select("title", "newest.path", "newest.size_bytes", "newest.modified_at", "n_files", "description", "tags")
+        .agg(
+            F.expr("max(struct(modified_at, path, size_bytes)) AS newest"),
+            F.expr("sum(n_files) AS n_files"),
+        )
+        .select(
+            "title",
+            "newest.path",
+            "newest.size_bytes",
+            "newest.modified_at",
+            "n_files",
+            "description",
+            "tags",
+        )
     )

@@ -38,13 +38,17 @@ def flatten_cells(cells: DataFrame) -> DataFrame:
 def with_blank_rasters(cells: DataFrame) -> DataFrame:
     """The patches of each raster, and an empty mask for NoData, so that blank rasters still show."""
     bits = cells.withColumns(masks.patch_of_cell())
-    return patches.by_class(bits.withColumn("mask", F.expr("nvl2(class_code, mask, 0L)")), "raster_id")
+    return patches.by_class(
+        bits.withColumn("mask", F.expr("nvl2(class_code, mask, 0L)")), "raster_id"
+    )
 
 
 def catalog(loads: DataFrame, stack: DataFrame, grid: Grid) -> DataFrame:
     """One row per raster that was loaded or has patches: its load, cell count and footprint."""
     listed = loads.join(patches.footprints(stack, "raster_id"), "raster_id", "full")
-    return listed.withColumns({"cell_size": F.lit(grid.cell_size), "n_cells": F.expr("nvl(n_cells, 0L)")})
+    return listed.withColumns(
+        {"cell_size": F.lit(grid.cell_size), "n_cells": F.expr("nvl(n_cells, 0L)")}
+    )
 
 
 def boundary(footprints: DataFrame) -> DataFrame:
@@ -54,7 +58,9 @@ def boundary(footprints: DataFrame) -> DataFrame:
 
 def cell_size_ranges(images: DataFrame, top_level: int = TOP_LEVEL) -> DataFrame:
     """The finest and coarsest pixel size that each image serves; path '*' is the whole mosaic."""
-    sizes = images.selectExpr("path", "pixel_size AS low_size", f"pixel_size * {2**top_level} AS high_size")
+    sizes = images.selectExpr(
+        "path", "pixel_size AS low_size", f"pixel_size * {2**top_level} AS high_size"
+    )
     overall = sizes.selectExpr("'*'", "min(low_size)", "max(high_size)", "count(*)")
     return sizes.selectExpr("*", "1L AS n_images").union(overall)
 
@@ -68,7 +74,9 @@ def exclude_duplicates(incoming: DataFrame, existing: DataFrame) -> DataFrame:
     both = existing.selectExpr("path", "raster_id AS held").unionByName(
         incoming.selectExpr("path", "raster_id AS offered"), allowMissingColumns=True
     )
-    lowest = both.groupBy("path").agg(F.expr("min(held) AS held"), F.expr("min(offered) AS offered"))
+    lowest = both.groupBy("path").agg(
+        F.expr("min(held) AS held"), F.expr("min(offered) AS offered")
+    )
     return incoming.join(lowest, "path").selectExpr(
         "raster_id",
         "path",

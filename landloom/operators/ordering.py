@@ -35,4 +35,6 @@ def with_total_before(
         .select(*per, "_range", sum_before(per, ["_range"]).alias("_carried"))
     )
     total = F.col("_carried") + sum_before([*per, "_range"], order)
-    return ranged.join(carried.hint("shuffle_hash"), [*per, "_range"]).select(*rows.columns, total.alias(name))
+    return ranged.join(carried.hint("shuffle_hash"), [*per, "_range"]).select(
+        *rows.columns, total.alias(name)
+    )

@@ -77,7 +77,9 @@ def area_error(features: DataFrame, grid: Grid) -> DataFrame:
     areas = layer.measures(features, grid).groupBy("label").agg(
         F.expr("count(*) AS n_features"), F.expr("sum(area) AS vector_area")
     )
-    cells = patches.class_counts(rasterize.burn(features, grid)).withColumnRenamed("class_code", "label")
+    cells = patches.class_counts(
+        rasterize.burn(features, grid)
+    ).withColumnRenamed("class_code", "label")
     compared = areas.join(cells, "label", "left").fillna(0, "cell_count")
     return compared.selectExpr("*", "try_divide(cell_count, vector_area) AS ratio")
 
@@ -91,7 +93,9 @@ def overlaps(stack: DataFrame, key: str, lane_rows: int = LANE_ROWS) -> DataFram
     """
     stack = runtime.checkpoint(stack)
     crowded = runtime.lookup_side(
-        stack.groupBy(*PATCH).agg(F.expr(f"ceil(count(*) / {lane_rows}) AS lanes")).where("lanes > 1")
+        stack.groupBy(*PATCH)
+        .agg(F.expr(f"ceil(count(*) / {lane_rows}) AS lanes"))
+        .where("lanes > 1")
     )
     member = ", ".join(name for name in stack.columns if name not in PATCH)
     laned = stack.join(crowded, list(PATCH), "left").fillna(1, "lanes")
@@ -105,7 +109,9 @@ def overlaps(stack: DataFrame, key: str, lane_rows: int = LANE_ROWS) -> DataFram
         )
 
     on = [*PATCH, "lane_a", "lane_b"]
-    pairs = runtime.spread(side("a", "b"), *on).join(runtime.spread(side("b", "a"), *on).hint("merge"), on)
+    pairs = runtime.spread(side("a", "b"), *on).join(
+        runtime.spread(side("b", "a"), *on).hint("merge"), on
+    )
     shared = pairs.where(f"a.{key} < b.{key} AND a.mask & b.mask != 0")
     return shared.selectExpr("a", "b", "a.mask & b.mask AS mask")
 
@@ -116,7 +122,9 @@ def overlapping_features(features: DataFrame, grid: Grid) -> DataFrame:
     pair = ["feature_a", "feature_b", "same_label", "same_source"]
     return (
         overlaps(covered, "feature_id")
-        .selectExpr("a.feature_id", "b.feature_id", "a.label = b.label", "a.source_id = b.source_id", "mask")
+        .selectExpr(
+            "a.feature_id", "b.feature_id", "a.label = b.label", "a.source_id = b.source_id", "mask"
+        )
         .toDF(*pair, "mask")
         .groupBy(*pair)
         .agg(masks.cell_count().alias("n_cells"))

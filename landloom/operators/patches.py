@@ -89,7 +89,9 @@ def transitions(old: DataFrame, new: DataFrame) -> DataFrame:
         .join(palette(by_class(new), "new"), list(PATCH), "full")
         .selectExpr("*", classes_and_nodata("old"))
         .selectExpr("*", classes_and_nodata("new"))
-        .selectExpr(*PATCH, "old.code AS old_code", "new.code AS new_code", "old.mask & new.mask AS mask")
+        .selectExpr(
+            *PATCH, "old.code AS old_code", "new.code AS new_code", "old.mask & new.mask AS mask"
+        )
         .where("mask != 0 AND coalesce(old_code, new_code) IS NOT NULL")
     )
 

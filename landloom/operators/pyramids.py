@@ -52,13 +52,18 @@ def _within_patches(classes: DataFrame, keys: tuple[str, ...], top_level: int) -
     )
     patch = ", ".join((*keys, *PATCH))
     return (
-        classes.selectExpr("*", f"row_number() OVER (PARTITION BY {patch} ORDER BY class_code) AS place")
+        classes.selectExpr(
+            "*", f"row_number() OVER (PARTITION BY {patch} ORDER BY class_code) AS place"
+        )
         .selectExpr("*", f"inline(array({squares}))")
         .selectExpr("*", "bit_count(mask & square) AS votes")
         .where("votes > 0")
         .groupBy(*keys, *PATCH, "level", "dx", "dy")
         # A patch has at most 64 codes. Folding their order into one number keeps this a hash aggregate.
-        .agg(F.expr("max_by(class_code, votes * 128 - place) AS class_code"), F.expr("sum(votes) AS n_cells"))
+        .agg(
+            F.expr("max_by(class_code, votes * 128 - place) AS class_code"),
+            F.expr("sum(votes) AS n_cells"),
+        )
         .selectExpr(
             *keys,
             "level",
@@ -78,5 +83,7 @@ def _across_patches(classes: DataFrame, keys: tuple[str, ...], top_level: int) -
     return (
         patches.class_counts(placed, *cell)
         .groupBy(*cell)
-        .agg(masks.commonest("cell_count").alias("class_code"), F.sum("cell_count").alias("n_cells"))
+        .agg(
+            masks.commonest("cell_count").alias("class_code"), F.sum("cell_count").alias("n_cells")
+        )
     )

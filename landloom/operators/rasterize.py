@@ -49,7 +49,9 @@ def burn(
 def _patch_runs(features: DataFrame, grid: Grid, keep: Sequence[str], solid: bool) -> DataFrame:
     kernel = partial(scanline.patch_runs, grid=grid, solid=solid)
     columns = "py bigint, px_first bigint, px_last bigint, mask bigint"
-    return batches.map_rows(layer.require_srid(features, grid.srid), kernel, ["rings"], columns, keep)
+    return batches.map_rows(
+        layer.require_srid(features, grid.srid), kernel, ["rings"], columns, keep
+    )
 
 
 def _expanded(runs: DataFrame) -> DataFrame:

@@ -24,7 +24,9 @@ def with_serial_id(records: DataFrame, shard_sizes: DataFrame) -> DataFrame:
     `shard_sizes` gives each path's n_records, so only the shards are put in order.
     """
     sizes = shard_sizes.select("path", "n_records").where("n_records > 0")
-    offsets = ordering.with_total_before(sizes, "earlier", F.col("n_records"), ["path"]).drop("n_records")
+    offsets = ordering.with_total_before(
+        sizes, "earlier", F.col("n_records"), ["path"]
+    ).drop("n_records")
     numbered = records.join(runtime.lookup_side(offsets), "path")
     return numbered.withColumn("feature_id", F.expr("earlier + record_no")).drop("earlier")
 
@@ -50,9 +52,16 @@ def coordinate_ranges(records: DataFrame) -> DataFrame:
     axes = (
         records.selectExpr("path", "geom", f"{finite} AS points")
         .withColumn("all_finite", F.array_size("points") == geometry.stored_point_count())
-        .selectExpr("path", "all_finite", "transform(points, p -> p[0]) AS xs", "transform(points, p -> p[1]) AS ys")
+        .selectExpr(
+            "path",
+            "all_finite",
+            "transform(points, p -> p[0]) AS xs",
+            "transform(points, p -> p[1]) AS ys",
+        )
+    )
+    boxes = axes.selectExpr(
+        "path", "all_finite", *(f"array_{name[1:]}({name[0]}s) AS {name}" for name in BOX)
     )
-    boxes = axes.selectExpr("path", "all_finite", *(f"array_{name[1:]}({name[0]}s) AS {name}" for name in BOX))
     return boxes.groupBy("path").agg(
         F.expr("count_if(NOT all_finite OR xmin < -180 OR xmax >= 180 OR ymin <= -90 OR ymax > 90) AS n_out_of_range"),
         *(F.expr(f"{name[1:]}({name}) AS {name}") for name in BOX),
@@ -79,4 +88,6 @@ def drop_copies(records: DataFrame) -> DataFrame:
         )
         .select("first.*", "label", "n_copies", "n_shards")
     )
-    return firsts.hint("merge").join(records.select("path", "record_no", "geom"), ["path", "record_no"])
+    return firsts.hint("merge").join(
+        records.select("path", "record_no", "geom"), ["path", "record_no"]
+    )

@@ -61,9 +61,13 @@ def find_regions(raster: DataFrame, small: int = 0) -> Regions:
         .where("a != b")
     )
     inner = contacts.where("is_inner").select("a", "b")
-    closed_sides = inner.groupBy(F.expr("a AS fragment")).agg(F.expr("2 * count(*) AS closed_sides"))
+    closed_sides = inner.groupBy(F.expr("a AS fragment")).agg(
+        F.expr("2 * count(*) AS closed_sides")
+    )
     linked = components.connected_components(inner).toDF("fragment", "region")
-    labelled = fragments.join(runtime.lookup_side(linked.join(closed_sides, "fragment", "left")), "fragment", "left")
+    labelled = fragments.join(
+        runtime.lookup_side(linked.join(closed_sides, "fragment", "left")), "fragment", "left"
+    )
     settled = {
         "is_whole": F.expr("region IS NULL"),
         "region": F.expr("nvl(region, fragment)"),
@@ -90,15 +94,28 @@ def polygons(regions: Regions, grid: Grid, runs_per_polygon: int = RUNS_PER_POLY
     columns = ["region", "class_code", "part", "runs"]
     whole = regions.fragments.where("is_whole").selectExpr("*", "0L AS part").select(columns)
     spanning = regions.fragments.where("NOT is_whole")
-    vast = spanning.groupBy("region").agg(F.expr("sum(size(runs)) AS n_runs")).where(f"n_runs > {runs_per_polygon}")
+    vast = (
+        spanning.groupBy("region")
+        .agg(F.expr("sum(size(runs)) AS n_runs"))
+        .where(f"n_runs > {runs_per_polygon}")
+    )
     gathered = (
         spanning.join(runtime.lookup_side(vast), "region", "left")
-        .groupBy("region", "class_code", F.expr("nvl2(n_runs, shiftleft(block_y >> 2, 32) + (block_x >> 2), 0L) AS part"))
+        .groupBy(
+            "region",
+            "class_code",
+            F.expr("nvl2(n_runs, shiftleft(block_y >> 2, 32) + (block_x >> 2), 0L) AS part"),
+        )
         .agg(F.expr("flatten(collect_list(runs)) AS runs"))
     )
-    trace = batches.map_column(whole.sparkSession, partial(outlines.trace, grid=grid), "array<array<array<double>>>")
+    trace = batches.map_column(
+        whole.sparkSession, partial(outlines.trace, grid=grid), "array<array<array<double>>>"
+    )
     traced = whole.unionByName(gathered).select(
-        "region", F.expr("class_code AS label"), "part", F.struct(trace("runs").alias("rings")).alias("geom")
+        "region",
+        F.expr("class_code AS label"),
+        "part",
+        F.struct(trace("runs").alias("rings")).alias("geom")
     )
     return _named_by_first_cell(traced)
 
@@ -110,19 +127,26 @@ def sieve(raster: DataFrame, min_cells: int = 8) -> tuple[DataFrame, DataFrame]:
     raster and the changed cells: cx, cy, old_code, new_code, region_cells and neighbour_cells.
     """
     regions = find_regions(raster, small=min_cells)
-    spanning = regions.fragments.where("NOT is_whole").groupBy("region").agg(F.expr("sum(n_cells) AS total"))
+    spanning = (
+        regions.fragments.where("NOT is_whole")
+        .groupBy("region")
+        .agg(F.expr("sum(n_cells) AS total"))
+    )
     sized = regions.fragments.join(runtime.lookup_side(spanning), "region", "left").selectExpr(
         "*", "nvl(total, n_cells) AS region_cells"
     )
     specks = sized.where(f"region_cells < {min_cells}")
-    hosts = sized.where(f"region_cells >= {min_cells}").selectExpr("fragment AS neighbour", "class_code", "region_cells")
+    hosts = sized.where(f"region_cells >= {min_cells}").selectExpr(
+        "fragment AS neighbour", "class_code", "region_cells"
+    )
 
     across = regions.contacts.selectExpr("stack(2, a, b, b, a) AS (fragment, neighbour)")
     touching = specks.selectExpr("region", "explode(neighbours) AS neighbour").union(
         specks.join(across.hint("merge"), "fragment").select("region", "neighbour")
     )
     choices = touching.join(hosts.hint("merge"), "neighbour").groupBy("region").agg(
-        masks.commonest("region_cells").alias("new_code"), F.expr("max(region_cells) AS neighbour_cells")
+        masks.commonest("region_cells").alias("new_code"),
+        F.expr("max(region_cells) AS neighbour_cells")
     )
     # Only specks can match, so the fragments of a vast region must not all go to one task.
     cells = (
@@ -139,7 +163,10 @@ def sieve(raster: DataFrame, min_cells: int = 8) -> tuple[DataFrame, DataFrame]:
 
 
 def _named_by_first_cell(rows: DataFrame) -> DataFrame:
-    first_cell = f"pmod(region, {2 * CELL_LIMIT}) - {CELL_LIMIT} AS first_cx", f"region >> {CELL_LIMIT.bit_length()} AS first_cy"
+    first_cell = (
+        f"pmod(region, {2 * CELL_LIMIT}) - {CELL_LIMIT} AS first_cx",
+        f"region >> {CELL_LIMIT.bit_length()} AS first_cy",
+    )
     return rows.selectExpr(*first_cell, "* EXCEPT (region)")
 
 

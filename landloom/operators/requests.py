@@ -17,7 +17,8 @@ from landloom.operators.tile_index import TILE
 # Spark sorts NaN above infinity, so `< infinity` rules out both.
 _INFINITY = "double('inf')"
 _IS_PROPER = " AND ".join(
-    f"-{_INFINITY} < {axis}min AND {axis}min <= {axis}max AND {axis}max < {_INFINITY}" for axis in "xy"
+    f"-{_INFINITY} < {axis}min AND {axis}min <= {axis}max AND {axis}max < {_INFINITY}"
+    for axis in "xy"
 )
 
 
@@ -31,7 +32,9 @@ def size_exports(requests: DataFrame, boxes: DataFrame) -> DataFrame:
     bounds = (f"nvl({name}, {'-' * name.endswith('min')}{_INFINITY}) AS {name}" for name in BOX)
     asked = requests.selectExpr("request_id", kind, *bounds).distinct()
     counts = extent_counts.count_meeting(asked.where("extent_kind != 'bad'"), boxes)
-    numbers = (f"if(extent_kind = 'bad', NULL, {name}) AS {name}" for name in ("n_features", "n_vertices"))
+    numbers = (
+        f"if(extent_kind = 'bad', NULL, {name}) AS {name}" for name in ("n_features", "n_vertices")
+    )
     return asked.join(counts, list(BOX), "left").selectExpr("request_id", "extent_kind", *numbers)
 
 
@@ -80,7 +83,11 @@ def identify(requests: DataFrame, features: DataFrame, cells: DataFrame, grid: G
         requests.where("click_x >= -180 AND click_x < 180 AND click_y > -90 AND click_y <= 90")
         .selectExpr("request_id", "click_x AS x", "click_y AS y")
         .distinct()
-        .selectExpr("*", f"floor((x - {double(grid.west)}) / {size}) AS cx", f"floor(({double(grid.north)} - y) / {size}) AS cy")
+        .selectExpr(
+            "*",
+            f"floor((x - {double(grid.west)}) / {size}) AS cx",
+            f"floor(({double(grid.north)} - y) / {size}) AS cy",
+        )
     )
     clicked = clicks.select("cx", "cy").distinct().withColumns(masks.patch_of_cell())
     codes = (

@@ -14,7 +14,9 @@ from landloom.operators import layer, ordering
 SHARD_FEATURES = 200
 
 
-def assign_shards(features: DataFrame, scheme: TileScheme, shard_features: int = SHARD_FEATURES) -> DataFrame:
+def assign_shards(
+    features: DataFrame, scheme: TileScheme, shard_features: int = SHARD_FEATURES
+) -> DataFrame:
     """Each feature_id with its box, quadkey and shard_no.
 
     The quadkey names the last-level tile at the middle of the box, so its order is a Z-shaped walk
@@ -30,10 +32,14 @@ def assign_shards(features: DataFrame, scheme: TileScheme, shard_features: int =
             f"floor(((xmin + xmax) / 2 - {double(scheme.west)}) / {span}) AS tx",
             f"floor(({double(scheme.north)} - (ymin + ymax) / 2) / {span}) AS ty",
         )
-        .selectExpr("feature_id", *BOX, f"lpad(conv({interleaved}, 10, 4), {depth}, '0') AS quadkey")
+        .selectExpr(
+            "feature_id", *BOX, f"lpad(conv({interleaved}, 10, 4), {depth}, '0') AS quadkey"
+        )
     )
     counted = ordering.with_total_before(keyed, "shard_no", F.lit(1), ["quadkey", "feature_id"])
-    return runtime.checkpoint(counted.withColumn("shard_no", F.expr(f"shard_no div {shard_features}")))
+    return runtime.checkpoint(
+        counted.withColumn("shard_no", F.expr(f"shard_no div {shard_features}"))
+    )
 
 
 def shard_boxes(assigned: DataFrame) -> DataFrame:

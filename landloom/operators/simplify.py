@@ -31,7 +31,9 @@ def tolerances(scheme: TileScheme, levels: Sequence[int]) -> dict[int, float]:
     return {z: scheme.span(z) / SCREEN_PIXELS_PER_TILE for z in levels}
 
 
-def simplify_rings(features: DataFrame, scheme: TileScheme, levels: Sequence[int] = LEVELS) -> DataFrame:
+def simplify_rings(
+    features: DataFrame, scheme: TileScheme, levels: Sequence[int] = LEVELS
+) -> DataFrame:
     """One row per feature and level z, every ring thinned on its own. Rings may vanish."""
     kernel = partial(thinning.thin_rings, tolerances=tolerances(scheme, levels))
     return batches.map_rows(layer.without_copies(features), kernel, ["rings"], _SIMPLIFIED)
@@ -101,7 +103,9 @@ def _bucketed(points: DataFrame, side: float, crowd: int) -> DataFrame:
     """Add each point's square bucket. A crowded bucket becomes one row that has no location."""
     bucket = ["bucket_x", "bucket_y"]
     placed = points.selectExpr("*", *(f"floor({a} / {double(side)}) AS bucket_{a}" for a in "xy"))
-    crowded = runtime.checkpoint(placed.groupBy(bucket).count().where(f"count > {crowd}").select(bucket))
+    crowded = runtime.checkpoint(
+        placed.groupBy(bucket).count().where(f"count > {crowd}").select(bucket)
+    )
     sparse = placed.join(runtime.sized_for_join(crowded, crowded.count()), bucket, "left_anti")
     return sparse.unionByName(crowded, allowMissingColumns=True)
 

@@ -56,7 +56,9 @@ def union_of_rectangles(rectangles: DataFrame, *keys: str) -> DataFrame:
     """
     banded = runtime.checkpoint(rectangles.select(*keys, *CELL_BOUNDS).distinct())
     banded = banded.selectExpr("*", "explode(sequence(cy_min >> 6, cy_max >> 6)) AS band").selectExpr(
-        "*", "int(greatest(cy_min - band * 64, 0)) AS top", "int(least(cy_max - band * 64, 63)) AS bottom"
+        "*",
+        "int(greatest(cy_min - band * 64, 0)) AS top",
+        "int(least(cy_max - band * 64, 63)) AS bottom"
     )
     # Bit i of `ends` says that a slab ends with row i of the band.
     ends = banded.groupBy(*keys, "band").agg(

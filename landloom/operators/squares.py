@@ -37,7 +37,9 @@ def cut_to_squares(features: DataFrame, grid: Grid, keep: Sequence[str]) -> Data
         .selectExpr("*", "explode(sequence(first_x, last_x)) AS pane_x")
         .dropDuplicates(["feature_id", "pane_x", "pane_y"])
     )
-    kernel = partial(clipping.cut_panes, corner=(grid.west, grid.north), side=grid.cell_size, levels=PANE_LEVELS)
+    kernel = partial(
+        clipping.cut_panes, corner=(grid.west, grid.north), side=grid.cell_size, levels=PANE_LEVELS
+    )
     columns = f"cx bigint, cy bigint, rings {geometry.RINGS}"
     return batches.map_rows(placed, kernel, ["rings", "pane_x", "pane_y"], columns, keep)
 
@@ -58,12 +60,17 @@ def features_at(points: DataFrame, features: DataFrame) -> DataFrame:
     A point meets only the pieces in its own small square, however large their features are.
     """
     side = double(LOOKUP_GRID.cell_size)
-    placed = points.selectExpr("x", "y", f"floor(x / {side}) AS cx", f"floor(-y / {side}) AS cy").distinct()
+    placed = points.selectExpr(
+        "x", "y", f"floor(x / {side}) AS cx", f"floor(-y / {side}) AS cy"
+    ).distinct()
     return (
         cut_to_squares(features, LOOKUP_GRID, ["feature_id", "label"])
         .withColumns(geometry.box())
         .join(placed.hint("merge"), ["cx", "cy"])
-        .where(F.expr("x BETWEEN xmin AND xmax AND y BETWEEN ymin AND ymax") & geometry.holds_point("x", "y"))
+        .where(
+            F.expr("x BETWEEN xmin AND xmax AND y BETWEEN ymin AND ymax")
+            & geometry.holds_point("x", "y")
+        )
         .groupBy("x", "y")
         .agg(
             F.expr("count(*) AS n_hits"),

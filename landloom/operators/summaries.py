@@ -22,7 +22,9 @@ def value_statistics(raster: DataFrame, *keys: str) -> DataFrame:
     """n_cells and the least, greatest, mean and population deviation of the codes of each key."""
     # Spark's deviation takes no weights, and sums of squares lose all digits on large codes. The
     # repeated values exist only inside the generated loop of the partial aggregate.
-    values = raster.selectExpr(*keys, "explode_outer(array_repeat(class_code, bit_count(mask))) AS code")
+    values = raster.selectExpr(
+        *keys, "explode_outer(array_repeat(class_code, bit_count(mask))) AS code"
+    )
     return values.groupBy(*keys).agg(
         F.expr("count(code) AS n_cells"),
         F.expr("min(code) AS min_code"),

@@ -79,7 +79,9 @@ def encode_tiles(
     if tiles.where(may_overflow).isEmpty():
         return pages
     heavy = runtime.checkpoint(cut(tiles.where(may_overflow)))
-    placed = ordering.with_total_before(heavy, "offset", F.length("geometry") + 16, ["feature_id"], keys)
+    placed = ordering.with_total_before(
+        heavy, "offset", F.length("geometry") + 16, ["feature_id"], keys
+    )
     paged = placed.withColumn("page", F.expr(f"int(offset div {page_bytes})"))
     return pages.unionByName(_packed(paged, [*keys, "page"], indexed.scheme))
 
@@ -124,7 +126,13 @@ def _cut(indexed: IndexedLayer, tiles: DataFrame, encode: Callable, column: str)
     )
     shapes = (
         tile_index.with_tile_range(layer.with_box(indexed.features), scheme)
-        .selectExpr(*indexed.per, "feature_id", "label", "rings", f"explode(sequence(0L, {_LANES} - 1)) AS lane")
+        .selectExpr(
+            *indexed.per,
+            "feature_id",
+            "label",
+            "rings",
+            f"explode(sequence(0L, {_LANES} - 1)) AS lane",
+        )
         .dropDuplicates(["feature_id", "lane"])
     )
     return batches.map_rows(
@@ -141,5 +149,8 @@ def _may_show(scheme: TileScheme) -> str:
     west, north = double(scheme.west), double(scheme.north)
     return " AND ".join(
         f"floor(({low}) * {scale} + 0.499D) < floor(({high}) * {scale} + 0.501D)"
-        for low, high in ((f"xmin - {west}", f"xmax - {west}"), (f"{north} - ymax", f"{north} - ymin"))
+        for low, high in (
+            (f"xmin - {west}", f"xmax - {west}"),
+            (f"{north} - ymax", f"{north} - ymin"),
+        )
     )

@@ -57,7 +57,11 @@ def on_levels(ranges: DataFrame, scheme: TileScheme, first: int, last: int) -> D
     """One row per range and level z, with that level's tx_min, ty_min, tx_max and ty_max."""
     up = f"({scheme.last_level} - z)"
     return ranges.selectExpr("*", f"explode(sequence({first}, {last})) AS z").selectExpr(
-        "*", f"x0 >> {up} AS tx_min", f"y0 >> {up} AS ty_min", f"x1 >> {up} AS tx_max", f"y1 >> {up} AS ty_max"
+        "*",
+        f"x0 >> {up} AS tx_min",
+        f"y0 >> {up} AS ty_min",
+        f"x1 >> {up} AS tx_max",
+        f"y1 >> {up} AS ty_max"
     )
 
 
@@ -105,7 +109,9 @@ def build_index(ranges: DataFrame, scheme: TileScheme, per: Sequence[str] = ())
 
     `ranges` is read more than once and should be stored. The result is stored.
     """
-    ranges, first, found = ranges.select(*per, "n_vertices", "x0", "y0", "x1", "y1"), scheme.first_level, []
+    ranges, first, found = (
+        ranges.select(*per, "n_vertices", "x0", "y0", "x1", "y1"), scheme.first_level, []
+    )
     while first <= scheme.last_level:
         if found:
             ranges = _inside_split_tiles(ranges, found[-1], scheme, per, first - 1)
@@ -137,15 +143,23 @@ def reached_tiles(
 
 
 def _end_of_pass(ranges: DataFrame, scheme: TileScheme, first: int) -> int:
-    too_deep = [level.z for level in pair_counts(ranges, scheme).collect() if not level.is_affordable]
+    too_deep = [
+        level.z for level in pair_counts(ranges, scheme).collect() if not level.is_affordable
+    ]
     return max(first, min(too_deep, default=scheme.last_level + 1) - 1)
 
 
-def _weighed(ranges: DataFrame, scheme: TileScheme, per: Sequence[str], first: int, last: int) -> DataFrame:
+def _weighed(
+    ranges: DataFrame, scheme: TileScheme, per: Sequence[str], first: int, last: int
+) -> DataFrame:
     """The index tiles on some levels. Each parent weighs its four children, which saves a join."""
     up = f"{scheme.last_level - 1} - z"
     halves = {
-        axis: (f"shiftright({axis}0, {up}) <= t{axis} * 2", f"shiftright({axis}1, {up}) > t{axis} * 2") for axis in "xy"
+        axis: (
+            f"shiftright({axis}0, {up}) <= t{axis} * 2",
+            f"shiftright({axis}1, {up}) > t{axis} * 2",
+        )
+        for axis in "xy"
     }
     children = ", ".join(
         f"""struct(z + 1 AS z, tx * 2 + {dx} AS tx, ty * 2 + {dy} AS ty,

@@ -21,7 +21,9 @@ from landloom.operators import patches
 def summarize_windows(extents: DataFrame, raster: DataFrame, grid: Grid) -> DataFrame:
     """Add n_cells, n_classes, top_code and top_cells of the cells centred in each extent."""
     raster = runtime.checkpoint(patches.by_class(raster))
-    reach = raster.selectExpr(*(f"nvl({end}(p{axis}), 0)" for axis in "xy" for end in ("min", "max"))).first()
+    reach = raster.selectExpr(
+        *(f"nvl({end}(p{axis}), 0)" for axis in "xy" for end in ("min", "max"))
+    ).first()
     top = max(reach[1] - reach[0], reach[3] - reach[2]).bit_length() // 2
 
     windows = _with_cell_bounds(extents, grid)
@@ -32,11 +34,15 @@ def summarize_windows(extents: DataFrame, raster: DataFrame, grid: Grid) -> Data
         windows = windows.withColumns(
             {
                 first: F.expr(f"if({first} <= {low * 8}, {low // side * side * 8}, {first})"),
-                last: F.expr(f"if({last} >= {high * 8 + 7}, {(high // side + 1) * side * 8 - 1}, {last})"),
+                last: F.expr(
+                    f"if({last} >= {high * 8 + 7}, {(high // side + 1) * side * 8 - 1}, {last})"
+                ),
             }
         )
 
-    distinct = windows.select(*CELL_BOUNDS).where("cx_min <= cx_max AND cy_min <= cy_max").distinct()
+    distinct = (
+        windows.select(*CELL_BOUNDS).where("cx_min <= cx_max AND cy_min <= cy_max").distinct()
+    )
     counts = (
         _squares_of(runtime.spread(distinct, *CELL_BOUNDS), top)
         .join(_tiers(raster, top).hint("merge"), ["tier", *PATCH])
@@ -51,7 +57,11 @@ def summarize_windows(extents: DataFrame, raster: DataFrame, grid: Grid) -> Data
         masks.commonest("cell_count").alias("top_code"),
         F.expr("max(cell_count) AS top_cells"),
     )
-    return windows.join(summary, list(CELL_BOUNDS), "left").drop(*CELL_BOUNDS).fillna(0, ["n_cells", "n_classes", "top_cells"])
+    return (
+        windows.join(summary, list(CELL_BOUNDS), "left")
+        .drop(*CELL_BOUNDS)
+        .fillna(0, ["n_cells", "n_classes", "top_cells"])
+    )
 
 
 def _with_cell_bounds(extents: DataFrame, grid: Grid) -> DataFrame:
@@ -77,7 +87,9 @@ def _tiers(raster: DataFrame, top: int) -> DataFrame:
     raised = raster.selectExpr("*", f"explode(sequence(1, {max(top, 1)})) AS tier").withColumns(
         {name: F.expr(f"{name} >> 2 * tier") for name in PATCH}
     )
-    return finest.unionByName(patches.class_counts(raised, "tier", *PATCH), allowMissingColumns=True)
+    return finest.unionByName(
+        patches.class_counts(raised, "tier", *PATCH), allowMissingColumns=True
+    )
 
 
 def _squares_of(windows: DataFrame, top: int) -> DataFrame:

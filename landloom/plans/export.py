@@ -20,12 +20,18 @@ def ingest_features(lines: DataFrame, folder: str, field: str = "DLBM") -> Store
     `features` holds the usable ones with geometry and box. `quarantine` holds the others with their
     raw text and whatever could be read from it.
     """
-    parsed = feature_json.parse_features(lines.select("line_id", "body").dropDuplicates(["line_id"]), field)
-    parsed = runtime.checkpoint(layer.with_box(parsed).withColumn("body", F.expr("if(status = 'ok', NULL, body)")))
+    parsed = feature_json.parse_features(
+        lines.select("line_id", "body").dropDuplicates(["line_id"]), field
+    )
+    parsed = runtime.checkpoint(
+        layer.with_box(parsed).withColumn("body", F.expr("if(status = 'ok', NULL, body)"))
+    )
     common = ["line_id", "status", "object_id", "label", "n_vertices", *BOX]
     return store.save(
         folder,
-        features=parsed.where("status = 'ok'").select(*common, geometry.as_geometry().alias("geom")),
+        features=parsed.where("status = 'ok'").select(
+            *common, geometry.as_geometry().alias("geom")
+        ),
         quarantine=parsed.where("status != 'ok'").select(*common, "body"),
     )
 
@@ -52,21 +58,31 @@ def export_layer(
     chosen = layer.select_fields(layer.require_srid(source, srid), field)
     rows = layer.with_rings(layer.with_label(chosen, field))
     if extent:
-        rows = rows.withColumns(geometry.box()).where(F.isnull("rings") | geometry.box_meets(extent))
+        rows = rows.withColumns(geometry.box()).where(
+            F.isnull("rings") | geometry.box_meets(extent)
+        )
     rows = rows.selectExpr("*", f"{layer.REJECTION} AS reason", "'source_' || source_id AS stem")
 
     # A first pass keeps only the rejected rows and the sizes, so the layer is never copied.
     rejected = F.struct("feature_id", "source_id", field, "geom", "label", "reason")
     ledger = runtime.checkpoint(
-        rows.select("stem", shapefiles.record_bytes().alias("bytes"), F.when(F.isnotnull("reason"), rejected).alias("rejected"))
+        rows.select(
+            "stem",
+            shapefiles.record_bytes().alias("bytes"),
+            F.when(F.isnotnull("reason"), rejected).alias("rejected"),
+        )
     )
     quarantine = ledger.where("rejected IS NOT NULL").select("rejected.*")
     if strict and (bad := quarantine.where("label IS NULL").select("feature_id", field).first()):
         raise ValueError(f"feature {bad[0]} has the class code {bad[1]!r}, which is no label")
 
     sizes = ledger.where("rejected IS NULL").groupBy("stem").agg(F.sum("bytes").alias("bytes"))
-    written = shapefiles.write_shards(rows.where("reason IS NULL"), folder, sizes, field.upper(), srid, volume_bytes)
-    files = written.selectExpr("bigint(substring_index(stem, '_', -1)) AS source_id", "* EXCEPT (stem)")
+    written = shapefiles.write_shards(
+        rows.where("reason IS NULL"), folder, sizes, field.upper(), srid, volume_bytes
+    )
+    files = written.selectExpr(
+        "bigint(substring_index(stem, '_', -1)) AS source_id", "* EXCEPT (stem)"
+    )
     return store.save(f"{folder}/report", files=files, quarantine=quarantine)
 
 
@@ -78,9 +94,14 @@ def exported_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_totals(report: Store, key: str) -> DataFrame:
     """What an export wrote and rejected for each value of `key`."""
-    both = report.read("files").unionByName(report.read("quarantine").select(key, "reason"), allowMissingColumns=True)
+    both = report.read("files").unionByName(
+        report.read("quarantine").select(key, "reason"), allowMissingColumns=True
+    )
     return both.groupBy(key).agg(
-        *(F.expr(f"nvl(sum({name}), 0L) AS {name}") for name in ("n_records", "n_parts", "n_vertices", "label_sum")),
+        *(
+            F.expr(f"nvl(sum({name}), 0L) AS {name}")
+            for name in ("n_records", "n_parts", "n_vertices", "label_sum")
+        ),
         F.expr("count(reason) AS n_rejected"),
         F.expr("min_by(path, volume) AS file_name"),
     )

@@ -27,16 +27,25 @@ def register_images(image_files: DataFrame, srid: int) -> DataFrame:
 
     Of images with identical bytes, the one with the highest `priority` is added.
     """
-    digested = image_files.selectExpr("path", "priority", "content", "unhex(sha2(content, 256)) AS digest")
+    digested = image_files.selectExpr(
+        "path", "priority", "content", "unhex(sha2(content, 256)) AS digest"
+    )
     described = runtime.checkpoint(images.describe(digested))
     highest = described.groupBy("digest").agg(F.max("priority").alias("highest"))
     status = f"""CASE WHEN problem IS NOT NULL THEN 'unreadable' WHEN srid != {srid} THEN 'other_srid'
                       WHEN priority < highest THEN 'duplicate' ELSE 'added' END AS status"""
-    return runtime.checkpoint(described.join(highest, "digest").selectExpr("* EXCEPT (digest, highest)", status))
+    return runtime.checkpoint(
+        described.join(highest, "digest").selectExpr("* EXCEPT (digest, highest)", status)
+    )
 
 
 def create_mosaic(
-    spark: SparkSession, image_folder: Folder, output_folder: str, name: str, grid: Grid = Grid(), top_level: int = TOP_LEVEL
+    spark: SparkSession,
+    image_folder: Folder,
+    output_folder: str,
+    name: str,
+    grid: Grid = Grid(),
+    top_level: int = TOP_LEVEL
 ) -> Store:
     """Load the images of a folder into the mosaic `name`, in the grid's SRID, replacing an older one.
 
@@ -54,7 +63,9 @@ def create_mosaic(
     with store.replace(spark, f"{output_folder}/{name}") as edition:
         edition.write(
             raster=patches.by_class(patches.keep_top(placed, "priority")),
-            catalog=entries.join(summaries.value_statistics(own, "path"), "path", "left").fillna(0, "n_cells"),
+            catalog=entries.join(
+                summaries.value_statistics(own, "path"), "path", "left"
+            ).fillna(0, "n_cells"),
             refused=_refused(register),
             cell_sizes=mosaic.cell_size_ranges(entries, top_level),
             boundary=mosaic.boundary(patches.footprints(placed, "priority")),
@@ -69,19 +80,27 @@ def create_mosaic(
     return edition
 
 
-def merge_images(spark: SparkSession, image_folder: Folder, output_folder: str, name: str, grid: Grid = Grid()) -> Store:
+def merge_images(
+    spark: SparkSession, image_folder: Folder, output_folder: str, name: str, grid: Grid = Grid()
+) -> Store:
     """Merge the usable images of a folder onto the grid, the greatest path on top, and publish that.
 
     Besides what `publish_image` writes, the result has the mosaic's `catalog` and `refused` images.
     """
     register, added = _admit(spark, image_folder, grid)
-    merged = patches.keep_top(images.read_patches(added.select("priority", "content"), grid), "priority")
+    merged = patches.keep_top(
+        images.read_patches(added.select("priority", "content"), grid), "priority"
+    )
     raster = runtime.checkpoint(patches.by_class(merged))
     catalog = register.where("status = 'added'").drop("problem")
-    return publish_image(raster, output_folder, name, grid, catalog=catalog, refused=_refused(register))
+    return publish_image(
+        raster, output_folder, name, grid, catalog=catalog, refused=_refused(register)
+    )
 
 
-def publish_image(raster: DataFrame, folder: str, name: str, grid: Grid, **tables: DataFrame) -> Store:
+def publish_image(
+    raster: DataFrame, folder: str, name: str, grid: Grid, **tables: DataFrame
+) -> Store:
     """Publish a stored raster under `name`, in one step, with any further `tables`.
 
     The folder `image` holds one GeoTIFF per block, `blocks` lists them, and `attribute_table` counts
@@ -91,7 +110,9 @@ def publish_image(raster: DataFrame, folder: str, name: str, grid: Grid, **table
     with store.replace(spark, f"{folder}/{name}") as edition:
         runtime.together(
             spark,
-            lambda: edition.write(blocks=images.write_blocks(raster, edition.new_folder("image"), name, grid)),
+            lambda: edition.write(
+                blocks=images.write_blocks(raster, edition.new_folder("image"), name, grid)
+            ),
             lambda: edition.write(attribute_table=patches.class_counts(raster), **tables),
         )
     return edition
@@ -113,22 +134,35 @@ def layer_to_image(
     """
     spark = source.sparkSession
     with stages.resumable(source, f"{draft_folder}/{name}", extent, field, grid) as stage:
-        shards = stage("shards", lambda folder: export.export_layer(source, folder, extent, field, srid=grid.srid))
-        rasters = stage("rasters", lambda folder: _rasterize_sources(spark, shards, folder, field.upper(), grid))
+        shards = stage(
+            "shards",
+            lambda folder: export.export_layer(source, folder, extent, field, srid=grid.srid),
+        )
+        rasters = stage(
+            "rasters", lambda folder: _rasterize_sources(spark, shards, folder, field.upper(), grid)
+        )
         listed = Store(spark, f"{rasters}/report").read("images")
         image_files = folders.fetch(listed.select("path", "priority"), rasters, {"content": "path"})
-        mosaics = stage("mosaic", lambda folder: create_mosaic(spark, image_files, folder, name, grid))
-        return publish_image(Store(spark, f"{mosaics}/{name}").read("raster"), publish_folder, name, grid)
+        mosaics = stage(
+            "mosaic", lambda folder: create_mosaic(spark, image_files, folder, name, grid)
+        )
+        return publish_image(
+            Store(spark, f"{mosaics}/{name}").read("raster"), publish_folder, name, grid
+        )
 
 
-def stage_service(raster: DataFrame, draft_folder: str, name: str, grid: Grid = Grid(), top_level: int = TOP_LEVEL) -> Store:
+def stage_service(
+    raster: DataFrame, draft_folder: str, name: str, grid: Grid = Grid(), top_level: int = TOP_LEVEL
+) -> Store:
     """Stage a raster as the draft of an image service, replacing an older draft. Nothing is uploaded.
 
     The folder `service` holds the GeoTIFF blocks of every level and `<name>.json`, the definition.
     The table `levels` has each level's pixel size, pixel count and extent.
     """
     spark = raster.sparkSession
-    levels = runtime.checkpoint(pyramids.all_levels(runtime.checkpoint(patches.by_class(raster)), top_level))
+    levels = runtime.checkpoint(
+        pyramids.all_levels(runtime.checkpoint(patches.by_class(raster)), top_level)
+    )
     with store.replace(spark, f"{draft_folder}/{name}") as edition:
         folder = edition.new_folder("service")
         runtime.together(
@@ -148,14 +182,20 @@ def stage_service(raster: DataFrame, draft_folder: str, name: str, grid: Grid =
     return edition
 
 
-def render_pictures(raster: DataFrame, legend: DataFrame, folder: str, top_level: int = TOP_LEVEL) -> Store:
+def render_pictures(
+    raster: DataFrame, legend: DataFrame, folder: str, top_level: int = TOP_LEVEL
+) -> Store:
     """Colour a raster and its coarser levels by the legend, replacing older pictures.
 
     The folder `pictures` holds `<level>/<block_x>/<block_y>.png`, and the table `index` lists them.
     """
     levels = pyramids.all_levels(runtime.checkpoint(patches.by_class(raster)), top_level)
     with store.replace(raster.sparkSession, folder) as edition:
-        edition.write(index=images.write_pictures(summaries.with_colour(levels, legend), edition.new_folder("pictures")))
+        edition.write(
+            index=images.write_pictures(
+                summaries.with_colour(levels, legend), edition.new_folder("pictures")
+            )
+        )
     return edition
 
 
@@ -166,18 +206,30 @@ def _admit(spark: SparkSession, image_folder: Folder, grid: Grid) -> tuple[DataF
         found = found.withColumn("priority", F.col("path"))
     register = register_images(found, grid.srid)
     refused = register.where("status != 'added'").select("path")
-    return register, found.join(runtime.sized_for_join(refused, refused.count()), "path", "left_anti")
+    return (
+        register, found.join(runtime.sized_for_join(refused, refused.count()), "path", "left_anti")
+    )
 
 
 def _refused(register: DataFrame) -> DataFrame:
-    return register.where("status != 'added'").selectExpr("path", "status", "nvl(problem, status) AS reason")
+    return register.where("status != 'added'").selectExpr(
+        "path", "status", "nvl(problem, status) AS reason"
+    )
 
 
-def _rasterize_sources(spark: SparkSession, shard_folder: str, folder: str, field: str, grid: Grid) -> None:
+def _rasterize_sources(
+    spark: SparkSession, shard_folder: str, folder: str, field: str, grid: Grid
+) -> None:
     """One raster per source of an export. Stored ids keep the order across a source's volumes."""
-    records = shapefiles.read_records(export.exported_shards(spark, shard_folder), field, keep=["source_id"])
-    burnt = rasterize.burn(layer.valid_features(records, "code"), grid, ["source_id"], "stored_id", solid=True)
-    rasters = runtime.checkpoint(burnt.selectExpr("string(source_id) AS stem", "px", "py", "class_code", "mask"))
+    records = shapefiles.read_records(
+        export.exported_shards(spark, shard_folder), field, keep=["source_id"]
+    )
+    burnt = rasterize.burn(
+        layer.valid_features(records, "code"), grid, ["source_id"], "stored_id", solid=True
+    )
+    rasters = runtime.checkpoint(
+        burnt.selectExpr("string(source_id) AS stem", "px", "py", "class_code", "mask")
+    )
     written = images.write_images(rasters, folder, grid)
     store.save(f"{folder}/report", images=written.selectExpr("*", "bigint(stem) AS priority"))
 
@@ -185,8 +237,14 @@ def _rasterize_sources(spark: SparkSession, shard_folder: str, folder: str, fiel
 def _level_extents(levels: DataFrame, grid: Grid) -> DataFrame:
     west, north = double(grid.west), double(grid.north)
     return (
-        levels.groupBy("level", F.expr(f"{double(grid.cell_size)} * shiftleft(1, level) AS pixel_size"))
-        .agg(masks.cell_count().alias("n_pixels"), F.expr("sum(class_code * bit_count(mask)) AS code_sum"), *masks.cell_bounds())
+        levels.groupBy(
+            "level", F.expr(f"{double(grid.cell_size)} * shiftleft(1, level) AS pixel_size")
+        )
+        .agg(
+            masks.cell_count().alias("n_pixels"),
+            F.expr("sum(class_code * bit_count(mask)) AS code_sum"),
+            *masks.cell_bounds(),
+        )
         .selectExpr(
             "level",
             "pixel_size",

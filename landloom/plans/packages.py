@@ -66,25 +66,39 @@ def write_package(indexed: IndexedLayer, folder: str, name: str) -> Package:
         lambda: _write_by(tile_cutting.encode_tiles(indexed), f"{folder}/{place}/tiles", "z"),
         lambda: indexed.index.write.parquet(f"{folder}/{place}/index"),
     )
-    described = {"name": name, "scheme": vars(indexed.scheme), "index": f"{place}/index", "tiles": f"{place}/tiles"}
+    described = {
+        "name": name,
+        "scheme": vars(indexed.scheme),
+        "index": f"{place}/index",
+        "tiles": f"{place}/tiles",
+    }
     descriptor = files.qualified(spark, f"{folder}/{name}{manifest.EXTENSION}")
     files.write_bytes(descriptor, json.dumps(described).encode())
     return Package.open(spark, descriptor)
 
 
 def shards_to_package(
-    spark: SparkSession, shard_folder: Folder, output_folder: str, scheme: TileScheme = TileScheme(), field: str = "DLBM"
+    spark: SparkSession,
+    shard_folder: Folder,
+    output_folder: str,
+    scheme: TileScheme = TileScheme(),
+    field: str = "DLBM"
 ) -> Package:
     """Merge a folder of shapefiles and cut it into one package with a new, unique name.
 
     The merged records, with the audit of the shards, and the invalid records are kept beside it.
     """
     name = NAME_PREFIX + uuid.uuid4().hex
-    merged = shards.merge_shards(spark, shard_folder, output_folder=f"{output_folder}/{name}", field=field)
+    merged = shards.merge_shards(
+        spark, shard_folder, output_folder=f"{output_folder}/{name}", field=field
+    )
     package, _ = runtime.together(
         spark,
         lambda: _package_records(merged, output_folder, name, scheme),
-        lambda: store.save(f"{output_folder}/{name}/report", invalid=records.invalid_records(merged.read("records"))),
+        lambda: store.save(
+            f"{output_folder}/{name}/report",
+            invalid=records.invalid_records(merged.read("records")),
+        ),
     )
     return package
 
@@ -104,15 +118,30 @@ def layer_to_package(
     """
     spark = source.sparkSession
     with stages.resumable(source, draft_folder, package_folder, extent, field, scheme) as stage:
-        exported = stage("shards", lambda folder: export.export_layer(source, folder, extent, field, srid=scheme.srid))
-        merged = stage("merged", lambda folder: shards.write_merged(export.exported_shards(spark, exported), folder, field.upper()))
+        exported = stage(
+            "shards",
+            lambda folder: export.export_layer(source, folder, extent, field, srid=scheme.srid),
+        )
+        merged = stage(
+            "merged",
+            lambda folder: shards.write_merged(
+                export.exported_shards(spark, exported), folder, field.upper()
+            ),
+        )
         name = NAME_PREFIX + uuid.uuid5(uuid.NAMESPACE_URL, merged).hex
-        stage("package", lambda _: _package_records(Store(spark, merged), package_folder, name, scheme))
-        write_manifest(spark, folders.list_folder(spark, package_folder), f"{package_folder}/manifest")
+        stage(
+            "package",
+            lambda _: _package_records(Store(spark, merged), package_folder, name, scheme),
+        )
+        write_manifest(
+            spark, folders.list_folder(spark, package_folder), f"{package_folder}/manifest"
+        )
         return Package.open(spark, f"{package_folder}/{name}{manifest.EXTENSION}")
 
 
-def package_per_source(features: DataFrame, folder: str, scheme: TileScheme = TileScheme()) -> Store:
+def package_per_source(
+    features: DataFrame, folder: str, scheme: TileScheme = TileScheme()
+) -> Store:
     """Build a package for each source_id, with an index of its own, all in the same Spark stages.
 
     A package is named after its source and a fingerprint of its features and scheme. One that is
@@ -120,8 +149,12 @@ def package_per_source(features: DataFrame, folder: str, scheme: TileScheme = Ti
     Returns the store of the `manifest`, which also has the size of each package.
     """
     spark = features.sparkSession
-    features = layer.require_srid(features, scheme.srid).select("source_id", "feature_id", "label", "rings")
-    prints = features.withColumn("print", F.xxhash64("feature_id", "label", "rings", F.lit(repr(scheme))))
+    features = layer.require_srid(features, scheme.srid).select(
+        "source_id", "feature_id", "label", "rings"
+    )
+    prints = features.withColumn(
+        "print", F.xxhash64("feature_id", "label", "rings", F.lit(repr(scheme)))
+    )
     ranges = runtime.checkpoint(tile_index.feature_boxes(prints, scheme))
     wanted = ranges.groupBy("source_id").agg(
         F.expr("count(*) AS n_features"),
@@ -135,11 +168,17 @@ def package_per_source(features: DataFrame, folder: str, scheme: TileScheme = Ti
     missing = wanted.where("is_present IS NULL")
     if n_missing := missing.count():
         sources = runtime.sized_for_join(missing.select("source_id"), n_missing)
-        features, ranges = (rows.join(sources, "source_id", "left_semi") for rows in (features, ranges))
-        _write_source_packages(IndexedLayer.build(features, scheme, ["source_id"], ranges), missing, folder)
+        features, ranges = (
+            rows.join(sources, "source_id", "left_semi") for rows in (features, ranges)
+        )
+        _write_source_packages(
+            IndexedLayer.build(features, scheme, ["source_id"], ranges), missing, folder
+        )
 
     described = folders.fetch(wanted.drop("is_present"), folder, {"content": "path"}).selectExpr(
-        "* EXCEPT (content)", "bigint(length(content)) AS size_bytes", f"inline(array(from_json(string(content), '{_TOTALS}')))"
+        "* EXCEPT (content)",
+        "bigint(length(content)) AS size_bytes",
+        f"inline(array(from_json(string(content), '{_TOTALS}')))"
     )
     return write_manifest(spark, described, f"{folder}/manifest")
 
@@ -147,13 +186,17 @@ def package_per_source(features: DataFrame, folder: str, scheme: TileScheme = Ti
 def write_manifest(spark: SparkSession, package_folder: Folder, output_folder: str) -> Store:
     """Store the table `manifest`: the item properties of every package in a folder tree."""
     is_listed = isinstance(package_folder, DataFrame)
-    listing = package_folder if is_listed else folders.list_folder(spark, package_folder, recursive=True)
+    listing = (
+        package_folder if is_listed else folders.list_folder(spark, package_folder, recursive=True)
+    )
     return store.save(output_folder, manifest=manifest.package_items(listing))
 
 
 def _package_records(merged: Store, folder: str, name: str, scheme: TileScheme) -> Package:
     numbered = records.with_serial_id(merged.read("records"), merged.read("audit"))
-    return write_package(IndexedLayer.build(layer.valid_features(numbered, "label"), scheme), folder, name)
+    return write_package(
+        IndexedLayer.build(layer.valid_features(numbered, "label"), scheme), folder, name
+    )
 
 
 def _fresh_place(parent: str) -> str:
@@ -170,7 +213,9 @@ def _write_source_packages(indexed: IndexedLayer, names: DataFrame, folder: str)
     """Write the tables of all sources in one stage, then their descriptors from the executors."""
     place = _fresh_place("sources")
     tiles = tile_cutting.encode_tiles(indexed).withColumn("table", F.lit("tiles"))
-    both = tiles.unionByName(indexed.index.withColumn("table", F.lit("index")), allowMissingColumns=True)
+    both = tiles.unionByName(
+        indexed.index.withColumn("table", F.lit("index")), allowMissingColumns=True
+    )
     _write_by(both, f"{folder}/{place}", "source_id", "table")
 
     written = names.sparkSession.read.schema(both.schema).parquet(f"{folder}/{place}")
@@ -180,7 +225,10 @@ def _write_source_packages(indexed: IndexedLayer, names: DataFrame, folder: str)
         F.expr("sum(nvl2(page, n_features, 0L)) AS n_tile_features"),
     )
     scheme = F.struct(*(F.lit(value).alias(key) for key, value in vars(indexed.scheme).items()))
-    tables = (F.format_string(f"{place}/source_id=%d/table={table}", "source_id").alias(table) for table in ("index", "tiles"))
+    tables = (
+        F.format_string(f"{place}/source_id=%d/table={table}", "source_id").alias(table)
+        for table in ("index", "tiles")
+    )
     descriptor = F.to_json(F.struct("name", scheme.alias("scheme"), *tables, *totals.columns))
     described = names.join(totals, "source_id").withColumn("content", descriptor.cast("binary"))
     folders.write_files(described, folder)

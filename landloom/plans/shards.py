@@ -34,7 +34,9 @@ def declare_srid(
     shards = shapefiles.find_shards(spark, shard_folder, contents=members)
     readable = runtime.checkpoint(shapefiles.audit(shards, field).where("status = 'ok'"))
 
-    copies = readable.withColumn("prj", F.lit(text.encode())).unpivot("path", ["prj", *members[::-1]], "kind", "content")
+    copies = readable.withColumn("prj", F.lit(text.encode())).unpivot(
+        "path", ["prj", *members[::-1]], "kind", "content"
+    )
     named = copies.dropna().selectExpr("left(path, length(path) - 3) || kind AS path", "content")
     ranges = records.coordinate_ranges(shapefiles.read_records(readable, field))
     declared = readable.selectExpr("path", f"{srid} AS srid", "has_prj AS had_prj", "n_records")
@@ -42,7 +44,9 @@ def declare_srid(
         runtime.together(
             spark,
             lambda: folders.write_files(named, output_folder),
-            lambda: report.write(declared=declared.join(ranges, "path", "left").fillna(0, "n_out_of_range")),
+            lambda: report.write(
+                declared=declared.join(ranges, "path", "left").fillna(0, "n_out_of_range")
+            ),
         )
     return report
 
@@ -53,11 +57,17 @@ def burn_shards(shard_records: DataFrame, grid: Grid) -> DataFrame:
     dealt = runtime.spread(shard_records, "path", F.expr("record_no >> 10"))
     features = layer.valid_features(layer.declare_srid(dealt, grid.srid), "code")
     named = features.selectExpr("*", "left(path, length(path) - 4) AS stem")
-    return runtime.checkpoint(rasterize.burn(named, grid, per=["stem"], rank="record_no").drop("record_no"))
+    return runtime.checkpoint(
+        rasterize.burn(named, grid, per=["stem"], rank="record_no").drop("record_no")
+    )
 
 
 def convert_shards(
-    spark: SparkSession, shard_folder: Folder, image_folder: str, field: str = "DLBM", grid: Grid = Grid()
+    spark: SparkSession,
+    shard_folder: Folder,
+    image_folder: str,
+    field: str = "DLBM",
+    grid: Grid = Grid()
 ) -> Store:
     """Write each shard as a GeoTIFF of the same stem, on the grid's cell size and in its SRID.
 
@@ -65,7 +75,9 @@ def convert_shards(
     completes the folder. Returns the report: `shards`, with the outcome for each; `images`, the
     files; and `skipped`, the invalid records.
     """
-    shards = runtime.checkpoint(shapefiles.audit(shapefiles.find_shards(spark, shard_folder), field))
+    shards = runtime.checkpoint(
+        shapefiles.audit(shapefiles.find_shards(spark, shard_folder), field)
+    )
     shard_records = shapefiles.read_records(shards, field)
     written = images.write_images(burn_shards(shard_records, grid), image_folder, grid)
 
@@ -75,7 +87,9 @@ def convert_shards(
     )
     status = """CASE WHEN reason IS NOT NULL THEN 'unreadable'
                      WHEN raster_name IS NULL THEN 'empty' ELSE 'written' END AS status"""
-    outcome = shards.selectExpr("path", "nullif(status, 'ok') AS reason").join(totals, "path", "left")
+    outcome = shards.selectExpr(
+        "path", "nullif(status, 'ok') AS reason"
+    ).join(totals, "path", "left")
     return store.save(
         f"{image_folder}/report",
         shards=outcome.selectExpr("path", status, "* EXCEPT (path)"),
@@ -111,7 +125,11 @@ def write_merged(shards: DataFrame, folder: str, field: str = "DLBM") -> Store:
     )
 
 
-def drop_retried_records(spark: SparkSession, shard_folder: Folder, output_folder: str, field: str = "DLBM") -> Store:
+def drop_retried_records(
+    spark: SparkSession, shard_folder: Folder, output_folder: str, field: str = "DLBM"
+) -> Store:
     """Store `records`, the valid records of a folder without the copies that retried tasks left."""
-    shard_records = runtime.checkpoint(shapefiles.read_records(shapefiles.find_shards(spark, shard_folder), field))
+    shard_records = runtime.checkpoint(
+        shapefiles.read_records(shapefiles.find_shards(spark, shard_folder), field)
+    )
     return store.save(output_folder, records=records.drop_copies(shard_records))

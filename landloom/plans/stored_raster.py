@@ -42,7 +42,9 @@ def sector_of_block() -> Column:
     return sector(*(f"{name} * {BLOCK_PATCHES}" for name in BLOCK))
 
 
-def create_from_layer(source: DataFrame, folder: str, field: str = "dlbm", grid: Grid = Grid()) -> Store:
+def create_from_layer(
+    source: DataFrame, folder: str, field: str = "dlbm", grid: Grid = Grid()
+) -> Store:
     """Store a `layer` together with its `raster` and `attribute_table`."""
     with store.replace(source.sparkSession, folder) as edition:
         burnt = patches.by_class(rasterize.burn(layer.valid_features(source, field), grid))
@@ -71,9 +73,15 @@ def refresh(changes: DataFrame, folder: str) -> DataFrame:
         def by_block(raster: DataFrame, how: str) -> DataFrame:
             return raster.withColumns(masks.block_of_patch()).join(dirty, block, how).drop(*block)
 
-        nearby = _with_blocks(stored_layer.valid(edition.read("layer")), grid).join(dirty, block, "left_semi")
-        features = layer.sound_features(layer.without_copies(nearby.select("feature_id", "label", "geom")))
-        redrawn = runtime.checkpoint(by_block(patches.by_class(rasterize.burn(features, grid)), "left_semi"))
+        nearby = _with_blocks(stored_layer.valid(edition.read("layer")), grid).join(
+            dirty, block, "left_semi"
+        )
+        features = layer.sound_features(
+            layer.without_copies(nearby.select("feature_id", "label", "geom"))
+        )
+        redrawn = runtime.checkpoint(
+            by_block(patches.by_class(rasterize.burn(features, grid)), "left_semi")
+        )
         old = edition.read("raster", sectors)
         outdated = by_block(old, "left_semi")
         edition.write(
@@ -91,7 +99,9 @@ def append_rasters(loads: DataFrame, cells: DataFrame, folder: str, grid: Grid =
     `overviews`, `boundary` and `attribute_table` follow the catalog in the same step.
     """
     with store.update(loads.sparkSession, folder) as edition:
-        screened = runtime.checkpoint(mosaic.screen_loads(loads, edition.read_or_empty("catalog", loads), grid.srid))
+        screened = runtime.checkpoint(
+            mosaic.screen_loads(loads, edition.read_or_empty("catalog", loads), grid.srid)
+        )
         added, refused = screened.where("verdict = 'added'"), screened.where("verdict != 'added'")
         admitted = runtime.sized_for_join(added.select("raster_id"), added.count())
         stack = runtime.checkpoint(patches.pack(cells, "raster_id").join(admitted, "raster_id"))
@@ -138,4 +148,8 @@ def _recounted(stored: Store, removed: DataFrame, added: DataFrame) -> DataFrame
     gained = patches.class_counts(added)
     lost = patches.class_counts(removed).selectExpr("class_code", "-cell_count")
     moves = stored.read_or_empty("attribute_table", gained).union(gained).union(lost)
-    return moves.groupBy("class_code").agg(F.sum("cell_count").alias("cell_count")).where("cell_count > 0")
+    return (
+        moves.groupBy("class_code")
+        .agg(F.sum("cell_count").alias("cell_count"))
+        .where("cell_count > 0")
+    )

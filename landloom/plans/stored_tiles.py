@@ -20,7 +20,9 @@ from landloom.sources import store
 from landloom.sources.store import Edition, InParts, Store
 
 
-def write_tile_set(features: DataFrame, folder: str, name: str, scheme: TileScheme = TileScheme()) -> Store:
+def write_tile_set(
+    features: DataFrame, folder: str, name: str, scheme: TileScheme = TileScheme()
+) -> Store:
     """Cut features into vector tiles and save them under `name`, replacing an older set."""
     with store.replace(features.sparkSession, f"{folder}/{name}") as edition:
         _write_all(edition, features, scheme)
@@ -29,11 +31,15 @@ def write_tile_set(features: DataFrame, folder: str, name: str, scheme: TileSche
 
 def read_tiles(stored: Store, level: int | None = None) -> DataFrame:
     """The tiles of a set, or of one level, whose files alone are then read."""
-    bundles = [name for name in stored.parts("tiles") if level is None or name.startswith(f"{level}_")]
+    bundles = [
+        name for name in stored.parts("tiles") if level is None or name.startswith(f"{level}_")
+    ]
     return tile_cutting.whole_tiles(stored.read("tiles", bundles))
 
 
-def create_from_layer(source: DataFrame, folder: str, field: str = "dlbm", scheme: TileScheme = TileScheme()) -> Store:
+def create_from_layer(
+    source: DataFrame, folder: str, field: str = "dlbm", scheme: TileScheme = TileScheme()
+) -> Store:
     """Store a `layer` together with its tile set, ready for `refresh`."""
     with store.replace(source.sparkSession, folder) as edition:
         runtime.together(
@@ -54,9 +60,13 @@ def refresh(changes: DataFrame, folder: str) -> DataFrame:
         edited = stored_layer.merge_edits(edition, changes)
         scheme, tile = TileScheme(**edition.notes["scheme"]), list(TILE)
         current = stored_layer.valid(edition.read("layer"))
-        indexed = IndexedLayer.build(layer.sound_features(current), scheme, ranges=_ranges(current, scheme))
+        indexed = IndexedLayer.build(
+            layer.sound_features(current), scheme, ranges=_ranges(current, scheme)
+        )
 
-        versions = runtime.checkpoint(_ranges(stored_layer.valid(edited.before.unionByName(edited.after)), scheme))
+        versions = runtime.checkpoint(
+            _ranges(stored_layer.valid(edited.before.unionByName(edited.after)), scheme)
+        )
         reached = tile_index.reached_tiles(versions, indexed.index, scheme)
         actions = runtime.checkpoint(_actions(edition.read("index"), indexed.index, reached))
         bundles = dict(actions.groupBy(_bundle()).count().collect())
@@ -65,7 +75,9 @@ def refresh(changes: DataFrame, folder: str) -> DataFrame:
         kept = edition.read("tiles", bundles).join(stale, tile, "left_anti")
         wanted = actions.where("action != 'remove'").withColumnRenamed("new_weight", "weight")
         fresh = tile_cutting.encode_tiles(indexed, wanted)
-        edition.write(tiles=InParts(kept.unionByName(fresh), _bundle(), bundles), index=indexed.index)
+        edition.write(
+            tiles=InParts(kept.unionByName(fresh), _bundle(), bundles), index=indexed.index
+        )
     return actions
 
 
@@ -85,7 +97,9 @@ def _ranges(stored_rows: DataFrame, scheme: TileScheme) -> DataFrame:
 
 def _actions(old: DataFrame, new: DataFrame, reached: DataFrame) -> DataFrame:
     sightings = (
-        old.selectExpr(*TILE, "weight AS old_weight", "bigint(NULL) AS new_weight", "false AS is_reached")
+        old.selectExpr(
+            *TILE, "weight AS old_weight", "bigint(NULL) AS new_weight", "false AS is_reached"
+        )
         .union(new.selectExpr(*TILE, "NULL", "weight", "false"))
         .union(reached.selectExpr(*TILE, "NULL AS old_weight", "NULL AS new_weight", "true"))
     )

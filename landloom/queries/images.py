@@ -40,23 +40,31 @@ def create_mosaic_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_raster_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the overlapping images into one, and return its attribute table."""
     files = image_files(spark, data_dir)
-    return imagery.merge_images(spark, files, work_folder(spark, "merged-image"), "land").read("attribute_table")
+    return imagery.merge_images(
+        spark, files, work_folder(spark, "merged-image"), "land"
+    ).read("attribute_table")
 
 
 def write_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the merged raster as one GeoTIFF per block, and tell what each file holds."""
-    written = images.write_blocks(merged_raster(spark, data_dir), work_folder(spark, "blocks"), "land", GRID)
+    written = images.write_blocks(
+        merged_raster(spark, data_dir), work_folder(spark, "blocks"), "land", GRID
+    )
     return written.drop("level")
 
 
 def stage_image_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the merged raster and its coarser levels as an image service, and describe each level."""
-    draft = imagery.stage_service(merged_raster(spark, data_dir), work_folder(spark, "draft"), "land")
+    draft = imagery.stage_service(
+        merged_raster(spark, data_dir), work_folder(spark, "draft"), "land"
+    )
     return draft.read("levels").withColumn("tags", F.lit(imagery.SERVICE_TAGS))
 
 
 def render_image_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Colour the mosaic and its overviews by the legend, and tell what each picture holds."""
     legend = read_table(spark, data_dir, "land_classes")
-    stored = imagery.render_pictures(merged_raster(spark, data_dir), legend, work_folder(spark, "pictures"))
+    stored = imagery.render_pictures(
+        merged_raster(spark, data_dir), legend, work_folder(spark, "pictures")
+    )
     return stored.read("index")

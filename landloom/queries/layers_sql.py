@@ -11,7 +11,9 @@ from landloom.queries.inputs_sql import (
     measured,
 )
 
-_SHAPES = f"shapes AS {measured(f'(SELECT DISTINCT ON (feature_id) *, {LABEL} AS label FROM parcels)')}"
+_SHAPES = (
+    f"shapes AS {measured(f'(SELECT DISTINCT ON (feature_id) *, {LABEL} AS label FROM parcels)')}"
+)
 
 SELECT_FIELDS = """
 SELECT feature_id, source_id, dlbm, slope, coalesce(len(geom.rings), 0)::INT AS n_rings,

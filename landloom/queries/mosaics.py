@@ -13,7 +13,9 @@ from landloom.sources.tables import read_table
 def exclude_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rasters of the new delivery enter the mosaic, and which are duplicates."""
     loads = read_table(spark, data_dir, "raster_loads")
-    return mosaic.exclude_duplicates(loads.where(f"NOT {IS_EARLIER_LOAD}"), loads.where(IS_EARLIER_LOAD))
+    return mosaic.exclude_duplicates(
+        loads.where(f"NOT {IS_EARLIER_LOAD}"), loads.where(IS_EARLIER_LOAD)
+    )
 
 
 def mosaic_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,35 +77,49 @@ def estimate_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes of the merged raster with their shares and legend entries."""
-    table = summaries.attribute_table(merged_raster(spark, data_dir), read_table(spark, data_dir, "land_classes"))
+    table = summaries.attribute_table(
+        merged_raster(spark, data_dir), read_table(spark, data_dir, "land_classes")
+    )
     return store.save(work_folder(spark, "mosaic"), attribute_table=table).read("attribute_table")
 
 
 def district_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mosaic's attribute table for each district."""
-    return overlay.district_table(read_table(spark, data_dir, "districts"), merged_raster(spark, data_dir), GRID)
+    return overlay.district_table(
+        read_table(spark, data_dir, "districts"), merged_raster(spark, data_dir), GRID
+    )
 
 
 def class_group_hectares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ground area of each of the legend's broad classes."""
-    return summaries.group_hectares(merged_raster(spark, data_dir), read_table(spark, data_dir, "land_classes"), GRID)
+    return summaries.group_hectares(
+        merged_raster(spark, data_dir), read_table(spark, data_dir, "land_classes"), GRID
+    )
 
 
 def polygonize_mosaic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the merged raster back into polygons, and describe each connected region."""
-    return derived.polygonize(merged_raster(spark, data_dir), work_folder(spark, "regions")).read("regions")
+    return derived.polygonize(
+        merged_raster(spark, data_dir), work_folder(spark, "regions")
+    ).read("regions")
 
 
 def sieve_small_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean specks out of the merged raster, and list the cells that changed."""
-    return derived.sieve_raster(merged_raster(spark, data_dir), work_folder(spark, "sieved")).read("changed")
+    return derived.sieve_raster(
+        merged_raster(spark, data_dir), work_folder(spark, "sieved")
+    ).read("changed")
 
 
 def fill_mosaic_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close thin seams and pinholes in the merged raster, and list the cells that were filled."""
-    return derived.fill_raster(merged_raster(spark, data_dir), work_folder(spark, "filled")).read("filled")
+    return derived.fill_raster(
+        merged_raster(spark, data_dir), work_folder(spark, "filled")
+    ).read("filled")
 
 
 def cluster_landscape_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six landscape types, learnt from the local mix of classes, for a readable overview map."""
-    return learning.landscape_types(merged_raster(spark, data_dir), read_table(spark, data_dir, "land_classes"))
+    return learning.landscape_types(
+        merged_raster(spark, data_dir), read_table(spark, data_dir, "land_classes")
+    )

@@ -69,9 +69,13 @@ BUILD_PYRAMIDS = f"FROM {coarsened(DATA_CELLS, '[1, 2, 3]', 'raster_id,')}"
 
 BUILD_OVERVIEWS = f"WITH {MOSAIC} FROM {coarsened('mosaic', '[1, 2, 3]')}"
 
-RASTER_STATISTICS = f"SELECT raster_id, {_STATISTICS} FROM (SELECT DISTINCT * FROM raster_cells) GROUP BY ALL"
+RASTER_STATISTICS = (
+    f"SELECT raster_id, {_STATISTICS} FROM (SELECT DISTINCT * FROM raster_cells) GROUP BY ALL"
+)
 
-ESTIMATE_STATISTICS = f"WITH {MOSAIC} SELECT {_STATISTICS} FROM mosaic WHERE cx % 7 = 0 AND cy % 7 = 0"
+ESTIMATE_STATISTICS = (
+    f"WITH {MOSAIC} SELECT {_STATISTICS} FROM mosaic WHERE cx % 7 = 0 AND cy % 7 = 0"
+)
 
 ATTRIBUTE_TABLE = f"""
 WITH {MOSAIC}

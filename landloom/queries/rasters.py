@@ -47,7 +47,9 @@ def refresh_raster_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the layer's raster, bring it up to date with the edits, and list the changed cells."""
     folder = work_folder(spark, "raster")
     stored_raster.create_from_layer(read_table(spark, data_dir, "parcels"), folder)
-    return patches.unpack(stored_raster.refresh(read_table(spark, data_dir, "parcel_edits"), folder))
+    return patches.unpack(
+        stored_raster.refresh(read_table(spark, data_dir, "parcel_edits"), folder)
+    )
 
 
 def class_area_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +78,9 @@ def overlapping_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parcel_majority_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's label next to the class that the earlier mosaic shows under it."""
-    return overlay.majority_class(parcel_features(spark, data_dir), merged_raster(spark, data_dir), GRID)
+    return overlay.majority_class(
+        parcel_features(spark, data_dir), merged_raster(spark, data_dir), GRID
+    )
 
 
 def class_change_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,8 +20,13 @@ def audit_shard_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_shapefiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every readable shard, with its size and box. The other shards are reported."""
-    found = checkpoint(shapefiles.audit(shapefiles.find_shards(spark, read_table(spark, data_dir, "shard_files"))))
-    store.save(work_folder(spark, "report"), unreadable=found.where("status != 'ok'").select("path", "status"))
+    found = checkpoint(
+        shapefiles.audit(shapefiles.find_shards(spark, read_table(spark, data_dir, "shard_files")))
+    )
+    store.save(
+        work_folder(spark, "report"),
+        unreadable=found.where("status != 'ok'").select("path", "status"),
+    )
     described = {
         "n_rings": geometry.stored_ring_count(),
         "n_points": geometry.stored_point_count(),
@@ -42,8 +47,12 @@ def merge_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concatenate the layer and the shards' records, whose fields differ. Nothing is removed."""
     found = shapefiles.find_shards(spark, read_table(spark, data_dir, "shard_files"))
     merged = layer.merge_layers(
-        layer.with_label(read_table(spark, data_dir, "parcels")).withColumn("origin", F.lit("layer")),
-        layer.with_label(shapefiles.read_records(found), "code").withColumn("origin", F.lit("shard")),
+        layer.with_label(read_table(spark, data_dir, "parcels")).withColumn(
+            "origin", F.lit("layer")
+        ),
+        layer.with_label(shapefiles.read_records(found), "code").withColumn(
+            "origin", F.lit("shard")
+        ),
     )
     return layer.with_box(layer.with_rings(merged)).select(
         "origin", "feature_id", "path", "record_no", "label", "slope", "n_vertices"
@@ -60,10 +69,18 @@ def merge_shard_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_retried_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that remain once the copies left by retried export tasks are removed."""
     files = read_table(spark, data_dir, "shard_files")
-    return shards.drop_retried_records(spark, files, work_folder(spark, "records")).read("records").drop("geom")
+    return (
+        shards.drop_retried_records(spark, files, work_folder(spark, "records"))
+        .read("records")
+        .drop("geom")
+    )
 
 
 def convert_shards_to_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every shard into a class raster of its own, and tell what each raster holds."""
     files = read_table(spark, data_dir, "shard_files")
-    return shards.convert_shards(spark, files, work_folder(spark, "images")).read("shards").drop("reason")
+    return (
+        shards.convert_shards(spark, files, work_folder(spark, "images"))
+        .read("shards")
+        .drop("reason")
+    )

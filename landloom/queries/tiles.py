@@ -37,7 +37,9 @@ def cut_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_tile_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the layer as a named set of vector tiles, and read the tiles back."""
-    stored = stored_tiles.write_tile_set(parcel_features(spark, data_dir), work_folder(spark, "tiles"), "parcels")
+    stored = stored_tiles.write_tile_set(
+        parcel_features(spark, data_dir), work_folder(spark, "tiles"), "parcels"
+    )
     return stored_tiles.read_tiles(stored)
 
 
@@ -69,7 +71,9 @@ def layer_to_tile_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tile_packages_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a separate indexed package for each source of the layer, and tell the size of each."""
-    stored = packages.package_per_source(parcel_features(spark, data_dir), work_folder(spark, "packages"))
+    stored = packages.package_per_source(
+        parcel_features(spark, data_dir), work_folder(spark, "packages")
+    )
     return stored.read("manifest").selectExpr(
         "source_id", "n_features", "n_tiles", "deepest_z", "n_tile_features", "name AS package_name"
     )

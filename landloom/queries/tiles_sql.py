@@ -18,4 +18,6 @@ FROM {index("features")} a FULL JOIN {index("edited")} b USING (z, tx, ty)
 LEFT JOIN (SELECT DISTINCT z, tx, ty, true AS is_reached FROM {reached("versions")}) USING (z, tx, ty)
 WHERE action IS NOT NULL"""
 
-PACKAGE_MANIFEST = f"WITH {PACKAGES} SELECT path, title, description, tags, size_bytes FROM packages"
+PACKAGE_MANIFEST = (
+    f"WITH {PACKAGES} SELECT path, title, description, tags, size_bytes FROM packages"
+)

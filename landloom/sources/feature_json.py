@@ -40,7 +40,9 @@ def parse_features(lines: DataFrame, field: str = "DLBM") -> DataFrame:
                 labels.label_of_text(_typed(code, "^STRING", "string")),
                 labels.label_of_number(_number(code)),
             ).alias("label"),
-            F.struct(F.coalesce("feature.geometry.rings", patient_rings).alias("rings")).alias("geom"),
+            F.struct(
+                F.coalesce("feature.geometry.rings", patient_rings).alias("rings")
+            ).alias("geom"),
         )
     )
     status = """CASE WHEN NOT is_json THEN 'bad_json' WHEN rings IS NULL THEN 'no_polygon'
@@ -52,7 +54,9 @@ def _is_one_object(text: str) -> Column:
     """Spark's parser ignores what follows the first value, so the text is tried as a list item."""
     listed = F.expr(f"""'[' || {text} || ', {{"end of list": true}}]'""")
     items = F.from_json(listed, "array<struct<`end of list`: string>>", _STRICT)
-    marks = F.transform(items, lambda item: F.when(item.isNotNull(), item["end of list"].isNotNull()))
+    marks = F.transform(
+        items, lambda item: F.when(item.isNotNull(), item["end of list"].isNotNull())
+    )
     return marks == F.expr("array(false, true)")
 
 

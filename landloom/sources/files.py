@@ -15,7 +15,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     """`path` as Spark resolves it, with its scheme, so that it means the same in every task."""
     context = spark.sparkContext
     location = context._jvm.org.apache.hadoop.fs.Path(str(path))
-    return location.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(location).toString()
+    return (
+        location.getFileSystem(context._jsc.hadoopConfiguration())
+        .makeQualified(location)
+        .toString()
+    )
 
 
 def read_bytes(location: str) -> bytes:

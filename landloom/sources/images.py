@@ -68,7 +68,9 @@ def write_blocks(raster: DataFrame, folder: str, name: str, grid: Grid) -> DataF
     levelled = raster if "level" in raster.columns else raster.withColumn("level", F.lit(0))
     written = batches.map_groups(
         levelled.withColumns(masks.block_of_patch()),
-        partial(_write_block, folder=files.qualified(raster.sparkSession, folder), name=name, grid=grid),
+        partial(
+            _write_block, folder=files.qualified(raster.sparkSession, folder), name=name, grid=grid
+        ),
         ["level", *BLOCK],
         _PAINTED,
         "west double, north double, n_cells bigint, checksum bigint, file_name string",
@@ -97,7 +99,9 @@ def write_images(
         )
         .where(f"cells > {max_cells}")
     )
-    path = f"stem || if({sheet} > first_sheet, '~' || (px >> {shift}) || '_' || (py >> {shift}), '')"
+    path = (
+        f"stem || if({sheet} > first_sheet, '~' || (px >> {shift}) || '_' || (py >> {shift}), '')"
+    )
     written = batches.map_groups(
         rasters.join(oversized, "stem", "left").withColumn("path", F.expr(f"{path} || '.tif'")),
         partial(_write_image, folder=files.qualified(rasters.sparkSession, folder), grid=grid),
@@ -176,7 +180,9 @@ def _grid_patches(image: geotiff.Image, grid: Grid) -> Iterator[tuple]:
                 yield cells[inside][0], pixel[inside].astype(np.int64)
 
     height, width = image.pixels.shape
-    across, down = stretches(image.west, grid.west, width), stretches(-image.north, -grid.north, height)
+    across, down = (
+        stretches(image.west, grid.west, width), stretches(-image.north, -grid.north, height)
+    )
     for (cx, columns), (cy, rows) in itertools.product(across, down):
         values = image.pixels[np.ix_(rows, columns)]
         yield pixels.to_patches((cx, cy), values, image.has_data(values))
@@ -195,8 +201,12 @@ def _store(location: str, canvas: np.ndarray, nodata: int, corner, grid: Grid) -
     return geotiff.decode(content)
 
 
-def _write_block(level, block_x, block_y, *patches, folder: str, name: str, grid: Grid) -> Iterator[tuple]:
-    corner, file_name = (block_x * BLOCK_CELLS, block_y * BLOCK_CELLS), f"{name}_{level}_{block_x}_{block_y}.tif"
+def _write_block(
+    level, block_x, block_y, *patches, folder: str, name: str, grid: Grid
+) -> Iterator[tuple]:
+    corner, file_name = (
+        (block_x * BLOCK_CELLS, block_y * BLOCK_CELLS), f"{name}_{level}_{block_x}_{block_y}.tif"
+    )
     canvas, nodata = _painted(corner, (BLOCK_CELLS, BLOCK_CELLS), *patches)
     image = _store(f"{folder}/{file_name}", canvas, nodata, corner, grid.coarser(level))
     position = np.flatnonzero(image.has_data(image.pixels))
@@ -208,9 +218,13 @@ def _write_image(_stem, path, px, py, mask, codes, folder: str, grid: Grid) -> I
     px, py = px.to_numpy(), py.to_numpy()
     corner, shape = (px.min() * 8, py.min() * 8), (np.ptp(py) * 8 + 8, np.ptp(px) * 8 + 8)
     canvas, nodata = _painted(corner, shape, px, py, mask, codes)
-    (left, right), (top, bottom) = (np.flatnonzero((canvas != nodata).any(axis))[[0, -1]] for axis in (0, 1))
+    (left, right), (top, bottom) = (
+        np.flatnonzero((canvas != nodata).any(axis))[[0, -1]] for axis in (0, 1)
+    )
     bounds = corner[0] + left, corner[1] + top, corner[0] + right, corner[1] + bottom
-    image = _store(f"{folder}/{path}", canvas[top : bottom + 1, left : right + 1], nodata, bounds[:2], grid)
+    image = _store(
+        f"{folder}/{path}", canvas[top : bottom + 1, left : right + 1], nodata, bounds[:2], grid
+    )
     held = image.pixels[image.has_data(image.pixels)]
     yield tuple([value] for value in (len(held), held.sum(dtype=np.int64), *bounds))
 

@@ -21,8 +21,12 @@ def read_layer(spark: SparkSession, path: str) -> DataFrame:
     layer = spark.read.parquet(path)
     derived = {"source_id": F.col("_rank"), "feature_id": F.expr("shiftleft(_rank, 36) + _row")}
     if missing := {name: value for name, value in derived.items() if name not in layer.columns}:
-        placed = layer.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")
-        ranks = ordering.with_total_before(placed.select("_file").distinct(), "_rank", F.lit(1), ["_file"])
+        placed = layer.selectExpr(
+            "*", "_metadata.file_path AS _file", "_metadata.row_index AS _row"
+        )
+        ranks = ordering.with_total_before(
+            placed.select("_file").distinct(), "_rank", F.lit(1), ["_file"]
+        )
         ranked = placed.join(runtime.lookup_side(ranks), "_file")
         layer = ranked.withColumns(missing).drop("_file", "_row", "_rank")
     for name in ("geom", *GEOMETRY_ALIASES):
@@ -37,4 +41,6 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     The ids depend on how the files are split, so a checkpoint pins them.
     """
     lines = spark.read.text(path)
-    return runtime.checkpoint(lines.selectExpr("monotonically_increasing_id() AS line_id", "value AS body"))
+    return runtime.checkpoint(
+        lines.selectExpr("monotonically_increasing_id() AS line_id", "value AS body")
+    )

@@ -41,7 +41,9 @@ WELL_KNOWN_TEXT = {
 def shard_members(listing: DataFrame, target: str = STALE_TARGET) -> DataFrame:
     """The files that may belong to a shard other than `target`, with `stem` and `extension`."""
     return (
-        listing.where("NOT contains(path, '/') AND right(path, 4) IN ('.shp', '.dbf', '.shx', '.prj', '.cpg')")
+        listing.where(
+            "NOT contains(path, '/') AND right(path, 4) IN ('.shp', '.dbf', '.shx', '.prj', '.cpg')"
+        )
         .selectExpr("*", "left(path, length(path) - 4) AS stem", "right(path, 3) AS extension")
         .where(F.col("stem") != target.removesuffix(".shp"))
     )
@@ -66,8 +68,13 @@ def find_shards(
         .groupBy(F.expr("stem || '.shp' AS path"))
         .agg(
             *(F.expr(f"any(extension = '{kind}') AS has_{kind}") for kind in ("shp", "shx", "prj")),
-            F.expr("sum(size_bytes) FILTER (WHERE extension IN ('shp', 'dbf', 'shx')) AS total_bytes"),
-            *(F.expr(f"max(if(extension = '{kind}', content, NULL)) AS {kind}") for kind in contents),
+            F.expr(
+                "sum(size_bytes) FILTER (WHERE extension IN ('shp', 'dbf', 'shx')) AS total_bytes"
+            ),
+            *(
+                F.expr(f"max(if(extension = '{kind}', content, NULL)) AS {kind}")
+                for kind in contents
+            ),
         )
         .where("has_shp")
         .drop("has_shp")
@@ -86,13 +93,17 @@ def load_shards(names: DataFrame, folder: str) -> DataFrame:
 def audit(shards: DataFrame, field: str = "DLBM") -> DataFrame:
     """Add `status`, 'ok' or the first thing wrong with the shard, and `n_records` if it is ok."""
     kernel = partial(_audit, field=field)
-    check = batches.map_column(shards.sparkSession, kernel, "struct<status: string, n_records: bigint>")
+    check = batches.map_column(
+        shards.sparkSession, kernel, "struct<status: string, n_records: bigint>"
+    )
     return shards.withColumn("found", check.asNondeterministic()("shp", "dbf")).select(
         *shards.columns, "found.*"
     )
 
 
-def read_records(shards: DataFrame, field: str = "DLBM", keep: Sequence[str] = ("path",)) -> DataFrame:
+def read_records(
+    shards: DataFrame, field: str = "DLBM", keep: Sequence[str] = ("path",)
+) -> DataFrame:
     """The records of the readable shards: record_no (from 1), code and geom, as stored.
 
     `stored_id` is the feature id of a record that this library wrote, and null for others.
@@ -127,13 +138,17 @@ def write_shards(
     if not 0 < len(field.encode()) <= 10 or field == ID_FIELD:
         raise ValueError(f"{field!r} cannot name the label field of a shapefile")
     oversized = runtime.lookup_side(
-        sizes.where(f"bytes > {volume_bytes}").selectExpr("stem", f"ceil(bytes / {volume_bytes}) AS volumes")
+        sizes.where(f"bytes > {volume_bytes}").selectExpr(
+            "stem", f"ceil(bytes / {volume_bytes}) AS volumes"
+        )
     )
     # The partition takes part so that even the copies of a single feature are dealt out.
     volume = F.expr("coalesce(pmod(xxhash64(feature_id, spark_partition_id()), volumes), 0L)")
     written = batches.map_groups(
         features.join(oversized, "stem", "left").withColumn("volume", volume),
-        partial(_write, folder=files.qualified(features.sparkSession, folder), field=field, srid=srid),
+        partial(
+            _write, folder=files.qualified(features.sparkSession, folder), field=field, srid=srid
+        ),
         ["stem", "volume"],
         ["feature_id", "label", "rings"],
         "path string, n_records bigint, n_parts bigint, n_vertices bigint, label_sum bigint",
@@ -164,11 +179,15 @@ def _decode(shp: pa.Array, dbf: pa.Array, field: str) -> Iterator[tuple]:
             yield np.full(len(codes), row), numbers[some], codes, shapes.geometries(some), ids
 
 
-def _write(stem, volume, ids, labels, column, folder: str, field: str, srid: int | None) -> Iterator[tuple]:
+def _write(
+    stem, volume, ids, labels, column, folder: str, field: str, srid: int | None
+) -> Iterator[tuple]:
     order = np.argsort(ids.to_numpy(), kind="stable")
     rings = Rings.from_arrow(column.take(order))
     shp, shx = shapefile.encode_shapes(rings.turned(rings.double_areas() > 0))
-    dbf = shapefile.encode_attributes({field: labels.to_numpy()[order], ID_FIELD: ids.to_numpy()[order]})
+    dbf = shapefile.encode_attributes(
+        {field: labels.to_numpy()[order], ID_FIELD: ids.to_numpy()[order]}
+    )
 
     # A shard is found by its .shp, so that comes last, when its companions are complete.
     name = f"{stem}.{volume}" if volume else stem

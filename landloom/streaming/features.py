@@ -19,7 +19,11 @@ STALE_LEVEL = 16
 
 
 def export_features(
-    lines: DataFrame, folder: str, field: str = "DLBM", srid: int = DEFAULT_SRID, interval: str | None = None
+    lines: DataFrame,
+    folder: str,
+    field: str = "DLBM",
+    srid: int = DEFAULT_SRID,
+    interval: str | None = None
 ) -> StreamingQuery:
     """Export JSON lines (line_id, received_at, body) to `shards/<day>/batch_<number>.shp`.
 
@@ -42,15 +46,26 @@ def export_features(
         accepted = parsed.where("reason IS NULL").selectExpr("*", stem)
         sizes = accepted.groupBy("stem").agg(F.sum(shapefiles.record_bytes()).alias("bytes"))
         written = shapefiles.write_shards(accepted, f"{folder}/shards", sizes, field, srid)
-        files = written.selectExpr("date(substring_index(stem, '/', 1)) AS received_day", "* EXCEPT (stem)")
-        rejected = parsed.where("reason IS NOT NULL").selectExpr("feature_id AS line_id", "received_day", "reason", "body")
-        edition.write(files=sink.appended(files, edition), quarantine=sink.appended(rejected, edition))
+        files = written.selectExpr(
+            "date(substring_index(stem, '/', 1)) AS received_day", "* EXCEPT (stem)"
+        )
+        rejected = parsed.where("reason IS NOT NULL").selectExpr(
+            "feature_id AS line_id", "received_day", "reason", "body"
+        )
+        edition.write(
+            files=sink.appended(files, edition), quarantine=sink.appended(rejected, edition)
+        )
 
     return sink.maintain(lines.dropDuplicates(["line_id"]), folder, apply, interval)
 
 
 def track_class_areas(
-    initial: DataFrame, changes: DataFrame, folder: str, field: str = "dlbm", grid: Grid = Grid(), interval: str | None = None
+    initial: DataFrame,
+    changes: DataFrame,
+    folder: str,
+    field: str = "dlbm",
+    grid: Grid = Grid(),
+    interval: str | None = None
 ) -> StreamingQuery:
     """Keep a stored `layer` and its `class_totals` current under a stream of edits.
 
@@ -89,7 +104,9 @@ def track_stale_tiles(
         timed = batch.selectExpr("*", "received_at > edited_at + INTERVAL 1 HOUR AS is_late")
         boxes = layer.with_box(layer.sound_features(timed)).select(*edit, *BOX).distinct()
         reached = tile_index.assign_tiles(tile_index.with_tile_range(boxes, scheme), scheme, level)
-        fresh = runtime.checkpoint(reached.selectExpr("to_date(edited_at) AS edit_day", "tx", "ty", *edit))
+        fresh = runtime.checkpoint(
+            reached.selectExpr("to_date(edited_at) AS edit_day", "tx", "ty", *edit)
+        )
 
         touched = store.part_names(fresh, part)
         marks = edition.read_or_empty("marks", fresh, touched).union(fresh).distinct()
@@ -99,7 +116,9 @@ def track_stale_tiles(
             F.expr("count_if(is_late) AS n_late"),
             F.expr("max(edited_at) AS last_edited_at"),
         )
-        edition.write(marks=InParts(marks, part, touched), stale_tiles=InParts(tiles, part, touched))
+        edition.write(
+            marks=InParts(marks, part, touched), stale_tiles=InParts(tiles, part, touched)
+        )
 
     return sink.maintain(changes, folder, apply, interval)
 

@@ -22,9 +22,13 @@ def track_manifest(listing: DataFrame, folder: str, interval: str | None = None)
     def apply(batch: DataFrame, edition: Edition) -> None:
         n_buckets = edition.notes.setdefault("buckets", runtime.task_count(edition.spark))
         bucket = F.expr(f"pmod(xxhash64(title), {n_buckets})")
-        fresh = runtime.checkpoint(manifest.newest_per_title(batch.selectExpr("*", "1L AS n_files")))
+        fresh = runtime.checkpoint(
+            manifest.newest_per_title(batch.selectExpr("*", "1L AS n_files"))
+        )
         touched = store.part_names(fresh, bucket)
-        merged = manifest.newest_per_title(edition.read_or_empty("manifest", fresh, touched).union(fresh))
+        merged = manifest.newest_per_title(
+            edition.read_or_empty("manifest", fresh, touched).union(fresh)
+        )
         edition.write(manifest=InParts(merged, bucket, touched))
 
     return sink.maintain(manifest.package_items(listing), folder, apply, interval)

@@ -18,7 +18,11 @@ from landloom.streaming import sink
 
 
 def rasterize_shards(
-    arrivals: DataFrame, folder: str, field: str = "DLBM", grid: Grid = Grid(), interval: str | None = None
+    arrivals: DataFrame,
+    folder: str,
+    field: str = "DLBM",
+    grid: Grid = Grid(),
+    interval: str | None = None
 ) -> StreamingQuery:
     """Write `images/<stem>.tif` as soon as both files of a shard have arrived, in either order.
 
@@ -43,13 +47,17 @@ def rasterize_shards(
         ready = paired.dropna().selectExpr("*", "stem || '.shp' AS path")
         rasters = shards.burn_shards(shapefiles.read_records(ready, field), grid)
 
-        counts = patches.class_counts(rasters, "stem").join(ready.select("stem", "path", "ready_at"), "stem")
+        counts = patches.class_counts(rasters, "stem").join(
+            ready.select("stem", "path", "ready_at"), "stem"
+        )
         refused = shapefiles.audit(ready, field).where("status != 'ok'")
         runtime.together(
             edition.spark,
             lambda: images.write_images(rasters, f"{folder}/images", grid),
             lambda: edition.write(
-                class_counts=sink.appended(counts.select("path", "class_code", "cell_count", "ready_at"), edition),
+                class_counts=sink.appended(
+                    counts.select("path", "class_code", "cell_count", "ready_at"), edition
+                ),
                 unreadable=sink.appended(refused.select("path", "status", "ready_at"), edition),
                 waiting=paired.where("shp IS NULL OR dbf IS NULL"),
             ),
@@ -66,8 +74,12 @@ def track_mosaic(cells: DataFrame, folder: str, interval: str | None = None) ->
     """
 
     def apply(batch: DataFrame, edition: Edition) -> None:
-        changed = stored_raster.merge_stack(edition, runtime.checkpoint(patches.pack(batch, "raster_id")))
+        changed = stored_raster.merge_stack(
+            edition, runtime.checkpoint(patches.pack(batch, "raster_id"))
+        )
         counts = patches.class_counts(changed.after.withColumns(masks.block_of_patch()), *BLOCK)
-        edition.write(class_counts=InParts(counts, stored_raster.sector_of_block(), changed.sectors))
+        edition.write(
+            class_counts=InParts(counts, stored_raster.sector_of_block(), changed.sectors)
+        )
 
     return sink.maintain(cells, folder, apply, interval)

@@ -14,7 +14,10 @@ from landloom.sources.store import Edition, InParts
 
 
 def maintain(
-    stream: DataFrame, folder: str, apply: Callable[[DataFrame, Edition], None], interval: str | None
+    stream: DataFrame,
+    folder: str,
+    apply: Callable[[DataFrame, Edition], None],
+    interval: str | None
 ) -> StreamingQuery:
     """Call `apply` with each micro-batch and the next edition of `folder`.
 
@@ -37,7 +40,9 @@ def maintain(
                 edition.notes["batch"] = number
                 apply(batch, edition)
 
-    writer = stream.writeStream.foreachBatch(step).option("checkpointLocation", f"{folder}/progress")
+    writer = stream.writeStream.foreachBatch(step).option(
+        "checkpointLocation", f"{folder}/progress"
+    )
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.trigger(**trigger).start()
 

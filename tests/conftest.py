@@ -53,7 +53,9 @@ def table(spark):
     """Build one of the input tables from tuples; by default, from its made-up odd rows."""
 
     def build(name, rows=None):
-        return spark.createDataFrame(getattr(made_up, name)() if rows is None else rows, SCHEMAS[name])
+        return spark.createDataFrame(
+            getattr(made_up, name)() if rows is None else rows, SCHEMAS[name]
+        )
 
     return build
 

@@ -29,20 +29,31 @@ def sides_of(cell: tuple) -> list[tuple]:
 
 
 def regions_of(raster: dict) -> list[list]:
-    return shapes.linked_groups(raster, lambda cell: [c for c in sides_of(cell) if raster.get(c) == raster[cell]])
+    return shapes.linked_groups(
+        raster, lambda cell: [c for c in sides_of(cell) if raster.get(c) == raster[cell]]
+    )
 
 
 def tile_set(features: list[tuple]) -> dict:
     """For features (id, label, rings): each index tile's weight and its (id, label, double area)."""
     tiles, pending = {}, [((0, 0, 0), [(*feature, shapes.box(feature[2])) for feature in features])]
     for (z, tx, ty), candidates in pending:
-        inside = [f for f in candidates if all(t in r for t, r in zip((tx, ty), shapes.tiles_reached(f[3], z)))]
+        inside = [
+            f
+            for f in candidates
+            if all(t in r for t, r in zip((tx, ty), shapes.tiles_reached(f[3], z)))
+        ]
         weight = sum(shapes.vertex_count(f[2]) for f in inside)
-        areas = [(*f[:2], abs(sum(map(shapes.double_area, shapes.cut_to_tile(f[2], z, tx, ty))))) for f in inside]
+        areas = [
+            (*f[:2], abs(sum(map(shapes.double_area, shapes.cut_to_tile(f[2], z, tx, ty)))))
+            for f in inside
+        ]
         if weight:
             tiles[z, tx, ty] = weight, [shown for shown in areas if shown[2]]
         if weight > 1000 and z < 19:
-            pending += [((z + 1, 2 * tx + dx, 2 * ty + dy), inside) for dx in (0, 1) for dy in (0, 1)]
+            pending += [
+                ((z + 1, 2 * tx + dx, 2 * ty + dy), inside) for dx in (0, 1) for dy in (0, 1)
+            ]
     return tiles
 
 
@@ -64,7 +75,9 @@ def parse_line(body: str | None) -> tuple:
         label = int(code)
     rings = shapes.sound_rings(member(feature.get("geometry"), "rings"))
     status = "no_polygon" if rings is None else "no_label" if label is None else "ok"
-    return status, number if type(number) is int and -(2**63) <= number < 2**63 else None, label, rings
+    return (
+        status, number if type(number) is int and -(2**63) <= number < 2**63 else None, label, rings
+    )
 
 
 def totals(features: list[tuple]) -> tuple:
@@ -89,7 +102,12 @@ class Tables:
     def valid_rows(self) -> list[tuple]:
         """(source_id, feature_id, label, rings), copies included."""
         found = (
-            (p["source_id"], p["feature_id"], shapes.label(p["dlbm"]), shapes.sound_rings((p["geom"] or {}).get("rings")))
+            (
+                p["source_id"],
+                p["feature_id"],
+                shapes.label(p["dlbm"]),
+                shapes.sound_rings((p["geom"] or {}).get("rings")),
+            )
             for p in self.rows("parcels")
         )
         return [row for row in found if None not in row]
@@ -115,7 +133,9 @@ class Tables:
     @cached_property
     def shards(self) -> dict:
         """Each shard's records as (code, stored rings), or the reason why it has none."""
-        paths = [p for p in self.shard_files if p.endswith(".shp") and "/" not in p and p != "target.shp"]
+        paths = [
+            p for p in self.shard_files if p.endswith(".shp") and "/" not in p and p != "target.shp"
+        ]
         return {path: self._open_shard(path[:-4]) for path in sorted(paths)}
 
     @cached_property
@@ -140,32 +160,49 @@ class Tables:
     def images(self) -> list[tuple]:
         """(path, content, image or None), by path."""
         files = sorted((row["path"], row["content"]) for row in self.rows("raster_files"))
-        return [(p, content, codecs.read_tiff(content)) for p, content in files if p.endswith(".tif") and "/" not in p]
+        return [
+            (p, content, codecs.read_tiff(content))
+            for p, content in files
+            if p.endswith(".tif") and "/" not in p
+        ]
 
     @cached_property
     def usable_images(self) -> list[tuple]:
-        return [(path, image) for path, _, image in self.images if image and image["srid"] in (None, 4610)]
+        return [
+            (path, image)
+            for path, _, image in self.images
+            if image and image["srid"] in (None, 4610)
+        ]
 
     def _open_shard(self, stem: str) -> list | str:
         if f"{stem}.dbf" not in self.shard_files:
             return "no_dbf"
-        shp, dbf = codecs.read_shp(self.shard_files[f"{stem}.shp"]), codecs.read_dbf(self.shard_files[f"{stem}.dbf"])
+        shp, dbf = (
+            codecs.read_shp(self.shard_files[f"{stem}.shp"]),
+            codecs.read_dbf(self.shard_files[f"{stem}.dbf"]),
+        )
         if shp is None or shp[0] != 5:
             return "not_polygon" if shp else "bad_shp"
         if dbf is None or "DLBM" not in dbf:
             return "bad_dbf" if dbf is None else "no_field"
-        return list(zip(dbf["DLBM"], shp[1])) if len(dbf["DLBM"]) == len(shp[1]) else "count_mismatch"
+        return (
+            list(zip(dbf["DLBM"], shp[1])) if len(dbf["DLBM"]) == len(shp[1]) else "count_mismatch"
+        )
 
 
 class Expected(Tables):
     def scan_features(self):
-        for line_id, body in {row["line_id"]: row["body"] for row in self.rows("feature_lines")}.items():
+        for line_id, body in {
+            row["line_id"]: row["body"] for row in self.rows("feature_lines")
+        }.items():
             *described, rings = parse_line(body)
             yield line_id, *described, shapes.vertex_count(rings), *shapes.box(rings)
 
     def stream_feature_export(self):
         lines = {row["line_id"]: row for row in self.rows("feature_lines")}.values()
-        for day, parsed in grouped((row["received_at"].date(), parse_line(row["body"])) for row in lines).items():
+        for day, parsed in grouped(
+            (row["received_at"].date(), parse_line(row["body"])) for row in lines
+        ).items():
             good = [feature for feature in parsed if feature[0] == "ok"]
             yield day, len(good), len(parsed) - len(good), *totals(good)
 
@@ -182,53 +219,110 @@ class Expected(Tables):
     def dissolve_same_class(self):
         by_id = {feature[0]: feature for feature in self.features}
         edges = {
-            feature_id: [(label, *sorted(e)) for ring in rings for e in pairwise(ring) if e[0] != e[1]]
+            feature_id: [
+                (label, *sorted(e)) for ring in rings for e in pairwise(ring) if e[0] != e[1]
+            ]
             for feature_id, label, rings in self.features
         }
         users = grouped((edge, feature_id) for feature_id in edges for edge in edges[feature_id])
-        for group in shapes.linked_groups(edges, lambda f: [other for edge in edges[f] for other in users[edge]]):
+        for group in shapes.linked_groups(
+            edges, lambda f: [other for edge in edges[f] for other in users[edge]]
+        ):
             outline = sum(len(users[edge]) == 1 for f in group for edge in edges[f])
-            yield min(group), by_id[group[0]][1], len(group), sum(shapes.area(by_id[f][2]) for f in group), outline
+            yield (
+                min(group),
+                by_id[group[0]][1],
+                len(group),
+                sum(shapes.area(by_id[f][2]) for f in group),
+                outline,
+            )
 
     def audit_shard_folder(self):
         for path, records in self.shards.items():
-            present = {kind: self.shard_files.get(path[:-3] + kind) for kind in ("shp", "dbf", "shx")}
+            present = {
+                kind: self.shard_files.get(path[:-3] + kind) for kind in ("shp", "dbf", "shx")
+            }
             outcome = ("ok", len(records)) if isinstance(records, list) else (records, None)
-            yield path, *outcome, present["shx"] is not None, sum(len(file or b"") for file in present.values())
+            yield (
+                path,
+                *outcome,
+                present["shx"] is not None,
+                sum(len(file or b"") for file in present.values()),
+            )
 
     def read_shapefiles(self):
         for path, number, code, stored, _, rings in self.records:
-            yield path, number, code or None, len(stored), shapes.vertex_count(stored), shapes.area(rings), *shapes.box(rings)
+            yield (
+                path,
+                number,
+                code or None,
+                len(stored),
+                shapes.vertex_count(stored),
+                shapes.area(rings),
+                *shapes.box(rings),
+            )
 
     def define_crs(self):
         for path, records in self.shards.items():
             if isinstance(records, list):
                 points = [[p for ring in stored or [] for p in ring] for _, stored in records]
-                outside = sum(not all(-180 <= x < 180 and -90 < y <= 90 for x, y in some) for some in points)
+                outside = sum(
+                    not all(-180 <= x < 180 and -90 < y <= 90 for x, y in some) for some in points
+                )
                 finite = [[p for p in some if all(map(math.isfinite, p))] for some in points]
-                yield path, 4610, path[:-3] + "prj" in self.shard_files, len(records), outside, *shapes.box(finite)
+                yield (
+                    path,
+                    4610,
+                    path[:-3] + "prj" in self.shard_files,
+                    len(records),
+                    outside,
+                    *shapes.box(finite),
+                )
 
     def merge_features(self):
         for row in self.rows("parcels"):
             n_vertices = shapes.vertex_count(shapes.sound_rings((row["geom"] or {}).get("rings")))
-            yield "layer", row["feature_id"], None, None, shapes.label(row["dlbm"]), row["slope"], n_vertices
+            yield (
+                "layer",
+                row["feature_id"],
+                None,
+                None,
+                shapes.label(row["dlbm"]),
+                row["slope"],
+                n_vertices,
+            )
         for path, number, *_, label, rings in self.records:
             yield "shard", None, path, number, label, None, shapes.vertex_count(rings)
 
     def merge_shard_folder(self):
         for label, records in grouped((record[4], record) for record in self.records).items():
             rings = [ring for record in records for ring in record[3]]
-            yield label, len(records), len({record[0] for record in records}), len(rings), shapes.vertex_count(rings)
+            yield (
+                label,
+                len(records),
+                len({record[0] for record in records}),
+                len(rings),
+                shapes.vertex_count(rings),
+            )
 
     def drop_retried_records(self):
         valid = (record for record in self.records if None not in record[4:])
-        for (label, _), copies in grouped(((r[4], tuple(map(tuple, r[3]))), r[:2]) for r in valid).items():
+        for (label, _), copies in grouped(
+            ((r[4], tuple(map(tuple, r[3]))), r[:2]) for r in valid
+        ).items():
             yield *min(copies), label, len(copies), len({path for path, _ in copies})
 
     def convert_shards_to_rasters(self):
         for path, records in self.shards.items():
             if cells := self.shard_rasters.get(path):
-                yield path, "written", path[:-3] + "tif", len(cells), sum(cells.values()), *shapes.box([cells])
+                yield (
+                    path,
+                    "written",
+                    path[:-3] + "tif",
+                    len(cells),
+                    sum(cells.values()),
+                    *shapes.box([cells]),
+                )
             else:
                 yield path, "empty" if isinstance(records, list) else "unreadable", *[None] * 7
 
@@ -242,12 +336,25 @@ class Expected(Tables):
         for path, _, image in self.images:
             for (col, row), code in image["pixels"].items() if image else ():
                 (west, north), size = image["corner"], image["size"]
-                yield path, col, row, west + (col + 0.5) * size, north - (row + 0.5) * size, code, image["srid"]
+                yield (
+                    path,
+                    col,
+                    row,
+                    west + (col + 0.5) * size,
+                    north - (row + 0.5) * size,
+                    code,
+                    image["srid"],
+                )
 
     def cell_size_ranges(self):
         sizes = [(path, image["size"], 8 * image["size"], 1) for path, image in self.usable_images]
         yield from sizes
-        yield "*", min((s[1] for s in sizes), default=None), max((s[2] for s in sizes), default=None), len(sizes)
+        yield (
+            "*",
+            min((s[1] for s in sizes), default=None),
+            max((s[2] for s in sizes), default=None),
+            len(sizes),
+        )
 
     def create_mosaic_dataset(self):
         last_with = {content: path for path, content, _ in self.images}
@@ -258,7 +365,10 @@ class Expected(Tables):
                 yield path, "duplicate", *[None] * 8
             else:
                 codes = list(image["pixels"].values())
-                summary = (f(codes) if codes else None for f in (min, max, statistics.fmean, statistics.pstdev))
+                summary = (
+                    f(codes) if codes else None
+                    for f in (min, max, statistics.fmean, statistics.pstdev)
+                )
                 yield path, "added", image["size"], *image["shape"], len(codes), *summary
 
     def merge_raster_folder(self):
@@ -266,7 +376,10 @@ class Expected(Tables):
         for _, image in self.usable_images:
             (west, north), size = image["corner"], image["size"]
             firsts = math.floor((west + 180) / CELL), math.floor((90 - north) / CELL)
-            near = (range(first - 1, first + math.ceil(n * size / CELL) + 2) for first, n in zip(firsts, image["shape"]))
+            near = (
+                range(first - 1, first + math.ceil(n * size / CELL) + 2)
+                for first, n in zip(firsts, image["shape"])
+            )
             for cx, cy in product(*near):
                 x, y = -180 + (cx + 0.5) * CELL, 90 - (cy + 0.5) * CELL
                 pixel = math.floor((x - west) / size), math.floor((north - y) / size)
@@ -275,21 +388,38 @@ class Expected(Tables):
         yield from Counter(merged.values()).items()
 
     def write_rasters(self):
-        for (bx, by), cells in grouped(((cx // 256, cy // 256), (cx, cy)) for cx, cy in self.mosaic).items():
-            checksum = sum(self.mosaic[cx, cy] * (1 + cx % 256 + 256 * (cy % 256)) for cx, cy in cells)
+        for (bx, by), cells in grouped(
+            ((cx // 256, cy // 256), (cx, cy)) for cx, cy in self.mosaic
+        ).items():
+            checksum = sum(
+                self.mosaic[cx, cy] * (1 + cx % 256 + 256 * (cy % 256)) for cx, cy in cells
+            )
             yield bx, by, -180 + 256 * bx * CELL, 90 - 256 * by * CELL, len(cells), checksum
 
     def polygonize_mosaic(self):
         for region in regions_of(self.mosaic):
             code = self.mosaic[region[0]]
-            perimeter = sum(self.mosaic.get(side) != code for cell in region for side in sides_of(cell))
-            yield *min(region, key=lambda cell: cell[::-1]), code, len(region), perimeter, *shapes.box([region])
+            perimeter = sum(
+                self.mosaic.get(side) != code for cell in region for side in sides_of(cell)
+            )
+            yield (
+                *min(region, key=lambda cell: cell[::-1]),
+                code,
+                len(region),
+                perimeter,
+                *shapes.box([region]),
+            )
 
     def sieve_small_regions(self):
         regions = regions_of(self.mosaic)
         size = {cell: len(region) for region in regions for cell in region}
         for region in (region for region in regions if len(region) < 8):
-            hosts = [(-size[c], self.mosaic[c]) for cell in region for c in sides_of(cell) if size.get(c, 0) >= 8]
+            hosts = [
+                (-size[c], self.mosaic[c])
+                for cell in region
+                for c in sides_of(cell)
+                if size.get(c, 0) >= 8
+            ]
             for cell in region if hosts else ():
                 yield *cell, self.mosaic[cell], min(hosts)[1], len(region), -min(hosts)[0]
 
@@ -308,13 +438,29 @@ class Expected(Tables):
             yield *tile, weight, weight <= 1000 or tile[0] == 19, len(shown)
 
     def layer_to_tile_set(self):
-        tiles = tile_set([(0, label, shapes.clockwise(rings)) for *_, label, rings in self.valid_rows])
+        tiles = tile_set(
+            [(0, label, shapes.clockwise(rings)) for *_, label, rings in self.valid_rows]
+        )
         for z, level in grouped((tile[0], content) for tile, content in tiles.items()).items():
             counts = [len(shown) for _, shown in level]
-            yield z, len(level), sum(weight <= 1000 or z == 19 for weight, _ in level), sum(map(bool, counts)), sum(counts)
+            yield (
+                z,
+                len(level),
+                sum(weight <= 1000 or z == 19 for weight, _ in level),
+                sum(map(bool, counts)),
+                sum(counts),
+            )
 
     def tile_packages_per_source(self):
         source_of = {row[1]: row[0] for row in self.valid_rows}
-        for source, features in grouped((source_of[feature[0]], feature) for feature in self.features).items():
+        for source, features in grouped(
+            (source_of[feature[0]], feature) for feature in self.features
+        ).items():
             tiles = tile_set(features)
-            yield source, len(features), len(tiles), max(tiles)[0], sum(len(shown) for _, shown in tiles.values())
+            yield (
+                source,
+                len(features),
+                len(tiles),
+                max(tiles)[0],
+                sum(len(shown) for _, shown in tiles.values()),
+            )

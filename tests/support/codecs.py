@@ -12,14 +12,22 @@ def shp_file(shapes: list, shape_type: int = 5) -> bytes:
         record = struct.pack("<i", 0)
         if rings is not None:
             starts = [0, *accumulate(map(len, rings))]
-            record = struct.pack(f"<i32xii{len(rings)}i", shape_type, len(rings), starts[-1], *starts[:-1])
+            record = struct.pack(
+                f"<i32xii{len(rings)}i", shape_type, len(rings), starts[-1], *starts[:-1]
+            )
             record += b"".join(struct.pack("<2d", *point) for ring in rings for point in ring)
         body += struct.pack(">ii", number, len(record) // 2) + record
-    return struct.pack(">i20xi", 9994, 50 + len(body) // 2) + struct.pack("<ii64x", 1000, shape_type) + body
+    return (
+        struct.pack(">i20xi", 9994, 50 + len(body) // 2)
+        + struct.pack("<ii64x", 1000, shape_type)
+        + body
+    )
 
 
 def dbf_file(**fields: list[str]) -> bytes:
-    rows = [b" " + b"".join(text.encode().ljust(12) for text in row) for row in zip(*fields.values())]
+    rows = [
+        b" " + b"".join(text.encode().ljust(12) for text in row) for row in zip(*fields.values())
+    ]
     header = struct.pack("<B3xIHH20x", 3, len(rows), 33 + 32 * len(fields), 1 + 12 * len(fields))
     heads = b"".join(struct.pack("<11sc4xB15x", name.encode(), b"C", 12) for name in fields)
     return header + heads + b"\r" + b"".join(rows)
@@ -63,7 +71,9 @@ def read_dbf(content: bytes) -> dict[str, list[str]] | None:
     return fields
 
 
-def tiff_file(rows: list, corner: tuple, size: float, code="B", order="<", nodata=255, srid=4610, tags=None) -> bytes:
+def tiff_file(
+    rows: list, corner: tuple, size: float, code="B", order="<", nodata=255, srid=4610, tags=None
+) -> bytes:
     """A GeoTIFF with one strip per row. `code` is the struct code of a pixel; `tags` override."""
     strips = [struct.pack(f"{order}{len(row)}{code}", *row) for row in rows]
     body = b"".join(strips)
@@ -87,7 +97,11 @@ def tiff_file(rows: list, corner: tuple, size: float, code="B", order="<", nodat
         raw = struct.pack(f"{order}{len(values)}{kind}", *values)
         if len(raw) > 4:
             raw, body = struct.pack(order + "I", 8 + len(body)), body + raw
-        directory.append(struct.pack(order + "HHI4s", tag, {"B": 2, "H": 3, "I": 4, "d": 12}[kind], len(values), raw))
+        directory.append(
+            struct.pack(
+                order + "HHI4s", tag, {"B": 2, "H": 3, "I": 4, "d": 12}[kind], len(values), raw
+            )
+        )
     header = {"<": b"II", ">": b"MM"}[order] + struct.pack(order + "HI", 42, 8 + len(body))
     return header + body + struct.pack(order + "H", len(directory)) + b"".join(directory) + bytes(4)
 
@@ -101,7 +115,9 @@ def read_tiff(content: bytes) -> dict | None:
         for i in range(struct.unpack_from(order + "H", content, at)[0]):
             tag, kind, count, place = struct.unpack_from(order + "HHII", content, at + 2 + 12 * i)
             layout = order + str(count) + {2: "B", 3: "H", 4: "I", 12: "d"}[kind]
-            tags[tag] = struct.unpack_from(layout, content, place if struct.calcsize(layout) > 4 else at + 10 + 12 * i)
+            tags[tag] = struct.unpack_from(
+                layout, content, place if struct.calcsize(layout) > 4 else at + 10 + 12 * i
+            )
         code = {1: "BHIQ", 2: "bhiq"}[tags[339][0]][[8, 16, 32, 64].index(tags[258][0])]
         (width,), (height,), (size, other_size, _) = tags[256], tags[257], tags[33550]
         data = b"".join(content[start : start + n] for start, n in zip(tags[273], tags[279]))
@@ -116,7 +132,9 @@ def read_tiff(content: bytes) -> dict | None:
         "shape": (width, height),
         "corner": tags[33922][3:5],
         "srid": {key[0]: key[3] for key in batched(tags.get(34735, ()), 4)}.get(2048),
-        "pixels": {(i % width, i // width): value for i, value in enumerate(values) if value != nodata},
+        "pixels": {
+            (i % width, i // width): value for i, value in enumerate(values) if value != nodata
+        },
     }
 
 
@@ -132,7 +150,12 @@ def read_png(content: bytes) -> dict[tuple[int, int], tuple]:
     assert format_codes == [8, 6, 0, 0, 0] and list(chunks)[-1] == b"IEND"
     lines = list(batched(zlib.decompress(chunks[b"IDAT"]), 1 + 4 * width))
     assert not any(line[0] for line in lines)
-    return {(x, y): p[:3] for y, line in enumerate(lines) for x, p in enumerate(batched(line[1:], 4)) if p[3]}
+    return {
+        (x, y): p[:3]
+        for y, line in enumerate(lines)
+        for x, p in enumerate(batched(line[1:], 4))
+        if p[3]
+    }
 
 
 def _varint(data: bytes, at: int) -> tuple[int, int]:
@@ -191,5 +214,11 @@ def read_vector_tile(payload: bytes) -> list[tuple[int, int, list]]:
             key, value = _packed(feature[2][0])
             assert (key, feature[3]) == (0, [3])
             feature_id = int.from_bytes(feature[1][0].to_bytes(8), signed=True)
-            found.append((feature_id, _signed(_message(layer[4][value])[6][0]), _drawn(_packed(feature[4][0]))))
+            found.append(
+                (
+                    feature_id,
+                    _signed(_message(layer[4][value])[6][0]),
+                    _drawn(_packed(feature[4][0])),
+                )
+            )
     return found

@@ -44,11 +44,31 @@ def day(number: float) -> datetime:
 
 
 def parcel(feature_id: int, code: str | None, rings: list | None, source_id: int = 1) -> tuple:
-    return feature_id, source_id, code, rings if rings is None else {"rings": rings}, 1.5, 0.5, None, None
-
-
-def edit(edit_id: int, feature_id: int, op: str, code, rings, made: float, received: float | None = None) -> tuple:
-    return edit_id, feature_id, 9, op, code, parcel(0, code, rings)[3], day(made), day(received or made)
+    return (
+        feature_id,
+        source_id,
+        code,
+        rings if rings is None else {"rings": rings},
+        1.5,
+        0.5,
+        None,
+        None,
+    )
+
+
+def edit(
+    edit_id: int, feature_id: int, op: str, code, rings, made: float, received: float | None = None
+) -> tuple:
+    return (
+        edit_id,
+        feature_id,
+        9,
+        op,
+        code,
+        parcel(0, code, rings)[3],
+        day(made),
+        day(received or made),
+    )
 
 
 CODES = [
@@ -82,7 +102,10 @@ def sound_geometries() -> list[list]:
         [[[179.999, -89.9991], [179.9999, -89.9991], [179.9999, -89.9999]]],
         [[[-0.0, 0.0], [0.001, -0.0], [0.0011, -0.001], [-0.001, -0.0012], [0.0, 0.0]]],
         [blob(rng, 100, 30, 14, 1100), blob(rng, 100, 30, 3, 9)[::-1]],
-        *([blob(rng, rng.uniform(0, 70), rng.uniform(60, 90), rng.uniform(1, 9), 24)] for _ in range(60)),
+        *(
+            [blob(rng, rng.uniform(0, 70), rng.uniform(60, 90), rng.uniform(1, 9), 24)]
+            for _ in range(60)
+        ),
         *([square(80 + 4 * i, 60, 4)] for i in (0, 1, 2, 2, 2, 3)),
     ]
 
@@ -106,9 +129,14 @@ MALFORMED = [
 
 def parcels() -> list[tuple]:
     rng, sound = random.Random(2), sound_geometries()
-    rows = [parcel(i, CODES[i % 10 if i < 80 else 0], rings, rng.choice((1, 1, 2, 10, -4))) for i, rings in enumerate(sound)]
+    rows = [
+        parcel(i, CODES[i % 10 if i < 80 else 0], rings, rng.choice((1, 1, 2, 10, -4)))
+        for i, rings in enumerate(sound)
+    ]
     rows += [parcel(200 + i, code, [square(60 + i, 40, 3)], 2) for i, code in enumerate(CODES)]
-    rows += [parcel(300 + i, "011", rings, 77) for i, rings in enumerate([None, *UNSOUND, *MALFORMED])]
+    rows += [
+        parcel(300 + i, "011", rings, 77) for i, rings in enumerate([None, *UNSOUND, *MALFORMED])
+    ]
     rows += [
         parcel(-5, "013", [[[*point, 250.0, None] for point in square(5, 14, 4)]]),
         parcel(2**62, "013", [square(9, 14, 4)], 2**40),
@@ -136,17 +164,44 @@ def parcel_edits() -> list[tuple]:
 
 
 def feature_lines() -> list[tuple]:
-    def line(number: str = "7", code: str = '"011"', rings: str = json.dumps([square(0, 0, 4)])) -> str:
+    def line(
+        number: str = "7", code: str = '"011"', rings: str = json.dumps([square(0, 0, 4)])
+    ) -> str:
         return f'{{"attributes": {{"OBJECTID": {number}, "DLBM": {code}}}, "geometry": {{"rings": {rings}}}}}'
 
     bodies = [
         *(line(code=json.dumps(code)) for code in CODES),
-        *(line(code=code) for code in ("11", "-1.9", "1e2", "1e9", "999999999.5", "true", "[1]", "1e400", "NaN")),
-        *(line(number=number) for number in ('"7"', "7.0", "7e0", "null", str(2**63), str(-(2**63)))),
-        *(line(rings=json.dumps(rings)) for rings in (*sound_geometries()[:12], *UNSOUND[:4], *MALFORMED)),
-        *(line(rings=rings) for rings in ('[[[1,2,"z"],[3,4,{}],[3,2]]]', '[[["1",2],[3,4],[3,2]]]', "[[1,2]]", '""', "{}")),
+        *(
+            line(code=code)
+            for code in ("11", "-1.9", "1e2", "1e9", "999999999.5", "true", "[1]", "1e400", "NaN")
+        ),
+        *(
+            line(number=number)
+            for number in ('"7"', "7.0", "7e0", "null", str(2**63), str(-(2**63)))
+        ),
+        *(
+            line(rings=json.dumps(rings))
+            for rings in (*sound_geometries()[:12], *UNSOUND[:4], *MALFORMED)
+        ),
+        *(
+            line(rings=rings)
+            for rings in (
+                '[[[1,2,"z"],[3,4,{}],[3,2]]]',
+                '[[["1",2],[3,4],[3,2]]]',
+                "[[1,2]]",
+                '""',
+                "{}",
+            )
+        ),
         *(None, "", " ", "null", "5", "{}", "{}{}", "{},{}", f"[{line()}]", f" {line()}\n"),
-        *(line() + " x", line() + "]", line()[:-1], line()[:-30], line().replace('"', "'"), line(code="abc")),
+        *(
+            line() + " x",
+            line() + "]",
+            line()[:-1],
+            line()[:-30],
+            line().replace('"', "'"),
+            line(code="abc"),
+        ),
         *(line().replace(old, old.swapcase()) for old in ("DLBM", "rings", "attributes")),
         line().replace('"attributes":', '"attributes": [1, {}], "other":'),
         line(code='"011", "DLBM": "013"'),
@@ -161,7 +216,10 @@ def shard_files() -> list[tuple]:
     three, codes = shp_file(sound[:3]), dbf_file(DLBM=["11", "013", "012"])
     dirty = [None, [], *UNSOUND, *sound[:4]]
     shards = {
-        "main": (shp_file(sound[:18] + sound[21:]), dbf_file(N=["x"] * 85, DLBM=[CODES[i % 10] for i in range(85)])),
+        "main": (
+            shp_file(sound[:18] + sound[21:]),
+            dbf_file(N=["x"] * 85, DLBM=[CODES[i % 10] for i in range(85)]),
+        ),
         "_retry of 耕地.v2 %20#": (three, codes),
         "twice": (shp_file(sound[:1] * 2), dbf_file(DLBM=["+11", "011"])),
         "dirty": (shp_file(dirty), dbf_file(DLBM=["5"] * 8 + ["", "n/a", "待定", "5"])),
@@ -179,24 +237,46 @@ def shard_files() -> list[tuple]:
         "other field": (three, dbf_file(KIND=["1", "2", "3"])),
         "uneven": (three, dbf_file(DLBM=["1", "2"])),
     }
-    files = {f"{stem}.{kind}": content for stem, pair in shards.items() for kind, content in zip(("shp", "dbf"), pair)}
-    files |= {"alone.shp": three, "alone.DBF": codes, "orphan.dbf": codes, "UPPER.SHP": three, "UPPER.dbf": codes}
-    files |= {"main.shx": bytes(100), "main.prj": b"LOCAL_CS[]", "twice.PRJ": b"", "main.shp.lock": b"", "main.cpg": b"UTF-8"}
+    files = {
+        f"{stem}.{kind}": content
+        for stem, pair in shards.items()
+        for kind, content in zip(("shp", "dbf"), pair)
+    }
+    files |= {
+        "alone.shp": three,
+        "alone.DBF": codes,
+        "orphan.dbf": codes,
+        "UPPER.SHP": three,
+        "UPPER.dbf": codes,
+    }
+    files |= {
+        "main.shx": bytes(100),
+        "main.prj": b"LOCAL_CS[]",
+        "twice.PRJ": b"",
+        "main.shp.lock": b"",
+        "main.cpg": b"UTF-8",
+    }
     return [(path, day(i * 7 % 11), content) for i, (path, content) in enumerate(files.items())]
 
 
 def raster_files() -> list[tuple]:
     rng = random.Random(4)
 
-    def image(u: float, v: float, size: float = CELL, values: tuple = (0, 11, 13, 255), **options) -> bytes:
-        return tiff_file([[rng.choice(values) for _ in range(21)] for _ in range(17)], at(u, v), size, **options)
+    def image(
+        u: float, v: float, size: float = CELL, values: tuple = (0, 11, 13, 255), **options
+    ) -> bytes:
+        return tiff_file(
+            [[rng.choice(values) for _ in range(21)] for _ in range(17)], at(u, v), size, **options
+        )
 
     plain = image(15.3, 18.8)
     files = {
         "a.tif": plain,
         "z copy.tif": plain,
         "_b.v2.tif": image(20, 20, 2 * CELL, (0, 255, 65535), code="H", order=">", nodata=65535),
-        "Z.tif": image(25.1, 25.1, CELL / 2, (-7, 70000, -(2**31)), code="i", nodata=-(2**31), srid=None),
+        "Z.tif": image(
+            25.1, 25.1, CELL / 2, (-7, 70000, -(2**31)), code="i", nodata=-(2**31), srid=None
+        ),
         "耕地.tif": image(10.6, 30.2, 4 * CELL, nodata=None),
         "\U0001f5fa.tif": image(12.2, 31.9, code="b", values=(-1, -2, 3), nodata=-1),
         "～.tif": image(13.2, 32.9),
@@ -221,7 +301,11 @@ def raster_cells() -> list[tuple]:
 
     def noise(raster_id: int, left: int, top: int, side: int, codes: tuple) -> None:
         for cx in range(left, left + side):
-            rows.extend((raster_id, cx, cy, rng.choice(codes)) for cy in range(top, top + side) if rng.random() < 0.9)
+            rows.extend(
+                (raster_id, cx, cy, rng.choice(codes))
+                for cy in range(top, top + side)
+                if rng.random() < 0.9
+            )
 
     noise(5, *HOME, 50, (11,) * 12 + (13, 13, 0, None))
     noise(2, HOME[0] + 20, HOME[1] + 25, 45, (11, 21, 21, 21, 21, 21, 31, 240))
@@ -253,9 +337,27 @@ def raster_loads() -> list[tuple]:
 
 def package_files() -> list[tuple]:
     paths = [
-        *("a.vtpk", "x/a.vtpk", "y/z/a.vtpk", "A.vtpk", "b.v2.vtpk", "_c.vtpk", ".d.vtpk", " .vtpk", "耕地.vtpk"),
+        *(
+            "a.vtpk",
+            "x/a.vtpk",
+            "y/z/a.vtpk",
+            "A.vtpk",
+            "b.v2.vtpk",
+            "_c.vtpk",
+            ".d.vtpk",
+            " .vtpk",
+            "耕地.vtpk",
+        ),
         *("line\nbreak.vtpk", "e.vtpk.vtpk", "café.vtpk", "café.vtpk"),
-        *(".vtpk", "x/...vtpk", "f.VTPK", "g.vtpk\n", "h.vtpk.tmp", "i.vtpk/log.txt", "j.vtpk/.vtpk"),
+        *(
+            ".vtpk",
+            "x/...vtpk",
+            "f.VTPK",
+            "g.vtpk\n",
+            "h.vtpk.tmp",
+            "i.vtpk/log.txt",
+            "j.vtpk/.vtpk",
+        ),
     ]
     return [(path, (None, 0, 5)[i % 3], day(i % 2)) for i, path in enumerate(paths)]
 
@@ -266,21 +368,64 @@ def map_requests() -> list[tuple]:
     def view(u: float, v: float, width: float, height: float) -> tuple:
         return *at(u, v + height), *at(u + width, v)
 
-    extents = [view(*(rng.uniform(-40, 90) for _ in "uv"), *(rng.expovariate(0.02) for _ in "wh")) for _ in range(60)]
-    extents += [view(0.5, 0.5, 31, 31), view(12, 0, 0, 12), view(3.5, 3.5, 0, 0), view(3.6, 3.6, 0.1, 0.1)]
-    extents += [view(-500, -2000, 1100, 2075), (-180, -90, 180, 90), (-1e308, -1e308, 1e308, 1e308), (-181, 89.9995, -180, 91)]
-    extents += [(10, 10, 11, 11), (0.0, -0.0, 0.0, 0.0), (None,) * 4, (1, None, 2, 3), (2, 0, 1, 3), (0, 0, NAN, 1), (-INF, 0, 1, 1)]
+    extents = [
+        view(*(rng.uniform(-40, 90) for _ in "uv"), *(rng.expovariate(0.02) for _ in "wh"))
+        for _ in range(60)
+    ]
+    extents += [
+        view(0.5, 0.5, 31, 31),
+        view(12, 0, 0, 12),
+        view(3.5, 3.5, 0, 0),
+        view(3.6, 3.6, 0.1, 0.1),
+    ]
+    extents += [
+        view(-500, -2000, 1100, 2075),
+        (-180, -90, 180, 90),
+        (-1e308, -1e308, 1e308, 1e308),
+        (-181, 89.9995, -180, 91),
+    ]
+    extents += [
+        (10, 10, 11, 11),
+        (0.0, -0.0, 0.0, 0.0),
+        (None,) * 4,
+        (1, None, 2, 3),
+        (2, 0, 1, 3),
+        (0, 0, NAN, 1),
+        (-INF, 0, 1, 1),
+    ]
     clicks = [at(u, v) for u in (0, 3, 5, 9, 12) for v in (0, 3, 5, 9, 12)]
-    clicks += [(None, None), (1, None), (180, 0), (0, -90), (NAN, 0), (-180, 90), (0.0, -0.0), at(60, 10), at(100, 22)]
+    clicks += [
+        (None, None),
+        (1, None),
+        (180, 0),
+        (0, -90),
+        (NAN, 0),
+        (-180, 90),
+        (0.0, -0.0),
+        at(60, 10),
+        at(100, 22),
+    ]
     clicks += [at(rng.uniform(0, 110), rng.uniform(20, 90)) for _ in extents]
     scales = [None, 0, -5, NAN, INF, 1e-300, 1e300, 300, 1100, 4000, 9000, 2e4, 1e6]
-    rows = [(i, day(1), *extent, scales[-i % 13], *clicks[i]) for i, extent in enumerate(extents + extents[:3])]
+    rows = [
+        (i, day(1), *extent, scales[-i % 13], *clicks[i])
+        for i, extent in enumerate(extents + extents[:3])
+    ]
     return rows + rows[:5]
 
 
 def districts() -> list[tuple]:
-    outlines = [*sound_geometries()[:12], [square(-5, -5, 400, 90)], None, *UNSOUND[:2], *MALFORMED[:2]]
-    return [(i, ("north", None, "south")[i % 3], parcel(i, None, rings)[3]) for i, rings in enumerate(outlines)]
+    outlines = [
+        *sound_geometries()[:12],
+        [square(-5, -5, 400, 90)],
+        None,
+        *UNSOUND[:2],
+        *MALFORMED[:2],
+    ]
+    return [
+        (i, ("north", None, "south")[i % 3], parcel(i, None, rings)[3])
+        for i, rings in enumerate(outlines)
+    ]
 
 
 def land_classes() -> list[tuple]:
@@ -313,7 +458,9 @@ TABLES = (
 def write_rows(rows: list[tuple], like: str, path: str) -> None:
     """Write rows with the schema of the Parquet file `like`."""
     schema = pq.read_schema(like)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    pq.write_table(
+        pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path
+    )
 
 
 def write_folder(files: list[tuple], folder: Path) -> str:

@@ -31,13 +31,17 @@ def cells_in(images: Iterable[Path], size: float = CELL) -> dict[tuple[int, int]
         left, top = (image["corner"][0] + 180) / size, (90 - image["corner"][1]) / size
         assert (image["size"], image["srid"]) == (size, 4610)
         assert abs(left - round(left)) < 1e-6 and abs(top - round(top)) < 1e-6
-        cells |= {(round(left) + x, round(top) + y): code for (x, y), code in image["pixels"].items()}
+        cells |= {
+            (round(left) + x, round(top) + y): code for (x, y), code in image["pixels"].items()
+        }
     return cells
 
 
 def file_states(folder: Path, pattern: str = "*") -> dict[str, tuple[int, bytes]]:
     """When each file was last written, and what it holds."""
-    return {p.name: (p.stat().st_mtime_ns, p.read_bytes()) for p in folder.glob(pattern) if p.is_file()}
+    return {
+        p.name: (p.stat().st_mtime_ns, p.read_bytes()) for p in folder.glob(pattern) if p.is_file()
+    }
 
 
 def plan_of(frame) -> str:

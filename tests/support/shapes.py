@@ -17,10 +17,17 @@ def sound_rings(stored: object) -> list | None:
     """The closed rings of a sound geometry, else None."""
 
     def is_point(p: object) -> bool:
-        is_pair = isinstance(p, list | tuple) and len(p) > 1 and all(type(c) in (int, float) for c in p[:2])
+        is_pair = (
+            isinstance(p, list | tuple)
+            and len(p) > 1
+            and all(type(c) in (int, float) for c in p[:2])
+        )
         return is_pair and -180 <= p[0] < 180 and -90 < p[1] <= 90
 
-    if not isinstance(stored, list) or not all(isinstance(r, list) and all(map(is_point, r)) for r in stored):
+    if (
+        not isinstance(stored, list)
+        or not all(isinstance(r, list) and all(map(is_point, r)) for r in stored)
+    ):
         return None
     rings = [[(float(p[0]), float(p[1])) for p in ring] for ring in stored]
     return [r if r[0] == r[-1] else [*r, r[0]] for r in rings if len(set(r)) >= 3] or None
@@ -41,7 +48,9 @@ def vertex_count(rings: list | None) -> int | None:
 
 def box(rings: list | None) -> tuple:
     points = [point for ring in rings or [] for point in ring]
-    return tuple(end((p[axis] for p in points), default=None) for end in (min, max) for axis in (0, 1))
+    return tuple(
+        end((p[axis] for p in points), default=None) for end in (min, max) for axis in (0, 1)
+    )
 
 
 def clockwise(rings: list) -> list:
@@ -54,7 +63,9 @@ def _crossings(rings: list, y: float) -> list[tuple[float, int]]:
         for a, b in pairwise(ring):
             top, bottom, turn = (a, b, 1) if a[1] > b[1] else (b, a, -1)
             if top[1] >= y > bottom[1]:
-                found.append((top[0] + (y - top[1]) * (bottom[0] - top[0]) / (bottom[1] - top[1]), turn))
+                found.append(
+                    (top[0] + (y - top[1]) * (bottom[0] - top[0]) / (bottom[1] - top[1]), turn)
+                )
     return found
 
 
@@ -82,7 +93,10 @@ def clip(ring: list, side: float) -> list:
             if a_in:
                 kept.append(a)
             if a_in != b_in:
-                other = a[1 - axis] + (line - a[axis]) * (b[1 - axis] - a[1 - axis]) / (b[axis] - a[axis])
+                other = (
+                    a[1 - axis]
+                    + (line - a[axis]) * (b[1 - axis] - a[1 - axis]) / (b[axis] - a[axis])
+                )
                 kept.append((other, line) if axis else (line, other))
         ring = kept + kept[:1]
     return ring
@@ -100,7 +114,11 @@ def cut_to_tile(rings: list, z: int, tx: int, ty: int) -> list:
     span = 360 / 2**z
     west, north = -180 + tx * span, 90 - ty * span
     clipped = (clip([(x - west, north - y) for x, y in ring], span) for ring in rings)
-    return [[tuple(math.floor(c / span * 4096 + 0.5) for c in p) for p in ring] for ring in clipped if ring]
+    return [
+        [tuple(math.floor(c / span * 4096 + 0.5) for c in p) for p in ring]
+        for ring in clipped
+        if ring
+    ]
 
 
 def distance(p: tuple, a: tuple, b: tuple) -> float:
@@ -124,7 +142,9 @@ def edges_cross(e: tuple, f: tuple) -> bool:
         (ax, ay), (bx, by), (px, py) = (map(Fraction, p) for p in (*edge, point))
         return (bx - ax) * (py - ay) - (by - ay) * (px - ax)
 
-    apart = any(max(a[0][i], a[1][i]) < min(b[0][i], b[1][i]) for a, b in ((e, f), (f, e)) for i in (0, 1))
+    apart = any(
+        max(a[0][i], a[1][i]) < min(b[0][i], b[1][i]) for a, b in ((e, f), (f, e)) for i in (0, 1)
+    )
     return not apart and side(e, f[0]) * side(e, f[1]) < 0 and side(f, e[0]) * side(f, e[1]) < 0
 
 

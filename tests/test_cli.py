@@ -11,7 +11,9 @@ from tests.support.outputs import local
 
 
 def test_from_a_layer_to_a_staged_service(spark, table, tmp_path):
-    inside, outside = ([[[x, 30.0], [x, 31.0], [x + 2, 31.0], [x + 2, 30.0]]] for x in (100.0, 120.0))
+    inside, outside = (
+        [[[x, 30.0], [x, 31.0], [x + 2, 31.0], [x + 2, 30.0]]] for x in (100.0, 120.0)
+    )
     parcels = table("parcels", [parcel(1, "011", inside), parcel(2, "013", outside)])
     parcels.withColumnRenamed("dlbm", "kind").write.parquet(f"{tmp_path}/layer")
 
@@ -23,7 +25,9 @@ def test_from_a_layer_to_a_staged_service(spark, table, tmp_path):
     ):
         main(command.format(tmp_path).split())
 
-    definition = json.loads((local(Store(spark, f"{tmp_path}/drafts/land").path("service")) / "land.json").read_text())
+    definition = json.loads(
+        (local(Store(spark, f"{tmp_path}/drafts/land").path("service")) / "land.json").read_text()
+    )
     assert definition["extent"] == {"xmin": 100, "ymin": 30, "xmax": 102, "ymax": 31}
     assert [level["n_pixels"] for level in definition["levels"]] == [128, 32, 8, 2]
 

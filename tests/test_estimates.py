@@ -20,16 +20,25 @@ on_each_data_set = pytest.mark.parametrize("data_set", ["sample", "odd", "empty"
 def test_the_preview_of_a_small_layer_is_exact(spark, data_folders, data_set):
     exact = Counter(dict(rasters.layer_class_counts(spark, data_folders[data_set]).collect()))
     preview = rasters.approx_class_cover(spark, data_folders[data_set]).collect()
-    assert_same_rows(preview, [(code, count / exact.total(), count) for code, count in exact.items()])
+    assert_same_rows(
+        preview, [(code, count / exact.total(), count) for code, count in exact.items()]
+    )
 
 
 def test_the_preview_of_a_large_striped_layer_is_close_and_repeatable(table):
     stripes = [parcel(i, str(i % 4 // 3), [square(8 * i, 0, 8, 8000)]) for i in range(800)]
-    features = layer.valid_features(table("parcels", [parcel(-1, "9", [square(0, 0, 64)]), *stripes]))
-    first, second = (estimates.class_cover(rows, Grid(), 10**7).collect() for rows in (features, features.repartition(3)))
+    features = layer.valid_features(
+        table("parcels", [parcel(-1, "9", [square(0, 0, 64)]), *stripes])
+    )
+    first, second = (
+        estimates.class_cover(rows, Grid(), 10**7).collect()
+        for rows in (features, features.repartition(3))
+    )
 
     assert_same_rows(first, second)
-    assert {row.class_code: row.share for row in first} == pytest.approx({0: 0.75, 1: 0.25}, abs=0.01)
+    assert (
+        {row.class_code: row.share for row in first} == pytest.approx({0: 0.75, 1: 0.25}, abs=0.01)
+    )
     assert 0 < abs(sum(row.cell_count for row in first) / (6400 * 8000) - 1) < 0.05
 
 
@@ -39,13 +48,20 @@ def test_tile_estimates_are_within_five_percent(spark, data_folders, expected, d
     assert sorted(row.z for row in found) == list(range(20 if data_set != "empty" else 0))
     boxes = [shapes.box(rings) for *_, rings in expected[data_set].features]
     for z, n_pairs, approx_tiles in found:
-        pairs = [(tx, ty) for columns, rows in (shapes.tiles_reached(box, z) for box in boxes) for tx in columns for ty in rows]
+        pairs = [
+            (tx, ty)
+            for columns, rows in (shapes.tiles_reached(box, z) for box in boxes)
+            for tx in columns
+            for ty in rows
+        ]
         assert n_pairs == len(pairs) and approx_tiles == pytest.approx(len(set(pairs)), rel=0.05)
 
 
 def test_billions_of_tiles_are_estimated_without_listing_them(table):
     outlines = [square(0.5, 0.5, 200_000), square(100_000.5, 0.5, 200_000)]
-    features = layer.valid_features(table("parcels", [parcel(i, "1", [outline]) for i, outline in enumerate(outlines)]))
+    features = layer.valid_features(
+        table("parcels", [parcel(i, "1", [outline]) for i, outline in enumerate(outlines)])
+    )
     for z, _, approx_tiles in estimates.tiles_per_level(features, TileScheme()).collect():
         columns, rows = shapes.tiles_reached(shapes.box(outlines), z)
         assert approx_tiles == pytest.approx(len(columns) * len(rows), rel=0.05)
@@ -55,55 +71,108 @@ def test_billions_of_tiles_are_estimated_without_listing_them(table):
 def test_quantiles_stand_within_one_percent_of_their_rank(spark, data_folders, expected, data_set):
     by_label = grouped((label, rings) for _, label, rings in expected[data_set].features)
     found = layers.approx_feature_size_quantiles(spark, data_folders[data_set]).collect()
-    assert sorted(row[:3] for row in found) == [(k, p, len(by_label[k])) for k in sorted(by_label) for p in (10, 50, 90, 99)]
+    assert (
+        sorted(row[:3] for row in found)
+        == [(k, p, len(by_label[k])) for k in sorted(by_label) for p in (10, 50, 90, 99)]
+    )
     for label, p, n, *values in found:
         for value, measure in zip(values, (shapes.area, shapes.vertex_count)):
             ranked = enumerate(sorted(map(measure, by_label[label])), 1)
-            assert any(abs(rank - p * n / 100) <= 0.01 * n + 1 for rank, v in ranked if abs(v - value) < 1e-6)
+            assert any(
+                abs(rank - p * n / 100) <= 0.01 * n + 1
+                for rank, v in ranked
+                if abs(v - value) < 1e-6
+            )
 
 
 def test_held_out_labels_are_predicted_well_and_repeatably(spark, data_folders):
-    first, second = (layers.predict_missing_labels(spark, data_folders["sample"]).collect() for _ in range(2))
+    first, second = (
+        layers.predict_missing_labels(spark, data_folders["sample"]).collect() for _ in range(2)
+    )
     assert sorted(first) == sorted(second)
     holdout = [row for row in first if row.role == "holdout"]
-    assert len(holdout) >= 400 and np.mean([row.predicted_label == row.label for row in holdout]) >= 0.45
+    assert (
+        len(holdout) >= 400
+        and np.mean([row.predicted_label == row.label for row in holdout]) >= 0.45
+    )
 
 
 @on_each_data_set
-def test_every_other_feature_gets_a_label_of_the_training_set(spark, data_folders, expected, data_set):
-    labels = {row["feature_id"]: shapes.label(row["dlbm"]) for row in expected[data_set].rows("parcels")}
-    training = {feature_id: label for feature_id, label in labels.items() if label is not None and feature_id % 5}
+def test_every_other_feature_gets_a_label_of_the_training_set(
+    spark, data_folders, expected, data_set
+):
+    labels = {
+        row["feature_id"]: shapes.label(row["dlbm"]) for row in expected[data_set].rows("parcels")
+    }
+    training = {
+        feature_id: label
+        for feature_id, label in labels.items()
+        if label is not None and feature_id % 5
+    }
     found = layers.predict_missing_labels(spark, data_folders[data_set]).collect()
     assert sorted(row.feature_id for row in found) == sorted(labels.keys() - training.keys())
-    assert all(row.predicted_label in training.values() and 0 < row.confidence <= 1 for row in found)
+    assert all(
+        row.predicted_label in training.values() and 0 < row.confidence <= 1 for row in found
+    )
 
 
 def test_classes_in_several_portions_give_the_same_suggestions(spark, monkeypatch):
-    training = spark.range(300).selectExpr("id % 9 AS label", "id % 9 + id % 7 / 9 AS a", "1D AS flat", "double(NULL) AS blank")
+    training = spark.range(300).selectExpr(
+        "id % 9 AS label", "id % 9 + id % 7 / 9 AS a", "1D AS flat", "double(NULL) AS blank"
+    )
     unknown, measures = training.where("label < 5").drop("label"), ["a", "flat", "blank"]
     at_once = learning.suggest_labels(training, unknown, measures).collect()
     monkeypatch.setattr(learning, "CLASSES_AT_ONCE", 4)
     assert_same_rows(learning.suggest_labels(training, unknown, measures).collect(), at_once)
-    assert {row[-2:] for row in learning.suggest_labels(training.limit(0), unknown, measures).collect()} == {(None, None)}
+    assert (
+        {
+            row[-2:]
+            for row in learning.suggest_labels(training.limit(0), unknown, measures).collect()
+        }
+        == {(None, None)}
+    )
 
 
 def test_landscape_types_are_tight_and_repeatable(spark, data_folders, expected):
     found = mosaics.cluster_landscape_squares(spark, data_folders["sample"]).collect()
     legend = inputs.read_table(spark, data_folders["sample"], "land_classes")
-    assert_same_rows(learning.landscape_types(inputs.merged_raster(spark, data_folders["sample"]).repartition(3), legend).collect(), found)
+    assert_same_rows(
+        learning.landscape_types(
+            inputs.merged_raster(spark, data_folders["sample"]).repartition(3), legend
+        ).collect(),
+        found,
+    )
 
     group_of = {row.class_code: row.class_group for row in legend.collect()}
-    squares = grouped(((cx // 16, cy // 16), group_of.get(code)) for (cx, cy), code in expected["sample"].mosaic.items())
-    assert sorted(row[:3] for row in found) == sorted((*key, len(groups)) for key, groups in squares.items())
-    profiles = np.array([[squares[row[:2]].count(g) / row.n_cells for g in set(group_of.values())] for row in found])
+    squares = grouped(
+        ((cx // 16, cy // 16), group_of.get(code))
+        for (cx, cy), code in expected["sample"].mosaic.items()
+    )
+    assert (
+        sorted(row[:3] for row in found)
+        == sorted((*key, len(groups)) for key, groups in squares.items())
+    )
+    profiles = np.array(
+        [[squares[row[:2]].count(g) / row.n_cells for g in set(group_of.values())] for row in found]
+    )
     clusters = np.array([row.cluster_no for row in found])
     assert set(clusters) == set(range(6))
-    distances = np.array([((profiles - profiles[clusters == k].mean(axis=0)) ** 2).sum(axis=1) for k in range(6)])
-    assert np.choose(clusters, distances).sum() <= 0.6 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
+    distances = np.array(
+        [((profiles - profiles[clusters == k].mean(axis=0)) ** 2).sum(axis=1) for k in range(6)]
+    )
+    assert (
+        np.choose(clusters, distances).sum()
+        <= 0.6 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
+    )
     assert np.mean(distances.argmin(axis=0) == clusters) >= 0.95
 
 
 @pytest.mark.parametrize("n_squares", [0, 1])
 def test_too_few_squares_still_get_a_type(spark, table, n_squares):
-    raster = spark.range(n_squares).selectExpr("id AS px", "id AS py", "11L AS class_code", "7L AS mask")
-    assert learning.landscape_types(raster, table("land_classes")).collect() == [(0, 0, 3, 0)] * n_squares
+    raster = spark.range(n_squares).selectExpr(
+        "id AS px", "id AS py", "11L AS class_code", "7L AS mask"
+    )
+    assert (
+        learning.landscape_types(raster, table("land_classes")).collect()
+        == [(0, 0, 3, 0)] * n_squares
+    )

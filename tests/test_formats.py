@@ -38,16 +38,31 @@ def test_shapefile_bytes_follow_the_specification():
     assert struct.unpack(">4i", shx[100:]) == (50, 90, 144, 56)
     assert struct.unpack_from(">2i", shp, 288) == (2, 56)
     assert struct.unpack_from("<i4d", shp, 296) == (5, 7, -1, 9, 5)
-    assert codecs.read_shp(shp)[1][0] == [[(0, 0), (0, 4), (4, 4), (0, 0)], [(1, 2), (1, 3), (2, 3), (1, 2)]]
+    assert (
+        codecs.read_shp(shp)[1][0]
+        == [[(0, 0), (0, 4), (4, 4), (0, 0)], [(1, 2), (1, 3), (2, 3), (1, 2)]]
+    )
 
 
 def test_attributes_hold_any_64_bit_integer():
-    content = shapefile.encode_attributes({"DLBM": np.array([11, -3]), "ID": np.array([2**63 - 1, -(2**63)])})
+    content = shapefile.encode_attributes(
+        {"DLBM": np.array([11, -3]), "ID": np.array([2**63 - 1, -(2**63)])}
+    )
     assert codecs.read_dbf(content) == {"DLBM": ["11", "-3"], "ID": [str(2**63 - 1), str(-(2**63))]}
 
 
 @pytest.mark.parametrize(
-    "codes", [[0, 254], [255], list(range(256)), [65535], [-1, 255], [-(2**31), -(2**31) + 1], [2**31], [-(2**63), 2**63 - 1]]
+    "codes",
+    [
+        [0, 254],
+        [255],
+        list(range(256)),
+        [65535],
+        [-1, 255],
+        [-(2**31), -(2**31) + 1],
+        [2**31],
+        [-(2**63), 2**63 - 1],
+    ]
 )
 def test_no_class_code_is_stored_as_nodata(codes):
     dtype, nodata = geotiff.storage_for(np.array(codes))
@@ -78,7 +93,11 @@ def test_pictures_round_trip():
 
 
 def test_a_file_cut_anywhere_is_unreadable():
-    cases = ((SHP, shapefile.Shapes.parse), (DBF, shapefile.Attributes.parse), (TIFF, geotiff.decode))
+    cases = (
+        (SHP, shapefile.Shapes.parse),
+        (DBF, shapefile.Attributes.parse),
+        (TIFF, geotiff.decode),
+    )
     for content, decode in cases:
         for length in range(len(content)):
             with pytest.raises(Unreadable):

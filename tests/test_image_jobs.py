@@ -33,16 +33,29 @@ def test_a_mosaic_has_all_its_tables(spark, expected, image_folder, tmp_path):
     assert Counter(cells.values()) == dict(expected["odd"].merge_raster_folder())
     assert cells_of(stored.read("overviews").where("level = 3")) == coarser(cells, 3)
     pixels = dict(expected["odd"].usable_images)["Z.tif"]["pixels"]
-    assert cells_of(stored.read("pyramids").where("path = 'Z.tif' AND level = 2")) == coarser(pixels, 2)
-    assert stored.read("statistics").first().n_cells == sum(cx % 7 == cy % 7 == 0 for cx, cy in cells)
+    assert (
+        cells_of(stored.read("pyramids").where("path = 'Z.tif' AND level = 2"))
+        == coarser(pixels, 2)
+    )
+    assert (
+        stored.read("statistics").first().n_cells == sum(cx % 7 == cy % 7 == 0 for cx, cy in cells)
+    )
     assert stored.read("cell_sizes").where("path = '*'").first()[1:3] == (CELL / 2, 32 * CELL)
     boundary = stored.read("boundary").collect()
-    assert all(sum(b.cx_min <= cx <= b.cx_max and b.cy_min <= cy <= b.cy_max for b in boundary) == 1 for cx, cy in cells)
+    assert all(
+        sum(b.cx_min <= cx <= b.cx_max and b.cy_min <= cy <= b.cy_max for b in boundary) == 1
+        for cx, cy in cells
+    )
     reasons = {row.path: row.reason for row in stored.read("refused").collect()}
-    assert reasons.items() >= {"a.tif": "duplicate", "foreign.tif": "other_srid", "text.tif": "not_tiff"}.items()
+    assert (
+        reasons.items()
+        >= {"a.tif": "duplicate", "foreign.tif": "other_srid", "text.tif": "not_tiff"}.items()
+    )
 
 
-def test_a_stopped_merge_publishes_nothing_and_can_be_restarted(spark, expected, image_folder, tmp_path, stop_at):
+def test_a_stopped_merge_publishes_nothing_and_can_be_restarted(
+    spark, expected, image_folder, tmp_path, stop_at
+):
     with stop_at(images, "write_blocks"):
         imagery.merge_images(spark, image_folder, str(tmp_path), "land")
     assert "attribute_table" not in Store(spark, f"{tmp_path}/land")
@@ -52,9 +65,13 @@ def test_a_stopped_merge_publishes_nothing_and_can_be_restarted(spark, expected,
     assert Counter(cells.values()) == dict(expected["odd"].merge_raster_folder())
 
 
-def test_the_raster_branch_resumes_after_its_last_finished_stage(table, tmp_path, stop_at, monkeypatch):
+def test_the_raster_branch_resumes_after_its_last_finished_stage(
+    table, tmp_path, stop_at, monkeypatch
+):
     ring_with_hole = [square(0, 0, 6), square(2, 2, 2)[::-1]]
-    parcels = table("parcels", [parcel(1, "11", ring_with_hole, 10), parcel(2, "13", [square(5, 0, 3, 6)], 9)])
+    parcels = table(
+        "parcels", [parcel(1, "11", ring_with_hole, 10), parcel(2, "13", [square(5, 0, 3, 6)], 9)]
+    )
     arguments = parcels, f"{tmp_path}/draft", f"{tmp_path}/publish", "land"
     with stop_at(imagery, "create_mosaic"):
         imagery.layer_to_image(*arguments)
@@ -71,16 +88,30 @@ def test_a_service_draft_holds_every_level_and_its_definition(table, expected, t
     folder = local(draft.path("service"))
 
     for level in range(4):
-        assert cells_in(folder.glob(f"land_{level}_*.tif"), CELL * 2**level) == coarser(expected["odd"].mosaic, level)
+        assert (
+            cells_in(folder.glob(f"land_{level}_*.tif"), CELL * 2**level)
+            == coarser(expected["odd"].mosaic, level)
+        )
     definition = json.loads((folder / "land.json").read_text())
-    assert (definition["name"], definition["tags"], definition["srid"]) == ("land", "lands,image service", 4610)
+    assert (
+        (definition["name"], definition["tags"], definition["srid"])
+        == ("land", "lands,image service", 4610)
+    )
     assert definition["extent"]["xmin"] == -180 - 12 * CELL
 
 
 def test_a_rerun_replaces_the_pictures(spark, table, tmp_path):
     for rows in ([(1, 5000, 0, 11)], [(1, -1, 2, 13), (1, -2, 2, 99)]):
-        imagery.render_pictures(mosaic.flatten(table("raster_cells", rows)), table("land_classes"), str(tmp_path))
+        imagery.render_pictures(
+            mosaic.flatten(table("raster_cells", rows)), table("land_classes"), str(tmp_path)
+        )
 
     folder = local(Store(spark, str(tmp_path)).path("pictures"))
-    assert sorted(str(path.relative_to(folder)) for path in folder.rglob("*.png")) == [f"{k}/-1/0.png" for k in range(4)]
-    assert codecs.read_png((folder / "0/-1/0.png").read_bytes()) == {(255, 2): (0xAB, 0xCD, 0xEF), (254, 2): (128, 128, 128)}
+    assert (
+        sorted(str(path.relative_to(folder)) for path in folder.rglob("*.png"))
+        == [f"{k}/-1/0.png" for k in range(4)]
+    )
+    assert (
+        codecs.read_png((folder / "0/-1/0.png").read_bytes())
+        == {(255, 2): (0xAB, 0xCD, 0xEF), (254, 2): (128, 128, 128)}
+    )

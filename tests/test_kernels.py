@@ -17,7 +17,11 @@ from tests.support import shapes
 
 halves = st.integers(-40, 40).map(lambda n: n / 2)
 points = st.tuples(halves, halves)
-rings = st.lists(points, min_size=3, max_size=9).filter(lambda r: len(set(r)) >= 3).map(lambda r: [*r, r[0]])
+rings = (
+    st.lists(points, min_size=3, max_size=9)
+    .filter(lambda r: len(set(r)) >= 3)
+    .map(lambda r: [*r, r[0]])
+)
 polygons = st.lists(st.lists(rings, min_size=1, max_size=4), min_size=1, max_size=4)
 
 UNIT_GRID = Grid(cell_size=1.0)
@@ -38,7 +42,9 @@ def output_rows(yielded):
 def scanned(rows, solid=False):
     cells = [
         (row, px * 8 + bit % 8, py * 8 + bit // 8)
-        for row, py, first, last, mask in output_rows(scanline.patch_runs(column(rows), UNIT_GRID, solid))
+        for row, py, first, last, mask in output_rows(
+            scanline.patch_runs(column(rows), UNIT_GRID, solid)
+        )
         for px in range(first, last + 1)
         for bit in range(64)
         if mask >> bit & 1
@@ -50,27 +56,41 @@ def scanned(rows, solid=False):
 @given(polygons, st.sampled_from([1, 10**6]))
 def test_scan_conversion_finds_the_centres_inside(rows, budget):
     with patch.object(scanline, "CROSSINGS_AT_ONCE", budget):
-        assert scanned(rows) == {(i, *cell) for i, row in enumerate(rows) for cell in shapes.covered_cells(row, 1)}
+        assert (
+            scanned(rows)
+            == {(i, *cell) for i, row in enumerate(rows) for cell in shapes.covered_cells(row, 1)}
+        )
 
 
 @given(polygons)
 def test_solid_rings_are_filled_one_by_one(rows):
     assert scanned(rows, solid=True) == {
-        (i, *cell) for i, row in enumerate(rows) for ring in row for cell in shapes.covered_cells([ring], 1)
+        (i, *cell)
+        for i, row in enumerate(rows)
+        for ring in row
+        for cell in shapes.covered_cells([ring], 1)
     }
 
 
 @given(polygons)
 def test_clipping_to_squares_conserves_area(rows):
     pane = pa.array([0] * len(rows))
-    pieces = output_rows(clipping.cut_panes(column(rows), pane, pane, corner=(-32.0, 32.0), side=4.0, levels=4))
+    pieces = output_rows(
+        clipping.cut_panes(column(rows), pane, pane, corner=(-32.0, 32.0), side=4.0, levels=4)
+    )
     for row, cx, cy, cut in pieces:
-        direct = (shapes.clip([(x + 32 - 4 * cx, y - 28 + 4 * cy) for x, y in ring], 4) for ring in rows[row])
+        direct = (
+            shapes.clip([(x + 32 - 4 * cx, y - 28 + 4 * cy) for x, y in ring], 4)
+            for ring in rows[row]
+        )
         assert sum(map(shapes.double_area, as_points(cut))) == pytest.approx(
             sum(shapes.double_area(ring) for ring in direct if ring), abs=1e-9
         )
     total = sum(shapes.double_area(ring) for *_, cut in pieces for ring in as_points(cut))
-    assert total == pytest.approx(sum(shapes.double_area(ring) for row in rows for ring in row), abs=1e-9)
+    assert (
+        total
+        == pytest.approx(sum(shapes.double_area(ring) for row in rows for ring in row), abs=1e-9)
+    )
 
 
 @given(polygons)
@@ -79,7 +99,11 @@ def test_a_hole_goes_to_the_smallest_shell_around_its_first_point(rows):
         areas = list(map(shapes.double_area, row))
         shell_of = {ring: polygon[0] for polygon in layout for ring in polygon}
         for i, ring in enumerate(row):
-            around = [(-a, j) for j, a in enumerate(areas) if a < 0 < areas[i] and shapes.holds([row[j]], *ring[0])]
+            around = [
+                (-a, j)
+                for j, a in enumerate(areas)
+                if a < 0 < areas[i] and shapes.holds([row[j]], *ring[0])
+            ]
             assert shell_of[i] == min(around, default=(0, i))[1]
 
 
@@ -87,7 +111,13 @@ def test_a_hole_goes_to_the_smallest_shell_around_its_first_point(rows):
 def test_self_crossings_are_those_of_all_pairs_of_edges(rows, budget):
     with patch.object(crossings, "PAIRS_AT_ONCE", budget):
         found = crossings.crosses_itself(column(rows)).to_pylist()
-    assert found == [any(shapes.edges_cross(*pair) for pair in combinations(pairwise(ring), 2)) for (ring,) in rows]
+    assert (
+        found
+        == [
+            any(shapes.edges_cross(*pair) for pair in combinations(pairwise(ring), 2))
+            for (ring,) in rows
+        ]
+    )
 
 
 def test_a_crossing_too_fine_for_floating_point_is_found():
@@ -107,7 +137,11 @@ def test_thinning_follows_the_recursive_rule(rng, n_points):
         assert as_points(left) == [direct] * (len(direct) >= 4)
 
 
-@given(st.lists(st.sets(st.tuples(st.integers(0, 5), st.integers(0, 5)), min_size=1), min_size=1, max_size=3))
+@given(
+    st.lists(
+        st.sets(st.tuples(st.integers(0, 5), st.integers(0, 5)), min_size=1), min_size=1, max_size=3
+    )
+)
 def test_outlines_enclose_exactly_their_cells(cell_sets):
     runs = pa.array([[{"cy": y, "cx_first": x, "cx_last": x} for x, y in cells] for cells in cell_sets],
                     pa.list_(pa.struct(dict.fromkeys(("cy", "cx_first", "cx_last"), pa.int64()))))
@@ -120,11 +154,16 @@ def test_outlines_enclose_exactly_their_cells(cell_sets):
 def test_dominated_sums_count_borders_in(weighted, probes):
     x, y, weights = np.array(weighted).reshape(-1, 3).T
     sums = dominated_sums(x, y, weights.astype(np.int64)[:, None], *np.array(probes).T)
-    assert sums[:, 0].tolist() == [sum(w for a, b, w in weighted if a <= px and b <= py) for px, py in probes]
+    assert (
+        sums[:, 0].tolist()
+        == [sum(w for a, b, w in weighted if a <= px and b <= py) for px, py in probes]
+    )
 
 
 @given(st.lists(st.tuples(st.integers(0, 29), st.integers(0, 29))))
 def test_linked_nodes_get_the_lowest_of_their_group(links):
     roots = lowest_linked(30, *np.array(links, np.int64).reshape(-1, 2).T)
-    for group in shapes.linked_groups(range(30), lambda node: [a + b - node for a, b in links if node in (a, b)]):
+    for group in shapes.linked_groups(
+        range(30), lambda node: [a + b - node for a, b in links if node in (a, b)]
+    ):
         assert set(roots[group]) == {min(group)}

@@ -14,7 +14,9 @@ from tests.support.outputs import plan_of
 
 
 def test_numbers_are_truncated_toward_zero(spark):
-    codes = spark.createDataFrame([(1.9,), (-1.9,), (1e9,), (float("nan"),), (None,)], "dlbm double")
+    codes = spark.createDataFrame(
+        [(1.9,), (-1.9,), (1e9,), (float("nan"),), (None,)], "dlbm double"
+    )
     assert [row.label for row in layer.with_label(codes).collect()] == [1, -1, None, None, None]
 
 
@@ -32,7 +34,9 @@ def test_no_extent_keeps_every_row(table, extent):
 
 
 def test_a_box_that_only_touches_the_extent_is_kept(table):
-    parcels = table("parcels", [parcel(1, "1", [square(0, 0, 4)]), parcel(2, "1", [square(0, 0, 3.99)])])
+    parcels = table(
+        "parcels", [parcel(1, "1", [square(0, 0, 4)]), parcel(2, "1", [square(0, 0, 3.99)])]
+    )
     kept = layer.filter_extent(parcels, (*at(4, 9), *at(9, 4)), "dlbm")
     assert [row.feature_id for row in kept.collect()] == [1]
 
@@ -60,16 +64,23 @@ def test_merging_keeps_repeats_and_refuses_another_srid(table):
     parcels = layer.declare_srid(table("parcels"))
     assert layer.merge_layers(parcels, parcels.drop("srid", "slope")).count() == 2 * parcels.count()
     foreign = layer.declare_srid(parcels, 4326)
-    for refused in (layer.merge_layers(parcels, foreign), rasterize.burn(layer.valid_features(foreign), Grid())):
+    for refused in (
+        layer.merge_layers(parcels, foreign),
+        rasterize.burn(layer.valid_features(foreign), Grid()),
+    ):
         with pytest.raises(Exception, match="expected SRID 4610 but found 4326"):
             refused.count()
 
 
 def test_each_shell_is_followed_by_its_holes(table):
-    pond, island, lake, land = square(4, 4, 2)[::-1], square(3, 3, 4), square(1, 1, 8)[::-1], square(0, 0, 10)
+    pond, island, lake, land = (
+        square(4, 4, 2)[::-1], square(3, 3, 4), square(1, 1, 8)[::-1], square(0, 0, 10)
+    )
     features = layer.valid_features(table("parcels", [parcel(1, "1", [pond, land, island, lake])]))
     polygons = multipolygons.with_polygons(features).first().polygons
-    as_points = [[[list(point) for point in zip(*ring)] for ring in polygon] for polygon in polygons]
+    as_points = [
+        [[list(point) for point in zip(*ring)] for ring in polygon] for polygon in polygons
+    ]
     assert as_points == [[land, lake], [island, pond]]
 
 
@@ -85,7 +96,9 @@ def test_a_resharded_layer_is_filtered_in_the_scan(table, tmp_path):
     shards, features = sorted(stored.read("shards").collect()), stored.read("layer").collect()
     assert [shard.n_features for shard in shards[:-1]] == [7] * (len(shards) - 1)
     for shard in shards:
-        rings = [ring for row in features if row.shard_no == shard.shard_no for ring in row.geom.rings]
+        rings = [
+            ring for row in features if row.shard_no == shard.shard_no for ring in row.geom.rings
+        ]
         assert shard[2:] == shapes.box(rings)
 
 

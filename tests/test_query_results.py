@@ -24,7 +24,12 @@ QUERIES = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__
 }
-SQL = {name: vars(module)[name.upper()] for name in QUERIES for module in MODULES if name.upper() in vars(module)}
+SQL = {
+    name: vars(module)[name.upper()]
+    for name in QUERIES
+    for module in MODULES
+    if name.upper() in vars(module)
+}
 BRUTE_FORCE = [name for name in QUERIES if name in vars(Expected)]
 
 on_each_data_set = pytest.mark.parametrize("data_set", ["sample", "odd", "empty"])
@@ -33,7 +38,9 @@ on_each_data_set = pytest.mark.parametrize("data_set", ["sample", "odd", "empty"
 @pytest.fixture(scope="module")
 def results(request, spark, data_folders):
     """The selected queries, run a few at a time because each leaves most cores idle."""
-    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    selected = [
+        item.callspec.params for item in request.session.items if "results" in item.fixturenames
+    ]
     with ThreadPoolExecutor(6) as pool:
 
         def run(name, data_set):
@@ -49,7 +56,9 @@ def test_query_matches_its_sql(results, data_folders, name, data_set):
     database = duckdb.connect()
     for table in SCHEMAS:
         database.sql(f"CREATE VIEW {table} AS FROM '{data_folders[data_set]}/{table}.parquet'")
-    wanted, actual = database.sql(SQL[name]).to_arrow_table(), results.pop((name, data_set)).result()
+    wanted, actual = (
+        database.sql(SQL[name]).to_arrow_table(), results.pop((name, data_set)).result()
+    )
     assert (actual.schema.names, actual.schema.types) == (wanted.schema.names, wanted.schema.types)
     assert_same_rows(rows_of(actual), rows_of(wanted))
     assert len(actual) or data_set == "empty"
@@ -58,8 +67,13 @@ def test_query_matches_its_sql(results, data_folders, name, data_set):
 @on_each_data_set
 @pytest.mark.parametrize("name", BRUTE_FORCE)
 def test_query_matches_brute_force(results, expected, name, data_set):
-    wanted, actual = list(getattr(expected[data_set], name)()), results.pop((name, data_set)).result()
-    free = {"file_name", "package_name", "payload", "payload_bytes", "rings"} & set(actual.column_names)
+    wanted, actual = (
+        list(getattr(expected[data_set], name)()), results.pop((name, data_set)).result()
+    )
+    free = (
+        {"file_name", "package_name", "payload", "payload_bytes", "rings"}
+        & set(actual.column_names)
+    )
     assert_same_rows(rows_of(actual.drop_columns(list(free))), wanted)
     assert len(actual) or data_set == "empty"
 
@@ -76,7 +90,9 @@ def test_only_queries_without_one_exact_answer_are_tested_elsewhere():
     }
 
 
-@pytest.mark.parametrize("other", [[(1, 2.0)], [(1, 2.0), (1, 2.001)], [(1, 2.0), (1, None)], [(1, 2.0), (3, 2.0)]])
+@pytest.mark.parametrize(
+    "other", [[(1, 2.0)], [(1, 2.0), (1, 2.001)], [(1, 2.0), (1, None)], [(1, 2.0), (3, 2.0)]]
+)
 def test_the_comparison_notices_a_difference(other):
     with pytest.raises(AssertionError):
         assert_same_rows([(1, 2.0), (1, 2.0)], other)

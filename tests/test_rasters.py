@@ -37,16 +37,22 @@ def test_hand_counted_shapes(table):
         for case, (features, _) in enumerate(HAND_CASES.values())
         for i, rings in enumerate(features)
     ]
-    burnt = rasterize.burn(layer.valid_features(table("parcels", rows)), SMALL_GRID, per=["source_id"])
+    burnt = rasterize.burn(
+        layer.valid_features(table("parcels", rows)), SMALL_GRID, per=["source_id"]
+    )
     counts = Counter((row.source_id, row.class_code) for row in patches.unpack(burnt).collect())
     for case, (name, (_, wanted)) in enumerate(HAND_CASES.items()):
         assert [counts[case, i] for i in range(len(wanted))] == wanted, name
 
 
 def test_a_vast_polygon_is_exact_without_being_one_task(table):
-    vast = layer.valid_features(table("parcels", [parcel(1, "5", [square(0, 0, 9000), square(9, 9, 500)[::-1]])]))
+    vast = layer.valid_features(
+        table("parcels", [parcel(1, "5", [square(0, 0, 9000), square(9, 9, 500)[::-1]])])
+    )
     burnt = rasterize.burn(vast, Grid())
-    per_task = patches.class_counts(burnt.selectExpr("*", "spark_partition_id() AS task"), "task").collect()
+    per_task = patches.class_counts(
+        burnt.selectExpr("*", "spark_partition_id() AS task"), "task"
+    ).collect()
     assert sum(row.cell_count for row in per_task) == 9000**2 - 500**2
     assert len(per_task) > 1
 
@@ -58,7 +64,9 @@ def test_rasterizing_reads_three_columns_and_never_shuffles_geometry(spark, data
 
 
 def test_a_pile_of_rasters_on_one_cell_is_thinned_before_it_meets(spark):
-    pile = spark.range(200_000).selectExpr("id AS raster_id", "id % 2 AS cx", "0L AS cy", "id % 7 AS class_code")
+    pile = spark.range(200_000).selectExpr(
+        "id AS raster_id", "id % 2 AS cx", "0L AS cy", "id % 7 AS class_code"
+    )
     assert_same_rows(
         mosaic.flatten_cells(pile).collect(),
         [(0, 0, 199_998 % 7, 199_998, 100_000), (1, 0, 199_999 % 7, 199_999, 100_000)],
@@ -68,46 +76,71 @@ def test_a_pile_of_rasters_on_one_cell_is_thinned_before_it_meets(spark):
 def test_lanes_of_a_crowded_patch_give_every_pair_once(spark):
     stack = spark.range(60).selectExpr("id", "0L AS px", "0L AS py", "id % 3 + 1 AS mask")
     found = overlay.overlaps(stack, "id", lane_rows=7).select("a.id", "b.id").collect()
-    assert_same_rows(found, [(a, b) for b in range(60) for a in range(b) if (a % 3 + 1) & (b % 3 + 1)])
+    assert_same_rows(
+        found, [(a, b) for b in range(60) for a in range(b) if (a % 3 + 1) & (b % 3 + 1)]
+    )
 
 
 def test_every_level_votes_among_the_original_cells(table, expected):
     found = pyramids.coarser_cells(mosaic.flatten(table("raster_cells")), top_level=6).collect()
     cells = expected["odd"].mosaic
-    votes = grouped(((k, cx >> k, cy >> k), code) for (cx, cy), code in cells.items() for k in range(1, 7))
-    wanted = [(*cell, max(sorted(set(codes)), key=codes.count), len(codes)) for cell, codes in votes.items()]
+    votes = grouped(
+        ((k, cx >> k, cy >> k), code) for (cx, cy), code in cells.items() for k in range(1, 7)
+    )
+    wanted = [
+        (*cell, max(sorted(set(codes)), key=codes.count), len(codes))
+        for cell, codes in votes.items()
+    ]
     assert_same_rows(found, wanted)
 
 
 def test_the_sample_of_patches_is_the_sample_of_cells(table, expected):
     sample = cells_of(summaries.lattice_patches(mosaic.flatten(table("raster_cells"))))
-    assert sample == {(cx, cy): code for (cx, cy), code in expected["odd"].mosaic.items() if cx % 7 == cy % 7 == 0}
+    assert (
+        sample
+        == {
+            (cx, cy): code
+            for (cx, cy), code in expected["odd"].mosaic.items()
+            if cx % 7 == cy % 7 == 0
+        }
+    )
 
 
 def clipped_fractions(features):
     fractions = Counter()
     for _, label, rings in features:
-        scaled = [[((x + 180) / shapes.CELL / 8, (90 - y) / shapes.CELL / 8) for x, y in r] for r in rings]
+        scaled = [
+            [((x + 180) / shapes.CELL / 8, (90 - y) / shapes.CELL / 8) for x, y in r] for r in rings
+        ]
         left, top, right, bottom = map(int, shapes.box(scaled))
         for cx in range(left, right + 1):
             for cy in range(top, bottom + 1):
                 pieces = (shapes.clip([(u - cx, v - cy) for u, v in r], 1) for r in scaled)
-                fractions[cx, cy, label] += abs(sum(shapes.double_area(piece) for piece in pieces if piece)) / 2
+                fractions[cx, cy, label] += (
+                    abs(sum(shapes.double_area(piece) for piece in pieces if piece)) / 2
+                )
     return fractions
 
 
 def assert_same_fractions(result, features):
-    found, wanted = {tuple(row[:3]): row.fraction for row in result.collect()}, clipped_fractions(features)
+    found, wanted = (
+        {tuple(row[:3]): row.fraction for row in result.collect()}, clipped_fractions(features)
+    )
     assert all(abs(found.get(key, 0) - wanted[key]) < 1e-7 for key in found.keys() | wanted.keys())
     assert all(fraction > 0 for fraction in found.values())
 
 
 @pytest.mark.parametrize("data_set", ["sample", "odd", "empty"])
 def test_cover_fractions_match_direct_clipping(spark, data_folders, expected, data_set):
-    assert_same_fractions(rasters.class_cover_fractions(spark, data_folders[data_set]), expected[data_set].features)
+    assert_same_fractions(
+        rasters.class_cover_fractions(spark, data_folders[data_set]), expected[data_set].features
+    )
 
 
 def test_a_feature_across_several_panes_is_cut_once(table):
-    rings = [ring((0, 0), (2300, 150), (2300, 170), (0, 9)), made_up.blob(random.Random(1), 40, 100, 30, 50)]
+    rings = [
+        ring((0, 0), (2300, 150), (2300, 170), (0, 9)),
+        made_up.blob(random.Random(1), 40, 100, 30, 50),
+    ]
     features = layer.valid_features(table("parcels", [parcel(1, "5", rings)] * 2))
     assert_same_fractions(squares.cover_fractions(features, Grid().coarser(3)), [(1, 5, rings)])

@@ -18,23 +18,37 @@ def test_contraction_handles_long_chains_and_hubs(spark):
     nodes = random.Random(1).sample(range(-(10**6), 10**6), 900)
     chain, star, pairs = nodes[:500], nodes[500:800], [nodes[i : i + 2] for i in range(800, 900, 2)]
     links = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star), *map(tuple, pairs)]
-    found = components.connected_components(spark.createDataFrame(links, "a long, b long"), links_in_one_task=40)
-    assert_same_rows(found.collect(), [(node, min(group)) for group in (chain, star, *pairs) for node in group])
+    found = components.connected_components(
+        spark.createDataFrame(links, "a long, b long"), links_in_one_task=40
+    )
+    assert_same_rows(
+        found.collect(), [(node, min(group)) for group in (chain, star, *pairs) for node in group]
+    )
 
 
 @pytest.mark.parametrize("runs_per_polygon", [10**6, 2])
 def test_polygons_cover_exactly_their_regions(table, expected, runs_per_polygon):
     cells = expected["odd"].mosaic
-    found = regions.polygons(regions.find_regions(mosaic.flatten(table("raster_cells"))), Grid(), runs_per_polygon)
-    parts = grouped(((row.first_cx, row.first_cy, row.label), row.geom.rings) for row in found.collect())
+    found = regions.polygons(
+        regions.find_regions(mosaic.flatten(table("raster_cells"))), Grid(), runs_per_polygon
+    )
+    parts = grouped(
+        ((row.first_cx, row.first_cy, row.label), row.geom.rings) for row in found.collect()
+    )
     assert any(len(polygons) > 1 for polygons in parts.values()) == (runs_per_polygon == 2)
 
     for region in regions_of(cells):
         polygons = parts.pop((*min(region, key=lambda cell: cell[::-1]), cells[region[0]]))
-        assert sorted(cell for rings in polygons for cell in shapes.covered_cells(rings)) == sorted(region)
+        assert (
+            sorted(cell for rings in polygons for cell in shapes.covered_cells(rings))
+            == sorted(region)
+        )
         if len(polygons) == 1:
             shell, *holes = polygons[0]
-            assert shapes.double_area(shell) < 0 and all(shapes.double_area(hole) > 0 for hole in holes)
+            assert (
+                shapes.double_area(shell) < 0
+                and all(shapes.double_area(hole) > 0 for hole in holes)
+            )
             assert all(len(set(map(tuple, ring))) == len(ring) - 1 for ring in polygons[0])
     assert not parts
 
@@ -52,8 +66,14 @@ def test_the_filled_raster_is_the_original_with_the_listed_cells(table, expected
 
 
 def test_a_dissolved_outline_leaves_out_the_common_border(table, tmp_path):
-    rows = [parcel(i, "5", [square(4 * i, 0, 4)]) for i in (1, 2)] + [parcel(3, "6", [square(12, 0, 4)])]
+    rows = (
+        [parcel(i, "5", [square(4 * i, 0, 4)]) for i in (1, 2)]
+        + [parcel(3, "6", [square(12, 0, 4)])]
+    )
     dissolved = derived.dissolve_layer(layer.valid_features(table("parcels", rows)), str(tmp_path))
-    assert sorted(dissolved.members.select("feature_id", "group_id").collect()) == [(1, 1), (2, 1), (3, 3)]
+    assert (
+        sorted(dissolved.members.select("feature_id", "group_id").collect())
+        == [(1, 1), (2, 1), (3, 3)]
+    )
     uprights = dissolved.outlines.where("group_id = 1 AND x1 = x2").collect()
     assert {edge.x1 for edge in uprights} == set(shapes.box([square(4, 0, 8)])[::2])

@@ -27,21 +27,40 @@ def test_extent_counts_with_many_slabs_and_crowded_coordinates(spark):
     boxes = [(*box, rng.randrange(4, 99)) for box in random_boxes(900, coordinate)]
     extents = random_boxes(300, coordinate)
     found = extent_counts.count_meeting(
-        spark.createDataFrame(extents, BOX), spark.createDataFrame(boxes, f"{BOX}, n_vertices int"), slab_rows=70
+        spark.createDataFrame(extents, BOX),
+        spark.createDataFrame(boxes, f"{BOX}, n_vertices int"),
+        slab_rows=70
+    )
+    met = {
+        e: [b[4] for b in boxes if b[0] <= e[2] and b[2] >= e[0] and b[1] <= e[3] and b[3] >= e[1]]
+        for e in extents
+    }
+    assert_same_rows(
+        found.collect(), [(*extent, len(sizes), sum(sizes)) for extent, sizes in met.items()]
     )
-    met = {e: [b[4] for b in boxes if b[0] <= e[2] and b[2] >= e[0] and b[1] <= e[3] and b[3] >= e[1]] for e in extents}
-    assert_same_rows(found.collect(), [(*extent, len(sizes), sum(sizes)) for extent, sizes in met.items()])
 
 
 def test_windows_that_span_several_tiers(spark):
     rng = random.Random(2)
-    cells = {(rng.randrange(-900, 1500), rng.randrange(-700, 900)): rng.randrange(4) for _ in range(6000)}
-    extents = random_boxes(120, lambda: rng.choice((rng.randrange(-3200, 3200) / 2, rng.randrange(-12, 12) * 128)))
-    rows = spark.createDataFrame([(*cell, code) for cell, code in cells.items()], "cx long, cy long, class_code long")
-    found = window_counts.summarize_windows(spark.createDataFrame(extents, BOX), patches.pack(rows), Grid(1.0, west=0.0, north=0.0))
+    cells = {
+        (rng.randrange(-900, 1500), rng.randrange(-700, 900)): rng.randrange(4) for _ in range(6000)
+    }
+    extents = random_boxes(
+        120, lambda: rng.choice((rng.randrange(-3200, 3200) / 2, rng.randrange(-12, 12) * 128))
+    )
+    rows = spark.createDataFrame(
+        [(*cell, code) for cell, code in cells.items()], "cx long, cy long, class_code long"
+    )
+    found = window_counts.summarize_windows(
+        spark.createDataFrame(extents, BOX), patches.pack(rows), Grid(1.0, west=0.0, north=0.0)
+    )
 
     def summary(xmin, ymin, xmax, ymax):
-        counts = Counter(code for (cx, cy), code in cells.items() if xmin <= cx + 0.5 <= xmax and ymin <= -cy - 0.5 <= ymax)
+        counts = Counter(
+            code
+            for (cx, cy), code in cells.items()
+            if xmin <= cx + 0.5 <= xmax and ymin <= -cy - 0.5 <= ymax
+        )
         top = max(sorted(counts), key=counts.get, default=None)
         return counts.total(), len(counts), top, counts[top]
 

@@ -23,20 +23,33 @@ def exported_rows(folder):
     for shp in folder.glob("*.shp"):
         source = int(shp.name.removeprefix("source_").partition(".")[0])
         fields = codecs.read_dbf(shp.with_suffix(".dbf").read_bytes())
-        for feature_id, label, rings in zip(fields["FEATURE_ID"], fields["DLBM"], codecs.read_shp(shp.read_bytes())[1], strict=True):
+        for feature_id, label, rings in zip(
+            fields["FEATURE_ID"], fields["DLBM"], codecs.read_shp(shp.read_bytes())[1], strict=True
+        ):
             yield source, int(feature_id), int(label), rings
 
 
 @pytest.mark.parametrize("volume_bytes", [10**9, 5000])
-def test_shards_hold_exactly_the_valid_rows_with_solid_rings(table, expected, tmp_path, volume_bytes):
+def test_shards_hold_exactly_the_valid_rows_with_solid_rings(
+    table, expected, tmp_path, volume_bytes
+):
     report = export.export_layer(table("parcels"), str(tmp_path), volume_bytes=volume_bytes)
 
     valid = expected["odd"].valid_rows
-    assert sorted(exported_rows(tmp_path)) == sorted((*row[:3], shapes.clockwise(row[3])) for row in valid)
-    assert {row.path for row in report.read("files").collect()} == {path.name for path in tmp_path.glob("*.shp")}
+    assert (
+        sorted(exported_rows(tmp_path))
+        == sorted((*row[:3], shapes.clockwise(row[3])) for row in valid)
+    )
+    assert (
+        {row.path for row in report.read("files").collect()}
+        == {path.name for path in tmp_path.glob("*.shp")}
+    )
     assert (tmp_path / "source_1.1.shp").exists() == (volume_bytes == 5000)
     reasons = Counter(row.reason for row in report.read("quarantine").collect())
-    assert reasons.keys() == {"unsound", "no_label"} and reasons.total() == len(made_up.parcels()) - len(valid)
+    assert (
+        reasons.keys() == {"unsound", "no_label"}
+        and reasons.total() == len(made_up.parcels()) - len(valid)
+    )
 
 
 def test_a_rerun_completes_the_shards_and_adds_none(table, tmp_path):
@@ -51,7 +64,14 @@ def test_a_rerun_completes_the_shards_and_adds_none(table, tmp_path):
 
 
 def test_strict_mode_minds_only_codes_inside_the_extent(table, tmp_path):
-    parcels = table("parcels", [parcel(1, "7", [square(0, 0, 4)]), parcel(2, "n/a", [square(50, 0, 4)]), parcel(3, "7", None)])
+    parcels = table(
+        "parcels",
+        [
+            parcel(1, "7", [square(0, 0, 4)]),
+            parcel(2, "n/a", [square(50, 0, 4)]),
+            parcel(3, "7", None),
+        ],
+    )
     with pytest.raises(ValueError, match="feature 2 has the class code 'n/a'"):
         export.export_layer(parcels, str(tmp_path), strict=True)
     assert not file_states(tmp_path)
@@ -78,7 +98,11 @@ def test_declaring_twice_changes_nothing(spark, expected, shard_folder, tmp_path
     assert file_states(output) == once
     assert all(row.had_prj for row in report.read("declared").collect())
     for name, (_, content) in once.items():
-        assert b'"4610"' in content if name.endswith(".prj") else content == expected["odd"].shard_files[name]
+        assert (
+            b'"4610"' in content
+            if name.endswith(".prj")
+            else content == expected["odd"].shard_files[name]
+        )
 
 
 def test_each_shard_becomes_the_image_of_its_stem(spark, expected, shard_folder, tmp_path):
@@ -86,10 +110,16 @@ def test_each_shard_becomes_the_image_of_its_stem(spark, expected, shard_folder,
     made_up.write_folder([("main.tif", None, b"an older image")], output)
     report = shards.convert_shards(spark, shard_folder, str(output))
 
-    wanted = {path[:-3] + "tif": cells for path, cells in expected["odd"].shard_rasters.items() if cells}
+    wanted = {
+        path[:-3] + "tif": cells for path, cells in expected["odd"].shard_rasters.items() if cells
+    }
     assert {name: cells_in([output / name]) for name in file_states(output)} == wanted
-    problems = {path: found for path, found in expected["odd"].shards.items() if isinstance(found, str)}
-    assert {row.path: row.reason for row in report.read("shards").collect() if row.reason} == problems
+    problems = {
+        path: found for path, found in expected["odd"].shards.items() if isinstance(found, str)
+    }
+    assert (
+        {row.path: row.reason for row in report.read("shards").collect() if row.reason} == problems
+    )
     invalid = {record[:2] for record in expected["odd"].records if None in record[4:]}
     assert {(row.path, row.record_no) for row in report.read("skipped").collect()} == invalid
 

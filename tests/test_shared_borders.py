@@ -17,7 +17,11 @@ from tests.support.made_up import at, parcel, ring, square
 @pytest.fixture(scope="module", params=["sample", "odd"])
 def versions(request, spark, data_folders, expected):
     """The original rings by (feature_id, ring number), and the same for each level."""
-    original = {(f[0], i): outline for f in expected[request.param].features for i, outline in enumerate(f[2])}
+    original = {
+        (f[0], i): outline
+        for f in expected[request.param].features
+        for i, outline in enumerate(f[2])
+    }
     rows = layers.generalize_shared_borders(spark, data_folders[request.param]).collect()
     levels = grouped(
         (row.z, ((row.feature_id, i), list(map(tuple, outline))))
@@ -33,7 +37,9 @@ def near(bounds):
 
 
 def crossing_rings(rings):
-    owners = grouped((tuple(sorted(edge)), name) for name, outline in rings.items() for edge in pairwise(outline))
+    owners = grouped(
+        (tuple(sorted(edge)), name) for name, outline in rings.items() for edge in pairwise(outline)
+    )
     buckets = grouped((bucket, edge) for edge in owners for bucket in near(shapes.box([edge])))
     return {
         frozenset((a, b))
@@ -52,14 +58,20 @@ def test_every_ring_survives_within_a_pixel_and_with_its_direction(versions):
         for name, outline in rings.items():
             assert len(set(outline)) >= 3 and set(outline) <= set(original[name])
             for point in set(original[name]) - set(outline):
-                assert any(shapes.distance(point, *edge) <= 360 / 2**z / 512 * 1.000001 for edge in pairwise(outline))
+                assert any(
+                    shapes.distance(point, *edge) <= 360 / 2**z / 512 * 1.000001
+                    for edge in pairwise(outline)
+                )
             if shapes.double_area(outline) * shapes.double_area(original[name]) < 0:
                 assert crossing_rings({name: original[name]})
 
 
 def test_coarser_levels_have_fewer_vertices(versions):
     original, levels = versions
-    counts = [shapes.vertex_count(list(rings.values())) for rings in (*map(levels.get, (10, 12, 14, 16)), original)]
+    counts = [
+        shapes.vertex_count(list(rings.values()))
+        for rings in (*map(levels.get, (10, 12, 14, 16)), original)
+    ]
     assert counts == sorted(counts) and counts[0] < 0.75 * counts[-1]
 
 
@@ -78,10 +90,17 @@ def test_no_rings_cross_that_did_not(versions):
 
 def test_no_vertex_changes_sides_of_a_ring(versions):
     original, levels = versions
-    points = grouped((near(p * 2)[0], p) for p in {p for outline in levels[10].values() for p in outline})
+    points = grouped(
+        (near(p * 2)[0], p) for p in {p for outline in levels[10].values() for p in outline}
+    )
     for name, outline in levels[10].items():
-        for point in (p for bucket in near(shapes.box([original[name]])) for p in points.get(bucket, ())):
-            assert point in outline or shapes.holds([outline], *point) == shapes.holds([original[name]], *point)
+        for point in (
+            p for bucket in near(shapes.box([original[name]])) for p in points.get(bucket, ())
+        ):
+            assert (
+                point in outline
+                or shapes.holds([outline], *point) == shapes.holds([original[name]], *point)
+            )
 
 
 @pytest.mark.parametrize(("with_islet", "crowd"), [(False, 99), (True, 99), (True, 2)])
@@ -92,6 +111,8 @@ def test_a_bay_is_closed_only_if_nothing_lies_in_it(table, with_islet, crowd):
         parcel(2, "2", [ring(*border, (30, 40), (0, 40))]),
         *[parcel(3, "3", [square(14.8, 20.4, 0.4)])] * with_islet,
     ]
-    result = simplify.simplify_shared_borders(layer.valid_features(table("parcels", rows)), TileScheme(), [10], crowd)
+    result = simplify.simplify_shared_borders(
+        layer.valid_features(table("parcels", rows)), TileScheme(), [10], crowd
+    )
     for row in result.where("feature_id < 3").collect():
         assert (tuple(at(15, 22)) in zip(*row.rings[0])) == with_islet

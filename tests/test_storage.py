@@ -44,9 +44,15 @@ def test_a_listing_shows_hidden_and_empty_files(spark, tmp_path):
     folder = made_up.write_folder(rows, tmp_path / "a folder %41")
     whole, top = (folders.list_folder(spark, folder, recursive) for recursive in (True, False))
 
-    assert {(row.path, row.size_bytes) for row in whole.collect()} == {(path, len(data)) for path, _, data in rows}
+    assert (
+        {(row.path, row.size_bytes) for row in whole.collect()}
+        == {(path, len(data)) for path, _, data in rows}
+    )
     fetched = folders.fetch(top, folder, {"content": "path"}).collect()
-    assert {row.path: row.content for row in fetched} == {path: data for path, _, data in rows if "/" not in path}
+    assert (
+        {row.path: row.content for row in fetched}
+        == {path: data for path, _, data in rows if "/" not in path}
+    )
 
 
 def test_a_failed_write_leaves_no_partial_file(tmp_path):

@@ -31,13 +31,19 @@ def rough_run(spark, data_folders, tmp_path, monkeypatch):
         publish(edition)
 
     def run(name, job):
-        rows, inbox, folder = getattr(made_up, name)(), tmp_path / f"{name}.parquet", f"{tmp_path}/out"
+        rows, inbox, folder = (
+            getattr(made_up, name)(), tmp_path / f"{name}.parquet", f"{tmp_path}/out"
+        )
         random.Random(1).shuffle(rows)
         inbox.mkdir()
         for batch in range(3):
-            made_up.write_rows(rows[batch::3], f"{data_folders['odd']}/{name}.parquet", f"{inbox}/{batch}.parquet")
+            made_up.write_rows(
+                rows[batch::3], f"{data_folders['odd']}/{name}.parquet", f"{inbox}/{batch}.parquet"
+            )
             for failure in (stop_unpublished, publish_and_stop) if batch == 1 else ():
-                with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+                with monkeypatch.context() as patch, pytest.raises(
+                    Exception, match="stopped on purpose"
+                ):
                     patch.setattr(Edition, "publish", failure)
                     job(stream_table(spark, str(tmp_path), name), folder).awaitTermination()
             job(stream_table(spark, str(tmp_path), name), folder).awaitTermination()
@@ -52,7 +58,12 @@ def test_feature_export(rough_run, expected, tmp_path):
     stored = rough_run("feature_lines", features.export_features)
     totals = export.export_totals(stored, "received_day")
     wanted = list(expected["odd"].stream_feature_export())
-    assert_same_rows(totals.select("received_day", "n_records", "n_rejected", "n_parts", "n_vertices", "label_sum").collect(), wanted)
+    assert_same_rows(
+        totals.select(
+            "received_day", "n_records", "n_rejected", "n_parts", "n_vertices", "label_sum"
+        ).collect(),
+        wanted,
+    )
     for day, n_exported, *_ in wanted:
         shards = (tmp_path / "out" / "shards" / str(day)).glob("*.shp")
         assert sum(len(codecs.read_shp(shard.read_bytes())[1]) for shard in shards) == n_exported
@@ -60,15 +71,24 @@ def test_feature_export(rough_run, expected, tmp_path):
 
 def test_shards_to_rasters(rough_run, expected, tmp_path):
     stored = rough_run("shard_files", rasters.rasterize_shards)
-    assert_same_rows(stored.read("class_counts").collect(), expected["odd"].stream_shards_to_rasters())
+    assert_same_rows(
+        stored.read("class_counts").collect(), expected["odd"].stream_shards_to_rasters()
+    )
     assert {row.stem for row in stored.read("waiting").collect()} == {"alone", "orphan", "UPPER"}
-    refused = [item for item in expected["odd"].shards.items() if isinstance(item[1], str) and item[1] != "no_dbf"]
+    refused = [
+        item
+        for item in expected["odd"].shards.items()
+        if isinstance(item[1], str) and item[1] != "no_dbf"
+    ]
     assert_same_rows(stored.read("unreadable").select("path", "status").collect(), refused)
     assert cells_in([tmp_path / "out/images/main.tif"]) == expected["odd"].shard_rasters["main.shp"]
 
 
 def test_layer_class_areas(spark, rough_run, table, data_folders):
-    stored = rough_run("parcel_edits", lambda edits, folder: features.track_class_areas(table("parcels"), edits, folder))
+    stored = rough_run(
+        "parcel_edits",
+        lambda edits, folder: features.track_class_areas(table("parcels"), edits, folder),
+    )
     totals = [(*row[:3], float(row.area)) for row in stored.read("class_totals").collect()]
     assert_same_rows(totals, streams.stream_layer_class_areas(spark, data_folders["odd"]).collect())
 
@@ -82,4 +102,7 @@ def test_layer_class_areas(spark, rough_run, table, data_folders):
     ],
 )
 def test_maintained_table(spark, rough_run, data_folders, source, job, result, in_one_batch):
-    assert_same_rows(rough_run(source, job).read(result).collect(), in_one_batch(spark, data_folders["odd"]).collect())
+    assert_same_rows(
+        rough_run(source, job).read(result).collect(),
+        in_one_batch(spark, data_folders["odd"]).collect(),
+    )

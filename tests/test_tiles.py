@@ -26,9 +26,14 @@ def edge_set(rings):
 def assert_cut_like_brute_force(table, rows):
     indexed = IndexedLayer.build(layer.valid_features(table("parcels", rows)), TileScheme())
     wanted = tile_set([(row[0], int(row[2]), shapes.sound_rings(row[3]["rings"])) for row in rows])
-    assert_same_rows(indexed.index.select("z", "tx", "ty", "weight").collect(), [(*t, w) for t, (w, _) in wanted.items()])
     assert_same_rows(
-        tile_cutting.cut_tiles(indexed).select("z", "tx", "ty", "feature_id", "label", "double_area").collect(),
+        indexed.index.select("z", "tx", "ty", "weight").collect(),
+        [(*t, w) for t, (w, _) in wanted.items()],
+    )
+    assert_same_rows(
+        tile_cutting.cut_tiles(indexed)
+        .select("z", "tx", "ty", "feature_id", "label", "double_area")
+        .collect(),
         [(*tile, *feature) for tile, (_, shown) in wanted.items() for feature in shown],
     )
 
@@ -42,14 +47,24 @@ def test_stored_tiles_decode_to_the_cut_polygons(spark, data_folders, data_set):
         for feature_id, label, rings in decoded:
             row = cut.pop((*tile[:3], feature_id))
             areas = list(map(shapes.double_area, rings))
-            assert (label, sum(areas), edge_set(rings)) == (row.label, row.double_area, edge_set(json.loads(row.rings)))
+            assert (
+                (label, sum(areas), edge_set(rings))
+                == (row.label, row.double_area, edge_set(json.loads(row.rings)))
+            )
             assert areas[0] > 0 and all(areas)
-            assert all(a != b and 0 <= min(a) and max(a) <= 4096 for r in rings for a, b in pairwise(r))
+            assert all(
+                a != b and 0 <= min(a) and max(a) <= 4096 for r in rings for a, b in pairwise(r)
+            )
     assert not cut
 
 
 def test_a_hole_stored_first_follows_its_own_shell_in_the_tile(table):
-    rings = [square(210, 10, 30)[::-1], square(0, 0, 100), square(200, 0, 60), square(10, 10, 10)[::-1]]
+    rings = [
+        square(210, 10, 30)[::-1],
+        square(0, 0, 100),
+        square(200, 0, 60),
+        square(10, 10, 10)[::-1],
+    ]
     features = layer.valid_features(table("parcels", [parcel(1, "5", rings)]))
     level_six = TileScheme(min_scale=4.6e6)
     (tile,) = tile_cutting.encode_tiles(IndexedLayer.build(features, level_six)).collect()
@@ -60,8 +75,13 @@ def test_a_hole_stored_first_follows_its_own_shell_in_the_tile(table):
 
 def test_a_box_of_billions_of_tiles_is_followed_only_into_split_tiles(table):
     rng = random.Random(1)
-    continent = ring((-200_000.3, -100_000.1), (150_000.2, -90_000.7), (30.4, 20.3), (-150_000.9, 200_000.6))
-    dense = [parcel(i, "7", [blob(rng, rng.uniform(0, 60), rng.uniform(0, 40), 6, 300)]) for i in range(12)]
+    continent = ring(
+        (-200_000.3, -100_000.1), (150_000.2, -90_000.7), (30.4, 20.3), (-150_000.9, 200_000.6)
+    )
+    dense = [
+        parcel(i, "7", [blob(rng, rng.uniform(0, 60), rng.uniform(0, 40), 6, 300)])
+        for i in range(12)
+    ]
     assert_cut_like_brute_force(table, [*dense, parcel(99, "5", [continent])])
 
 
@@ -70,13 +90,17 @@ def test_many_passes_lanes_and_shuffled_joins_cut_the_same_tiles(table, monkeypa
     monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 0)
     rng = random.Random(2)
     road = ring((0.2, 0.3), (700.4, 300.1), (700.3, 303.7), (0.1, 3.9))
-    assert_cut_like_brute_force(table, [parcel(1, "7", [blob(rng, 300, 130, 16, 1200)]), parcel(2, "5", [road])])
+    assert_cut_like_brute_force(
+        table, [parcel(1, "7", [blob(rng, 300, 130, 16, 1200)]), parcel(2, "5", [road])]
+    )
 
 
 def test_lanes_of_a_large_range_list_each_tile_once(table, monkeypatch):
     monkeypatch.setattr(tile_index, "ROWS_PER_TASK", 50)
     rings = [square(0.5, 0.5, 90, 70)]
-    ranges = tile_index.feature_boxes(layer.valid_features(table("parcels", [parcel(1, "5", rings)])), TileScheme())
+    ranges = tile_index.feature_boxes(
+        layer.valid_features(table("parcels", [parcel(1, "5", rings)])), TileScheme()
+    )
     reached = {z: shapes.tiles_reached(shapes.box(rings), z) for z in range(20)}
     assert_same_rows(
         tile_index.assign_tiles(ranges, TileScheme()).select("z", "tx", "ty").collect(),
@@ -94,7 +118,10 @@ def test_a_narrower_scale_range_has_its_own_roots_and_leaves(table, expected):
         for ty in shapes.tiles_reached(shapes.box(rings), 10)[1]
     }
     assert {(row.tx, row.ty) for row in index if row.z == 10} == roots
-    assert {tuple(row[:3]) for row in index if row.z != 10} == {tile for tile in expected["odd"].tiles if 10 < tile[0] <= 15}
+    assert (
+        {tuple(row[:3]) for row in index if row.z != 10}
+        == {tile for tile in expected["odd"].tiles if 10 < tile[0] <= 15}
+    )
     assert all(row.is_leaf for row in index if row.z == 15)
 
 
@@ -104,32 +131,52 @@ def test_a_tile_too_large_for_one_task_continues_on_pages(table):
     assert pages.where("page > 2").count()
 
     def contents(stored):
-        return {(t.z, t.tx, t.ty, t.n_features, t.label_sum): codecs.read_vector_tile(t.payload) for t in stored.collect()}
+        return {
+            (t.z, t.tx, t.ty, t.n_features, t.label_sum): codecs.read_vector_tile(t.payload)
+            for t in stored.collect()
+        }
 
     assert contents(tile_cutting.whole_tiles(pages)) == contents(tile_cutting.encode_tiles(indexed))
 
 
 def test_a_rerun_replaces_the_tile_set_and_a_level_is_read_alone(table, tmp_path):
     for rows in (None, [parcel(1, "5", [blob(random.Random(1), 0, 0, 9, 1001)])]):
-        stored = stored_tiles.write_tile_set(layer.valid_features(table("parcels", rows)), str(tmp_path), "land")
+        stored = stored_tiles.write_tile_set(
+            layer.valid_features(table("parcels", rows)), str(tmp_path), "land"
+        )
     level = stored_tiles.read_tiles(stored, level=12)
     assert [(row.z, row.label_sum) for row in level.collect()] == [(12, 5)]
     assert len(level.inputFiles()) == 1
 
 
 def test_only_a_finished_package_is_found(spark, tmp_path, stop_at):
-    shard_folder, output = made_up.write_folder(made_up.shard_files(), tmp_path / "shards"), f"{tmp_path}/out/deep"
+    shard_folder, output = (
+        made_up.write_folder(made_up.shard_files(), tmp_path / "shards"), f"{tmp_path}/out/deep"
+    )
     with stop_at(tile_cutting, "encode_tiles"):
         packages.shards_to_package(spark, shard_folder, output)
     package = packages.shards_to_package(spark, shard_folder, output)
 
-    (item,) = packages.write_manifest(spark, f"{tmp_path}/out", f"{tmp_path}/manifest").read("manifest").collect()
+    (item,) = (
+        packages.write_manifest(spark, f"{tmp_path}/out", f"{tmp_path}/manifest")
+        .read("manifest")
+        .collect()
+    )
     assert package.name.startswith("vt_") and package.scheme == TileScheme()
-    assert (item.path, item.description) == (f"deep/{package.name}.vtpk", f"vtpk layer: {package.name}")
+    assert (
+        (item.path, item.description)
+        == (f"deep/{package.name}.vtpk", f"vtpk layer: {package.name}")
+    )
 
 
-def test_the_vector_branch_resumes_and_keeps_one_package(spark, table, tmp_path, stop_at, monkeypatch):
-    arguments = table("parcels", [parcel(1, "5", [square(0, 0, 900)])]), f"{tmp_path}/draft", f"{tmp_path}/packages"
+def test_the_vector_branch_resumes_and_keeps_one_package(
+    spark, table, tmp_path, stop_at, monkeypatch
+):
+    arguments = (
+        table("parcels", [parcel(1, "5", [square(0, 0, 900)])]),
+        f"{tmp_path}/draft",
+        f"{tmp_path}/packages",
+    )
     with stop_at(packages, "write_manifest"):
         packages.layer_to_package(*arguments)
 
@@ -137,13 +184,24 @@ def test_the_vector_branch_resumes_and_keeps_one_package(spark, table, tmp_path,
     monkeypatch.delattr(packages, "write_package")
     package = packages.layer_to_package(*arguments)
     assert package.tiles.count() == 1
-    assert [item.title for item in Store(spark, f"{tmp_path}/packages/manifest").read("manifest").collect()] == [package.name]
+    assert (
+        [
+            item.title
+            for item in Store(spark, f"{tmp_path}/packages/manifest").read("manifest").collect()
+        ]
+        == [package.name]
+    )
 
 
 def test_only_missing_source_packages_are_built(spark, table, tmp_path, stop_at):
     def build(*rows):
         features = layer.valid_features(table("parcels", list(rows)))
-        return {item.source_id: item for item in packages.package_per_source(features, str(tmp_path)).read("manifest").collect()}
+        return {
+            item.source_id: item
+            for item in packages.package_per_source(features, str(tmp_path))
+            .read("manifest")
+            .collect()
+        }
 
     one, two = parcel(1, "5", [square(0, 0, 900)], -1), parcel(2, "7", [square(0, 0, 900)], 2)
     first = build(one)

@@ -11,7 +11,9 @@ from tests.support.outputs import cells_of
 
 
 def ids_and_edits(stored):
-    return sorted(stored_layer.read_layer(stored).select("feature_id", "last_edit_id", "area").collect())
+    return sorted(
+        stored_layer.read_layer(stored).select("feature_id", "last_edit_id", "area").collect()
+    )
 
 
 def plain_layer(stored):
@@ -25,14 +27,18 @@ def test_a_merge_is_all_or_nothing_and_happens_once(spark, table, tmp_path, stop
         stored_layer.apply_edits(table("parcel_edits"), folder)
     assert ids_and_edits(Store(spark, folder)) == original
 
-    once, twice = (ids_and_edits(stored_layer.apply_edits(table("parcel_edits"), folder)) for _ in range(2))
+    once, twice = (
+        ids_and_edits(stored_layer.apply_edits(table("parcel_edits"), folder)) for _ in range(2)
+    )
     assert once == twice != original
 
 
 def test_one_edit_rewrites_one_bucket(table, tmp_path):
     old = stored_layer.create(table("parcels"), str(tmp_path))
     new = stored_layer.apply_edits(table("parcel_edits", made_up.parcel_edits()[:1]), str(tmp_path))
-    assert len(new.parts("layer").items() - old.parts("layer").items()) == 1 < len(new.parts("layer"))
+    assert (
+        len(new.parts("layer").items() - old.parts("layer").items()) == 1 < len(new.parts("layer"))
+    )
 
 
 def test_edits_need_a_stored_layer(table, tmp_path):
@@ -50,8 +56,14 @@ def test_a_refreshed_raster_equals_a_fresh_one(spark, table, tmp_path, stop_at):
 
     kept = Store(spark, folder)
     fresh = stored_raster.create_from_layer(plain_layer(kept), f"{tmp_path}/fresh")
-    assert cells_of(kept.read("raster")) == cells_of(fresh.read("raster")) != cells_of(old.read("raster"))
-    assert_same_rows(kept.read("attribute_table").collect(), fresh.read("attribute_table").collect())
+    assert (
+        cells_of(kept.read("raster"))
+        == cells_of(fresh.read("raster"))
+        != cells_of(old.read("raster"))
+    )
+    assert_same_rows(
+        kept.read("attribute_table").collect(), fresh.read("attribute_table").collect()
+    )
     assert kept.parts("raster").items() & old.parts("raster").items()
 
 
@@ -65,7 +77,9 @@ def test_a_refreshed_tile_set_equals_a_fresh_one(spark, table, tmp_path, stop_at
     stored_tiles.refresh(table("parcel_edits", edits[5:]), folder)
 
     kept = Store(spark, folder)
-    fresh = stored_tiles.write_tile_set(layer.valid_features(plain_layer(kept)), str(tmp_path), "fresh")
+    fresh = stored_tiles.write_tile_set(
+        layer.valid_features(plain_layer(kept)), str(tmp_path), "fresh"
+    )
     for name in ("tiles", "index"):
         assert_same_rows(kept.read(name).collect(), fresh.read(name).collect())
 
