@@ -101,6 +101,11 @@ def map_groups(
     return groups.applyInArrow(run, schema)
 
 
+def one_row(*values: object) -> tuple:
+    """What a kernel yields for a single row."""
+    return tuple([value] for value in values)
+
+
 def _bundled(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join small batches, such as one per file, since each costs a message to the JVM."""
     waiting, size = [], 0

@@ -16,8 +16,11 @@ from landloom.functions.literals import bits
 PATCH = ("px", "py")
 BLOCK = ("block_x", "block_y")
 CELL_BOUNDS = ("cx_min", "cy_min", "cx_max", "cy_max")
-BLOCK_CELLS = 256
-BLOCK_PATCHES = BLOCK_CELLS // 8
+
+# A patch and a block are the cells of the grids that are this many levels coarser.
+PATCH_LEVEL, BLOCK_LEVEL = 3, 8
+BLOCK_CELLS = 2**BLOCK_LEVEL
+BLOCK_PATCHES = 2 ** (BLOCK_LEVEL - PATCH_LEVEL)
 
 
 def mask_of(columns: Iterable[int] = range(8), rows: Iterable[int] = range(8)) -> str:
@@ -47,21 +50,14 @@ def cell_count(mask: str = "mask") -> Column:
 
 def cell_bounds() -> list[Column]:
     """Aggregates: cx_min, cy_min, cx_max and cy_max, the inclusive bounds of the masks' cells."""
-
-    def bound(axis: str, end: str) -> Column:
-        lines = range(8) if end == "min" else reversed(range(8))
-        cases = " ".join(
-            f"WHEN mask & {mask_of(columns=[i]) if axis == 'x' else mask_of(rows=[i])} != 0 THEN {i}"
-            for i in lines
-        )
-        return F.expr(f"{end}(p{axis} * 8 + CASE {cases} END)").alias(f"c{axis}_{end}")
-
-    return [bound(axis, end) for end in ("min", "max") for axis in "xy"]
-
-
-def outer_bounds() -> list[Column]:
-    """Aggregates: the bounds around rows that have cell bounds of their own."""
-    return [F.expr(f"{name[-3:]}({name}) AS {name}") for name in CELL_BOUNDS]
+    columns = [f"WHEN mask & {mask_of(columns=[i])} != 0 THEN {i}" for i in range(8)]
+    rows = [f"WHEN mask & {mask_of(rows=[i])} != 0 THEN {i}" for i in range(8)]
+    return [
+        F.expr(f"min(px * 8 + CASE {' '.join(columns)} END) AS cx_min"),
+        F.expr(f"min(py * 8 + CASE {' '.join(rows)} END) AS cy_min"),
+        F.expr(f"max(px * 8 + CASE {' '.join(reversed(columns))} END) AS cx_max"),
+        F.expr(f"max(py * 8 + CASE {' '.join(reversed(rows))} END) AS cy_max"),
+    ]
 
 
 def window_mask() -> Column:
@@ -83,9 +79,3 @@ def lattice_mask(stride: int) -> Column:
     columns = (f"if((px * 8 + {i}) % {stride} = 0, {mask_of(columns=[i])}, 0L)" for i in range(8))
     rows = (f"if((py * 8 + {i}) % {stride} = 0, {mask_of(rows=[i])}, 0L)" for i in range(8))
     return F.expr(f"({' | '.join(columns)}) & ({' | '.join(rows)})")
-
-
-def commonest(count: str, code: str = "class_code") -> Column:
-    """Aggregate: the code with the greatest `count`, the lowest code on a tie."""
-    # The complement reverses the order of codes and, unlike negation, cannot overflow.
-    return F.expr(f"~max(struct({count}, ~{code} AS reversed)).reversed")

@@ -70,9 +70,9 @@ class TileScheme:
     def last_level(self) -> int:
         return self.level_of(self.max_scale)
 
-    def span(self, level: int) -> float:
-        """The side of a tile on `level`, in degrees."""
-        return self.root_span / 2**level
+    def grid(self, level: int) -> Grid:
+        """The grid whose cells are the tiles of `level`."""
+        return Grid(self.root_span / 2**level, self.srid, self.west, self.north)
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from landloom import batches, runtime
 from landloom.kernels.linking import lowest_linked
+from landloom.operators.joins import salted_join
 
 # This many links take 16 MB and about a second in one task.
 LINKS_IN_ONE_TASK = 1_000_000
@@ -54,7 +55,7 @@ def connected_components(links: DataFrame, links_in_one_task: int = LINKS_IN_ONE
             followed.selectExpr("node", "nvl(component, target) AS component")
         )
     lowest = labels.groupBy("component").agg(F.min("node").alias("lowest"))
-    return labels.join(lowest, "component").selectExpr("node", "lowest AS component")
+    return salted_join(labels, lowest, ["component"]).selectExpr("node", "lowest AS component")
 
 
 def _tidied(links: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def dissolve(features: DataFrame, grid: Grid) -> Dissolved:
         uses.groupBy(*_EDGE).agg(
             F.expr("count(*) AS n_uses"),
             F.expr("min(feature_id) AS a"),
-            F.expr("max(feature_id) AS b")
+            F.expr("max(feature_id) AS b"),
         )
     )
     # Two features on an edge are its least and greatest. Where there are more, each is linked to

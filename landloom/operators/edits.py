@@ -19,14 +19,14 @@ def editable(rows: DataFrame) -> DataFrame:
         "*",
         "bigint(NULL) AS last_edit_id",
         "CAST(NULL AS timestamp_ntz) AS edited_at",
-        "false AS is_deleted"
+        "false AS is_deleted",
     )
 
 
 def last_edits(edits: DataFrame) -> DataFrame:
     """Each feature's edit with the greatest edited_at, then edit_id.
 
-    Spark applies the rank limit in every task before the shuffle, so a much edited feature is cheap.
+    Spark applies the rank limit before the shuffle too, so a much edited feature is cheap.
     """
     rank = "row_number() OVER (PARTITION BY feature_id ORDER BY edited_at DESC, edit_id DESC)"
     return edits.selectExpr("*", f"{rank} AS recency").where("recency = 1").drop("recency")

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom import runtime
-from landloom.functions.literals import double
+from landloom.functions import grids
+from landloom.functions.masks import PATCH_LEVEL
 from landloom.model import Grid, TileScheme
-from landloom.operators import layer, patches, rasterize, spans, summaries, tile_index
+from landloom.operators import layer, rasterize, spans, summaries, tile_index
 
 # With n cells in whole patches, a share's standard error is at most 0.5 * sqrt(64 / n): here 0.002.
 SAMPLE_CELLS = 4_000_000
@@ -31,26 +32,22 @@ def class_cover(
     """
     one_in = max(n_rows * GUESSED_CELLS_PER_FEATURE // sample_cells, 1)
     while True:
-        counts = runtime.checkpoint(patches.class_counts(_sampled_raster(features, grid, one_in)))
-        if (
-            one_in == 1
-            or (found := counts.groupBy().sum("cell_count").first()[0] or 0) >= sample_cells
-        ):
-            break
+        counts = summaries.class_shares(_sampled_raster(features, grid, one_in))
+        (found,) = counts.selectExpr("nvl(sum(cell_count), 0)").first()
+        if one_in == 1 or found >= sample_cells:
+            return counts.selectExpr("class_code", "share", f"cell_count * {one_in} AS cell_count")
+        # Aim at twice the cells needed, but do not leap on the word of a nearly empty sample.
         one_in = max(one_in * found // (2 * sample_cells), one_in // 64, 1)
-    return summaries.with_shares(counts).selectExpr(
-        "class_code", "share", f"cell_count * {one_in} AS cell_count"
-    )
 
 
 def _sampled_raster(features: DataFrame, grid: Grid, one_in: int) -> DataFrame:
     if one_in == 1:
         return rasterize.burn(features, grid)
     is_picked = f"pmod(xxhash64(px, py), {one_in}) = 0"
-    side, west, north = double(8 * grid.cell_size), double(grid.west), double(grid.north)
-    near_pick = f"""exists(sequence(floor((xmin - {west}) / {side}), floor((xmax - {west}) / {side})), px ->
-        exists(sequence(floor(({north} - ymax) / {side}), floor(({north} - ymin) / {side})), py -> {is_picked}))"""
-    return rasterize.burn(layer.with_box(features).where(near_pick), grid).where(is_picked)
+    patch_grid = grid.coarser(PATCH_LEVEL)
+    columns, rows = grids.columns_of_box(patch_grid), grids.rows_of_box(patch_grid)
+    reaches_a_pick = f"exists({columns}, px -> exists({rows}, py -> {is_picked}))"
+    return rasterize.burn(layer.with_box(features).where(reaches_a_pick), grid).where(is_picked)
 
 
 def tiles_per_level(features: DataFrame, scheme: TileScheme) -> DataFrame:
@@ -66,15 +63,16 @@ def tiles_per_level(features: DataFrame, scheme: TileScheme) -> DataFrame:
     too_deep = [level.z for level in levels.where("NOT is_affordable").collect()]
     first_deep = min(too_deep, default=scheme.last_level + 1)
 
+    sketch = f"hll_sketch_agg(shiftleft(tx, 24) | ty, {SKETCH_BITS})"
     tiles = (
         tile_index.tiles_on_levels(ranges, scheme, scheme.first_level, scheme.last_level)
         .where(f"z < {first_deep}")
         .groupBy("z")
-        .agg(F.expr(f"hll_sketch_estimate(hll_sketch_agg(shiftleft(tx, 24) | ty, {SKETCH_BITS})) AS approx_tiles"))
+        .agg(F.expr(f"hll_sketch_estimate({sketch}) AS approx_tiles"))
     )
     if too_deep:
         rectangles = tile_index.on_levels(ranges, scheme, first_deep, scheme.last_level).selectExpr(
-            "z", *(f"t{axis}_{end} AS c{axis}_{end}" for axis in "xy" for end in ("min", "max"))
+            "z", "tx_min AS cx_min", "ty_min AS cy_min", "tx_max AS cx_max", "ty_max AS cy_max"
         )
         tiles = tiles.union(spans.union_of_rectangles(rectangles, "z").groupBy("z").sum("n_cells"))
     return levels.join(tiles, "z").selectExpr(
@@ -85,7 +83,7 @@ def tiles_per_level(features: DataFrame, scheme: TileScheme) -> DataFrame:
 def size_quantiles(
     features: DataFrame, grid: Grid, percents: Sequence[int] = (10, 50, 90, 99)
 ) -> DataFrame:
-    """Per label and percent `p`: n_features, and the approximate percentiles of area and n_vertices.
+    """Per label and percent `p`: n_features and approximate percentiles of area and n_vertices.
 
     Each is a value of the label whose rank is off by at most a thousandth.
     """
@@ -93,10 +91,8 @@ def size_quantiles(
     sketched = layer.measures(features, grid).groupBy("label").agg(
         F.count("*").alias("n_features"),
         F.lit(list(percents)).alias("p"),
-        *(
-            F.percentile_approx(name, fractions, 1000).alias(name)
-            for name in ("area", "n_vertices")
-        ),
+        F.percentile_approx("area", fractions, accuracy=1000).alias("area"),
+        F.percentile_approx("n_vertices", fractions, accuracy=1000).alias("n_vertices"),
     )
     listed = sketched.selectExpr("label", "n_features", "inline(arrays_zip(p, area, n_vertices))")
     return listed.select("label", "p", "n_features", "area", "n_vertices")

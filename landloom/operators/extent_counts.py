@@ -1,13 +1,20 @@
 """How many boxes meet each of many extents, without pairing boxes with extents.
 
 An extent may cover the world, and thousands may ask for the same crowded spot, so a spatial join
-could be quadratic. But a box meets an extent on one axis if it starts no later than the extent ends,
-unless it ends before the extent starts. Multiplied out over both axes, the count is a signed sum of
-four *corner* sums of the form "weight of all points south-west of a probe".
+could be quadratic. But on one axis, the boxes that meet an extent are those that start no later
+than it ends, minus those that end before it starts. Multiplied out over both axes, the count is a
+signed sum of four terms, each "the weight of all box corners south-west of a probe".
 
-Each axis is cut into slabs of equal population. A probe's sum is then the whole slabs before it,
-from a grid of running totals, plus its own column and its own row of slabs, which are bounded
-groups. A coordinate that very many rows share becomes a slab of its own and needs no such group.
+Each axis is cut into slabs of equal population. A term is then the sum of three parts:
+
+    +-----+-----+-----+      W  the whole slabs before the probe, from a grid of running totals
+    |  R  |  R  | C * |      C  the probe's own column of slabs, compared exactly in one task
+    +-----+-----+-----+      R  its own row west of that column, likewise
+    |  W  |  W  | C   |
+    +-----+-----+-----+
+
+A coordinate that very many rows share is a cut, and every cut is a slab of its own with an odd
+number. Such a slab counts wholly or not at all, so only the bounded, even slabs need a task.
 """
 
 from __future__ import annotations
@@ -17,115 +24,119 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landloom import batches, runtime
+from landloom.functions import aggregates
+from landloom.functions.geometry import BOX
 from landloom.functions.literals import double
 from landloom.kernels.dominance import dominated_sums
 
 SLAB_ROWS = 2_000_000
 
-# For a box, `in` is where it starts and `out` where it ends; for an extent it is the other way.
-_SIDES = ("x_in", "y_in", "x_out", "y_out")
 _WEIGHTS = ("n_features", "n_vertices")
+# Which of the four terms a row belongs to. A strict axis compares with < and is subtracted.
+_TERM = ("x_strict", "y_strict")
 
 
 def count_meeting(extents: DataFrame, boxes: DataFrame, slab_rows: int = SLAB_ROWS) -> DataFrame:
-    """For each distinct extent: n_features whose box meets it, and their n_vertices."""
-    rows = runtime.checkpoint(
-        boxes.selectExpr("xmin", "ymin", "xmax", "ymax", "1L", "bigint(n_vertices)")
-        .union(extents.selectExpr("xmax", "ymax", "xmin", "ymin", "0L AS a", "0L AS b").distinct())
-        .toDF(*_SIDES, *_WEIGHTS)
+    """For each distinct extent: the n_features whose box meets it, and their n_vertices."""
+    # A box's start is compared with an extent's end (1), and its end with the extent's start (2).
+    points = boxes.selectExpr(
+        "xmin AS x1", "ymin AS y1", "xmax AS x2", "ymax AS y2", "1L AS n_features", "n_vertices"
     )
-    n_slabs = max(math.ceil(rows.count() / slab_rows), 4)
-    quantiles = rows.approxQuantile(
-        list(_SIDES), [i / n_slabs for i in range(1, n_slabs)], 0.2 / n_slabs
+    probes = extents.select(F.struct(*BOX).alias("extent")).distinct().selectExpr(
+        "extent.xmax AS x1", "extent.ymax AS y1", "extent.xmin AS x2", "extent.ymin AS y2", "extent"
     )
-    slabbed = rows.selectExpr(
-        "*", *(_slab(side, sorted(set(cuts))) for side, cuts in zip(_SIDES, quantiles))
+    both = points.unionByName(probes, allowMissingColumns=True).fillna(0, list(_WEIGHTS))
+    both = runtime.checkpoint(both)
+
+    n_slabs = max(math.ceil(both.count() / slab_rows), 4)
+    corners = _corners(both, n_slabs)
+    parts = _whole_slabs(corners, 2 * n_slabs).unionByName(_own_slabs(corners))
+    signed = (f"if(x_strict = y_strict, {name}, -{name}) AS {name}" for name in _WEIGHTS)
+    return parts.selectExpr("extent.*", *signed).groupBy(*BOX).agg(*aggregates.sums(*_WEIGHTS))
+
+
+def _corners(rectangles: DataFrame, n_slabs: int) -> DataFrame:
+    """Four rows per rectangle, one for each term, with the corner (x, y) and its slab."""
+    sides = ["x1", "y1", "x2", "y2"]
+    shares = [i / n_slabs for i in range(1, n_slabs)]
+    cuts = rectangles.approxQuantile(sides, shares, relativeError=0.2 / n_slabs)
+    slabs = {f"{side}_slab": _slab_of(side, sorted(set(at))) for side, at in zip(sides, cuts)}
+    terms = """stack(4, false, false, x1, y1, x1_slab, y1_slab,
+                        true,  false, x2, y1, x2_slab, y1_slab,
+                        false, true,  x1, y2, x1_slab, y2_slab,
+                        true,  true,  x2, y2, x2_slab, y2_slab)
+               AS (x_strict, y_strict, x, y, col, row)"""
+    return (
+        rectangles.withColumns(slabs)
+        .selectExpr("extent", *_WEIGHTS, terms)
+        .withColumn("cols_before", F.expr("col + if(x_strict, 0, col % 2)"))
+        .withColumn("rows_before", F.expr("row + if(y_strict, 0, row % 2)"))
     )
 
-    corners = ", ".join(
-        f"struct({x == 'out'} AS x_strict, {y == 'out'} AS y_strict, x_{x} AS x, y_{y} AS y,"
-        f" x_{x}_slab AS col, y_{y}_slab AS row)"
-        for x in ("in", "out")
-        for y in ("in", "out")
-    )
-    events = slabbed.selectExpr(*_SIDES, *_WEIGHTS, f"inline(array({corners}))").selectExpr(
-        "*",
-        "n_features = 0 AS is_probe",
-        "col + if(x_strict, 0, col & 1) AS cols_before",
-        "row + if(y_strict, 0, row & 1) AS rows_before",
-    )
-    terms = _whole_slabs(events, 2 * n_slabs).unionByName(_own_slabs(events))
-    return terms.groupBy(*map(F.expr, ("x_out AS xmin", "y_out AS ymin", "x_in AS xmax", "y_in AS ymax"))).agg(
-        *(F.expr(f"sum(if(x_strict = y_strict, {name}, -{name})) AS {name}") for name in _WEIGHTS)
-    )
 
-
-def _slab(side: str, cuts: Sequence[float]) -> str:
+def _slab_of(value: str, cuts: Sequence[float]) -> Column:
     """A binary search: 2i for a value between cuts i - 1 and i, and 2i + 1 for cut i itself."""
     table = f"array({', '.join(map(double, [*cuts, math.nan]))})"
     steps = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length() + 1)))
-    return f"""aggregate(array({steps}), 0,
-        (n, step) -> if(get({table}, n + step - 1) < {side}, n + step, n),
-        n -> 2 * n + int(get({table}, n) = {side})) AS {side}_slab"""
+    return F.expr(f"""aggregate(array({steps}), 0,
+        (i, step) -> if(get({table}, i + step - 1) < {value}, i + step, i),
+        i -> 2 * i + int(get({table}, i) = {value}))""")
 
 
-def _whole_slabs(events: DataFrame, size: int) -> DataFrame:
+def _whole_slabs(corners: DataFrame, size: int) -> DataFrame:
     """For each probe, the weight in the slabs that lie before it on both axes."""
-    place = ["x_strict", "y_strict", "cols_before", "rows_before"]
-    blank = events.sparkSession.range(4 * size * size).selectExpr(
-        "id & 1 = 1", "id & 2 = 2", f"(id >> 2) % {size}", f"(id >> 2) div {size}", "0L", "0L"
+    place = [*_TERM, "cols_before", "rows_before"]
+    n_places = 4 * size * size
+    every_place = corners.sparkSession.range(n_places).selectExpr(
+        "id & 1 != 0", "id & 2 != 0", f"(id >> 2) % {size}", f"(id >> 2) div {size}", "0L", "0L"
     )
     totals = (
-        events.where("NOT is_probe")
-        .selectExpr(
-            "x_strict", "y_strict", "col + 1L AS cols_before", "row + 1L AS rows_before", *_WEIGHTS
-        )
-        .union(blank)
-        .groupBy(*place)
-        .agg(*(F.sum(name).alias(name) for name in _WEIGHTS))
+        corners.where("extent IS NULL")
+        .selectExpr(*_TERM, "col + 1L AS cols_before", "row + 1L AS rows_before", *_WEIGHTS)
+        .union(every_place)
+        .groupBy(place)
+        .agg(*aggregates.sums(*_WEIGHTS))
     )
-    for line, along in (place[2:], reversed(place[2:])):
-        running = f"OVER (PARTITION BY x_strict, y_strict, {line} ORDER BY {along})"
-        totals = totals.selectExpr(
-            *place, *(f"sum({name}) {running} AS {name}" for name in _WEIGHTS)
-        )
-    probes = events.where("is_probe").select(*place, *_SIDES)
-    return probes.join(runtime.sized_for_join(totals, 4 * size * size), place).drop(*place[2:])
+    for line, along in (("cols_before", "rows_before"), ("rows_before", "cols_before")):
+        so_far = Window.partitionBy(*_TERM, line).orderBy(along)
+        totals = totals.withColumns({name: F.sum(name).over(so_far) for name in _WEIGHTS})
+
+    probes = corners.where("extent IS NOT NULL").select(*place, "extent")
+    found = probes.join(runtime.sized_for_join(totals, n_places), place)
+    return found.select(*_TERM, "extent", *_WEIGHTS)
 
 
-def _own_slabs(events: DataFrame) -> DataFrame:
+def _own_slabs(corners: DataFrame) -> DataFrame:
     """For each probe, the weight in its own column, and in its own row west of that column."""
-    lines = """inline(array(
-        struct(true AS is_column, col AS slab, x AS position),
-        struct(false AS is_column, row AS slab, if(is_probe, cols_before - 0.5D, col) AS position)))"""
-    extent = f"if(is_probe, struct({', '.join(_SIDES)}), NULL) AS extent"
-    placed = events.selectExpr("*", extent, lines).where("slab & 1 = 0")
+    # Within a row only whole columns count, so there the column number stands in for x.
+    lines = """stack(2, 'column', col, x,
+                        'row',    row, if(extent IS NULL, col, cols_before - 0.5D))
+               AS (line, slab, position)"""
+    placed = corners.selectExpr("*", lines).where("slab % 2 = 0")
     sums = batches.map_groups(
         placed,
         _slab_sums,
-        ["x_strict", "y_strict", "is_column", "slab"],
+        [*_TERM, "line", "slab"],
         ["position", "y", "extent", *_WEIGHTS],
-        placed.select("extent", *_WEIGHTS).schema.simpleString(),
+        f"extent {placed.schema['extent'].dataType.simpleString()}, "
+        "n_features bigint, n_vertices bigint",
     )
-    return sums.select("x_strict", "y_strict", "extent.*", *_WEIGHTS)
+    return sums.drop("line", "slab")
 
 
 def _slab_sums(
-    x_strict, y_strict, _is_column, _slab, x, y, extents: pa.Array, *weights
+    x_strict: bool, y_strict: bool, _line: str, _slab: int, *columns: pa.Array
 ) -> Iterator[tuple]:
+    x, y, extents, *weights = columns
     is_probe = extents.is_valid().to_numpy(zero_copy_only=False)
     if not is_probe.any():
         return
-    x, y = x.to_numpy(), y.to_numpy()
-    probe_x, probe_y = (
-        np.nextafter(values[is_probe], -np.inf) if strict else values[is_probe]
-        for values, strict in ((x, x_strict), (y, y_strict))
-    )
-    sums = dominated_sums(
-        x[~is_probe], y[~is_probe], np.column_stack(weights)[~is_probe], probe_x, probe_y
-    )
+    x, y, weights = x.to_numpy(), y.to_numpy(), np.column_stack(weights)
+    probe_x = np.nextafter(x[is_probe], -np.inf) if x_strict else x[is_probe]
+    probe_y = np.nextafter(y[is_probe], -np.inf) if y_strict else y[is_probe]
+    sums = dominated_sums(x[~is_probe], y[~is_probe], weights[~is_probe], probe_x, probe_y)
     yield extents.drop_null(), *sums.T

@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from landloom import batches
+from landloom.functions.grids import each
 from landloom.functions.masks import BLOCK, BLOCK_CELLS
 from landloom.kernels import neighbourhoods, pixels
 
@@ -22,10 +23,8 @@ def fill_gaps(raster: DataFrame, passes: int = 5, quorum: int = 5) -> DataFrame:
     is sent with a margin of `passes` cells can run them all after a single shuffle.
     """
     margin = math.ceil(passes / 8)
-    placed = raster
-    for axis in "xy":
-        blocks = f"sequence((p{axis} - {margin}) >> 5, (p{axis} + {margin}) >> 5)"
-        placed = placed.selectExpr("*", f"explode({blocks}) AS block_{axis}")
+    placed = raster.withColumn("block_x", each(f"(px - {margin}) >> 5", f"(px + {margin}) >> 5"))
+    placed = placed.withColumn("block_y", each(f"(py - {margin}) >> 5", f"(py + {margin}) >> 5"))
     return batches.map_groups(
         placed,
         partial(_fill_block, margin=8 * margin, passes=passes, quorum=quorum),

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from landloom import runtime
@@ -19,6 +19,9 @@ from landloom.operators import summaries
 CLASSES_AT_ONCE = 512
 PROFILES_PER_TASK = 500_000
 
+_MODEL = """array<struct<label: bigint, prior: double,
+                         measures: array<struct<mean: double, variance: double>>>>"""
+
 
 def suggest_labels(training: DataFrame, unknown: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Add predicted_label and its confidence to `unknown`, by Gaussian naive Bayes.
@@ -27,62 +30,57 @@ def suggest_labels(training: DataFrame, unknown: DataFrame, measures: Sequence[s
     finite is left out for that row, so no row is excluded. Both results are null without training
     rows. The model travels with the plan, a bounded number of classes at a time.
     """
-    values = (
-        f"array({', '.join(f'if(abs({name}) < 1e100, double({name}), NULL)' for name in measures)})"
-    )
-    scored = unknown.selectExpr(
-        "*",
-        f"{values} AS _values",
-        "struct(bigint(NULL) AS label, double('-inf') AS score, 0D AS mass) AS _best"
-    )
-    classes = _class_profiles(training.selectExpr("label", f"{values} AS _values"), len(measures))
-    for number, some in enumerate(itertools.batched(classes.toLocalIterator(), CLASSES_AT_ONCE)):
-        scored = _compare(
-            runtime.checkpoint(scored) if number else scored, [row.asDict(True) for row in some]
-        )
+    finite = [F.when(F.abs(name) < 1e100, F.col(name).cast("double")) for name in measures]
+    classes = _class_profiles(training, finite).toLocalIterator()
+
+    nothing_yet = "struct(bigint(NULL) AS label, double('-inf') AS score, 0D AS mass)"
+    scored = unknown.withColumns({"_values": F.array(*finite), "_best": F.expr(nothing_yet)})
+    for number, some in enumerate(itertools.batched(classes, CLASSES_AT_ONCE)):
+        scored = _compare(runtime.checkpoint(scored) if number else scored, some)
     return scored.selectExpr(
         *unknown.columns,
         "_best.label AS predicted_label",
-        "round(try_divide(1, _best.mass), 6) AS confidence"
+        "round(try_divide(1, _best.mass), 6) AS confidence",
     )
 
 
-def _class_profiles(training: DataFrame, n_measures: int) -> DataFrame:
+def _class_profiles(training: DataFrame, values: Sequence[Column]) -> DataFrame:
     """Per label, in order: its log prior, and the mean and variance of each measure.
 
     Every class also gets one observation spread like the whole layer, which steadies rare classes.
     Single precision sheds the last digits, which depend on the order of summation.
     """
-    each = range(n_measures)
-    moments = ", ".join(
-        f"struct(count(_values[{i}]) AS n, avg(_values[{i}]) AS mean, var_pop(_values[{i}]) AS variance)" for i in each
-    )
+    moments = [
+        F.struct(F.count(v).alias("n"), F.avg(v).alias("mean"), F.var_pop(v).alias("variance"))
+        for v in values
+    ]
     summed = runtime.checkpoint(
-        training.rollup("label").agg(F.expr("count(*) AS n"), F.expr(f"array({moments}) AS own"))
+        training.rollup("label").agg(F.count("*").alias("n"), F.array(*moments).alias("own"))
     )
-    overall = summed.where("label IS NULL").select("own").scalar()
     steadied = """zip_with(own, overall, (a, b) -> struct(
         float(nvl(a.mean, b.mean)) AS mean,
         float((a.n * nvl(a.variance, 0) + b.variance) / (a.n + 1)) AS variance))"""
     return (
         summed.where("label IS NOT NULL")
-        .withColumn("overall", overall)
+        .withColumn("overall", summed.where("label IS NULL").select("own").scalar())
         .selectExpr("label", "ln(n) AS prior", f"{steadied} AS measures")
         .orderBy("label")
     )
 
 
-def _compare(scored: DataFrame, classes: list[dict]) -> DataFrame:
-    """Fold more classes into `_best`, whose mass is the sum of all likelihoods over the greatest."""
-    schema = "array<struct<label: bigint, prior: double, measures: array<struct<mean: double, variance: double>>>>"
-    misfit = "ln(m.variance) + try_divide(pow(value - m.mean, 2), m.variance)"
-    score = f"""aggregate(zip_with(_values, c.measures, (value, m) -> {misfit}),
-                          c.prior, (total, misfit) -> total - least(nvl(misfit, 0), 1e300) / 2)"""
-    best = f"""aggregate(transform(_classes, c -> struct(c.label AS label, {score} AS score)), _best, (b, c) ->
-        if(c.score > b.score, struct(c.label AS label, c.score AS score, b.mass * exp(b.score - c.score) + 1 AS mass),
-                              struct(b.label AS label, b.score AS score, b.mass + exp(c.score - b.score) AS mass)))"""
-    modelled = scored.withColumn("_classes", F.from_json(F.lit(json.dumps(classes)), schema))
-    return modelled.withColumn("_best", F.expr(best)).drop("_classes")
+def _compare(scored: DataFrame, classes: Sequence[Row]) -> DataFrame:
+    """Fold more classes into `_best`. Its mass is the sum of all likelihoods over the greatest."""
+    model = F.from_json(F.lit(json.dumps([row.asDict(recursive=True) for row in classes])), _MODEL)
+    candidates = """transform(_model, c -> struct(c.label AS label, aggregate(
+        zip_with(_values, c.measures,
+                 (value, m) -> ln(m.variance) + try_divide(pow(value - m.mean, 2), m.variance)),
+        c.prior, (score, misfit) -> score - least(nvl(misfit, 0), 1e300) / 2) AS score))"""
+    best = f"""aggregate({candidates}, _best, (b, c) -> struct(
+        if(c.score > b.score, c.label, b.label) AS label,
+        greatest(c.score, b.score) AS score,
+        if(c.score > b.score, b.mass * exp(b.score - c.score) + 1,
+                              b.mass + exp(c.score - b.score)) AS mass))"""
+    return scored.withColumn("_model", model).withColumn("_best", F.expr(best)).drop("_model")
 
 
 def landscape_types(
@@ -91,7 +89,7 @@ def landscape_types(
     """Cluster the squares of 16 by 16 cells by their shares of each class group, with k-means.
 
     Returns square_x, square_y, n_cells and cluster_no. The training rows are laid out by their own
-    number and keys alone, so the seed gives the same clusters on any size of cluster.
+    number and keys alone, so the seed gives the same types on any number of machines.
     """
     named = legend.select("class_group").distinct().dropna().collect()
     groups = sorted({name for (name,) in named} | {summaries.UNLISTED_GROUP})

@@ -10,6 +10,7 @@ from landloom.functions import masks
 from landloom.functions.masks import PATCH
 from landloom.model import TOP_LEVEL, Grid
 from landloom.operators import patches, spans
+from landloom.operators.joins import salted_join
 
 
 def flatten(cells: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def flatten_cells(cells: DataFrame) -> DataFrame:
 
 
 def with_blank_rasters(cells: DataFrame) -> DataFrame:
-    """The patches of each raster, and an empty mask for NoData, so that blank rasters still show."""
+    """The patches of each raster, with empty masks for NoData so that blank rasters show."""
     bits = cells.withColumns(masks.patch_of_cell())
     return patches.by_class(
         bits.withColumn("mask", F.expr("nvl2(class_code, mask, 0L)")), "raster_id"
@@ -77,7 +78,7 @@ def exclude_duplicates(incoming: DataFrame, existing: DataFrame) -> DataFrame:
     lowest = both.groupBy("path").agg(
         F.expr("min(held) AS held"), F.expr("min(offered) AS offered")
     )
-    return incoming.join(lowest, "path").selectExpr(
+    return salted_join(incoming, lowest, ["path"]).selectExpr(
         "raster_id",
         "path",
         """CASE WHEN held IS NOT NULL THEN 'in_mosaic'
@@ -100,4 +101,4 @@ def screen_loads(loads: DataFrame, existing: DataFrame, srid: int) -> DataFrame:
     )
     verdict = f"""CASE WHEN srid != {srid} THEN 'other_srid'
                        WHEN raster_id = admitted THEN 'added' ELSE 'duplicate' END AS verdict"""
-    return fresh.join(earliest, "path", "left").selectExpr(*loads.columns, verdict)
+    return salted_join(fresh, earliest, ["path"], "left").selectExpr(*loads.columns, verdict)

@@ -10,35 +10,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom import runtime
-from landloom.functions import masks
+from landloom.functions import aggregates, masks
+from landloom.functions.grids import each
 from landloom.functions.masks import PATCH
 from landloom.model import Grid
-from landloom.operators import layer, patches, rasterize, summaries
+from landloom.operators import layer, patches, rasterize
+from landloom.operators.joins import salted_join
 
+# One task pairs up to this many members of a patch with as many others.
 LANE_ROWS = 512
 
 
 def zonal_counts(zones: DataFrame, raster: DataFrame, grid: Grid, *keys: str) -> DataFrame:
     """The cell_count of each class under each zone, a polygon with `rings` named by `keys`."""
-    under = _shared_cells(rasterize.cover(zones, grid, *keys), patches.by_class(raster))
-    return patches.class_counts(under, *keys)
+    covered = runtime.checkpoint(rasterize.cover(zones, grid, *keys))
+    return patches.class_counts(_shared_cells(covered, patches.by_class(raster)), *keys)
 
 
 def district_table(districts: DataFrame, raster: DataFrame, grid: Grid) -> DataFrame:
     """The raster's attribute table for each district. Districts may overlap."""
     counts = zonal_counts(layer.sound_features(districts), raster, grid, "district_id")
     names = districts.select("district_id", "district_name")
-    table = summaries.with_shares(counts, "district_id").join(names, "district_id")
+    share = F.expr("cell_count / sum(cell_count) OVER (PARTITION BY district_id)")
+    table = counts.withColumn("share", share).join(names, "district_id")
     return table.select("district_id", "class_code", "district_name", "cell_count", "share")
 
 
 def majority_class(features: DataFrame, raster: DataFrame, grid: Grid) -> DataFrame:
-    """For each feature, the commonest class of the raster under it, and whether its label agrees."""
+    """The raster's commonest class under each feature, and whether the feature's label agrees."""
     covered = runtime.checkpoint(rasterize.cover(features, grid, "feature_id"))
     classes = patches.class_counts(_shared_cells(covered, patches.by_class(raster)), "feature_id")
     majority = classes.groupBy("feature_id").agg(
         F.expr("sum(cell_count) AS n_data"),
-        masks.commonest("cell_count").alias("majority_code"),
+        aggregates.commonest("cell_count").alias("majority_code"),
         F.expr("max(cell_count) AS n_majority"),
     )
     return (
@@ -97,15 +101,15 @@ def overlaps(stack: DataFrame, key: str, lane_rows: int = LANE_ROWS) -> DataFram
         .agg(F.expr(f"ceil(count(*) / {lane_rows}) AS lanes"))
         .where("lanes > 1")
     )
-    member = ", ".join(name for name in stack.columns if name not in PATCH)
+    member = [name for name in stack.columns if name not in PATCH]
     laned = stack.join(crowded, list(PATCH), "left").fillna(1, "lanes")
 
     def side(own: str, other: str) -> DataFrame:
-        return laned.selectExpr(
+        return laned.select(
             *PATCH,
-            f"struct({member}) AS {own}",
-            f"pmod(xxhash64({key}), lanes) AS lane_{own}",
-            f"explode(sequence(0L, lanes - 1)) AS lane_{other}",
+            F.struct(*member).alias(own),
+            F.pmod(F.xxhash64(key), "lanes").alias(f"lane_{own}"),
+            each(0, "lanes - 1").alias(f"lane_{other}"),
         )
 
     on = [*PATCH, "lane_a", "lane_b"]
@@ -144,8 +148,8 @@ def seam_conflicts(cells: DataFrame) -> DataFrame:
 
 
 def _shared_cells(covered: DataFrame, raster: DataFrame) -> DataFrame:
-    """Split each mask of `covered` among the raster rows of its patch, of which there are <= 64."""
-    joined = covered.join(raster.withColumnRenamed("mask", "under").hint("merge"), list(PATCH))
+    """Split each mask of the stored `covered` among the at most 64 raster rows of its patch."""
+    joined = salted_join(covered, raster.withColumnRenamed("mask", "under").hint("merge"), PATCH)
     return joined.withColumn("mask", F.expr("mask & under")).where("mask != 0").drop("under")
 
 

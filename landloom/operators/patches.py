@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landloom.functions import masks
+from landloom.functions.grids import each
 from landloom.functions.masks import PATCH
 
 
@@ -32,7 +33,7 @@ def by_class(patches: DataFrame, *keys: str) -> DataFrame:
 def unpack(patches: DataFrame) -> DataFrame:
     """One row per cell (cx, cy), with the other columns of its patch row."""
     others = [name for name in patches.columns if name not in (*PATCH, "mask")]
-    bits = patches.selectExpr("*", "explode(sequence(0, 63)) AS bit").where("getbit(mask, bit) = 1")
+    bits = patches.withColumn("bit", each(0, 63)).where("getbit(mask, bit) = 1")
     return bits.selectExpr("px * 8 + (bit & 7) AS cx", "py * 8 + (bit >> 3) AS cy", *others)
 
 

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.functions import masks
-from landloom.functions.masks import PATCH
+from landloom import runtime
+from landloom.functions import aggregates, masks
+from landloom.functions.grids import each
+from landloom.functions.masks import PATCH, PATCH_LEVEL
 from landloom.model import TOP_LEVEL
 from landloom.operators import patches
 
-# A patch is exactly one cell of this level.
-PATCH_LEVEL = 3
-
 
 def coarser_cells(raster: DataFrame, *keys: str, top_level: int = TOP_LEVEL) -> DataFrame:
     """Levels 1 to `top_level` of each key's raster: level, cx, cy, class_code and n_cells.
@@ -36,7 +35,8 @@ def coarser_patches(raster: DataFrame, *keys: str, top_level: int = TOP_LEVEL) -
 
 
 def all_levels(raster: DataFrame, top_level: int = TOP_LEVEL) -> DataFrame:
-    """The raster as level 0, followed by its coarser levels. It is read twice, so store it first."""
+    """The raster as level 0, followed by its coarser levels."""
+    raster = runtime.checkpoint(patches.by_class(raster))
     original = raster.selectExpr("0 AS level", *PATCH, "class_code", "mask")
     return original.unionByName(coarser_patches(raster, top_level=top_level))
 
@@ -59,7 +59,7 @@ def _within_patches(classes: DataFrame, keys: tuple[str, ...], top_level: int) -
         .selectExpr("*", "bit_count(mask & square) AS votes")
         .where("votes > 0")
         .groupBy(*keys, *PATCH, "level", "dx", "dy")
-        # A patch has at most 64 codes. Folding their order into one number keeps this a hash aggregate.
+        # With at most 64 codes, the tie-break fits in one number, as a hash aggregate needs.
         .agg(
             F.expr("max_by(class_code, votes * 128 - place) AS class_code"),
             F.expr("sum(votes) AS n_cells"),
@@ -76,7 +76,7 @@ def _within_patches(classes: DataFrame, keys: tuple[str, ...], top_level: int) -
 
 
 def _across_patches(classes: DataFrame, keys: tuple[str, ...], top_level: int) -> DataFrame:
-    placed = classes.selectExpr("*", f"explode(sequence({PATCH_LEVEL + 1}, {top_level})) AS level").selectExpr(
+    placed = classes.withColumn("level", each(PATCH_LEVEL + 1, top_level)).selectExpr(
         "*", f"px >> (level - {PATCH_LEVEL}) AS cx", f"py >> (level - {PATCH_LEVEL}) AS cy"
     )
     cell = (*keys, "level", "cx", "cy")
@@ -84,6 +84,7 @@ def _across_patches(classes: DataFrame, keys: tuple[str, ...], top_level: int) -
         patches.class_counts(placed, *cell)
         .groupBy(*cell)
         .agg(
-            masks.commonest("cell_count").alias("class_code"), F.sum("cell_count").alias("n_cells")
+            aggregates.commonest("cell_count").alias("class_code"),
+            F.sum("cell_count").alias("n_cells"),
         )
     )

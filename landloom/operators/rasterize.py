@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom import batches, runtime
+from landloom.functions.grids import each
 from landloom.kernels import scanline
 from landloom.model import Grid
 from landloom.operators import layer, patches
@@ -24,7 +25,8 @@ def cover(features: DataFrame, grid: Grid, *keep: str) -> DataFrame:
 
     The `keep` columns must identify the feature. Copies of it count once.
     """
-    return _expanded(_patch_runs(features, grid, keep, solid=False).distinct())
+    runs = _patch_runs(features, grid, keep, solid=False).distinct()
+    return _expanded(runtime.spread(runs, "py", *keep))
 
 
 def burn(
@@ -55,5 +57,4 @@ def _patch_runs(features: DataFrame, grid: Grid, keep: Sequence[str], solid: boo
 
 
 def _expanded(runs: DataFrame) -> DataFrame:
-    expanded = runs.selectExpr("*", "explode(sequence(px_first, px_last)) AS px")
-    return expanded.drop("px_first", "px_last")
+    return runs.withColumn("px", each("px_first", "px_last")).drop("px_first", "px_last")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom import runtime
-from landloom.functions import geometry
+from landloom.functions import aggregates, geometry
 from landloom.functions.geometry import BOX
 from landloom.operators import layer, ordering
 
@@ -24,10 +24,8 @@ def with_serial_id(records: DataFrame, shard_sizes: DataFrame) -> DataFrame:
     `shard_sizes` gives each path's n_records, so only the shards are put in order.
     """
     sizes = shard_sizes.select("path", "n_records").where("n_records > 0")
-    offsets = ordering.with_total_before(
-        sizes, "earlier", F.col("n_records"), ["path"]
-    ).drop("n_records")
-    numbered = records.join(runtime.lookup_side(offsets), "path")
+    offsets = ordering.with_total_before(sizes, "earlier", F.col("n_records"), ["path"])
+    numbered = records.join(runtime.lookup_side(offsets.drop("n_records")), "path")
     return numbered.withColumn("feature_id", F.expr("earlier + record_no")).drop("earlier")
 
 
@@ -47,47 +45,39 @@ def label_totals(records: DataFrame) -> DataFrame:
 
 
 def coordinate_ranges(records: DataFrame) -> DataFrame:
-    """Per path: the records with a point that is no longitude and latitude, and the finite bounds."""
+    """Per path: n_out_of_range, the records that are not in degrees, and the finite bounds."""
     finite = "filter(flatten(geom.rings), p -> greatest(abs(p[0]), abs(p[1])) < double('inf'))"
-    axes = (
-        records.selectExpr("path", "geom", f"{finite} AS points")
-        .withColumn("all_finite", F.array_size("points") == geometry.stored_point_count())
-        .selectExpr(
-            "path",
-            "all_finite",
-            "transform(points, p -> p[0]) AS xs",
-            "transform(points, p -> p[1]) AS ys",
+    as_one_ring = "struct(transform(points, p -> p[0]) AS xs, transform(points, p -> p[1]) AS ys)"
+    is_outside = F.expr("xmin < -180 OR xmax >= 180 OR ymin <= -90 OR ymax > 90")
+    is_not_finite = F.array_size("points") < geometry.stored_point_count()
+    return (
+        records.withColumn("points", F.expr(finite))
+        .withColumn("rings", F.expr(f"array({as_one_ring})"))
+        .withColumns(geometry.box())
+        .groupBy("path")
+        .agg(
+            F.count_if(is_outside | is_not_finite).alias("n_out_of_range"),
+            *aggregates.outer_bounds(*BOX),
         )
     )
-    boxes = axes.selectExpr(
-        "path", "all_finite", *(f"array_{name[1:]}({name[0]}s) AS {name}" for name in BOX)
-    )
-    return boxes.groupBy("path").agg(
-        F.expr("count_if(NOT all_finite OR xmin < -180 OR xmax >= 180 OR ymin <= -90 OR ymax > 90) AS n_out_of_range"),
-        *(F.expr(f"{name[1:]}({name}) AS {name}") for name in BOX),
-    )
 
 
 def drop_copies(records: DataFrame) -> DataFrame:
     """Keep the first, by path and record_no, of the valid records with equal label and rings.
 
-    Adds n_copies and the n_shards that held them. Records are compared by a SHA-256 of their
-    coordinates, and the copies within a shard fall together before the first shuffle.
+    Adds n_copies and the n_shards that held them. Copies meet in each task before each shuffle.
     """
-    valid = layer.sound_features(layer.with_label(records, "code", "drop"))
-    # Adding zero gives -0.0 and 0.0 the same text.
-    text = "to_json(transform(geom.rings, r -> transform(flatten(r), value -> value + 0D)))"
-    firsts = (
-        valid.groupBy("label", F.expr(f"unhex(sha2({text}, 256)) AS digest"), "path")
+    screened = layer.with_rings(layer.with_label(records, "code", "drop"), keep_stored=True)
+    return (
+        screened.where("rings IS NOT NULL")
+        .groupBy("label", "stored", "path")
         .agg(F.expr("min(record_no) AS record_no"), F.expr("count(*) AS n_copies"))
-        .groupBy("label", "digest")
+        .groupBy("label", "stored")
         .agg(
             F.expr("min(struct(path, record_no)) AS first"),
             F.expr("sum(n_copies) AS n_copies"),
             F.expr("count(*) AS n_shards"),
         )
-        .select("first.*", "label", "n_copies", "n_shards")
-    )
-    return firsts.hint("merge").join(
-        records.select("path", "record_no", "geom"), ["path", "record_no"]
+        .withColumn("geom", geometry.as_geometry("stored"))
+        .select("first.*", "label", "n_copies", "n_shards", "geom")
     )

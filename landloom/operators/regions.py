@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom import batches, runtime
-from landloom.functions import masks
-from landloom.functions.masks import BLOCK, BLOCK_CELLS
+from landloom.functions import aggregates, masks
+from landloom.functions.grids import each
+from landloom.functions.masks import BLOCK, BLOCK_CELLS, CELL_BOUNDS
 from landloom.kernels import neighbourhoods, outlines, pixels
 from landloom.kernels.neighbourhoods import CELL_LIMIT
 from landloom.model import Grid
@@ -60,6 +61,7 @@ def find_regions(raster: DataFrame, small: int = 0) -> Regions:
         )
         .where("a != b")
     )
+    # Both blocks counted a side between equal codes as perimeter, though it is inside the region.
     inner = contacts.where("is_inner").select("a", "b")
     closed_sides = inner.groupBy(F.expr("a AS fragment")).agg(
         F.expr("2 * count(*) AS closed_sides")
@@ -79,8 +81,7 @@ def find_regions(raster: DataFrame, small: int = 0) -> Regions:
 def describe(regions: Regions) -> DataFrame:
     """One row per region: its first cell, class_code, n_cells, perimeter and bounds."""
     totals = regions.fragments.groupBy("region", "class_code").agg(
-        *(F.expr(f"sum({name}) AS {name}") for name in ("n_cells", "perimeter")),
-        *masks.outer_bounds(),
+        *aggregates.sums("n_cells", "perimeter"), *aggregates.outer_bounds(*CELL_BOUNDS)
     )
     return _named_by_first_cell(totals)
 
@@ -115,7 +116,7 @@ def polygons(regions: Regions, grid: Grid, runs_per_polygon: int = RUNS_PER_POLY
         "region",
         F.expr("class_code AS label"),
         "part",
-        F.struct(trace("runs").alias("rings")).alias("geom")
+        F.struct(trace("runs").alias("rings")).alias("geom"),
     )
     return _named_by_first_cell(traced)
 
@@ -127,33 +128,15 @@ def sieve(raster: DataFrame, min_cells: int = 8) -> tuple[DataFrame, DataFrame]:
     raster and the changed cells: cx, cy, old_code, new_code, region_cells and neighbour_cells.
     """
     regions = find_regions(raster, small=min_cells)
-    spanning = (
-        regions.fragments.where("NOT is_whole")
-        .groupBy("region")
-        .agg(F.expr("sum(n_cells) AS total"))
-    )
-    sized = regions.fragments.join(runtime.lookup_side(spanning), "region", "left").selectExpr(
-        "*", "nvl(total, n_cells) AS region_cells"
-    )
-    specks = sized.where(f"region_cells < {min_cells}")
-    hosts = sized.where(f"region_cells >= {min_cells}").selectExpr(
-        "fragment AS neighbour", "class_code", "region_cells"
-    )
-
-    across = regions.contacts.selectExpr("stack(2, a, b, b, a) AS (fragment, neighbour)")
-    touching = specks.selectExpr("region", "explode(neighbours) AS neighbour").union(
-        specks.join(across.hint("merge"), "fragment").select("region", "neighbour")
-    )
-    choices = touching.join(hosts.hint("merge"), "neighbour").groupBy("region").agg(
-        masks.commonest("region_cells").alias("new_code"),
-        F.expr("max(region_cells) AS neighbour_cells")
-    )
-    # Only specks can match, so the fragments of a vast region must not all go to one task.
+    sized = _with_region_cells(regions.fragments)
+    choices = runtime.lookup_side(_largest_neighbours(sized, regions.contacts, min_cells))
+    # A large region has no choice to find, so its fragments need not all go to the same task.
+    speck_or_own = F.expr(f"if(region_cells < {min_cells}, region, fragment)")
     cells = (
-        sized.withColumn("region", F.expr(f"if(region_cells < {min_cells}, region, fragment)"))
-        .join(runtime.lookup_side(choices), "region", "left")
+        sized.withColumn("region", speck_or_own)
+        .join(choices, "region", "left")
         .selectExpr("*", "inline(runs)")
-        .selectExpr("*", "explode(sequence(cx_first, cx_last)) AS cx")
+        .withColumn("cx", each("cx_first", "cx_last"))
     )
     cleaned = patches.pack(cells.selectExpr("cx", "cy", "nvl(new_code, class_code) AS class_code"))
     changed = cells.where("new_code IS NOT NULL").selectExpr(
@@ -162,6 +145,32 @@ def sieve(raster: DataFrame, min_cells: int = 8) -> tuple[DataFrame, DataFrame]:
     return cleaned, changed
 
 
+def _with_region_cells(fragments: DataFrame) -> DataFrame:
+    totals = fragments.where("NOT is_whole").groupBy("region").agg(F.sum("n_cells").alias("total"))
+    joined = fragments.join(runtime.lookup_side(totals), "region", "left")
+    return joined.withColumn("region_cells", F.coalesce("total", "n_cells"))
+
+
+def _largest_neighbours(sized: DataFrame, contacts: DataFrame, min_cells: int) -> DataFrame:
+    """For each small region next to a large one: that one's new_code and neighbour_cells."""
+    specks = sized.where(f"region_cells < {min_cells}")
+    hosts = sized.where(f"region_cells >= {min_cells}").selectExpr(
+        "fragment AS neighbour", "class_code", "region_cells"
+    )
+    both_ways = contacts.selectExpr("stack(2, a, b, b, a) AS (fragment, neighbour)")
+    within_blocks = specks.selectExpr("region", "explode(neighbours) AS neighbour")
+    across_blocks = specks.join(both_ways.hint("merge"), "fragment").select("region", "neighbour")
+    return (
+        within_blocks.union(across_blocks)
+        .join(hosts.hint("merge"), "neighbour")
+        .groupBy("region")
+        .agg(
+            aggregates.commonest("region_cells").alias("new_code"),
+            F.max("region_cells").alias("neighbour_cells"),
+        )
+    )
+
+
 def _named_by_first_cell(rows: DataFrame) -> DataFrame:
     first_cell = (
         f"pmod(region, {2 * CELL_LIMIT}) - {CELL_LIMIT} AS first_cx",

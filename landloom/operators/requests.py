@@ -1,25 +1,31 @@
-"""Answering a whole log of map requests at once. Rows that share a request_id are copies."""
+"""Answering a whole log of map requests at once. Rows that share a request_id are copies.
+
+Many requests ask the same, such as the home view. Each distinct question is answered once, and a
+salted join hands the answers back to the requests.
+"""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom import runtime
 from landloom.functions import masks
 from landloom.functions.geometry import BOX
+from landloom.functions.grids import column_at, each, row_at
 from landloom.functions.literals import double
 from landloom.functions.masks import PATCH
 from landloom.model import Grid, TileScheme
-from landloom.operators import extent_counts, patches, squares, window_counts
+from landloom.operators import extent_counts, squares, window_counts
+from landloom.operators.joins import salted_join
 from landloom.operators.tile_index import TILE
 
 # Spark sorts NaN above infinity, so `< infinity` rules out both.
-_INFINITY = "double('inf')"
-_IS_PROPER = " AND ".join(
-    f"-{_INFINITY} < {axis}min AND {axis}min <= {axis}max AND {axis}max < {_INFINITY}"
-    for axis in "xy"
-)
+_IS_PROPER = """double('-inf') < xmin AND xmin <= xmax AND xmax < double('inf')
+            AND double('-inf') < ymin AND ymin <= ymax AND ymax < double('inf')"""
+_EVERYWHERE = {"xmin": -math.inf, "ymin": -math.inf, "xmax": math.inf, "ymax": math.inf}
 
 
 def size_exports(requests: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -29,18 +35,16 @@ def size_exports(requests: DataFrame, boxes: DataFrame) -> DataFrame:
     """
     kind = f"""CASE WHEN coalesce(xmin, ymin, xmax, ymax) IS NULL THEN 'none'
                     WHEN {_IS_PROPER} THEN 'proper' ELSE 'bad' END AS extent_kind"""
-    bounds = (f"nvl({name}, {'-' * name.endswith('min')}{_INFINITY}) AS {name}" for name in BOX)
-    asked = requests.selectExpr("request_id", kind, *bounds).distinct()
-    counts = extent_counts.count_meeting(asked.where("extent_kind != 'bad'"), boxes)
-    numbers = (
-        f"if(extent_kind = 'bad', NULL, {name}) AS {name}" for name in ("n_features", "n_vertices")
-    )
-    return asked.join(counts, list(BOX), "left").selectExpr("request_id", "extent_kind", *numbers)
+    asked = _once_each(requests.selectExpr("request_id", kind, *BOX))
+    answerable = asked.where("extent_kind != 'bad'").fillna(_EVERYWHERE)
+    answered = salted_join(answerable, extent_counts.count_meeting(answerable, boxes), BOX)
+    refused = asked.where("extent_kind = 'bad'")
+    return answered.unionByName(refused, allowMissingColumns=True).drop(*BOX)
 
 
 def summarize_views(requests: DataFrame, raster: DataFrame, grid: Grid) -> DataFrame:
     """For each request with a proper extent, what the raster shows inside it."""
-    views = requests.where(_IS_PROPER).select("request_id", *BOX).distinct()
+    views = _once_each(requests.where(_IS_PROPER).select("request_id", *BOX))
     return window_counts.summarize_windows(views, raster, grid).drop(*BOX)
 
 
@@ -50,55 +54,54 @@ def resolve_tiles(requests: DataFrame, index: DataFrame, scheme: TileScheme) ->
     That is the tile at the extent's midpoint on the wanted level or, where the index ends before
     it, the leaf above. z, tx and ty are null where the index has neither.
     """
-    span = double(scheme.span(scheme.last_level))
+    first, last = scheme.first_level, scheme.last_level
     nearest = f"floor(log2({double(scheme.root_scale)} / map_scale) + 0.5D)"
-    up = f"({scheme.last_level} - wanted_z)"
-    wanted = ["wanted_z", "wanted_x", "wanted_y"]
-    asked = (
-        requests.where(f"{_IS_PROPER} AND map_scale > 0 AND map_scale < {_INFINITY}")
-        .selectExpr("*", f"int(least(greatest({nearest}, {scheme.first_level}), {scheme.last_level})) AS wanted_z")
+    finest_x = column_at("(xmin + xmax) / 2", scheme.grid(last))
+    finest_y = row_at("(ymin + ymax) / 2", scheme.grid(last))
+    asked = _once_each(
+        requests.where(f"{_IS_PROPER} AND map_scale > 0 AND map_scale < double('inf')")
+        .withColumn("wanted_z", F.expr(f"int(least(greatest({nearest}, {first}), {last}))"))
         .selectExpr(
             "request_id",
             "wanted_z",
-            f"floor(((xmin + xmax) / 2 - {double(scheme.west)}) / {span}) >> {up} AS wanted_x",
-            f"floor(({double(scheme.north)} - (ymin + ymax) / 2) / {span}) >> {up} AS wanted_y",
+            f"{finest_x} >> ({last} - wanted_z) AS wanted_x",
+            f"{finest_y} >> ({last} - wanted_z) AS wanted_y",
         )
-        .distinct()
     )
-    served = (
-        asked.select(*wanted)
+
+    wanted = ["wanted_z", "wanted_x", "wanted_y"]
+    ancestors = (
+        asked.select(wanted)
         .distinct()
-        .selectExpr("*", f"explode(sequence({scheme.first_level}, wanted_z)) AS z")
+        .withColumn("z", each(first, "wanted_z"))
         .selectExpr("*", "wanted_x >> (wanted_z - z) AS tx", "wanted_y >> (wanted_z - z) AS ty")
-        .join(runtime.sized_for_join(index, index.count()), list(TILE))
-        .where("z = wanted_z OR is_leaf")
     )
-    return asked.join(served, wanted, "left").select("request_id", "wanted_z", *TILE)
+    served = salted_join(ancestors, index.hint("merge"), TILE).where("z = wanted_z OR is_leaf")
+    return salted_join(asked, served, wanted, "left").select("request_id", "wanted_z", *TILE)
 
 
-def identify(requests: DataFrame, features: DataFrame, cells: DataFrame, grid: Grid) -> DataFrame:
+def identify(requests: DataFrame, features: DataFrame, raster: DataFrame, grid: Grid) -> DataFrame:
     """For each clicked point: n_hits, the top feature_id and its label, and the mosaic_code."""
-    size = double(grid.cell_size)
-    clicks = (
-        requests.where("click_x >= -180 AND click_x < 180 AND click_y > -90 AND click_y <= 90")
-        .selectExpr("request_id", "click_x AS x", "click_y AS y")
-        .distinct()
-        .selectExpr(
-            "*",
-            f"floor((x - {double(grid.west)}) / {size}) AS cx",
-            f"floor(({double(grid.north)} - y) / {size}) AS cy",
+    clicks = _once_each(
+        requests.selectExpr("request_id", "click_x AS x", "click_y AS y").where(
+            "x >= -180 AND x < 180 AND y > -90 AND y <= 90"
         )
     )
-    clicked = clicks.select("cx", "cy").distinct().withColumns(masks.patch_of_cell())
-    codes = (
-        patches.pack(cells, "raster_id")
-        .join(clicked.withColumnRenamed("mask", "bit"), list(PATCH))
-        .where("mask & bit != 0")
-        .groupBy("cx", "cy")
-        .agg(F.expr("max_by(class_code, raster_id) AS mosaic_code"))
+    points = clicks.select("x", "y").distinct()
+    answers = squares.features_at(points, features).join(
+        _codes_at(points, raster, grid), ["x", "y"], "full"
     )
-    return (
-        clicks.join(squares.features_at(clicks, features), ["x", "y"], "left")
-        .join(codes, ["cx", "cy"], "left")
-        .selectExpr("request_id", "nvl(n_hits, 0L) AS n_hits", "feature_id", "label", "mosaic_code")
+    return salted_join(clicks, answers, ["x", "y"], "left").selectExpr(
+        "request_id", "nvl(n_hits, 0L) AS n_hits", "feature_id", "label", "mosaic_code"
     )
+
+
+def _codes_at(points: DataFrame, raster: DataFrame, grid: Grid) -> DataFrame:
+    cells = points.selectExpr("*", f"{column_at('x', grid)} AS cx", f"{row_at('y', grid)} AS cy")
+    bits = cells.withColumns(masks.patch_of_cell()).withColumnRenamed("mask", "bit")
+    under = salted_join(bits, raster, PATCH).where("mask & bit != 0")
+    return under.selectExpr("x", "y", "class_code AS mosaic_code")
+
+
+def _once_each(requests: DataFrame) -> DataFrame:
+    return runtime.checkpoint(requests.distinct())

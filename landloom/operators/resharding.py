@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom import runtime
+from landloom.functions import aggregates
 from landloom.functions.geometry import BOX
-from landloom.functions.literals import double
+from landloom.functions.grids import column_at, row_at
 from landloom.model import TileScheme
 from landloom.operators import layer, ordering
 
@@ -22,20 +23,13 @@ def assign_shards(
     The quadkey names the last-level tile at the middle of the box, so its order is a Z-shaped walk
     over the map. Features are counted off in that order, then by id.
     """
-    depth, span = scheme.last_level, double(scheme.span(scheme.last_level))
+    finest = scheme.grid(scheme.last_level)
+    tx, ty = column_at("(xmin + xmax) / 2", finest), row_at("(ymin + ymax) / 2", finest)
     # Reading a number's binary digits in base 4 moves each of its bits to every other place.
-    interleaved = "bigint(conv(bin(tx), 4, 10)) + 2 * bigint(conv(bin(ty), 4, 10))"
-    keyed = (
-        layer.without_copies(layer.with_box(features).select("feature_id", *BOX))
-        .selectExpr(
-            "*",
-            f"floor(((xmin + xmax) / 2 - {double(scheme.west)}) / {span}) AS tx",
-            f"floor(({double(scheme.north)} - (ymin + ymax) / 2) / {span}) AS ty",
-        )
-        .selectExpr(
-            "feature_id", *BOX, f"lpad(conv({interleaved}, 10, 4), {depth}, '0') AS quadkey"
-        )
-    )
+    interleaved = f"bigint(conv(bin({tx}), 4, 10)) + 2 * bigint(conv(bin({ty}), 4, 10))"
+    quadkey = F.expr(f"lpad(conv({interleaved}, 10, 4), {scheme.last_level}, '0')")
+    boxes = layer.without_copies(layer.with_box(features).select("feature_id", *BOX))
+    keyed = boxes.withColumn("quadkey", quadkey)
     counted = ordering.with_total_before(keyed, "shard_no", F.lit(1), ["quadkey", "feature_id"])
     return runtime.checkpoint(
         counted.withColumn("shard_no", F.expr(f"shard_no div {shard_features}"))
@@ -45,5 +39,5 @@ def assign_shards(
 def shard_boxes(assigned: DataFrame) -> DataFrame:
     """Each shard's n_features and the box around them."""
     return assigned.groupBy("shard_no").agg(
-        F.expr("count(*) AS n_features"), *(F.expr(f"{name[1:]}({name}) AS {name}") for name in BOX)
+        F.expr("count(*) AS n_features"), *aggregates.outer_bounds(*BOX)
     )

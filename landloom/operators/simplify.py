@@ -28,7 +28,7 @@ _SIMPLIFIED = f"z int, rings {geometry.RINGS}"
 
 def tolerances(scheme: TileScheme, levels: Sequence[int]) -> dict[int, float]:
     """One screen pixel on each level, in degrees."""
-    return {z: scheme.span(z) / SCREEN_PIXELS_PER_TILE for z in levels}
+    return {z: scheme.grid(z).cell_size / SCREEN_PIXELS_PER_TILE for z in levels}
 
 
 def simplify_rings(
@@ -79,23 +79,19 @@ def _with_positions(features: DataFrame, vertices: DataFrame, name: str) -> Data
 
 
 def _points(features: DataFrame) -> DataFrame:
-    """The distinct vertices. For a free one, first_use and last_use name all places where it is."""
-    corners = batches.map_rows(
-        features.select("feature_id", "rings"),
-        arcs.corners,
-        ["rings"],
-        "position int, x double, y double, x1 double, y1 double, x2 double, y2 double, is_anchor boolean",
-    )
+    """The distinct vertices. A free one is in at most two places, its first_use and last_use."""
+    columns = """position int, x double, y double,
+        x1 double, y1 double, x2 double, y2 double, is_anchor boolean"""
+    corners = batches.map_rows(features, arcs.corners, ["rings"], columns, keep=["feature_id"])
+    # The same for both directions of travel, and 0 at the tip of a spike.
     neighbours = "xxhash64(x1, y1) ^ xxhash64(x2, y2)"
-    return (
-        corners.groupBy("x", "y")
-        .agg(
-            F.expr(f"""count(*) <= 2 AND NOT any(is_anchor) AND min({neighbours}) != 0
-                       AND min({neighbours}) = max({neighbours}) AS is_free"""),
-            F.expr("struct(min(feature_id) AS feature_id, min_by(position, feature_id) AS position) AS first_use"),
-            F.expr("""struct(max(feature_id) AS feature_id,
-                min(position) + max(position) - min_by(position, feature_id) AS position) AS last_use"""),
-        )
+    first_position = "min_by(position, feature_id)"
+    other_position = f"min(position) + max(position) - {first_position}"
+    return corners.groupBy("x", "y").agg(
+        F.expr(f"""count(*) <= 2 AND NOT any(is_anchor) AND min({neighbours}) != 0
+                   AND min({neighbours}) = max({neighbours}) AS is_free"""),
+        F.expr(f"struct(min(feature_id) AS feature_id, {first_position} AS position) AS first_use"),
+        F.expr(f"struct(max(feature_id) AS feature_id, {other_position} AS position) AS last_use"),
     )
 
 

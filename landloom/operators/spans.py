@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from landloom import runtime
 from landloom.functions import masks
+from landloom.functions.grids import each
 from landloom.functions.masks import CELL_BOUNDS
 
 
@@ -30,9 +31,10 @@ def merge_spans(spans: DataFrame, line: Sequence[str], first: str, last: str) ->
 
 def runs(raster: DataFrame, *keys: str) -> DataFrame:
     """The longest stretches of one class in each cell row: cy, cx_first, cx_last, class_code."""
+    # A run opens at a cell without a western neighbour, and lasts while the bits after it are set.
     openings = f"mask & ~(shiftleft(mask, 1) & {masks.mask_of(columns=range(1, 8))})"
     pieces = (
-        raster.selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        raster.withColumn("bit", each(0, 63))
         .where(f"getbit({openings}, bit) = 1")
         .selectExpr("*", "(mask >> bit) & (255 >> (bit & 7)) AS rest_of_row")
         .selectExpr(
@@ -51,23 +53,24 @@ def union_of_rectangles(rectangles: DataFrame, *keys: str) -> DataFrame:
     """The union of rectangles (cx_min, cy_min, cx_max, cy_max) as disjoint ones, with n_cells.
 
     The union falls into longest spans in each row, and equal spans in consecutive rows form one
-    rectangle. Rows are taken a *slab* at a time: those of a 64-row band in which no rectangle starts
-    or ends. A tall rectangle so costs a row per slab, not one per cell row.
+    rectangle. Rows are taken a *slab* at a time: those of a 64-row band between which no rectangle
+    starts or ends. A tall rectangle so costs a row per slab, not one per cell row.
     """
-    banded = runtime.checkpoint(rectangles.select(*keys, *CELL_BOUNDS).distinct())
-    banded = banded.selectExpr("*", "explode(sequence(cy_min >> 6, cy_max >> 6)) AS band").selectExpr(
-        "*",
-        "int(greatest(cy_min - band * 64, 0)) AS top",
-        "int(least(cy_max - band * 64, 63)) AS bottom"
+    banded = (
+        runtime.checkpoint(rectangles.select(*keys, *CELL_BOUNDS).distinct())
+        .withColumn("band", each("cy_min >> 6", "cy_max >> 6"))
+        .withColumn("top", F.expr("int(greatest(cy_min - band * 64, 0))"))
+        .withColumn("bottom", F.expr("int(least(cy_max - band * 64, 63))"))
     )
     # Bit i of `ends` says that a slab ends with row i of the band.
     ends = banded.groupBy(*keys, "band").agg(
         F.expr("bit_or(shiftleft(1L, bottom) | shiftrightunsigned(shiftleft(1L, top), 1)) AS ends")
     )
+    # A slab starts after the highest earlier end.
     row_after = "if(earlier = 0, 0, length(bin(earlier)))"
     spans = (
         banded.join(runtime.lookup_side(ends), [*keys, "band"])
-        .selectExpr("*", "explode(sequence(top, bottom)) AS row")
+        .withColumn("row", each("top", "bottom"))
         .where("getbit(ends, row) = 1")
         .groupBy(*keys, "band", "row", "cx_min")
         .agg(F.expr("max(cx_max) AS cx_max"), F.expr("max(ends & ~shiftleft(-1L, row)) AS earlier"))

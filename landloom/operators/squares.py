@@ -2,52 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom import batches
+from landloom import batches, runtime
 from landloom.functions import geometry
-from landloom.functions.literals import double
+from landloom.functions.grids import column_at, row_at
 from landloom.kernels import clipping
 from landloom.model import Grid
+from landloom.operators import layer
 
-# A pane is 2^7 by 2^7 squares. A large feature is cut by one task per pane.
+# A pane is 2^7 by 2^7 squares, the most that one task cuts from one feature.
 PANE_LEVELS = 7
 
 # Squares for point lookups. With a binary side and the corner at zero, a point's square is exact.
 LOOKUP_GRID = Grid(cell_size=2.0**-8, west=0.0, north=0.0)
 
 
-def cut_to_squares(features: DataFrame, grid: Grid, keep: Sequence[str]) -> DataFrame:
-    """One row per feature and cell (cx, cy) of `grid`, with its `rings` clipped to that cell.
+def cut_to_squares(features: DataFrame, grid: Grid) -> DataFrame:
+    """One row per feature_id and cell (cx, cy): its label, and its `rings` clipped to that cell."""
+    listed = _with_panes(features.select("feature_id", "label", "rings"), grid.coarser(PANE_LEVELS))
+    listed = layer.without_copies(listed)
 
-    The one shuffle both removes copies of a feature and spreads the panes of a large one.
-    """
-    pane = double(grid.cell_size * 2**PANE_LEVELS)
-    west, north = double(grid.west), double(grid.north)
-    panes = f"""inline(array_distinct(flatten(transform(rings, r -> transform(
-        sequence(floor(({north} - array_max(r.ys)) / {pane}), floor(({north} - array_min(r.ys)) / {pane})),
-        y -> struct(y AS pane_y, floor((array_min(r.xs) - {west}) / {pane}) AS first_x,
-                    floor((array_max(r.xs) - {west}) / {pane}) AS last_x))))))"""
-    placed = (
-        features.selectExpr(*dict.fromkeys(["feature_id", *keep]), "rings", panes)
-        .selectExpr("*", "explode(sequence(first_x, last_x)) AS pane_x")
-        .dropDuplicates(["feature_id", "pane_x", "pane_y"])
-    )
+    def per_pane(condition: str) -> DataFrame:
+        return listed.where(condition).withColumn("pane", F.explode("panes")).drop("panes")
+
+    # Both branches read the shuffle that removed the copies; only large features move again.
+    placed = per_pane("size(panes) <= 4").union(runtime.spread(per_pane("size(panes) > 4")))
     kernel = partial(
         clipping.cut_panes, corner=(grid.west, grid.north), side=grid.cell_size, levels=PANE_LEVELS
     )
-    columns = f"cx bigint, cy bigint, rings {geometry.RINGS}"
-    return batches.map_rows(placed, kernel, ["rings", "pane_x", "pane_y"], columns, keep)
+    return batches.map_rows(
+        placed.selectExpr("*", "pane >> 32 AS pane_x", "pane << 32 >> 32 AS pane_y"),
+        kernel,
+        ["rings", "pane_x", "pane_y"],
+        f"cx bigint, cy bigint, rings {geometry.RINGS}",
+        keep=["feature_id", "label"],
+    )
 
 
 def cover_fractions(features: DataFrame, grid: Grid) -> DataFrame:
     """The fraction of each cell that each label's polygons cover. Overlaps count each time."""
     return (
-        cut_to_squares(features, grid, ["label"])
+        cut_to_squares(features, grid)
         .groupBy("cx", "cy", "label")
         .agg(F.sum(geometry.area(grid)).alias("fraction"))
         .where("fraction > 0")
@@ -55,22 +54,19 @@ def cover_fractions(features: DataFrame, grid: Grid) -> DataFrame:
 
 
 def features_at(points: DataFrame, features: DataFrame) -> DataFrame:
-    """For each distinct point (x, y) inside any feature: n_hits, the highest feature_id, its label.
+    """For each of the distinct points (x, y) in a feature: n_hits, the top feature_id, its label.
 
     A point meets only the pieces in its own small square, however large their features are.
     """
-    side = double(LOOKUP_GRID.cell_size)
     placed = points.selectExpr(
-        "x", "y", f"floor(x / {side}) AS cx", f"floor(-y / {side}) AS cy"
-    ).distinct()
+        "x", "y", f"{column_at('x', LOOKUP_GRID)} AS cx", f"{row_at('y', LOOKUP_GRID)} AS cy"
+    )
+    in_box = F.expr("x BETWEEN xmin AND xmax AND y BETWEEN ymin AND ymax")
     return (
-        cut_to_squares(features, LOOKUP_GRID, ["feature_id", "label"])
+        cut_to_squares(features, LOOKUP_GRID)
         .withColumns(geometry.box())
         .join(placed.hint("merge"), ["cx", "cy"])
-        .where(
-            F.expr("x BETWEEN xmin AND xmax AND y BETWEEN ymin AND ymax")
-            & geometry.holds_point("x", "y")
-        )
+        .where(in_box & geometry.holds_point("x", "y"))
         .groupBy("x", "y")
         .agg(
             F.expr("count(*) AS n_hits"),
@@ -78,3 +74,12 @@ def features_at(points: DataFrame, features: DataFrame) -> DataFrame:
             F.expr("max_by(label, feature_id) AS label"),
         )
     )
+
+
+def _with_panes(features: DataFrame, panes: Grid) -> DataFrame:
+    """Add `panes`, those that any ring's box reaches, each as its column << 32 | its row."""
+    west, east = column_at("array_min(r.xs)", panes), column_at("array_max(r.xs)", panes)
+    north, south = row_at("array_max(r.ys)", panes), row_at("array_min(r.ys)", panes)
+    reached = f"""transform(rings, r -> transform(sequence({west}, {east}), x ->
+        transform(sequence({north}, {south}), y -> shiftleft(x, 32) | (y & {2**32 - 1}))))"""
+    return features.withColumn("panes", F.expr(f"array_distinct(flatten(flatten({reached})))"))

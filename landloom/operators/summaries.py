@@ -7,7 +7,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.functions import masks
+from landloom import runtime
+from landloom.functions import aggregates, masks
 from landloom.functions.literals import double
 from landloom.model import Grid
 from landloom.operators import patches
@@ -44,16 +45,17 @@ def lattice_patches(raster: DataFrame, stride: int = SAMPLE_STRIDE) -> DataFrame
     return raster.withColumn("mask", masks.lattice_mask(stride).bitwiseAND(F.col("mask")))
 
 
-def with_shares(counts: DataFrame, *keys: str) -> DataFrame:
-    """Add `share`, each row's part of the cell_count of its key. There is one row per class."""
-    within = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    return counts.selectExpr("*", f"cell_count / sum(cell_count) OVER ({within}) AS share")
+def class_shares(raster: DataFrame) -> DataFrame:
+    """Each class's cell_count, and its `share` of all cells."""
+    counts = runtime.checkpoint(patches.class_counts(raster))
+    total = counts.agg(F.sum("cell_count")).scalar()
+    return counts.withColumn("share", F.col("cell_count") / total)
 
 
 def attribute_table(raster: DataFrame, legend: DataFrame) -> DataFrame:
     """Each class of a raster with its cell_count, share, and the legend's class_name and colour."""
     entries = legend.select("class_code", "class_name", "colour")
-    return with_shares(patches.class_counts(raster)).join(entries, "class_code", "left")
+    return class_shares(raster).join(entries, "class_code", "left")
 
 
 def class_balance(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -63,7 +65,7 @@ def class_balance(old: DataFrame, new: DataFrame) -> DataFrame:
                     new_code, 0L, n_cells, if(old_code = new_code, 0L, n_cells))
            AS (class_code, cells_before, cells_after, cells_gained)"""
     )
-    sums = (F.sum(name).alias(name) for name in sides.columns[1:])
+    sums = aggregates.sums("cells_before", "cells_after", "cells_gained")
     return sides.where("class_code IS NOT NULL").groupBy("class_code").agg(*sums)
 
 
@@ -96,9 +98,5 @@ def group_hectares(raster: DataFrame, legend: DataFrame, grid: Grid) -> DataFram
     return (
         with_class_group(classes, legend)
         .groupBy("class_group")
-        .agg(
-            F.expr("count(*) AS n_classes"),
-            F.expr("sum(cell_count) AS cell_count"),
-            F.expr("sum(hectares) AS hectares"),
-        )
+        .agg(F.expr("count(*) AS n_classes"), *aggregates.sums("cell_count", "hectares"))
     )

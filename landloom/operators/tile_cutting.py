@@ -1,4 +1,4 @@
-"""Cutting features to the tiles of their index, and packing each tile's features as a vector tile."""
+"""Cutting features to the tiles of their index, and packing them as vector tiles."""
 
 from __future__ import annotations
 
@@ -11,17 +11,22 @@ from pyspark.sql import functions as F
 
 from landloom import batches, runtime
 from landloom.formats import mvt
+from landloom.functions import aggregates
+from landloom.functions.grids import each
 from landloom.functions.literals import double
 from landloom.kernels import tiling
 from landloom.model import TileScheme
 from landloom.operators import layer, ordering, tile_index
-from landloom.operators.tile_index import TILE
+from landloom.operators.tile_index import RANGE_TILES, TILE
 
 LAYER_NAME = "features"
 PAGE_BYTES = 64 << 20
+# What a vertex takes in a tile at most, and about what a feature takes besides its vertices.
+_VERTEX_BYTES, _FEATURE_BYTES = 4, 16
 
-# A feature is cut by one task for about every 64 by 64 tiles that it reaches on the last level.
-_LANES = "least(ceil((x1 - x0 + 1) * (y1 - y0 + 1) / 4096), 4096)"
+# A feature's tiles are dealt out to one task for about every 64 by 64 that it reaches on the last
+# level. Each task needs a copy of the geometry, so beyond 4096 tasks their shares grow instead.
+_LANES = f"least(ceil({RANGE_TILES} / 4096), 4096)"
 
 
 @dataclass(frozen=True)
@@ -70,7 +75,7 @@ def encode_tiles(
     """
     tiles = indexed.index if tiles is None else tiles
     keys = [*indexed.per, *TILE]
-    may_overflow = F.col("weight") * 4 > page_bytes
+    may_overflow = F.col("weight") * _VERTEX_BYTES > page_bytes
 
     def cut(some: DataFrame) -> DataFrame:
         return _cut(indexed, some, mvt.encode_geometry, "geometry binary").drop("double_area")
@@ -80,7 +85,7 @@ def encode_tiles(
         return pages
     heavy = runtime.checkpoint(cut(tiles.where(may_overflow)))
     placed = ordering.with_total_before(
-        heavy, "offset", F.length("geometry") + 16, ["feature_id"], keys
+        heavy, "offset", F.length("geometry") + _FEATURE_BYTES, ["feature_id"], keys
     )
     paged = placed.withColumn("page", F.expr(f"int(offset div {page_bytes})"))
     return pages.unionByName(_packed(paged, [*keys, "page"], indexed.scheme))
@@ -93,8 +98,7 @@ def whole_tiles(pages: DataFrame) -> DataFrame:
         return pages.drop("page")
     continued = runtime.lookup_side(continued.distinct())
     joined = pages.join(continued, list(TILE), "left_semi").groupBy(*TILE).agg(
-        F.expr("sum(n_features) AS n_features"),
-        F.expr("sum(label_sum) AS label_sum"),
+        *aggregates.sums("n_features", "label_sum"),
         F.expr("listagg(payload) WITHIN GROUP (ORDER BY page) AS payload"),
     )
     return pages.join(continued, list(TILE), "left_anti").drop("page").unionByName(joined)
@@ -115,7 +119,7 @@ def _packed(cut: DataFrame, keys: Sequence[str], scheme: TileScheme) -> DataFram
 
 
 def _cut(indexed: IndexedLayer, tiles: DataFrame, encode: Callable, column: str) -> DataFrame:
-    """Tiles are found from the narrow ranges, so each geometry is shuffled once, not once per tile."""
+    """Tiles are found from the narrow ranges, so a geometry is shuffled once, not per tile."""
     scheme = indexed.scheme
     ranges = indexed.ranges.selectExpr("*", f"{_LANES} AS lanes")
     lists = (
@@ -126,13 +130,8 @@ def _cut(indexed: IndexedLayer, tiles: DataFrame, encode: Callable, column: str)
     )
     shapes = (
         tile_index.with_tile_range(layer.with_box(indexed.features), scheme)
-        .selectExpr(
-            *indexed.per,
-            "feature_id",
-            "label",
-            "rings",
-            f"explode(sequence(0L, {_LANES} - 1)) AS lane",
-        )
+        .withColumn("lane", each(0, f"{_LANES} - 1"))
+        .select(*indexed.features.columns, "lane")
         .dropDuplicates(["feature_id", "lane"])
     )
     return batches.map_rows(

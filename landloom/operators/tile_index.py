@@ -19,12 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom import runtime
-from landloom.functions.literals import double
+from landloom.functions.grids import column_at, each, row_at
 from landloom.model import TileScheme
 from landloom.operators import layer
+from landloom.operators.joins import salted_join
 
 TILE = ("z", "tx", "ty")
 
+# The number of tiles that a range reaches on the last level.
+RANGE_TILES = "(x1 - x0 + 1) * (y1 - y0 + 1)"
+
 # A pass goes as deep as its last level has at most MEAN_FAN_OUT tiles per box, or ROWS_PER_TASK in
 # all, and no single box has more than ROWS_PER_TASK.
 MEAN_FAN_OUT = 64
@@ -42,26 +46,25 @@ def with_tile_range(boxes: DataFrame, scheme: TileScheme) -> DataFrame:
 
     Coarser levels follow by shifting. A box that lies outside the root tile has no row.
     """
-    span, last = double(scheme.span(scheme.last_level)), 2**scheme.last_level - 1
-    west, north = double(scheme.west), double(scheme.north)
+    finest, last = scheme.grid(scheme.last_level), 2**scheme.last_level - 1
     return boxes.selectExpr(
         "*",
-        f"greatest(floor((xmin - {west}) / {span}), 0) AS x0",
-        f"greatest(floor(({north} - ymax) / {span}), 0) AS y0",
-        f"least(floor((xmax - {west}) / {span}), {last}) AS x1",
-        f"least(floor(({north} - ymin) / {span}), {last}) AS y1",
+        f"greatest({column_at('xmin', finest)}, 0) AS x0",
+        f"greatest({row_at('ymax', finest)}, 0) AS y0",
+        f"least({column_at('xmax', finest)}, {last}) AS x1",
+        f"least({row_at('ymin', finest)}, {last}) AS y1",
     ).where("x0 <= x1 AND y0 <= y1")
 
 
 def on_levels(ranges: DataFrame, scheme: TileScheme, first: int, last: int) -> DataFrame:
     """One row per range and level z, with that level's tx_min, ty_min, tx_max and ty_max."""
     up = f"({scheme.last_level} - z)"
-    return ranges.selectExpr("*", f"explode(sequence({first}, {last})) AS z").selectExpr(
+    return ranges.withColumn("z", each(first, last)).selectExpr(
         "*",
         f"x0 >> {up} AS tx_min",
         f"y0 >> {up} AS ty_min",
         f"x1 >> {up} AS tx_max",
-        f"y1 >> {up} AS ty_max"
+        f"y1 >> {up} AS ty_max",
     )
 
 
@@ -69,8 +72,9 @@ def tiles_on_levels(ranges: DataFrame, scheme: TileScheme, first: int, last: int
     """One row per range and tile (z, tx, ty) that it reaches, without a shuffle."""
     return (
         on_levels(ranges, scheme, first, last)
-        .selectExpr("*", "explode(sequence(tx_min, tx_max)) AS tx")
-        .selectExpr(*ranges.columns, "z", "tx", "explode(sequence(ty_min, ty_max)) AS ty")
+        .withColumn("tx", each("tx_min", "tx_max"))
+        .withColumn("ty", each("ty_min", "ty_max"))
+        .select(*ranges.columns, *TILE)
     )
 
 
@@ -80,20 +84,19 @@ def assign_tiles(ranges: DataFrame, scheme: TileScheme, level: int | None = None
     The tile columns of a very large range are dealt out to lanes, which run as separate tasks.
     """
     first, last = (scheme.first_level, scheme.last_level) if level is None else (level, level)
-    per_lane = ROWS_PER_TASK << 2 * (scheme.last_level - last)
-    laned = ranges.selectExpr("*", f"ceil((x1 - x0 + 1) * (y1 - y0 + 1) / {per_lane}) AS lanes").selectExpr(
-        "*", "explode(sequence(0L, lanes - 1)) AS lane"
-    )
+    per_lane = ROWS_PER_TASK * 4 ** (scheme.last_level - last)
+    counted = ranges.withColumn("lanes", F.expr(f"ceil({RANGE_TILES} / {per_lane})"))
+    laned = counted.withColumn("lane", each(0, "lanes - 1"))
     return (
         on_levels(runtime.spread(laned, *laned.columns), scheme, first, last)
-        .where("tx_min + lane <= tx_max")
-        .selectExpr("*", "explode(sequence(tx_min + lane, tx_max, lanes)) AS tx")
-        .selectExpr(*ranges.columns, "z", "tx", "explode(sequence(ty_min, ty_max)) AS ty")
+        .withColumn("tx", each("tx_min + lane", "tx_max", step="lanes"))
+        .withColumn("ty", each("ty_min", "ty_max"))
+        .select(*ranges.columns, *TILE)
     )
 
 
 def pair_counts(ranges: DataFrame, scheme: TileScheme) -> DataFrame:
-    """Per level z, by formula: n_pairs of a range and a tile, and whether to list them in a pass."""
+    """Per level z, by formula: the n_pairs of a range and a tile, and if a pass may list them."""
     pairs = "(tx_max - tx_min + 1) * (ty_max - ty_min + 1)"
     affordable = f"""max({pairs}) <= {ROWS_PER_TASK}
         AND sum({pairs}) <= greatest(count(*) * {MEAN_FAN_OUT}, {ROWS_PER_TASK})"""
@@ -109,9 +112,8 @@ def build_index(ranges: DataFrame, scheme: TileScheme, per: Sequence[str] = ())
 
     `ranges` is read more than once and should be stored. The result is stored.
     """
-    ranges, first, found = (
-        ranges.select(*per, "n_vertices", "x0", "y0", "x1", "y1"), scheme.first_level, []
-    )
+    ranges = ranges.select(*per, "n_vertices", "x0", "y0", "x1", "y1")
+    first, found = scheme.first_level, []
     while first <= scheme.last_level:
         if found:
             ranges = _inside_split_tiles(ranges, found[-1], scheme, per, first - 1)
@@ -136,17 +138,21 @@ def reached_tiles(
         last = _end_of_pass(ranges, scheme, first)
         candidates.append(tiles_on_levels(ranges, scheme, first, last))
         first = last + 1
-    wanted = (index if among is None else among).select(*per, *TILE)
-    lookup = runtime.sized_for_join(wanted, wanted.count())
-    reached = reduce(DataFrame.unionByName, candidates).join(lookup, [*per, *TILE], "left_semi")
+    pairs, keys = reduce(DataFrame.unionByName, candidates), [*per, *TILE]
+
+    wanted = (index if among is None else among).select(keys)
+    if wanted.count() <= runtime.MAX_BROADCAST_ROWS:
+        reached = pairs.join(F.broadcast(wanted), keys, "left_semi")
+    else:
+        # Every feature reaches the root. The index already knows which tiles are that hot.
+        counts = index.withColumnRenamed("n_features", "count")
+        reached = salted_join(pairs, wanted.hint("merge"), keys, "left_semi", counts)
     return reached.select(*columns, *TILE)
 
 
 def _end_of_pass(ranges: DataFrame, scheme: TileScheme, first: int) -> int:
-    too_deep = [
-        level.z for level in pair_counts(ranges, scheme).collect() if not level.is_affordable
-    ]
-    return max(first, min(too_deep, default=scheme.last_level + 1) - 1)
+    too_deep = [row.z for row in pair_counts(ranges, scheme).where("NOT is_affordable").collect()]
+    return max(first, min(too_deep) - 1) if too_deep else scheme.last_level
 
 
 def _weighed(
@@ -154,19 +160,14 @@ def _weighed(
 ) -> DataFrame:
     """The index tiles on some levels. Each parent weighs its four children, which saves a join."""
     up = f"{scheme.last_level - 1} - z"
-    halves = {
-        axis: (
-            f"shiftright({axis}0, {up}) <= t{axis} * 2",
-            f"shiftright({axis}1, {up}) > t{axis} * 2",
-        )
-        for axis in "xy"
-    }
+    reaches_column = f"shiftright(x0, {up}) <= tx * 2", f"shiftright(x1, {up}) > tx * 2"
+    reaches_row = f"shiftright(y0, {up}) <= ty * 2", f"shiftright(y1, {up}) > ty * 2"
     children = ", ".join(
         f"""struct(z + 1 AS z, tx * 2 + {dx} AS tx, ty * 2 + {dy} AS ty,
             sum(if({across} AND {down}, n_vertices, 0)) AS weight,
             count_if({across} AND {down}) AS n_features)"""
-        for dx, across in enumerate(halves["x"])
-        for dy, down in enumerate(halves["y"])
+        for dx, across in enumerate(reaches_column)
+        for dy, down in enumerate(reaches_row)
     )
     return (
         tiles_on_levels(ranges, scheme, first - 1, last - 1)
@@ -185,9 +186,13 @@ def _inside_split_tiles(
     """Cut each range into its parts inside the tiles of `level` that the index splits."""
     side = 2 ** (scheme.last_level - level)
     split = index.where(f"z = {level} AND NOT is_leaf").hint("merge")
-    clipped = {f"{a}0": F.expr(f"greatest({a}0, t{a} * {side})") for a in "xy"} | {
-        f"{a}1": F.expr(f"least({a}1, (t{a} + 1) * {side} - 1)") for a in "xy"
-    }
     inside = tiles_on_levels(ranges, scheme, level, level).join(split, [*per, *TILE], "left_semi")
-    parts = inside.withColumns(clipped).select(*ranges.columns)
-    return runtime.checkpoint(runtime.spread(parts))
+    clipped = inside.withColumns(
+        {
+            "x0": F.expr(f"greatest(x0, tx * {side})"),
+            "y0": F.expr(f"greatest(y0, ty * {side})"),
+            "x1": F.expr(f"least(x1, (tx + 1) * {side} - 1)"),
+            "y1": F.expr(f"least(y1, (ty + 1) * {side} - 1)"),
+        }
+    )
+    return runtime.checkpoint(runtime.spread(clipped.select(*ranges.columns)))

@@ -14,7 +14,8 @@ _ROW_PROBLEMS = {
     "unknown_class": "label IS NOT NULL AND is_listed IS NULL",
     "unsound": "rings IS NULL",
     "short_ring": "array_size(rings) < array_size(stored)",
-    "open_ring": f"rings IS NOT NULL AND exists(stored, r -> if({HAS_THREE_POINTS}, NOT {IS_CLOSED}, false))",
+    "open_ring": f"""rings IS NOT NULL
+        AND exists(stored, r -> if({HAS_THREE_POINTS}, NOT {IS_CLOSED}, false))""",
     "repeated_point": """exists(rings, r -> exists(sequence(1, size(r.xs) - 1),
         i -> r.xs[i] = r.xs[i - 1] AND r.ys[i] = r.ys[i - 1]))""",
     "no_shell": f"NOT exists(rings, r -> {SIGNED_AREA} < 0)",

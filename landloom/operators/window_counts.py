@@ -7,42 +7,28 @@ its border, so it costs its perimeter and not its area.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from landloom import runtime
-from landloom.functions import masks
+from landloom.functions import aggregates, masks
+from landloom.functions.grids import column_at, each, row_at
 from landloom.functions.literals import double
 from landloom.functions.masks import CELL_BOUNDS, PATCH
 from landloom.model import Grid
 from landloom.operators import patches
+from landloom.operators.joins import salted_join
 
 
 def summarize_windows(extents: DataFrame, raster: DataFrame, grid: Grid) -> DataFrame:
     """Add n_cells, n_classes, top_code and top_cells of the cells centred in each extent."""
     raster = runtime.checkpoint(patches.by_class(raster))
-    reach = raster.selectExpr(
-        *(f"nvl({end}(p{axis}), 0)" for axis in "xy" for end in ("min", "max"))
-    ).first()
-    top = max(reach[1] - reach[0], reach[3] - reach[2]).bit_length() // 2
-
-    windows = _with_cell_bounds(extents, grid)
-    for axis, (low, high) in zip("xy", (reach[:2], reach[2:])):
-        # Past the raster's edge, a window may as well end on a square of the top tier. All windows
-        # around the whole raster then become one, of a few squares.
-        first, last, side = f"c{axis}_min", f"c{axis}_max", 4**top
-        windows = windows.withColumns(
-            {
-                first: F.expr(f"if({first} <= {low * 8}, {low // side * side * 8}, {first})"),
-                last: F.expr(
-                    f"if({last} >= {high * 8 + 7}, {(high // side + 1) * side * 8 - 1}, {last})"
-                ),
-            }
-        )
-
-    distinct = (
-        windows.select(*CELL_BOUNDS).where("cx_min <= cx_max AND cy_min <= cy_max").distinct()
-    )
+    data = patches.footprints(raster).fillna(0).first()
+    width_in_patches = max(data.cx_max - data.cx_min, data.cy_max - data.cy_min) // 8
+    top = width_in_patches.bit_length() // 2
+
+    windows = _snapped(_with_cell_bounds(extents, grid), data, side=8 * 4**top)
+    distinct = windows.select(*CELL_BOUNDS).distinct()
     counts = (
         _squares_of(runtime.spread(distinct, *CELL_BOUNDS), top)
         .join(_tiers(raster, top).hint("merge"), ["tier", *PATCH])
@@ -54,63 +40,78 @@ def summarize_windows(extents: DataFrame, raster: DataFrame, grid: Grid) -> Data
     summary = counts.groupBy(*CELL_BOUNDS).agg(
         F.expr("sum(cell_count) AS n_cells"),
         F.expr("count(*) AS n_classes"),
-        masks.commonest("cell_count").alias("top_code"),
+        aggregates.commonest("cell_count").alias("top_code"),
         F.expr("max(cell_count) AS top_cells"),
     )
-    return (
-        windows.join(summary, list(CELL_BOUNDS), "left")
-        .drop(*CELL_BOUNDS)
-        .fillna(0, ["n_cells", "n_classes", "top_cells"])
-    )
+    answered = salted_join(windows, summary, CELL_BOUNDS, "left").drop(*CELL_BOUNDS)
+    return answered.fillna(0, ["n_cells", "n_classes", "top_cells"])
 
 
 def _with_cell_bounds(extents: DataFrame, grid: Grid) -> DataFrame:
-    """The cell that holds a border is in or out by its own centre, exactly as that is computed."""
-    size = double(grid.cell_size)
-
-    def bound(edge: str, origin: float, outside: str, inward: int) -> str:
-        cell = f"floor(least(greatest(({edge} - {double(origin)}) / {size}, -1e15), 1e15))"
-        return f"{cell} + if({double(origin)} + ({cell} + 0.5D) * {size} {outside} {edge}, {inward}, 0)"
-
-    return extents.selectExpr(
-        "*",
-        f"{bound('xmin', grid.west, '<', 1)} AS cx_min",
-        f"{bound('-ymax', -grid.north, '<', 1)} AS cy_min",
-        f"{bound('xmax', grid.west, '>', -1)} AS cx_max",
-        f"{bound('-ymin', -grid.north, '>', -1)} AS cy_max",
+    """Start from the cells that hold the borders, and leave out those whose centre is outside."""
+    holding = {
+        "cx_min": column_at("xmin", grid),
+        "cy_min": row_at("ymax", grid),
+        "cx_max": column_at("xmax", grid),
+        "cy_max": row_at("ymin", grid),
+    }
+    # An extent may be any finite size, but later arithmetic must stay within a BIGINT.
+    tamed = (f"least(greatest({cell}, -{2**50}), {2**50}) AS {n}" for n, cell in holding.items())
+    west, north, size = double(grid.west), double(grid.north), double(grid.cell_size)
+    return extents.selectExpr("*", *tamed).selectExpr(
+        *extents.columns,
+        f"cx_min + int({west} + (cx_min + 0.5D) * {size} < xmin) AS cx_min",
+        f"cy_min + int({north} - (cy_min + 0.5D) * {size} > ymax) AS cy_min",
+        f"cx_max - int({west} + (cx_max + 0.5D) * {size} > xmax) AS cx_max",
+        f"cy_max - int({north} - (cy_max + 0.5D) * {size} < ymin) AS cy_max",
     )
 
 
+def _snapped(windows: DataFrame, data: Row, side: int) -> DataFrame:
+    """Where a window passes the edge of the `data`, let it end on a multiple of `side` instead.
+
+    All windows around the whole raster then become one, made of a few squares of the top tier.
+    """
+    snapped = {}
+    for name in ("cx_min", "cy_min"):
+        snapped[name] = f"if({name} <= {data[name]}, {data[name] // side * side}, {name})"
+    for name in ("cx_max", "cy_max"):
+        snapped[name] = f"if({name} >= {data[name]}, {(data[name] // side + 1) * side - 1}, {name})"
+    return windows.withColumns({name: F.expr(bound) for name, bound in snapped.items()})
+
+
 def _tiers(raster: DataFrame, top: int) -> DataFrame:
-    """Tier 0 keeps the masks of the patches; higher tiers hold a cell_count per square and class."""
-    finest = raster.withColumn("tier", F.lit(0))
-    raised = raster.selectExpr("*", f"explode(sequence(1, {max(top, 1)})) AS tier").withColumns(
-        {name: F.expr(f"{name} >> 2 * tier") for name in PATCH}
-    )
-    return finest.unionByName(
-        patches.class_counts(raised, "tier", *PATCH), allowMissingColumns=True
+    """Tier 0 keeps the masks; the tiers above hold a cell_count per square (px, py) and class."""
+    raised = raster.withColumn("tier", each(1, top)).selectExpr(
+        "tier", "px >> (2 * tier) AS px", "py >> (2 * tier) AS py", "class_code", "mask"
     )
+    summed = patches.class_counts(raised, "tier", *PATCH)
+    return raster.withColumn("tier", F.lit(0)).unionByName(summed, allowMissingColumns=True)
 
 
 def _squares_of(windows: DataFrame, top: int) -> DataFrame:
-    """On each tier, the squares inside a window, less the *core* that the next tier covers."""
+    """On each tier, the squares inside a window, less the *core* that the next tier covers.
+
+    Tier 0 also takes the patches that the window covers only in part.
+    """
     limits = []
     for axis in "xy":
         first, end = f"c{axis}_min", f"(c{axis}_max + 1)"
         limits += [
-            f"if(tier = 0, {first} >> 3, -(-{first} >> 2 * tier + 3)) AS {axis}_first",
-            f"if(tier = 0, -(-{end} >> 3), {end} >> 2 * tier + 3) AS {axis}_end",
-            f"-(-{first} >> 2 * tier + 5) * 4 AS {axis}_core_first",
-            f"({end} >> 2 * tier + 5) * 4 AS {axis}_core_end",
+            f"if(tier = 0, floor({first} / side), ceil({first} / side)) AS {axis}_first",
+            f"if(tier = 0, ceil({end} / side), floor({end} / side)) AS {axis}_end",
+            f"ceil({first} / side / 4) * 4 AS {axis}_core_first",
+            f"floor({end} / side / 4) * 4 AS {axis}_core_end",
         ]
-    in_core = f"tier < {top} AND py >= y_core_first AND py < y_core_end"
+    crosses_core = f"tier < {top} AND py >= y_core_first AND py < y_core_end"
+    core_width = "greatest(x_core_end - x_core_first, 0)"
     return (
-        windows.selectExpr("*", f"explode(sequence(0, {top})) AS tier")
+        windows.where("cx_min <= cx_max AND cy_min <= cy_max")
+        .withColumn("tier", each(0, top))
+        .withColumn("side", F.expr("shiftleft(8L, 2 * tier)"))
         .selectExpr("*", *limits)
-        .where("y_first < y_end")
-        .selectExpr("*", "explode(sequence(y_first, y_end - 1)) AS py")
-        .selectExpr("*", f"if({in_core}, greatest(x_core_end - x_core_first, 0), 0) AS skipped")
-        .where("x_first < x_end - skipped")
-        .selectExpr("*", "explode(sequence(x_first, x_end - skipped - 1)) AS x")
+        .withColumn("py", each("y_first", "y_end - 1"))
+        .withColumn("skipped", F.expr(f"if({crosses_core}, {core_width}, 0)"))
+        .withColumn("x", each("x_first", "x_end - skipped - 1"))
         .selectExpr(*CELL_BOUNDS, "tier", "if(x < x_core_first, x, x + skipped) AS px", "py")
     )

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landloom import runtime
-from landloom.functions import geometry
+from landloom.functions import aggregates, geometry
 from landloom.functions.geometry import BOX
 from landloom.model import DEFAULT_SRID, Extent, ExtentLike
 from landloom.operators import layer
-from landloom.sources import feature_json, shapefiles, store
+from landloom.sources import feature_json, folders, shapefiles, store
 from landloom.sources.store import Store
 
 
@@ -20,20 +20,14 @@ def ingest_features(lines: DataFrame, folder: str, field: str = "DLBM") -> Store
     `features` holds the usable ones with geometry and box. `quarantine` holds the others with their
     raw text and whatever could be read from it.
     """
-    parsed = feature_json.parse_features(
-        lines.select("line_id", "body").dropDuplicates(["line_id"]), field
-    )
-    parsed = runtime.checkpoint(
-        layer.with_box(parsed).withColumn("body", F.expr("if(status = 'ok', NULL, body)"))
-    )
+    distinct = lines.select("line_id", "body").dropDuplicates(["line_id"])
+    parsed = layer.with_box(feature_json.parse_features(distinct, field))
+    parsed = runtime.checkpoint(parsed.withColumn("body", F.expr("if(status = 'ok', NULL, body)")))
+
     common = ["line_id", "status", "object_id", "label", "n_vertices", *BOX]
-    return store.save(
-        folder,
-        features=parsed.where("status = 'ok'").select(
-            *common, geometry.as_geometry().alias("geom")
-        ),
-        quarantine=parsed.where("status != 'ok'").select(*common, "body"),
-    )
+    features = parsed.where("status = 'ok'").select(*common, geometry.as_geometry().alias("geom"))
+    quarantine = parsed.where("status != 'ok'").select(*common, "body")
+    return store.save(folder, features=features, quarantine=quarantine)
 
 
 def export_layer(
@@ -56,7 +50,7 @@ def export_layer(
     """
     extent = Extent.of(extent)
     chosen = layer.select_fields(layer.require_srid(source, srid), field)
-    rows = layer.with_rings(layer.with_label(chosen, field))
+    rows = layer.with_rings(layer.with_label(chosen.withColumnRenamed(field, "code"), "code"))
     if extent:
         rows = rows.withColumns(geometry.box()).where(
             F.isnull("rings") | geometry.box_meets(extent)
@@ -64,7 +58,7 @@ def export_layer(
     rows = rows.selectExpr("*", f"{layer.REJECTION} AS reason", "'source_' || source_id AS stem")
 
     # A first pass keeps only the rejected rows and the sizes, so the layer is never copied.
-    rejected = F.struct("feature_id", "source_id", field, "geom", "label", "reason")
+    rejected = F.struct("feature_id", "source_id", "code", "geom", "label", "reason")
     ledger = runtime.checkpoint(
         rows.select(
             "stem",
@@ -73,35 +67,36 @@ def export_layer(
         )
     )
     quarantine = ledger.where("rejected IS NOT NULL").select("rejected.*")
-    if strict and (bad := quarantine.where("label IS NULL").select("feature_id", field).first()):
-        raise ValueError(f"feature {bad[0]} has the class code {bad[1]!r}, which is no label")
+    if strict and (bad := quarantine.where("label IS NULL").drop("geom").first()):
+        raise ValueError(f"feature {bad.feature_id} has the class code {bad.code!r}, not a label")
 
     sizes = ledger.where("rejected IS NULL").groupBy("stem").agg(F.sum("bytes").alias("bytes"))
     written = shapefiles.write_shards(
         rows.where("reason IS NULL"), folder, sizes, field.upper(), srid, volume_bytes
     )
-    files = written.selectExpr(
-        "bigint(substring_index(stem, '_', -1)) AS source_id", "* EXCEPT (stem)"
-    )
-    return store.save(f"{folder}/report", files=files, quarantine=quarantine)
+    source_of_stem = "bigint(substring_index(stem, '_', -1)) AS source_id"
+    files = written.selectExpr(source_of_stem, "* EXCEPT (stem)")
+    return folders.publish_report(folder, files, quarantine=quarantine)
 
 
 def exported_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shards of the last finished export to `folder`: source_id, path, shp and dbf."""
-    names = Store(spark, f"{folder}/report").read("files").select("source_id", "path")
+    names = folders.report_of(spark, folder).read("files").select("source_id", "path")
     return shapefiles.load_shards(names, folder)
 
 
 def export_totals(report: Store, key: str) -> DataFrame:
     """What an export wrote and rejected for each value of `key`."""
-    both = report.read("files").unionByName(
-        report.read("quarantine").select(key, "reason"), allowMissingColumns=True
-    )
-    return both.groupBy(key).agg(
-        *(
-            F.expr(f"nvl(sum({name}), 0L) AS {name}")
-            for name in ("n_records", "n_parts", "n_vertices", "label_sum")
-        ),
-        F.expr("count(reason) AS n_rejected"),
-        F.expr("min_by(path, volume) AS file_name"),
+    written = ["n_records", "n_parts", "n_vertices", "label_sum"]
+    rejects = report.read("quarantine").select(key, "reason")
+    return (
+        report.read("files")
+        .unionByName(rejects, allowMissingColumns=True)
+        .fillna(0, written)
+        .groupBy(key)
+        .agg(
+            *aggregates.sums(*written),
+            F.expr("count(reason) AS n_rejected"),
+            F.expr("min_by(path, volume) AS file_name"),
+        )
     )

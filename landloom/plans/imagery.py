@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,31 +13,56 @@ from landloom import runtime
 from landloom.functions import masks
 from landloom.functions.geometry import BOX
 from landloom.functions.literals import double
+from landloom.functions.masks import PATCH
 from landloom.model import TOP_LEVEL, ExtentLike, Grid
 from landloom.operators import layer, mosaic, patches, pyramids, rasterize, summaries
+from landloom.operators.joins import salted_join
 from landloom.plans import export, stages
 from landloom.sources import files, folders, images, shapefiles, store
 from landloom.sources.folders import Folder
-from landloom.sources.store import Store
+from landloom.sources.store import Edition, Store
 
 # The tags under which an image service is listed.
 SERVICE_TAGS = "lands,image service"
 
 
-def register_images(image_files: DataFrame, srid: int) -> DataFrame:
-    """Describe each image and give it a status: 'unreadable', 'other_srid', 'duplicate' or 'added'.
+@dataclass(frozen=True)
+class Intake:
+    """A folder of images, sorted into the `catalog` of those to add and the `refused` ones.
 
-    Of images with identical bytes, the one with the highest `priority` is added.
+    `added` has the path, priority and content of the former.
     """
-    digested = image_files.selectExpr(
-        "path", "priority", "content", "unhex(sha2(content, 256)) AS digest"
-    )
+
+    catalog: DataFrame
+    refused: DataFrame
+    added: DataFrame
+
+
+def take_in(spark: SparkSession, image_folder: Folder, srid: int) -> Intake:
+    """Give each image a status: 'unreadable', 'other_srid', 'duplicate' or 'added'.
+
+    Images rank by their `priority`, if a table of files has that column, or else by their path.
+    Of those with identical bytes, the highest is added.
+    """
+    found = images.find_images(spark, image_folder)
+    priority = "priority" if "priority" in found.columns else "path AS priority"
+    found = found.selectExpr("path", priority, "content")
+
+    digested = found.withColumn("digest", F.unhex(F.sha2("content", 256)))
     described = runtime.checkpoint(images.describe(digested))
     highest = described.groupBy("digest").agg(F.max("priority").alias("highest"))
-    status = f"""CASE WHEN problem IS NOT NULL THEN 'unreadable' WHEN srid != {srid} THEN 'other_srid'
-                      WHEN priority < highest THEN 'duplicate' ELSE 'added' END AS status"""
-    return runtime.checkpoint(
-        described.join(highest, "digest").selectExpr("* EXCEPT (digest, highest)", status)
+    status = F.expr(f"""CASE WHEN problem IS NOT NULL THEN 'unreadable'
+                             WHEN srid != {srid} THEN 'other_srid'
+                             WHEN priority < highest THEN 'duplicate' ELSE 'added' END""")
+    register = salted_join(described, highest, ["digest"]).withColumn("status", status)
+    register = runtime.checkpoint(register.drop("digest", "highest"))
+
+    refused = register.where("status != 'added'")
+    unwanted = runtime.sized_for_join(refused.select("path"), refused.count())
+    return Intake(
+        catalog=register.where("status = 'added'").drop("problem"),
+        refused=refused.selectExpr("path", "status", "nvl(problem, status) AS reason"),
+        added=found.join(unwanted, "path", "left_anti"),
     )
 
 
@@ -45,56 +72,37 @@ def create_mosaic(
     output_folder: str,
     name: str,
     grid: Grid = Grid(),
-    top_level: int = TOP_LEVEL
+    top_level: int = TOP_LEVEL,
 ) -> Store:
-    """Load the images of a folder into the mosaic `name`, in the grid's SRID, replacing an older one.
+    """Load a folder's images into the mosaic `name`, in the grid's SRID, replacing an older one.
 
     Its tables are the `catalog` of added images with their statistics, the `refused` images,
     `cell_sizes`, the `boundary`, each image's `pyramids` in its own pixels, and on the grid the
     merged `raster`, its `overviews` and its estimated `statistics`.
     """
-    register, added = _admit(spark, image_folder, grid)
-    own, placed = runtime.together(
-        spark,
-        lambda: runtime.checkpoint(images.read_patches(added.select("path", "content"))),
-        lambda: runtime.checkpoint(images.read_patches(added.select("priority", "content"), grid)),
-    )
-    entries = register.where("status = 'added'").drop("problem")
+    intake = take_in(spark, image_folder, grid.srid)
     with store.replace(spark, f"{output_folder}/{name}") as edition:
-        edition.write(
-            raster=patches.by_class(patches.keep_top(placed, "priority")),
-            catalog=entries.join(
-                summaries.value_statistics(own, "path"), "path", "left"
-            ).fillna(0, "n_cells"),
-            refused=_refused(register),
-            cell_sizes=mosaic.cell_size_ranges(entries, top_level),
-            boundary=mosaic.boundary(patches.footprints(placed, "priority")),
-            pyramids=pyramids.coarser_patches(own, "path", top_level=top_level),
-        )
-        raster = edition.read("raster")
-        edition.write(
-            overviews=pyramids.coarser_patches(raster, top_level=top_level),
-            statistics=summaries.value_statistics(summaries.lattice_patches(raster)),
-        )
         edition.notes["grid"] = vars(grid)
+        runtime.together(
+            spark,
+            partial(_write_per_image_tables, edition, intake, top_level),
+            partial(_write_merged_tables, edition, intake, grid, top_level),
+        )
     return edition
 
 
 def merge_images(
     spark: SparkSession, image_folder: Folder, output_folder: str, name: str, grid: Grid = Grid()
 ) -> Store:
-    """Merge the usable images of a folder onto the grid, the greatest path on top, and publish that.
+    """Merge a folder's usable images onto the grid, the greatest path on top, and publish that.
 
     Besides what `publish_image` writes, the result has the mosaic's `catalog` and `refused` images.
     """
-    register, added = _admit(spark, image_folder, grid)
-    merged = patches.keep_top(
-        images.read_patches(added.select("priority", "content"), grid), "priority"
-    )
-    raster = runtime.checkpoint(patches.by_class(merged))
-    catalog = register.where("status = 'added'").drop("problem")
+    intake = take_in(spark, image_folder, grid.srid)
+    stack = images.read_patches(intake.added.drop("path"), grid)
+    raster = runtime.checkpoint(patches.by_class(patches.keep_top(stack, "priority")))
     return publish_image(
-        raster, output_folder, name, grid, catalog=catalog, refused=_refused(register)
+        raster, output_folder, name, grid, catalog=intake.catalog, refused=intake.refused
     )
 
 
@@ -103,18 +111,12 @@ def publish_image(
 ) -> Store:
     """Publish a stored raster under `name`, in one step, with any further `tables`.
 
-    The folder `image` holds one GeoTIFF per block, `blocks` lists them, and `attribute_table` counts
-    the cells of each class.
+    The folder `image` holds one GeoTIFF per block, `blocks` lists them, and `attribute_table`
+    counts the cells of each class.
     """
-    spark = raster.sparkSession
-    with store.replace(spark, f"{folder}/{name}") as edition:
-        runtime.together(
-            spark,
-            lambda: edition.write(
-                blocks=images.write_blocks(raster, edition.new_folder("image"), name, grid)
-            ),
-            lambda: edition.write(attribute_table=patches.class_counts(raster), **tables),
-        )
+    with store.replace(raster.sparkSession, f"{folder}/{name}") as edition:
+        blocks = images.write_blocks(raster, edition.new_folder("image"), name, grid)
+        edition.write(blocks=blocks, attribute_table=patches.class_counts(raster), **tables)
     return edition
 
 
@@ -127,49 +129,36 @@ def layer_to_image(
     field: str = "dlbm",
     grid: Grid = Grid(),
 ) -> Store:
-    """Take a layer through shapefile shards, a raster per shard and a mosaic to one published image.
+    """Take a layer through shapefiles, a raster per shard and a mosaic to one published image.
 
     Every ring is solid, as in the shards. The highest feature_id wins within a source, and the
     highest source_id between them. A restart resumes after the last finished stage.
     """
     spark = source.sparkSession
+    write_shards = partial(export.export_layer, source, extent=extent, field=field, srid=grid.srid)
     with stages.resumable(source, f"{draft_folder}/{name}", extent, field, grid) as stage:
-        shards = stage(
-            "shards",
-            lambda folder: export.export_layer(source, folder, extent, field, srid=grid.srid),
-        )
-        rasters = stage(
-            "rasters", lambda folder: _rasterize_sources(spark, shards, folder, field.upper(), grid)
-        )
-        listed = Store(spark, f"{rasters}/report").read("images")
-        image_files = folders.fetch(listed.select("path", "priority"), rasters, {"content": "path"})
-        mosaics = stage(
-            "mosaic", lambda folder: create_mosaic(spark, image_files, folder, name, grid)
-        )
-        return publish_image(
-            Store(spark, f"{mosaics}/{name}").read("raster"), publish_folder, name, grid
-        )
+        shards = stage("shards", write_shards)
+        rasters = stage("rasters", partial(_rasterize_sources, spark, shards, field.upper(), grid))
+        listed = folders.report_of(spark, rasters).read("files").select("path", "priority")
+        image_files = folders.fetch(listed, rasters, {"content": "path"})
+        mosaics = stage("mosaic", partial(create_mosaic, spark, image_files, name=name, grid=grid))
+        raster = Store(spark, f"{mosaics}/{name}").read("raster")
+        return publish_image(raster, publish_folder, name, grid)
 
 
 def stage_service(
     raster: DataFrame, draft_folder: str, name: str, grid: Grid = Grid(), top_level: int = TOP_LEVEL
 ) -> Store:
-    """Stage a raster as the draft of an image service, replacing an older draft. Nothing is uploaded.
+    """Stage a raster as the draft of an image service, ready for upload, replacing an older one.
 
     The folder `service` holds the GeoTIFF blocks of every level and `<name>.json`, the definition.
     The table `levels` has each level's pixel size, pixel count and extent.
     """
-    spark = raster.sparkSession
-    levels = runtime.checkpoint(
-        pyramids.all_levels(runtime.checkpoint(patches.by_class(raster)), top_level)
-    )
-    with store.replace(spark, f"{draft_folder}/{name}") as edition:
+    levels = runtime.checkpoint(pyramids.all_levels(raster, top_level))
+    with store.replace(raster.sparkSession, f"{draft_folder}/{name}") as edition:
         folder = edition.new_folder("service")
-        runtime.together(
-            spark,
-            lambda: edition.write(blocks=images.write_blocks(levels, folder, name, grid)),
-            lambda: edition.write(levels=_level_extents(levels, grid)),
-        )
+        blocks = images.write_blocks(levels, folder, name, grid)
+        edition.write(blocks=blocks, levels=_level_extents(levels, grid))
         described = sorted(edition.read("levels").collect())
         definition = {
             "name": name,
@@ -189,49 +178,44 @@ def render_pictures(
 
     The folder `pictures` holds `<level>/<block_x>/<block_y>.png`, and the table `index` lists them.
     """
-    levels = pyramids.all_levels(runtime.checkpoint(patches.by_class(raster)), top_level)
+    coloured = summaries.with_colour(pyramids.all_levels(raster, top_level), legend)
     with store.replace(raster.sparkSession, folder) as edition:
-        edition.write(
-            index=images.write_pictures(
-                summaries.with_colour(levels, legend), edition.new_folder("pictures")
-            )
-        )
+        edition.write(index=images.write_pictures(coloured, edition.new_folder("pictures")))
     return edition
 
 
-def _admit(spark: SparkSession, image_folder: Folder, grid: Grid) -> tuple[DataFrame, DataFrame]:
-    """The register of all images, and the files that it adds. Without a `priority`, paths rank."""
-    found = images.find_images(spark, image_folder)
-    if "priority" not in found.columns:
-        found = found.withColumn("priority", F.col("path"))
-    register = register_images(found, grid.srid)
-    refused = register.where("status != 'added'").select("path")
-    return (
-        register, found.join(runtime.sized_for_join(refused, refused.count()), "path", "left_anti")
+def _write_per_image_tables(edition: Edition, intake: Intake, top_level: int) -> None:
+    pixels = runtime.checkpoint(images.read_patches(intake.added.drop("priority")))
+    statistics = summaries.value_statistics(pixels, "path")
+    edition.write(
+        pyramids=pyramids.coarser_patches(pixels, "path", top_level=top_level),
+        catalog=intake.catalog.join(statistics, "path", "left").fillna(0, "n_cells"),
+        refused=intake.refused,
+        cell_sizes=mosaic.cell_size_ranges(intake.catalog, top_level),
     )
 
 
-def _refused(register: DataFrame) -> DataFrame:
-    return register.where("status != 'added'").selectExpr(
-        "path", "status", "nvl(problem, status) AS reason"
+def _write_merged_tables(edition: Edition, intake: Intake, grid: Grid, top_level: int) -> None:
+    stack = runtime.checkpoint(images.read_patches(intake.added.drop("path"), grid))
+    edition.write(raster=patches.by_class(patches.keep_top(stack, "priority")))
+    raster = edition.read("raster")
+    edition.write(
+        overviews=pyramids.coarser_patches(raster, top_level=top_level),
+        statistics=summaries.value_statistics(summaries.lattice_patches(raster)),
+        boundary=mosaic.boundary(patches.footprints(stack, "priority")),
     )
 
 
 def _rasterize_sources(
-    spark: SparkSession, shard_folder: str, folder: str, field: str, grid: Grid
+    spark: SparkSession, shard_folder: str, field: str, grid: Grid, image_folder: str
 ) -> None:
     """One raster per source of an export. Stored ids keep the order across a source's volumes."""
-    records = shapefiles.read_records(
-        export.exported_shards(spark, shard_folder), field, keep=["source_id"]
-    )
-    burnt = rasterize.burn(
-        layer.valid_features(records, "code"), grid, ["source_id"], "stored_id", solid=True
-    )
-    rasters = runtime.checkpoint(
-        burnt.selectExpr("string(source_id) AS stem", "px", "py", "class_code", "mask")
-    )
-    written = images.write_images(rasters, folder, grid)
-    store.save(f"{folder}/report", images=written.selectExpr("*", "bigint(stem) AS priority"))
+    shards = export.exported_shards(spark, shard_folder)
+    features = layer.valid_features(shapefiles.read_records(shards, field, ["source_id"]), "code")
+    burnt = rasterize.burn(features, grid, per=["source_id"], rank="stored_id", solid=True)
+    rasters = burnt.selectExpr("string(source_id) AS stem", *PATCH, "class_code", "mask")
+    written = images.write_images(runtime.checkpoint(rasters), image_folder, grid)
+    folders.publish_report(image_folder, written.selectExpr("*", "bigint(stem) AS priority"))
 
 
 def _level_extents(levels: DataFrame, grid: Grid) -> DataFrame:

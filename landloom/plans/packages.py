@@ -82,7 +82,7 @@ def shards_to_package(
     shard_folder: Folder,
     output_folder: str,
     scheme: TileScheme = TileScheme(),
-    field: str = "DLBM"
+    field: str = "DLBM",
 ) -> Package:
     """Merge a folder of shapefiles and cut it into one package with a new, unique name.
 
@@ -178,7 +178,7 @@ def package_per_source(
     described = folders.fetch(wanted.drop("is_present"), folder, {"content": "path"}).selectExpr(
         "* EXCEPT (content)",
         "bigint(length(content)) AS size_bytes",
-        f"inline(array(from_json(string(content), '{_TOTALS}')))"
+        f"inline(array(from_json(string(content), '{_TOTALS}')))",
     )
     return write_manifest(spark, described, f"{folder}/manifest")
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landloom import runtime
-from landloom.functions import masks
+from landloom.functions import aggregates
+from landloom.functions.masks import CELL_BOUNDS
 from landloom.model import DEFAULT_SRID, Grid
 from landloom.operators import layer, rasterize, records
 from landloom.sources import folders, images, shapefiles, store
@@ -24,31 +25,31 @@ def declare_srid(
 ) -> Store:
     """Copy the readable shards to `output_folder`, each with a `.prj` file that declares `srid`.
 
-    No coordinate moves. Returns the report, whose table `declared` tells for each shard whether it
+    No coordinate moves. Returns the report, whose table `files` tells for each shard whether it
     had a declaration before, its bounds, and how many records cannot be in degrees.
     """
     text = well_known_text or shapefiles.WELL_KNOWN_TEXT.get(srid)
     if not text:
         raise ValueError(f"pass the well-known text of SRID {srid}")
-    members = ("shp", "dbf", "shx", "cpg")
+    members = ("cpg", "shx", "dbf", "shp")
     shards = shapefiles.find_shards(spark, shard_folder, contents=members)
     readable = runtime.checkpoint(shapefiles.audit(shards, field).where("status = 'ok'"))
 
-    copies = readable.withColumn("prj", F.lit(text.encode())).unpivot(
-        "path", ["prj", *members[::-1]], "kind", "content"
+    # The .shp comes last, so a shard is only found once its companions are there.
+    copies = (
+        readable.withColumn("prj", F.lit(text.encode()))
+        .unpivot("path", ["prj", *members], "kind", "content")
+        .where("content IS NOT NULL")
+        .selectExpr("left(path, length(path) - 3) || kind AS path", "content")
     )
-    named = copies.dropna().selectExpr("left(path, length(path) - 3) || kind AS path", "content")
-    ranges = records.coordinate_ranges(shapefiles.read_records(readable, field))
-    declared = readable.selectExpr("path", f"{srid} AS srid", "has_prj AS had_prj", "n_records")
-    with store.replace(spark, f"{output_folder}/report") as report:
-        runtime.together(
-            spark,
-            lambda: folders.write_files(named, output_folder),
-            lambda: report.write(
-                declared=declared.join(ranges, "path", "left").fillna(0, "n_out_of_range")
-            ),
-        )
-    return report
+    folders.write_files(copies, output_folder)
+
+    declared = (
+        readable.selectExpr("path", f"{srid} AS srid", "has_prj AS had_prj", "n_records")
+        .join(records.coordinate_ranges(shapefiles.read_records(readable, field)), "path", "left")
+        .fillna(0, "n_out_of_range")
+    )
+    return folders.publish_report(output_folder, declared)
 
 
 def burn_shards(shard_records: DataFrame, grid: Grid) -> DataFrame:
@@ -67,35 +68,32 @@ def convert_shards(
     shard_folder: Folder,
     image_folder: str,
     field: str = "DLBM",
-    grid: Grid = Grid()
+    grid: Grid = Grid(),
 ) -> Store:
     """Write each shard as a GeoTIFF of the same stem, on the grid's cell size and in its SRID.
 
     Files appear whole or not at all, and one that is already right is left alone, so a restart
-    completes the folder. Returns the report: `shards`, with the outcome for each; `images`, the
-    files; and `skipped`, the invalid records.
+    completes the folder. Returns the report: `shards`, with the outcome for each; `files`, the
+    images; and `skipped`, the invalid records.
     """
-    shards = runtime.checkpoint(
-        shapefiles.audit(shapefiles.find_shards(spark, shard_folder), field)
-    )
+    found = shapefiles.find_shards(spark, shard_folder)
+    shards = runtime.checkpoint(shapefiles.audit(found, field))
     shard_records = shapefiles.read_records(shards, field)
     written = images.write_images(burn_shards(shard_records, grid), image_folder, grid)
 
-    totals = written.groupBy(F.expr("stem || '.shp' AS path"), F.expr("stem || '.tif' AS raster_name")).agg(
-        *(F.expr(f"sum({name}) AS {name}") for name in ("n_cells", "code_sum")),
-        *masks.outer_bounds(),
+    names = F.expr("stem || '.shp' AS path"), F.expr("stem || '.tif' AS raster_name")
+    totals = written.groupBy(*names).agg(
+        *aggregates.sums("n_cells", "code_sum"), *aggregates.outer_bounds(*CELL_BOUNDS)
     )
     status = """CASE WHEN reason IS NOT NULL THEN 'unreadable'
                      WHEN raster_name IS NULL THEN 'empty' ELSE 'written' END AS status"""
-    outcome = shards.selectExpr(
-        "path", "nullif(status, 'ok') AS reason"
-    ).join(totals, "path", "left")
-    return store.save(
-        f"{image_folder}/report",
-        shards=outcome.selectExpr("path", status, "* EXCEPT (path)"),
-        images=written,
-        skipped=records.invalid_records(shard_records),
+    outcome = (
+        shards.selectExpr("path", "nullif(status, 'ok') AS reason")
+        .join(totals, "path", "left")
+        .selectExpr("path", status, "* EXCEPT (path)")
     )
+    skipped = records.invalid_records(shard_records)
+    return folders.publish_report(image_folder, written, shards=outcome, skipped=skipped)
 
 
 def merge_shards(
@@ -117,7 +115,7 @@ def merge_shards(
 
 
 def write_merged(shards: DataFrame, folder: str, field: str = "DLBM") -> Store:
-    """Store `records`, every record with its label and geometry as it is, and the shards' `audit`."""
+    """Store `records`, each with its label and unrepaired geometry, and the shards' `audit`."""
     return store.save(
         folder,
         records=layer.with_label(shapefiles.read_records(shards, field), "code"),
@@ -129,7 +127,5 @@ def drop_retried_records(
     spark: SparkSession, shard_folder: Folder, output_folder: str, field: str = "DLBM"
 ) -> Store:
     """Store `records`, the valid records of a folder without the copies that retried tasks left."""
-    shard_records = runtime.checkpoint(
-        shapefiles.read_records(shapefiles.find_shards(spark, shard_folder), field)
-    )
-    return store.save(output_folder, records=records.drop_copies(shard_records))
+    found = shapefiles.read_records(shapefiles.find_shards(spark, shard_folder), field)
+    return store.save(output_folder, records=records.drop_copies(found))

@@ -57,8 +57,8 @@ def valid(rows: DataFrame) -> DataFrame:
 def write_layer(edition: Edition, source: DataFrame, field: str, grid: Grid) -> None:
     """Add the table `layer` to an edition.
 
-    Buckets use Spark's own hash and are a multiple of the shuffle width, so the shuffle that removes
-    copies has already brought each bucket's rows together.
+    Buckets use Spark's own hash and are a multiple of the shuffle width, so the shuffle that
+    removes copies has already brought each bucket's rows together.
     """
     width = runtime.task_count(edition.spark)
     n_buckets = width * (source.count() // (width * BUCKET_ROWS) + 1)
@@ -70,7 +70,7 @@ def write_layer(edition: Edition, source: DataFrame, field: str, grid: Grid) ->
 def merge_edits(edition: Edition, changes: DataFrame) -> Edited:
     """Merge edits into the table `layer` of an edition."""
     latest = runtime.checkpoint(_measured(edits.last_edits(changes), edition))
-    touched = dict(latest.groupBy(_bucket(edition)).count().collect())
+    touched = store.rows_per_part(latest, _bucket(edition))
     ids = runtime.sized_for_join(latest.select("feature_id"), sum(touched.values()))
 
     old = edition.read("layer", touched)
@@ -81,7 +81,7 @@ def merge_edits(edition: Edition, changes: DataFrame) -> Edited:
 
 
 def _bucket(stored: Store) -> Column:
-    return F.expr(f"string(pmod(hash(bigint(feature_id)), {stored.notes['buckets']}))")
+    return F.expr(f"pmod(hash(bigint(feature_id)), {stored.notes['buckets']})")
 
 
 def _measured(rows: DataFrame, stored: Store) -> DataFrame:

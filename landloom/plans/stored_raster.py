@@ -7,15 +7,15 @@ that it touches, and moves the `attribute_table` by the difference.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landloom import runtime
-from landloom.functions import masks
-from landloom.functions.literals import double
-from landloom.functions.masks import BLOCK, BLOCK_CELLS, BLOCK_PATCHES
+from landloom.functions import grids, masks
+from landloom.functions.masks import BLOCK, BLOCK_LEVEL, BLOCK_PATCHES
 from landloom.model import Grid
 from landloom.operators import layer, mosaic, patches, pyramids, rasterize
 from landloom.plans import stored_layer
@@ -27,7 +27,7 @@ from landloom.sources.store import Edition, InParts, Store
 class Rewritten:
     """The sectors that an update rewrote, with their patches as they were and as they are."""
 
-    sectors: list[str]
+    sectors: Collection[str]
     before: DataFrame
     after: DataFrame
 
@@ -39,7 +39,7 @@ def sector(px: str = "px", py: str = "py") -> Column:
 
 def sector_of_block() -> Column:
     """The name of the sector that holds a block."""
-    return sector(*(f"{name} * {BLOCK_PATCHES}" for name in BLOCK))
+    return sector(f"block_x * {BLOCK_PATCHES}", f"block_y * {BLOCK_PATCHES}")
 
 
 def create_from_layer(
@@ -64,28 +64,17 @@ def refresh(changes: DataFrame, folder: str) -> DataFrame:
     """
     with store.update(changes.sparkSession, folder) as edition:
         edited = stored_layer.merge_edits(edition, changes)
-        grid, block = Grid(**edition.notes["grid"]), list(BLOCK)
+        grid = Grid(**edition.notes["grid"])
         versions = stored_layer.valid(edited.before.unionByName(edited.after))
-        dirty = runtime.checkpoint(_with_blocks(versions, grid).select(block).distinct())
-        sectors = dict(dirty.groupBy(sector_of_block()).count().collect())
+        dirty = runtime.checkpoint(_with_blocks(versions, grid).select(*BLOCK).distinct())
+        sectors = store.rows_per_part(dirty, sector_of_block())
         dirty = runtime.sized_for_join(dirty, sum(sectors.values()))
 
-        def by_block(raster: DataFrame, how: str) -> DataFrame:
-            return raster.withColumns(masks.block_of_patch()).join(dirty, block, how).drop(*block)
-
-        nearby = _with_blocks(stored_layer.valid(edition.read("layer")), grid).join(
-            dirty, block, "left_semi"
-        )
-        features = layer.sound_features(
-            layer.without_copies(nearby.select("feature_id", "label", "geom"))
-        )
-        redrawn = runtime.checkpoint(
-            by_block(patches.by_class(rasterize.burn(features, grid)), "left_semi")
-        )
+        redrawn = runtime.checkpoint(_drawn_in(dirty, edition.read("layer"), grid))
         old = edition.read("raster", sectors)
-        outdated = by_block(old, "left_semi")
+        outdated, kept = (_by_block(old, dirty, how) for how in ("left_semi", "left_anti"))
         edition.write(
-            raster=InParts(by_block(old, "left_anti").unionByName(redrawn), sector(), sectors),
+            raster=InParts(kept.unionByName(redrawn), sector(), replacing=sectors),
             attribute_table=_recounted(edition, outdated, redrawn),
         )
     return patches.changes(outdated, redrawn)
@@ -128,20 +117,29 @@ def append_rasters(loads: DataFrame, cells: DataFrame, folder: str, grid: Grid =
 
 def merge_stack(edition: Edition, stack: DataFrame) -> Rewritten:
     """Merge stored patches with a raster_id into the table `raster`; the highest id wins a cell."""
-    sectors = store.part_names(stack, sector())
+    sectors = store.rows_per_part(stack, sector())
     before = edition.read_or_empty("raster", stack, sectors)
     merged = patches.keep_top(before.unionByName(stack), "raster_id")
-    edition.write(raster=InParts(merged, sector(), sectors))
+    edition.write(raster=InParts(merged, sector(), replacing=sectors))
     return Rewritten(sectors, before, edition.read("raster", sectors))
 
 
+def _drawn_in(blocks: DataFrame, stored_rows: DataFrame, grid: Grid) -> DataFrame:
+    """The layer's raster inside some blocks, from only the features whose box reaches them."""
+    placed = _with_blocks(stored_layer.valid(stored_rows), grid)
+    nearby = placed.join(blocks, list(BLOCK), "left_semi").select("feature_id", "label", "geom")
+    burnt = rasterize.burn(layer.sound_features(layer.without_copies(nearby)), grid)
+    return _by_block(patches.by_class(burnt), blocks, "left_semi")
+
+
+def _by_block(raster: DataFrame, blocks: DataFrame, how: str) -> DataFrame:
+    return raster.withColumns(masks.block_of_patch()).join(blocks, list(BLOCK), how).drop(*BLOCK)
+
+
 def _with_blocks(boxes: DataFrame, grid: Grid) -> DataFrame:
-    side, west, north = double(grid.cell_size * BLOCK_CELLS), double(grid.west), double(grid.north)
-    return boxes.selectExpr(
-        "*", f"explode(sequence(floor((xmin - {west}) / {side}), floor((xmax - {west}) / {side}))) AS block_x"
-    ).selectExpr(
-        "*", f"explode(sequence(floor(({north} - ymax) / {side}), floor(({north} - ymin) / {side}))) AS block_y"
-    )
+    blocks = grid.coarser(BLOCK_LEVEL)
+    in_columns = boxes.selectExpr("*", f"explode({grids.columns_of_box(blocks)}) AS block_x")
+    return in_columns.selectExpr("*", f"explode({grids.rows_of_box(blocks)}) AS block_y")
 
 
 def _recounted(stored: Store, removed: DataFrame, added: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def refresh(changes: DataFrame, folder: str) -> DataFrame:
         )
         reached = tile_index.reached_tiles(versions, indexed.index, scheme)
         actions = runtime.checkpoint(_actions(edition.read("index"), indexed.index, reached))
-        bundles = dict(actions.groupBy(_bundle()).count().collect())
+        bundles = store.rows_per_part(actions, _bundle())
 
         stale = runtime.sized_for_join(actions.select(tile), sum(bundles.values()))
         kept = edition.read("tiles", bundles).join(stale, tile, "left_anti")

@@ -54,7 +54,7 @@ def write_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_image_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the merged raster and its coarser levels as an image service, and describe each level."""
+    """Stage the merged raster and its coarser levels as an image service; describe the levels."""
     draft = imagery.stage_service(
         merged_raster(spark, data_dir), work_folder(spark, "draft"), "land"
     )

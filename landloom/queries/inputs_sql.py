@@ -62,7 +62,8 @@ def covered(shapes: str, key: str = "feature_id", solid: bool = False) -> str:
     SELECT DISTINCT {key}, cx, cy
     FROM (SELECT *, -180 + (cx + 0.5::DOUBLE) * {CELL} AS x, 90 - (cy + 0.5::DOUBLE) * {CELL} AS y
           FROM (SELECT *, unnest(generate_series(floor((90 - greatest(y1, y2)) / {CELL})::BIGINT,
-                                                 floor((90 - least(y1, y2)) / {CELL})::BIGINT)) AS cy
+                                                 floor((90 - least(y1, y2)) / {CELL})::BIGINT))
+                       AS cy
                 FROM {edges(shapes, key)})
           JOIN (SELECT {key}, unnest(generate_series(floor((xmin + 180) / {CELL})::BIGINT,
                                                      floor((xmax + 180) / {CELL})::BIGINT)) AS cx
@@ -109,7 +110,7 @@ def flattened(cells: str) -> str:
 
 
 def coarsened(cells: str, levels: str, key: str = "") -> str:
-    """A subquery of the commonest code and the n_cells of each coarse cell. `key` ends in a comma."""
+    """A subquery of each coarse cell's commonest code and n_cells. `key` ends in a comma."""
     return f"""(
     SELECT {key} level, cx, cy, first(class_code ORDER BY votes DESC, class_code) AS class_code,
            sum(votes)::BIGINT AS n_cells

@@ -159,7 +159,8 @@ def predict_missing_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = layer.with_label(read_table(spark, data_dir, "parcels")).select(
         "feature_id", "label", *measures
     )
-    role = "CASE WHEN label IS NULL THEN 'unlabelled' WHEN feature_id % 5 = 0 THEN 'holdout' END AS role"
+    role = """CASE WHEN label IS NULL THEN 'unlabelled'
+                   WHEN feature_id % 5 = 0 THEN 'holdout' END AS role"""
     features = layer.without_copies(labelled).selectExpr("feature_id", role, "label", *measures)
     training, others = features.where("role IS NULL"), features.where("role IS NOT NULL")
     return learning.suggest_labels(training, others, measures).drop(*measures)

@@ -44,7 +44,8 @@ each_ring AS (
     SELECT feature_id, ring_no, stood_at, len(r)::INT AS n_vertices, {RING_AREA} AS signed_area,
            r[1][1] AS x, r[1][2] AS y
     FROM (SELECT feature_id, unnest(rings) AS r, generate_subscripts(rings, 1) AS ring_no,
-                 unnest([i FOR i IN range(len(stored)) IF len(list_distinct(stored[i + 1])) >= 3])::INT AS stood_at
+                 unnest([i FOR i IN range(len(stored))
+                         IF len(list_distinct(stored[i + 1])) >= 3])::INT AS stood_at
           FROM shapes WHERE rings IS NOT NULL)),
 holders AS (
     SELECT h.feature_id, h.stood_at, s.stood_at AS shell, -s.signed_area AS size
@@ -67,13 +68,15 @@ as_stored AS (SELECT feature_id, unnest(stored) AS r FROM shapes WHERE rings IS
 found(feature_id, problem) AS (
     SELECT feature_id, 'repeated_row' FROM parcels GROUP BY 1 HAVING count(*) > 1
     UNION SELECT feature_id, 'no_label' FROM shapes WHERE label IS NULL
-    UNION SELECT feature_id, 'unknown_class' FROM shapes ANTI JOIN land_classes ON label = class_code
-          WHERE label IS NOT NULL
+    UNION SELECT feature_id, 'unknown_class' FROM shapes
+          ANTI JOIN land_classes ON label = class_code WHERE label IS NOT NULL
     UNION SELECT feature_id, 'unsound' FROM shapes WHERE rings IS NULL
     UNION SELECT feature_id, 'short_ring' FROM as_stored WHERE len(list_distinct(r)) < 3
-    UNION SELECT feature_id, 'open_ring' FROM as_stored WHERE len(list_distinct(r)) >= 3 AND r[1] != r[-1]
+    UNION SELECT feature_id, 'open_ring' FROM as_stored
+          WHERE len(list_distinct(r)) >= 3 AND r[1] != r[-1]
     UNION SELECT feature_id, 'repeated_point' FROM sides WHERE x1 = x2 AND y1 = y2
-    UNION SELECT feature_id, 'no_shell' FROM shapes WHERE list_min([{RING_AREA} FOR r IN rings]) >= 0
+    UNION SELECT feature_id, 'no_shell' FROM shapes
+          WHERE list_min([{RING_AREA} FOR r IN rings]) >= 0
     UNION SELECT feature_id, 'self_crossing' FROM sides a JOIN sides b USING (feature_id, ring_no)
           WHERE {_SIDE.format("a", "b", 1)} * {_SIDE.format("a", "b", 2)} < 0
             AND {_SIDE.format("b", "a", 1)} * {_SIDE.format("b", "a", 2)} < 0)
@@ -93,7 +96,8 @@ RESHARD_BY_LOCATION = f"""
 WITH {FEATURES},
 keyed AS (
     SELECT feature_id,
-           array_to_string([((tx >> b) & 1) + 2 * ((ty >> b) & 1) FOR b IN range(18, -1, -1)], '') AS quadkey
+           array_to_string([((tx >> b) & 1) + 2 * ((ty >> b) & 1)
+                            FOR b IN range(18, -1, -1)], '') AS quadkey
     FROM (SELECT feature_id, floor(((xmin + xmax) / 2 + 180) / (360 / pow(2, 19)))::BIGINT AS tx,
                  floor((90 - (ymin + ymax) / 2) / (360 / pow(2, 19)))::BIGINT AS ty
           FROM features))

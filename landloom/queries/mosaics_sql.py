@@ -11,7 +11,8 @@ from landloom.queries.inputs_sql import (
 )
 
 _IS_EARLIER = "loaded_at < TIMESTAMP '2024-03-15 00:00:00'"
-_STATISTICS = """count(class_code) AS n_cells, min(class_code) AS min_code, max(class_code) AS max_code,
+_STATISTICS = """count(class_code) AS n_cells,
+       min(class_code) AS min_code, max(class_code) AS max_code,
        avg(class_code) AS mean_code, stddev_pop(class_code) AS stddev_code"""
 _FOOTPRINTS = f"""footprints AS (
     SELECT raster_id, count(*) AS n, min(cx) AS cx_min, min(cy) AS cy_min,
@@ -79,7 +80,8 @@ ESTIMATE_STATISTICS = (
 
 ATTRIBUTE_TABLE = f"""
 WITH {MOSAIC}
-SELECT class_code, count(*) AS cell_count, count(*) / sum(count(*)) OVER () AS share, class_name, colour
+SELECT class_code, count(*) AS cell_count, count(*) / sum(count(*)) OVER () AS share,
+       class_name, colour
 FROM mosaic LEFT JOIN land_classes USING (class_code) GROUP BY class_code, class_name, colour"""
 
 DISTRICT_CLASS_COUNTS = f"""
@@ -93,8 +95,8 @@ CLASS_GROUP_HECTARES = f"""
 WITH {MOSAIC}
 SELECT coalesce(class_group, 'other') AS class_group, count(DISTINCT class_code) AS n_classes,
        count(*) AS cell_count,
-       sum(pow(6371008.8 * radians({CELL}), 2) * cos(radians(90 - (cy + 0.5::DOUBLE) * {CELL})) / 10000)
-           AS hectares
+       sum(pow(6371008.8 * radians({CELL}), 2)
+           * cos(radians(90 - (cy + 0.5::DOUBLE) * {CELL})) / 10000) AS hectares
 FROM mosaic LEFT JOIN land_classes USING (class_code) GROUP BY 1"""
 
 _FILL_PASS = """

@@ -55,7 +55,8 @@ WHERE open_code IS DISTINCT FROM filled_code GROUP BY ALL"""
 
 OVERLAPPING_FEATURES = f"""
 WITH {FEATURES}, {_COVERED},
-claims AS (SELECT feature_id, label, source_id, cx, cy FROM covered JOIN features USING (feature_id))
+claims AS (SELECT feature_id, label, source_id, cx, cy
+           FROM covered JOIN features USING (feature_id))
 SELECT a.feature_id AS feature_a, b.feature_id AS feature_b, count(*) AS n_cells,
        a.label = b.label AS same_label, a.source_id = b.source_id AS same_source
 FROM claims a JOIN claims b USING (cx, cy) WHERE a.feature_id < b.feature_id GROUP BY ALL"""

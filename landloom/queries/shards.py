@@ -19,7 +19,7 @@ def audit_shard_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_shapefiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of every readable shard, with its size and box. The other shards are reported."""
+    """The records of the readable shards, with size and box. The other shards are reported."""
     found = checkpoint(
         shapefiles.audit(shapefiles.find_shards(spark, read_table(spark, data_dir, "shard_files")))
     )
@@ -40,7 +40,7 @@ def read_shapefiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def define_crs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare the coordinate system of every shard, and count the records that cannot be in it."""
     files = read_table(spark, data_dir, "shard_files")
-    return shards.declare_srid(spark, files, work_folder(spark, "declared")).read("declared")
+    return shards.declare_srid(spark, files, work_folder(spark, "declared")).read("files")
 
 
 def merge_features(spark: SparkSession, data_dir: str) -> DataFrame:

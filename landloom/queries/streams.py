@@ -21,7 +21,7 @@ def stream_feature_export(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_rejected",
         "n_parts",
         "n_vertices",
-        "label_sum"
+        "label_sum",
     )
 
 

@@ -15,7 +15,8 @@ SELECT z, tx, ty,
             WHEN is_reached THEN 'rewrite' END AS action,
        a.weight AS old_weight, b.weight AS new_weight
 FROM {index("features")} a FULL JOIN {index("edited")} b USING (z, tx, ty)
-LEFT JOIN (SELECT DISTINCT z, tx, ty, true AS is_reached FROM {reached("versions")}) USING (z, tx, ty)
+LEFT JOIN (SELECT DISTINCT z, tx, ty, true AS is_reached FROM {reached("versions")})
+USING (z, tx, ty)
 WHERE action IS NOT NULL"""
 
 PACKAGE_MANIFEST = (

@@ -28,5 +28,5 @@ def resolve_request_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def identify_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature and the raster class under each clicked point."""
-    asked, cells = (read_table(spark, data_dir, name) for name in ("map_requests", "raster_cells"))
-    return requests.identify(asked, parcel_features(spark, data_dir), cells, GRID)
+    asked, raster = read_table(spark, data_dir, "map_requests"), merged_raster(spark, data_dir)
+    return requests.identify(asked, parcel_features(spark, data_dir), raster, GRID)

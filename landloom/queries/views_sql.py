@@ -31,7 +31,8 @@ FROM requests LEFT JOIN counts USING (request_id) WHERE extent_kind = 'proper' G
 RESOLVE_REQUEST_TILES = f"""
 WITH {FEATURES}, {_REQUESTS},
 asked AS (
-    SELECT *, least(greatest(floor(log2(295828763.795777 / map_scale) + 0.5), 0), 19)::INT AS wanted_z
+    SELECT *, least(greatest(floor(log2(295828763.795777 / map_scale) + 0.5), 0), 19)::INT
+              AS wanted_z
     FROM requests WHERE extent_kind = 'proper' AND isfinite(map_scale) AND map_scale > 0)
 SELECT request_id, wanted_z, z, tx, ty
 FROM asked LEFT JOIN {index("features")}

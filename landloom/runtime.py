@@ -45,7 +45,8 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """Tasks for a compute-heavy stage: the configured shuffle width, and at least one per core."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    configured = adaptive or spark.conf.get("spark.sql.shuffle.partitions", None)
     return max(int(configured or 0), spark.sparkContext.defaultParallelism)
 
 
@@ -59,7 +60,7 @@ def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
 
 
 def widened(scan: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores. A larger one stays as it is."""
+    """Spread a scan, but only if it has fewer splits than the cluster has cores."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return spread(scan, *keys) if scan.rdd.getNumPartitions() < cores else scan
 
@@ -81,7 +82,7 @@ def lookup_side(frame: DataFrame) -> DataFrame:
 
 
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side and return their results. Any failure is raised."""
+    """Run independent Spark actions side by side. Return their results, or raise a failure."""
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -1,4 +1,7 @@
-"""Features as JSON text: {"attributes": {"OBJECTID": 7, "DLBM": "011"}, "geometry": {"rings": []}}."""
+"""Features as JSON text, one per line.
+
+{"attributes": {"OBJECTID": 7, "DLBM": "011"}, "geometry": {"rings": [[[x, y], ...], ...]}}
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

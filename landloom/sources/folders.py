@@ -13,10 +13,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from landloom import batches, runtime
-from landloom.sources import files
+from landloom.sources import files, store
+from landloom.sources.store import Store
 
 # The path of a folder, or a table with one row per file and its `path` relative to that folder.
 Folder = str | DataFrame
@@ -38,6 +38,34 @@ def list_folder(spark: SparkSession, folder: str, recursive: bool = False) -> Da
         prefixes = runtime.spread(below, "prefix")
 
 
+def current_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files directly in a folder, without those that its report calls leftovers."""
+    listing, report = list_folder(spark, folder), report_of(spark, folder)
+    if "leftovers" not in report:
+        return listing
+    return listing.join(report.read("leftovers"), "path", "left_anti")
+
+
+def report_of(spark: SparkSession, folder: str) -> Store:
+    """The tables of the last finished job that wrote its files directly into `folder`."""
+    return Store(spark, f"{folder}/report")
+
+
+def publish_report(folder: str, written: DataFrame, **tables: DataFrame) -> Store:
+    """Publish the table `files`, with the `path` of each file written, and any other `tables`.
+
+    Files of earlier runs that this run did not write again are never deleted. They are listed in
+    the table `leftovers`, and the readers of this library pass over them.
+    """
+    previous, paths = report_of(written.sparkSession, folder), written.select("path")
+    if "files" in previous:
+        earlier = previous.read_or_empty("leftovers", paths).union(
+            previous.read("files").select("path")
+        )
+        tables["leftovers"] = earlier.join(paths, "path", "left_anti")
+    return store.save(previous.folder, files=written, **tables)
+
+
 def fetch(paths: DataFrame, folder: str, contents: dict[str, str]) -> DataFrame:
     """Read files on the executors. `contents` maps each new binary column to its path column.
 
@@ -73,4 +101,5 @@ def _list(prefixes: pa.Array, root: str) -> Iterator[tuple]:
 
 def _fetch(*columns: pa.Array, root: str) -> Iterator[tuple]:
     for row, paths in enumerate(zip(*(column.to_pylist() for column in columns))):
-        yield [row], *([path and files.read_bytes(f"{root}/{path}")] for path in paths)
+        contents = [path and files.read_bytes(f"{root}/{path}") for path in paths]
+        yield batches.one_row(row, *contents)

@@ -16,7 +16,7 @@ from landloom import batches, runtime
 from landloom.formats import geotiff, png
 from landloom.formats.errors import Unreadable
 from landloom.functions import masks
-from landloom.functions.masks import BLOCK, BLOCK_CELLS
+from landloom.functions.masks import BLOCK, BLOCK_CELLS, CELL_BOUNDS
 from landloom.kernels import pixels
 from landloom.model import Grid
 from landloom.sources import files, folders
@@ -32,9 +32,11 @@ _PAINTED = ["px", "py", "mask", "class_code"]
 
 def find_images(spark: SparkSession, folder: folders.Folder) -> DataFrame:
     """The `.tif` files directly in a folder, with their `content`."""
-    listing = folder if isinstance(folder, DataFrame) else folders.list_folder(spark, folder)
-    images = listing.where("endswith(path, '.tif') AND NOT contains(path, '/')")
-    return images if listing is folder else folders.fetch(images, folder, {"content": "path"})
+    is_image = "endswith(path, '.tif') AND NOT contains(path, '/')"
+    if isinstance(folder, DataFrame):
+        return folder.where(is_image)
+    names = folders.current_files(spark, folder).where(is_image)
+    return folders.fetch(names, folder, {"content": "path"})
 
 
 def describe(images: DataFrame) -> DataFrame:
@@ -89,25 +91,21 @@ def write_images(
 
     Returns one row per file: stem, path, n_cells, code_sum and the bounds of its cells.
     """
-    shift = max(math.isqrt(max_cells).bit_length() - 4, 0)
-    sheet = f"shiftleft(py >> {shift}, 32) + (px >> {shift})"
-    oversized = runtime.lookup_side(
-        rasters.groupBy("stem")
-        .agg(
-            F.expr("64D * (max(px) - min(px) + 1) * (max(py) - min(py) + 1) AS cells"),
-            F.expr(f"min({sheet}) AS first_sheet"),
-        )
-        .where(f"cells > {max_cells}")
-    )
-    path = (
-        f"stem || if({sheet} > first_sheet, '~' || (px >> {shift}) || '_' || (py >> {shift}), '')"
+    sheet_patches = max(math.isqrt(max_cells) // 16, 1)
+    column, row = f"floor(px / {sheet_patches})", f"floor(py / {sheet_patches})"
+    numbered = rasters.withColumn("sheet", F.expr(f"shiftleft({row}, 32) + {column}"))
+    footprints = numbered.groupBy("stem").agg(
+        F.expr("64D * (max(px) - min(px) + 1) * (max(py) - min(py) + 1) AS cells"),
+        F.expr("min(sheet) AS first_sheet"),
     )
+    oversized = runtime.lookup_side(footprints.where(f"cells > {max_cells}"))
+    path = F.expr(f"stem || if(sheet > first_sheet, '~' || {column} || '_' || {row}, '') || '.tif'")
     written = batches.map_groups(
-        rasters.join(oversized, "stem", "left").withColumn("path", F.expr(f"{path} || '.tif'")),
+        numbered.join(oversized, "stem", "left").withColumn("path", path),
         partial(_write_image, folder=files.qualified(rasters.sparkSession, folder), grid=grid),
         ["stem", "path"],
         _PAINTED,
-        "n_cells bigint, code_sum bigint, cx_min bigint, cy_min bigint, cx_max bigint, cy_max bigint",
+        ", ".join(f"{name} bigint" for name in ("n_cells", "code_sum", *CELL_BOUNDS)),
     )
     return runtime.checkpoint(written)
 
@@ -180,9 +178,8 @@ def _grid_patches(image: geotiff.Image, grid: Grid) -> Iterator[tuple]:
                 yield cells[inside][0], pixel[inside].astype(np.int64)
 
     height, width = image.pixels.shape
-    across, down = (
-        stretches(image.west, grid.west, width), stretches(-image.north, -grid.north, height)
-    )
+    across = stretches(image.west, grid.west, width)
+    down = stretches(-image.north, -grid.north, height)
     for (cx, columns), (cy, rows) in itertools.product(across, down):
         values = image.pixels[np.ix_(rows, columns)]
         yield pixels.to_patches((cx, cy), values, image.has_data(values))
@@ -202,38 +199,45 @@ def _store(location: str, canvas: np.ndarray, nodata: int, corner, grid: Grid) -
 
 
 def _write_block(
-    level, block_x, block_y, *patches, folder: str, name: str, grid: Grid
+    level: int, block_x: int, block_y: int, *patches: pa.Array, folder: str, name: str, grid: Grid
 ) -> Iterator[tuple]:
-    corner, file_name = (
-        (block_x * BLOCK_CELLS, block_y * BLOCK_CELLS), f"{name}_{level}_{block_x}_{block_y}.tif"
-    )
+    file_name = f"{name}_{level}_{block_x}_{block_y}.tif"
+    corner = block_x * BLOCK_CELLS, block_y * BLOCK_CELLS
     canvas, nodata = _painted(corner, (BLOCK_CELLS, BLOCK_CELLS), *patches)
     image = _store(f"{folder}/{file_name}", canvas, nodata, corner, grid.coarser(level))
+
     position = np.flatnonzero(image.has_data(image.pixels))
     checksum = (image.pixels.ravel()[position].astype(np.int64) * (position + 1)).sum()
-    yield [image.west], [image.north], [len(position)], [checksum], [file_name]
+    yield batches.one_row(image.west, image.north, len(position), checksum, file_name)
 
 
-def _write_image(_stem, path, px, py, mask, codes, folder: str, grid: Grid) -> Iterator[tuple]:
-    px, py = px.to_numpy(), py.to_numpy()
-    corner, shape = (px.min() * 8, py.min() * 8), (np.ptp(py) * 8 + 8, np.ptp(px) * 8 + 8)
-    canvas, nodata = _painted(corner, shape, px, py, mask, codes)
-    (left, right), (top, bottom) = (
-        np.flatnonzero((canvas != nodata).any(axis))[[0, -1]] for axis in (0, 1)
-    )
-    bounds = corner[0] + left, corner[1] + top, corner[0] + right, corner[1] + bottom
-    image = _store(
-        f"{folder}/{path}", canvas[top : bottom + 1, left : right + 1], nodata, bounds[:2], grid
-    )
-    held = image.pixels[image.has_data(image.pixels)]
-    yield tuple([value] for value in (len(held), held.sum(dtype=np.int64), *bounds))
+def _write_image(
+    _stem: str, path: str, *patches: pa.Array, folder: str, grid: Grid
+) -> Iterator[tuple]:
+    px, py = patches[0].to_numpy(), patches[1].to_numpy()
+    cx, cy = px.min() * 8, py.min() * 8
+    canvas, nodata = _painted((cx, cy), (np.ptp(py) * 8 + 8, np.ptp(px) * 8 + 8), *patches)
+
+    has_data = canvas != nodata
+    left, right = np.flatnonzero(has_data.any(axis=0))[[0, -1]]
+    top, bottom = np.flatnonzero(has_data.any(axis=1))[[0, -1]]
+    cropped = canvas[top : bottom + 1, left : right + 1]
+    image = _store(f"{folder}/{path}", cropped, nodata, (cx + left, cy + top), grid)
+
+    codes = image.pixels[image.has_data(image.pixels)]
+    bounds = cx + left, cy + top, cx + right, cy + bottom
+    yield batches.one_row(len(codes), codes.sum(dtype=np.int64), *bounds)
 
 
-def _write_picture(level, block_x, block_y, px, py, mask, rgb, folder: str) -> Iterator[tuple]:
+def _write_picture(
+    level: int, block_x: int, block_y: int, *patches: pa.Array, folder: str
+) -> Iterator[tuple]:
+    px, py, mask, rgb = patches
+    opaque_rgba = rgb.to_numpy().astype(np.uint32) << 8 | 0xFF
     canvas = np.zeros((BLOCK_CELLS, BLOCK_CELLS), ">u4")
-    corner = block_x * BLOCK_CELLS, block_y * BLOCK_CELLS
-    pixels.paint(canvas, corner, px, py, mask, rgb.to_numpy().astype(np.uint32) << 8 | 0xFF)
+    pixels.paint(canvas, (block_x * BLOCK_CELLS, block_y * BLOCK_CELLS), px, py, mask, opaque_rgba)
     content = png.encode(canvas.view(np.uint8).reshape(BLOCK_CELLS, BLOCK_CELLS, 4))
     files.write_bytes(f"{folder}/{level}/{block_x}/{block_y}.png", content)
-    *channels, alpha = np.moveaxis(png.decode(content), 2, 0)
-    yield [np.count_nonzero(alpha)], *([int(channel.sum())] for channel in channels)
+
+    red, green, blue, alpha = png.decode(content).reshape(-1, 4).T.astype(np.int64)
+    yield batches.one_row(np.count_nonzero(alpha), red.sum(), green.sum(), blue.sum())

@@ -60,28 +60,10 @@ def find_shards(
     In a real folder only the names are paired; the bytes are read after the shuffle.
     """
     if isinstance(folder, DataFrame):
-        listing = folder.withColumn("size_bytes", F.octet_length("content"))
-    else:
-        listing = folders.list_folder(spark, folder).withColumn("content", F.col("path"))
-    shards = (
-        shard_members(listing, target)
-        .groupBy(F.expr("stem || '.shp' AS path"))
-        .agg(
-            *(F.expr(f"any(extension = '{kind}') AS has_{kind}") for kind in ("shp", "shx", "prj")),
-            F.expr(
-                "sum(size_bytes) FILTER (WHERE extension IN ('shp', 'dbf', 'shx')) AS total_bytes"
-            ),
-            *(
-                F.expr(f"max(if(extension = '{kind}', content, NULL)) AS {kind}")
-                for kind in contents
-            ),
-        )
-        .where("has_shp")
-        .drop("has_shp")
-    )
-    if isinstance(folder, DataFrame):
-        return shards
-    return folders.fetch(shards, folder, {kind: kind for kind in contents})
+        sized = folder.withColumn("size_bytes", F.octet_length("content"))
+        return _paired(shard_members(sized, target), "content", contents)
+    names = _paired(shard_members(folders.current_files(spark, folder), target), "path", contents)
+    return folders.fetch(names, folder, {kind: kind for kind in contents})
 
 
 def load_shards(names: DataFrame, folder: str) -> DataFrame:
@@ -96,9 +78,9 @@ def audit(shards: DataFrame, field: str = "DLBM") -> DataFrame:
     check = batches.map_column(
         shards.sparkSession, kernel, "struct<status: string, n_records: bigint>"
     )
-    return shards.withColumn("found", check.asNondeterministic()("shp", "dbf")).select(
-        *shards.columns, "found.*"
-    )
+    # Catalyst may not copy a nondeterministic call, so a later filter does not parse files again.
+    checked = shards.withColumn("found", check.asNondeterministic()("shp", "dbf"))
+    return checked.select(*shards.columns, "found.*")
 
 
 def read_records(
@@ -137,18 +119,23 @@ def write_shards(
     """
     if not 0 < len(field.encode()) <= 10 or field == ID_FIELD:
         raise ValueError(f"{field!r} cannot name the label field of a shapefile")
-    oversized = runtime.lookup_side(
-        sizes.where(f"bytes > {volume_bytes}").selectExpr(
-            "stem", f"ceil(bytes / {volume_bytes}) AS volumes"
+    oversized = runtime.checkpoint(sizes.where(f"bytes > {volume_bytes}"))
+    if n_oversized := oversized.count():
+        # Dealing by row number also splits the copies of one feature. Sorting first makes a task
+        # that is run again deal the same rows to the same volumes.
+        volume = f"pmod(xxhash64(monotonically_increasing_id()), ceil(bytes / {volume_bytes}))"
+        dealt = (
+            features.join(runtime.sized_for_join(oversized, n_oversized), "stem", "left")
+            .sortWithinPartitions("feature_id")
+            .withColumn("volume", F.expr(f"coalesce({volume}, 0L)"))
         )
-    )
-    # The partition takes part so that even the copies of a single feature are dealt out.
-    volume = F.expr("coalesce(pmod(xxhash64(feature_id, spark_partition_id()), volumes), 0L)")
+    else:
+        dealt = features.withColumn("volume", F.expr("0L"))
+
+    location = files.qualified(features.sparkSession, folder)
     written = batches.map_groups(
-        features.join(oversized, "stem", "left").withColumn("volume", volume),
-        partial(
-            _write, folder=files.qualified(features.sparkSession, folder), field=field, srid=srid
-        ),
+        dealt,
+        partial(_write, folder=location, field=field, srid=srid),
         ["stem", "volume"],
         ["feature_id", "label", "rings"],
         "path string, n_records bigint, n_parts bigint, n_vertices bigint, label_sum bigint",
@@ -156,6 +143,15 @@ def write_shards(
     return runtime.checkpoint(written)
 
 
+def _paired(members: DataFrame, column: str, kinds: Sequence[str]) -> DataFrame:
+    """One row per shard, with the value of `column` for its file of each of the given kinds."""
+    present = [F.expr(f"any(extension = '{k}') AS has_{k}") for k in ("shp", "shx", "prj")]
+    size = F.expr("sum(if(extension IN ('shp', 'dbf', 'shx'), size_bytes, 0)) AS total_bytes")
+    picked = [F.expr(f"max(if(extension = '{k}', {column}, NULL)) AS {k}") for k in kinds]
+    shards = members.groupBy(F.expr("stem || '.shp' AS path")).agg(*present, size, *picked)
+    return shards.where("has_shp").drop("has_shp")
+
+
 def _audit(shp: pa.Array, dbf: pa.Array, field: str) -> pa.Array:
     found = []
     for pair in zip(shp, dbf):
@@ -180,8 +176,9 @@ def _decode(shp: pa.Array, dbf: pa.Array, field: str) -> Iterator[tuple]:
 
 
 def _write(
-    stem, volume, ids, labels, column, folder: str, field: str, srid: int | None
+    stem: str, volume: int, *records: pa.Array, folder: str, field: str, srid: int | None
 ) -> Iterator[tuple]:
+    ids, labels, column = records
     order = np.argsort(ids.to_numpy(), kind="stable")
     rings = Rings.from_arrow(column.take(order))
     shp, shx = shapefile.encode_shapes(rings.turned(rings.double_areas() > 0))
@@ -198,4 +195,4 @@ def _write(
     shapes, attributes = shapefile.parse(shp, dbf, field)
     label_sum = sum(map(int, attributes.texts(field, slice(None))))
     n_parts, n_vertices = sum(map(len, shapes.ring_sizes)), sum(map(sum, shapes.ring_sizes))
-    yield [f"{name}.shp"], [len(shapes)], [n_parts], [n_vertices], [label_sum]
+    yield batches.one_row(f"{name}.shp", len(shapes), n_parts, n_vertices, label_sum)

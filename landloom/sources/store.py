@@ -39,9 +39,9 @@ class InParts:
     regroup: bool = True
 
 
-def part_names(rows: DataFrame, part: Column) -> list[str]:
-    """The parts that `rows` fall into: one short name per directory."""
-    return [name for (name,) in rows.select(part.cast("string")).distinct().collect()]
+def rows_per_part(rows: DataFrame, part: Column) -> dict[str, int]:
+    """The parts that `rows` fall into, one entry per directory, and how many rows each gets."""
+    return dict(rows.groupBy(part.cast("string")).count().collect())
 
 
 class Store:

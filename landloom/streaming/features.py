@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landloom import runtime
+from landloom.functions import aggregates
 from landloom.functions.geometry import BOX
 from landloom.model import DEFAULT_SRID, Grid, TileScheme
 from landloom.operators import layer, tile_index
@@ -23,7 +24,7 @@ def export_features(
     folder: str,
     field: str = "DLBM",
     srid: int = DEFAULT_SRID,
-    interval: str | None = None
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Export JSON lines (line_id, received_at, body) to `shards/<day>/batch_<number>.shp`.
 
@@ -65,7 +66,7 @@ def track_class_areas(
     folder: str,
     field: str = "dlbm",
     grid: Grid = Grid(),
-    interval: str | None = None
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep a stored `layer` and its `class_totals` current under a stream of edits.
 
@@ -108,7 +109,7 @@ def track_stale_tiles(
             reached.selectExpr("to_date(edited_at) AS edit_day", "tx", "ty", *edit)
         )
 
-        touched = store.part_names(fresh, part)
+        touched = store.rows_per_part(fresh, part)
         marks = edition.read_or_empty("marks", fresh, touched).union(fresh).distinct()
         tiles = marks.groupBy("edit_day", "tx", "ty").agg(
             F.expr("count(*) AS n_edits"),
@@ -133,5 +134,5 @@ def _contributions(stored_rows: DataFrame, sign: int) -> DataFrame:
 
 
 def _summed(contributions: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("n_features", "n_edited", "area"))
+    sums = aggregates.sums("n_features", "n_edited", "area")
     return contributions.groupBy("label").agg(*sums).where("n_features > 0")

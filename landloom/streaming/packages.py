@@ -25,7 +25,7 @@ def track_manifest(listing: DataFrame, folder: str, interval: str | None = None)
         fresh = runtime.checkpoint(
             manifest.newest_per_title(batch.selectExpr("*", "1L AS n_files"))
         )
-        touched = store.part_names(fresh, bucket)
+        touched = store.rows_per_part(fresh, bucket)
         merged = manifest.newest_per_title(
             edition.read_or_empty("manifest", fresh, touched).union(fresh)
         )

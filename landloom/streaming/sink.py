@@ -17,7 +17,7 @@ def maintain(
     stream: DataFrame,
     folder: str,
     apply: Callable[[DataFrame, Edition], None],
-    interval: str | None
+    interval: str | None,
 ) -> StreamingQuery:
     """Call `apply` with each micro-batch and the next edition of `folder`.
 

@@ -35,7 +35,7 @@ def regions_of(raster: dict) -> list[list]:
 
 
 def tile_set(features: list[tuple]) -> dict:
-    """For features (id, label, rings): each index tile's weight and its (id, label, double area)."""
+    """For features (id, label, rings): each index tile's weight and (id, label, double area)."""
     tiles, pending = {}, [((0, 0, 0), [(*feature, shapes.box(feature[2])) for feature in features])]
     for (z, tx, ty), candidates in pending:
         inside = [

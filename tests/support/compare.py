@@ -20,7 +20,8 @@ def assert_same_rows(actual: Iterable, expected: Iterable) -> None:
     actual, expected = (sorted(map(tuple, rows), key=_order) for rows in (actual, expected))
     sizes = f"{len(actual)} rows, expected {len(expected)}"
     for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}; {sizes}"
+        is_equal = len(got) == len(wanted) and all(map(_same, got, wanted))
+        assert is_equal, f"{got} != {wanted}; {sizes}"
     assert len(actual) == len(expected), sizes
 
 

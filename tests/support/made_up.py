@@ -1,4 +1,4 @@
-"""Small tables full of odd rows. All of it, the damaged files and text too, is made up for tests."""
+"""Small tables full of odd rows. All of it, damaged files and text too, is made up for tests."""
 
 import json
 import math
@@ -167,7 +167,8 @@ def feature_lines() -> list[tuple]:
     def line(
         number: str = "7", code: str = '"011"', rings: str = json.dumps([square(0, 0, 4)])
     ) -> str:
-        return f'{{"attributes": {{"OBJECTID": {number}, "DLBM": {code}}}, "geometry": {{"rings": {rings}}}}}'
+        attributes = f'{{"OBJECTID": {number}, "DLBM": {code}}}'
+        return f'{{"attributes": {attributes}, "geometry": {{"rings": {rings}}}}}'
 
     bodies = [
         *(line(code=json.dumps(code)) for code in CODES),

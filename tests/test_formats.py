@@ -62,7 +62,7 @@ def test_attributes_hold_any_64_bit_integer():
         [-(2**31), -(2**31) + 1],
         [2**31],
         [-(2**63), 2**63 - 1],
-    ]
+    ],
 )
 def test_no_class_code_is_stored_as_nodata(codes):
     dtype, nodata = geotiff.storage_for(np.array(codes))

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 
@@ -76,7 +77,7 @@ def test_the_raster_branch_resumes_after_its_last_finished_stage(
     with stop_at(imagery, "create_mosaic"):
         imagery.layer_to_image(*arguments)
 
-    monkeypatch.delattr(export, "export_layer")
+    monkeypatch.setattr(export, "export_layer", Mock(side_effect=AssertionError("exported again")))
     published = imagery.layer_to_image(*arguments)
     assert cells_in(local(published.path("image")).glob("*.tif")) == {
         (HOME[0] + u, HOME[1] + v): 11 if u < 6 else 13 for u in range(8) for v in range(6)

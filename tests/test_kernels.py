@@ -1,4 +1,4 @@
-"""The batch routines against plain Python, on generated polygons that sit right on the grid lines."""
+"""The batch routines against plain Python, on generated polygons right on the grid lines."""
 
 from itertools import combinations, pairwise
 from unittest.mock import patch
@@ -143,8 +143,8 @@ def test_thinning_follows_the_recursive_rule(rng, n_points):
     )
 )
 def test_outlines_enclose_exactly_their_cells(cell_sets):
-    runs = pa.array([[{"cy": y, "cx_first": x, "cx_last": x} for x, y in cells] for cells in cell_sets],
-                    pa.list_(pa.struct(dict.fromkeys(("cy", "cx_first", "cx_last"), pa.int64()))))
+    run = pa.struct(dict.fromkeys(("cy", "cx_first", "cx_last"), pa.int64()))
+    runs = pa.array([[(y, x, x) for x, y in cells] for cells in cell_sets], pa.list_(run))
     for cells, traced in zip(cell_sets, outlines.trace(runs, UNIT_GRID).to_pylist()):
         assert shapes.covered_cells(traced, 1) == cells
         assert sum(map(shapes.double_area, traced)) == -2 * len(cells)

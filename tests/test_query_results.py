@@ -1,4 +1,4 @@
-"""Every query with an exact answer, against its SQL or a brute-force version, on three data sets."""
+"""Every query with an exact answer, against its SQL or brute force, on three data sets."""
 
 import inspect
 from concurrent.futures import ThreadPoolExecutor

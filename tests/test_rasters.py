@@ -6,7 +6,16 @@ from collections import Counter
 import pytest
 
 from landloom import Grid
-from landloom.operators import layer, mosaic, overlay, patches, pyramids, rasterize, squares, summaries
+from landloom.operators import (
+    layer,
+    mosaic,
+    overlay,
+    patches,
+    pyramids,
+    rasterize,
+    squares,
+    summaries,
+)
 from landloom.queries import rasters
 from tests.support import made_up, shapes
 from tests.support.brute_force import grouped

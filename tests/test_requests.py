@@ -29,7 +29,7 @@ def test_extent_counts_with_many_slabs_and_crowded_coordinates(spark):
     found = extent_counts.count_meeting(
         spark.createDataFrame(extents, BOX),
         spark.createDataFrame(boxes, f"{BOX}, n_vertices int"),
-        slab_rows=70
+        slab_rows=70,
     )
     met = {
         e: [b[4] for b in boxes if b[0] <= e[2] and b[2] >= e[0] and b[1] <= e[3] and b[3] >= e[1]]

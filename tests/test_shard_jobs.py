@@ -96,7 +96,7 @@ def test_declaring_twice_changes_nothing(spark, expected, shard_folder, tmp_path
     report = shards.declare_srid(spark, str(output), str(output))
 
     assert file_states(output) == once
-    assert all(row.had_prj for row in report.read("declared").collect())
+    assert all(row.had_prj for row in report.read("files").collect())
     for name, (_, content) in once.items():
         assert (
             b'"4610"' in content
