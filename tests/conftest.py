@@ -17,17 +17,8 @@ settings.load_profile("repeatable")
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
-            # The jobs here are too short for the optimizing compiler to pay off.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            ),
-        },
-    )
+    local = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    session = build_session("local[*]", local)
     session.sparkContext.setLogLevel("OFF")
     return session
 

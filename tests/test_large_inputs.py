@@ -1,14 +1,16 @@
-"""The paths of the range counts and running totals that small tables do not reach."""
+"""The paths of the range counts, joins and running totals that small tables do not reach."""
 
 import random
 from collections import Counter
 from itertools import accumulate
 
+import pytest
 from pyspark.sql import functions as F
 
 from landloom import Grid
-from landloom.operators import extent_counts, ordering, patches, window_counts
+from landloom.operators import extent_counts, joins, ordering, patches, window_counts
 from tests.support.compare import assert_same_rows
+from tests.support.outputs import plan_of
 
 BOX = "xmin double, ymin double, xmax double, ymax double"
 
@@ -67,6 +69,16 @@ def test_windows_that_span_several_tiers(spark):
     assert_same_rows(found.collect(), [(*extent, *summary(*extent)) for extent in extents])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_the_plain_one(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "LANE_ROWS", 50)
+    rows = spark.range(900).selectExpr("nullif(if(id < 800, id % 3, id), 2) AS key", "id")
+    lookup = spark.range(1, 1700).selectExpr("id div 2 AS key", "id AS answer").where("key != 0")
+    salted = joins.salted_join(rows, lookup, ["key"], how)
+    assert "_lane" in plan_of(salted)
+    assert_same_rows(salted.collect(), rows.join(lookup, "key", how).collect())
+
+
 def test_running_totals_carry_over_between_ranges(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -7,7 +7,7 @@ import pytest
 from landloom import Grid
 from landloom.operators import mosaic
 from landloom.plans import export, shards
-from landloom.sources import images
+from landloom.sources import images, shapefiles
 from tests.support import codecs, made_up, shapes
 from tests.support.brute_force import parse_line
 from tests.support.made_up import at, parcel, square
@@ -63,6 +63,24 @@ def test_a_rerun_completes_the_shards_and_adds_none(table, tmp_path):
     assert after == before
 
 
+def test_files_that_a_rerun_leaves_over_are_not_read_again(spark, table, tmp_path):
+    rows = [parcel(1, "7", [square(0, 0, 4)], 1), parcel(2, "7", [square(50, 0, 4)], 2)]
+    for some in (rows, rows[:1], rows[:1]):
+        report = export.export_layer(table("parcels", some), str(tmp_path))
+    assert report.read("leftovers").collect() == [("source_2.shp",)]
+    assert (
+        [row.path for row in shapefiles.find_shards(spark, str(tmp_path)).collect()]
+        == ["source_1.shp"]
+    )
+
+
+def test_even_the_copies_of_one_feature_are_dealt_out_to_volumes(table, tmp_path):
+    copies = table("parcels", [parcel(1, "7", [square(0, 0, 4)])] * 2000).coalesce(1)
+    report = export.export_layer(copies, str(tmp_path), volume_bytes=68_000)
+    sizes = [row.n_records for row in report.read("files").collect()]
+    assert len(sizes) == 4 and sum(sizes) == 2000 and max(sizes) < 600
+
+
 def test_strict_mode_minds_only_codes_inside_the_extent(table, tmp_path):
     parcels = table(
         "parcels",
