@@ -121,17 +121,27 @@ def cut_to_tile(rings: list, z: int, tx: int, ty: int) -> list:
     ]
 
 
-def distance(p: tuple, a: tuple, b: tuple) -> float:
+def squared_distance(p, a, b):
     dx, dy, px, py = b[0] - a[0], b[1] - a[1], p[0] - a[0], p[1] - a[1]
     t = 0 if a == b else min(max((px * dx + py * dy) / (dx * dx + dy * dy), 0), 1)
-    return math.hypot(px - t * dx, py - t * dy)
+    return (px - t * dx) ** 2 + (py - t * dy) ** 2
+
+
+def distance(p: tuple, a: tuple, b: tuple) -> float:
+    return math.sqrt(squared_distance(p, a, b))
 
 
 def thinned(line: list, tolerance: float) -> list:
-    away = [distance(point, line[0], line[-1]) for point in line[1:-1]]
-    if not away or max(away) <= tolerance:
+    """Close calls for the farthest point are settled in exact arithmetic."""
+
+    def exactly(i: int) -> Fraction:
+        return squared_distance(*([*map(Fraction, p)] for p in (line[i], line[0], line[-1])))
+
+    away = [distance(point, line[0], line[-1]) for point in line]
+    if (farthest := max(away)) <= tolerance:
         return [line[0], line[-1]]
-    apex = away.index(max(away)) + 1
+    close = [i for i, d in enumerate(away) if math.isclose(d, farthest)]
+    apex = max(close, key=exactly) if len(close) > 1 else close[0]
     return thinned(line[: apex + 1], tolerance)[:-1] + thinned(line[apex:], tolerance)
 
 
