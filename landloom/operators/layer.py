@@ -85,6 +85,11 @@ def with_box(features: DataFrame) -> DataFrame:
     return features.withColumns({**geometry.box(), "n_vertices": geometry.vertex_count()})
 
 
+def has_box(layer: DataFrame) -> bool:
+    """Whether a layer stores each row's bounding box."""
+    return set(BOX) <= set(layer.columns)
+
+
 def measures(features: DataFrame, grid: Grid = Grid()) -> DataFrame:
     """One narrow row per feature_id: its box, n_vertices and area in cells instead of its rings."""
     measured = with_box(features).withColumn("area", geometry.area(grid))
@@ -98,7 +103,7 @@ def filter_extent(layer: DataFrame, extent: ExtentLike, *fields: str) -> DataFra
     skips files; otherwise they are computed from the geometry.
     """
     extent, chosen = Extent.of(extent), select_fields(layer, *fields)
-    if not set(BOX) <= set(chosen.columns):
+    if not has_box(chosen):
         outlined = sound_features(chosen) if extent else with_rings(chosen)
         chosen = outlined.withColumns(geometry.box()).drop("rings")
     return chosen.where(geometry.box_meets(extent)) if extent else chosen

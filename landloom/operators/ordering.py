@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,25 +17,32 @@ def with_total_before(
     """Add `name`, the sum of `amount` over the earlier rows of the same group.
 
     A plain window would take each group through one task. Here the rows are cut into ranges of the
-    order, every range sums its own rows, and only the totals of the ranges are accumulated. The
-    ranges come from sampling, so they are pinned by a checkpoint.
+    order, and every range sums its own rows. Only a range's last group can continue in the next, so
+    one total per range is all that has to be carried over. The ranges come from sampling, so they
+    are pinned by a checkpoint.
     """
     ranged = runtime.checkpoint(
         rows.withColumn("_amount", amount.cast("bigint"))
         .repartitionByRange(*per, *order)
         .withColumn("_range", F.spark_partition_id())
     )
+    keys = ["_range", *per]
+    earlier = Window.partitionBy(keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        ranged.withColumn("_within", F.sum("_amount").over(earlier))
+        .join(_carried_over(ranged, per), keys, "left")
+        .select(*rows.columns, F.expr("nvl(_carried, 0) + nvl(_within, 0)").alias(name))
+    )
 
-    def sum_before(group: Sequence[str], by: Sequence[str]) -> Column:
-        earlier = Window.partitionBy(*group).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum("_amount").over(earlier), F.lit(0))
 
-    carried = (
-        ranged.groupBy(*per, "_range")
-        .agg(F.sum("_amount").alias("_amount"))
-        .select(*per, "_range", sum_before(per, ["_range"]).alias("_carried"))
-    )
-    total = F.col("_carried") + sum_before([*per, "_range"], order)
-    return ranged.join(carried.hint("shuffle_hash"), [*per, "_range"]).select(
-        *rows.columns, total.alias(name)
-    )
+def _carried_over(ranged: DataFrame, per: Sequence[str]) -> DataFrame:
+    """For each range but the first: the group that the one before ends in, and its total so far."""
+    totals = ranged.groupBy("_range", *per).agg(F.sum("_amount").alias("_carried"))
+    ends = sorted(totals.groupBy("_range").agg(F.max(F.struct(*per, "_carried"))).collect())
+
+    so_far, carried = Counter(), []
+    for (_, (*group, total)), (following, _) in zip(ends, ends[1:]):
+        so_far[tuple(group)] += total
+        carried.append((following, *group, so_far[tuple(group)]))
+    table = ranged.sparkSession.createDataFrame(carried, totals.schema)
+    return runtime.sized_for_join(table, len(carried))

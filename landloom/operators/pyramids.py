@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ def coarser_cells(raster: DataFrame, *keys: str, top_level: int = TOP_LEVEL) ->
     """
     if top_level < 1:
         raise ValueError(f"top_level must be at least 1, got {top_level}")
-    classes = patches.by_class(raster, *keys)
+    classes = patches.by_class(raster.repartition(*keys, *PATCH), *keys)
     cells = _within_patches(classes, keys, min(top_level, PATCH_LEVEL))
     if top_level > PATCH_LEVEL:
         cells = cells.unionByName(_across_patches(classes, keys, top_level))
@@ -42,35 +44,37 @@ def all_levels(raster: DataFrame, top_level: int = TOP_LEVEL) -> DataFrame:
 
 
 def _within_patches(classes: DataFrame, keys: tuple[str, ...], top_level: int) -> DataFrame:
-    """Count votes by masking, which needs no shuffle once the rows of a patch are together."""
-    squares = ", ".join(
-        f"""struct({level} AS level, {x >> level} AS dx, {y >> level} AS dy,
-            {masks.mask_of(range(x, x + 2**level), range(y, y + 2**level))} AS square)"""
-        for level in range(1, top_level + 1)
-        for x in range(0, 8, 2**level)
-        for y in range(0, 8, 2**level)
+    """Each coarse cell is a square of a patch, so a code's votes are its cells under one mask."""
+    squares = []
+    for level in range(1, top_level + 1):
+        side = 2**level
+        for x, y in itertools.product(range(0, 8, side), repeat=2):
+            square = masks.mask_of(range(x, x + side), range(y, y + side))
+            squares.append((level, x // side, y // side, square))
+    in_patch = f"PARTITION BY {', '.join((*keys, *PATCH))}"
+    # A patch has at most 64 codes, so their order fits under the votes and breaks the ties.
+    scores = [f"bit_count(mask & {square}) * 128 - place" for *_, square in squares]
+    # Bit n of `wins` is set if the row's code has votes in square n, and the best score there.
+    wins = " | ".join(
+        f"if({score} = greatest(max({score}) OVER ({in_patch}), 0), {1 << number}, 0)"
+        for number, score in enumerate(scores)
+    )
+    listed = ", ".join(
+        f"({number}, {level}, {dx}, {dy}, {square})"
+        for number, (level, dx, dy, square) in enumerate(squares)
     )
-    patch = ", ".join((*keys, *PATCH))
     return (
-        classes.selectExpr(
-            "*", f"row_number() OVER (PARTITION BY {patch} ORDER BY class_code) AS place"
-        )
-        .selectExpr("*", f"inline(array({squares}))")
-        .selectExpr("*", "bit_count(mask & square) AS votes")
-        .where("votes > 0")
-        .groupBy(*keys, *PATCH, "level", "dx", "dy")
-        # With at most 64 codes, the tie-break fits in one number, as a hash aggregate needs.
-        .agg(
-            F.expr("max_by(class_code, votes * 128 - place) AS class_code"),
-            F.expr("sum(votes) AS n_cells"),
-        )
+        classes.selectExpr("*", f"row_number() OVER ({in_patch} ORDER BY class_code) AS place")
+        .selectExpr("*", f"{wins} AS wins", f"bit_or(mask) OVER ({in_patch}) AS data")
+        .selectExpr("*", f"inline(array({listed})) AS (number, level, dx, dy, square)")
+        .where("getbit(wins, number) = 1")
         .selectExpr(
             *keys,
             "level",
             f"shiftleft(px, {PATCH_LEVEL} - level) + dx AS cx",
             f"shiftleft(py, {PATCH_LEVEL} - level) + dy AS cy",
             "class_code",
-            "n_cells",
+            "bigint(bit_count(data & square)) AS n_cells",
         )
     )
 

@@ -56,7 +56,8 @@ def cover_fractions(features: DataFrame, grid: Grid) -> DataFrame:
 def features_at(points: DataFrame, features: DataFrame) -> DataFrame:
     """For each of the distinct points (x, y) in a feature: n_hits, the top feature_id, its label.
 
-    A point meets only the pieces in its own small square, however large their features are.
+    A point meets only the pieces in its own small square, however large their features are. Both
+    sides of the join come straight from a shuffle, so adaptive execution splits a crowded square.
     """
     placed = points.selectExpr(
         "x", "y", f"{column_at('x', LOOKUP_GRID)} AS cx", f"{row_at('y', LOOKUP_GRID)} AS cy"

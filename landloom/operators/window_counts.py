@@ -29,6 +29,7 @@ def summarize_windows(extents: DataFrame, raster: DataFrame, grid: Grid) -> Data
 
     windows = _snapped(_with_cell_bounds(extents, grid), data, side=8 * 4**top)
     distinct = windows.select(*CELL_BOUNDS).distinct()
+    # Both sides come straight from a shuffle, so adaptive execution splits a much viewed square.
     counts = (
         _squares_of(runtime.spread(distinct, *CELL_BOUNDS), top)
         .join(_tiers(raster, top).hint("merge"), ["tier", *PATCH])

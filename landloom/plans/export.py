@@ -52,9 +52,9 @@ def export_layer(
     chosen = layer.select_fields(layer.require_srid(source, srid), field)
     rows = layer.with_rings(layer.with_label(chosen.withColumnRenamed(field, "code"), "code"))
     if extent:
-        rows = rows.withColumns(geometry.box()).where(
-            F.isnull("rings") | geometry.box_meets(extent)
-        )
+        # A stored box lets the scan skip files. An unsound geometry has no box.
+        boxed = rows if layer.has_box(rows) else rows.withColumns(geometry.box())
+        rows = boxed.where(F.isnull("xmin") | geometry.box_meets(extent))
     rows = rows.selectExpr("*", f"{layer.REJECTION} AS reason", "'source_' || source_id AS stem")
 
     # A first pass keeps only the rejected rows and the sizes, so the layer is never copied.

@@ -2,7 +2,8 @@
 
 The table `layer` is split into buckets by feature_id, and a merge rewrites only the buckets that
 hold an edited feature. Each row also carries its label, box, n_vertices and area, so that totals,
-tile indexes and extent reads never have to decode the geometry.
+tile indexes and extent reads never have to decode the geometry. These replace any attributes of the
+same names.
 """
 
 from __future__ import annotations

@@ -38,6 +38,20 @@ def list_folder(spark: SparkSession, folder: str, recursive: bool = False) -> Da
         prefixes = runtime.spread(below, "prefix")
 
 
+def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that arrive directly in a folder, as a stream of path, modified_at and content.
+
+    This is Spark's own file source, with its gaps. A file must be complete when it appears.
+    """
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    arrivals = spark.readStream.format("binaryFile").schema(schema).load(folder)
+    return arrivals.selectExpr(
+        "substring_index(path, '/', -1) AS path",
+        "convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz)) AS modified_at",
+        "content",
+    )
+
+
 def current_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files directly in a folder, without those that its report calls leftovers."""
     listing, report = list_folder(spark, folder), report_of(spark, folder)

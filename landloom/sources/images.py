@@ -178,6 +178,8 @@ def _grid_patches(image: geotiff.Image, grid: Grid) -> Iterator[tuple]:
                 yield cells[inside][0], pixel[inside].astype(np.int64)
 
     height, width = image.pixels.shape
+    if max(abs(image.west), abs(image.north), max(height, width) * image.pixel_size) > 720:
+        raise ValueError(f"the image at ({image.west}, {image.north}) is not in degrees")
     across = stretches(image.west, grid.west, width)
     down = stretches(-image.north, -grid.north, height)
     for (cx, columns), (cy, rows) in itertools.product(across, down):

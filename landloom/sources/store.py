@@ -24,6 +24,8 @@ from pyspark.sql.types import StructType
 from landloom import runtime
 from landloom.sources import files
 
+_PART = "store_part"
+
 
 @dataclass(frozen=True)
 class InParts:
@@ -120,15 +122,16 @@ class Edition(Store):
             rows, parts = table, {"": place}
         else:
             rows, parts = table.rows, {}
-            labelled = rows.withColumn("part", table.part.cast("string"))
-            grouped = labelled.hint("rebalance", "part") if table.regroup else labelled
-            grouped.write.partitionBy("part").parquet(location)
+            labelled = rows.withColumn(_PART, table.part.cast("string"))
+            grouped = labelled.hint("rebalance", _PART) if table.regroup else labelled
+            grouped.write.partitionBy(_PART).parquet(location)
             if table.replacing is not None and name in self:
                 stored = self.parts(name)
                 parts = {part: stored[part] for part in stored.keys() - set(table.replacing)}
             for entry in files.entries(location):
-                if entry.base_name.startswith("part="):
-                    parts[entry.base_name.removeprefix("part=")] = f"{place}/{entry.base_name}"
+                column, _, part = entry.base_name.partition("=")
+                if column == _PART:
+                    parts[part] = f"{place}/{entry.base_name}"
         self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": parts}
 
 

@@ -17,8 +17,7 @@ settings.load_profile("repeatable")
 
 @pytest.fixture(scope="session")
 def spark():
-    local = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    session = build_session("local[*]", local)
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("OFF")
     return session
 

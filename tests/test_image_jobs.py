@@ -54,6 +54,13 @@ def test_a_mosaic_has_all_its_tables(spark, expected, image_folder, tmp_path):
     )
 
 
+def test_an_image_in_metres_fails_the_merge_instead_of_filling_the_grid(spark, tmp_path):
+    in_metres = codecs.tiff_file([[1]], (500_000, 3_700_000), 30, srid=None)
+    folder = made_up.write_folder([("a.tif", None, in_metres)], tmp_path / "images")
+    with pytest.raises(Exception, match="is not in degrees"):
+        imagery.merge_images(spark, folder, str(tmp_path), "land")
+
+
 def test_a_stopped_merge_publishes_nothing_and_can_be_restarted(
     spark, expected, image_folder, tmp_path, stop_at
 ):

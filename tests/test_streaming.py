@@ -6,6 +6,7 @@ import pytest
 
 from landloom.plans import export
 from landloom.queries import streams
+from landloom.sources.folders import stream_folder
 from landloom.sources.store import Edition, Store
 from landloom.sources.tables import stream_table
 from landloom.streaming import features, packages, rasters
@@ -84,6 +85,17 @@ def test_shards_to_rasters(rough_run, expected, tmp_path):
     assert cells_in([tmp_path / "out/images/main.tif"]) == expected["odd"].shard_rasters["main.shp"]
 
 
+def test_shards_arriving_in_a_real_folder(spark, tmp_path):
+    inbox, stem = tmp_path / "inbox", "new 耕地+%41"
+    shp, dbf = codecs.shp_file([[made_up.square(0, 0, 2)]]), codecs.dbf_file(DLBM=["7"])
+    for name, content in ((f"{stem}.dbf", dbf), (f"{stem}.shp", shp)):
+        made_up.write_folder([(name, None, content)], inbox)
+        rasters.rasterize_shards(
+            stream_folder(spark, str(inbox)), f"{tmp_path}/out"
+        ).awaitTermination()
+    assert list(cells_in([tmp_path / f"out/images/{stem}.tif"]).values()) == [7] * 4
+
+
 def test_layer_class_areas(spark, rough_run, table, data_folders):
     stored = rough_run(
         "parcel_edits",
