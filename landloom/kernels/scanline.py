@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from landloom.kernels import ragged
 from landloom.kernels.ragged import Rings
-from landloom.model import Grid
+from landloom.model import ROUNDING, Grid
 
 CROSSINGS_AT_ONCE = 1 << 20
 
@@ -29,12 +29,13 @@ def patch_runs(column: pa.Array, grid: Grid, solid: bool) -> Iterator[tuple]:
     southward = v < v[rings.following]
     top = np.where(southward, start, rings.following)
     bottom = np.where(southward, rings.following, start)
-    first_row = np.ceil(v - 0.5).astype(np.int64)
+    centre = 0.5 + ROUNDING / grid.cell_size
+    first_row = np.ceil(v - centre).astype(np.int64)
 
     for edge, cy in _crossings(start, first_row[top], first_row[bottom]):
         a, b = top[edge], bottom[edge]
-        crossing = u[a] + (cy + 0.5 - v[a]) * (u[b] - u[a]) / (v[b] - v[a])
-        cx = np.ceil(crossing - 0.5).astype(np.int64)
+        crossing = u[a] + np.maximum(cy + 0.5 - v[a], 0) * (u[b] - u[a]) / (v[b] - v[a])
+        cx = np.ceil(crossing - centre).astype(np.int64)
         ring, turn = rings.ring[edge], np.where(southward[edge], 1, -1)
         if solid:
             ring, cy, cx, turn = _entries_and_exits(ring, cy, cx, turn)

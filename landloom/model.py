@@ -9,6 +9,10 @@ from dataclasses import dataclass
 # Xian 1980 in geographic degrees, the coordinate system that layers are in unless told otherwise.
 DEFAULT_SRID = 4610
 
+# Coordinates this close, in degrees, differ only by floating-point rounding. An edge drawn through
+# cell centres is thus decided by the rule that west and north edges are inside, and not by chance.
+ROUNDING = 1e-13
+
 # Number of coarser levels in pyramids, overviews and image services.
 TOP_LEVEL = 3
 

@@ -7,23 +7,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom import batches
+from landloom.functions import geometry
 from landloom.kernels import nesting
+from landloom.operators import layer
 
 
-def with_solid_parts(features: DataFrame) -> DataFrame:
-    """Add `polygons` in which every ring is a polygon of its own, whatever its direction."""
-    return features.withColumn("polygons", F.expr("transform(rings, ring -> array(ring))"))
+def solid_layer(rows: DataFrame) -> DataFrame:
+    """Each sound feature once, with `polygons` in which every ring is a polygon of its own."""
+    features = layer.without_copies(layer.sound_features(rows).drop("geom"))
+    return features.withColumn("polygons", F.expr("transform(rings, r -> array(r))")).drop("rings")
 
 
-def with_polygons(features: DataFrame) -> DataFrame:
-    """Add `polygons` with their holes attached, and `layout`, the same with positions in `rings`.
+def nested_layer(rows: DataFrame) -> DataFrame:
+    """Each sound feature once, with `polygons` that have their holes attached.
 
     A counter-clockwise ring is a hole of the smallest clockwise ring that contains its first
-    point, or a shell if there is none. Only features with several rings are sent to Python.
+    point, or a shell if there is none. `ring_numbers` has the same shape as `polygons` and tells
+    where each ring was stored. Only the rings of features with several are sent to Python.
     """
-    arrange = batches.map_column(features.sparkSession, nesting.polygon_layout, "array<array<int>>")
-    layout = F.when(F.expr("size(rings) = 1"), F.expr("array(array(0))")).otherwise(
-        arrange(F.expr("if(size(rings) > 1, rings, array())"))
+    sound = layer.with_rings(rows, keep_stored=True).where("rings IS NOT NULL")
+    numbered = sound.withColumn("positions", geometry.usable_positions("stored"))
+    features = layer.without_copies(numbered.drop("geom", "stored"))
+
+    arrange = batches.map_column(rows.sparkSession, nesting.polygon_layout, "array<array<int>>")
+    arranged = arrange(F.expr("if(size(rings) > 1, rings, array())"))
+    layout = F.when(F.size("rings") > 1, arranged).otherwise(F.expr("array(array(0))"))
+    return features.withColumn("layout", layout).selectExpr(
+        "* EXCEPT (rings, positions, layout)",
+        "transform(layout, polygon -> transform(polygon, i -> rings[i])) AS polygons",
+        "transform(layout, polygon -> transform(polygon, i -> positions[i])) AS ring_numbers",
+    )
+
+
+def each_ring(nested: DataFrame) -> DataFrame:
+    """One row per ring of a nested layer: ring_no, is_hole, shell_ring_no, and it as `rings`."""
+    return (
+        nested.selectExpr(
+            "feature_id", "inline(arrays_zip(polygons, ring_numbers)) AS (polygon, numbers)"
+        )
+        .selectExpr("feature_id", "numbers", "posexplode(polygon) AS (place, ring)")
+        .selectExpr(
+            "feature_id",
+            "numbers[place] AS ring_no",
+            "place > 0 AS is_hole",
+            "numbers[0] AS shell_ring_no",
+            "array(ring) AS rings",
+        )
     )
-    polygons = F.expr("transform(layout, polygon -> transform(polygon, i -> rings[i]))")
-    return features.withColumn("layout", layout).withColumn("polygons", polygons)

@@ -81,9 +81,7 @@ def area_error(features: DataFrame, grid: Grid) -> DataFrame:
     areas = layer.measures(features, grid).groupBy("label").agg(
         F.expr("count(*) AS n_features"), F.expr("sum(area) AS vector_area")
     )
-    cells = patches.class_counts(
-        rasterize.burn(features, grid)
-    ).withColumnRenamed("class_code", "label")
+    cells = patches.class_counts(rasterize.burn(features, grid)).toDF("label", "cell_count")
     compared = areas.join(cells, "label", "left").fillna(0, "cell_count")
     return compared.selectExpr("*", "try_divide(cell_count, vector_area) AS ratio")
 
@@ -113,10 +111,8 @@ def overlaps(stack: DataFrame, key: str, lane_rows: int = LANE_ROWS) -> DataFram
         )
 
     on = [*PATCH, "lane_a", "lane_b"]
-    pairs = runtime.spread(side("a", "b"), *on).join(
-        runtime.spread(side("b", "a"), *on).hint("merge"), on
-    )
-    shared = pairs.where(f"a.{key} < b.{key} AND a.mask & b.mask != 0")
+    left, right = runtime.spread(side("a", "b"), *on), runtime.spread(side("b", "a"), *on)
+    shared = left.join(right.hint("merge"), on).where(f"a.{key} < b.{key} AND a.mask & b.mask != 0")
     return shared.selectExpr("a", "b", "a.mask & b.mask AS mask")
 
 

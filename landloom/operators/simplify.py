@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landloom import batches, runtime
 from landloom.functions import geometry
+from landloom.functions.grids import each
 from landloom.functions.literals import double
 from landloom.kernels import arcs, thinning
 from landloom.model import TileScheme
@@ -115,50 +116,57 @@ def _shortcuts(marked: DataFrame, coarsest: float) -> DataFrame:
 
 
 def _blocked(shortcuts: DataFrame, points: DataFrame, side: float) -> DataFrame:
-    """The apexes of the shortcuts whose rectangle holds a foreign vertex.
+    """The apexes of the shortcuts whose rectangle holds a foreign vertex or a crowded bucket.
 
-    Both meet in square buckets. A rectangle is followed column by column, so a long diagonal one
-    costs its length and not its box, and the semi join stops at the first vertex that it finds.
+    The semi join stops at the first such vertex that it finds.
     """
-    side, slack = double(side), double(ON_BORDER)
-    reach = f"greatest(across_max, -across_min) + {slack}"
+    slack = double(ON_BORDER)
+    is_inside = f"""
+            (y - y1) * ux - (x - x1) * uy BETWEEN across_min - {slack} AND across_max + {slack}
+        AND (x - x1) * ux + (y - y1) * uy BETWEEN along_min - {slack} AND along_max + {slack}"""
+    is_own = f"""x = x1 AND y = y1 OR x = x2 AND y = y2
+        OR {_is_skipped("first_use")} OR {_is_skipped("last_use")}"""
+    obstructs = F.expr(f"""near_x = bucket_x AND near_y = bucket_y
+        AND (x IS NULL OR {is_inside} AND NOT ({is_own}))""")
+    obstructed = _in_buckets(shortcuts, side).join(points.hint("merge"), obstructs, "left_semi")
+    return obstructed.selectExpr("feature_id", "apex AS position")
+
+
+def _is_skipped(use: str) -> str:
+    """Whether a use of a point is one of the vertices that the shortcut itself replaces."""
+    return f"""{use}.feature_id = feature_id AND {use}.position BETWEEN ring_first AND ring_last
+        AND if(leaves < rejoins, {use}.position > leaves AND {use}.position < rejoins,
+                                 {use}.position > leaves OR {use}.position < rejoins)"""
+
+
+def _in_buckets(shortcuts: DataFrame, side: float) -> DataFrame:
+    """One row per shortcut and bucket that its rectangle may touch, with its direction (ux, uy).
+
+    It is followed column by column, so a long diagonal one costs its length and not its box.
+    """
+    size = double(side)
 
-    def along_at(x: str) -> str:
-        return f"try_divide({x} - x1, ux)"
+    def buckets(axis: str, start: str, end: str) -> Column:
+        offsets = f"{start} * u{axis}, {end} * u{axis}"
+        return each(
+            f"floor(({axis}1 + least({offsets}) - reach) / {size})",
+            f"floor(({axis}1 + greatest({offsets}) + reach) / {size})",
+        )
 
-    west, east = along_at(f"bx * {side} - reach"), along_at(f"(bx + 1) * {side} + reach")
-    bucketed = (
+    at_west = f"try_divide(near_x * {size} - reach - x1, ux)"
+    at_east = f"try_divide((near_x + 1) * {size} + reach - x1, ux)"
+    return (
         shortcuts.selectExpr(
             "*",
             "nvl(try_divide(x2 - x1, hypot(x2 - x1, y2 - y1)), 1D) AS ux",
             "nvl(try_divide(y2 - y1, hypot(x2 - x1, y2 - y1)), 0D) AS uy",
-            f"{reach} AS reach",
+            f"greatest(across_max, -across_min) + {double(ON_BORDER)} AS reach",
         )
-        .selectExpr("*", _buckets("x", "along_min", "along_max", side))
+        .withColumn("near_x", buckets("x", "along_min", "along_max"))
         .selectExpr(
             "*",
-            f"greatest(along_min, least({west}, {east})) AS enters",
-            f"least(along_max, greatest({west}, {east})) AS exits",
+            f"greatest(along_min, least({at_west}, {at_east})) AS enters",
+            f"least(along_max, greatest({at_west}, {at_east})) AS exits",
         )
-        .selectExpr("*", _buckets("y", "enters", "exits", side))
+        .withColumn("near_y", buckets("y", "enters", "exits"))
     )
-
-    def is_skipped(use: str) -> str:
-        return f"""{use}.feature_id = feature_id AND {use}.position BETWEEN ring_first AND ring_last
-            AND if(leaves < rejoins, {use}.position > leaves AND {use}.position < rejoins,
-                                     {use}.position > leaves OR {use}.position < rejoins)"""
-
-    obstructs = f"""bx = bucket_x AND by = bucket_y AND (x IS NULL OR
-        (y - y1) * ux - (x - x1) * uy BETWEEN across_min - {slack} AND across_max + {slack}
-        AND (x - x1) * ux + (y - y1) * uy BETWEEN along_min - {slack} AND along_max + {slack}
-        AND NOT (x = x1 AND y = y1 OR x = x2 AND y = y2
-                 OR {is_skipped("first_use")} OR {is_skipped("last_use")}))"""
-    obstructed = bucketed.join(points.hint("merge"), F.expr(obstructs), "left_semi")
-    return obstructed.selectExpr("feature_id", "apex AS position")
-
-
-def _buckets(axis: str, start: str, end: str, side: str) -> str:
-    """The bucket numbers on one axis that a stretch of a shortcut's rectangle may touch."""
-    ends = f"{start} * u{axis}, {end} * u{axis}"
-    return f"""explode(sequence(floor(({axis}1 + least({ends}) - reach) / {side}),
-                                floor(({axis}1 + greatest({ends}) + reach) / {side}))) AS b{axis}"""

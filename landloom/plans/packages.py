@@ -11,6 +11,7 @@ import json
 import posixpath
 import uuid
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,18 +90,10 @@ def shards_to_package(
     The merged records, with the audit of the shards, and the invalid records are kept beside it.
     """
     name = NAME_PREFIX + uuid.uuid4().hex
-    merged = shards.merge_shards(
-        spark, shard_folder, output_folder=f"{output_folder}/{name}", field=field
-    )
-    package, _ = runtime.together(
-        spark,
-        lambda: _package_records(merged, output_folder, name, scheme),
-        lambda: store.save(
-            f"{output_folder}/{name}/report",
-            invalid=records.invalid_records(merged.read("records")),
-        ),
-    )
-    return package
+    own_folder = f"{output_folder}/{name}"
+    merged = shards.merge_shards(spark, shard_folder, output_folder=own_folder, field=field)
+    store.save(f"{own_folder}/report", invalid=records.invalid_records(merged.read("records")))
+    return _package_records(merged, output_folder, name, scheme)
 
 
 def layer_to_package(
@@ -117,25 +110,18 @@ def layer_to_package(
     keeps the package's name.
     """
     spark = source.sparkSession
+    write_shards = partial(
+        export.export_layer, source, extent=extent, field=field, srid=scheme.srid
+    )
     with stages.resumable(source, draft_folder, package_folder, extent, field, scheme) as stage:
-        exported = stage(
-            "shards",
-            lambda folder: export.export_layer(source, folder, extent, field, srid=scheme.srid),
-        )
-        merged = stage(
-            "merged",
-            lambda folder: shards.write_merged(
-                export.exported_shards(spark, exported), folder, field.upper()
-            ),
-        )
-        name = NAME_PREFIX + uuid.uuid5(uuid.NAMESPACE_URL, merged).hex
-        stage(
-            "package",
-            lambda _: _package_records(Store(spark, merged), package_folder, name, scheme),
-        )
-        write_manifest(
-            spark, folders.list_folder(spark, package_folder), f"{package_folder}/manifest"
-        )
+        exported = export.exported_shards(spark, stage("shards", write_shards))
+        merge = partial(shards.write_merged, exported, field=field.upper())
+        merged = Store(spark, stage("merged", merge))
+
+        name = NAME_PREFIX + uuid.uuid5(uuid.NAMESPACE_URL, merged.folder).hex
+        stage("package", lambda _: _package_records(merged, package_folder, name, scheme))
+        descriptors = folders.list_folder(spark, package_folder)
+        write_manifest(spark, descriptors, f"{package_folder}/manifest")
         return Package.open(spark, f"{package_folder}/{name}{manifest.EXTENSION}")
 
 
@@ -149,31 +135,19 @@ def package_per_source(
     Returns the store of the `manifest`, which also has the size of each package.
     """
     spark = features.sparkSession
-    features = layer.require_srid(features, scheme.srid).select(
-        "source_id", "feature_id", "label", "rings"
-    )
-    prints = features.withColumn(
-        "print", F.xxhash64("feature_id", "label", "rings", F.lit(repr(scheme)))
-    )
-    ranges = runtime.checkpoint(tile_index.feature_boxes(prints, scheme))
-    wanted = ranges.groupBy("source_id").agg(
-        F.expr("count(*) AS n_features"),
-        F.expr(f"format_string('{NAME_PREFIX}%d_%016x', source_id, bit_xor(print)) AS name"),
-    )
-    wanted = wanted.withColumn("path", F.concat("name", F.lit(manifest.EXTENSION)))
+    features = layer.require_srid(features, scheme.srid)
+    fingerprint = F.xxhash64("feature_id", "label", "rings", F.lit(repr(scheme)))
+    marked = features.select("source_id", "feature_id", "rings", fingerprint.alias("fingerprint"))
+    ranges = runtime.checkpoint(tile_index.feature_boxes(marked, scheme))
 
-    files.make_folder(files.qualified(spark, folder))
-    present = folders.list_folder(spark, folder).selectExpr("path", "true AS is_present")
-    wanted = runtime.checkpoint(wanted.join(present, "path", "left"))
-    missing = wanted.where("is_present IS NULL")
+    wanted = runtime.checkpoint(_source_packages(ranges, folder))
+    missing = wanted.where("NOT is_present")
     if n_missing := missing.count():
         sources = runtime.sized_for_join(missing.select("source_id"), n_missing)
-        features, ranges = (
-            rows.join(sources, "source_id", "left_semi") for rows in (features, ranges)
-        )
-        _write_source_packages(
-            IndexedLayer.build(features, scheme, ["source_id"], ranges), missing, folder
-        )
+        features = features.join(sources, "source_id", "left_semi")
+        ranges = ranges.join(sources, "source_id", "left_semi")
+        indexed = IndexedLayer.build(features, scheme, per=["source_id"], ranges=ranges)
+        _write_source_packages(indexed, missing, folder)
 
     described = folders.fetch(wanted.drop("is_present"), folder, {"content": "path"}).selectExpr(
         "* EXCEPT (content)",
@@ -185,17 +159,30 @@ def package_per_source(
 
 def write_manifest(spark: SparkSession, package_folder: Folder, output_folder: str) -> Store:
     """Store the table `manifest`: the item properties of every package in a folder tree."""
-    is_listed = isinstance(package_folder, DataFrame)
-    listing = (
-        package_folder if is_listed else folders.list_folder(spark, package_folder, recursive=True)
-    )
+    listing = package_folder
+    if not isinstance(listing, DataFrame):
+        listing = folders.list_folder(spark, package_folder, recursive=True)
     return store.save(output_folder, manifest=manifest.package_items(listing))
 
 
 def _package_records(merged: Store, folder: str, name: str, scheme: TileScheme) -> Package:
     numbered = records.with_serial_id(merged.read("records"), merged.read("audit"))
-    return write_package(
-        IndexedLayer.build(layer.valid_features(numbered, "label"), scheme), folder, name
+    features = layer.valid_features(numbered, "label")
+    return write_package(IndexedLayer.build(features, scheme), folder, name)
+
+
+def _source_packages(ranges: DataFrame, folder: str) -> DataFrame:
+    """Each source's n_features, package name and descriptor path, and whether that is_present."""
+    spark = ranges.sparkSession
+    files.make_folder(files.qualified(spark, folder))
+    present = folders.list_folder(spark, folder).selectExpr("path", "true AS is_present")
+    name = f"format_string('{NAME_PREFIX}%d_%016x', source_id, bit_xor(fingerprint))"
+    return (
+        ranges.groupBy("source_id")
+        .agg(F.expr("count(*) AS n_features"), F.expr(f"{name} AS name"))
+        .withColumn("path", F.concat("name", F.lit(manifest.EXTENSION)))
+        .join(present, "path", "left")
+        .fillna({"is_present": False})
     )
 
 
@@ -213,9 +200,8 @@ def _write_source_packages(indexed: IndexedLayer, names: DataFrame, folder: str)
     """Write the tables of all sources in one stage, then their descriptors from the executors."""
     place = _fresh_place("sources")
     tiles = tile_cutting.encode_tiles(indexed).withColumn("table", F.lit("tiles"))
-    both = tiles.unionByName(
-        indexed.index.withColumn("table", F.lit("index")), allowMissingColumns=True
-    )
+    index = indexed.index.withColumn("table", F.lit("index"))
+    both = tiles.unionByName(index, allowMissingColumns=True)
     _write_by(both, f"{folder}/{place}", "source_id", "table")
 
     written = names.sparkSession.read.schema(both.schema).parquet(f"{folder}/{place}")

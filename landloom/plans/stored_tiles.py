@@ -30,11 +30,9 @@ def write_tile_set(
 
 
 def read_tiles(stored: Store, level: int | None = None) -> DataFrame:
-    """The tiles of a set, or of one level, whose files alone are then read."""
-    bundles = [
-        name for name in stored.parts("tiles") if level is None or name.startswith(f"{level}_")
-    ]
-    return tile_cutting.whole_tiles(stored.read("tiles", bundles))
+    """The tiles of a set, one row per page, or of one level, whose files alone are then read."""
+    prefix = "" if level is None else f"{level}_"
+    return stored.read("tiles", [name for name in stored.parts("tiles") if name.startswith(prefix)])
 
 
 def create_from_layer(
@@ -59,14 +57,11 @@ def refresh(changes: DataFrame, folder: str) -> DataFrame:
     with store.update(changes.sparkSession, folder) as edition:
         edited = stored_layer.merge_edits(edition, changes)
         scheme, tile = TileScheme(**edition.notes["scheme"]), list(TILE)
-        current = stored_layer.valid(edition.read("layer"))
-        indexed = IndexedLayer.build(
-            layer.sound_features(current), scheme, ranges=_ranges(current, scheme)
-        )
+        rows = edition.read("layer")
+        features = layer.sound_features(stored_layer.valid(rows))
+        indexed = IndexedLayer.build(features, scheme, ranges=_ranges(rows, scheme))
 
-        versions = runtime.checkpoint(
-            _ranges(stored_layer.valid(edited.before.unionByName(edited.after)), scheme)
-        )
+        versions = runtime.checkpoint(_ranges(edited.before.unionByName(edited.after), scheme))
         reached = tile_index.reached_tiles(versions, indexed.index, scheme)
         actions = runtime.checkpoint(_actions(edition.read("index"), indexed.index, reached))
         bundles = store.rows_per_part(actions, _bundle())
@@ -74,10 +69,8 @@ def refresh(changes: DataFrame, folder: str) -> DataFrame:
         stale = runtime.sized_for_join(actions.select(tile), sum(bundles.values()))
         kept = edition.read("tiles", bundles).join(stale, tile, "left_anti")
         wanted = actions.where("action != 'remove'").withColumnRenamed("new_weight", "weight")
-        fresh = tile_cutting.encode_tiles(indexed, wanted)
-        edition.write(
-            tiles=InParts(kept.unionByName(fresh), _bundle(), bundles), index=indexed.index
-        )
+        tiles = kept.unionByName(tile_cutting.encode_tiles(indexed, wanted))
+        edition.write(tiles=InParts(tiles, _bundle(), replacing=bundles), index=indexed.index)
     return actions
 
 
@@ -92,7 +85,8 @@ def _bundle() -> Column:
 
 
 def _ranges(stored_rows: DataFrame, scheme: TileScheme) -> DataFrame:
-    return tile_index.with_tile_range(stored_rows.select("feature_id", "n_vertices", *BOX), scheme)
+    boxes = stored_layer.valid(stored_rows).select("feature_id", "n_vertices", *BOX)
+    return tile_index.with_tile_range(boxes, scheme)
 
 
 def _actions(old: DataFrame, new: DataFrame, reached: DataFrame) -> DataFrame:

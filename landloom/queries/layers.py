@@ -36,43 +36,21 @@ def filter_extent(spark: SparkSession, data_dir: str) -> DataFrame:
 def cast_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's class code as an integer label, or the problem with it."""
     codes = read_table(spark, data_dir, "parcels").select("feature_id", "dlbm").distinct()
-    return layer.with_label(codes).withColumn(
-        "problem", labels.label_problem(F.col("dlbm"), F.col("label"))
-    )
+    problem = labels.label_problem(F.col("dlbm"), F.col("label"))
+    return layer.with_label(codes).withColumn("problem", problem)
 
 
 def rings_to_solid_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parts of each feature when every ring is a solid polygon of its own."""
-    sound = layer.sound_features(
-        read_table(spark, data_dir, "parcels")
-    ).select("feature_id", "rings")
-    solid = multipolygons.with_solid_parts(layer.without_copies(sound))
-    parts = layer.with_box(
-        solid.selectExpr("feature_id", "posexplode(polygons) AS (part_no, rings)")
-    )
-    return parts.select(
-        "feature_id", "part_no", "n_vertices", geometry.area(GRID).alias("area"), *BOX
-    )
+    solid = multipolygons.solid_layer(read_table(spark, data_dir, "parcels"))
+    parts = solid.selectExpr("feature_id", "posexplode(polygons) AS (part_no, rings)")
+    return _with_size(parts).withColumns(geometry.box()).drop("rings")
 
 
 def rings_to_multipolygon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's rings by their stored position, with the shell that each one belongs to."""
-    sound = layer.with_rings(
-        read_table(spark, data_dir, "parcels"), keep_stored=True
-    ).where("rings IS NOT NULL")
-    numbered = sound.select(
-        "feature_id", "rings", geometry.usable_positions("stored").alias("positions")
-    )
-    nested = multipolygons.with_polygons(layer.without_copies(numbered))
-    members = nested.selectExpr(
-        "feature_id",
-        """inline(flatten(transform(layout, polygon -> transform(polygon, i -> struct(
-            positions[i] AS ring_no, i != polygon[0] AS is_hole,
-            positions[polygon[0]] AS shell_ring_no, array(rings[i]) AS rings)))))""",
-    )
-    return members.withColumns(
-        {"n_vertices": geometry.vertex_count(), "area": geometry.area(GRID)}
-    ).drop("rings")
+    nested = multipolygons.nested_layer(read_table(spark, data_dir, "parcels"))
+    return _with_size(multipolygons.each_ring(nested)).drop("rings")
 
 
 def validate_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +61,8 @@ def validate_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_layer_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the whole layer as one shapefile per source, and total what each file holds."""
-    report = export.export_layer(
-        read_table(spark, data_dir, "parcels"), work_folder(spark, "shards")
-    )
+    parcels = read_table(spark, data_dir, "parcels")
+    report = export.export_layer(parcels, work_folder(spark, "shards"))
     return export.export_totals(report, "source_id")
 
 
@@ -116,17 +93,15 @@ def apply_layer_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reshard_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regroup the layer into shards of 200 features that lie close together."""
-    stored = derived.reshard_layer(
-        parcel_features(spark, data_dir), work_folder(spark, "resharded")
-    )
+    folder = work_folder(spark, "resharded")
+    stored = derived.reshard_layer(parcel_features(spark, data_dir), folder)
     return stored.read("layer").select("feature_id", "quadkey", "shard_no")
 
 
 def simplify_for_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each feature when its rings are thinned for four coarse tile levels."""
-    stored = derived.simplify_layer(
-        parcel_features(spark, data_dir), work_folder(spark, "simplified")
-    )
+    folder = work_folder(spark, "simplified")
+    stored = derived.simplify_layer(parcel_features(spark, data_dir), folder)
     return stored.read("levels").drop("label", "geom")
 
 
@@ -139,9 +114,8 @@ def generalize_shared_borders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dissolve_same_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups that adjoining features of one class dissolve into."""
-    return derived.dissolve_layer(
-        parcel_features(spark, data_dir), work_folder(spark, "dissolved")
-    ).summary()
+    folder = work_folder(spark, "dissolved")
+    return derived.dissolve_layer(parcel_features(spark, data_dir), folder).summary()
 
 
 def approx_feature_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,3 +138,7 @@ def predict_missing_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     features = layer.without_copies(labelled).selectExpr("feature_id", role, "label", *measures)
     training, others = features.where("role IS NULL"), features.where("role IS NOT NULL")
     return learning.suggest_labels(training, others, measures).drop(*measures)
+
+
+def _with_size(shapes: DataFrame) -> DataFrame:
+    return shapes.withColumns({"n_vertices": geometry.vertex_count(), "area": geometry.area(GRID)})

@@ -40,7 +40,7 @@ def write_tile_store(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = stored_tiles.write_tile_set(
         parcel_features(spark, data_dir), work_folder(spark, "tiles"), "parcels"
     )
-    return stored_tiles.read_tiles(stored)
+    return tile_cutting.whole_tiles(stored_tiles.read_tiles(stored))
 
 
 def refresh_tiles_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:

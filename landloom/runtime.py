@@ -53,7 +53,7 @@ def task_count(spark: SparkSession) -> int:
 def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
     """Shuffle by `keys` ahead of work that is much larger than the rows that cause it.
 
-    The task count is explicit because adaptive execution would judge the stage by its few input
+    The task count is explicit because adaptive execution would size the stage by its few input
     bytes and merge its partitions.
     """
     return frame.repartition(task_count(frame.sparkSession), *keys)

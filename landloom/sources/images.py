@@ -18,7 +18,7 @@ from landloom.formats.errors import Unreadable
 from landloom.functions import masks
 from landloom.functions.masks import BLOCK, BLOCK_CELLS, CELL_BOUNDS
 from landloom.kernels import pixels
-from landloom.model import Grid
+from landloom.model import ROUNDING, Grid
 from landloom.sources import files, folders
 
 # Images are worked through in windows of this many pixels a side.
@@ -172,7 +172,8 @@ def _grid_patches(image: geotiff.Image, grid: Grid) -> Iterator[tuple]:
         last = math.ceil((edge + n_pixels * image.pixel_size - origin) / grid.cell_size)
         for start in range(first - first % 8, last + 1, WINDOW):
             cells = np.arange(start, min(start + WINDOW, last + 1))
-            pixel = np.floor((origin + (cells + 0.5) * grid.cell_size - edge) / image.pixel_size)
+            centres = origin + (cells + 0.5) * grid.cell_size
+            pixel = np.floor((centres - edge + ROUNDING) / image.pixel_size)
             inside = (pixel >= 0) & (pixel < n_pixels)
             if inside.any():
                 yield cells[inside][0], pixel[inside].astype(np.int64)

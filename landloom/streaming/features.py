@@ -53,9 +53,7 @@ def export_features(
         rejected = parsed.where("reason IS NOT NULL").selectExpr(
             "feature_id AS line_id", "received_day", "reason", "body"
         )
-        edition.write(
-            files=sink.appended(files, edition), quarantine=sink.appended(rejected, edition)
-        )
+        sink.append(edition, files=files, quarantine=rejected)
 
     return sink.maintain(lines.dropDuplicates(["line_id"]), folder, apply, interval)
 

@@ -32,35 +32,22 @@ def rasterize_shards(
     """
 
     def apply(batch: DataFrame, edition: Edition) -> None:
-        halves = batch.selectExpr(
-            "stem",
-            "modified_at AS ready_at",
-            *(f"if(extension = '{kind}', content, NULL) AS {kind}" for kind in ("shp", "dbf")),
-        )
-        paired = (
-            edition.read_or_empty("waiting", halves)
-            .union(halves)
-            .groupBy("stem")
-            .agg(*(F.max(name).alias(name) for name in ("ready_at", "shp", "dbf")))
-        )
-        paired = runtime.checkpoint(paired)
+        paired = runtime.checkpoint(_paired_with_waiting(batch, edition))
         ready = paired.dropna().selectExpr("*", "stem || '.shp' AS path")
         rasters = shards.burn_shards(shapefiles.read_records(ready, field), grid)
 
-        counts = patches.class_counts(rasters, "stem").join(
-            ready.select("stem", "path", "ready_at"), "stem"
+        counts = (
+            patches.class_counts(rasters, "stem")
+            .join(ready.select("stem", "path", "ready_at"), "stem")
+            .select("path", "class_code", "cell_count", "ready_at")
         )
-        refused = shapefiles.audit(ready, field).where("status != 'ok'")
+        audit = shapefiles.audit(ready, field).select("path", "status", "ready_at")
+        refused = audit.where("status != 'ok'")
         runtime.together(
             edition.spark,
             lambda: images.write_images(rasters, f"{folder}/images", grid),
-            lambda: edition.write(
-                class_counts=sink.appended(
-                    counts.select("path", "class_code", "cell_count", "ready_at"), edition
-                ),
-                unreadable=sink.appended(refused.select("path", "status", "ready_at"), edition),
-                waiting=paired.where("shp IS NULL OR dbf IS NULL"),
-            ),
+            lambda: sink.append(edition, class_counts=counts, unreadable=refused),
+            lambda: edition.write(waiting=paired.where("shp IS NULL OR dbf IS NULL")),
         )
 
     members = shapefiles.shard_members(arrivals).where("extension IN ('shp', 'dbf')")
@@ -74,12 +61,22 @@ def track_mosaic(cells: DataFrame, folder: str, interval: str | None = None) ->
     """
 
     def apply(batch: DataFrame, edition: Edition) -> None:
-        changed = stored_raster.merge_stack(
-            edition, runtime.checkpoint(patches.pack(batch, "raster_id"))
-        )
+        stack = runtime.checkpoint(patches.pack(batch, "raster_id"))
+        changed = stored_raster.merge_stack(edition, stack)
         counts = patches.class_counts(changed.after.withColumns(masks.block_of_patch()), *BLOCK)
-        edition.write(
-            class_counts=InParts(counts, stored_raster.sector_of_block(), changed.sectors)
-        )
+        sector = stored_raster.sector_of_block()
+        edition.write(class_counts=InParts(counts, sector, replacing=changed.sectors))
 
     return sink.maintain(cells, folder, apply, interval)
+
+
+def _paired_with_waiting(members: DataFrame, edition: Edition) -> DataFrame:
+    """One row per stem among the new and the waiting files: ready_at, shp and dbf."""
+    halves = members.selectExpr(
+        "stem",
+        "modified_at AS ready_at",
+        "if(extension = 'shp', content, NULL) AS shp",
+        "if(extension = 'dbf', content, NULL) AS dbf",
+    )
+    known = edition.read_or_empty("waiting", halves).union(halves)
+    return known.groupBy("stem").agg(*(F.max(n).alias(n) for n in ("ready_at", "shp", "dbf")))

@@ -12,6 +12,8 @@ from landloom import batches
 from landloom.sources import store
 from landloom.sources.store import Edition, InParts
 
+FOLD = 16
+
 
 def maintain(
     stream: DataFrame,
@@ -47,6 +49,19 @@ def maintain(
     return writer.trigger(**trigger).start()
 
 
-def appended(rows: DataFrame, edition: Edition) -> InParts:
-    """Rows to be added to a table as the part of the current batch."""
-    return InParts(rows, F.lit(edition.notes["batch"]), replacing=())
+def append(edition: Edition, **tables: DataFrame) -> None:
+    """Add the current batch's rows to tables that only grow.
+
+    A batch becomes a part. Every 16th also takes in the 15 before it, every 256th the 255 before
+    it, and so on, so a stream that runs for years leaves few files and rewrites little.
+    """
+    number, span = edition.notes["batch"], 1
+    while (number + 1) % (span * FOLD) == 0:
+        span *= FOLD
+
+    def folded(name: str, rows: DataFrame) -> InParts:
+        stored = edition.parts(name) if name in edition else ()
+        recent = [part for part in stored if int(part) > number - span]
+        return InParts(edition.read_or_empty(name, rows, recent).union(rows), F.lit(number), recent)
+
+    edition.write(**{name: folded(name, rows) for name, rows in tables.items()})

@@ -76,8 +76,8 @@ def test_each_shell_is_followed_by_its_holes(table):
     pond, island, lake, land = (
         square(4, 4, 2)[::-1], square(3, 3, 4), square(1, 1, 8)[::-1], square(0, 0, 10)
     )
-    features = layer.valid_features(table("parcels", [parcel(1, "1", [pond, land, island, lake])]))
-    polygons = multipolygons.with_polygons(features).first().polygons
+    parcels = table("parcels", [parcel(1, "1", [pond, land, island, lake])])
+    polygons = multipolygons.nested_layer(parcels).first().polygons
     as_points = [
         [[list(point) for point in zip(*ring)] for ring in polygon] for polygon in polygons
     ]

@@ -22,7 +22,7 @@ QUERIES = {
     name: function
     for module in MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
+    if function.__module__ == module.__name__ and not name.startswith("_")
 }
 SQL = {
     name: vars(module)[name.upper()]

@@ -17,10 +17,11 @@ from landloom.operators import (
     summaries,
 )
 from landloom.queries import rasters
-from tests.support import made_up, shapes
+from landloom.sources import images
+from tests.support import codecs, made_up, shapes
 from tests.support.brute_force import grouped
 from tests.support.compare import assert_same_rows
-from tests.support.made_up import parcel, ring, square
+from tests.support.made_up import HOME, parcel, ring, square
 from tests.support.outputs import cells_of, plan_of
 
 SMALL_GRID = Grid(cell_size=1.0, west=0.0, north=4.0)
@@ -54,6 +55,26 @@ def test_hand_counted_shapes(table):
         assert [counts[case, i] for i in range(len(wanted))] == wanted, name
 
 
+@pytest.mark.parametrize("digits", [8, 20])
+def test_edges_through_cell_centres_follow_the_rule_despite_rounding(table, digits):
+    outlines = (
+        [[round(c, digits) for c in p] for p in square(3 * i + 0.5, 3 * i + 0.5, 1)]
+        for i in range(300)
+    )
+    features = layer.valid_features(table("parcels", [parcel(1, "5", list(outlines))]))
+    assert (
+        cells_of(rasterize.burn(features, Grid()))
+        == {(HOME[0] + 3 * i, HOME[1] + 3 * i): 5 for i in range(300)}
+    )
+
+
+def test_a_cell_centre_on_a_pixel_corner_takes_the_pixel_to_the_south_east(table):
+    pixels = [[row % 2 * 2 + column % 2 for column in range(200)] for row in range(200)]
+    image = codecs.tiff_file(pixels, made_up.at(0, 0), shapes.CELL / 2)
+    found = images.read_patches(table("raster_files", [("a.tif", None, image)]), Grid())
+    assert Counter(cells_of(found).values()) == {3: 100 * 100}
+
+
 def test_a_vast_polygon_is_exact_without_being_one_task(table):
     vast = layer.valid_features(
         table("parcels", [parcel(1, "5", [square(0, 0, 9000), square(9, 9, 500)[::-1]])])

@@ -9,7 +9,7 @@ from landloom.queries import streams
 from landloom.sources.folders import stream_folder
 from landloom.sources.store import Edition, Store
 from landloom.sources.tables import stream_table
-from landloom.streaming import features, packages, rasters
+from landloom.streaming import features, packages, rasters, sink
 from tests.support import codecs, made_up
 from tests.support.compare import assert_same_rows
 from tests.support.outputs import cells_in
@@ -19,6 +19,7 @@ from tests.support.outputs import cells_in
 def rough_run(spark, data_folders, tmp_path, monkeypatch):
     """Feed a table to a job in three batches. The second is stopped before it is published, then
     again after it is published but before Spark has noted that."""
+    monkeypatch.setattr(sink, "FOLD", 2)
     publish = Edition.publish
 
     def publish_and_stop(edition):
@@ -57,6 +58,7 @@ def rough_run(spark, data_folders, tmp_path, monkeypatch):
 
 def test_feature_export(rough_run, expected, tmp_path):
     stored = rough_run("feature_lines", features.export_features)
+    assert stored.parts("files").keys() == {"1", "2"}
     totals = export.export_totals(stored, "received_day")
     wanted = list(expected["odd"].stream_feature_export())
     assert_same_rows(
