@@ -34,12 +34,9 @@ def connected_components(links: DataFrame, links_in_one_task: int = LINKS_IN_ONE
             .agg(F.expr(f"min_by(option, xxhash64(option, {len(steps)})) AS target"))
         )
         steps.append(moves)
-        for end in "ab":
-            links = (
-                links.join(moves.toDF(end, "target"), end)
-                .drop(end)
-                .withColumnRenamed("target", end)
-            )
+        for end in ("a", "b"):
+            moved = links.join(moves.toDF(end, "target").hint("merge"), end)
+            links = moved.withColumn(end, F.col("target")).drop("target")
         links = runtime.checkpoint(_tidied(links))
 
     remainder = links.withColumn("task", F.lit(0))
@@ -50,7 +47,7 @@ def connected_components(links: DataFrame, links_in_one_task: int = LINKS_IN_ONE
     if not steps:
         return labels
     for moves in reversed(steps):
-        followed = moves.join(labels.toDF("target", "component"), "target", "left")
+        followed = moves.join(labels.toDF("target", "component").hint("merge"), "target", "left")
         labels = runtime.checkpoint(
             followed.selectExpr("node", "nvl(component, target) AS component")
         )

@@ -25,6 +25,7 @@ def salted_join(
 
     The rows of a hot key are dealt out to lanes, and only that key's lookup rows are repeated for
     each lane. Adaptive execution cannot do this where the lookup comes straight from an aggregate.
+    Neither side is ever broadcast on an estimate of its size.
 
     Finding the hot keys reads `rows` once more, unless `counts` already has each key's `count`.
     """
@@ -37,7 +38,7 @@ def salted_join(
     )
     found = hottest.take(HOTTEST_KEYS)
     if not found:
-        return rows.join(lookup, keys, how)
+        return rows.join(lookup.hint("merge"), keys, how)
 
     hot = F.broadcast(rows.sparkSession.createDataFrame(found, hottest.schema))
     own_lane = F.pmod(F.xxhash64(*rows.columns), F.expr("nvl(_lanes, 1)"))

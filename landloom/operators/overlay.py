@@ -145,7 +145,7 @@ def seam_conflicts(cells: DataFrame) -> DataFrame:
 
 def _shared_cells(covered: DataFrame, raster: DataFrame) -> DataFrame:
     """Split each mask of the stored `covered` among the at most 64 raster rows of its patch."""
-    joined = salted_join(covered, raster.withColumnRenamed("mask", "under").hint("merge"), PATCH)
+    joined = salted_join(covered, raster.withColumnRenamed("mask", "under"), PATCH)
     return joined.withColumn("mask", F.expr("mask & under")).where("mask != 0").drop("under")
 
 

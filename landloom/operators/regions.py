@@ -67,9 +67,8 @@ def find_regions(raster: DataFrame, small: int = 0) -> Regions:
         F.expr("2 * count(*) AS closed_sides")
     )
     linked = components.connected_components(inner).toDF("fragment", "region")
-    labelled = fragments.join(
-        runtime.lookup_side(linked.join(closed_sides, "fragment", "left")), "fragment", "left"
-    )
+    spanning = runtime.lookup_side(linked.join(closed_sides.hint("merge"), "fragment", "left"))
+    labelled = fragments.join(spanning, "fragment", "left")
     settled = {
         "is_whole": F.expr("region IS NULL"),
         "region": F.expr("nvl(region, fragment)"),

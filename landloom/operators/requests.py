@@ -76,7 +76,7 @@ def resolve_tiles(requests: DataFrame, index: DataFrame, scheme: TileScheme) ->
         .withColumn("z", each(first, "wanted_z"))
         .selectExpr("*", "wanted_x >> (wanted_z - z) AS tx", "wanted_y >> (wanted_z - z) AS ty")
     )
-    served = salted_join(ancestors, index.hint("merge"), TILE).where("z = wanted_z OR is_leaf")
+    served = salted_join(ancestors, index, TILE).where("z = wanted_z OR is_leaf")
     return salted_join(asked, served, wanted, "left").select("request_id", "wanted_z", *TILE)
 
 

@@ -103,7 +103,7 @@ def _bucketed(points: DataFrame, side: float, crowd: int) -> DataFrame:
     crowded = runtime.checkpoint(
         placed.groupBy(bucket).count().where(f"count > {crowd}").select(bucket)
     )
-    sparse = placed.join(runtime.sized_for_join(crowded, crowded.count()), bucket, "left_anti")
+    sparse = placed.join(runtime.sized_for_join(crowded), bucket, "left_anti")
     return sparse.unionByName(crowded, allowMissingColumns=True)
 
 

@@ -71,8 +71,8 @@ def class_balance(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def with_class_group(classes: DataFrame, legend: DataFrame) -> DataFrame:
     """Add the legend's `class_group`; 'other' if it has none for the code."""
-    grouped = classes.join(legend.select("class_code", "class_group"), "class_code", "left")
-    return grouped.fillna({"class_group": UNLISTED_GROUP})
+    groups = runtime.sized_for_join(legend.select("class_code", "class_group"))
+    return classes.join(groups, "class_code", "left").fillna({"class_group": UNLISTED_GROUP})
 
 
 def with_colour(classes: DataFrame, legend: DataFrame) -> DataFrame:
@@ -80,7 +80,8 @@ def with_colour(classes: DataFrame, legend: DataFrame) -> DataFrame:
     colours = legend.where(F.col("colour").rlike(r"\A#[0-9a-fA-F]{6}\z")).selectExpr(
         "class_code", "int(conv(substr(colour, 2), 16, 10)) AS rgb"
     )
-    return classes.join(colours, "class_code", "left").fillna({"rgb": UNLISTED_COLOUR})
+    coloured = classes.join(runtime.sized_for_join(colours), "class_code", "left")
+    return coloured.fillna({"rgb": UNLISTED_COLOUR})
 
 
 def group_hectares(raster: DataFrame, legend: DataFrame, grid: Grid) -> DataFrame:

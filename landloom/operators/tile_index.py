@@ -146,7 +146,7 @@ def reached_tiles(
     else:
         # Every feature reaches the root. The index already knows which tiles are that hot.
         counts = index.withColumnRenamed("n_features", "count")
-        reached = salted_join(pairs, wanted.hint("merge"), keys, "left_semi", counts)
+        reached = salted_join(pairs, wanted, keys, "left_semi", counts)
     return reached.select(*columns, *TILE)
 
 

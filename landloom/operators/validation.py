@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom import batches
+from landloom import batches, runtime
 from landloom.functions.geometry import HAS_THREE_POINTS, IS_CLOSED, SIGNED_AREA
 from landloom.kernels import crossings
 from landloom.operators.layer import with_label, with_rings
@@ -30,7 +30,7 @@ def find_problems(layer: DataFrame, legend: DataFrame, field: str = "dlbm") -> D
     features that have a 'repeated_row'.
     """
     crosses_itself = batches.map_column(layer.sparkSession, crossings.crosses_itself, "boolean")
-    listed = legend.selectExpr("class_code AS label", "true AS is_listed")
+    listed = runtime.sized_for_join(legend.selectExpr("class_code AS label", "true AS is_listed"))
     verdicts = (
         with_rings(with_label(layer, field), keep_stored=True)
         .withColumn("crosses_itself", crosses_itself("rings"))

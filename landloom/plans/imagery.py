@@ -58,7 +58,7 @@ def take_in(spark: SparkSession, image_folder: Folder, srid: int) -> Intake:
     register = runtime.checkpoint(register.drop("digest", "highest"))
 
     refused = register.where("status != 'added'")
-    unwanted = runtime.sized_for_join(refused.select("path"), refused.count())
+    unwanted = runtime.sized_for_join(refused.select("path"))
     return Intake(
         catalog=register.where("status = 'added'").drop("problem"),
         refused=refused.selectExpr("path", "status", "nvl(problem, status) AS reason"),

@@ -92,7 +92,7 @@ def append_rasters(loads: DataFrame, cells: DataFrame, folder: str, grid: Grid =
             mosaic.screen_loads(loads, edition.read_or_empty("catalog", loads), grid.srid)
         )
         added, refused = screened.where("verdict = 'added'"), screened.where("verdict != 'added'")
-        admitted = runtime.sized_for_join(added.select("raster_id"), added.count())
+        admitted = runtime.sized_for_join(added.select("raster_id"))
         stack = runtime.checkpoint(patches.pack(cells, "raster_id").join(admitted, "raster_id"))
 
         def register() -> None:

@@ -65,20 +65,20 @@ def widened(scan: DataFrame, *keys: str) -> DataFrame:
     return spread(scan, *keys) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def sized_for_join(frame: DataFrame, n_rows: int) -> DataFrame:
-    """Mark a narrow table for its join: broadcast if its `n_rows` allow, else sort-merge.
+def sized_for_join(frame: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Mark a stored, narrow table for its join: broadcast if its rows are few, else sort-merge.
 
-    An empty one is marked as such, so that the optimizer removes the join.
+    The rows are counted unless `n_rows` is known. Without any, the optimizer removes the join.
     """
+    n_rows = frame.count() if n_rows is None else n_rows
     if n_rows == 0:
         return frame.limit(0)
     return F.broadcast(frame) if n_rows <= MAX_BROADCAST_ROWS else frame.hint("merge")
 
 
 def lookup_side(frame: DataFrame) -> DataFrame:
-    """Compute and count a narrow table, and mark it for its join by that count."""
-    stored = checkpoint(frame)
-    return sized_for_join(stored, stored.count())
+    """Compute a narrow table once, and mark it for its join by its counted rows."""
+    return sized_for_join(checkpoint(frame))
 
 
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

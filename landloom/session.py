@@ -24,10 +24,11 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# On one machine a single JVM does all the work, and batch work suits the throughput collector.
+# On one machine a single JVM does all the work, and files are cheap to open.
 LOCAL_SETTINGS = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.driver.memory": "6g",
+    "spark.sql.files.openCostInBytes": "128k",
 }
 
 
