@@ -66,27 +66,36 @@ def _descend(
     for z in range(level.max() + 1):
         if z:
             pieces = pieces.quartered()
-        ahead = _key(row, tx >> (level - z), ty >> (level - z))
+        # Pieces go on only toward a listed tile, and are shown only in one.
+        ancestors = _key(row, tx >> (level - z), ty >> (level - z))
         keys = _key(rings.owner[pieces.rings.owner], *pieces.square)
-        needed = _is_among(keys, ahead)
+        needed = _is_among(keys, ancestors)
         pieces = pieces.take(needed)
-        shown = pieces.take(_is_among(keys[needed], ahead[level == z]))
+        shown = pieces.take(_is_among(keys[needed], ancestors[level == z]))
         row, level, tx, ty = (values[level > z] for values in (row, level, tx, ty))
 
-        cut = _rounded(shown, scheme.resolution)
-        source = shown.rings.owner[cut.owner]
-        place = (rings.owner[source], *shown.square[:, cut.owner])
-        areas = cut.double_areas()
-        order = ragged.order_by(*place, source)
-        order = order[areas[order] != 0]
-        starts, sizes = ragged.groups(*(key[order] for key in place))
-        totals = np.add.reduceat(areas[order], starts)
-        visible = totals != 0
-        if visible.any():
-            kept = order[np.repeat(visible, sizes)]
-            shapes = Shapes(cut.take(kept), sizes[visible], areas[kept], shell[source[kept]])
-            owner, x, y = (key[order[starts[visible]]] for key in place)
-            yield owner, np.full(len(owner), z), x, y, np.abs(totals[visible]), encode(shapes)
+        (owner, x, y), double_area, shapes = _shapes(shown, rings.owner, shell, scheme.resolution)
+        if len(owner):
+            yield owner, np.full(len(owner), z), x, y, double_area, encode(shapes)
+
+
+def _shapes(pieces: Pieces, row: np.ndarray, shell: np.ndarray, resolution: int) -> tuple:
+    """Round pieces, and gather them by row and tile. `row` and `shell` describe the uncut rings.
+
+    Returns the (row, tx, ty), the doubled area and the rings of each shape that encloses any area.
+    """
+    cut = _rounded(pieces, resolution)
+    source, areas = pieces.rings.owner[cut.owner], cut.double_areas()
+    place = np.vstack((row[source], pieces.square[:, cut.owner]))
+    order = ragged.order_by(*place, source)
+    order = order[areas[order] != 0]
+
+    starts, sizes = ragged.groups(*place[:, order])
+    totals = np.add.reduceat(areas[order], starts)
+    visible = totals != 0
+    kept = order[np.repeat(visible, sizes)]
+    shapes = Shapes(cut.take(kept), sizes[visible], areas[kept], shell[source[kept]])
+    return place[:, order[starts[visible]]], np.abs(totals[visible]), shapes
 
 
 def _is_among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
