@@ -114,17 +114,6 @@ def solid_area(grid: Grid, rings: str = "rings") -> Column:
     return F.expr(f"{total} / {double(grid.cell_size**2)}")
 
 
-def edges(rings: str = "rings") -> Column:
-    """The edges between different consecutive points, as (x1, y1, x2, y2), lesser end first."""
-    return F.expr(f"""flatten(transform({rings}, r -> array_compact(
-        transform(sequence(1, size(r.xs) - 1), i -> CASE
-            WHEN r.xs[i - 1] < r.xs[i] OR r.xs[i - 1] = r.xs[i] AND r.ys[i - 1] < r.ys[i]
-            THEN struct(r.xs[i - 1] AS x1, r.ys[i - 1] AS y1, r.xs[i] AS x2, r.ys[i] AS y2)
-            WHEN r.xs[i - 1] != r.xs[i] OR r.ys[i - 1] != r.ys[i]
-            THEN struct(r.xs[i] AS x1, r.ys[i] AS y1, r.xs[i - 1] AS x2, r.ys[i - 1] AS y2)
-            END))))""")
-
-
 def holds_point(x: str, y: str, rings: str = "rings") -> Column:
     """Whether the rings wind around a point. West and north edges are inside, the others not."""
 

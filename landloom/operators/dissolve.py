@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from landloom import runtime
 from landloom.functions import geometry
+from landloom.functions.grids import each
 from landloom.model import Grid
 from landloom.operators import components, layer
 
@@ -44,7 +45,7 @@ def dissolve(features: DataFrame, grid: Grid) -> Dissolved:
     features = runtime.checkpoint(
         layer.without_copies(features.select("feature_id", "label", "rings"))
     )
-    uses = features.select("feature_id", "label", F.inline(geometry.edges()))
+    uses = _edges_of(features)
     edges = runtime.checkpoint(
         uses.groupBy(*_EDGE).agg(
             F.expr("count(*) AS n_uses"),
@@ -71,3 +72,23 @@ def dissolve(features: DataFrame, grid: Grid) -> Dissolved:
     members = grouped(features.select("feature_id", "label", geometry.area(grid).alias("area")))
     outlines = grouped(edges.where("n_uses = 1").withColumnRenamed("a", "feature_id"))
     return Dissolved(members, outlines.select("group_id", *_EDGE))
+
+
+def _edges_of(features: DataFrame) -> DataFrame:
+    """One row per pair of different consecutive points of a ring, the lesser point first."""
+    return (
+        features.selectExpr("feature_id", "label", "inline(rings)")
+        .withColumn("i", each(1, "size(xs) - 1"))
+        .where("xs[i - 1] != xs[i] OR ys[i - 1] != ys[i]")
+        .withColumn(
+            "ascends", F.expr("int(xs[i - 1] < xs[i] OR xs[i - 1] = xs[i] AND ys[i - 1] < ys[i])")
+        )
+        .selectExpr(
+            "feature_id",
+            "label",
+            "xs[i - ascends] AS x1",
+            "ys[i - ascends] AS y1",
+            "xs[i - 1 + ascends] AS x2",
+            "ys[i - 1 + ascends] AS y2",
+        )
+    )

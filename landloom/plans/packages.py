@@ -1,8 +1,8 @@
 """The vector branch: shards or a layer to indexed packages of vector tiles, and their manifest.
 
-A package is a Parquet table of tiles, a Parquet table of its index, and a small JSON descriptor
-`<name>.vtpk` that names both and holds the tiling scheme. The descriptor is written last, and only
-it makes a package visible, so a stopped run leaves nothing that looks complete.
+A package is its tiles and its index in Parquet, and a small JSON descriptor `<name>.vtpk` that
+locates both and holds the tiling scheme. The descriptor is written last, and only it makes a
+package visible, so a stopped run leaves nothing that looks complete.
 """
 
 from __future__ import annotations
@@ -49,6 +49,8 @@ class Package:
         described, folder = json.loads(files.read_bytes(location)), posixpath.dirname(location)
         index = spark.read.schema(_INDEX).parquet(f"{folder}/{described['index']}")
         tiles = spark.read.schema(_TILES).parquet(f"{folder}/{described['tiles']}")
+        # Both may be rows of one table.
+        index, tiles = index.where("weight IS NOT NULL"), tiles.where("page IS NOT NULL")
         return cls(described["name"], TileScheme(**described["scheme"]), index, tiles)
 
     def inventory(self) -> DataFrame:
@@ -191,18 +193,19 @@ def _fresh_place(parent: str) -> str:
     return f"{parent}/build-{uuid.uuid4().hex[:12]}"
 
 
-def _write_by(rows: DataFrame, location: str, key: str, *subkeys: str) -> None:
+def _write_by(rows: DataFrame, location: str, key: str) -> None:
     """Write a directory per key. Rebalancing splits a heavy key over several tasks and files."""
-    rows.hint("rebalance", key).write.partitionBy(key, *subkeys).parquet(location)
+    rows.hint("rebalance", key).write.partitionBy(key).parquet(location)
 
 
 def _write_source_packages(indexed: IndexedLayer, names: DataFrame, folder: str) -> None:
-    """Write the tables of all sources in one stage, then their descriptors from the executors."""
+    """Write the packages of all sources in one stage, then their descriptors from the executors.
+
+    There may be very many small ones, so each keeps its tiles and its index in the same files.
+    """
     place = _fresh_place("sources")
-    tiles = tile_cutting.encode_tiles(indexed).withColumn("table", F.lit("tiles"))
-    index = indexed.index.withColumn("table", F.lit("index"))
-    both = tiles.unionByName(index, allowMissingColumns=True)
-    _write_by(both, f"{folder}/{place}", "source_id", "table")
+    both = tile_cutting.encode_tiles(indexed).unionByName(indexed.index, allowMissingColumns=True)
+    _write_by(both, f"{folder}/{place}", "source_id")
 
     written = names.sparkSession.read.schema(both.schema).parquet(f"{folder}/{place}")
     totals = written.groupBy("source_id").agg(
@@ -211,10 +214,8 @@ def _write_source_packages(indexed: IndexedLayer, names: DataFrame, folder: str)
         F.expr("sum(nvl2(page, n_features, 0L)) AS n_tile_features"),
     )
     scheme = F.struct(*(F.lit(value).alias(key) for key, value in vars(indexed.scheme).items()))
-    tables = (
-        F.format_string(f"{place}/source_id=%d/table={table}", "source_id").alias(table)
-        for table in ("index", "tiles")
-    )
+    directory = F.format_string(f"{place}/source_id=%d", "source_id")
+    tables = directory.alias("index"), directory.alias("tiles")
     descriptor = F.to_json(F.struct("name", scheme.alias("scheme"), *tables, *totals.columns))
     described = names.join(totals, "source_id").withColumn("content", descriptor.cast("binary"))
     folders.write_files(described, folder)

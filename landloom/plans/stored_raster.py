@@ -1,6 +1,6 @@
 """Rasters kept as tables that edits and new deliveries are merged into.
 
-The table `raster` is split into sectors of 4096 by 4096 cells. An update rewrites only the sectors
+The table `raster` is split into sectors of 2048 by 2048 cells. An update rewrites only the sectors
 that it touches, and moves the `attribute_table` by the difference.
 """
 
@@ -34,7 +34,7 @@ class Rewritten:
 
 def sector(px: str = "px", py: str = "py") -> Column:
     """The name of the sector that holds a patch."""
-    return F.expr(f"(({px}) >> 9) || '_' || (({py}) >> 9)")
+    return F.expr(f"(({px}) >> 8) || '_' || (({py}) >> 8)")
 
 
 def sector_of_block() -> Column:
