@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from landloom import batches
+from landloom import batches, runtime
 from landloom.sources import store
 from landloom.sources.store import Edition, InParts
 
 FOLD = 16
 
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def maintain(
     stream: DataFrame,
@@ -46,7 +49,8 @@ def maintain(
         "checkpointLocation", f"{folder}/progress"
     )
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.trigger(**trigger).start()
+    with _state_defaults(spark):
+        return writer.trigger(**trigger).start()
 
 
 def append(edition: Edition, **tables: DataFrame) -> None:
@@ -65,3 +69,23 @@ def append(edition: Edition, **tables: DataFrame) -> None:
         return InParts(edition.read_or_empty(name, rows, recent).union(rows), F.lit(number), recent)
 
     edition.write(**{name: folded(name, rows) for name, rows in tables.items()})
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Unless the session says otherwise, keep state on disk, where it can outgrow the heap.
+
+    A query copies the session's settings when it starts, so they need to hold only until then.
+    """
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
+        "spark.sql.shuffle.partitions": runtime.task_count(spark),
+    }
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -3,6 +3,7 @@
 import json
 import random
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pytest
 
@@ -180,8 +181,8 @@ def test_the_vector_branch_resumes_and_keeps_one_package(
     with stop_at(packages, "write_manifest"):
         packages.layer_to_package(*arguments)
 
-    monkeypatch.delattr(export, "export_layer")
-    monkeypatch.delattr(packages, "write_package")
+    monkeypatch.setattr(export, "export_layer", Mock(side_effect=AssertionError("exported again")))
+    monkeypatch.setattr(packages, "write_package", Mock(side_effect=AssertionError("cut again")))
     package = packages.layer_to_package(*arguments)
     assert package.tiles.count() == 1
     assert (
