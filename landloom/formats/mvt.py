@@ -52,9 +52,8 @@ def encode_tiles(features: pa.Array, layer_names: pa.Array, resolution: int) ->
     """Yield (row, n_features, label_sum, tile) for lists of (feature_id, label, geometry)."""
     sizes, listed = ragged.list_sizes(features), features.flatten()
     tile = ragged.owners(sizes)
-    ids, labels, geometries = listed.take(
-        ragged.order_by(tile, listed.field(0).to_numpy())
-    ).flatten()
+    by_id = ragged.order_by(tile, listed.field("feature_id").to_numpy())
+    ids, labels, geometries = listed.take(by_id).flatten()
     labels = labels.to_numpy()
 
     order = ragged.order_by(tile, labels)

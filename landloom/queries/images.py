@@ -40,9 +40,8 @@ def create_mosaic_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_raster_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the overlapping images into one, and return its attribute table."""
     files = image_files(spark, data_dir)
-    return imagery.merge_images(
-        spark, files, work_folder(spark, "merged-image"), "land"
-    ).read("attribute_table")
+    merged = imagery.merge_images(spark, files, work_folder(spark, "merged-image"), "land")
+    return merged.read("attribute_table")
 
 
 def write_rasters(spark: SparkSession, data_dir: str) -> DataFrame:

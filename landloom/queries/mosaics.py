@@ -99,23 +99,20 @@ def class_group_hectares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polygonize_mosaic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the merged raster back into polygons, and describe each connected region."""
-    return derived.polygonize(
-        merged_raster(spark, data_dir), work_folder(spark, "regions")
-    ).read("regions")
+    folder = work_folder(spark, "regions")
+    return derived.polygonize(merged_raster(spark, data_dir), folder).read("regions")
 
 
 def sieve_small_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean specks out of the merged raster, and list the cells that changed."""
-    return derived.sieve_raster(
-        merged_raster(spark, data_dir), work_folder(spark, "sieved")
-    ).read("changed")
+    folder = work_folder(spark, "sieved")
+    return derived.sieve_raster(merged_raster(spark, data_dir), folder).read("changed")
 
 
 def fill_mosaic_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close thin seams and pinholes in the merged raster, and list the cells that were filled."""
-    return derived.fill_raster(
-        merged_raster(spark, data_dir), work_folder(spark, "filled")
-    ).read("filled")
+    folder = work_folder(spark, "filled")
+    return derived.fill_raster(merged_raster(spark, data_dir), folder).read("filled")
 
 
 def cluster_landscape_squares(spark: SparkSession, data_dir: str) -> DataFrame:

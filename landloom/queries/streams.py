@@ -12,9 +12,8 @@ from landloom.streaming import features, packages, rasters
 def stream_feature_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export JSON lines to shapefiles as they arrive, and total each day."""
     folder = work_folder(spark, "export")
-    features.export_features(
-        stream_table(spark, data_dir, "feature_lines"), folder
-    ).awaitTermination()
+    lines = stream_table(spark, data_dir, "feature_lines")
+    features.export_features(lines, folder).awaitTermination()
     return export.export_totals(Store(spark, folder), "received_day").selectExpr(
         "received_day",
         "n_records AS n_exported",
@@ -28,9 +27,8 @@ def stream_feature_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_layer_class_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-class totals of the layer under a stream of late and repeated edits."""
     folder, changes = work_folder(spark, "layer"), stream_table(spark, data_dir, "parcel_edits")
-    features.track_class_areas(
-        read_table(spark, data_dir, "parcels"), changes, folder
-    ).awaitTermination()
+    parcels = read_table(spark, data_dir, "parcels")
+    features.track_class_areas(parcels, changes, folder).awaitTermination()
     return (
         Store(spark, folder)
         .read("class_totals")
@@ -41,18 +39,16 @@ def stream_layer_class_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_stale_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tiles that receive edited geometry and need cutting again, day by day."""
     folder = work_folder(spark, "stale-tiles")
-    features.track_stale_tiles(
-        stream_table(spark, data_dir, "parcel_edits"), folder
-    ).awaitTermination()
+    changes = stream_table(spark, data_dir, "parcel_edits")
+    features.track_stale_tiles(changes, folder).awaitTermination()
     return Store(spark, folder).read("stale_tiles")
 
 
 def stream_shards_to_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rasterize each shard once both its files have arrived, and count its cells by class."""
     folder = work_folder(spark, "images")
-    rasters.rasterize_shards(
-        stream_table(spark, data_dir, "shard_files"), folder
-    ).awaitTermination()
+    arrivals = stream_table(spark, data_dir, "shard_files")
+    rasters.rasterize_shards(arrivals, folder).awaitTermination()
     return Store(spark, folder).read("class_counts")
 
 
@@ -66,7 +62,6 @@ def stream_mosaic_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_package_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One publishable item per package title, kept current as package files appear."""
     folder = work_folder(spark, "manifest")
-    packages.track_manifest(
-        stream_table(spark, data_dir, "package_files"), folder
-    ).awaitTermination()
+    listing = stream_table(spark, data_dir, "package_files")
+    packages.track_manifest(listing, folder).awaitTermination()
     return Store(spark, folder).read("manifest")

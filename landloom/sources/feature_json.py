@@ -31,6 +31,7 @@ def parse_features(lines: DataFrame, field: str = "DLBM") -> DataFrame:
         parsed("variant")["geometry"]["rings"],
         lambda ring: F.transform(ring, lambda point: F.transform(point, _number)),
     )
+    rings = F.coalesce("feature.geometry.rings", patient_rings)
     code = F.col(f"feature.attributes.`{field}`")
     typed = (
         lines.withColumn("json", F.when(_is_one_object("body"), F.col("body")))
@@ -43,9 +44,7 @@ def parse_features(lines: DataFrame, field: str = "DLBM") -> DataFrame:
                 labels.label_of_text(_typed(code, "^STRING", "string")),
                 labels.label_of_number(_number(code)),
             ).alias("label"),
-            F.struct(
-                F.coalesce("feature.geometry.rings", patient_rings).alias("rings")
-            ).alias("geom"),
+            F.struct(rings.alias("rings")).alias("geom"),
         )
     )
     status = """CASE WHEN NOT is_json THEN 'bad_json' WHEN rings IS NULL THEN 'no_polygon'
