@@ -17,7 +17,7 @@ from landloom.sources.store import Store
 def ingest_features(lines: DataFrame, folder: str, field: str = "DLBM") -> Store:
     """Parse JSON lines (line_id, body), each line_id once, into two tables.
 
-    `features` holds the usable ones with geometry and box. `quarantine` holds the others with their
+    `layer` holds the usable ones with geometry and box. `quarantine` holds the others with their
     raw text and whatever could be read from it.
     """
     distinct = lines.select("line_id", "body").dropDuplicates(["line_id"])
@@ -27,7 +27,7 @@ def ingest_features(lines: DataFrame, folder: str, field: str = "DLBM") -> Store
     common = ["line_id", "status", "object_id", "label", "n_vertices", *BOX]
     features = parsed.where("status = 'ok'").select(*common, geometry.as_geometry().alias("geom"))
     quarantine = parsed.where("status != 'ok'").select(*common, "body")
-    return store.save(folder, features=features, quarantine=quarantine)
+    return store.save(folder, layer=features, quarantine=quarantine)
 
 
 def export_layer(

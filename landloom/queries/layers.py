@@ -17,7 +17,7 @@ def scan_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the raw JSON lines into a typed layer with boxes, and tell why a line is unusable."""
     lines = read_table(spark, data_dir, "feature_lines")
     stored = export.ingest_features(lines, work_folder(spark, "features"))
-    return stored.read("features").drop("geom").union(stored.read("quarantine").drop("body"))
+    return stored.read("layer").drop("geom").union(stored.read("quarantine").drop("body"))
 
 
 def select_fields(spark: SparkSession, data_dir: str) -> DataFrame:

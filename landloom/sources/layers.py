@@ -1,4 +1,4 @@
-"""Polygon layers in files that were not made for this library."""
+"""Polygon layers by their path, whoever wrote them."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from landloom import runtime
 from landloom.operators import ordering
+from landloom.sources.store import Store
 
 # Other names under which feature services deliver the geometry.
 GEOMETRY_ALIASES = ("$geometry", "geometry")
@@ -15,10 +16,15 @@ GEOMETRY_ALIASES = ("$geometry", "geometry")
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet layer with its geometry in `geom`, and with ids even if it came without.
 
+    `path` may also be an output folder of this library that holds a table `layer`.
+
     A missing source_id is the rank of the row's file by name. A missing feature_id combines that
     rank with the row's position in the file. Both are the same on every run.
     """
-    layer = spark.read.parquet(path)
+    stored = Store(spark, path)
+    layer = stored.read("layer") if "layer" in stored else spark.read.parquet(path)
+    if "layer" in stored and "is_deleted" in layer.columns:
+        layer = layer.where("NOT is_deleted")
     derived = {"source_id": F.col("_rank"), "feature_id": F.expr("shiftleft(_rank, 36) + _row")}
     if missing := {name: value for name, value in derived.items() if name not in layer.columns}:
         placed = layer.selectExpr(

@@ -6,7 +6,8 @@ import pytest
 
 from landloom.cli import main
 from landloom.sources.store import Store
-from tests.support.made_up import parcel
+from tests.support import codecs
+from tests.support.made_up import parcel, square
 from tests.support.outputs import local
 
 
@@ -32,6 +33,14 @@ def test_from_a_layer_to_a_staged_service(spark, table, tmp_path):
     assert [level["n_pixels"] for level in definition["levels"]] == [128, 32, 8, 2]
 
 
+def test_ingested_lines_can_be_exported(spark, tmp_path):
+    feature = {"attributes": {"DLBM": "011"}, "geometry": {"rings": [square(0, 0, 4)]}}
+    (tmp_path / "lines").write_text(f"{json.dumps(feature)}\nnot a feature\n")
+    main(["ingest", f"{tmp_path}/lines", f"{tmp_path}/layer"])
+    main(["export", f"{tmp_path}/layer", f"{tmp_path}/shards", "--field", "label"])
+    assert codecs.read_dbf((tmp_path / "shards/source_0.dbf").read_bytes())["LABEL"] == ["11"]
+
+
 def test_an_inverted_extent_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         main(["export", "layer", "shards", "--extent", "3,0,1,1"])

@@ -102,7 +102,7 @@ def test_strict_mode_minds_only_codes_inside_the_extent(table, tmp_path):
 def test_ingested_features_keep_their_geometry_and_rejects_their_text(table, tmp_path):
     stored = export.ingest_features(table("feature_lines"), str(tmp_path))
     bodies = {line_id: body for line_id, _, body in made_up.feature_lines()}
-    for row in stored.read("features").collect():
+    for row in stored.read("layer").collect():
         assert shapes.sound_rings(row.geom.rings) == parse_line(bodies.pop(row.line_id))[3]
     assert {row.line_id: row.body for row in stored.read("quarantine").collect()} == bodies
 
