@@ -98,7 +98,8 @@ def _read_tags(content: bytes, order: str) -> dict[int, tuple]:
     for entry in range(directory + 2, directory + 2 + 12 * n_tags, 12):
         tag, kind, count, place = struct.unpack_from(order + "HHII", content, entry)
         code = _TYPE_CODES.get(kind)
-        if code and count and (code == "s") == (tag == Tag.NODATA):
+        is_misfit = (code == "s") != (tag == Tag.NODATA) or tag == Tag.GEO_KEYS and code != "H"
+        if code and count and not is_misfit:
             layout = struct.Struct(f"{order}{count}{code}")
             tags[tag] = layout.unpack_from(content, place if layout.size > 4 else entry + 8)
     return tags
@@ -143,7 +144,9 @@ def encode(image: Image) -> bytes:
     data = image.pixels.astype(dtype.newbyteorder("<"), copy=False).tobytes()
     strip_rows = max(1, _STRIP_TARGET_BYTES // (width * dtype.itemsize))
     strips = range(0, len(data), strip_rows * width * dtype.itemsize)
-    keys = [(_MODEL_KEY, 0, 1, 2), (_PIXEL_KEY, 0, 1, 1), (_SRID_KEY, 0, 1, image.srid)]
+    keys = [(_MODEL_KEY, 0, 1, 2), (_PIXEL_KEY, 0, 1, 1)]
+    if image.srid is not None:
+        keys.append((_SRID_KEY, 0, 1, image.srid))
     tags = {
         Tag.WIDTH: (4, [width]),
         Tag.HEIGHT: (4, [height]),

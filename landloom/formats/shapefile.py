@@ -16,7 +16,8 @@ from landloom.kernels.ragged import Rings
 # Fixed values of the format: file code, version, header length, and the two shape types in use.
 FILE_CODE, VERSION, HEADER_BYTES, NULL_SHAPE, POLYGON = 9994, 1000, 100, 0, 5
 
-# A polygon record starts with its shape type, box, ring count and point count.
+# A record has a number and a length. A polygon has a shape type, box, ring count and point count.
+_RECORD_HEAD = struct.Struct(">ii")
 _POLYGON_HEAD = struct.Struct("<i4dii")
 _TABLE_HEAD = struct.Struct("<4BIHH20x")
 _FIELD_HEAD = struct.Struct("<11sc4xBB14x")
@@ -24,68 +25,75 @@ _FIELD_HEAD = struct.Struct("<11sc4xBB14x")
 
 @dataclass(frozen=True)
 class Shapes:
-    """The records of a .shp file: the sizes of each one's rings, and the bytes of its points."""
+    """A .shp file: for each record, the sizes of its rings and the byte where its points start."""
 
-    ring_sizes: list[list[int]]
-    points: list[memoryview]
+    content: bytes
+    ring_sizes: pa.ListArray
+    points_at: np.ndarray
 
     @classmethod
     def parse(cls, content: bytes) -> Shapes:
-        view = memoryview(content)
-        try:
-            code, words = struct.unpack_from(">i20xi", view)
-            version, shape_type = struct.unpack_from("<ii", view, 28)
-            if (
-                (code, version) != (FILE_CODE, VERSION)
-                or not HEADER_BYTES <= 2 * words <= len(view)
-            ):
-                raise Unreadable("bad_shp")
-            records = _records(view[HEADER_BYTES : 2 * words])
-            if shape_type != POLYGON:
-                raise Unreadable("not_polygon")
-            polygons = [_polygon(record) for record in records]
-        except struct.error:
-            raise Unreadable("bad_shp") from None
-        return cls([sizes for sizes, _ in polygons], [points for _, points in polygons])
+        _require(len(content) >= HEADER_BYTES)
+        code, words = struct.unpack_from(">i20xi", content)
+        version, shape_type = struct.unpack_from("<ii", content, 28)
+        _require((code, version) == (FILE_CODE, VERSION), HEADER_BYTES <= 2 * words <= len(content))
+        starts, ends = _record_bounds(content, 2 * words)
+        if shape_type != POLYGON:
+            raise Unreadable("not_polygon")
+
+        integer_at = _at_any_byte(content, "<i4")
+        has_shape = integer_at[starts] != NULL_SHAPE
+        head_end = starts + _POLYGON_HEAD.size
+        _require((integer_at[starts] == POLYGON)[has_shape], (head_end <= ends)[has_shape])
+        n_rings, n_points = np.zeros((2, len(starts)), np.int64)
+        n_rings[has_shape] = integer_at[head_end[has_shape] - 8]
+        n_points[has_shape] = integer_at[head_end[has_shape] - 4]
+        points_at = head_end + 4 * n_rings
+        _require(n_rings >= 0, n_points >= 0, (points_at + 16 * n_points <= ends)[has_shape])
+
+        # A ring is stored as its first point. It ends where the next starts, or with the record.
+        firsts = integer_at[np.repeat(head_end, n_rings) + 4 * ragged.ranges(0, n_rings)]
+        ring_ends = np.roll(firsts, -1).astype(np.int64)
+        ring_ends[np.cumsum(n_rings)[n_rings > 0] - 1] = n_points[n_rings > 0]
+        sizes = ring_ends - firsts
+        _require(sizes >= 0, np.bincount(ragged.owners(n_rings), sizes, len(starts)) == n_points)
+        return cls(content, ragged.nest(n_rings, sizes), points_at)
 
     def __len__(self) -> int:
-        return len(self.points)
+        return len(self.points_at)
 
     def geometries(self, records: slice) -> pa.Array:
         """The geometries of some records, exactly as stored. A null shape is a null."""
-        ring_sizes = self.ring_sizes[records]
-        coordinates = np.frombuffer(b"".join(self.points[records]), "<f8")
-        points = ragged.nest(np.full(len(coordinates) // 2, 2), coordinates)
-        rings = ragged.nest([size for sizes in ring_sizes for size in sizes], points)
-        counts = np.array([len(sizes) for sizes in ring_sizes])
-        return pa.StructArray.from_arrays(
-            [ragged.nest(counts, rings)], ["rings"], mask=pa.array(counts == 0)
-        )
+        n_rings = ragged.list_sizes(self.ring_sizes[records])
+        sizes = self.ring_sizes[records].flatten().to_numpy()
+        n_numbers = 2 * np.diff(ragged.offsets(sizes)[ragged.offsets(n_rings)])
+        places = np.repeat(self.points_at[records], n_numbers) + 8 * ragged.ranges(0, n_numbers)
+        points = ragged.nest(np.full(sizes.sum(), 2), _at_any_byte(self.content, "<f8")[places])
+        rings = ragged.nest(n_rings, ragged.nest(sizes, points))
+        return pa.StructArray.from_arrays([rings], ["rings"], mask=pa.array(n_rings == 0))
+
 
+def _require(*conditions: bool | np.ndarray) -> None:
+    if not all(map(np.all, conditions)):
+        raise Unreadable("bad_shp")
 
-def _records(body: memoryview) -> list[memoryview]:
-    records, start = [], 0
-    while start < len(body):
-        end = start + 8 + 2 * struct.unpack_from(">4xi", body, start)[0]
-        if not start + 12 <= end <= len(body):
-            raise Unreadable("bad_shp")
-        records.append(body[start + 8 : end])
-        start = end
-    return records
 
+def _at_any_byte(content: bytes, dtype: str) -> np.ndarray:
+    """A view whose item i is the number that starts at byte i."""
+    return np.ndarray(len(content) - np.dtype(dtype).itemsize + 1, dtype, content, strides=(1,))
 
-def _polygon(record: memoryview) -> tuple[list[int], memoryview]:
-    if struct.unpack_from("<i", record)[0] == NULL_SHAPE:
-        return [], record[:0]
-    shape_type, *_, n_rings, n_points = _POLYGON_HEAD.unpack_from(record)
-    first = _POLYGON_HEAD.size + 4 * n_rings
-    if shape_type != POLYGON or n_rings < 0 or first + 16 * n_points > len(record):
-        raise Unreadable("bad_shp")
-    starts = struct.unpack_from(f"<{n_rings}i", record, _POLYGON_HEAD.size)
-    sizes = [end - start for start, end in zip(starts, (*starts[1:], n_points))]
-    if sum(sizes) != n_points or min(sizes, default=0) < 0:
-        raise Unreadable("bad_shp")
-    return sizes, record[first : first + 16 * n_points]
+
+def _record_bounds(content: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the content of each record starts and ends. Only its length tells the next one."""
+    bounds = [HEADER_BYTES]
+    while bounds[-1] + _RECORD_HEAD.size <= size:
+        _, words = _RECORD_HEAD.unpack_from(content, bounds[-1])
+        if words < 2:
+            break
+        bounds.append(bounds[-1] + _RECORD_HEAD.size + 2 * words)
+    _require(bounds[-1] == size)
+    places = np.array(bounds)
+    return places[:-1] + _RECORD_HEAD.size, places[1:]
 
 
 @dataclass(frozen=True)
@@ -154,7 +162,7 @@ def encode_shapes(rings: Rings) -> tuple[bytes, bytes]:
     body = bytearray()
     layout = np.column_stack((words, first_ring, n_rings, first_point, n_points)).tolist()
     for i, (length, ring, ring_count, point, point_count) in enumerate(layout):
-        body += struct.pack(">ii", i + 1, length)
+        body += _RECORD_HEAD.pack(i + 1, length)
         body += _POLYGON_HEAD.pack(POLYGON, *boxes[i].tolist(), ring_count, point_count)
         body += ring_starts[ring : ring + ring_count].tobytes()
         body += points[point : point + point_count].tobytes()

@@ -54,9 +54,7 @@ def declare_srid(
 
 def burn_shards(shard_records: DataFrame, grid: Grid) -> DataFrame:
     """One stored raster per shard, named by its `stem`, in which the last valid record wins."""
-    # Shards are very uneven, so their records are dealt out before the heavy work.
-    dealt = runtime.spread(shard_records, "path", F.expr("record_no >> 10"))
-    features = layer.valid_features(layer.declare_srid(dealt, grid.srid), "code")
+    features = layer.valid_features(layer.declare_srid(shard_records, grid.srid), "code")
     named = features.selectExpr("*", "left(path, length(path) - 4) AS stem")
     return runtime.checkpoint(
         rasterize.burn(named, grid, per=["stem"], rank="record_no").drop("record_no")

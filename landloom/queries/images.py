@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from landloom.operators import mosaic
 from landloom.plans import imagery
-from landloom.queries.inputs import GRID, image_files, merged_raster
+from landloom.queries.inputs import GRID, merged_raster
 from landloom.runtime import checkpoint, work_folder
 from landloom.sources import images, store
 from landloom.sources.tables import read_table
@@ -13,7 +13,8 @@ from landloom.sources.tables import read_table
 
 def read_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The located pixels of every readable image. The other images are reported."""
-    found = images.find_images(spark, image_files(spark, data_dir))
+    files = read_table(spark, data_dir, "raster_files")
+    found = images.find_images(spark, files).select("path", "content")
     unreadable = images.describe(found).where("problem IS NOT NULL").select("path", "problem")
     store.save(work_folder(spark, "report"), unreadable=unreadable)
     return images.read_pixels(found)
@@ -21,14 +22,15 @@ def read_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_size_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range of resolutions that each usable image, and the whole mosaic, serves."""
-    described = images.describe(images.find_images(spark, image_files(spark, data_dir)))
+    files = read_table(spark, data_dir, "raster_files")
+    described = images.describe(images.find_images(spark, files))
     usable = described.where(f"problem IS NULL AND nvl(srid, {GRID.srid}) = {GRID.srid}")
     return mosaic.cell_size_ranges(checkpoint(usable.select("path", "pixel_size")))
 
 
 def create_mosaic_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the images into a mosaic, and tell the status and statistics of each."""
-    files = image_files(spark, data_dir)
+    files = read_table(spark, data_dir, "raster_files")
     stored = imagery.create_mosaic(spark, files, work_folder(spark, "mosaic"), "land")
     listed = stored.read("catalog").unionByName(stored.read("refused"), allowMissingColumns=True)
     return listed.selectExpr(
@@ -39,7 +41,7 @@ def create_mosaic_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_raster_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the overlapping images into one, and return its attribute table."""
-    files = image_files(spark, data_dir)
+    files = read_table(spark, data_dir, "raster_files")
     merged = imagery.merge_images(spark, files, work_folder(spark, "merged-image"), "land")
     return merged.read("attribute_table")
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landloom.model import Extent, Grid, TileScheme
 from landloom.operators import layer, mosaic
-from landloom.runtime import widened
 from landloom.sources.tables import read_table
 
 GRID = Grid()
@@ -23,11 +22,6 @@ def parcel_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.select("feature_id", "source_id", "label", "rings")
 
 
-def image_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder `raster_files`. Images compress so well that one split can hold a lot of work."""
-    return widened(read_table(spark, data_dir, "raster_files").select("path", "content"), "path")
-
-
 def merged_raster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mosaic of `raster_cells` as one raster of patches."""
     return mosaic.flatten(read_table(spark, data_dir, "raster_cells"))

@@ -59,12 +59,6 @@ def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
     return frame.repartition(task_count(frame.sparkSession), *keys)
 
 
-def widened(scan: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan, but only if it has fewer splits than the cluster has cores."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return spread(scan, *keys) if scan.rdd.getNumPartitions() < cores else scan
-
-
 def sized_for_join(frame: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Mark a stored, narrow table for its join: broadcast if its rows are few, else sort-merge.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -21,11 +22,12 @@ from landloom.kernels import pixels
 from landloom.model import ROUNDING, Grid
 from landloom.sources import files, folders
 
-# Images are worked through in windows of this many pixels a side.
-WINDOW = 1024
+# A large image is dealt out to tasks in windows of this many pixels a side.
+WINDOW_SIDE = 1024
 # A raster whose footprint has more cells than this is written as sheets instead of one file.
 MAX_IMAGE_CELLS = 1 << 25
 
+_WINDOW = ["left", "top", "content"]
 _PATCHES = "px bigint, py bigint, class_code bigint, mask bigint"
 _PAINTED = ["px", "py", "mask", "class_code"]
 
@@ -48,7 +50,7 @@ def describe(images: DataFrame) -> DataFrame:
 def read_pixels(images: DataFrame) -> DataFrame:
     """The pixels with data of the readable images, with their centres in degrees."""
     columns = "pixel_col int, pixel_row int, x double, y double, class_code bigint, srid int"
-    return batches.map_rows(images, partial(_each_image, _located_pixels), ["content"], columns)
+    return batches.map_rows(_in_windows(images, _own_windows), _located_pixels, _WINDOW, columns)
 
 
 def read_patches(images: DataFrame, grid: Grid | None = None) -> DataFrame:
@@ -57,8 +59,8 @@ def read_patches(images: DataFrame, grid: Grid | None = None) -> DataFrame:
     With a `grid`, each cell takes the pixel that holds its centre. Without one, the patches count
     the image's own pixels from its top left.
     """
-    reader = partial(_grid_patches, grid=grid) if grid else _own_patches
-    return batches.map_rows(images, partial(_each_image, reader), ["content"], _PATCHES)
+    windows = _in_windows(images, partial(_grid_windows, grid=grid) if grid else _own_windows)
+    return batches.map_rows(windows, _window_patches, _WINDOW, _PATCHES)
 
 
 def write_blocks(raster: DataFrame, folder: str, name: str, grid: Grid) -> DataFrame:
@@ -136,42 +138,39 @@ def _describe(contents: pa.Array) -> Iterator[tuple]:
     yield np.arange(len(found)), *map(list, zip(*found))
 
 
-def _each_image(reader: Callable, contents: pa.Array) -> Iterator[tuple]:
-    for row, content in enumerate(contents):
-        try:
-            image = geotiff.decode(content.as_py())
-        except Unreadable:
-            continue
-        for columns in reader(image):
-            yield np.full(len(columns[0]), row), *columns
-
+def _in_windows(images: DataFrame, cut: Callable[[geotiff.Image], Iterator[tuple]]) -> DataFrame:
+    """Replace each readable image by its windows, spread over the cluster.
 
-def _windows(image: geotiff.Image) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
-    for top, left in itertools.product(*(range(0, size, WINDOW) for size in image.pixels.shape)):
-        yield (left, top), image.pixels[top : top + WINDOW, left : left + WINDOW]
+    A window is a small GeoTIFF with the tags of the whole image. It starts at (`left`, `top`).
+    """
 
+    def kernel(contents: pa.Array) -> Iterator[tuple]:
+        for row, content in enumerate(contents):
+            try:
+                image = geotiff.decode(content.as_py())
+            except Unreadable:
+                continue
+            for left, top, values in cut(image):
+                yield batches.one_row(row, left, top, geotiff.encode(replace(image, pixels=values)))
 
-def _located_pixels(image: geotiff.Image) -> Iterator[tuple]:
-    for (left, top), values in _windows(image):
-        rows, columns = np.nonzero(image.has_data(values))
-        codes, columns, rows = values[rows, columns].astype(np.int64), columns + left, rows + top
-        x = image.west + (columns + 0.5) * image.pixel_size
-        y = image.north - (rows + 0.5) * image.pixel_size
-        yield columns, rows, x, y, codes, pa.repeat(pa.scalar(image.srid, pa.int32()), len(codes))
+    columns = "left bigint, top bigint, content binary"
+    windows = batches.map_rows(images, kernel, ["content"], columns)
+    return runtime.spread(windows, *windows.drop("content").columns)
 
 
-def _own_patches(image: geotiff.Image) -> Iterator[tuple]:
-    for corner, values in _windows(image):
-        yield pixels.to_patches(corner, values, image.has_data(values))
+def _own_windows(image: geotiff.Image) -> Iterator[tuple]:
+    height, width = image.pixels.shape
+    for top, left in itertools.product(range(0, height, WINDOW_SIDE), range(0, width, WINDOW_SIDE)):
+        yield left, top, image.pixels[top : top + WINDOW_SIDE, left : left + WINDOW_SIDE]
 
 
-def _grid_patches(image: geotiff.Image, grid: Grid) -> Iterator[tuple]:
+def _grid_windows(image: geotiff.Image, grid: Grid) -> Iterator[tuple]:
     def stretches(edge: float, origin: float, n_pixels: int) -> Iterator[tuple[int, np.ndarray]]:
         """Along one axis, window by window: the first cell, and the pixel under each centre."""
         first = math.floor((edge - origin) / grid.cell_size)
         last = math.ceil((edge + n_pixels * image.pixel_size - origin) / grid.cell_size)
-        for start in range(first - first % 8, last + 1, WINDOW):
-            cells = np.arange(start, min(start + WINDOW, last + 1))
+        for start in range(first - first % 8, last + 1, WINDOW_SIDE):
+            cells = np.arange(start, min(start + WINDOW_SIDE, last + 1))
             centres = origin + (cells + 0.5) * grid.cell_size
             pixel = np.floor((centres - edge + ROUNDING) / image.pixel_size)
             inside = (pixel >= 0) & (pixel < n_pixels)
@@ -184,8 +183,27 @@ def _grid_patches(image: geotiff.Image, grid: Grid) -> Iterator[tuple]:
     across = stretches(image.west, grid.west, width)
     down = stretches(-image.north, -grid.north, height)
     for (cx, columns), (cy, rows) in itertools.product(across, down):
-        values = image.pixels[np.ix_(rows, columns)]
-        yield pixels.to_patches((cx, cy), values, image.has_data(values))
+        yield cx, cy, image.pixels[np.ix_(rows, columns)]
+
+
+def _located_pixels(lefts: pa.Array, tops: pa.Array, contents: pa.Array) -> Iterator[tuple]:
+    for row, (left, top) in enumerate(zip(lefts.to_pylist(), tops.to_pylist())):
+        window = geotiff.decode(contents[row].as_py())
+        rows, columns = np.nonzero(window.has_data(window.pixels))
+        codes = window.pixels[rows, columns].astype(np.int64)
+        x = window.west + (columns + left + 0.5) * window.pixel_size
+        y = window.north - (rows + top + 0.5) * window.pixel_size
+        srid = pa.repeat(pa.scalar(window.srid, pa.int32()), len(codes))
+        yield np.full(len(codes), row), columns + left, rows + top, x, y, codes, srid
+
+
+def _window_patches(lefts: pa.Array, tops: pa.Array, contents: pa.Array) -> Iterator[tuple]:
+    for row, corner in enumerate(zip(lefts.to_pylist(), tops.to_pylist())):
+        window = geotiff.decode(contents[row].as_py())
+        px, py, codes, mask = pixels.to_patches(
+            corner, window.pixels, window.has_data(window.pixels)
+        )
+        yield np.full(len(mask), row), px, py, codes, mask
 
 
 def _painted(corner, shape, px, py, mask, codes) -> tuple[np.ndarray, int]:

@@ -1,7 +1,7 @@
 """Reading and writing folders of polygon shapefiles.
 
 A *shard* is a `.shp` file directly in the folder, with the companions that share its stem. The
-format limits a file to 2 GB, which bounds what one task decodes.
+format limits a file to 2 GB, which bounds what one task opens.
 """
 
 from __future__ import annotations
@@ -25,7 +25,16 @@ from landloom.sources import files, folders
 STALE_TARGET = "target.shp"
 ID_FIELD = "FEATURE_ID"
 VOLUME_BYTES = 64 << 20
-RECORDS_AT_ONCE = 10_000
+PORTION_RECORDS = 4096
+
+_PORTION = pa.schema(
+    {
+        "record_no": pa.int32(),
+        "code": pa.string(),
+        "geom": pa.struct({"rings": pa.list_(pa.list_(pa.list_(pa.float64())))}),
+        "stored_id": pa.string(),
+    }
+)
 
 # Well-known text of the coordinate systems that can be declared by their number alone.
 WELL_KNOWN_TEXT = {
@@ -89,9 +98,24 @@ def read_records(
     """The records of the readable shards: record_no (from 1), code and geom, as stored.
 
     `stored_id` is the feature id of a record that this library wrote, and null for others.
+
+    Shards are very uneven. The task that opens one only cuts it into portions, which are dealt out
+    as plain bytes; they become rows, which costs far more, after that shuffle.
     """
-    columns = f"record_no int, code string, geom {geometry.GEOMETRY}, stored_id string"
-    records = batches.map_rows(shards, partial(_decode, field=field), ["shp", "dbf"], columns, keep)
+    portions = batches.map_rows(
+        shards,
+        partial(_cut_portions, field=field),
+        ["shp", "dbf"],
+        "first_record int, portion binary",
+        keep=list(dict.fromkeys(["path", *keep])),
+    )
+    records = batches.map_rows(
+        runtime.spread(portions, "path", "first_record"),
+        _open_portions,
+        ["portion"],
+        f"record_no int, code string, geom {geometry.GEOMETRY}, stored_id string",
+        keep,
+    )
     return records.withColumn("stored_id", F.expr("try_cast(stored_id AS bigint)"))
 
 
@@ -162,17 +186,26 @@ def _audit(shp: pa.Array, dbf: pa.Array, field: str) -> pa.Array:
     return pa.array(found, pa.struct({"status": pa.string(), "n_records": pa.int64()}))
 
 
-def _decode(shp: pa.Array, dbf: pa.Array, field: str) -> Iterator[tuple]:
+def _cut_portions(shp: pa.Array, dbf: pa.Array, field: str) -> Iterator[tuple]:
     for row in range(len(shp)):
         try:
             shapes, attributes = shapefile.parse(shp[row].as_py(), dbf[row].as_py(), field)
         except Unreadable:
             continue
         numbers = np.arange(1, len(shapes) + 1)
-        for first in range(0, len(shapes), RECORDS_AT_ONCE):
-            some = slice(first, first + RECORDS_AT_ONCE)
+        for first in range(0, len(shapes), PORTION_RECORDS):
+            some = slice(first, first + PORTION_RECORDS)
             codes, ids = attributes.texts(field, some), attributes.texts(ID_FIELD, some)
-            yield np.full(len(codes), row), numbers[some], codes, shapes.geometries(some), ids
+            portion = pa.record_batch(
+                [numbers[some], codes, shapes.geometries(some), ids], schema=_PORTION
+            )
+            yield batches.one_row(row, first, portion.serialize().to_pybytes())
+
+
+def _open_portions(portions: pa.Array) -> Iterator[tuple]:
+    for row, content in enumerate(portions):
+        portion = pa.ipc.read_record_batch(content.as_buffer(), _PORTION)
+        yield np.full(len(portion), row), *portion.columns
 
 
 def _write(
@@ -194,5 +227,5 @@ def _write(
 
     shapes, attributes = shapefile.parse(shp, dbf, field)
     label_sum = sum(map(int, attributes.texts(field, slice(None))))
-    n_parts, n_vertices = sum(map(len, shapes.ring_sizes)), sum(map(sum, shapes.ring_sizes))
-    yield batches.one_row(f"{name}.shp", len(shapes), n_parts, n_vertices, label_sum)
+    sizes = shapes.ring_sizes.flatten().to_numpy()
+    yield batches.one_row(f"{name}.shp", len(shapes), len(sizes), sizes.sum(), label_sum)

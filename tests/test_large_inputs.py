@@ -1,4 +1,4 @@
-"""The paths of the range counts, joins and running totals that small tables do not reach."""
+"""The paths of the readers, joins, range counts and totals that small tables do not reach."""
 
 import random
 from collections import Counter
@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from landloom import Grid
 from landloom.operators import extent_counts, joins, ordering, patches, window_counts
+from landloom.sources import images, shapefiles
+from tests.support import codecs
 from tests.support.compare import assert_same_rows
-from tests.support.outputs import plan_of
+from tests.support.made_up import HOME, at
+from tests.support.outputs import cells_of, plan_of
+from tests.support.shapes import CELL
 
 BOX = "xmin double, ymin double, xmax double, ymax double"
 
@@ -79,6 +83,42 @@ def test_a_salted_join_equals_the_plain_one(spark, monkeypatch, how):
     assert_same_rows(salted.collect(), rows.join(lookup, "key", how).collect())
 
 
+def test_one_large_shard_is_read_by_several_tasks(spark, table):
+    count = 5 * shapefiles.PORTION_RECORDS + 1
+    shp = codecs.shp_file([None if i % 7 else [[(i, 0), (i, 1), (0, 0)]] for i in range(count)])
+    dbf = codecs.dbf_file(DLBM=list(map(str, range(count))))
+    found = shapefiles.find_shards(
+        spark, table("shard_files", [("a.shp", None, shp), ("a.dbf", None, dbf)])
+    )
+    rows = (
+        shapefiles.read_records(found)
+        .selectExpr("record_no", "code", "geom.rings[0][0][0]", "spark_partition_id()")
+        .collect()
+    )
+    assert_same_rows(
+        [row[:3] for row in rows],
+        [(i + 1, str(i), None if i % 7 else float(i)) for i in range(count)],
+    )
+    assert len({row[3] for row in rows}) > 1
+
+
+def test_one_large_image_is_read_by_several_tasks(table):
+    values = [[(column + 3 * row) % 250 for column in range(5000)] for row in range(2)]
+    image = table("raster_files", [("a.tif", None, codecs.tiff_file(values, at(0, 0), CELL))])
+    wanted = {(column, row): values[row][column] for row in range(2) for column in range(5000)}
+    rows = images.read_pixels(image).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert_same_rows(
+        [(row.pixel_col, row.pixel_row, row.x, row.y, row.class_code) for row in rows],
+        [(u, v, *at(u + 0.5, v + 0.5), code) for (u, v), code in wanted.items()],
+    )
+    assert len({row.task for row in rows}) > 1
+    assert cells_of(images.read_patches(image)) == wanted
+    assert (
+        cells_of(images.read_patches(image, Grid()))
+        == {(HOME[0] + u, HOME[1] + v): code for (u, v), code in wanted.items()}
+    )
+
+
 def test_running_totals_carry_over_between_ranges(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
