@@ -8,11 +8,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from landloom import Grid
-from landloom.operators import extent_counts, joins, ordering, patches, window_counts
+from landloom.operators import (
+    extent_counts,
+    joins,
+    layer,
+    ordering,
+    patches,
+    squares,
+    window_counts,
+)
 from landloom.sources import images, shapefiles
+from landloom.sources.tables import SCHEMAS
 from tests.support import codecs
 from tests.support.compare import assert_same_rows
-from tests.support.made_up import HOME, at
+from tests.support.made_up import HOME, at, parcel, square
 from tests.support.outputs import cells_of, plan_of
 from tests.support.shapes import CELL
 
@@ -83,6 +92,43 @@ def test_a_salted_join_equals_the_plain_one(spark, monkeypatch, how):
     assert_same_rows(salted.collect(), rows.join(lookup, "key", how).collect())
 
 
+@pytest.fixture
+def skew_sensitive(spark):
+    """A session in which a few kilobytes already count as a skewed partition."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "2k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    return session
+
+
+def test_a_much_clicked_square_is_split(skew_sensitive):
+    x, y = at(1, 1)
+    points = (
+        skew_sensitive.range(20_000).selectExpr(f"{x}D + id * 1e-9 AS x", f"{y}D AS y").distinct()
+    )
+    parcels = skew_sensitive.createDataFrame(
+        [parcel(1, "7", [square(0, 0, 4)])], SCHEMAS["parcels"]
+    )
+    found = squares.features_at(points, layer.valid_features(parcels))
+    assert len(found.collect()) == 20_000 and "skew=true" in plan_of(found)
+
+
+def test_a_much_viewed_square_is_split(skew_sensitive):
+    cells = skew_sensitive.range(-20, 20).selectExpr("id AS cx", "id AS cy", "7L AS class_code")
+    extents = skew_sensitive.range(4096).selectExpr(
+        "id % 8D AS xmin",
+        "-1D - id div 8 % 8 AS ymin",
+        "1D + id div 64 % 8 AS xmax",
+        "-double(id div 512) AS ymax",
+    )
+    found = window_counts.summarize_windows(
+        extents, patches.pack(cells), Grid(1.0, west=0.0, north=0.0)
+    )
+    assert max(row.n_cells for row in found.collect()) == 8 and "skew=true" in plan_of(found)
+
+
 def test_one_large_shard_is_read_by_several_tasks(spark, table):
     count = 5 * shapefiles.PORTION_RECORDS + 1
     shp = codecs.shp_file([None if i % 7 else [[(i, 0), (i, 1), (0, 0)]] for i in range(count)])
