@@ -19,6 +19,9 @@ from landloom.kernels import ragged
 # Work arrays are many times larger than their texts, so a batch is handled in portions.
 PORTION_BYTES = 1 << 20
 
+# Ranges within a text, each from its start to just before its end.
+SPANS = "array<struct<start:int,end:int>>"
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 # The two multipliers of the SplitMix64 finalizer.
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
