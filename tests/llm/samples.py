@@ -56,3 +56,13 @@ def odd_rows():
         (None, prose("nameless")),
         (None, None),
     ]
+
+
+def lowest_linked(nodes, links):
+    """For each node, the lowest one that any chain of links reaches."""
+    groups = {node: {node} for node in nodes}
+    for a, b in links:
+        if groups[a] is not groups[b]:
+            groups[a] |= groups[b]
+            groups.update(dict.fromkeys(groups[b], groups[a]))
+    return {node: min(group) for node, group in groups.items()}
