@@ -3,13 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landloom.llm import packing, quality, repeated_passages, sentence_pieces
+from landloom import runtime
+from landloom.llm import (
+    fuzzy_lines,
+    near_duplicates,
+    packing,
+    quality,
+    repeated_passages,
+    sentence_pieces,
+    site_templates,
+    spot_signatures,
+    toxicity,
+)
 from landloom.llm.expressions import or_empty, words
 from landloom.llm.tables import read_table, tokenizer_file
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
+# A quarter of the documents is held out from the toxicity tagger, which flags from this score on.
+IS_HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
+TOXIC_FROM = 0.3
+
 PIECE_COLUMNS = "doc_id start length ids_crc32 doc_tokens sequence_id offset bucket".split()
 
 
@@ -24,6 +39,40 @@ def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page as one line, without its site's template."""
+    extracted = site_templates.extract_text(read_table(spark, data_dir, "pages"), separator=" ")
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def spot_signature_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of equal fingerprints, and how many others are 80% like that."""
+    members, links = spot_signatures.match(read_table(spark, data_dir, "documents"))
+    counts = links.selectExpr("explode(array(a, b)) AS class_id").groupBy("class_id").count()
+    counted = members.join(runtime.lookup_side(counts), "class_id", "left")
+    return counted.selectExpr("doc_id", "class_id", "nvl(count, 0) AS n_links")
+
+
+def toxic_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the labels of three quarters of the documents, then score and tag them all."""
+    docs = read_table(spark, data_dir, "documents")
+    tagger = toxicity.train(docs, read_table(spark, data_dir, "labels").where(f"NOT {IS_HELD_OUT}"))
+    return toxicity.score(docs, tagger).selectExpr(
+        "doc_id",
+        f"{IS_HELD_OUT} AS held_out",
+        "score",
+        f"int(score >= {TOXIC_FROM}D) AS predicted",
+        "size(spans) AS n_spans",
+        "to_json(spans) AS spans",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 80% of their four-word shingles, directly or through others."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicates.find_groups(docs, shingle_words=4).drop("n_rows")
+
+
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and tell whether it is worth keeping once its bad lines are gone."""
     assessed = quality.assess(read_table(spark, data_dir, "documents"))
@@ -31,6 +80,12 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessed.withColumns(summary).drop("line_faults", "text")
 
 
+def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents without the lines that equal or nearly equal an earlier line."""
+    left = fuzzy_lines.dedup_lines(read_table(spark, data_dir, "documents"))
+    return left.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def power_of_two_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut all documents into training sequences of up to 4096 tokens; report a checksum of each."""
     docs = read_table(spark, data_dir, "documents")
