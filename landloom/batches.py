@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import itertools
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from landloom import runtime
+from landloom.kernels import ragged
 from landloom.sources import files
 
 Kernel = Callable[..., Iterable[tuple]]
@@ -101,6 +103,37 @@ def map_groups(
     return groups.applyInArrow(run, schema)
 
 
+def stream_groups(
+    frame: DataFrame,
+    kernel: Kernel,
+    keys: Sequence[str],
+    order: Sequence[str],
+    inputs: Sequence[str],
+    outputs: str,
+) -> DataFrame:
+    """Like `map_groups`, for groups that need not fit in memory, such as the rows of one file.
+
+    `kernel` gets the values of the `keys`, then an iterator over the group's `inputs` in `order`,
+    as record batches.
+    """
+    ship_package(frame.sparkSession)
+    schema, build = _result_builder(frame, keys, outputs)
+
+    def stretches(stream: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in stream:
+            codes = (batch[key].dictionary_encode("encode").indices.to_numpy() for key in keys)
+            for start, size in zip(*ragged.groups(*codes)):
+                yield [batch[key][start] for key in keys], batch.select(inputs).slice(start, size)
+
+    def results(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, group in itertools.groupby(stretches(stream), lambda stretch: stretch[0]):
+            for made in kernel(*(value.as_py() for value in key), (rows for _, rows in group)):
+                yield build([pa.repeat(value, len(made[0])) for value in key], made)
+
+    ordered = runtime.spread(frame, *keys).sortWithinPartitions(*keys, *order)
+    return ordered.select(*keys, *inputs).mapInArrow(lambda rows: _bundled(results(rows)), schema)
+
+
 def one_row(*values: object) -> tuple:
     """What a kernel yields for a single row."""
     return tuple([value] for value in values)

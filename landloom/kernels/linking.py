@@ -13,3 +13,12 @@ def lowest_linked(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         apart = root[a] != root[b]
         a, b = root[a[apart]], root[b[apart]]
     return root
+
+
+def steps_to_last(successor: np.ndarray, is_last: np.ndarray) -> np.ndarray:
+    """How many steps lead from each node to the last one of its chain, by pointer doubling."""
+    ahead = np.where(is_last, np.arange(len(successor)), successor)
+    steps = (~is_last).astype(np.int64)
+    while (further := steps[ahead]).any():
+        steps, ahead = steps + further, ahead[ahead]
+    return steps

@@ -9,6 +9,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 
 
 def offsets(sizes: np.ndarray) -> np.ndarray:
@@ -62,6 +63,23 @@ def nest(sizes: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets(sizes), pa.int32()), values)
 
 
+def pack(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The stretches of `flat` between consecutive `bounds`, each as one binary value."""
+    buffers = [bounds.astype(np.int64) * flat.itemsize, np.ascontiguousarray(flat).view(np.uint8)]
+    return pa.Array.from_buffers(
+        pa.large_binary(), len(bounds) - 1, [None, *map(pa.py_buffer, buffers)]
+    )
+
+
+def unpack(values: pa.Array, dtype: DTypeLike = np.uint8) -> tuple[np.ndarray, np.ndarray]:
+    """Strings or binary values as one flat array of `dtype`, and the bounds of each in it."""
+    values = values.cast(pa.large_binary())
+    _, bounds, data = values.buffers()
+    bounds = np.frombuffer(bounds, np.int64)[values.offset : values.offset + len(values) + 1]
+    flat = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(dtype)
+    return flat, (bounds - bounds[0]) // flat.itemsize
+
+
 def list_sizes(lists: pa.Array) -> np.ndarray:
     """The length of each list; 0 for a null."""
     return lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)

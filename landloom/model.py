@@ -74,6 +74,11 @@ class TileScheme:
     def last_level(self) -> int:
         return self.level_of(self.max_scale)
 
+    def has_tiles_of(self, other: TileScheme) -> bool:
+        """Whether both have the same levels, tiles and tile coordinates, wherever they split."""
+        names = "first_level last_level west north root_span srid resolution".split()
+        return all(getattr(self, name) == getattr(other, name) for name in names)
+
     def grid(self, level: int) -> Grid:
         """The grid whose cells are the tiles of `level`."""
         return Grid(self.root_span / 2**level, self.srid, self.west, self.north)

@@ -1,4 +1,4 @@
-"""A join that stays even when one key holds a large share of the rows."""
+"""Joins that stay even when one key holds a large share of the rows, or that read little."""
 
 from __future__ import annotations
 
@@ -7,12 +7,43 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landloom import runtime
 from landloom.functions.grids import each
 
 LANE_ROWS = 1_000_000
 # This bounds the broadcast. Any further key holds less than a ten-thousandth of the rows.
 HOTTEST_KEYS = 10_000
 
+MAX_RECTANGLES = 32
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join `rows` to a narrow `lookup`: broadcast if its counted rows are few, else salted."""
+    lookup = runtime.checkpoint(lookup)
+    if (n_rows := lookup.count()) > runtime.MAX_BROADCAST_ROWS:
+        return salted_join(rows, lookup, keys, how)
+    return rows.join(runtime.sized_for_join(lookup, n_rows), list(keys), how)
+
+
+def rectangles_around(cells: DataFrame) -> list[tuple[int, int, int, int]]:
+    """A few (left, top, right, bottom) that hold all rows (column, row), however many there are.
+
+    Nearby cells share a rectangle, so cells in a few places get tight ones.
+    """
+    group = F.expr(f"pmod(xxhash64(x >> 3, y >> 3), {MAX_RECTANGLES})")
+    bounds = cells.toDF("x", "y").groupBy(group).agg(F.min("x"), F.min("y"), F.max("x"), F.max("y"))
+    return [row[1:] for row in bounds.collect()]
+
+
+def rows_at(table: DataFrame, keys: DataFrame, x: str, y: str) -> DataFrame:
+    """The rows of a stored table that match stored `keys`, scanning only near the keys' x and y."""
+    tests = [
+        f"{x} >= {left} AND {x} <= {right} AND {y} >= {top} AND {y} <= {bottom}"
+        for left, top, right, bottom in rectangles_around(keys.select(x, y))
+    ]
+    nearby = table.where(" OR ".join(["false", *tests]))
+    return nearby.join(runtime.sized_for_join(keys), keys.columns, "left_semi").select(table.columns)
+
 
 def salted_join(
     rows: DataFrame,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from landloom import runtime
 from landloom.functions import geometry, labels
 from landloom.functions.geometry import BOX
 from landloom.model import DEFAULT_SRID, Extent, ExtentLike, Grid
@@ -31,6 +32,14 @@ def select_fields(layer: DataFrame, *fields: str) -> DataFrame:
     return layer.select(*(name for name in structure if name in always), *fields)
 
 
+def fingerprint(layer: DataFrame, field: str, *settings: object) -> str:
+    """A name for all that a job with these settings reads of a layer and its attribute `field`."""
+    chosen = select_fields(layer, field).withColumnRenamed(field, "code")
+    # A hash of nested lists sees their numbers, but not where each list ends.
+    shape = F.expr("transform(geom.rings, ring -> nvl(array_size(ring), -1))")
+    return runtime.fingerprint(chosen.withColumn("shape", shape), field, *settings)
+
+
 def with_label(
     layer: DataFrame, field: str = "dlbm", unlabelled: Literal["keep", "drop", "fail"] = "keep"
 ) -> DataFrame:

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
 from landloom.sources import store
 
@@ -17,14 +16,13 @@ RunStage = Callable[[str, Callable[[str], object]], str]
 
 
 @contextmanager
-def resumable(source: DataFrame, folder: str, *settings: object) -> Iterator[RunStage]:
+def resumable(spark: SparkSession, folder: str, identity: str) -> Iterator[RunStage]:
     """Yield `stage(name, build)`, which calls `build` with a fresh folder and returns that folder.
 
-    If the last run in `folder` stopped early and had the same input files and `settings`, its
-    finished stages are returned without being built again. After a finished run, all start anew.
+    `identity` is a fingerprint of the input's content and of all settings. If the last run in
+    `folder` had the same and stopped early, its finished stages are returned without being built
+    again. After a finished run, all start anew.
     """
-    spark = source.sparkSession
-    identity = hashlib.sha256(repr((sorted(source.inputFiles()), settings)).encode()).hexdigest()
     if store.Store(spark, folder).notes.get("unfinished") != identity:
         with store.replace(spark, folder) as run:
             run.notes["unfinished"] = identity

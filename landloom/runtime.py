@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -43,6 +44,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def fingerprint(rows: DataFrame, *settings: object) -> str:
+    """A short name for a bag of rows, in whatever order or files they come, and some settings."""
+    hashes = F.xxhash64("*", *map(F.isnull, rows.columns))
+    content = rows.agg(F.count("*"), F.sum(hashes.cast("decimal(38, 0)"))).first()
+    return hashlib.sha256(repr((*content, *settings)).encode()).hexdigest()[:20]
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for a compute-heavy stage: the configured shuffle width, and at least one per core."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

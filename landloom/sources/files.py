@@ -5,11 +5,15 @@ from __future__ import annotations
 import contextlib
 import posixpath
 import uuid
+from collections.abc import Iterator
 from functools import lru_cache
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+_BUFFER_BYTES = 1 << 16
+
 
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` as Spark resolves it, with its scheme, so that it means the same in every task."""
@@ -29,25 +33,37 @@ def read_bytes(location: str) -> bytes:
 
 
 def write_bytes(location: str, content: bytes) -> None:
-    """Put a complete file in place, or leave what was there.
+    with writing(location) as stream:
+        stream.write(content)
+
+
+@contextlib.contextmanager
+def writing(location: str) -> Iterator[pa.NativeFile]:
+    """Put a complete file in place when the block ends, or leave what was there.
 
     The bytes go to a hidden name of this attempt's own and are then renamed, so retried and
     speculative tasks are harmless. A file that already has this content is not touched.
     """
     system, path = _resolve(location)
-    if system.get_file_info(path).size == len(content) and read_bytes(location) == content:
-        return
     folder = posixpath.dirname(path)
     system.create_dir(folder)
-    draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
+    draft, is_in_place = f"{folder}/.{uuid.uuid4().hex}.tmp", False
     try:
-        with system.open_output_stream(draft) as stream:
-            stream.write(content)
-        system.move(draft, path)
-    except OSError:
-        with contextlib.suppress(OSError):
-            system.delete_file(draft)
-        raise
+        with system.open_output_stream(draft, buffer_size=_BUFFER_BYTES) as stream:
+            yield stream
+        if not _are_equal(system, draft, path):
+            system.move(draft, path)
+            is_in_place = True
+    finally:
+        if not is_in_place:
+            with contextlib.suppress(OSError):
+                system.delete_file(draft)
+
+
+def open_file(location: str) -> pa.NativeFile:
+    """A file to be read at any position."""
+    system, path = _resolve(location)
+    return system.open_input_file(path)
 
 
 def make_folder(location: str) -> None:
@@ -66,6 +82,14 @@ def entries(folder: str) -> list[fs.FileInfo]:
     return system.get_file_info(fs.FileSelector(path))
 
 
+def _are_equal(system: fs.FileSystem, *paths: str) -> bool:
+    if len({info.size for info in system.get_file_info(list(paths))}) > 1:
+        return False
+    with system.open_input_file(paths[0]) as first, system.open_input_file(paths[1]) as second:
+        chunks = iter(lambda: first.read(_BUFFER_BYTES), b"")
+        return all(chunk == second.read(len(chunk)) for chunk in chunks)
+
+
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     """Split by hand, as file names may hold spaces, '%' or '#', which a URI parser would change."""
     scheme, separator, rest = location.partition("://")

@@ -6,6 +6,7 @@ hold both, and an audit has to see them, so the executors list and fetch the fil
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -15,12 +16,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from landloom import batches, runtime
-from landloom.sources import files, store
+from landloom.sources import files
 from landloom.sources.store import Store
 
 # The path of a folder, or a table with one row per file and its `path` relative to that folder.
 Folder = str | DataFrame
 
+# A job that writes shapefiles or images publishes them together, as the store's folder of this name.
+# So a plain listing of that folder never shows the files of a run on other input.
+FILE_SET = "set"
+
+_ENTRIES_AT_ONCE = 10_000
+
 
 def list_folder(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
     """The files of a folder: path (relative), size_bytes and modified_at (UTC).
@@ -52,32 +59,10 @@ def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def current_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files directly in a folder, without those that its report calls leftovers."""
-    listing, report = list_folder(spark, folder), report_of(spark, folder)
-    if "leftovers" not in report:
-        return listing
-    return listing.join(report.read("leftovers"), "path", "left_anti")
-
-
-def report_of(spark: SparkSession, folder: str) -> Store:
-    """The tables of the last finished job that wrote its files directly into `folder`."""
-    return Store(spark, f"{folder}/report")
-
-
-def publish_report(folder: str, written: DataFrame, **tables: DataFrame) -> Store:
-    """Publish the table `files`, with the `path` of each file written, and any other `tables`.
-
-    Files of earlier runs that this run did not write again are never deleted. They are listed in
-    the table `leftovers`, and the readers of this library pass over them.
-    """
-    previous, paths = report_of(written.sparkSession, folder), written.select("path")
-    if "files" in previous:
-        earlier = previous.read_or_empty("leftovers", paths).union(
-            previous.read("files").select("path")
-        )
-        tables["leftovers"] = earlier.join(paths, "path", "left_anti")
-    return store.save(previous.folder, files=written, **tables)
+def located(spark: SparkSession, folder: str) -> str:
+    """Where the files of a folder are: in it, or in the set that a job last published there."""
+    published = Store(spark, folder)
+    return published.path(FILE_SET) if FILE_SET in published else folder
 
 
 def fetch(paths: DataFrame, folder: str, contents: dict[str, str]) -> DataFrame:
@@ -106,11 +91,12 @@ def _write(paths: pa.Array, contents: pa.Array, root: str) -> Iterator[tuple]:
 
 def _list(prefixes: pa.Array, root: str) -> Iterator[tuple]:
     for row, prefix in enumerate(prefixes.to_pylist()):
-        found = [
-            (prefix + entry.base_name, entry.size, (entry.mtime_ns or 0) // 1000, entry.is_file)
-            for entry in files.entries(f"{root}/{prefix}")
-        ]
-        yield [row] * len(found), *map(list, zip(*found))
+        for some in itertools.batched(files.entries(f"{root}/{prefix}"), _ENTRIES_AT_ONCE):
+            found = [
+                (prefix + entry.base_name, entry.size, (entry.mtime_ns or 0) // 1000, entry.is_file)
+                for entry in some
+            ]
+            yield [row] * len(found), *map(list, zip(*found))
 
 
 def _fetch(*columns: pa.Array, root: str) -> Iterator[tuple]:

@@ -1,49 +1,47 @@
-"""Output folders whose Parquet tables change together or not at all.
+"""Output folders whose Parquet tables and plain files change together or not at all.
 
 Every write goes to a fresh *edition* inside the folder. One small file, CURRENT.json, names the
 directories that make up each table, and replacing that file publishes the edition. A job that stops
 half way therefore leaves the previous result in place, and a reader never sees a mix.
 
-A table may be kept in *parts*, so that an update rewrites only the parts that it touches. Nothing
-is ever deleted; `Store.superseded` lists what a retention job may remove. One writer at a time.
+An update adds a *part* to a table: its new rows, and the keys whose older rows they replace. Parts
+of similar size are folded into one, so a table has a few dozen at most, however it grows. Nothing is
+ever deleted; `Store.superseded` lists what a retention job may remove. One writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landloom import runtime
 from landloom.sources import files
 
-_PART = "store_part"
+# Every part but the newest has at least this many times the rows of the next one.
+FOLD = 4
 
 
 @dataclass(frozen=True)
-class InParts:
-    """Rows to be stored by `part`.
+class Part:
+    """Rows to add to a table, in place of the stored rows that match any row of `replacing`.
 
-    With `replacing`, all other stored parts stay as they are. `regroup` shuffles the rows of a part
-    together first, which avoids small files; it is not needed for a few large parts.
+    Rows that are equal in the expressions `together` share files and lie in that order, so filters on
+    them skip most of a file. The column `by` gets a directory for each of its values.
     """
 
     rows: DataFrame
-    part: Column
-    replacing: Collection[str] | None = None
-    regroup: bool = True
-
-
-def rows_per_part(rows: DataFrame, part: Column) -> dict[str, int]:
-    """The parts that `rows` fall into, one entry per directory, and how many rows each gets."""
-    return dict(rows.groupBy(part.cast("string")).count().collect())
+    replacing: DataFrame | None = None
+    together: Sequence[str] = ()
+    by: str | None = None
 
 
 class Store:
@@ -60,21 +58,16 @@ class Store:
     def __contains__(self, name: str) -> bool:
         return name in self._tables or name in self._folders
 
-    def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
-        """A table, or only the named parts of it."""
-        stored = self.parts(name)
-        chosen = stored if parts is None else stored.keys() & set(parts)
-        reader = self.spark.read.schema(StructType.fromJson(self._tables[name]["schema"]))
-        return reader.parquet(*(f"{self.folder}/{stored[part]}" for part in sorted(chosen)))
+    def read(self, name: str) -> DataFrame:
+        """A table. Filters on it reach the files of all its parts."""
+        return self._current(name, self.parts(name))
 
-    def read_or_empty(
-        self, name: str, like: DataFrame, parts: Collection[str] | None = None
-    ) -> DataFrame:
+    def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """The same, but a table that was never written has no rows and the columns of `like`."""
-        return self.read(name, parts) if name in self else like.limit(0)
+        return self.read(name) if name in self else like.limit(0)
 
-    def parts(self, name: str) -> dict[str, str]:
-        """The directory of each part of a table, relative to the folder."""
+    def parts(self, name: str) -> list[dict]:
+        """Where each part of a table has its `rows` and replaced `keys`, the oldest first."""
         if name not in self._tables:
             raise FileNotFoundError(f"{self.folder} holds no table {name!r}")
         return self._tables[name]["parts"]
@@ -85,11 +78,33 @@ class Store:
 
     def superseded(self) -> list[str]:
         """The editions that the published state no longer uses."""
-        places = [path for name in self._tables for path in self.parts(name).values()]
+        places = [part["rows"] for name in self._tables for part in self.parts(name)]
         used = {place.partition("/")[0] for place in (*places, *self._folders.values())}
         names = {entry.base_name for entry in files.entries(self.folder)} - used
         return [f"{self.folder}/{name}" for name in sorted(names) if name.startswith("edition-")]
 
+    def _current(self, name: str, parts: list[dict]) -> DataFrame:
+        """The rows of consecutive parts that no later one of them replaces."""
+
+        def numbered(kind: str, first: int) -> list[DataFrame]:
+            return [
+                self._open(name, part, kind).withColumn(f"_{kind}_part", F.lit(number))
+                for number, part in enumerate(parts)
+                if number >= first and kind in part
+            ]
+
+        rows = reduce(DataFrame.union, numbered("rows", 0))
+        if lists := numbered("keys", 1):
+            keys = reduce(DataFrame.union, lists)
+            matches = [rows[key] == keys[key] for key in keys.columns[:-1]]
+            keys = runtime.sized_for_join(keys, sum(part.get("n_keys", 0) for part in parts[1:]))
+            rows = rows.join(keys, [*matches, F.expr("_rows_part < _keys_part")], "left_anti")
+        return rows.drop("_rows_part")
+
+    def _open(self, name: str, part: dict, kind: str) -> DataFrame:
+        schema = StructType.fromJson(self._tables[name][kind])
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{part[kind]}").to(schema)
+
 
 class Edition(Store):
     """The next state of an output folder. It can be read like a store while it is being written."""
@@ -100,13 +115,17 @@ class Edition(Store):
         if not keep:
             self._tables, self._folders, self.notes = {}, {}, {}
 
-    def write(self, **tables: DataFrame | InParts) -> None:
-        """Write tables, side by side, under their keyword names."""
+    def write(self, **tables: DataFrame | Part) -> None:
+        """Write whole tables, or add parts to them, side by side, under their keyword names."""
         runtime.together(self.spark, *(partial(self._write, *table) for table in tables.items()))
 
-    def new_folder(self, name: str) -> str:
-        """An empty folder for plain files, published with this edition."""
-        self._folders[name] = f"{self._name}/{name}"
+    def new_folder(self, name: str, identity: str | None = None) -> str:
+        """A folder for plain files, published with this edition.
+
+        Runs that would write the same files may give the same `identity`. They share one folder, so
+        a restart or a rerun completes what is there instead of making a second copy.
+        """
+        self._folders[name] = f"{f'edition-{identity}' if identity else self._name}/{name}"
         files.make_folder(self.path(name))
         return self.path(name)
 
@@ -114,25 +133,47 @@ class Edition(Store):
         state = {"tables": self._tables, "folders": self._folders, "notes": self.notes}
         files.write_bytes(self._pointer, json.dumps(state, sort_keys=True).encode())
 
-    def _write(self, name: str, table: DataFrame | InParts) -> None:
-        place = f"{self._name}/{name}"
-        location = f"{self.folder}/{place}"
-        if isinstance(table, DataFrame):
-            table.write.parquet(location)
-            rows, parts = table, {"": place}
+    def _write(self, name: str, table: DataFrame | Part) -> None:
+        if isinstance(table, Part) and name in self:
+            self._fold(name, table)
         else:
-            rows, parts = table.rows, {}
-            labelled = rows.withColumn(_PART, table.part.cast("string"))
-            grouped = labelled.hint("rebalance", _PART) if table.regroup else labelled
-            grouped.write.partitionBy(_PART).parquet(location)
-            if table.replacing is not None and name in self:
-                stored = self.parts(name)
-                parts = {part: stored[part] for part in stored.keys() - set(table.replacing)}
-            for entry in files.entries(location):
-                column, _, part = entry.base_name.partition("=")
-                if column == _PART:
-                    parts[part] = f"{place}/{entry.base_name}"
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": parts}
+            table = table if isinstance(table, Part) else Part(table)
+            self._tables[name] = {"parts": []}
+        self._append(name, table, name)
+
+    def _fold(self, name: str, like: Part) -> None:
+        """Merge the newest parts for as long as they are not much smaller than the one before."""
+        parts = self.parts(name)
+        if len(parts) < 2:
+            return
+        for part in parts:
+            if "size" not in part:
+                part["size"] = max(self._open(name, part, "rows").count(), part.get("n_keys", 0), 1)
+        first = len(parts) - 1
+        while first and parts[first - 1]["size"] < FOLD * sum(p["size"] for p in parts[first:]):
+            first -= 1
+        if len(folded := parts[first:]) > 1:
+            lists = [self._open(name, part, "keys") for part in folded if "keys" in part]
+            keys = reduce(DataFrame.union, lists) if lists else None
+            merged = Part(self._current(name, folded), keys, like.together, like.by)
+            del parts[first:]
+            self._append(name, merged, f"{name}-folded")
+
+    def _append(self, name: str, part: Part, directory: str) -> None:
+        table, rows = self._tables[name], part.rows
+        if part.together:
+            order = {f"_order{i}": F.expr(key) for i, key in enumerate(part.together)}
+            rows = rows.withColumns(order).hint("rebalance", *order)
+            rows = rows.sortWithinPartitions(*filter(None, [part.by]), *order).drop(*order)
+        written = {"rows": f"{self._name}/{directory}"}
+        rows.write.parquet(f"{self.folder}/{written['rows']}", partitionBy=part.by)
+        table["rows"] = rows.schema.toNullable().jsonValue()
+        if part.replacing is not None and table["parts"]:
+            written["keys"] = f"{written['rows']}-replaces"
+            part.replacing.distinct().write.parquet(f"{self.folder}/{written['keys']}")
+            table["keys"] = part.replacing.schema.toNullable().jsonValue()
+            written["n_keys"] = self._open(name, written, "keys").count()
+        table["parts"].append(written)
 
 
 @contextmanager
@@ -151,7 +192,7 @@ def update(spark: SparkSession, folder: str) -> Iterator[Edition]:
     edition.publish()
 
 
-def save(folder: str, **tables: DataFrame | InParts) -> Store:
+def save(folder: str, **tables: DataFrame | Part) -> Store:
     """Replace the contents of `folder` by the given tables."""
     first = next(iter(tables.values()))
     spark = (first if isinstance(first, DataFrame) else first.rows).sparkSession

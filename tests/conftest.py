@@ -22,22 +22,32 @@ def spark():
     return session
 
 
+class OnDemand(dict):
+    """Makes each value when it is first asked for, so only tests of the sample need its folder."""
+
+    def __init__(self, make):
+        self._make = make
+
+    def __missing__(self, name):
+        return self.setdefault(name, self._make(name))
+
+
 @pytest.fixture(scope="session")
-def data_folders(tmp_path_factory):
+def data_folders(spark, tmp_path_factory):
     """Three sets of tables: the 'sample', small made-up ones with 'odd' rows, and 'empty' ones."""
-    folders = {name: str(tmp_path_factory.mktemp(name)) for name in ("odd", "empty")}
-    folders["sample"] = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    for table in made_up.TABLES:
-        file = f"{table.__name__}.parquet"
-        for name, rows in (("odd", table()), ("empty", [])):
-            made_up.write_rows(rows, f"{folders['sample']}/{file}", f"{folders[name]}/{file}")
+    folders = OnDemand(lambda _sample: os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    for name in ("odd", "empty"):
+        folders[name] = str(tmp_path_factory.mktemp(name))
+        for table in made_up.TABLES:
+            path = f"{folders[name]}/{table.__name__}.parquet"
+            made_up.write_rows(table() if name == "odd" else [], table.__name__, path)
     return folders
 
 
 @pytest.fixture(scope="session")
 def expected(data_folders):
     """The brute-force view of each set of tables."""
-    return {name: Expected(folder) for name, folder in data_folders.items()}
+    return OnDemand(lambda name: Expected(data_folders[name]))
 
 
 @pytest.fixture(scope="session")

@@ -6,6 +6,7 @@ columns whose value is free, such as file names.
 
 import json
 import math
+import re
 import statistics
 from collections import Counter, defaultdict
 from functools import cached_property
@@ -121,6 +122,13 @@ class Tables:
     def tiles(self) -> dict:
         return tile_set(self.features)
 
+    @cached_property
+    def source_packages(self) -> dict:
+        """Each source's features and tile set."""
+        source_of = {row[1]: row[0] for row in self.valid_rows}
+        by_source = grouped((source_of[feature[0]], feature) for feature in self.features)
+        return {source: (features, tile_set(features)) for source, features in by_source.items()}
+
     @cached_property
     def mosaic(self) -> dict:
         cells = sorted(self.rows("raster_cells"), key=lambda cell: cell["raster_id"])
@@ -279,6 +287,34 @@ class Expected(Tables):
                     *shapes.box(finite),
                 )
 
+    def check_shard_crs(self):
+        layout = r'GEOGCS\["(.*?)",.*SPHEROID\[.*?,(.*?),(.*?)]],PRIMEM\[.*,(.*)],UNIT\[.*,(.*)]]'
+        for path, records in self.shards.items():
+            if isinstance(records, str):
+                continue
+            if (text := self.shard_files.get(path[:-3] + "prj")) is None:
+                yield path, len(records), "undeclared", None, None, None, 4610
+            elif found := re.fullmatch(layout, text.decode()):
+                numbers = list(map(float, found.groups()[1:]))
+                assert numbers == [6378140, 298.257, 0, 0.0174532925199433]
+                yield path, len(records), "matching", found[1], *numbers[:2], 4610
+            else:
+                yield path, len(records), "malformed", None, None, None, None
+
+    def merge_shard_attributes(self):
+        merged, is_number = {}, defaultdict(lambda: True)
+        for path, outcome in self.shards.items():
+            if isinstance(outcome, list) or outcome == "no_field":
+                dbf = self.shard_files[path[:-3] + "dbf"]
+                merged[path] = codecs.read_shp(self.shard_files[path])[1], codecs.read_dbf(dbf)
+                for name, kind in zip(merged[path][1], dbf[43::32]):
+                    is_number[name] &= kind in b"NF"
+        for (path, (stored, fields)), name in product(merged.items(), is_number):
+            for i, rings in enumerate(stored):
+                text = fields[name][i] or None if name in fields else None
+                kind, *values = ("number", None, text and float(text)) if is_number[name] else ("text", text, None)
+                yield path, i + 1, name, kind, shapes.vertex_count(rings or []), *values
+
     def merge_features(self):
         for row in self.rows("parcels"):
             n_vertices = shapes.vertex_count(shapes.sound_rings((row["geom"] or {}).get("rings")))
@@ -452,15 +488,35 @@ class Expected(Tables):
             )
 
     def tile_packages_per_source(self):
-        source_of = {row[1]: row[0] for row in self.valid_rows}
-        for source, features in grouped(
-            (source_of[feature[0]], feature) for feature in self.features
-        ).items():
-            tiles = tile_set(features)
-            yield (
-                source,
-                len(features),
-                len(tiles),
-                max(tiles)[0],
-                sum(len(shown) for _, shown in tiles.values()),
-            )
+        for source, (features, tiles) in self.source_packages.items():
+            n_shown = sum(len(shown) for _, shown in tiles.values())
+            yield source, len(features), len(tiles), max(tiles)[0], n_shown
+
+    def merge_tile_packages(self):
+        def is_split(tile, weight):
+            return weight > 1000 and tile[0] < 19
+
+        def below(z, tx, ty):
+            for dx, dy in product((0, 1), repeat=2) if (z, tx, ty) in split else ():
+                yield z + 1, 2 * tx + dx, 2 * ty + dy
+                yield from below(z + 1, 2 * tx + dx, 2 * ty + dy)
+
+        def in_degrees(ring, z, tx, ty):
+            return [(-180 + (tx + x / 4096) * 360 / 2**z, 90 - (ty + y / 4096) * 360 / 2**z) for x, y in ring]
+
+        packages = {source: tiles for source, (_, tiles) in self.source_packages.items()}
+        split = {t for tiles in packages.values() for t in tiles if is_split(t, tiles[t][0])}
+        rings_of = {feature_id: rings for feature_id, _, rings in self.features}
+        found = {tile: [] for tile in ((0, 0, 0), *below(0, 0, 0))}
+        for source, tiles in packages.items():
+            for tile, (weight, shown) in tiles.items():
+                for feature_id, label, _ in shown:
+                    found[tile].append((source, False, label))
+                    cut = shapes.cut_to_tile(rings_of[feature_id], *tile)
+                    rounded = [in_degrees(ring, *tile) for ring in cut if shapes.double_area(ring)]
+                    for deeper in () if is_split(tile, weight) else below(*tile):
+                        if sum(map(shapes.double_area, shapes.cut_to_tile(rounded, *deeper))):
+                            found[deeper].append((source, True, label))
+        for tile, features in found.items():
+            sums = (sum(feature[i] for feature in features) for i in (1, 2))
+            yield *tile, len(features), len({feature[0] for feature in features}), *sums

@@ -25,12 +25,17 @@ def shp_file(shapes: list, shape_type: int = 5) -> bytes:
 
 
 def dbf_file(**fields: list[str]) -> bytes:
-    rows = [
-        b" " + b"".join(text.encode().ljust(12) for text in row) for row in zip(*fields.values())
-    ]
+    """A table of text fields."""
+    return typed_dbf_file(*((name, "C", [t.encode() for t in texts]) for name, texts in fields.items()))
+
+
+def typed_dbf_file(*fields: tuple[str, str, list[bytes]]) -> bytes:
+    """A table of fields (name, type letter, values)."""
+    columns = [values for *_, values in fields]
+    rows = [b" " + b"".join(value.ljust(12) for value in row) for row in zip(*columns)]
     header = struct.pack("<B3xIHH20x", 3, len(rows), 33 + 32 * len(fields), 1 + 12 * len(fields))
-    heads = b"".join(struct.pack("<11sc4xB15x", name.encode(), b"C", 12) for name in fields)
-    return header + heads + b"\r" + b"".join(rows)
+    heads = (struct.pack("<11sc4xB15x", name.encode(), kind.encode(), 12) for name, kind, _ in fields)
+    return header + b"".join(heads) + b"\r" + b"".join(rows)
 
 
 def read_shp(content: bytes) -> tuple[int, list] | None:
@@ -204,21 +209,15 @@ def _drawn(commands: list[int]) -> list:
 
 
 def read_vector_tile(payload: bytes) -> list[tuple[int, int, list]]:
-    """(id, label, closed rings) of each polygon, through all layers."""
-    found, layers = [], [_message(layer) for layer in _message(bytes(payload))[3]]
-    assert len({layer[1][0] for layer in layers}) == len(layers)
-    for layer in layers:
-        assert (layer[15], layer[5], layer[3]) == ([2], [4096], [b"label"])
-        assert len(set(layer[4])) == len(layer[4])
-        for feature in map(_message, layer[2]):
-            key, value = _packed(feature[2][0])
-            assert (key, feature[3]) == (0, [3])
-            feature_id = int.from_bytes(feature[1][0].to_bytes(8), signed=True)
-            found.append(
-                (
-                    feature_id,
-                    _signed(_message(layer[4][value])[6][0]),
-                    _drawn(_packed(feature[4][0])),
-                )
-            )
+    """(id, label, closed rings) of each polygon in a tile whose only layer is 'features'."""
+    (layer,) = map(_message, _message(bytes(payload))[3])
+    assert (layer[1], layer[15], layer[5], layer[3]) == ([b"features"], [2], [4096], [b"label"])
+    assert len(set(layer[4])) == len(layer[4])
+    found = []
+    for feature in map(_message, layer[2]):
+        key, value = _packed(feature[2][0])
+        assert (key, feature[3]) == (0, [3])
+        feature_id = int.from_bytes(feature[1][0].to_bytes(8), signed=True)
+        label = _signed(_message(layer[4][value])[6][0])
+        found.append((feature_id, label, _drawn(_packed(feature[4][0]))))
     return found

@@ -8,7 +8,10 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from landloom.sources.tables import SCHEMAS
 from tests.support.codecs import dbf_file, shp_file, tiff_file
 from tests.support.shapes import CELL
 
@@ -456,9 +459,9 @@ TABLES = (
 )
 
 
-def write_rows(rows: list[tuple], like: str, path: str) -> None:
-    """Write rows with the schema of the Parquet file `like`."""
-    schema = pq.read_schema(like)
+def write_rows(rows: list[tuple], table: str, path: str) -> None:
+    """Write rows with the schema of one of the input tables."""
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
     pq.write_table(
         pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path
     )

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from pathlib import Path
 
+from landloom.sources.folders import FILE_SET
 from tests.support import codecs
 from tests.support.shapes import CELL
 
@@ -11,6 +12,11 @@ def local(location: str) -> Path:
     return Path(location.removeprefix("file:"))
 
 
+def file_set(stored) -> Path:
+    """The folder of the shapefiles or images that a job published."""
+    return local(stored.path(FILE_SET))
+
+
 def cells_of(raster) -> dict[tuple[int, int], int]:
     """The cells of a DataFrame of patches, none of which may occur twice."""
     cells = [

@@ -2,7 +2,7 @@
 
 import math
 from fractions import Fraction
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 CELL = 0.00017166
 
@@ -84,6 +84,41 @@ def covered_cells(rings: list, cell: float = CELL) -> set[tuple[int, int]]:
     return cells
 
 
+def common_area(*shapes: list) -> float:
+    """The area in cells that lies in all shapes, summed over thin strips without any vertex."""
+    boxes = [box(rings) for rings in shapes]
+    (west, south), (east, north) = (
+        [end(bounds[at] for bounds in boxes) for at in axes] for end, axes in ((max, (0, 1)), (min, (2, 3)))
+    )
+    if west >= east or south >= north:
+        return 0.0
+    edges = [
+        (*sorted((y - south, x - west) for x, y in (a, b)), number, 1 if a[1] < b[1] else -1)
+        for number, rings in enumerate(shapes)
+        for ring in rings
+        for a, b in pairwise(ring)
+        if a[1] != b[1] and min(a[1], b[1]) < north and max(a[1], b[1]) > south
+    ]
+
+    def x_at(edge: tuple, y: float) -> float:
+        (y1, x1), (y2, x2) = edge[:2]
+        return x1 + (y - y1) * (x2 - x1) / (y2 - y1)
+
+    total, levels = 0.0, {min(max(y, 0), north - south) for edge in edges for y, _ in edge[:2]}
+    for low, high in pairwise(sorted(levels)):
+        present, cuts = [e for e in edges if e[0][0] <= low and e[1][0] >= high], {low, high}
+        for (a, b), (c, d) in combinations([(x_at(e, low), x_at(e, high)) for e in present], 2):
+            if (a - c) * (b - d) < 0:
+                cuts.add(low + (high - low) * (a - c) / (a - c - (b - d)))
+        for start, end in pairwise(sorted(cuts)):
+            winding = [0] * len(shapes)
+            met = sorted((x_at(e, (start + end) / 2), *e[2:]) for e in present)
+            for (x, number, turn), (following, *_) in pairwise(met):
+                winding[number] += turn
+                total += all(winding) * (following - x) * (end - start)
+    return total / CELL**2
+
+
 def clip(ring: list, side: float) -> list:
     """The part of a closed ring inside the square from 0 to `side`, closed, or an empty list."""
     for axis, line, sign in ((0, 0, 1), (0, side, -1), (1, 0, 1), (1, side, -1)):

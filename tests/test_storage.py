@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from landloom import runtime
 from landloom.plans import stages
 from landloom.sources import files, folders, store
-from landloom.sources.store import InParts, Store
+from landloom.sources.store import Part, Store
 from tests.support import made_up
 from tests.support.outputs import local, plan_of
 
 
-def ids(stored, *parts):
-    return sorted(row.id for row in stored.read("numbers", *parts).collect())
+def ids(stored):
+    return sorted(row.id for row in stored.read("numbers").collect())
 
 
 def test_a_failed_job_leaves_the_previous_tables(spark, tmp_path):
@@ -28,15 +28,31 @@ def test_a_failed_job_leaves_the_previous_tables(spark, tmp_path):
     assert (ids(first), ids(second), len(second.superseded())) == ([0, 1, 2], [0], 2)
 
 
-def test_an_update_rewrites_only_the_named_parts(spark, tmp_path):
-    part = F.col("id") % 3 - 1
-    old = store.save(str(tmp_path), numbers=InParts(spark.range(9), part), other=spark.range(1))
+def test_an_update_writes_only_its_own_rows(spark, tmp_path):
+    numbers = spark.range(40).withColumn("key", F.col("id") % 3 - 1)
+    old = store.save(str(tmp_path), numbers=numbers.where("id < 9"), other=spark.range(1))
     with store.update(spark, str(tmp_path)) as edition:
-        edition.write(numbers=InParts(spark.range(30, 31), part, replacing=["-1", "0"]))
+        edition.write(numbers=Part(numbers.where("id = 30"), spark.range(-1, 1).toDF("key")))
 
     new = Store(spark, str(tmp_path))
-    assert (ids(new), ids(new, ["-1", "7"]), ids(new, [])) == ([2, 5, 8, 30], [30], [])
-    assert new.parts("numbers")["1"] == old.parts("numbers")["1"] and "other" in new
+    assert ids(new) == [2, 5, 8, 30]
+    assert new.parts("numbers")[0] == old.parts("numbers")[0] and "other" in new
+
+
+def test_many_updates_leave_few_parts(spark, tmp_path):
+    for number in range(14):
+        with store.update(spark, str(tmp_path)) as edition:
+            rows = spark.range(10 * number, 10 * number + 10, numPartitions=1)
+            edition.write(numbers=Part(rows, spark.range(5 * number, 5 * number + 1)))
+        assert len(edition.parts("numbers")) <= 3
+    assert ids(edition) == [n for n in range(140) if n % 5 or not 0 < n < 70]
+
+
+def test_a_fingerprint_follows_the_content_and_not_the_layout(spark):
+    rows = spark.range(100)
+    assert runtime.fingerprint(rows, "a") == runtime.fingerprint(rows.repartition(7), "a")
+    others = (rows, "a"), (rows, "b"), (rows.union(rows), "a"), (spark.range(1, 101), "a")
+    assert len({runtime.fingerprint(*other) for other in others}) == 4
 
 
 def test_a_listing_shows_hidden_and_empty_files(spark, tmp_path):
@@ -84,7 +100,7 @@ def test_stages_resume_only_an_unfinished_run_with_the_same_settings(spark, tmp_
     built = []
 
     def run(setting, stop=False):
-        with stages.resumable(spark.range(1), str(tmp_path), setting) as stage:
+        with stages.resumable(spark, str(tmp_path), setting) as stage:
             assert local(stage("first", lambda _: built.append(setting))).is_dir()
             if stop:
                 raise InterruptedError
