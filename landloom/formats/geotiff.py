@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import struct
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal, InvalidOperation
 from enum import IntEnum
+from typing import BinaryIO
 
 import numpy as np
 
@@ -41,14 +43,28 @@ _STRIP_TARGET_BYTES = 1 << 16
 
 @dataclass(frozen=True)
 class Image:
-    """Pixels by row and column, and where on the ground they lie."""
+    """Rows of pixels, and where on the ground they lie.
 
-    pixels: np.ndarray
+    With `row_at`, row i of the image is `rows[row_at[i]]`. So a file whose empty rows share one strip
+    takes no more memory than it has bytes.
+    """
+
+    rows: np.ndarray
     west: float
     north: float
     pixel_size: float
     nodata: int | None
     srid: int | None
+    row_at: np.ndarray | None = None
+
+    @property
+    def shape(self) -> tuple[int, int]:
+        return len(self.rows if self.row_at is None else self.row_at), self.rows.shape[1]
+
+    @property
+    def pixels(self) -> np.ndarray:
+        """All pixels by row and column."""
+        return self.rows if self.row_at is None else self.rows[self.row_at]
 
     def has_data(self, values: np.ndarray) -> np.ndarray:
         return np.ones(values.shape, bool) if self.nodata is None else values != self.nodata
@@ -74,7 +90,7 @@ def decode(content: bytes) -> Image:
         tags = _read_tags(content, order)
     except struct.error:
         raise Unreadable("cut_off") from None
-    pixels = _read_pixels(content, order, tags)
+    rows, row_at = _find_rows(content, order, tags)
 
     scale, tie = tags.get(Tag.PIXEL_SCALE, ()), tags.get(Tag.TIEPOINT, ())
     if len(scale) < 2 or len(tie) < 6 or not all(map(math.isfinite, (*scale[:2], *tie[:5]))):
@@ -86,7 +102,7 @@ def decode(content: bytes) -> Image:
         key: value for key, place, value in zip(keys[::4], keys[1::4], keys[3::4]) if not place
     }
     west, north = tie[3] - tie[0] * scale[0], tie[4] + tie[1] * scale[0]
-    return Image(pixels, west, north, scale[0], _nodata(tags), inline.get(_SRID_KEY))
+    return Image(rows, west, north, scale[0], _nodata(tags), inline.get(_SRID_KEY), row_at)
 
 
 def _read_tags(content: bytes, order: str) -> dict[int, tuple]:
@@ -105,7 +121,9 @@ def _read_tags(content: bytes, order: str) -> dict[int, tuple]:
     return tags
 
 
-def _read_pixels(content: bytes, order: str, tags: dict[int, tuple]) -> np.ndarray:
+def _find_rows(content: bytes, order: str, tags: dict[int, tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """A view whose item i is the row that starts at byte i, and the byte where each row starts."""
+
     def single(tag: Tag, default: int) -> int:
         return int(tags.get(tag, (default,))[0])
 
@@ -116,17 +134,17 @@ def _read_pixels(content: bytes, order: str, tags: dict[int, tuple]) -> np.ndarr
     if not (plain and kind and bits in (8, 16, 32, 64) and min(width, height, strip_rows) > 0):
         raise Unreadable("unsupported")
 
-    row_bytes, view = width * bits // 8, memoryview(content)
-    strips = [
-        view[int(place) : int(place) + min(strip_rows, height - row) * row_bytes]
-        for place, row in zip(tags[Tag.STRIP_OFFSETS], range(0, height, strip_rows))
-    ]
-    understated = any(
-        size < len(strip) for size, strip in zip(tags.get(Tag.STRIP_BYTES, ()), strips)
-    )
-    if understated or sum(map(len, strips)) != height * row_bytes:
+    row_bytes, firsts = width * bits // 8, range(0, height, strip_rows)
+    places = [int(place) for place in tags[Tag.STRIP_OFFSETS][: len(firsts)]]
+    sizes = [min(strip_rows, height - row) * row_bytes for row in firsts[: len(places)]]
+    understated = any(stated < size for stated, size in zip(tags.get(Tag.STRIP_BYTES, ()), sizes))
+    fit = all(0 <= place <= len(content) - size for place, size in zip(places, sizes))
+    if understated or not fit or len(places) < len(firsts):
         raise Unreadable("cut_off")
-    return np.frombuffer(b"".join(strips), f"{order}{kind}{bits // 8}").reshape(height, width)
+    strip, within = np.divmod(np.arange(height), min(strip_rows, height))
+    shape, dtype = (len(content) - row_bytes + 1, width), f"{order}{kind}{bits // 8}"
+    rows = np.ndarray(shape, dtype, content, strides=(1, bits // 8))
+    return rows, np.array(places)[strip] + within * row_bytes
 
 
 def _nodata(tags: dict[int, tuple]) -> int | None:
@@ -140,10 +158,55 @@ def _nodata(tags: dict[int, tuple]) -> int | None:
 
 def encode(image: Image) -> bytes:
     """The little-endian file of an image in a geographic coordinate system."""
-    (height, width), dtype = image.pixels.shape, image.pixels.dtype
-    data = image.pixels.astype(dtype.newbyteorder("<"), copy=False).tobytes()
-    strip_rows = max(1, _STRIP_TARGET_BYTES // (width * dtype.itemsize))
-    strips = range(0, len(data), strip_rows * width * dtype.itemsize)
+    data = _little_endian(image.pixels)
+    row_bytes = len(data) // image.shape[0]
+    strip_rows = max(1, _STRIP_TARGET_BYTES // row_bytes)
+    starts = range(0, len(data), strip_rows * row_bytes)
+    sizes = [min(starts.step, len(data) - start) for start in starts]
+    trailer = _trailer(image, image.shape[0], len(data), strip_rows, starts, sizes)
+    return b"".join((_header(len(data)), data, trailer))
+
+
+def write_sparse(
+    stream: BinaryIO,
+    blank: Image,
+    height: int,
+    n_filled: int,
+    bands: Iterable[tuple[np.ndarray, np.ndarray]],
+) -> None:
+    """Write an image as its `n_filled` rows with data come, in `bands` of (row numbers, pixels).
+
+    Each row is a strip, and all rows without data share one: the single row of `blank`.
+    """
+    row_bytes, filled = blank.rows.nbytes, []
+    stream.write(_header((n_filled + 1) * row_bytes) + _little_endian(blank.rows))
+    for numbers, pixels in bands:
+        stream.write(_little_endian(pixels))
+        filled.append(numbers)
+    starts = np.zeros(height, np.int64)
+    starts[np.concatenate(filled)] = row_bytes * np.arange(1, n_filled + 1)
+    sizes = [row_bytes] * height
+    stream.write(_trailer(blank, height, (n_filled + 1) * row_bytes, 1, starts.tolist(), sizes))
+
+
+def _little_endian(pixels: np.ndarray) -> bytes:
+    return pixels.astype(pixels.dtype.newbyteorder("<"), copy=False).tobytes()
+
+
+def _header(data_bytes: int) -> bytes:
+    return b"II*\0" + struct.pack("<I", 8 + data_bytes + data_bytes % 2)
+
+
+def _trailer(
+    image: Image,
+    height: int,
+    data_bytes: int,
+    strip_rows: int,
+    starts: Sequence[int],
+    sizes: Sequence[int],
+) -> bytes:
+    """What follows the pixels: the directory, then the values too long for a directory entry."""
+    width, dtype = image.shape[1], image.rows.dtype
     keys = [(_MODEL_KEY, 0, 1, 2), (_PIXEL_KEY, 0, 1, 1)]
     if image.srid is not None:
         keys.append((_SRID_KEY, 0, 1, image.srid))
@@ -153,10 +216,10 @@ def encode(image: Image) -> bytes:
         Tag.BITS: (3, [8 * dtype.itemsize]),
         Tag.COMPRESSION: (3, [1]),
         Tag.PHOTOMETRIC: (3, [1]),
-        Tag.STRIP_OFFSETS: (4, [8 + start for start in strips]),
+        Tag.STRIP_OFFSETS: (4, [8 + start for start in starts]),
         Tag.BANDS: (3, [1]),
         Tag.ROWS_PER_STRIP: (4, [strip_rows]),
-        Tag.STRIP_BYTES: (4, [min(strips.step, len(data) - start) for start in strips]),
+        Tag.STRIP_BYTES: (4, sizes),
         Tag.SAMPLE_FORMAT: (3, [2 if dtype.kind == "i" else 1]),
         Tag.PIXEL_SCALE: (12, [image.pixel_size, image.pixel_size, 0]),
         Tag.TIEPOINT: (12, [0, 0, 0, image.west, image.north, 0]),
@@ -164,9 +227,8 @@ def encode(image: Image) -> bytes:
         Tag.NODATA: (2, f"{image.nodata}\0".encode()),
     }
 
-    # The pixels come first, then the directory, then the values too long for a directory entry.
-    padding = bytes(len(data) % 2)
-    directory = 8 + len(data) + len(padding)
+    padding = bytes(data_bytes % 2)
+    directory = 8 + data_bytes + len(padding)
     entries, overflow = struct.pack("<H", len(tags)), b""
     for tag, (kind, values) in tags.items():
         raw = values if kind == 2 else struct.pack(f"<{len(values)}{_TYPE_CODES[kind]}", *values)
@@ -174,5 +236,4 @@ def encode(image: Image) -> bytes:
             place = directory + 6 + 12 * len(tags) + len(overflow)
             raw, overflow = struct.pack("<I", place), overflow + raw
         entries += struct.pack("<HHI4s", tag, kind, len(values), raw)
-    header = b"II*\0" + struct.pack("<I", directory)
-    return b"".join((header, data, padding, entries, bytes(4), overflow))
+    return b"".join((padding, entries, bytes(4), overflow))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import struct
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from landloom.formats.errors import Unreadable
 from landloom.kernels import ragged
@@ -18,9 +21,10 @@ FILE_CODE, VERSION, HEADER_BYTES, NULL_SHAPE, POLYGON = 9994, 1000, 100, 0, 5
 
 # A record has a number and a length. A polygon has a shape type, box, ring count and point count.
 _RECORD_HEAD = struct.Struct(">ii")
-_POLYGON_HEAD = struct.Struct("<i4dii")
+_POLYGON_HEAD = np.dtype([("type", "<i4"), ("box", "<f8", 4), ("rings", "<i4"), ("points", "<i4")])
 _TABLE_HEAD = struct.Struct("<4BIHH20x")
 _FIELD_HEAD = struct.Struct("<11sc4xBB14x")
+_INTEGER_WIDTH = len(str(-(2**63)))
 
 
 @dataclass(frozen=True)
@@ -43,7 +47,7 @@ class Shapes:
 
         integer_at = _at_any_byte(content, "<i4")
         has_shape = integer_at[starts] != NULL_SHAPE
-        head_end = starts + _POLYGON_HEAD.size
+        head_end = starts + _POLYGON_HEAD.itemsize
         _require((integer_at[starts] == POLYGON)[has_shape], (head_end <= ends)[has_shape])
         n_rings, n_points = np.zeros((2, len(starts)), np.int64)
         n_rings[has_shape] = integer_at[head_end[has_shape] - 8]
@@ -98,93 +102,146 @@ def _record_bounds(content: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Attributes:
-    """A .dbf file: its records as rows of bytes, and the bytes that each field takes in a row."""
+    """A .dbf file: its records as rows of bytes, and the bytes that each field takes in a row.
+
+    Of fields with one name, the first counts.
+    """
 
     rows: np.ndarray
     fields: dict[str, slice]
+    is_number: dict[str, bool]
 
     @classmethod
-    def parse(cls, content: bytes) -> Attributes:
+    def parse(cls, content: bytes, encoding: str = "utf-8") -> Attributes:
         try:
             *_, n_records, body, row_bytes = _TABLE_HEAD.unpack_from(content)
             # The first byte of a row is a flag, and a carriage return ends the list of fields.
-            fields, used, at = {}, 1, _TABLE_HEAD.size
+            fields, is_number, used, at = {}, {}, 1, _TABLE_HEAD.size
             while at < body and content[at : at + 1] != b"\r":
-                name, _, width, _ = _FIELD_HEAD.unpack_from(content, at)
-                fields.setdefault(_text(name.partition(b"\0")[0]), slice(used, used + width))
+                raw, kind, width, _ = _FIELD_HEAD.unpack_from(content, at)
+                name = raw.partition(b"\0")[0].strip(b" ").decode(encoding, "replace")
+                fields.setdefault(name, slice(used, used + width))
+                is_number.setdefault(name, kind in (b"N", b"F"))
                 used, at = used + width, at + _FIELD_HEAD.size
         except struct.error:
             raise Unreadable("bad_dbf") from None
         if at >= body or used > row_bytes or body + n_records * row_bytes > len(content):
             raise Unreadable("bad_dbf")
         rows = np.frombuffer(content, np.uint8, n_records * row_bytes, body)
-        return cls(rows.reshape(n_records, row_bytes), fields)
+        return cls(rows.reshape(n_records, row_bytes), fields, is_number)
 
     def __len__(self) -> int:
         return len(self.rows)
 
-    def texts(self, field: str, records: slice) -> list[str | None]:
-        """A field's text in some records, without padding. Blank or absent values are None."""
+    def texts(self, field: str, records: slice, encoding: str | None = None) -> list[str | None]:
+        """A field's text in some records, without padding. Blank or absent values are None.
+
+        So are values that are not in the given `encoding`. Without one, all is read as UTF-8.
+        """
+
+        def text(raw: bytes) -> str | None:
+            try:
+                return (raw.decode(encoding) if encoding else raw.decode(errors="replace")) or None
+            except UnicodeError:
+                return None
+
         values = self.rows[records, self.fields.get(field, slice(0))]
         joined, width = values.tobytes(), values.shape[1]
-        return [_text(joined[i * width : (i + 1) * width]) or None for i in range(len(values))]
+        return [text(joined[i * width : (i + 1) * width].strip(b" ")) for i in range(len(values))]
 
 
-def _text(raw: bytes) -> str:
-    return raw.strip(b" ").decode(errors="replace")
+def encoding_of(cpg: bytes | None) -> str:
+    """The encoding that a .cpg file names, or gives by its code page. Otherwise UTF-8."""
+    name = (cpg or b"").decode("ascii", "ignore").strip()
+    name = re.sub(r"(?i)^(?:iso\W*)?8859\W*", "iso8859-", name)
+    name = re.sub(r"(?i)^(?:ansi|oem|windows)?\W*(?=\d+$)", "cp", name)
+    try:
+        b"a".decode(name, "replace")
+    except (LookupError, ValueError):
+        return "utf-8"
+    return name
 
 
-def parse(shp: bytes, dbf: bytes | None, field: str) -> tuple[Shapes, Attributes]:
-    """Open a shapefile that must have the attribute `field`, or say what is wrong with it."""
+def parse(
+    shp: bytes, dbf: bytes | None, field: str | None, encoding: str = "utf-8"
+) -> tuple[Shapes, Attributes]:
+    """Open a shapefile that must have the attribute `field`, if any, or say what is wrong."""
     if dbf is None:
         raise Unreadable("no_dbf")
-    shapes, attributes = Shapes.parse(shp), Attributes.parse(dbf)
-    if field not in attributes.fields:
+    shapes, attributes = Shapes.parse(shp), Attributes.parse(dbf, encoding)
+    if field and field not in attributes.fields:
         raise Unreadable("no_field")
     if len(shapes) != len(attributes):
         raise Unreadable("count_mismatch")
     return shapes, attributes
 
 
-def encode_shapes(rings: Rings) -> tuple[bytes, bytes]:
-    """The .shp and .shx files with one polygon record for each owner of `rings`."""
+def encode_records(rings: Rings) -> pa.Array:
+    """The content of one polygon record for each owner of `rings`."""
     points = np.column_stack((rings.x[rings.closed], rings.y[rings.closed])).astype("<f8")
     first_ring, n_rings = ragged.groups(rings.owner)
     bounds = ragged.offsets(rings.sizes + 1)
     first_point = bounds[first_ring]
-    n_points = bounds[first_ring + n_rings] - first_point
+
+    heads = np.zeros(len(first_ring), _POLYGON_HEAD)
+    heads["type"], heads["rings"] = POLYGON, n_rings
+    heads["points"] = bounds[first_ring + n_rings] - first_point
+    heads["box"] = np.hstack([end.reduceat(points, first_point) for end in (np.minimum, np.maximum)])
     ring_starts = (bounds[:-1] - np.repeat(first_point, n_rings)).astype("<i4")
-    boxes = np.hstack(
-        [extreme.reduceat(points, first_point) for extreme in (np.minimum, np.maximum)]
+    return _joined(
+        ragged.pack(heads, np.arange(len(heads) + 1)),
+        ragged.pack(ring_starts, ragged.offsets(n_rings)),
+        ragged.pack(points.ravel(), 2 * ragged.offsets(heads["points"])),
     )
-    words = (_POLYGON_HEAD.size + 4 * n_rings + 16 * n_points) // 2
-
-    body = bytearray()
-    layout = np.column_stack((words, first_ring, n_rings, first_point, n_points)).tolist()
-    for i, (length, ring, ring_count, point, point_count) in enumerate(layout):
-        body += _RECORD_HEAD.pack(i + 1, length)
-        body += _POLYGON_HEAD.pack(POLYGON, *boxes[i].tolist(), ring_count, point_count)
-        body += ring_starts[ring : ring + ring_count].tobytes()
-        body += points[point : point + point_count].tobytes()
-    places = HEADER_BYTES // 2 + ragged.offsets(words + 4)[:-1]
-    index = np.column_stack((places, words)).astype(">i4").tobytes()
-
-    def with_header(content: bytes) -> bytes:
-        return (
-            struct.pack(">i20xi", FILE_CODE, (HEADER_BYTES + len(content)) // 2)
-            + struct.pack("<ii4d32x", VERSION, POLYGON, *boxes[:, :2].min(0), *boxes[:, 2:].max(0))
-            + content
-        )
-
-    return with_header(body), with_header(index)
-
-
-def encode_attributes(fields: Mapping[str, np.ndarray]) -> bytes:
-    """A .dbf file of integer fields. Its date is fixed, so equal records give equal bytes."""
-    width = len(str(-(2**63)))
-    rows = np.strings.rjust(np.column_stack(list(fields.values())).astype(f"S{width}"), width)
-    flags = np.full((len(rows), 1), ord(" "), np.uint8)
-    heads = b"".join(_FIELD_HEAD.pack(name.encode(), b"N", width, 0) for name in fields) + b"\r"
-    sizes = len(rows), _TABLE_HEAD.size + len(heads), 1 + width * len(fields)
-    body = np.hstack((flags, rows.view(np.uint8))).tobytes()
-    return _TABLE_HEAD.pack(3, 100, 1, 1, *sizes) + heads + body + b"\x1a"
+
+
+def file_bytes(n_records, content_bytes):
+    """The size of a .shp file with so many records of so much content; numbers or columns."""
+    return HEADER_BYTES + _RECORD_HEAD.size * n_records + content_bytes
+
+
+class Writer:
+    """Writes a shapefile with integer fields as its records come. Its totals must be known."""
+
+    def __init__(self, shp: BinaryIO, shx: BinaryIO, dbf: BinaryIO) -> None:
+        self._shp, self._shx, self._dbf = shp, shx, dbf
+        self.n_records = self.n_rings = self.n_points = self._content_bytes = 0
+
+    def start(
+        self, fields: Sequence[str], n_records: int, content_bytes: int, box: Sequence[float]
+    ) -> None:
+        """Write the headers. The date is fixed, so equal records give equal bytes."""
+        for stream, content in ((self._shp, content_bytes), (self._shx, 0)):
+            stream.write(struct.pack(">i20xi", FILE_CODE, file_bytes(n_records, content) // 2))
+            stream.write(struct.pack("<ii4d32x", VERSION, POLYGON, *box))
+        heads = b"".join(_FIELD_HEAD.pack(name.encode(), b"N", _INTEGER_WIDTH, 0) for name in fields)
+        sizes = n_records, _TABLE_HEAD.size + len(heads) + 1, 1 + _INTEGER_WIDTH * len(fields)
+        self._dbf.write(_TABLE_HEAD.pack(3, 100, 1, 1, *sizes) + heads + b"\r")
+
+    def add(self, records: pa.Array, *values: np.ndarray) -> None:
+        """Append the results of `encode_records`, with an array of values for each field."""
+        content, bounds = ragged.unpack(records)
+        earlier, words = self.n_records + np.arange(len(records)), np.diff(bounds) // 2
+        places = file_bytes(earlier, self._content_bytes + bounds[:-1]) // 2
+        heads = np.column_stack((earlier + 1, words)).astype(">i4").ravel()
+        numbered = _joined(ragged.pack(heads, 2 * np.arange(len(bounds))), records)
+        self._shp.write(ragged.unpack(numbered)[0])
+        self._shx.write(np.column_stack((places, words)).astype(">i4").tobytes())
+
+        texts = np.column_stack(values).astype(f"S{_INTEGER_WIDTH}")
+        rows = np.strings.rjust(texts, _INTEGER_WIDTH).view(np.uint8)
+        self._dbf.write(np.insert(rows, 0, ord(" "), axis=1).tobytes())
+
+        written = content[bounds[:-1, None] + np.arange(_POLYGON_HEAD.itemsize)].view(_POLYGON_HEAD)
+        self.n_records += len(records)
+        self.n_rings += int(written["rings"].sum())
+        self.n_points += int(written["points"].sum())
+        self._content_bytes += len(content)
+
+    def finish(self) -> None:
+        self._dbf.write(b"\x1a")
+
+
+def _joined(*parts: pa.Array) -> pa.Array:
+    nothing = pa.scalar(b"", pa.large_binary())
+    return pc.binary_join_element_wise(*(part.cast(nothing.type) for part in parts), nothing)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +12,17 @@ from landloom.functions import aggregates, geometry
 from landloom.functions.geometry import BOX
 from landloom.operators import layer, ordering
 
+_FIELD_VALUE = """struct<field_name: string, field_type: string, n_points: int,
+    text_value: string, number_value: double>"""
+
 
 def invalid_records(records: DataFrame) -> DataFrame:
     """The records without a label or a sound geometry, each with its `reason`."""
-    screened = layer.with_rings(layer.with_label(records, "code"))
+    return rejections(layer.with_rings(layer.with_label(records, "code")))
+
+
+def rejections(screened: DataFrame) -> DataFrame:
+    """The same, among records that already have their `label` and `rings`."""
     reasons = screened.selectExpr("path", "record_no", "code", f"{layer.REJECTION} AS reason")
     return reasons.where("reason IS NOT NULL")
 
@@ -44,6 +53,24 @@ def label_totals(records: DataFrame) -> DataFrame:
     )
 
 
+def field_values(records: DataFrame, fields: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """One row per record and field (name, type, column), with a text_value or a number_value."""
+    values = [
+        F.struct(
+            F.lit(name),
+            F.lit(kind),
+            geometry.stored_point_count(),
+            *(
+                F.col(f"`{column.replace('`', '``')}`") if kind == own else F.lit(None)
+                for own in ("text", "number")
+            ),
+        ).cast(_FIELD_VALUE)
+        for name, kind, column in fields
+    ]
+    listed = F.array(*values).cast(f"array<{_FIELD_VALUE}>")
+    return records.select("path", "record_no", F.inline(listed))
+
+
 def coordinate_ranges(records: DataFrame) -> DataFrame:
     """Per path: n_out_of_range, the records that are not in degrees, and the finite bounds."""
     finite = "filter(flatten(geom.rings), p -> greatest(abs(p[0]), abs(p[1])) < double('inf'))"

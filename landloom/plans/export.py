@@ -10,7 +10,8 @@ from landloom.functions import aggregates, geometry
 from landloom.functions.geometry import BOX
 from landloom.model import DEFAULT_SRID, Extent, ExtentLike
 from landloom.operators import layer
-from landloom.sources import feature_json, folders, shapefiles, store
+from landloom.sources import feature_json, shapefiles, store
+from landloom.sources.folders import FILE_SET
 from landloom.sources.store import Store
 
 
@@ -37,16 +38,15 @@ def export_layer(
     field: str = "dlbm",
     strict: bool = False,
     srid: int = DEFAULT_SRID,
-    volume_bytes: int = shapefiles.VOLUME_BYTES,
 ) -> Store:
     """Write the valid rows of a layer, or of one extent of it, as `source_<source_id>.shp`.
 
     Each record has the label in a field named like `field`, in upper case, and every ring as a
-    solid part. Names depend on the source alone, so retries and reruns replace files rather than
-    add to them. If `strict`, a code without a label stops the job before any shard is written.
+    solid part. If `strict`, a code without a label stops the job before any shard is written.
 
-    Returns the report, which is published last: `files`, one row per shapefile of this export, and
-    `quarantine`, the rows with an unsound geometry or, inside the extent, without a label.
+    The result has the shapefiles in its `FILE_SET`, which is named after their content: retries and
+    reruns complete one set, and other input gets another. Its tables are `files`, one row for each,
+    and `quarantine`, the rows with an unsound geometry or, inside the extent, without a label.
     """
     extent = Extent.of(extent)
     chosen = layer.select_fields(layer.require_srid(source, srid), field)
@@ -57,32 +57,36 @@ def export_layer(
         rows = boxed.where(F.isnull("xmin") | geometry.box_meets(extent))
     rows = rows.selectExpr("*", f"{layer.REJECTION} AS reason", "'source_' || source_id AS stem")
 
-    # A first pass keeps only the rejected rows and the sizes, so the layer is never copied.
+    # Geometry is repaired once. What is stored is each valid row's bytes, or the rejected row.
     rejected = F.struct("feature_id", "source_id", "code", "geom", "label", "reason")
-    ledger = runtime.checkpoint(
-        rows.select(
-            "stem",
-            shapefiles.record_bytes().alias("bytes"),
-            F.when(F.isnotnull("reason"), rejected).alias("rejected"),
-        )
+    sorted_out = rows.select(
+        "stem",
+        "feature_id",
+        "label",
+        F.when(F.isnull("reason"), F.col("rings")).alias("rings"),
+        F.when(F.isnotnull("reason"), rejected).alias("rejected"),
     )
+    ledger = runtime.checkpoint(shapefiles.as_records(sorted_out))
     quarantine = ledger.where("rejected IS NOT NULL").select("rejected.*")
     if strict and (bad := quarantine.where("label IS NULL").drop("geom").first()):
         raise ValueError(f"feature {bad.feature_id} has the class code {bad.code!r}, not a label")
 
-    sizes = ledger.where("rejected IS NULL").groupBy("stem").agg(F.sum("bytes").alias("bytes"))
-    written = shapefiles.write_shards(
-        rows.where("reason IS NULL"), folder, sizes, field.upper(), srid, volume_bytes
-    )
-    source_of_stem = "bigint(substring_index(stem, '_', -1)) AS source_id"
-    files = written.selectExpr(source_of_stem, "* EXCEPT (stem)")
-    return folders.publish_report(folder, files, quarantine=quarantine)
+    records = ledger.where("rejected IS NULL").drop("rejected")
+    identity = runtime.fingerprint(records, field.upper(), srid, shapefiles.MAX_FILE_BYTES)
+    with store.replace(source.sparkSession, folder) as edition:
+        shards = edition.new_folder(FILE_SET, identity)
+        written = shapefiles.write_shards(records, shards, field.upper(), srid)
+        source_of_stem = "bigint(substring_index(stem, '_', -1)) AS source_id"
+        files = written.selectExpr(source_of_stem, "* EXCEPT (stem)")
+        edition.write(files=files, quarantine=quarantine)
+    return edition
 
 
 def exported_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shards of the last finished export to `folder`: source_id, path, shp and dbf."""
-    names = folders.report_of(spark, folder).read("files").select("source_id", "path")
-    return shapefiles.load_shards(names, folder)
+    exported = Store(spark, folder)
+    names = exported.read("files").select("source_id", "path")
+    return shapefiles.load_shards(names, exported.path(FILE_SET))
 
 
 def export_totals(report: Store, key: str) -> DataFrame:

@@ -14,7 +14,7 @@ from landloom.functions import masks
 from landloom.functions.geometry import BOX
 from landloom.functions.literals import double
 from landloom.functions.masks import PATCH
-from landloom.model import TOP_LEVEL, ExtentLike, Grid
+from landloom.model import TOP_LEVEL, Extent, ExtentLike, Grid
 from landloom.operators import layer, mosaic, patches, pyramids, rasterize, summaries
 from landloom.operators.joins import salted_join
 from landloom.plans import export, stages
@@ -30,15 +30,16 @@ SERVICE_TAGS = "lands,image service"
 class Intake:
     """A folder of images, sorted into the `catalog` of those to add and the `refused` ones.
 
-    `added` has the path, priority and content of the former.
+    `windows` has the pixels of the former. Those of them that are `unplaced` offer no cell a value.
     """
 
     catalog: DataFrame
     refused: DataFrame
-    added: DataFrame
+    unplaced: DataFrame
+    windows: DataFrame
 
 
-def take_in(spark: SparkSession, image_folder: Folder, srid: int) -> Intake:
+def take_in(spark: SparkSession, image_folder: Folder, grid: Grid) -> Intake:
     """Give each image a status: 'unreadable', 'other_srid', 'duplicate' or 'added'.
 
     Images rank by their `priority`, if a table of files has that column, or else by their path.
@@ -49,20 +50,23 @@ def take_in(spark: SparkSession, image_folder: Folder, srid: int) -> Intake:
     found = found.selectExpr("path", priority, "content")
 
     digested = found.withColumn("digest", F.unhex(F.sha2("content", 256)))
-    described = runtime.checkpoint(images.describe(digested))
+    described, windows = images.scan(digested, grid)
     highest = described.groupBy("digest").agg(F.max("priority").alias("highest"))
     status = F.expr(f"""CASE WHEN problem IS NOT NULL THEN 'unreadable'
-                             WHEN srid != {srid} THEN 'other_srid'
+                             WHEN srid != {grid.srid} THEN 'other_srid'
                              WHEN priority < highest THEN 'duplicate' ELSE 'added' END""")
     register = salted_join(described, highest, ["digest"]).withColumn("status", status)
     register = runtime.checkpoint(register.drop("digest", "highest"))
 
     refused = register.where("status != 'added'")
     unwanted = runtime.sized_for_join(refused.select("path"))
+    catalog = register.where("status = 'added'").drop("problem")
+    off_the_globe = catalog.where(~F.expr(images.IS_ON_GLOBE))
     return Intake(
-        catalog=register.where("status = 'added'").drop("problem"),
+        catalog=catalog,
         refused=refused.selectExpr("path", "status", "nvl(problem, status) AS reason"),
-        added=found.join(unwanted, "path", "left_anti"),
+        unplaced=off_the_globe.selectExpr("path", "'off_the_globe' AS reason"),
+        windows=windows.join(unwanted, "path", "left_anti"),
     )
 
 
@@ -76,11 +80,11 @@ def create_mosaic(
 ) -> Store:
     """Load a folder's images into the mosaic `name`, in the grid's SRID, replacing an older one.
 
-    Its tables are the `catalog` of added images with their statistics, the `refused` images,
-    `cell_sizes`, the `boundary`, each image's `pyramids` in its own pixels, and on the grid the
-    merged `raster`, its `overviews` and its estimated `statistics`.
+    Its tables are the `catalog` of added images with their statistics, the `refused` and the
+    `unplaced` images, `cell_sizes`, the `boundary`, each image's `pyramids` in its own pixels, and
+    on the grid the merged `raster`, its `overviews` and its estimated `statistics`.
     """
-    intake = take_in(spark, image_folder, grid.srid)
+    intake = take_in(spark, image_folder, grid)
     with store.replace(spark, f"{output_folder}/{name}") as edition:
         edition.notes["grid"] = vars(grid)
         runtime.together(
@@ -96,14 +100,13 @@ def merge_images(
 ) -> Store:
     """Merge a folder's usable images onto the grid, the greatest path on top, and publish that.
 
-    Besides what `publish_image` writes, the result has the mosaic's `catalog` and `refused` images.
+    Besides what `publish_image` writes, the result has `catalog`, `refused` and `unplaced`.
     """
-    intake = take_in(spark, image_folder, grid.srid)
-    stack = images.read_patches(intake.added.drop("path"), grid)
+    intake = take_in(spark, image_folder, grid)
+    stack = images.grid_patches(intake.windows, grid, "priority")
     raster = runtime.checkpoint(patches.by_class(patches.keep_top(stack, "priority")))
-    return publish_image(
-        raster, output_folder, name, grid, catalog=intake.catalog, refused=intake.refused
-    )
+    reports = {"catalog": intake.catalog, "refused": intake.refused, "unplaced": intake.unplaced}
+    return publish_image(raster, output_folder, name, grid, **reports)
 
 
 def publish_image(
@@ -136,11 +139,12 @@ def layer_to_image(
     """
     spark = source.sparkSession
     write_shards = partial(export.export_layer, source, extent=extent, field=field, srid=grid.srid)
-    with stages.resumable(source, f"{draft_folder}/{name}", extent, field, grid) as stage:
+    identity = layer.fingerprint(source, field, Extent.of(extent), grid)
+    with stages.resumable(spark, f"{draft_folder}/{name}", identity) as stage:
         shards = stage("shards", write_shards)
         rasters = stage("rasters", partial(_rasterize_sources, spark, shards, field.upper(), grid))
-        listed = folders.report_of(spark, rasters).read("files").select("path", "priority")
-        image_files = folders.fetch(listed, rasters, {"content": "path"})
+        listed = Store(spark, rasters).read("files").select("path", "priority")
+        image_files = folders.fetch(listed, folders.located(spark, rasters), {"content": "path"})
         mosaics = stage("mosaic", partial(create_mosaic, spark, image_files, name=name, grid=grid))
         raster = Store(spark, f"{mosaics}/{name}").read("raster")
         return publish_image(raster, publish_folder, name, grid)
@@ -185,18 +189,19 @@ def render_pictures(
 
 
 def _write_per_image_tables(edition: Edition, intake: Intake, top_level: int) -> None:
-    pixels = runtime.checkpoint(images.read_patches(intake.added.drop("priority")))
+    pixels = runtime.checkpoint(images.own_patches(intake.windows, "path"))
     statistics = summaries.value_statistics(pixels, "path")
     edition.write(
         pyramids=pyramids.coarser_patches(pixels, "path", top_level=top_level),
         catalog=intake.catalog.join(statistics, "path", "left").fillna(0, "n_cells"),
         refused=intake.refused,
+        unplaced=intake.unplaced,
         cell_sizes=mosaic.cell_size_ranges(intake.catalog, top_level),
     )
 
 
 def _write_merged_tables(edition: Edition, intake: Intake, grid: Grid, top_level: int) -> None:
-    stack = runtime.checkpoint(images.read_patches(intake.added.drop("path"), grid))
+    stack = runtime.checkpoint(images.grid_patches(intake.windows, grid, "priority"))
     edition.write(raster=patches.by_class(patches.keep_top(stack, "priority")))
     raster = edition.read("raster")
     edition.write(
@@ -214,8 +219,10 @@ def _rasterize_sources(
     features = layer.valid_features(shapefiles.read_records(shards, field, ["source_id"]), "code")
     burnt = rasterize.burn(features, grid, per=["source_id"], rank="stored_id", solid=True)
     rasters = burnt.selectExpr("string(source_id) AS stem", *PATCH, "class_code", "mask")
-    written = images.write_images(runtime.checkpoint(rasters), image_folder, grid)
-    folders.publish_report(image_folder, written.selectExpr("*", "bigint(stem) AS priority"))
+    with store.replace(spark, image_folder) as edition:
+        folder = edition.new_folder(folders.FILE_SET)
+        written = images.write_images(runtime.checkpoint(rasters), folder, grid)
+        edition.write(files=written.selectExpr("*", "bigint(stem) AS priority"))
 
 
 def _level_extents(levels: DataFrame, grid: Grid) -> DataFrame:

@@ -1,7 +1,9 @@
-"""Jobs on a folder of shapefile shards: declare their SRID, rasterize them, merge them."""
+"""Jobs on a folder of shapefile shards: check or declare their SRID, rasterize them, merge them."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,11 @@ from landloom.functions.masks import CELL_BOUNDS
 from landloom.model import DEFAULT_SRID, Grid
 from landloom.operators import layer, rasterize, records
 from landloom.sources import folders, images, shapefiles, store
-from landloom.sources.folders import Folder
+from landloom.sources.folders import FILE_SET, Folder
 from landloom.sources.store import Store
 
+_DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
 
 def declare_srid(
     spark: SparkSession,
@@ -25,8 +29,8 @@ def declare_srid(
 ) -> Store:
     """Copy the readable shards to `output_folder`, each with a `.prj` file that declares `srid`.
 
-    No coordinate moves. Returns the report, whose table `files` tells for each shard whether it
-    had a declaration before, its bounds, and how many records cannot be in degrees.
+    No coordinate moves. The copies are the result's `FILE_SET`. Its table `files` tells for each
+    shard whether it had a declaration before, its bounds, and how many records cannot be in degrees.
     """
     text = well_known_text or shapefiles.WELL_KNOWN_TEXT.get(srid)
     if not text:
@@ -42,19 +46,55 @@ def declare_srid(
         .where("content IS NOT NULL")
         .selectExpr("left(path, length(path) - 3) || kind AS path", "content")
     )
-    folders.write_files(copies, output_folder)
-
     declared = (
         readable.selectExpr("path", f"{srid} AS srid", "has_prj AS had_prj", "n_records")
         .join(records.coordinate_ranges(shapefiles.read_records(readable, field)), "path", "left")
         .fillna(0, "n_out_of_range")
     )
-    return folders.publish_report(output_folder, declared)
+    identity = runtime.fingerprint(readable.select("path", *members), text)
+    with store.replace(spark, output_folder) as edition:
+        folders.write_files(copies, edition.new_folder(FILE_SET, identity))
+        edition.write(files=declared)
+    return edition
+
+
+def admit_shards(
+    spark: SparkSession,
+    shard_folder: Folder,
+    output_folder: str,
+    srid: int = DEFAULT_SRID,
+    field: str = "DLBM",
+) -> Store:
+    """Merge only the readable shards whose `.prj` fits `srid`, or that have none.
+
+    Stores their records as one `layer` that carries the SRID, each readable shard's declaration in
+    `shards`, and the reason for every shard that was `refused`. No coordinate is tested or moved.
+    """
+    found = shapefiles.find_shards(spark, shard_folder, contents=("shp", "dbf", "prj"))
+    system = ["fit", "crs_name", "semi_major", "inverse_flattening"]
+    scanned = runtime.checkpoint(
+        shapefiles.scan(shapefiles.with_declaration(found, srid), field, ["path", *system])
+    ).withColumn("srid", F.expr(f"if(fit IN ('matching', 'undeclared'), {srid}, NULL)"))
+
+    admitted = shapefiles.records_in(scanned).where("srid IS NOT NULL").drop(*system)
+    refused = scanned.where("status != 'ok' OR status = 'ok' AND srid IS NULL")
+    return store.save(
+        output_folder,
+        layer=layer.with_label(admitted, "code"),
+        shards=scanned.where("status = 'ok'").select("path", "n_records", *system, "srid"),
+        refused=refused.selectExpr("path", "if(status = 'ok', fit, status) AS reason"),
+    )
+
 
+def screen(shards: DataFrame, field: str, keep: Sequence[str] = ("path",)) -> DataFrame:
+    """A stored `shapefiles.scan`, in which records have a `label` and repaired `rings` or null."""
+    labelled = layer.with_label(shapefiles.scan(shards, field, keep), "code")
+    return runtime.checkpoint(layer.with_rings(labelled).drop("geom"))
 
-def burn_shards(shard_records: DataFrame, grid: Grid) -> DataFrame:
+
+def burn_shards(screened: DataFrame, grid: Grid) -> DataFrame:
     """One stored raster per shard, named by its `stem`, in which the last valid record wins."""
-    features = layer.valid_features(layer.declare_srid(shard_records, grid.srid), "code")
+    features = layer.declare_srid(screened.dropna(subset=["label", "rings"]), grid.srid)
     named = features.selectExpr("*", "left(path, length(path) - 4) AS stem")
     return runtime.checkpoint(
         rasterize.burn(named, grid, per=["stem"], rank="record_no").drop("record_no")
@@ -70,28 +110,21 @@ def convert_shards(
 ) -> Store:
     """Write each shard as a GeoTIFF of the same stem, on the grid's cell size and in its SRID.
 
-    Files appear whole or not at all, and one that is already right is left alone, so a restart
-    completes the folder. Returns the report: `shards`, with the outcome for each; `files`, the
-    images; and `skipped`, the invalid records.
+    The images are the result's `FILE_SET`, which is named after their content. Each appears whole or
+    not at all, and one that is already right is left alone, so a restart completes the set. The
+    tables are `shards`, with the outcome for each; `files`; and `skipped`, the invalid records.
     """
-    found = shapefiles.find_shards(spark, shard_folder)
-    shards = runtime.checkpoint(shapefiles.audit(found, field))
-    shard_records = shapefiles.read_records(shards, field)
-    written = images.write_images(burn_shards(shard_records, grid), image_folder, grid)
-
-    names = F.expr("stem || '.shp' AS path"), F.expr("stem || '.tif' AS raster_name")
-    totals = written.groupBy(*names).agg(
-        *aggregates.sums("n_cells", "code_sum"), *aggregates.outer_bounds(*CELL_BOUNDS)
-    )
-    status = """CASE WHEN reason IS NOT NULL THEN 'unreadable'
-                     WHEN raster_name IS NULL THEN 'empty' ELSE 'written' END AS status"""
-    outcome = (
-        shards.selectExpr("path", "nullif(status, 'ok') AS reason")
-        .join(totals, "path", "left")
-        .selectExpr("path", status, "* EXCEPT (path)")
-    )
-    skipped = records.invalid_records(shard_records)
-    return folders.publish_report(image_folder, written, shards=outcome, skipped=skipped)
+    screened = screen(shapefiles.find_shards(spark, shard_folder), field)
+    rasters = burn_shards(screened, grid)
+    identity = runtime.fingerprint(rasters, grid, images.MAX_FILE_BYTES)
+    with store.replace(spark, image_folder) as edition:
+        written = images.write_images(rasters, edition.new_folder(FILE_SET, identity), grid)
+        edition.write(
+            files=written,
+            shards=_outcomes(shapefiles.audit_in(screened), written),
+            skipped=records.rejections(shapefiles.records_in(screened)),
+        )
+    return edition
 
 
 def merge_shards(
@@ -105,19 +138,47 @@ def merge_shards(
 
     The dataset is a subfolder, and a shapefile of its name is skipped, so it is never an input.
     """
-    if output_folder is None and isinstance(shard_folder, DataFrame):
-        raise ValueError("a table of files needs an output folder")
-    name = target.removesuffix(".shp")
-    shards = shapefiles.find_shards(spark, shard_folder, target=name)
-    return write_merged(shards, f"{output_folder or shard_folder}/{name}", field)
+    name, folder = _target_of(shard_folder, target, output_folder)
+    return write_merged(shapefiles.find_shards(spark, shard_folder, name), folder, field)
 
 
 def write_merged(shards: DataFrame, folder: str, field: str = "DLBM") -> Store:
     """Store `records`, each with its label and unrepaired geometry, and the shards' `audit`."""
+    scanned = runtime.checkpoint(shapefiles.scan(shards, field))
+    found = layer.with_label(shapefiles.records_in(scanned), "code")
+    return store.save(folder, records=found, audit=shapefiles.audit_in(scanned))
+
+
+def merge_with_all_fields(
+    spark: SparkSession,
+    shard_folder: Folder,
+    target: str = "target",
+    output_folder: str | None = None,
+) -> Store:
+    """Like `merge_shards`, but keep every attribute of every shard, and require none.
+
+    `records` has path, record_no, geom and a column per field: a double if all shards with that field
+    declare a number, else text. `fields` names each field's column, which differs only where Spark
+    could not tell two names apart. `refused` has the shards that were left out.
+    """
+    name, folder = _target_of(shard_folder, target, output_folder)
+    found = shapefiles.find_shards(spark, shard_folder, name, contents=("shp", "dbf", "cpg"))
+    scanned = runtime.checkpoint(shapefiles.scan(found, field=None))
+    kinds = scanned.select(F.explode("fields")).groupBy("key").agg(F.every("value")).collect()
+
+    columns = {own: F.col(own) for own in ("path", "record_no", "geom")}
+    fields = []
+    for field, is_number in sorted(kinds):
+        column, value = field or "_", F.col("attributes")[field]
+        while column.lower() in map(str.lower, columns):
+            column += "_"
+        columns[column] = F.when(value.rlike(_DECIMAL), value.cast("double")) if is_number else value
+        fields.append((field, "number" if is_number else "text", column))
     return store.save(
         folder,
-        records=layer.with_label(shapefiles.read_records(shards, field), "code"),
-        audit=shapefiles.audit(shards, field).select("path", "status", "n_records"),
+        records=shapefiles.records_in(scanned).select([v.alias(k) for k, v in columns.items()]),
+        fields=spark.createDataFrame(fields, "field_name string, field_type string, column string"),
+        refused=scanned.where("status != 'ok'").selectExpr("path", "status AS reason"),
     )
 
 
@@ -127,3 +188,25 @@ def drop_retried_records(
     """Store `records`, the valid records of a folder without the copies that retried tasks left."""
     found = shapefiles.read_records(shapefiles.find_shards(spark, shard_folder), field)
     return store.save(output_folder, records=records.drop_copies(found))
+
+
+def _outcomes(audit: DataFrame, written: DataFrame) -> DataFrame:
+    names = F.expr("stem || '.shp' AS path"), F.expr("stem || '.tif' AS raster_name")
+    totals = written.groupBy(*names).agg(
+        *aggregates.sums("n_cells", "code_sum"), *aggregates.outer_bounds(*CELL_BOUNDS)
+    )
+    status = """CASE WHEN reason IS NOT NULL THEN 'unreadable'
+                     WHEN raster_name IS NULL THEN 'empty' ELSE 'written' END AS status"""
+    return (
+        audit.selectExpr("path", "nullif(status, 'ok') AS reason")
+        .join(totals, "path", "left")
+        .selectExpr("path", status, "* EXCEPT (path)")
+    )
+
+
+def _target_of(shard_folder: Folder, target: str, output_folder: str | None) -> tuple[str, str]:
+    """The stem of a merge's target, and the folder of its dataset."""
+    if output_folder is None and isinstance(shard_folder, DataFrame):
+        raise ValueError("a table of files needs an output folder")
+    name = target.removesuffix(".shp")
+    return name, f"{output_folder or shard_folder}/{name}"

@@ -14,10 +14,10 @@ from landloom.sources.tables import read_table
 def read_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The located pixels of every readable image. The other images are reported."""
     files = read_table(spark, data_dir, "raster_files")
-    found = images.find_images(spark, files).select("path", "content")
-    unreadable = images.describe(found).where("problem IS NOT NULL").select("path", "problem")
+    described, windows = images.scan(images.find_images(spark, files).select("path", "content"))
+    unreadable = described.where("problem IS NOT NULL").select("path", "problem")
     store.save(work_folder(spark, "report"), unreadable=unreadable)
-    return images.read_pixels(found)
+    return images.located_pixels(windows, "path", "srid").selectExpr("* EXCEPT (srid)", "srid")
 
 
 def cell_size_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

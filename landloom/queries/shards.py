@@ -20,9 +20,8 @@ def audit_shard_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_shapefiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the readable shards, with size and box. The other shards are reported."""
-    found = checkpoint(
-        shapefiles.audit(shapefiles.find_shards(spark, read_table(spark, data_dir, "shard_files")))
-    )
+    files = read_table(spark, data_dir, "shard_files")
+    found = checkpoint(shapefiles.scan(shapefiles.find_shards(spark, files)))
     store.save(
         work_folder(spark, "report"),
         unreadable=found.where("status != 'ok'").select("path", "status"),
@@ -33,7 +32,7 @@ def read_shapefiles(spark: SparkSession, data_dir: str) -> DataFrame:
         "area": geometry.area(GRID),
         **geometry.box(),
     }
-    shaped = layer.with_rings(shapefiles.read_records(found)).withColumns(described)
+    shaped = layer.with_rings(shapefiles.records_in(found)).withColumns(described)
     return shaped.select("path", "record_no", "code", *described)
 
 
@@ -43,6 +42,13 @@ def define_crs(spark: SparkSession, data_dir: str) -> DataFrame:
     return shards.declare_srid(spark, files, work_folder(spark, "declared")).read("files")
 
 
+def check_shard_crs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coordinate system that each readable shard declares, and the SRID if it is admitted."""
+    files = read_table(spark, data_dir, "shard_files")
+    stored = shards.admit_shards(spark, files, work_folder(spark, "admitted"))
+    return stored.read("shards").withColumnRenamed("fit", "status")
+
+
 def merge_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concatenate the layer and the shards' records, whose fields differ. Nothing is removed."""
     found = shapefiles.find_shards(spark, read_table(spark, data_dir, "shard_files"))
@@ -66,6 +72,13 @@ def merge_shard_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.label_totals(merged.read("records"))
 
 
+def merge_shard_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the shards with all their fields, and list every record's value for each field."""
+    files = read_table(spark, data_dir, "shard_files")
+    merged = shards.merge_with_all_fields(spark, files, output_folder=work_folder(spark, "merged"))
+    return records.field_values(merged.read("records"), merged.read("fields").collect())
+
+
 def drop_retried_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that remain once the copies left by retried export tasks are removed."""
     files = read_table(spark, data_dir, "shard_files")

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import replace
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -16,18 +15,29 @@ from pyspark.sql import functions as F
 from landloom import batches, runtime
 from landloom.formats import geotiff, png
 from landloom.formats.errors import Unreadable
-from landloom.functions import masks
+from landloom.functions import aggregates, masks
+from landloom.functions.grids import each
+from landloom.functions.literals import double
 from landloom.functions.masks import BLOCK, BLOCK_CELLS, CELL_BOUNDS
-from landloom.kernels import pixels
+from landloom.kernels import pixels, ragged
 from landloom.model import ROUNDING, Grid
 from landloom.sources import files, folders
 
 # A large image is dealt out to tasks in windows of this many pixels a side.
 WINDOW_SIDE = 1024
-# A raster whose footprint has more cells than this is written as sheets instead of one file.
-MAX_IMAGE_CELLS = 1 << 25
-
-_WINDOW = ["left", "top", "content"]
+# The offsets of a TIFF end at 4 GB, and Spark reads a file of up to 2 GB.
+MAX_FILE_BYTES = 2**31 - 2**20
+
+# Whether a described image has any ground with longitudes and latitudes. One in metres has not.
+IS_ON_GLOBE = """west < 180 AND west + n_cols * pixel_size > -180
+             AND north > -90 AND north - n_rows * pixel_size < 90"""
+
+_CELLS_AT_ONCE = 1 << 22
+_DESCRIPTION = """problem string, pixel_size double, n_cols int, n_rows int, srid int,
+    west double, north double"""
+# A window starts at pixel (left, top). It has n_rows by n_cols values of a NumPy type, and a bit for
+# each that tells whether it is data.
+_WINDOW = ["left", "top", "n_cols", "dtype", "values", "has_data"]
 _PATCHES = "px bigint, py bigint, class_code bigint, mask bigint"
 _PAINTED = ["px", "py", "mask", "class_code"]
 
@@ -37,30 +47,68 @@ def find_images(spark: SparkSession, folder: folders.Folder) -> DataFrame:
     is_image = "endswith(path, '.tif') AND NOT contains(path, '/')"
     if isinstance(folder, DataFrame):
         return folder.where(is_image)
-    names = folders.current_files(spark, folder).where(is_image)
+    folder = folders.located(spark, folder)
+    names = folders.list_folder(spark, folder).where(is_image)
     return folders.fetch(names, folder, {"content": "path"})
 
 
 def describe(images: DataFrame) -> DataFrame:
-    """Replace `content` by pixel_size, n_cols, n_rows and srid, or by the `problem` with it."""
-    columns = "problem string, pixel_size double, n_cols int, n_rows int, srid int"
-    return batches.map_rows(images, _describe, ["content"], columns)
+    """Replace `content` by pixel_size, n_cols, n_rows, srid and corner, or by the `problem`."""
+
+    def kernel(contents: pa.Array) -> Iterator[tuple]:
+        yield np.arange(len(contents)), *map(list, zip(*(_open(item)[1] for item in contents)))
+
+    return batches.map_rows(images, kernel, ["content"], _DESCRIPTION)
+
+
+def scan(images: DataFrame, grid: Grid | None = None) -> tuple[DataFrame, DataFrame]:
+    """Decode every image once. Return the result of `describe`, and the *windows* with data.
+
+    A window is a rectangle of an image's own pixels. If it is meant for a `grid`, it has the fewer of
+    them the more cells each one covers.
+    """
+    outputs = f"{_DESCRIPTION}, left int, top int, dtype string, `values` binary, has_data binary"
+    kernel = partial(_scan, cell_size=grid.cell_size if grid else math.inf)
+    rows = runtime.checkpoint(batches.map_rows(images, kernel, ["content"], outputs))
+    described = rows.where("dtype IS NULL").drop(*set(_WINDOW) - {"n_cols"})
+    return described, rows.where("dtype IS NOT NULL")
+
 
+def located_pixels(windows: DataFrame, *keep: str) -> DataFrame:
+    """The pixels with data, with their centres in degrees."""
+    columns = "pixel_col int, pixel_row int, x double, y double, class_code bigint"
+    inputs = ["west", "north", "pixel_size", *_WINDOW]
+    dealt = runtime.spread(windows, *keep, "left", "top")
+    return batches.map_rows(dealt, _located_pixels, inputs, columns, keep)
 
-def read_pixels(images: DataFrame) -> DataFrame:
-    """The pixels with data of the readable images, with their centres in degrees."""
-    columns = "pixel_col int, pixel_row int, x double, y double, class_code bigint, srid int"
-    return batches.map_rows(_in_windows(images, _own_windows), _located_pixels, _WINDOW, columns)
 
+def own_patches(windows: DataFrame, *keep: str) -> DataFrame:
+    """Patches that count each image's own pixels from its top left."""
+    dealt = runtime.spread(windows, *keep, "left", "top")
+    return batches.map_rows(dealt, _own_patches, _WINDOW, _PATCHES, keep)
 
-def read_patches(images: DataFrame, grid: Grid | None = None) -> DataFrame:
-    """The readable images as patches.
 
-    With a `grid`, each cell takes the pixel that holds its centre. Without one, the patches count
-    the image's own pixels from its top left.
+def grid_patches(windows: DataFrame, grid: Grid, *keep: str) -> DataFrame:
+    """Patches in which each cell on the globe takes the pixel that holds its centre.
+
+    A window that covers many cells is resampled by several tasks, a square of cells by each.
     """
-    windows = _in_windows(images, partial(_grid_windows, grid=grid) if grid else _own_windows)
-    return batches.map_rows(windows, _window_patches, _WINDOW, _PATCHES)
+    size, side = double(grid.cell_size), WINDOW_SIDE + 8
+    for axis, edge, origin, offset, extent, limit in (
+        ("cx", "west", grid.west, "left", "n_cols", 180),
+        ("cy", "-north", -grid.north, "top", "n_rows", 90),
+    ):
+        first, last = (
+            f"(greatest(least({edge} + ({pixel}) * pixel_size, {limit}), -{limit})"
+            f" - {double(origin)}) / {size} - 0.5D"
+            for pixel in (offset, f"{offset} + {extent}")
+        )
+        last = f"floor({last} + 0.001D)"
+        windows = windows.withColumn(f"{axis}_min", each(f"ceil({first} - 0.001D)", last, side))
+        windows = windows.withColumn(f"{axis}_max", F.expr(f"least({axis}_min + {side - 1}, {last})"))
+    inputs = [*CELL_BOUNDS, "west", "north", "pixel_size", *_WINDOW]
+    dealt = runtime.spread(windows, *keep, "cx_min", "cy_min")
+    return batches.map_rows(dealt, partial(_grid_patches, grid=grid), inputs, _PATCHES, keep)
 
 
 def write_blocks(raster: DataFrame, folder: str, name: str, grid: Grid) -> DataFrame:
@@ -82,31 +130,26 @@ def write_blocks(raster: DataFrame, folder: str, name: str, grid: Grid) -> DataF
     return runtime.checkpoint(written)
 
 
-def write_images(
-    rasters: DataFrame, folder: str, grid: Grid, max_cells: int = MAX_IMAGE_CELLS
-) -> DataFrame:
-    """Write the patches of each `stem` as `<stem>.tif`, cropped to the cells with data.
+def write_images(rasters: DataFrame, folder: str, grid: Grid) -> DataFrame:
+    """Write the stored patches of each `stem` as `<stem>.tif`, cropped to the cells with data.
 
-    A footprint of more than `max_cells`, as one stray feature can cause, is cut into square sheets
-    that are written by separate tasks. The first keeps the name and the others are called
-    `<stem>~<column>_<row>.tif`. `rasters` is read twice, so it should be stored.
+    Rows are streamed into the file, and those without data take no room, so a far stray costs little.
+    Only a raster beyond the format's limit is cut into square sheets. The first keeps the name, and
+    the others, `<stem>.tif.<number>.tif`, sort right after it.
 
     Returns one row per file: stem, path, n_cells, code_sum and the bounds of its cells.
     """
-    sheet_patches = max(math.isqrt(max_cells) // 16, 1)
-    column, row = f"floor(px / {sheet_patches})", f"floor(py / {sheet_patches})"
-    numbered = rasters.withColumn("sheet", F.expr(f"shiftleft({row}, 32) + {column}"))
-    footprints = numbered.groupBy("stem").agg(
-        F.expr("64D * (max(px) - min(px) + 1) * (max(py) - min(py) + 1) AS cells"),
-        F.expr("min(sheet) AS first_sheet"),
-    )
-    oversized = runtime.lookup_side(footprints.where(f"cells > {max_cells}"))
-    path = F.expr(f"stem || if(sheet > first_sheet, '~' || {column} || '_' || {row}, '') || '.tif'")
-    written = batches.map_groups(
-        numbered.join(oversized, "stem", "left").withColumn("path", path),
+    rasters = rasters.selectExpr("stem", "stem || '.tif' AS path", *_PAINTED)
+    heads = runtime.checkpoint(_heads(rasters))
+    if not (oversized := heads.where(f"size_bytes > {MAX_FILE_BYTES}")).isEmpty():
+        rasters = runtime.checkpoint(_in_sheets(rasters, oversized.select("stem")))
+        heads = _heads(rasters)
+    written = batches.stream_groups(
+        rasters.unionByName(heads, allowMissingColumns=True),
         partial(_write_image, folder=files.qualified(rasters.sparkSession, folder), grid=grid),
         ["stem", "path"],
-        _PAINTED,
+        ["py"],
+        ["head", *_PAINTED],
         ", ".join(f"{name} bigint" for name in ("n_cells", "code_sum", *CELL_BOUNDS)),
     )
     return runtime.checkpoint(written)
@@ -127,127 +170,162 @@ def write_pictures(coloured: DataFrame, folder: str) -> DataFrame:
     return runtime.checkpoint(written)
 
 
-def _describe(contents: pa.Array) -> Iterator[tuple]:
-    found = []
-    for content in contents:
-        try:
-            image = geotiff.decode(content.as_py())
-            found.append((None, image.pixel_size, *image.pixels.shape[::-1], image.srid))
-        except Unreadable as problem:
-            found.append((str(problem), None, None, None, None))
-    yield np.arange(len(found)), *map(list, zip(*found))
-
-
-def _in_windows(images: DataFrame, cut: Callable[[geotiff.Image], Iterator[tuple]]) -> DataFrame:
-    """Replace each readable image by its windows, spread over the cluster.
-
-    A window is a small GeoTIFF with the tags of the whole image. It starts at (`left`, `top`).
-    """
-
-    def kernel(contents: pa.Array) -> Iterator[tuple]:
-        for row, content in enumerate(contents):
-            try:
-                image = geotiff.decode(content.as_py())
-            except Unreadable:
-                continue
-            for left, top, values in cut(image):
-                yield batches.one_row(row, left, top, geotiff.encode(replace(image, pixels=values)))
-
-    columns = "left bigint, top bigint, content binary"
-    windows = batches.map_rows(images, kernel, ["content"], columns)
-    return runtime.spread(windows, *windows.drop("content").columns)
-
-
-def _own_windows(image: geotiff.Image) -> Iterator[tuple]:
-    height, width = image.pixels.shape
-    for top, left in itertools.product(range(0, height, WINDOW_SIDE), range(0, width, WINDOW_SIDE)):
-        yield left, top, image.pixels[top : top + WINDOW_SIDE, left : left + WINDOW_SIDE]
-
-
-def _grid_windows(image: geotiff.Image, grid: Grid) -> Iterator[tuple]:
-    def stretches(edge: float, origin: float, n_pixels: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Along one axis, window by window: the first cell, and the pixel under each centre."""
-        first = math.floor((edge - origin) / grid.cell_size)
-        last = math.ceil((edge + n_pixels * image.pixel_size - origin) / grid.cell_size)
-        for start in range(first - first % 8, last + 1, WINDOW_SIDE):
-            cells = np.arange(start, min(start + WINDOW_SIDE, last + 1))
-            centres = origin + (cells + 0.5) * grid.cell_size
-            pixel = np.floor((centres - edge + ROUNDING) / image.pixel_size)
-            inside = (pixel >= 0) & (pixel < n_pixels)
-            if inside.any():
-                yield cells[inside][0], pixel[inside].astype(np.int64)
-
-    height, width = image.pixels.shape
-    if max(abs(image.west), abs(image.north), max(height, width) * image.pixel_size) > 720:
-        raise ValueError(f"the image at ({image.west}, {image.north}) is not in degrees")
-    across = stretches(image.west, grid.west, width)
-    down = stretches(-image.north, -grid.north, height)
-    for (cx, columns), (cy, rows) in itertools.product(across, down):
-        yield cx, cy, image.pixels[np.ix_(rows, columns)]
-
-
-def _located_pixels(lefts: pa.Array, tops: pa.Array, contents: pa.Array) -> Iterator[tuple]:
-    for row, (left, top) in enumerate(zip(lefts.to_pylist(), tops.to_pylist())):
-        window = geotiff.decode(contents[row].as_py())
-        rows, columns = np.nonzero(window.has_data(window.pixels))
-        codes = window.pixels[rows, columns].astype(np.int64)
-        x = window.west + (columns + left + 0.5) * window.pixel_size
-        y = window.north - (rows + top + 0.5) * window.pixel_size
-        srid = pa.repeat(pa.scalar(window.srid, pa.int32()), len(codes))
-        yield np.full(len(codes), row), columns + left, rows + top, x, y, codes, srid
-
-
-def _window_patches(lefts: pa.Array, tops: pa.Array, contents: pa.Array) -> Iterator[tuple]:
-    for row, corner in enumerate(zip(lefts.to_pylist(), tops.to_pylist())):
-        window = geotiff.decode(contents[row].as_py())
-        px, py, codes, mask = pixels.to_patches(
-            corner, window.pixels, window.has_data(window.pixels)
-        )
-        yield np.full(len(mask), row), px, py, codes, mask
-
-
-def _painted(corner, shape, px, py, mask, codes) -> tuple[np.ndarray, int]:
-    dtype, nodata = geotiff.storage_for(codes.to_numpy())
-    return pixels.paint(np.full(shape, nodata, dtype), corner, px, py, mask, codes), nodata
-
-
-def _store(location: str, canvas: np.ndarray, nodata: int, corner, grid: Grid) -> geotiff.Image:
-    """Write an image and return what a reader of its bytes finds."""
-    image = geotiff.Image(canvas, *grid.corner(*corner), grid.cell_size, nodata, grid.srid)
-    content = geotiff.encode(image)
-    files.write_bytes(location, content)
-    return geotiff.decode(content)
+def _heads(rasters: DataFrame) -> DataFrame:
+    """For each file, a row that sorts before its patches and holds what its writer must know."""
+    filled_rows = (f"int(bit_or(mask) & {masks.mask_of(rows=[row])} != 0)" for row in range(8))
+    bands = rasters.groupBy("stem", "path", "py").agg(
+        *masks.cell_bounds(),
+        F.expr(f"{' + '.join(filled_rows)} AS n_filled"),
+        F.expr("collect_set(class_code) AS codes"),
+    )
+    head = F.struct(
+        *aggregates.outer_bounds(*CELL_BOUNDS),
+        *aggregates.sums("n_filled"),
+        F.expr("array_distinct(flatten(collect_set(codes))) AS codes"),
+    )
+    pixel_bytes = """CASE WHEN forall(head.codes, code -> code BETWEEN 0 AND 254) THEN 1
+        WHEN forall(head.codes, code -> abs(double(code)) < 2e9) THEN 4 ELSE 8 END"""
+    size_bytes = f"""(head.n_filled + 1) * (head.cx_max - head.cx_min + 1) * {pixel_bytes}
+        + 8 * (head.cy_max - head.cy_min) + 512 AS size_bytes"""
+    return bands.groupBy("stem", "path").agg(head.alias("head")).selectExpr("*", size_bytes)
+
+
+def _in_sheets(rasters: DataFrame, stems: DataFrame) -> DataFrame:
+    side = max(math.isqrt(MAX_FILE_BYTES // 16) // 8, 1)
+    sheet = F.expr(f"shiftleft(floor(py / {side}), 32) + floor(px / {side})")
+    chosen = rasters.join(runtime.sized_for_join(stems), "stem", "left_semi")
+    firsts = runtime.lookup_side(chosen.groupBy("stem").agg(F.min(sheet).alias("first_sheet")))
+    suffix = F.when(sheet > F.col("first_sheet"), F.format_string(".%d.tif", sheet)).otherwise("")
+    named = rasters.join(firsts, "stem", "left").withColumn("path", F.concat("path", suffix))
+    return named.drop("first_sheet")
+
+
+def _open(content: pa.Scalar) -> tuple[geotiff.Image | None, tuple]:
+    try:
+        image = geotiff.decode(content.as_py())
+    except Unreadable as problem:
+        return None, (str(problem), *[None] * 6)
+    return image, _described(image, image.shape)
+
+
+def _described(image: geotiff.Image, shape: tuple[int, int]) -> tuple:
+    return None, image.pixel_size, *shape[::-1], image.srid, image.west, image.north
+
+
+def _scan(contents: pa.Array, cell_size: float) -> Iterator[tuple]:
+    descriptions = []
+    for row, (image, description) in enumerate(map(_open, contents)):
+        descriptions.append((row, *description, *[None] * 5))
+        if image:
+            side = int(np.clip(4 * WINDOW_SIDE * cell_size / image.pixel_size, 1, WINDOW_SIDE))
+            for left, top, values, has_data in _windows(image, side):
+                packed = values.dtype.str, values.tobytes(), np.packbits(has_data).tobytes()
+                yield batches.one_row(row, *_described(image, values.shape), left, top, *packed)
+    yield tuple(map(list, zip(*descriptions)))
+
+
+def _windows(image: geotiff.Image, side: int) -> Iterator[tuple]:
+    """The windows with data. A row that many share is looked at once."""
+    width, (stored, which) = image.shape[1], np.unique(image.row_at, return_inverse=True)
+    chunks = np.array_split(stored, len(stored) * width // _CELLS_AT_ONCE + 1)
+    has_any = np.concatenate([image.has_data(image.rows[some]).any(axis=1) for some in chunks])
+    filled = np.flatnonzero(has_any[which])
+    for first, size in zip(*ragged.groups(filled // side)):
+        rows = image.row_at[filled[first] : filled[first + size - 1] + 1]
+        for left in range(0, width, side):
+            values = image.rows[rows, left : left + side]
+            if (has_data := image.has_data(values)).any():
+                yield left, filled[first], values, has_data
+
+
+def _unpacked(*columns: pa.Array) -> Iterator[tuple]:
+    """For each row that ends in a window: its number, other values, corner, pixels and data mask."""
+    for row, fields in enumerate(zip(*columns)):
+        *others, left, top, width, dtype, content, bits = (field.as_py() for field in fields)
+        values = np.frombuffer(content, dtype).reshape(-1, width)
+        has_data = np.unpackbits(np.frombuffer(bits, np.uint8), count=values.size)
+        yield row, others, (left, top), values, has_data.view(bool).reshape(-1, width)
+
+
+def _located_pixels(*columns: pa.Array) -> Iterator[tuple]:
+    for row, (west, north, size), (left, top), values, has_data in _unpacked(*columns):
+        down, across = np.nonzero(has_data)
+        x, y = west + (across + left + 0.5) * size, north - (down + top + 0.5) * size
+        codes = values[has_data].astype(np.int64)
+        yield np.full(len(codes), row), across + left, down + top, x, y, codes
+
+
+def _own_patches(*columns: pa.Array) -> Iterator[tuple]:
+    for row, _, *window in _unpacked(*columns):
+        found = pixels.to_patches(*window)
+        yield np.full(len(found[0]), row), *found
+
+
+def _grid_patches(*columns: pa.Array, grid: Grid) -> Iterator[tuple]:
+    for row, (*bounds, west, north, size), corner, values, has_data in _unpacked(*columns):
+        under, inside = [], []
+        for axis, edge, origin in ((1, -north, -grid.north), (0, west, grid.west)):
+            centres = origin + (np.arange(bounds[axis], bounds[axis + 2] + 1) + 0.5) * grid.cell_size
+            pixel = np.floor((centres - edge + ROUNDING) / size) - corner[axis]
+            under.append(np.clip(pixel, 0, values.shape[1 - axis] - 1).astype(np.int64))
+            inside.append(under[-1] == pixel)
+        cells = np.ix_(*under)
+        found = pixels.to_patches(bounds[:2], values[cells], has_data[cells] & np.outer(*inside))
+        yield np.full(len(found[0]), row), *found
 
 
 def _write_block(
     level: int, block_x: int, block_y: int, *patches: pa.Array, folder: str, name: str, grid: Grid
 ) -> Iterator[tuple]:
-    file_name = f"{name}_{level}_{block_x}_{block_y}.tif"
+    file_name, grid = f"{name}_{level}_{block_x}_{block_y}.tif", grid.coarser(level)
     corner = block_x * BLOCK_CELLS, block_y * BLOCK_CELLS
-    canvas, nodata = _painted(corner, (BLOCK_CELLS, BLOCK_CELLS), *patches)
-    image = _store(f"{folder}/{file_name}", canvas, nodata, corner, grid.coarser(level))
+    dtype, nodata = geotiff.storage_for(patches[-1].to_numpy())
+    canvas = pixels.paint(np.full((BLOCK_CELLS, BLOCK_CELLS), nodata, dtype), corner, *patches)
+    content = geotiff.encode(
+        geotiff.Image(canvas, *grid.corner(*corner), grid.cell_size, nodata, grid.srid)
+    )
+    files.write_bytes(f"{folder}/{file_name}", content)
 
-    position = np.flatnonzero(image.has_data(image.pixels))
-    checksum = (image.pixels.ravel()[position].astype(np.int64) * (position + 1)).sum()
+    image = geotiff.decode(content)
+    codes = image.pixels.ravel()
+    position = np.flatnonzero(image.has_data(codes))
+    checksum = (codes[position].astype(np.int64) * (position + 1)).sum()
     yield batches.one_row(image.west, image.north, len(position), checksum, file_name)
 
 
 def _write_image(
-    _stem: str, path: str, *patches: pa.Array, folder: str, grid: Grid
+    _stem: str, path: str, rows: Iterator[pa.RecordBatch], folder: str, grid: Grid
 ) -> Iterator[tuple]:
-    px, py = patches[0].to_numpy(), patches[1].to_numpy()
-    cx, cy = px.min() * 8, py.min() * 8
-    canvas, nodata = _painted((cx, cy), (np.ptp(py) * 8 + 8, np.ptp(px) * 8 + 8), *patches)
-
-    has_data = canvas != nodata
-    left, right = np.flatnonzero(has_data.any(axis=0))[[0, -1]]
-    top, bottom = np.flatnonzero(has_data.any(axis=1))[[0, -1]]
-    cropped = canvas[top : bottom + 1, left : right + 1]
-    image = _store(f"{folder}/{path}", cropped, nodata, (cx + left, cy + top), grid)
-
-    codes = image.pixels[image.has_data(image.pixels)]
-    bounds = cx + left, cy + top, cx + right, cy + bottom
-    yield batches.one_row(len(codes), codes.sum(dtype=np.int64), *bounds)
+    first = next(rows)
+    left, top, right, bottom, n_filled, codes = first["head"][0].as_py().values()
+    (dtype, nodata), width = geotiff.storage_for(np.array(codes)), right - left + 1
+    totals = np.zeros(2, np.int64)
+
+    def bands() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        stream = itertools.chain([first[1:]], rows)
+        for px, py, mask, values in _whole_bands(stream, _CELLS_AT_ONCE // (8 * width) + 1):
+            numbers, band = np.unique(py, return_inverse=True)
+            canvas = np.full((8 * len(numbers), width), nodata, dtype)
+            has_data = pixels.paint(canvas, (left, 0), px, band, mask, values) != nodata
+            totals[:] += has_data.sum(), canvas[has_data].sum(dtype=np.int64)
+            filled = np.flatnonzero(has_data.any(axis=1))
+            yield 8 * numbers[filled // 8] + filled % 8 - top, canvas[filled]
+
+    blank = np.full((1, width), nodata, dtype)
+    image = geotiff.Image(blank, *grid.corner(left, top), grid.cell_size, nodata, grid.srid)
+    with files.writing(f"{folder}/{path}") as target:
+        geotiff.write_sparse(target, image, bottom - top + 1, n_filled, bands())
+    yield batches.one_row(*totals, left, top, right, bottom)
+
+
+def _whole_bands(stream: Iterator[pa.RecordBatch], at_once: int) -> Iterator[np.ndarray]:
+    """Regroup patches that come in the order of py, so that each py is in just one group."""
+    pending = np.zeros((len(_PAINTED), 0), np.int64)
+    for batch in filter(len, stream):
+        pending = np.hstack((pending, [batch[name].to_numpy() for name in _PAINTED]))
+        *complete, pending = np.hsplit(pending, ragged.groups(pending[1])[0][at_once::at_once])
+        yield from complete
+    yield pending
 
 
 def _write_picture(

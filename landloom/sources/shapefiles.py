@@ -6,25 +6,31 @@ format limits a file to 2 GB, which bounds what one task opens.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landloom import batches, runtime
 from landloom.formats import shapefile
 from landloom.formats.errors import Unreadable
-from landloom.functions import geometry
+from landloom.formats.wkt import GeographicSystem
+from landloom.functions import aggregates, geometry
+from landloom.functions.geometry import BOX
 from landloom.kernels.ragged import Rings
+from landloom.operators import ordering
 from landloom.sources import files, folders
 
 # What desktop tools call the merge of a folder, which they leave in that same folder.
 STALE_TARGET = "target.shp"
 ID_FIELD = "FEATURE_ID"
-VOLUME_BYTES = 64 << 20
+# The format's own limit, less what Spark needs to hold such a file in one row.
+MAX_FILE_BYTES = 2**31 - 2**20
 PORTION_RECORDS = 4096
 
 _PORTION = pa.schema(
@@ -33,6 +39,7 @@ _PORTION = pa.schema(
         "code": pa.string(),
         "geom": pa.struct({"rings": pa.list_(pa.list_(pa.list_(pa.float64())))}),
         "stored_id": pa.string(),
+        "attributes": pa.map_(pa.string(), pa.string()),
     }
 )
 
@@ -71,7 +78,8 @@ def find_shards(
     if isinstance(folder, DataFrame):
         sized = folder.withColumn("size_bytes", F.octet_length("content"))
         return _paired(shard_members(sized, target), "content", contents)
-    names = _paired(shard_members(folders.current_files(spark, folder), target), "path", contents)
+    folder = folders.located(spark, folder)
+    names = _paired(shard_members(folders.list_folder(spark, folder), target), "path", contents)
     return folders.fetch(names, folder, {kind: kind for kind in contents})
 
 
@@ -92,81 +100,125 @@ def audit(shards: DataFrame, field: str = "DLBM") -> DataFrame:
     return checked.select(*shards.columns, "found.*")
 
 
-def read_records(
-    shards: DataFrame, field: str = "DLBM", keep: Sequence[str] = ("path",)
-) -> DataFrame:
-    """The records of the readable shards: record_no (from 1), code and geom, as stored.
+def scan(shards: DataFrame, field: str | None = "DLBM", keep: Sequence[str] = ("path",)) -> DataFrame:
+    """Parse every shard once, into a row for itself and one for each record if it is readable.
 
-    `stored_id` is the feature id of a record that this library wrote, and null for others.
+    A shard's row has `status` and `n_records` as in `audit`, and `fields`, which tells whether each
+    is a number. A record's row has record_no (from 1), code and geom, as stored, and `stored_id` if
+    this library wrote it. Without a `field`, it has all its `attributes` instead of a code, decoded
+    as the shard's column `cpg` says.
 
     Shards are very uneven. The task that opens one only cuts it into portions, which are dealt out
     as plain bytes; they become rows, which costs far more, after that shuffle.
     """
+    own = "status string, n_records bigint, fields map<string, boolean>"
     portions = batches.map_rows(
         shards,
         partial(_cut_portions, field=field),
-        ["shp", "dbf"],
-        "first_record int, portion binary",
+        ["shp", "dbf"] if field else ["shp", "dbf", "cpg"],
+        f"{own}, first_record int, portion binary",
         keep=list(dict.fromkeys(["path", *keep])),
     )
-    records = batches.map_rows(
+    rows = batches.map_rows(
         runtime.spread(portions, "path", "first_record"),
         _open_portions,
         ["portion"],
-        f"record_no int, code string, geom {geometry.GEOMETRY}, stored_id string",
-        keep,
+        f"""record_no int, code string, geom {geometry.GEOMETRY}, stored_id string,
+            attributes map<string, string>""",
+        [*keep, "status", "n_records", "fields"],
     )
-    return records.withColumn("stored_id", F.expr("try_cast(stored_id AS bigint)"))
+    rows = rows.withColumn("stored_id", F.expr("try_cast(stored_id AS bigint)"))
+    return rows.drop("fields", "attributes") if field else rows.drop("code")
+
+
+def records_in(scanned: DataFrame) -> DataFrame:
+    """The rows of a scan that are records."""
+    return scanned.where("record_no IS NOT NULL").drop("status", "n_records", "fields")
 
 
-def record_bytes(rings: str = "rings") -> Column:
-    """The size of a feature's record in a .shp file."""
-    return F.expr(f"52 + 4L * size({rings}) + 16L * size(flatten({rings}.xs))")
+def audit_in(scanned: DataFrame) -> DataFrame:
+    """The path, status and n_records of each shard of a scan."""
+    return scanned.where("record_no IS NULL").select("path", "status", "n_records")
+
+
+def read_records(
+    shards: DataFrame, field: str = "DLBM", keep: Sequence[str] = ("path",)
+) -> DataFrame:
+    """The records of the readable shards; see `scan`."""
+    return records_in(scan(shards, field, keep))
+
+
+def with_declaration(shards: DataFrame, srid: int) -> DataFrame:
+    """Replace the bytes `prj` by crs_name, semi_major, inverse_flattening and how they `fit` an SRID.
+
+    That is 'undeclared', 'projected', 'malformed', 'matching' or 'foreign'.
+    """
+    if srid not in WELL_KNOWN_TEXT:
+        raise ValueError(f"SRID {srid} is none of {sorted(WELL_KNOWN_TEXT)}")
+    kernel = partial(_declarations, wanted=GeographicSystem.parse(WELL_KNOWN_TEXT[srid].encode()))
+    outputs = "fit string, crs_name string, semi_major double, inverse_flattening double"
+    read = batches.map_column(shards.sparkSession, kernel, f"struct<{outputs}>").asNondeterministic()
+    return shards.withColumn("prj", read("prj")).select(*shards.drop("prj").columns, "prj.*")
+
+
+def as_records(features: DataFrame) -> DataFrame:
+    """Replace `rings` by their box and a `record` in which every ring is a solid, clockwise part."""
+    encode = batches.map_column(features.sparkSession, _solid_records, "binary")
+    return features.withColumns({**geometry.box(), "record": encode("rings")}).drop("rings")
 
 
 def write_shards(
-    features: DataFrame,
-    folder: str,
-    sizes: DataFrame,
-    field: str = "DLBM",
-    srid: int | None = None,
-    volume_bytes: int = VOLUME_BYTES,
+    records: DataFrame, folder: str, field: str = "DLBM", srid: int | None = None
 ) -> DataFrame:
-    """Write one shapefile per `stem`, in which every ring is a solid, clockwise part.
+    """Write stored records (stem, feature_id, label) as one shapefile per `stem`, in id order.
 
-    `features` holds stem, feature_id, label and rings; `sizes` holds stem and the `bytes` to expect
-    for it. A stem with more than `volume_bytes` is dealt out to volumes, `<stem>.shp`,
-    `<stem>.1.shp` and so on, each written by its own task.
+    The records were encoded all over the cluster; one task merely streams them into their file. Only
+    a stem beyond the format's limit goes on in `<stem>.v00001.shp` and so on, still in id order.
 
-    Returns one row per file: stem, volume, path, and n_records, n_parts, n_vertices and label_sum
-    as decoded from the written bytes.
+    Returns one row per file: stem, volume, path, n_records, n_parts, n_vertices and label_sum.
     """
     if not 0 < len(field.encode()) <= 10 or field == ID_FIELD:
         raise ValueError(f"{field!r} cannot name the label field of a shapefile")
-    oversized = runtime.checkpoint(sizes.where(f"bytes > {volume_bytes}"))
-    if n_oversized := oversized.count():
-        # Dealing by row number also splits the copies of one feature. Sorting first makes a task
-        # that is run again deal the same rows to the same volumes.
-        volume = f"pmod(xxhash64(monotonically_increasing_id()), ceil(bytes / {volume_bytes}))"
-        dealt = (
-            features.join(runtime.sized_for_join(oversized, n_oversized), "stem", "left")
-            .sortWithinPartitions("feature_id")
-            .withColumn("volume", F.expr(f"coalesce({volume}, 0L)"))
-        )
-    else:
-        dealt = features.withColumn("volume", F.expr("0L"))
-
-    location = files.qualified(features.sparkSession, folder)
-    written = batches.map_groups(
-        dealt,
+    records = records.select("stem", F.expr("0L AS volume"), "feature_id", "label", "record", *BOX)
+    heads = runtime.checkpoint(_heads(records))
+    size = shapefile.file_bytes(F.col("head.n_records"), F.col("head.content_bytes"))
+    if not (oversized := heads.where(size > MAX_FILE_BYTES)).isEmpty():
+        records = runtime.checkpoint(_in_volumes(records, oversized))
+        heads = _heads(records)
+
+    location = files.qualified(records.sparkSession, folder)
+    written = batches.stream_groups(
+        records.unionByName(heads, allowMissingColumns=True),
         partial(_write, folder=location, field=field, srid=srid),
         ["stem", "volume"],
-        ["feature_id", "label", "rings"],
+        ["feature_id", "label"],
+        ["head", "feature_id", "label", "record"],
         "path string, n_records bigint, n_parts bigint, n_vertices bigint, label_sum bigint",
     )
     return runtime.checkpoint(written)
 
 
+def _heads(records: DataFrame) -> DataFrame:
+    """For each file, a row that sorts before its records and holds what its headers need."""
+    sizes = F.expr("count(*) AS n_records"), F.expr("sum(length(record)) AS content_bytes")
+    return records.groupBy("stem", "volume").agg(
+        F.struct(*sizes, F.array(*aggregates.outer_bounds(*BOX)).alias("box")).alias("head"),
+        F.expr("max(length(record)) AS largest"),
+    )
+
+
+def _in_volumes(records: DataFrame, oversized: DataFrame) -> DataFrame:
+    """Number the volumes of some stems so that even their largest record fits at the end of one."""
+    room = F.greatest(MAX_FILE_BYTES - shapefile.file_bytes(1, F.col("largest")), F.lit(1))
+    rooms = runtime.sized_for_join(oversized.select("stem", room.alias("room")))
+    size = shapefile.file_bytes(1, F.length("record")) - shapefile.HEADER_BYTES
+    placed = ordering.with_total_before(
+        records.join(rooms, "stem"), "offset", size, ["feature_id"], ["stem"]
+    )
+    numbered = placed.withColumn("volume", F.expr("offset div room")).select(records.columns)
+    return records.join(rooms, "stem", "left_anti").unionByName(numbered)
+
+
 def _paired(members: DataFrame, column: str, kinds: Sequence[str]) -> DataFrame:
     """One row per shard, with the value of `column` for its file of each of the given kinds."""
     present = [F.expr(f"any(extension = '{k}') AS has_{k}") for k in ("shp", "shx", "prj")]
@@ -186,46 +238,84 @@ def _audit(shp: pa.Array, dbf: pa.Array, field: str) -> pa.Array:
     return pa.array(found, pa.struct({"status": pa.string(), "n_records": pa.int64()}))
 
 
-def _cut_portions(shp: pa.Array, dbf: pa.Array, field: str) -> Iterator[tuple]:
-    for row in range(len(shp)):
+def _declarations(contents: pa.Array, wanted: GeographicSystem) -> pa.Array:
+    def read(content: bytes | None) -> tuple:
+        if content is None:
+            return "undeclared", None, None, None
+        try:
+            found = GeographicSystem.parse(content)
+        except Unreadable as problem:
+            return str(problem), None, None, None
+        fit = "matching" if found.matches(wanted) else "foreign"
+        return fit, found.name, found.semi_major, found.inverse_flattening
+
+    numbers = dict.fromkeys(("semi_major", "inverse_flattening"), pa.float64())
+    kind = pa.struct({"fit": pa.string(), "crs_name": pa.string(), **numbers})
+    return pa.array(map(read, contents.to_pylist()), kind)
+
+
+def _cut_portions(*columns: pa.Array, field: str | None) -> Iterator[tuple]:
+    for row, contents in enumerate(zip(*columns)):
+        shp, dbf, *cpg = (content.as_py() for content in contents)
+        encoding = shapefile.encoding_of(*cpg) if cpg else "utf-8"
         try:
-            shapes, attributes = shapefile.parse(shp[row].as_py(), dbf[row].as_py(), field)
-        except Unreadable:
+            shapes, table = shapefile.parse(shp, dbf, field, encoding)
+        except Unreadable as problem:
+            yield batches.one_row(row, str(problem), None, None, None, None)
             continue
-        numbers = np.arange(1, len(shapes) + 1)
+        yield batches.one_row(row, "ok", len(shapes), table.is_number, None, None)
         for first in range(0, len(shapes), PORTION_RECORDS):
-            some = slice(first, first + PORTION_RECORDS)
-            codes, ids = attributes.texts(field, some), attributes.texts(ID_FIELD, some)
+            some = slice(first, min(first + PORTION_RECORDS, len(shapes)))
+            values = {} if field else {name: table.texts(name, some, encoding) for name in table.fields}
+            attributes = [dict(zip(values, record)) for record in zip(*values.values())]
             portion = pa.record_batch(
-                [numbers[some], codes, shapes.geometries(some), ids], schema=_PORTION
+                [
+                    np.arange(some.start, some.stop) + 1,
+                    table.texts(field, some),
+                    shapes.geometries(some),
+                    table.texts(ID_FIELD, some),
+                    attributes or [None] * (some.stop - first),
+                ],
+                schema=_PORTION,
             )
-            yield batches.one_row(row, first, portion.serialize().to_pybytes())
+            yield batches.one_row(row, None, None, None, first, portion.serialize().to_pybytes())
 
 
 def _open_portions(portions: pa.Array) -> Iterator[tuple]:
-    for row, content in enumerate(portions):
-        portion = pa.ipc.read_record_batch(content.as_buffer(), _PORTION)
+    own_rows = np.flatnonzero(portions.is_null())
+    yield own_rows, *(pa.nulls(len(own_rows), kind) for kind in _PORTION.types)
+    for row in np.flatnonzero(portions.is_valid()):
+        portion = pa.ipc.read_record_batch(portions[row].as_buffer(), _PORTION)
         yield np.full(len(portion), row), *portion.columns
 
 
-def _write(
-    stem: str, volume: int, *records: pa.Array, folder: str, field: str, srid: int | None
-) -> Iterator[tuple]:
-    ids, labels, column = records
-    order = np.argsort(ids.to_numpy(), kind="stable")
-    rings = Rings.from_arrow(column.take(order))
-    shp, shx = shapefile.encode_shapes(rings.turned(rings.double_areas() > 0))
-    dbf = shapefile.encode_attributes(
-        {field: labels.to_numpy()[order], ID_FIELD: ids.to_numpy()[order]}
-    )
+def _solid_records(column: pa.Array) -> pa.Array:
+    rings = Rings.from_arrow(column)
+    records = shapefile.encode_records(rings.turned(rings.double_areas() > 0)).cast(pa.binary())
+    has_rings = np.bincount(rings.owner, minlength=len(column)) > 0
+    return records.take(pa.array(np.cumsum(has_rings) - 1, mask=~has_rings))
 
-    # A shard is found by its .shp, so that comes last, when its companions are complete.
-    name = f"{stem}.{volume}" if volume else stem
-    declaration = {"prj": WELL_KNOWN_TEXT[srid].encode()} if srid in WELL_KNOWN_TEXT else {}
-    for extension, content in {**declaration, "dbf": dbf, "shx": shx, "shp": shp}.items():
-        files.write_bytes(f"{folder}/{name}.{extension}", content)
 
-    shapes, attributes = shapefile.parse(shp, dbf, field)
-    label_sum = sum(map(int, attributes.texts(field, slice(None))))
-    sizes = shapes.ring_sizes.flatten().to_numpy()
-    yield batches.one_row(f"{name}.shp", len(shapes), len(sizes), sizes.sum(), label_sum)
+def _write(
+    stem: str,
+    volume: int,
+    rows: Iterator[pa.RecordBatch],
+    folder: str,
+    field: str,
+    srid: int | None,
+) -> Iterator[tuple]:
+    name, first, label_sum = f"{stem}.v{volume:05}" if volume else stem, next(rows), 0
+    if srid in WELL_KNOWN_TEXT:
+        files.write_bytes(f"{folder}/{name}.prj", WELL_KNOWN_TEXT[srid].encode())
+
+    # A shard is found by its .shp, so that is put in place last, when its companions are complete.
+    with ExitStack() as stack:
+        drafts = (files.writing(f"{folder}/{name}.{kind}") for kind in ("shp", "shx", "dbf"))
+        writer = shapefile.Writer(*map(stack.enter_context, drafts))
+        writer.start([field, ID_FIELD], **first["head"][0].as_py())
+        for some in filter(len, itertools.chain([first[1:]], rows)):
+            labels = some["label"].to_numpy()
+            writer.add(some["record"], labels, some["feature_id"].to_numpy())
+            label_sum += labels.sum()
+        writer.finish()
+    yield batches.one_row(f"{name}.shp", writer.n_records, writer.n_rings, writer.n_points, label_sum)

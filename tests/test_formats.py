@@ -1,6 +1,7 @@
 """The file formats against independent readers, and against damage that is made up for the test."""
 
 import contextlib
+import io
 import struct
 
 import numpy as np
@@ -28,9 +29,21 @@ def damaged(content, changes):
     return bytes(altered)
 
 
-def test_shapefile_bytes_follow_the_specification():
+def two_records(**fields):
+    """The three files of two records that are written one at a time."""
     x, y = np.array([[0, 0, 4, 1, 1, 2, 7, 7, 9], [0, 4, 4, 2, 3, 3, -1, 5, 5]], float)
-    shp, shx = shapefile.encode_shapes(Rings(x, y, np.array([3, 3, 3]), np.array([0, 0, 1])))
+    records = shapefile.encode_records(Rings(x, y, np.array([3, 3, 3]), np.array([0, 0, 1])))
+    streams = [io.BytesIO() for _ in range(3)]
+    writer = shapefile.Writer(*streams)
+    writer.start(list(fields), 2, sum(map(len, records.to_pylist())), (0, -1, 9, 5))
+    for one in (slice(0, 1), slice(1, 2)):
+        writer.add(records[one], *(np.array(values[one]) for values in fields.values()))
+    writer.finish()
+    return [stream.getvalue() for stream in streams]
+
+
+def test_shapefile_bytes_follow_the_specification():
+    shp, shx, _ = two_records(DLBM=[1, 2])
 
     for content in (shp, shx):
         assert struct.unpack(">7i", content[:28]) == (9994, 0, 0, 0, 0, 0, len(content) // 2)
@@ -45,9 +58,7 @@ def test_shapefile_bytes_follow_the_specification():
 
 
 def test_attributes_hold_any_64_bit_integer():
-    content = shapefile.encode_attributes(
-        {"DLBM": np.array([11, -3]), "ID": np.array([2**63 - 1, -(2**63)])}
-    )
+    *_, content = two_records(DLBM=[11, -3], ID=[2**63 - 1, -(2**63)])
     assert codecs.read_dbf(content) == {"DLBM": ["11", "-3"], "ID": [str(2**63 - 1), str(-(2**63))]}
 
 

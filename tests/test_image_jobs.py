@@ -54,11 +54,18 @@ def test_a_mosaic_has_all_its_tables(spark, expected, image_folder, tmp_path):
     )
 
 
-def test_an_image_in_metres_fails_the_merge_instead_of_filling_the_grid(spark, tmp_path):
-    in_metres = codecs.tiff_file([[1]], (500_000, 3_700_000), 30, srid=None)
-    folder = made_up.write_folder([("a.tif", None, in_metres)], tmp_path / "images")
-    with pytest.raises(Exception, match="is not in degrees"):
-        imagery.merge_images(spark, folder, str(tmp_path), "land")
+def test_an_image_in_metres_is_added_and_reported_but_offers_no_cell(spark, tmp_path):
+    contents = {
+        "good.tif": codecs.tiff_file([[7, 7]], made_up.at(0, 0), CELL),
+        "metres.tif": codecs.tiff_file([[1, 3]], (500_000, 3_700_000), 30, srid=None),
+    }
+    folder = made_up.write_folder([(k, None, v) for k, v in contents.items()], tmp_path / "images")
+    stored = imagery.create_mosaic(spark, folder, str(tmp_path), "land")
+
+    catalog = stored.read("catalog").select("path", "status", "mean_code").collect()
+    assert sorted(catalog) == [("good.tif", "added", 7), ("metres.tif", "added", 2)]
+    assert stored.read("unplaced").collect() == [("metres.tif", "off_the_globe")]
+    assert list(cells_of(stored.read("raster")).values()) == [7, 7]
 
 
 def test_a_stopped_merge_publishes_nothing_and_can_be_restarted(
@@ -91,6 +98,15 @@ def test_the_raster_branch_resumes_after_its_last_finished_stage(
     }
 
 
+def test_a_restart_on_other_rows_does_not_publish_the_stopped_run(table, tmp_path, stop_at):
+    parcels = table("parcels", [parcel(1, "1", [square(0, 0, 4)]), parcel(2, "2", [square(9, 0, 5)])])
+    folders = f"{tmp_path}/draft", f"{tmp_path}/publish", "land"
+    with stop_at(imagery, "create_mosaic"):
+        imagery.layer_to_image(parcels.where("feature_id = 1"), *folders)
+    published = imagery.layer_to_image(parcels.where("feature_id = 2"), *folders)
+    assert published.read("attribute_table").collect() == [(2, 25)]
+
+
 def test_a_service_draft_holds_every_level_and_its_definition(table, expected, tmp_path):
     draft = imagery.stage_service(mosaic.flatten(table("raster_cells")), str(tmp_path), "land")
     folder = local(draft.path("service"))

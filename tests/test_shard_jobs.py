@@ -1,17 +1,19 @@
 """The jobs that write shapefiles or work on a real folder of them."""
 
 from collections import Counter
+from itertools import product
 
 import pytest
 
 from landloom import Grid
-from landloom.operators import mosaic
-from landloom.plans import export, shards
+from landloom.formats.shapefile import Shapes
+from landloom.operators import patches, records
+from landloom.plans import export, imagery, shards
 from landloom.sources import images, shapefiles
 from tests.support import codecs, made_up, shapes
 from tests.support.brute_force import parse_line
-from tests.support.made_up import at, parcel, square
-from tests.support.outputs import cells_in, file_states
+from tests.support.made_up import HOME, at, parcel, square
+from tests.support.outputs import cells_in, file_set, file_states, local
 
 
 @pytest.fixture
@@ -20,7 +22,7 @@ def shard_folder(tmp_path):
 
 
 def exported_rows(folder):
-    for shp in folder.glob("*.shp"):
+    for shp in sorted(folder.glob("*.shp")):
         source = int(shp.name.removeprefix("source_").partition(".")[0])
         fields = codecs.read_dbf(shp.with_suffix(".dbf").read_bytes())
         for feature_id, label, rings in zip(
@@ -29,22 +31,19 @@ def exported_rows(folder):
             yield source, int(feature_id), int(label), rings
 
 
-@pytest.mark.parametrize("volume_bytes", [10**9, 5000])
+@pytest.mark.parametrize("limit", [shapefiles.MAX_FILE_BYTES, 25_000])
 def test_shards_hold_exactly_the_valid_rows_with_solid_rings(
-    table, expected, tmp_path, volume_bytes
+    table, expected, tmp_path, monkeypatch, limit
 ):
-    report = export.export_layer(table("parcels"), str(tmp_path), volume_bytes=volume_bytes)
-
-    valid = expected["odd"].valid_rows
-    assert (
-        sorted(exported_rows(tmp_path))
-        == sorted((*row[:3], shapes.clockwise(row[3])) for row in valid)
-    )
-    assert (
-        {row.path for row in report.read("files").collect()}
-        == {path.name for path in tmp_path.glob("*.shp")}
-    )
-    assert (tmp_path / "source_1.1.shp").exists() == (volume_bytes == 5000)
+    monkeypatch.setattr(shapefiles, "MAX_FILE_BYTES", limit)
+    report = export.export_layer(table("parcels"), str(tmp_path))
+
+    valid, folder = expected["odd"].valid_rows, file_set(report)
+    in_file_order = sorted(exported_rows(folder), key=lambda row: row[0])
+    assert in_file_order == sorted((*row[:3], shapes.clockwise(row[3])) for row in valid)
+    sizes = {path.name: path.stat().st_size for path in folder.glob("*.shp")}
+    assert {row.path for row in report.read("files").collect()} == sizes.keys()
+    assert max(sizes.values()) <= limit and ("source_1.v00001.shp" in sizes) == (limit == 25_000)
     reasons = Counter(row.reason for row in report.read("quarantine").collect())
     assert (
         reasons.keys() == {"unsound", "no_label"}
@@ -53,34 +52,59 @@ def test_shards_hold_exactly_the_valid_rows_with_solid_rings(
 
 
 def test_a_rerun_completes_the_shards_and_adds_none(table, tmp_path):
-    export.export_layer(table("parcels"), str(tmp_path))
-    before = file_states(tmp_path)
-    (tmp_path / "source_1.shp").write_bytes(b"")
+    folder = file_set(export.export_layer(table("parcels"), str(tmp_path)))
+    before = file_states(folder)
+    (folder / "source_1.shp").write_bytes(b"")
     export.export_layer(table("parcels").repartition(5), str(tmp_path))
 
-    after = file_states(tmp_path)
+    after = file_states(folder)
     assert after.pop("source_1.shp")[1] == before.pop("source_1.shp")[1]
-    assert after == before
+    assert after == before and {path.parent for path in tmp_path.rglob("*.shp")} == {folder}
 
 
-def test_files_that_a_rerun_leaves_over_are_not_read_again(spark, table, tmp_path):
+def test_a_rerun_on_other_rows_publishes_only_its_own_files(spark, table, tmp_path):
     rows = [parcel(1, "7", [square(0, 0, 4)], 1), parcel(2, "7", [square(50, 0, 4)], 2)]
-    for some in (rows, rows[:1], rows[:1]):
+    for some in (rows, rows[:1]):
         report = export.export_layer(table("parcels", some), str(tmp_path))
-    assert report.read("leftovers").collect() == [("source_2.shp",)]
-    assert (
-        [row.path for row in shapefiles.find_shards(spark, str(tmp_path)).collect()]
-        == ["source_1.shp"]
+    assert [row[:2] for row in exported_rows(file_set(report))] == [(1, 1)]
+    assert shapefiles.find_shards(spark, str(tmp_path)).select("path").collect() == [("source_1.shp",)]
+
+
+def test_a_large_source_is_one_file_in_id_order(spark, tmp_path):
+    points = "transform(sequence(0, 1000), i -> array(cos(i % 1000 / 160), -sin(i % 1000 / 160)))"
+    rows = spark.range(4500).selectExpr(
+        "id * 7 % 4500 AS feature_id", "1L source_id", "'7' dlbm", f"struct(array({points}) AS rings) geom"
     )
+    (shp,) = file_set(export.export_layer(rows, str(tmp_path))).glob("*.shp")
+    assert shp.stat().st_size > 64 << 20 and len(Shapes.parse(shp.read_bytes())) == 4500
+    ids = codecs.read_dbf(shp.with_suffix(".dbf").read_bytes())["FEATURE_ID"]
+    assert ids == list(map(str, range(4500)))
 
 
-def test_even_the_copies_of_one_feature_are_dealt_out_to_volumes(table, tmp_path):
-    copies = table("parcels", [parcel(1, "7", [square(0, 0, 4)])] * 2000).coalesce(1)
-    report = export.export_layer(copies, str(tmp_path), volume_bytes=68_000)
-    sizes = [row.n_records for row in report.read("files").collect()]
+def test_even_the_copies_of_one_feature_are_split_at_the_limit(table, tmp_path, monkeypatch):
+    monkeypatch.setattr(shapefiles, "MAX_FILE_BYTES", 70_000)
+    copies = table("parcels", [parcel(1, "7", [square(0, 0, 4)])] * 2000)
+    sizes = [row.n_records for row in export.export_layer(copies, str(tmp_path)).read("files").collect()]
     assert len(sizes) == 4 and sum(sizes) == 2000 and max(sizes) < 600
 
 
+def test_splits_at_the_formats_limits_change_no_cell(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(shapefiles, "MAX_FILE_BYTES", 1000)
+    monkeypatch.setattr(images, "MAX_FILE_BYTES", 1024)
+    squares = [(i, 1 + 9 * (i % 7 == 0), 3 * i, i % 5) for i in range(30)]
+    rows = [parcel(i, str(i), [square(u, v, 20)], source) for i, source, u, v in squares]
+    export.export_layer(table("parcels", rows), f"{tmp_path}/shards")
+    converted = shards.convert_shards(spark, f"{tmp_path}/shards", f"{tmp_path}/images")
+    merged = imagery.merge_images(spark, f"{tmp_path}/images", str(tmp_path), "land")
+
+    assert converted.read("files").count() > converted.read("shards").count() > 2
+    assert cells_in(local(merged.path("image")).glob("*.tif")) == {
+        (HOME[0] + u + across, HOME[1] + v + down): i
+        for i, _, u, v in sorted(squares, key=lambda row: row[1])
+        for across, down in product(range(20), repeat=2)
+    }
+
+
 def test_strict_mode_minds_only_codes_inside_the_extent(table, tmp_path):
     parcels = table(
         "parcels",
@@ -92,10 +116,10 @@ def test_strict_mode_minds_only_codes_inside_the_extent(table, tmp_path):
     )
     with pytest.raises(ValueError, match="feature 2 has the class code 'n/a'"):
         export.export_layer(parcels, str(tmp_path), strict=True)
-    assert not file_states(tmp_path)
+    assert not list(tmp_path.iterdir())
 
     report = export.export_layer(parcels, str(tmp_path), (*at(0, 9), *at(9, 0)), strict=True)
-    assert [row[1] for row in exported_rows(tmp_path)] == [1]
+    assert [row[1] for row in exported_rows(file_set(report))] == [1]
     assert report.read("quarantine").select("feature_id", "reason").collect() == [(3, "unsound")]
 
 
@@ -109,11 +133,10 @@ def test_ingested_features_keep_their_geometry_and_rejects_their_text(table, tmp
 
 def test_declaring_twice_changes_nothing(spark, expected, shard_folder, tmp_path):
     output = tmp_path / "declared"
-    shards.declare_srid(spark, shard_folder, str(output))
-    once = file_states(output)
+    once = file_states(file_set(shards.declare_srid(spark, shard_folder, str(output))))
     report = shards.declare_srid(spark, str(output), str(output))
 
-    assert file_states(output) == once
+    assert once and file_states(file_set(report)) == once
     assert all(row.had_prj for row in report.read("files").collect())
     for name, (_, content) in once.items():
         assert (
@@ -124,9 +147,10 @@ def test_declaring_twice_changes_nothing(spark, expected, shard_folder, tmp_path
 
 
 def test_each_shard_becomes_the_image_of_its_stem(spark, expected, shard_folder, tmp_path):
-    output = tmp_path / "images"
-    made_up.write_folder([("main.tif", None, b"an older image")], output)
-    report = shards.convert_shards(spark, shard_folder, str(output))
+    output = file_set(shards.convert_shards(spark, shard_folder, f"{tmp_path}/images"))
+    # Made up: a damaged image that the rerun has to replace.
+    (output / "main.tif").write_bytes(b"an older image")
+    report = shards.convert_shards(spark, shard_folder, f"{tmp_path}/images")
 
     wanted = {
         path[:-3] + "tif": cells for path, cells in expected["odd"].shard_rasters.items() if cells
@@ -142,11 +166,85 @@ def test_each_shard_becomes_the_image_of_its_stem(spark, expected, shard_folder,
     assert {(row.path, row.record_no) for row in report.read("skipped").collect()} == invalid
 
 
-def test_a_raster_with_far_strays_is_written_as_sheets(table, expected, tmp_path):
-    raster = mosaic.flatten(table("raster_cells")).selectExpr("*", "'land' AS stem")
-    written = images.write_images(raster, str(tmp_path), Grid(), max_cells=64 * 64)
-    assert (tmp_path / "land.tif").exists() and written.count() > 10
-    assert cells_in(tmp_path.glob("*.tif")) == expected["odd"].mosaic
+def test_a_far_stray_neither_splits_an_image_nor_changes_its_rank(spark, table, tmp_path):
+    below, above = [[square(0, 0, 10)], [square(-90_000, -90_000, 1)]], [[square(0, 0, 10)]]
+    contents = {
+        "a.shp": codecs.shp_file(below),
+        "a.dbf": codecs.dbf_file(DLBM=["1", "1"]),
+        "a1.shp": codecs.shp_file(above),
+        "a1.dbf": codecs.dbf_file(DLBM=["2"]),
+    }
+    found = table("shard_files", [(path, None, content) for path, content in contents.items()])
+    written = file_states(file_set(shards.convert_shards(spark, found, f"{tmp_path}/images")))
+    assert written.keys() == {"a.tif", "a1.tif"} and len(written["a.tif"][1]) < 2_000_000
+
+    merged = imagery.merge_images(spark, f"{tmp_path}/images", str(tmp_path), "land")
+    assert dict(merged.read("attribute_table").collect()) == {1: 1, 2: 100}
+
+
+def test_an_image_is_streamed_across_many_batches(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    cells = {(n * 37 % 90 + 300_000 * (n == 5), n % 43 - 9): n % 4 for n in range(600) if n % 43 != 20}
+    rows = session.createDataFrame([(*c, code) for c, code in cells.items()], "cx long, cy long, class_code long")
+    images.write_images(patches.pack(rows).selectExpr("*", "'a' AS stem"), str(tmp_path), Grid())
+    assert cells_in([tmp_path / "a.tif"]) == cells
+
+
+def shard_table(table, **companions):
+    """Made-up shards of two records each, with the given files beside them."""
+    usual = {"shp": codecs.shp_file([[square(0, 0, 2)], None]), "dbf": codecs.dbf_file(DLBM=["1", ""])}
+    contents = {f"{stem}.{kind}": data for stem, own in companions.items() for kind, data in (usual | own).items()}
+    return table("shard_files", [(path, None, content) for path, content in contents.items()])
+
+
+def test_only_shards_that_fit_the_coordinate_system_are_admitted(spark, table, tmp_path):
+    own = shapefiles.WELL_KNOWN_TEXT[4610]
+    declarations = [
+        ("matching", own),
+        ("matching", f" {own.lower().replace('[', ' ( ').replace(']', ')')}\n"),
+        ("matching", own.replace("298.257", "2.98257E2").replace("Xian 1980", 'a ""b"" ], c')),
+        ("foreign", shapefiles.WELL_KNOWN_TEXT[4326]),
+        ("foreign", own.replace('"Greenwich",0', '"Paris",2.3')),
+        ("projected", f' projcs["zone",{own}'),
+        *(("malformed", text) for text in ("", own[:-1], own * 2, own.replace("PRIMEM", "OTHER"))),
+        ("malformed", own.replace("6378140", '"6378140"')),
+        ("malformed", own.replace("Xian", "Xián")),
+    ]
+    declared = {str(i): {"prj": text.encode("latin-1")} for i, (_, text) in enumerate(declarations)}
+    found = shard_table(table, bare={}, cut={"dbf": b""}, **declared)
+    stored = shards.admit_shards(spark, found, str(tmp_path))
+
+    fits = {f"{i}.shp": fit for i, (fit, _) in enumerate(declarations)} | {"bare.shp": "undeclared"}
+    assert {row.path: row.fit for row in stored.read("shards").collect()} == fits
+    refused = {path: fit for path, fit in fits.items() if fit not in ("matching", "undeclared")}
+    assert dict(stored.read("refused").collect()) == refused | {"cut.shp": "bad_dbf"}
+    admitted = Counter(stored.read("layer").select("path", "srid").collect())
+    assert admitted == {(path, 4610): 2 for path in fits.keys() - refused.keys()}
+
+
+def test_a_merge_keeps_every_field_with_its_type_and_encoding(spark, table, tmp_path):
+    first = ("AREA", "N", [b"  1.50", b"***"]), ("CODE", "N", [b"007", b""]), ("AREA", "C", [b"x"] * 2)
+    second = ("CODE", "C", ["耕地".encode("gbk"), b"\xff"]), ("area", "F", [b"-2e1", b"NaN"])
+    found = shard_table(
+        table,
+        a={"dbf": codecs.typed_dbf_file(*first)},
+        b={"dbf": codecs.typed_dbf_file(*second), "cpg": b"ANSI 936\r\n"},
+        empty={"shp": codecs.shp_file([]), "dbf": codecs.dbf_file(**{"PATH": [], "a.`b": []})},
+        uneven={"dbf": codecs.dbf_file(OTHER=["1"])},
+    )
+    merged = shards.merge_with_all_fields(spark, found, output_folder=str(tmp_path))
+
+    values = merged.read("records").drop("geom")
+    assert values.columns == ["path", "record_no", "AREA", "CODE", "PATH_", "a.`b", "area_"]
+    assert sorted(values.collect()) == [
+        ("a.shp", 1, 1.5, "007", None, None, None),
+        ("a.shp", 2, None, None, None, None, None),
+        ("b.shp", 1, None, "耕地", None, None, -20.0),
+        ("b.shp", 2, None, None, None, None, None),
+    ]
+    assert merged.read("refused").collect() == [("uneven.shp", "count_mismatch")]
+    assert records.field_values(merged.read("records"), merged.read("fields").collect()).count() == 20
 
 
 def test_a_merge_never_reads_its_own_output(spark, expected, shard_folder):
