@@ -11,8 +11,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from landloom.kernels import ragged
+from landloom.kernels.ragged import Rings
 from landloom.kernels.tiling import Shapes
 
+LAYER = "features"
+
 # Drawing commands, the polygon geometry type, and the protobuf field numbers of each message.
 _MOVE_TO, _LINE_TO, _CLOSE_PATH = 1, 2, 7
 _POLYGON = 3
@@ -48,37 +51,119 @@ def encode_geometry(shapes: Shapes) -> pa.Array:
     return _varints(numbers, bounds[first_ring])
 
 
-def encode_tiles(features: pa.Array, layer_names: pa.Array, resolution: int) -> Iterator[tuple]:
+def encode_tiles(features: pa.Array, resolution: int) -> Iterator[tuple]:
     """Yield (row, n_features, label_sum, tile) for lists of (feature_id, label, geometry)."""
-    sizes, listed = ragged.list_sizes(features), features.flatten()
-    tile = ragged.owners(sizes)
-    by_id = ragged.order_by(tile, listed.field("feature_id").to_numpy())
-    ids, labels, geometries = listed.take(by_id).flatten()
-    labels = labels.to_numpy()
+    tile = ragged.owners(ragged.list_sizes(features))
+    values = features.flatten().field("label").to_numpy()
+    order = ragged.order_by(tile, values)
+    firsts, _ = ragged.groups(tile, values[order])
+    labels = ragged.nest(np.bincount(tile[firsts], minlength=len(features)), values[order[firsts]])
 
-    order = ragged.order_by(tile, labels)
-    starts, repeats = ragged.groups(tile, labels[order])
-    n_values = np.bincount(tile[starts], minlength=len(sizes))
-    value_number = np.empty(len(labels), np.int64)
-    value_number[order] = np.repeat(ragged.ranges(0, n_values), repeats)
-    values = _number_field(_VALUE_SIGNED, _zigzag(labels[order[starts]]))
+    ((*totals, bodies),) = encode_features(features, labels)
+    ((_, heads, tails),) = frame_layers(labels, pc.binary_length(bodies), resolution)
+    yield *totals, _joined(heads, bodies, tails)
 
+
+def encode_features(features: pa.Array, labels: pa.Array) -> Iterator[tuple]:
+    """Yield (row, n_features, label_sum, bytes) for features of a layer with these sorted labels."""
+    sizes, listed = ragged.list_sizes(features), features.flatten()
+    tile = ragged.owners(sizes)
+    table = pa.table([tile, *listed.flatten()], ["tile", "id", "label", "geometry"])
+    order = pc.sort_indices(table, [(name, "ascending") for name in table.column_names])
+    ids, values, geometries = listed.take(order).flatten()
+
+    known, ranks = np.unique(labels.flatten(), return_inverse=True)
+    n_labels, values = ragged.list_sizes(labels), values.to_numpy()
+    places = np.searchsorted(
+        ragged.owners(n_labels) * len(known) + ranks, tile * len(known) + known.searchsorted(values)
+    )
     messages = _joined(
         _number_field(_FEATURE_ID, ids.to_numpy()),
-        _bytes_field(_FEATURE_TAGS, _joined(b"\0", _varints(value_number))),
+        _bytes_field(_FEATURE_TAGS, _joined(b"\0", _varints(places - ragged.offsets(n_labels)[tile]))),
         _number_field(_FEATURE_TYPE, np.array([_POLYGON]))[0],
         _bytes_field(_FEATURE_GEOMETRY, geometries),
     )
-    layers = _joined(
-        _number_field(_LAYER_VERSION, np.array([2]))[0],
-        _bytes_field(_LAYER_NAME, layer_names),
-        pc.binary_join(ragged.nest(sizes, _bytes_field(_LAYER_FEATURE, messages)), b""),
+    bodies = pc.binary_join(ragged.nest(sizes, _bytes_field(_LAYER_FEATURE, messages)), b"")
+    yield np.arange(len(sizes)), sizes, np.add.reduceat(values, ragged.offsets(sizes)[:-1]), bodies
+
+
+def frame_layers(labels: pa.Array, sizes: pa.Array, resolution: int) -> Iterator[tuple]:
+    """Yield (row, head, tail): what makes a tile of one layer out of `sizes` bytes of features."""
+    values = _number_field(_VALUE_SIGNED, _zigzag(labels.flatten().to_numpy()))
+    tails = _joined(
         _bytes_field(_LAYER_KEY, pa.array(["label"]))[0],
-        pc.binary_join(ragged.nest(n_values, _bytes_field(_LAYER_VALUE, values)), b""),
+        pc.binary_join(ragged.nest(ragged.list_sizes(labels), _bytes_field(_LAYER_VALUE, values)), b""),
         _number_field(_LAYER_EXTENT, np.array([resolution]))[0],
     )
-    label_sums = np.add.reduceat(labels, ragged.offsets(sizes)[:-1])
-    yield np.arange(len(sizes)), sizes, label_sums, _bytes_field(_TILE_LAYER, layers)
+    (opening,) = _joined(
+        _number_field(_LAYER_VERSION, np.array([2])), _bytes_field(_LAYER_NAME, pa.array([LAYER]))
+    ).to_pylist()
+    totals = sizes.to_numpy().astype(np.int64) + pc.binary_length(tails).to_numpy() + len(opening)
+    yield np.arange(len(tails)), _joined(bytes([_TILE_LAYER << 3 | 2]), _varints(totals), opening), tails
+
+
+def decode_features(pages: pa.Array, payloads: pa.Array, labels: pa.Array) -> Iterator[tuple]:
+    """Yield (row, id, label, geometry) for tiles, or for byte ranges of tiles with these labels."""
+    for row, (page, payload, listed) in enumerate(zip(pages, payloads, labels)):
+        content = payload.as_py()
+        fields = list(_fields(content, 0 if page.as_py() else _varint_at(content, 1)[1]))
+        values = listed.as_py() or [
+            _unzigzag(dict(_fields(value))[_VALUE_SIGNED])
+            for field, value in fields
+            if field == _LAYER_VALUE
+        ]
+        features = [dict(_fields(value)) for field, value in fields if field == _LAYER_FEATURE]
+        yield (
+            np.full(len(features), row),
+            np.array([feature[_FEATURE_ID] for feature in features], np.uint64).view(np.int64),
+            [values[_varint_at(feature[_FEATURE_TAGS], 1)[0]] for feature in features],
+            [feature[_FEATURE_GEOMETRY] for feature in features],
+        )
+
+
+def decode_geometry(geometries: pa.Array) -> Rings:
+    """The rings that `encode_geometry` drew, in whole tile coordinates."""
+    digits = np.frombuffer(b"".join(geometries.to_pylist()), np.uint8).astype(np.int64)
+    ends = np.flatnonzero(digits < 128) + 1
+    widths = np.diff(ends, prepend=0)
+    numbers = np.add.reduceat((digits & 127) << 7 * ragged.ranges(0, widths), ends - widths)
+    bounds = np.searchsorted(ends, ragged.offsets(pc.binary_length(geometries).to_numpy()), "right")
+
+    starts, at = [], 0
+    while at < len(numbers):
+        starts.append(at)
+        at += 2 * (int(numbers[at + 3]) >> 3) + 5
+    starts = np.array(starts, np.int64)
+    sizes, owner = (numbers[starts + 3] >> 3) + 1, np.searchsorted(bounds, starts, "right") - 1
+    step = ragged.ranges(0, sizes)
+    slot = np.repeat(starts, sizes) + 2 * step + 1 + (step > 0)
+    firsts, counts = ragged.groups(np.repeat(owner, sizes))
+
+    def positions(moves: np.ndarray) -> np.ndarray:
+        walked = ragged.offsets(moves)
+        return walked[1:] - np.repeat(walked[firsts], counts)
+
+    return Rings(*(positions(_unzigzag(numbers[slot + axis])) for axis in (0, 1)), sizes, owner)
+
+
+def _fields(message: bytes, at: int = 0) -> Iterator[tuple[int, int | bytes]]:
+    while at < len(message):
+        key = message[at]
+        value, at = _varint_at(message, at + 1)
+        if key & 7:
+            value, at = message[at : at + value], at + value
+        yield key >> 3, value
+
+
+def _varint_at(message: bytes, at: int) -> tuple[int, int]:
+    value = shift = 0
+    while message[at] > 127:
+        value, shift, at = value | (message[at] & 127) << shift, shift + 7, at + 1
+    return value | message[at] << shift, at + 1
+
+
+def _unzigzag(values: int | np.ndarray) -> int | np.ndarray:
+    return values >> 1 ^ -(values & 1)
 
 
 def _moves(values: np.ndarray, restarts: np.ndarray) -> np.ndarray:

@@ -11,18 +11,16 @@ from pyspark.sql import functions as F
 
 from landloom import batches, runtime
 from landloom.formats import mvt
-from landloom.functions import aggregates
 from landloom.functions.grids import each
 from landloom.functions.literals import double
 from landloom.kernels import tiling
 from landloom.model import TileScheme
-from landloom.operators import layer, ordering, tile_index
+from landloom.operators import layer, tile_index, tile_pages
 from landloom.operators.tile_index import RANGE_TILES, TILE
+from landloom.operators.tile_pages import PAGE_BYTES
 
-LAYER_NAME = "features"
-PAGE_BYTES = 64 << 20
-# What a vertex takes in a tile at most, and about what a feature takes besides its vertices.
-_VERTEX_BYTES, _FEATURE_BYTES = 4, 16
+# What a vertex takes in a tile at most.
+_VERTEX_BYTES = 4
 
 # A feature's tiles are dealt out to one task for about every 64 by 64 that it reaches on the last
 # level. Each task needs a copy of the geometry, so beyond 4096 tasks their shares grow instead.
@@ -31,13 +29,18 @@ _LANES = f"least(ceil({RANGE_TILES} / 4096), 4096)"
 
 @dataclass(frozen=True)
 class IndexedLayer:
-    """Features with their stored tile ranges and index, or one index for each value of `per`."""
+    """Features with their stored tile ranges and index, or one index for each value of `per`.
+
+    A feature with a `shown_id` appears in tiles under that id, which others may share. A range with
+    a `first_z` is cut only from that level on. `passes` are those that built the index, if known.
+    """
 
     features: DataFrame
     ranges: DataFrame
     index: DataFrame
     scheme: TileScheme
     per: Sequence[str] = ()
+    passes: Sequence[int] = ()
 
     @classmethod
     def build(
@@ -49,10 +52,12 @@ class IndexedLayer:
     ) -> IndexedLayer:
         """Index features. Pass their `ranges` if these are already stored."""
         features = layer.require_srid(features, scheme.srid)
-        features = features.select(*per, "feature_id", "label", "rings")
+        shown = {"shown_id"} & set(features.columns)
+        features = features.select(*per, "feature_id", *shown, "label", "rings")
         if ranges is None:
             ranges = runtime.checkpoint(tile_index.feature_boxes(features, scheme))
-        return cls(features, ranges, tile_index.build_index(ranges, scheme, per), scheme, per)
+        index, passes = tile_index.build_index(ranges, scheme, per)
+        return cls(features, ranges, index, scheme, per, passes)
 
 
 def cut_tiles(indexed: IndexedLayer) -> DataFrame:
@@ -64,58 +69,25 @@ def cut_tiles(indexed: IndexedLayer) -> DataFrame:
     return _cut(indexed, indexed.index, tiling.point_lists, "rings array<array<array<int>>>")
 
 
-def encode_tiles(
-    indexed: IndexedLayer, tiles: DataFrame | None = None, page_bytes: int = PAGE_BYTES
-) -> DataFrame:
-    """The vector tile of each index tile that keeps a feature, or only of the index rows `tiles`.
-
-    Returns z, tx, ty, page, n_features, label_sum and payload, with features in feature_id order.
-    A coarse tile over a vast layer can outgrow a task, so past about `page_bytes` a tile continues
-    on further pages, each a complete vector tile that another task assembles.
-    """
+def encoded_cuts(indexed: IndexedLayer, tiles: DataFrame | None = None) -> DataFrame:
+    """Like `cut_tiles`, for all index rows or some `tiles`, with drawing commands as `geometry`."""
     tiles = indexed.index if tiles is None else tiles
-    keys = [*indexed.per, *TILE]
-    may_overflow = F.col("weight") * _VERTEX_BYTES > page_bytes
-
-    def cut(some: DataFrame) -> DataFrame:
-        return _cut(indexed, some, mvt.encode_geometry, "geometry binary").drop("double_area")
+    return _cut(indexed, tiles, mvt.encode_geometry, "geometry binary").drop("double_area")
 
-    pages = _packed(cut(tiles.where(~may_overflow)), keys, indexed.scheme)
-    if tiles.where(may_overflow).isEmpty():
-        return pages
-    heavy = runtime.checkpoint(cut(tiles.where(may_overflow)))
-    placed = ordering.with_total_before(
-        heavy, "offset", F.length("geometry") + _FEATURE_BYTES, ["feature_id"], keys
-    )
-    paged = placed.withColumn("page", F.expr(f"int(offset div {page_bytes})"))
-    return pages.unionByName(_packed(paged, [*keys, "page"], indexed.scheme))
-
-
-def whole_tiles(pages: DataFrame) -> DataFrame:
-    """One row per tile. The pages of a tile that has several become the layers of one payload."""
-    continued = pages.where("page > 0").select(*TILE)
-    if continued.isEmpty():
-        return pages.drop("page")
-    continued = runtime.lookup_side(continued.distinct())
-    joined = pages.join(continued, list(TILE), "left_semi").groupBy(*TILE).agg(
-        *aggregates.sums("n_features", "label_sum"),
-        F.expr("listagg(payload) WITHIN GROUP (ORDER BY page) AS payload"),
-    )
-    return pages.join(continued, list(TILE), "left_anti").drop("page").unionByName(joined)
 
+def encode_tiles(indexed: IndexedLayer, page_bytes: int = PAGE_BYTES) -> DataFrame:
+    """The vector tile of each index tile that keeps a feature, as pages; see `tile_pages`.
 
-def _packed(cut: DataFrame, keys: Sequence[str], scheme: TileScheme) -> DataFrame:
-    """One vector tile per group of `keys`, which is page 0 unless `page` is one of them."""
-    listed = runtime.spread(cut, *keys).groupBy(*keys).agg(
-        F.expr("collect_list(struct(feature_id, label, geometry)) AS features")
-    )
-    paged = listed if "page" in keys else listed.withColumn("page", F.lit(0))
-    return batches.map_rows(
-        paged.selectExpr("*", f"concat_ws('.', '{LAYER_NAME}', nullif(page, 0)) AS layer_name"),
-        partial(mvt.encode_tiles, resolution=scheme.resolution),
-        ["features", "layer_name"],
-        "n_features bigint, label_sum bigint, payload binary",
-    )
+    The index tells which tiles surely fit one page, so only the cuts of the others are stored.
+    """
+    keys, scheme = [*indexed.per, *TILE], indexed.scheme
+    may_overflow = F.col("weight") * _VERTEX_BYTES > page_bytes
+    light, heavy = indexed.index.where(~may_overflow), indexed.index.where(may_overflow)
+    pages = tile_pages.single_pages(encoded_cuts(indexed, light), keys, scheme)
+    if heavy.isEmpty():
+        return pages
+    cuts = runtime.checkpoint(encoded_cuts(indexed, heavy))
+    return pages.union(tile_pages.several_pages(cuts, keys, scheme, page_bytes))
 
 
 def _cut(indexed: IndexedLayer, tiles: DataFrame, encode: Callable, column: str) -> DataFrame:
@@ -123,8 +95,9 @@ def _cut(indexed: IndexedLayer, tiles: DataFrame, encode: Callable, column: str)
     scheme = indexed.scheme
     ranges = indexed.ranges.selectExpr("*", f"{_LANES} AS lanes")
     lists = (
-        tile_index.reached_tiles(ranges, indexed.index, scheme, indexed.per, tiles)
+        tile_index.reached_tiles(ranges, indexed.index, scheme, indexed.per, tiles, indexed.passes)
         .where(_may_show(scheme))
+        .where("z >= first_z" if "first_z" in ranges.columns else "true")
         .groupBy("feature_id", F.expr("pmod(xxhash64(z, tx >> 6, ty >> 6), lanes) AS lane"))
         .agg(F.expr("collect_list(shiftleft(bigint(z), 48) | shiftleft(tx, 24) | ty) AS tiles"))
     )
@@ -134,12 +107,15 @@ def _cut(indexed: IndexedLayer, tiles: DataFrame, encode: Callable, column: str)
         .select(*indexed.features.columns, "lane")
         .dropDuplicates(["feature_id", "lane"])
     )
-    return batches.map_rows(
+    cuts = batches.map_rows(
         shapes.join(lists.hint("merge"), ["feature_id", "lane"]).drop("lane"),
         partial(tiling.cut_to_tiles, scheme=scheme, encode=encode),
         ["rings", "tiles"],
         f"z int, tx bigint, ty bigint, double_area bigint, {column}",
     )
+    if "shown_id" in cuts.columns:
+        return cuts.withColumn("feature_id", F.col("shown_id")).drop("shown_id")
+    return cuts
 
 
 def _may_show(scheme: TileScheme) -> str:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landloom import runtime
@@ -107,20 +107,43 @@ def pair_counts(ranges: DataFrame, scheme: TileScheme) -> DataFrame:
     )
 
 
-def build_index(ranges: DataFrame, scheme: TileScheme, per: Sequence[str] = ()) -> DataFrame:
-    """The index, or one for each value of `per`: z, tx, ty, weight, n_features and is_leaf.
+def is_leaf(scheme: TileScheme) -> Column:
+    """Whether the index tile with this `weight` and `z` is not split."""
+    return F.expr(f"weight <= {scheme.max_weight} OR z = {scheme.last_level}")
 
-    `ranges` is read more than once and should be stored. The result is stored.
+
+def children(tiles: DataFrame) -> DataFrame:
+    """Each row four times, with its tile replaced by each child."""
+    child = {"z": "z + 1", "tx": "tx * 2 + (_child & 1)", "ty": "ty * 2 + (_child >> 1)"}
+    moved = {name: F.expr(value) for name, value in child.items()}
+    return tiles.withColumn("_child", each(0, 3)).withColumns(moved).drop("_child")
+
+
+def reached_children(pairs: DataFrame, scheme: TileScheme) -> DataFrame:
+    """For pairs of a range and a tile, those of the range and each child that it reaches."""
+    up = f"({scheme.last_level} - z)"
+    return children(pairs).where(
+        f"tx BETWEEN x0 >> {up} AND x1 >> {up} AND ty BETWEEN y0 >> {up} AND y1 >> {up}"
+    )
+
+
+def build_index(
+    ranges: DataFrame, scheme: TileScheme, per: Sequence[str] = ()
+) -> tuple[DataFrame, list[int]]:
+    """The index, or one for each value of `per`, and the last level of each pass that it took.
+
+    The index has z, tx, ty, weight, n_features and is_leaf, and is stored. `ranges` is read more
+    than once and should be stored too.
     """
     ranges = ranges.select(*per, "n_vertices", "x0", "y0", "x1", "y1")
-    first, found = scheme.first_level, []
+    first, found, passes = scheme.first_level, [], []
     while first <= scheme.last_level:
         if found:
             ranges = _inside_split_tiles(ranges, found[-1], scheme, per, first - 1)
-        last = _end_of_pass(ranges, scheme, first)
-        found.append(runtime.checkpoint(_weighed(ranges, scheme, per, first, last)))
-        first = last + 1
-    return reduce(DataFrame.union, found)
+        passes.append(_end_of_pass(ranges, scheme, first))
+        found.append(runtime.checkpoint(_weighed(ranges, scheme, per, first, passes[-1])))
+        first = passes[-1] + 1
+    return reduce(DataFrame.union, found), passes
 
 
 def reached_tiles(
@@ -129,13 +152,17 @@ def reached_tiles(
     scheme: TileScheme,
     per: Sequence[str] = (),
     among: DataFrame | None = None,
+    passes: Sequence[int] = (),
 ) -> DataFrame:
-    """One row per range and index tile that it reaches, or only such tiles as are in `among`."""
+    """One row per range and index tile that it reaches, or only such tiles as are in `among`.
+
+    If these very ranges built the index, its `passes` spare counting their pairs again.
+    """
     columns, first, candidates = ranges.columns, scheme.first_level, []
     while first <= scheme.last_level:
         if candidates:
             ranges = _inside_split_tiles(ranges, index, scheme, per, first - 1)
-        last = _end_of_pass(ranges, scheme, first)
+        last = passes[len(candidates)] if passes else _end_of_pass(ranges, scheme, first)
         candidates.append(tiles_on_levels(ranges, scheme, first, last))
         first = last + 1
     pairs, keys = reduce(DataFrame.unionByName, candidates), [*per, *TILE]
@@ -176,7 +203,7 @@ def _weighed(
         .where(f"weight > {scheme.max_weight} OR z < {scheme.first_level}")
         .selectExpr(*per, "inline(children)")
         .where("weight > 0")
-        .selectExpr("*", f"weight <= {scheme.max_weight} OR z = {scheme.last_level} AS is_leaf")
+        .withColumn("is_leaf", is_leaf(scheme))
     )
 
 

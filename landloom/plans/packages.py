@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landloom import runtime
-from landloom.model import ExtentLike, TileScheme
-from landloom.operators import layer, manifest, records, tile_cutting, tile_index
+from landloom.model import Extent, ExtentLike, TileScheme
+from landloom.operators import layer, manifest, records, tile_cutting, tile_index, tile_pages
 from landloom.operators.tile_cutting import IndexedLayer
 from landloom.operators.tile_index import TILE
 from landloom.plans import export, shards, stages
@@ -30,7 +30,7 @@ NAME_PREFIX = "vt_"
 
 _TILE = "z int, tx bigint, ty bigint"
 _INDEX = f"{_TILE}, weight bigint, n_features bigint, is_leaf boolean"
-_TILES = f"{_TILE}, page int, n_features bigint, label_sum bigint, payload binary"
+_TILES = f"{_TILE}, {tile_pages.PAGE_COLUMNS}"
 _TOTALS = "n_tiles bigint, deepest_z int, n_tile_features bigint"
 
 
@@ -63,17 +63,29 @@ class Package:
 
 def write_package(indexed: IndexedLayer, folder: str, name: str) -> Package:
     """Cut an indexed layer into the package `name`. Each level of it can be read alone."""
-    spark, place = indexed.index.sparkSession, _fresh_place(name)
-    runtime.together(
+    tiles = tile_cutting.encode_tiles(indexed)
+    return store_package(tiles, indexed.index, indexed.scheme, folder, name)
+
+
+def store_package(
+    tiles: DataFrame, index: DataFrame, scheme: TileScheme, folder: str, name: str
+) -> Package:
+    """Write encoded tiles and their stored index as the package `name`, replacing an older one."""
+    spark, place = index.sparkSession, _fresh_place(name)
+    *_, n_tiles = runtime.together(
         spark,
-        lambda: _write_by(tile_cutting.encode_tiles(indexed), f"{folder}/{place}/tiles", "z"),
-        lambda: indexed.index.write.parquet(f"{folder}/{place}/index"),
+        lambda: _write_by(tiles, f"{folder}/{place}/tiles", "z"),
+        lambda: index.write.parquet(f"{folder}/{place}/index"),
+        index.count,
     )
+    written = spark.read.schema(_TILES).parquet(f"{folder}/{place}/tiles")
     described = {
         "name": name,
-        "scheme": vars(indexed.scheme),
+        "scheme": vars(scheme),
         "index": f"{place}/index",
         "tiles": f"{place}/tiles",
+        "n_tiles": n_tiles,
+        "n_tile_features": written.selectExpr("nvl(sum(n_features), 0)").first()[0],
     }
     descriptor = files.qualified(spark, f"{folder}/{name}{manifest.EXTENSION}")
     files.write_bytes(descriptor, json.dumps(described).encode())
@@ -108,20 +120,22 @@ def layer_to_package(
 ) -> Package:
     """Take a layer through shapefile shards and their merge to one package and its manifest row.
 
-    Every ring is solid, as in the shards. A restart resumes after the last finished stage, and
-    keeps the package's name.
+    Every ring is solid, as in the shards, and every feature keeps the layer's id. A restart on the
+    same content resumes after the last finished stage, and keeps the package's name.
     """
     spark = source.sparkSession
     write_shards = partial(
         export.export_layer, source, extent=extent, field=field, srid=scheme.srid
     )
-    with stages.resumable(source, draft_folder, package_folder, extent, field, scheme) as stage:
+    identity = layer.fingerprint(source, field, package_folder, Extent.of(extent), scheme)
+    with stages.resumable(spark, draft_folder, identity) as stage:
         exported = export.exported_shards(spark, stage("shards", write_shards))
         merge = partial(shards.write_merged, exported, field=field.upper())
         merged = Store(spark, stage("merged", merge))
 
         name = NAME_PREFIX + uuid.uuid5(uuid.NAMESPACE_URL, merged.folder).hex
-        stage("package", lambda _: _package_records(merged, package_folder, name, scheme))
+        cut = partial(_package_records, merged, package_folder, name, scheme, shown_id="stored_id")
+        stage("package", lambda _: cut())
         descriptors = folders.list_folder(spark, package_folder)
         write_manifest(spark, descriptors, f"{package_folder}/manifest")
         return Package.open(spark, f"{package_folder}/{name}{manifest.EXTENSION}")
@@ -132,8 +146,8 @@ def package_per_source(
 ) -> Store:
     """Build a package for each source_id, with an index of its own, all in the same Spark stages.
 
-    A package is named after its source and a fingerprint of its features and scheme. One that is
-    already in the folder is not built again, whether after a stop or because it has not changed.
+    A package is named after its source alone, so a new one replaces the old. Its descriptor has a
+    fingerprint of its features and scheme, and it is not built again while that is right.
     Returns the store of the `manifest`, which also has the size of each package.
     """
     spark = features.sparkSession
@@ -151,7 +165,7 @@ def package_per_source(
         indexed = IndexedLayer.build(features, scheme, per=["source_id"], ranges=ranges)
         _write_source_packages(indexed, missing, folder)
 
-    described = folders.fetch(wanted.drop("is_present"), folder, {"content": "path"}).selectExpr(
+    described = folders.fetch(wanted.drop("is_present", "fingerprint"), folder, {"content": "path"}).selectExpr(
         "* EXCEPT (content)",
         "bigint(length(content)) AS size_bytes",
         f"inline(array(from_json(string(content), '{_TOTALS}')))",
@@ -167,23 +181,28 @@ def write_manifest(spark: SparkSession, package_folder: Folder, output_folder: s
     return store.save(output_folder, manifest=manifest.package_items(listing))
 
 
-def _package_records(merged: Store, folder: str, name: str, scheme: TileScheme) -> Package:
+def _package_records(
+    merged: Store, folder: str, name: str, scheme: TileScheme, shown_id: str = "feature_id"
+) -> Package:
     numbered = records.with_serial_id(merged.read("records"), merged.read("audit"))
-    features = layer.valid_features(numbered, "label")
+    features = layer.valid_features(numbered.withColumn("shown_id", F.col(shown_id)), "label")
     return write_package(IndexedLayer.build(features, scheme), folder, name)
 
 
 def _source_packages(ranges: DataFrame, folder: str) -> DataFrame:
-    """Each source's n_features, package name and descriptor path, and whether that is_present."""
+    """Each source's n_features, fingerprint, name and descriptor path, and if that is_present."""
     spark = ranges.sparkSession
     files.make_folder(files.qualified(spark, folder))
-    present = folders.list_folder(spark, folder).selectExpr("path", "true AS is_present")
-    name = f"format_string('{NAME_PREFIX}%d_%016x', source_id, bit_xor(fingerprint))"
+    names = manifest.package_items(folders.list_folder(spark, folder)).select("path")
+    present = folders.fetch(names, folder, {"content": "path"}).selectExpr(
+        "path", "get_json_object(string(content), '$.fingerprint') fingerprint", "true is_present"
+    )
     return (
         ranges.groupBy("source_id")
-        .agg(F.expr("count(*) AS n_features"), F.expr(f"{name} AS name"))
+        .agg(F.expr("count(*) AS n_features"), F.expr("hex(bit_xor(fingerprint)) AS fingerprint"))
+        .withColumn("name", F.format_string(f"{NAME_PREFIX}%d", "source_id"))
         .withColumn("path", F.concat("name", F.lit(manifest.EXTENSION)))
-        .join(present, "path", "left")
+        .join(present, ["path", "fingerprint"], "left")
         .fillna({"is_present": False})
     )
 
@@ -216,6 +235,7 @@ def _write_source_packages(indexed: IndexedLayer, names: DataFrame, folder: str)
     scheme = F.struct(*(F.lit(value).alias(key) for key, value in vars(indexed.scheme).items()))
     directory = F.format_string(f"{place}/source_id=%d", "source_id")
     tables = directory.alias("index"), directory.alias("tiles")
-    descriptor = F.to_json(F.struct("name", scheme.alias("scheme"), *tables, *totals.columns))
+    entries = "name", "fingerprint", scheme.alias("scheme"), *tables, *totals.columns
+    descriptor = F.to_json(F.struct(*entries))
     described = names.join(totals, "source_id").withColumn("content", descriptor.cast("binary"))
     folders.write_files(described, folder)

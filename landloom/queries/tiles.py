@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landloom.operators import estimates, tile_cutting
+from landloom.operators import estimates, tile_cutting, tile_pages
 from landloom.operators import tile_index as indexing
 from landloom.operators.tile_cutting import IndexedLayer
 from landloom.operators.tile_index import TILE
-from landloom.plans import packages, stored_tiles
+from landloom.plans import merged_packages, packages, stored_tiles
 from landloom.queries.inputs import SCHEME, parcel_features
 from landloom.runtime import work_folder
 from landloom.sources.tables import read_table
@@ -40,7 +40,7 @@ def write_tile_store(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = stored_tiles.write_tile_set(
         parcel_features(spark, data_dir), work_folder(spark, "tiles"), "parcels"
     )
-    return tile_cutting.whole_tiles(stored_tiles.read_tiles(stored))
+    return tile_pages.whole_tiles(stored_tiles.read_tiles(stored))
 
 
 def refresh_tiles_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +79,15 @@ def tile_packages_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def merge_tile_packages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a package per source, merge them, and tell where each tile's features come from."""
+    folder = work_folder(spark, "packages")
+    packages.package_per_source(parcel_features(spark, data_dir), folder)
+    _, report = merged_packages.merge_packages(spark, folder, folder)
+    totals = "n_features", "n_packages", "n_inherited", "label_sum", "payload_bytes"
+    return report.read("tiles").select(*TILE, *totals)
+
+
 def package_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item properties for publishing each tile package in the folder tree."""
     listing = read_table(spark, data_dir, "package_files")

@@ -8,9 +8,9 @@ from unittest.mock import Mock
 import pytest
 
 from landloom import TileScheme, runtime
-from landloom.operators import layer, tile_cutting, tile_index
+from landloom.operators import layer, tile_cutting, tile_index, tile_pages
 from landloom.operators.tile_cutting import IndexedLayer
-from landloom.plans import export, packages, stored_tiles
+from landloom.plans import export, merged_packages, packages, stored_tiles
 from landloom.queries import tiles
 from landloom.sources import folders
 from landloom.sources.store import Store
@@ -131,13 +131,10 @@ def test_a_tile_too_large_for_one_task_continues_on_pages(table):
     pages = runtime.checkpoint(tile_cutting.encode_tiles(indexed, page_bytes=1000))
     assert pages.where("page > 2").count()
 
-    def contents(stored):
-        return {
-            (t.z, t.tx, t.ty, t.n_features, t.label_sum): codecs.read_vector_tile(t.payload)
-            for t in stored.collect()
-        }
-
-    assert contents(tile_cutting.whole_tiles(pages)) == contents(tile_cutting.encode_tiles(indexed))
+    in_one_piece = tile_pages.whole_tiles(tile_cutting.encode_tiles(indexed)).collect()
+    assert_same_rows(tile_pages.whole_tiles(pages).collect(), in_one_piece)
+    again = tile_pages.assemble(runtime.checkpoint(tile_pages.stored_cuts(pages)), TileScheme(), 700)
+    assert_same_rows(tile_pages.whole_tiles(again).collect(), in_one_piece)
 
 
 def test_a_rerun_replaces_the_tile_set_and_a_level_is_read_alone(table, tmp_path):
@@ -145,9 +142,11 @@ def test_a_rerun_replaces_the_tile_set_and_a_level_is_read_alone(table, tmp_path
         stored = stored_tiles.write_tile_set(
             layer.valid_features(table("parcels", rows)), str(tmp_path), "land"
         )
+    for file in tmp_path.rglob("*.parquet"):
+        if file.parent.name != "z=12":
+            file.write_bytes(b"made-up damage to all other levels")
     level = stored_tiles.read_tiles(stored, level=12)
     assert [(row.z, row.label_sum) for row in level.collect()] == [(12, 5)]
-    assert len(level.inputFiles()) == 1
 
 
 def test_only_a_finished_package_is_found(spark, tmp_path, stop_at):
@@ -174,7 +173,7 @@ def test_the_vector_branch_resumes_and_keeps_one_package(
     spark, table, tmp_path, stop_at, monkeypatch
 ):
     arguments = (
-        table("parcels", [parcel(1, "5", [square(0, 0, 900)])]),
+        table("parcels", [parcel(77, "5", [square(0, 0, 900)])] * 2),
         f"{tmp_path}/draft",
         f"{tmp_path}/packages",
     )
@@ -184,7 +183,8 @@ def test_the_vector_branch_resumes_and_keeps_one_package(
     monkeypatch.setattr(export, "export_layer", Mock(side_effect=AssertionError("exported again")))
     monkeypatch.setattr(packages, "write_package", Mock(side_effect=AssertionError("cut again")))
     package = packages.layer_to_package(*arguments)
-    assert package.tiles.count() == 1
+    (tile,) = package.tiles.collect()
+    assert [feature[:2] for feature in codecs.read_vector_tile(tile.payload)] == [(77, 5)] * 2
     assert (
         [
             item.title
@@ -214,3 +214,33 @@ def test_only_missing_source_packages_are_built(spark, table, tmp_path, stop_at)
     package = packages.Package.open(spark, f"{tmp_path}/{second[2].path}")
     assert [(row.weight, row.n_features) for row in package.inventory().collect()] == [(5, 1)]
     assert codecs.read_vector_tile(package.tiles.first().payload)[0][:2] == (2, 7)
+
+    changed = build(one, parcel(2, "8", [square(0, 0, 900)], 2))
+    listed = packages.write_manifest(spark, str(tmp_path), f"{tmp_path}/listed").read("manifest")
+    assert sorted(row.path for row in listed.collect()) == [second[-1].path, second[2].path]
+    assert packages.Package.open(spark, f"{tmp_path}/{changed[2].path}").tiles.first().label_sum == 8
+
+
+def test_a_merge_inherits_features_and_refuses_unfit_packages(spark, table, tmp_path):
+    def write(name, rings, scheme=TileScheme()):
+        features = layer.valid_features(table("parcels", [parcel(1, str(len(name)), rings)]))
+        packages.write_package(IndexedLayer.build(features, scheme), str(tmp_path), name)
+
+    write("wide", [square(-900, -900, 1800)])
+    write("dense", [blob(random.Random(1), 0, 0, 5, 1001)])
+    write("moved", [square(0, 0, 900)], TileScheme(west=0))
+    write("cut", [square(0, 0, 900)])
+    # Made-up damage: a file of tiles that is cut off, and a descriptor that is no JSON.
+    next((tmp_path / "cut").glob("*/tiles/*/*.parquet")).write_bytes(b"PAR1")
+    (tmp_path / "text.vtpk").write_text("copy failed")
+
+    for _ in range(2):
+        merged, report = merged_packages.merge_packages(spark, str(tmp_path), str(tmp_path))
+    refused = {"moved.vtpk": "other_scheme", "cut.vtpk": "incomplete", "text.vtpk": "incomplete"}
+    assert dict(report.read("refused").collect()) == refused
+    assert report.read("manifest").first().title == merged.name == "vt_merged"
+    deepest = merged.tiles.where("z = 19 AND n_features = 2").first()
+    inherited, own = codecs.read_vector_tile(deepest.payload)
+    assert (inherited[:2], own[:2]) == ((1, 4), (1, 5))
+    assert shapes.double_area(inherited[2][0]) == 2 * 4096**2
+    assert max(row.n_packages for row in report.read("tiles").collect()) == 2
