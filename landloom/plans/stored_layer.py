@@ -1,26 +1,27 @@
 """A layer kept as a table that edits are merged into.
 
-The table `layer` is split into buckets by feature_id, and a merge rewrites only the buckets that
-hold an edited feature. Each row also carries its label, box, n_vertices and area, so that totals,
-tile indexes and extent reads never have to decode the geometry. These replace any attributes of the
-same names.
+The table `layer` is stored by location, and a merge writes only the rows of the edited features.
+Each row also carries its label, box, n_vertices and area, so that totals, tile indexes and extent
+reads never have to decode the geometry. These replace any attributes of the same names.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom import runtime
 from landloom.functions import geometry
+from landloom.functions.literals import double
 from landloom.model import Grid
-from landloom.operators import edits, layer
+from landloom.operators import edits, joins, layer
 from landloom.sources import store
-from landloom.sources.store import Edition, InParts, Store
+from landloom.sources.store import Edition, Part, Store
 
-BUCKET_ROWS = 500_000
+# Features are stored in squares of a quarter degree.
+_LOCATION = ("floor(xmin * 4)", "floor(ymin * 4)")
 
 
 @dataclass(frozen=True)
@@ -55,34 +56,35 @@ def valid(rows: DataFrame) -> DataFrame:
     return rows.where("NOT is_deleted AND label IS NOT NULL AND n_vertices IS NOT NULL")
 
 
-def write_layer(edition: Edition, source: DataFrame, field: str, grid: Grid) -> None:
-    """Add the table `layer` to an edition.
+def valid_around(stored: Store, cells: DataFrame, grid: Grid) -> DataFrame:
+    """At least the valid features that reach some `cells` (column, row) of a grid.
 
-    Buckets use Spark's own hash and are a multiple of the shuffle width, so the shuffle that
-    removes copies has already brought each bucket's rows together.
+    The test is on the stored boxes and reaches the scan, which skips the rest of the map.
     """
-    width = runtime.task_count(edition.spark)
-    n_buckets = width * (source.count() // (width * BUCKET_ROWS) + 1)
-    edition.notes.update(buckets=n_buckets, field=field, grid=vars(grid))
-    rows = _measured(edits.editable(source), edition)
-    edition.write(layer=InParts(rows, _bucket(edition), regroup=False))
+    tests = ["false"]
+    for left, top, right, bottom in joins.rectangles_around(cells):
+        west, north = map(double, grid.corner(left - 0.01, top - 0.01))
+        east, south = map(double, grid.corner(right + 1.01, bottom + 1.01))
+        tests.append(f"xmin <= {east} AND xmax >= {west} AND ymin <= {north} AND ymax >= {south}")
+    return valid(stored.read("layer")).where(F.expr(" OR ".join(tests)))
+
+
+def write_layer(edition: Edition, source: DataFrame, field: str, grid: Grid) -> None:
+    """Add the table `layer` to an edition."""
+    edition.notes.update(field=field, grid=vars(grid))
+    edition.write(layer=Part(_measured(edits.editable(source), edition), together=_LOCATION))
 
 
 def merge_edits(edition: Edition, changes: DataFrame) -> Edited:
     """Merge edits into the table `layer` of an edition."""
     latest = runtime.checkpoint(_measured(edits.last_edits(changes), edition))
-    touched = store.rows_per_part(latest, _bucket(edition))
-    ids = runtime.sized_for_join(latest.select("feature_id"), sum(touched.values()))
-
-    old = edition.read("layer", touched)
-    before = old.join(ids, "feature_id", "left_semi")
-    merged = old.join(ids, "feature_id", "left_anti").unionByName(edits.apply_edits(before, latest))
-    edition.write(layer=InParts(merged, _bucket(edition), replacing=touched))
-    return Edited(before, edition.read("layer", touched).join(ids, "feature_id", "left_semi"))
-
-
-def _bucket(stored: Store) -> Column:
-    return F.expr(f"pmod(hash(bigint(feature_id)), {stored.notes['buckets']})")
+    ids = latest.select("feature_id")
+    before = runtime.checkpoint(
+        edition.read("layer").join(runtime.sized_for_join(ids), "feature_id", "left_semi")
+    )
+    after = runtime.checkpoint(edits.apply_edits(before, latest))
+    edition.write(layer=Part(after, replacing=ids, together=_LOCATION))
+    return Edited(before, after)
 
 
 def _measured(rows: DataFrame, stored: Store) -> DataFrame:

@@ -1,45 +1,38 @@
 """Rasters kept as tables that edits and new deliveries are merged into.
 
-The table `raster` is split into sectors of 2048 by 2048 cells. An update rewrites only the sectors
-that it touches, and moves the `attribute_table` by the difference.
+The table `raster` names the block of each patch. An update writes only the blocks that it touches,
+and moves the `attribute_table` by the difference.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom import runtime
 from landloom.functions import grids, masks
-from landloom.functions.masks import BLOCK, BLOCK_LEVEL, BLOCK_PATCHES
+from landloom.functions.masks import BLOCK, BLOCK_LEVEL
 from landloom.model import Grid
-from landloom.operators import layer, mosaic, patches, pyramids, rasterize
+from landloom.operators import joins, layer, mosaic, patches, pyramids, rasterize
 from landloom.plans import stored_layer
 from landloom.sources import store
-from landloom.sources.store import Edition, InParts, Store
+from landloom.sources.store import Edition, Part, Store
 
 
 @dataclass(frozen=True)
 class Rewritten:
-    """The sectors that an update rewrote, with their patches as they were and as they are."""
+    """The blocks that an update rewrote, with their patches as they were and as they are."""
 
-    sectors: Collection[str]
+    blocks: DataFrame
     before: DataFrame
     after: DataFrame
 
 
-def sector(px: str = "px", py: str = "py") -> Column:
-    """The name of the sector that holds a patch."""
-    return F.expr(f"(({px}) >> 8) || '_' || (({py}) >> 8)")
-
-
-def sector_of_block() -> Column:
-    """The name of the sector that holds a block."""
-    return sector(f"block_x * {BLOCK_PATCHES}", f"block_y * {BLOCK_PATCHES}")
+def in_blocks(rows: DataFrame, replacing: DataFrame | None = None) -> Part:
+    """Rows with a block, to be stored in sectors of 8 by 8 blocks in place of some blocks."""
+    return Part(rows, replacing, together=("block_x >> 3", "block_y >> 3"))
 
 
 def create_from_layer(
@@ -51,7 +44,7 @@ def create_from_layer(
         runtime.together(
             edition.spark,
             lambda: stored_layer.write_layer(edition, source, field, grid),
-            lambda: edition.write(raster=InParts(burnt, sector())),
+            lambda: edition.write(raster=in_blocks(burnt.withColumns(masks.block_of_patch()))),
         )
         edition.write(attribute_table=patches.class_counts(edition.read("raster")))
     return edition
@@ -67,15 +60,11 @@ def refresh(changes: DataFrame, folder: str) -> DataFrame:
         grid = Grid(**edition.notes["grid"])
         versions = stored_layer.valid(edited.before.unionByName(edited.after))
         dirty = runtime.checkpoint(_with_blocks(versions, grid).select(*BLOCK).distinct())
-        sectors = store.rows_per_part(dirty, sector_of_block())
-        dirty = runtime.sized_for_join(dirty, sum(sectors.values()))
-
-        redrawn = runtime.checkpoint(_drawn_in(dirty, edition.read("layer"), grid))
-        old = edition.read("raster", sectors)
-        outdated, kept = (_by_block(old, dirty, how) for how in ("left_semi", "left_anti"))
+        nearby = stored_layer.valid_around(edition, dirty, grid.coarser(BLOCK_LEVEL))
+        redrawn = runtime.checkpoint(_drawn_in(runtime.sized_for_join(dirty), nearby, grid))
+        outdated = joins.rows_at(edition.read("raster"), dirty, *BLOCK)
         edition.write(
-            raster=InParts(kept.unionByName(redrawn), sector(), replacing=sectors),
-            attribute_table=_recounted(edition, outdated, redrawn),
+            raster=in_blocks(redrawn, dirty), attribute_table=_recounted(edition, outdated, redrawn)
         )
     return patches.changes(outdated, redrawn)
 
@@ -93,21 +82,22 @@ def append_rasters(loads: DataFrame, cells: DataFrame, folder: str, grid: Grid =
         )
         added, refused = screened.where("verdict = 'added'"), screened.where("verdict != 'added'")
         admitted = runtime.sized_for_join(added.select("raster_id"))
-        stack = runtime.checkpoint(patches.pack(cells, "raster_id").join(admitted, "raster_id"))
+        delivered = cells.join(admitted, "raster_id", "left_semi")
+        stack = runtime.checkpoint(patches.pack(delivered, "raster_id"))
 
         def register() -> None:
             entries = mosaic.catalog(added.drop("verdict"), stack, grid)
             edition.write(
-                catalog=InParts(entries, F.lit(uuid.uuid4().hex), replacing=()),
-                refused=edition.read_or_empty("refused", refused).union(refused).distinct(),
+                catalog=Part(entries),
+                refused=Part(refused, replacing=refused.select("raster_id")),
             )
             edition.write(boundary=mosaic.boundary(edition.read("catalog")))
 
         def merge() -> None:
             changed = merge_stack(edition, stack)
-            overviews = pyramids.coarser_patches(changed.after)
+            overviews = pyramids.coarser_patches(changed.after, *BLOCK)
             edition.write(
-                overviews=InParts(overviews, sector("px << level", "py << level"), changed.sectors),
+                overviews=in_blocks(overviews, changed.blocks),
                 attribute_table=_recounted(edition, changed.before, changed.after),
             )
 
@@ -117,23 +107,20 @@ def append_rasters(loads: DataFrame, cells: DataFrame, folder: str, grid: Grid =
 
 def merge_stack(edition: Edition, stack: DataFrame) -> Rewritten:
     """Merge stored patches with a raster_id into the table `raster`; the highest id wins a cell."""
-    sectors = store.rows_per_part(stack, sector())
-    before = edition.read_or_empty("raster", stack, sectors)
-    merged = patches.keep_top(before.unionByName(stack), "raster_id")
-    edition.write(raster=InParts(merged, sector(), replacing=sectors))
-    return Rewritten(sectors, before, edition.read("raster", sectors))
-
-
-def _drawn_in(blocks: DataFrame, stored_rows: DataFrame, grid: Grid) -> DataFrame:
-    """The layer's raster inside some blocks, from only the features whose box reaches them."""
-    placed = _with_blocks(stored_layer.valid(stored_rows), grid)
-    nearby = placed.join(blocks, list(BLOCK), "left_semi").select("feature_id", "label", "geom")
-    burnt = rasterize.burn(layer.sound_features(layer.without_copies(nearby)), grid)
-    return _by_block(patches.by_class(burnt), blocks, "left_semi")
-
-
-def _by_block(raster: DataFrame, blocks: DataFrame, how: str) -> DataFrame:
-    return raster.withColumns(masks.block_of_patch()).join(blocks, list(BLOCK), how).drop(*BLOCK)
+    stack = stack.withColumns(masks.block_of_patch())
+    blocks = runtime.checkpoint(stack.select(*BLOCK).distinct())
+    before = joins.rows_at(edition.read_or_empty("raster", stack), blocks, *BLOCK)
+    after = runtime.checkpoint(patches.keep_top(before.unionByName(stack), "raster_id"))
+    edition.write(raster=in_blocks(after, blocks))
+    return Rewritten(blocks, before, after)
+
+
+def _drawn_in(blocks: DataFrame, features: DataFrame, grid: Grid) -> DataFrame:
+    """The raster of stored features inside some blocks, from only those whose box reaches them."""
+    reaching = _with_blocks(features, grid).join(blocks, list(BLOCK), "left_semi")
+    distinct = layer.without_copies(reaching.select("feature_id", "label", "geom"))
+    burnt = patches.by_class(rasterize.burn(layer.sound_features(distinct), grid))
+    return burnt.withColumns(masks.block_of_patch()).join(blocks, list(BLOCK), "left_semi")
 
 
 def _with_blocks(boxes: DataFrame, grid: Grid) -> DataFrame:

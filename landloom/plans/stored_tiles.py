@@ -1,23 +1,26 @@
 """Named tile sets that can be replaced as a whole, or refreshed tile by tile after edits.
 
-The table `tiles` is split by level and by bundles of 256 by 256 tiles. The table `index` and the
-tiling scheme are published with it.
+The tables `tiles` and `index` have a directory per level. The tiling scheme is published with them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom import runtime
+from landloom.functions import aggregates
 from landloom.functions.geometry import BOX
 from landloom.model import Grid, TileScheme
-from landloom.operators import layer, tile_cutting, tile_index
+from landloom.operators import joins, layer, tile_cutting, tile_index, tile_pages
 from landloom.operators.tile_cutting import IndexedLayer
 from landloom.operators.tile_index import TILE
 from landloom.plans import stored_layer
 from landloom.sources import store
-from landloom.sources.store import Edition, InParts, Store
+from landloom.sources.store import Edition, Part, Store
+
+_TILE = list(TILE)
+_BUNDLE = ("z", "tx >> 8", "ty >> 8")
 
 
 def write_tile_set(
@@ -31,8 +34,8 @@ def write_tile_set(
 
 def read_tiles(stored: Store, level: int | None = None) -> DataFrame:
     """The tiles of a set, one row per page, or of one level, whose files alone are then read."""
-    prefix = "" if level is None else f"{level}_"
-    return stored.read("tiles", [name for name in stored.parts("tiles") if name.startswith(prefix)])
+    tiles = stored.read("tiles")
+    return tiles if level is None else tiles.where(F.col("z") == level)
 
 
 def create_from_layer(
@@ -49,39 +52,53 @@ def create_from_layer(
 
 
 def refresh(changes: DataFrame, folder: str) -> DataFrame:
-    """Merge edits into a stored layer and cut only the tiles that they affect.
+    """Merge edits into a stored layer and change only the tiles that they affect.
 
-    The new index comes from the stored boxes, without reading geometry. Returns the tiles that were
-    touched, with old_weight, new_weight and the `action`: 'add', 'remove' or 'rewrite'.
+    The index moves by the edits' weights. A tile that stays has just its edited features replaced;
+    other features are read from the layer only where a leaf has to be split. Returns the tiles that
+    were touched, with old_weight, new_weight and the `action`: 'add', 'remove' or 'rewrite'.
     """
     with store.update(changes.sparkSession, folder) as edition:
         edited = stored_layer.merge_edits(edition, changes)
-        scheme, tile = TileScheme(**edition.notes["scheme"]), list(TILE)
-        rows = edition.read("layer")
-        features = layer.sound_features(stored_layer.valid(rows))
-        indexed = IndexedLayer.build(features, scheme, ranges=_ranges(rows, scheme))
-
-        versions = runtime.checkpoint(_ranges(edited.before.unionByName(edited.after), scheme))
-        reached = tile_index.reached_tiles(versions, indexed.index, scheme)
-        actions = runtime.checkpoint(_actions(edition.read("index"), indexed.index, reached))
-        bundles = store.rows_per_part(actions, _bundle())
-
-        stale = runtime.sized_for_join(actions.select(tile), sum(bundles.values()))
-        kept = edition.read("tiles", bundles).join(stale, tile, "left_anti")
-        wanted = actions.where("action != 'remove'").withColumnRenamed("new_weight", "weight")
-        tiles = kept.unionByName(tile_cutting.encode_tiles(indexed, wanted))
-        edition.write(tiles=InParts(tiles, _bundle(), replacing=bundles), index=indexed.index)
-    return actions
+        scheme, old_index = TileScheme(**edition.notes["scheme"]), edition.read("index")
+        ids = runtime.sized_for_join(edited.after.select("feature_id"))
+
+        moved = runtime.checkpoint(_moved_weights(edited, old_index, scheme))
+        unedited = _in_split_leaves(edition, moved, scheme).join(ids, "feature_id", "left_anti")
+        local = runtime.checkpoint(
+            stored_layer.valid(edited.after)
+            .withColumn("is_edited", F.lit(True))
+            .unionByName(unedited.withColumn("is_edited", F.lit(False)))
+        )
+        ranges = _ranges(local, scheme)
+        actions = runtime.checkpoint(_actions(moved, old_index, ranges, scheme))
+
+        present = actions.where("action != 'remove'").withColumnRenamed("new_weight", "weight")
+        features = layer.sound_features(local).select("feature_id", "label", "is_edited", "rings")
+        rewritten = runtime.sized_for_join(actions.where("action = 'rewrite'").select(*TILE, "action"))
+        fresh = (
+            tile_cutting.encoded_cuts(IndexedLayer(features, ranges, present, scheme))
+            .join(rewritten, _TILE, "left")
+            .where("is_edited OR action IS NULL")
+        )
+        outdated = edition.read("tiles").join(rewritten, _TILE, "left_semi")
+        kept = tile_pages.stored_cuts(outdated).join(ids, "feature_id", "left_anti")
+        tiles = tile_pages.assemble(runtime.checkpoint(kept.union(fresh.select(kept.columns))), scheme)
+        stale = actions.select(*TILE)
+        edition.write(
+            tiles=_by_level(tiles, stale), index=_by_level(present.select(old_index.columns), stale)
+        )
+    return actions.select(*TILE, "action", "old_weight", "new_weight")
 
 
 def _write_all(edition: Edition, features: DataFrame, scheme: TileScheme) -> None:
     indexed = IndexedLayer.build(features, scheme)
-    edition.write(tiles=InParts(tile_cutting.encode_tiles(indexed), _bundle()), index=indexed.index)
+    edition.write(tiles=_by_level(tile_cutting.encode_tiles(indexed)), index=_by_level(indexed.index))
     edition.notes["scheme"] = vars(scheme)
 
 
-def _bundle() -> Column:
-    return F.expr("concat_ws('_', z, tx >> 8, ty >> 8)")
+def _by_level(rows: DataFrame, replacing: DataFrame | None = None) -> Part:
+    return Part(rows, replacing, together=_BUNDLE, by="z")
 
 
 def _ranges(stored_rows: DataFrame, scheme: TileScheme) -> DataFrame:
@@ -89,19 +106,63 @@ def _ranges(stored_rows: DataFrame, scheme: TileScheme) -> DataFrame:
     return tile_index.with_tile_range(boxes, scheme)
 
 
-def _actions(old: DataFrame, new: DataFrame, reached: DataFrame) -> DataFrame:
-    sightings = (
-        old.selectExpr(
-            *TILE, "weight AS old_weight", "bigint(NULL) AS new_weight", "false AS is_reached"
-        )
-        .union(new.selectExpr(*TILE, "NULL", "weight", "false"))
-        .union(reached.selectExpr(*TILE, "NULL AS old_weight", "NULL AS new_weight", "true"))
+def _moved_weights(edited: stored_layer.Edited, index: DataFrame, scheme: TileScheme) -> DataFrame:
+    """The old_weight and new weight of each root, or child of a split tile, that an edit reaches.
+
+    Such a tile is either in the index or held nothing, so the edits' own weights tell the rest.
+    """
+    versions = (
+        _ranges(edited.before, scheme)
+        .withColumn("sign", F.lit(-1))
+        .union(_ranges(edited.after, scheme).withColumn("sign", F.lit(1)))
     )
-    action = """CASE WHEN old_weight IS NULL THEN 'add' WHEN new_weight IS NULL THEN 'remove'
-                     WHEN is_reached THEN 'rewrite' END AS action"""
+    split = tile_index.reached_tiles(versions, index, scheme, among=index.where("NOT is_leaf"))
+    roots = tile_index.tiles_on_levels(versions, scheme, scheme.first_level, scheme.first_level)
+    moves = runtime.checkpoint(
+        roots.unionByName(tile_index.reached_children(split, scheme))
+        .groupBy(*TILE)
+        .agg(F.expr("sum(sign * n_vertices) AS weight"), F.expr("sum(sign) AS n_features"))
+    )
+    stored = index.join(runtime.sized_for_join(moves), _TILE, "left_semi")
+    return (
+        stored.selectExpr(*moves.columns, "weight AS old_weight")
+        .unionByName(moves, allowMissingColumns=True)
+        .groupBy(*TILE)
+        .agg(*aggregates.sums("weight", "n_features", "old_weight"))
+    )
+
+
+def _in_split_leaves(stored: Store, moved: DataFrame, scheme: TileScheme) -> DataFrame:
+    """The features that reach a leaf which has become too heavy."""
+    limit, last = scheme.max_weight, scheme.last_level
+    leaves = moved.where(f"old_weight <= {limit} AND weight > {limit} AND z < {last}")
+    (level,) = leaves.selectExpr(f"nvl(min(z), {last})").first()
+    squares = leaves.selectExpr(f"tx >> (z - {level})", f"ty >> (z - {level})")
+    nearby = stored_layer.valid_around(stored, squares, scheme.grid(level))
+    reaching = tile_index.reached_tiles(
+        _ranges(nearby, scheme), stored.read("index"), scheme, among=leaves
+    )
+    return nearby.join(runtime.lookup_side(reaching.select("feature_id")), "feature_id", "left_semi")
+
+
+def _actions(moved: DataFrame, index: DataFrame, local: DataFrame, scheme: TileScheme) -> DataFrame:
+    """The index rows that change. `local` has the ranges of all features in the tiles to add."""
+    limit = scheme.max_weight
+    deeper = tile_index.build_index(local, scheme)[0]
+    known = index.join(runtime.sized_for_join(deeper), _TILE, "left_semi").select(*TILE)
+    added = deeper.join(known.union(moved.select(*TILE)).hint("merge"), _TILE, "left_anti")
+
+    merged = moved.where(f"old_weight > {limit} AND weight <= {limit}")
+    orphans = runtime.lookup_side(tile_index.children(merged.select(*TILE)))
+    dropped = index.join(orphans, _TILE, "left_semi").selectExpr(*TILE, "weight AS old_weight")
+    action = """CASE WHEN new_weight IS NULL THEN 'remove' WHEN old_weight IS NULL THEN 'add'
+                     ELSE 'rewrite' END"""
     return (
-        sightings.groupBy(*TILE)
-        .agg(*(F.max(name).alias(name) for name in ("old_weight", "new_weight", "is_reached")))
-        .selectExpr(*TILE, action, "old_weight", "new_weight")
-        .where("action IS NOT NULL")
+        moved.join(orphans, _TILE, "left_anti")
+        .unionByName(added.drop("is_leaf"), allowMissingColumns=True)
+        .unionByName(dropped, allowMissingColumns=True)
+        .withColumns({"is_leaf": tile_index.is_leaf(scheme), "new_weight": F.expr("nullif(weight, 0)")})
+        .where("coalesce(old_weight, new_weight) IS NOT NULL")
+        .withColumn("action", F.expr(action))
+        .drop("weight")
     )

@@ -10,10 +10,10 @@ from landloom import runtime
 from landloom.functions import aggregates
 from landloom.functions.geometry import BOX
 from landloom.model import DEFAULT_SRID, Grid, TileScheme
-from landloom.operators import layer, tile_index
+from landloom.operators import joins, layer, tile_index
 from landloom.plans import stored_layer
 from landloom.sources import feature_json, shapefiles, store
-from landloom.sources.store import Edition, InParts
+from landloom.sources.store import Edition, Part
 from landloom.streaming import sink
 
 STALE_LEVEL = 16
@@ -45,15 +45,16 @@ def export_features(
         )
         stem = f"received_day || '/batch_{edition.notes['batch']}' AS stem"
         accepted = parsed.where("reason IS NULL").selectExpr("*", stem)
-        sizes = accepted.groupBy("stem").agg(F.sum(shapefiles.record_bytes()).alias("bytes"))
-        written = shapefiles.write_shards(accepted, f"{folder}/shards", sizes, field, srid)
+        written = shapefiles.write_shards(
+            runtime.checkpoint(shapefiles.as_records(accepted)), f"{folder}/shards", field, srid
+        )
         files = written.selectExpr(
             "date(substring_index(stem, '/', 1)) AS received_day", "* EXCEPT (stem)"
         )
         rejected = parsed.where("reason IS NOT NULL").selectExpr(
             "feature_id AS line_id", "received_day", "reason", "body"
         )
-        sink.append(edition, files=files, quarantine=rejected)
+        edition.write(files=Part(files), quarantine=Part(rejected))
 
     return sink.maintain(lines.dropDuplicates(["line_id"]), folder, apply, interval)
 
@@ -94,9 +95,9 @@ def track_stale_tiles(
     """Keep `stale_tiles`, the tiles of one level that edited geometry reaches, for each edit_day.
 
     `marks` remembers which edit marked which tile, so a repeated edit changes nothing, however late
-    it is. A batch rewrites only the days and stretches of the map that it marks.
+    it is. A batch writes only its new marks and the tiles that it marks.
     """
-    part = F.expr("concat_ws('_', edit_day, tx >> 10, ty >> 10)")
+    place, stretch = ["edit_day", "tx", "ty"], ("edit_day", "tx >> 10", "ty >> 10")
 
     def apply(batch: DataFrame, edition: Edition) -> None:
         edit = ["edit_id", "feature_id", "edited_at", "is_late"]
@@ -107,16 +108,17 @@ def track_stale_tiles(
             reached.selectExpr("to_date(edited_at) AS edit_day", "tx", "ty", *edit)
         )
 
-        touched = store.rows_per_part(fresh, part)
-        marks = edition.read_or_empty("marks", fresh, touched).union(fresh).distinct()
-        tiles = marks.groupBy("edit_day", "tx", "ty").agg(
+        touched = runtime.checkpoint(fresh.select(place).distinct())
+        known = joins.rows_at(edition.read_or_empty("marks", fresh), touched, "tx", "ty")
+        tiles = known.union(fresh).distinct().groupBy(place).agg(
             F.expr("count(*) AS n_edits"),
             F.expr("count(DISTINCT feature_id) AS n_features"),
             F.expr("count_if(is_late) AS n_late"),
             F.expr("max(edited_at) AS last_edited_at"),
         )
         edition.write(
-            marks=InParts(marks, part, touched), stale_tiles=InParts(tiles, part, touched)
+            marks=Part(fresh.exceptAll(known), together=stretch),
+            stale_tiles=Part(tiles, touched, stretch),
         )
 
     return sink.maintain(changes, folder, apply, interval)

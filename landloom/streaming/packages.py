@@ -3,32 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landloom import runtime
 from landloom.operators import manifest
-from landloom.sources import store
-from landloom.sources.store import Edition, InParts
+from landloom.sources.store import Edition, Part
 from landloom.streaming import sink
 
 
 def track_manifest(listing: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep the table `manifest`: one item per title, for its newest package so far.
 
-    Titles are hashed into buckets, and a batch rewrites only those that it touches.
+    A batch writes only the titles that it names.
     """
 
     def apply(batch: DataFrame, edition: Edition) -> None:
-        n_buckets = edition.notes.setdefault("buckets", runtime.task_count(edition.spark))
-        bucket = F.expr(f"pmod(xxhash64(title), {n_buckets})")
         fresh = runtime.checkpoint(
             manifest.newest_per_title(batch.selectExpr("*", "1L AS n_files"))
         )
-        touched = store.rows_per_part(fresh, bucket)
-        merged = manifest.newest_per_title(
-            edition.read_or_empty("manifest", fresh, touched).union(fresh)
-        )
-        edition.write(manifest=InParts(merged, bucket, touched))
+        titles, stored = fresh.select("title"), edition.read_or_empty("manifest", fresh)
+        known = stored.join(runtime.sized_for_join(titles), "title", "left_semi")
+        edition.write(manifest=Part(manifest.newest_per_title(fresh.unionByName(known)), titles))
 
     return sink.maintain(manifest.package_items(listing), folder, apply, interval)

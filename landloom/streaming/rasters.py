@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landloom import runtime
-from landloom.functions import masks
 from landloom.functions.masks import BLOCK
 from landloom.model import Grid
 from landloom.operators import patches
 from landloom.plans import shards, stored_raster
 from landloom.sources import images, shapefiles
-from landloom.sources.store import Edition, InParts
+from landloom.sources.store import Edition, Part
 from landloom.streaming import sink
 
 
@@ -34,20 +33,21 @@ def rasterize_shards(
     def apply(batch: DataFrame, edition: Edition) -> None:
         paired = runtime.checkpoint(_paired_with_waiting(batch, edition))
         ready = paired.dropna().selectExpr("*", "stem || '.shp' AS path")
-        rasters = shards.burn_shards(shapefiles.read_records(ready, field), grid)
+        screened = shards.screen(ready, field, keep=["path", "ready_at"])
+        rasters = shards.burn_shards(screened, grid)
 
-        counts = (
-            patches.class_counts(rasters, "stem")
-            .join(ready.select("stem", "path", "ready_at"), "stem")
-            .select("path", "class_code", "cell_count", "ready_at")
+        audit = screened.where("record_no IS NULL").select("path", "status", "ready_at")
+        counts = patches.class_counts(rasters, "stem").selectExpr(
+            "stem || '.shp' AS path", "class_code", "cell_count"
         )
-        audit = shapefiles.audit(ready, field).select("path", "status", "ready_at")
-        refused = audit.where("status != 'ok'")
         runtime.together(
             edition.spark,
             lambda: images.write_images(rasters, f"{folder}/images", grid),
-            lambda: sink.append(edition, class_counts=counts, unreadable=refused),
-            lambda: edition.write(waiting=paired.where("shp IS NULL OR dbf IS NULL")),
+            lambda: edition.write(
+                class_counts=Part(counts.join(audit.drop("status"), "path")),
+                unreadable=Part(audit.where("status != 'ok'")),
+                waiting=Part(paired.where("shp IS NULL OR dbf IS NULL"), paired.select("stem")),
+            ),
         )
 
     members = shapefiles.shard_members(arrivals).where("extension IN ('shp', 'dbf')")
@@ -63,20 +63,21 @@ def track_mosaic(cells: DataFrame, folder: str, interval: str | None = None) ->
     def apply(batch: DataFrame, edition: Edition) -> None:
         stack = runtime.checkpoint(patches.pack(batch, "raster_id"))
         changed = stored_raster.merge_stack(edition, stack)
-        counts = patches.class_counts(changed.after.withColumns(masks.block_of_patch()), *BLOCK)
-        sector = stored_raster.sector_of_block()
-        edition.write(class_counts=InParts(counts, sector, replacing=changed.sectors))
+        counts = patches.class_counts(changed.after, *BLOCK)
+        edition.write(class_counts=stored_raster.in_blocks(counts, changed.blocks))
 
     return sink.maintain(cells, folder, apply, interval)
 
 
 def _paired_with_waiting(members: DataFrame, edition: Edition) -> DataFrame:
-    """One row per stem among the new and the waiting files: ready_at, shp and dbf."""
+    """One row per stem of the new files, with any partner that waits: ready_at, shp and dbf."""
     halves = members.selectExpr(
         "stem",
         "modified_at AS ready_at",
         "if(extension = 'shp', content, NULL) AS shp",
         "if(extension = 'dbf', content, NULL) AS dbf",
     )
-    known = edition.read_or_empty("waiting", halves).union(halves)
-    return known.groupBy("stem").agg(*(F.max(n).alias(n) for n in ("ready_at", "shp", "dbf")))
+    if "waiting" in edition:
+        stems = runtime.lookup_side(halves.select("stem"))
+        halves = halves.union(edition.read("waiting").join(stems, "stem", "left_semi"))
+    return halves.groupBy("stem").agg(*(F.max(n).alias(n) for n in ("ready_at", "shp", "dbf")))

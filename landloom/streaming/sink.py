@@ -6,14 +6,11 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landloom import batches, runtime
 from landloom.sources import store
-from landloom.sources.store import Edition, InParts
-
-FOLD = 16
+from landloom.sources.store import Edition
 
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -53,24 +50,6 @@ def maintain(
         return writer.trigger(**trigger).start()
 
 
-def append(edition: Edition, **tables: DataFrame) -> None:
-    """Add the current batch's rows to tables that only grow.
-
-    A batch becomes a part. Every 16th also takes in the 15 before it, every 256th the 255 before
-    it, and so on, so a stream that runs for years leaves few files and rewrites little.
-    """
-    number, span = edition.notes["batch"], 1
-    while (number + 1) % (span * FOLD) == 0:
-        span *= FOLD
-
-    def folded(name: str, rows: DataFrame) -> InParts:
-        stored = edition.parts(name) if name in edition else ()
-        recent = [part for part in stored if int(part) > number - span]
-        return InParts(edition.read_or_empty(name, rows, recent).union(rows), F.lit(number), recent)
-
-    edition.write(**{name: folded(name, rows) for name, rows in tables.items()})
-
-
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Unless the session says otherwise, keep state on disk, where it can outgrow the heap.

@@ -9,17 +9,16 @@ from landloom.queries import streams
 from landloom.sources.folders import stream_folder
 from landloom.sources.store import Edition, Store
 from landloom.sources.tables import stream_table
-from landloom.streaming import features, packages, rasters, sink
+from landloom.streaming import features, packages, rasters
 from tests.support import codecs, made_up
 from tests.support.compare import assert_same_rows
 from tests.support.outputs import cells_in
 
 
 @pytest.fixture
-def rough_run(spark, data_folders, tmp_path, monkeypatch):
+def rough_run(spark, tmp_path, monkeypatch):
     """Feed a table to a job in three batches. The second is stopped before it is published, then
     again after it is published but before Spark has noted that."""
-    monkeypatch.setattr(sink, "FOLD", 2)
     publish = Edition.publish
 
     def publish_and_stop(edition):
@@ -39,9 +38,7 @@ def rough_run(spark, data_folders, tmp_path, monkeypatch):
         random.Random(1).shuffle(rows)
         inbox.mkdir()
         for batch in range(3):
-            made_up.write_rows(
-                rows[batch::3], f"{data_folders['odd']}/{name}.parquet", f"{inbox}/{batch}.parquet"
-            )
+            made_up.write_rows(rows[batch::3], name, f"{inbox}/{batch}.parquet")
             for failure in (stop_unpublished, publish_and_stop) if batch == 1 else ():
                 with monkeypatch.context() as patch, pytest.raises(
                     Exception, match="stopped on purpose"
@@ -58,7 +55,7 @@ def rough_run(spark, data_folders, tmp_path, monkeypatch):
 
 def test_feature_export(rough_run, expected, tmp_path):
     stored = rough_run("feature_lines", features.export_features)
-    assert stored.parts("files").keys() == {"1", "2"}
+    assert len(stored.parts("files")) == 2
     totals = export.export_totals(stored, "received_day")
     wanted = list(expected["odd"].stream_feature_export())
     assert_same_rows(
@@ -98,6 +95,16 @@ def test_shards_arriving_in_a_real_folder(spark, tmp_path):
     assert list(cells_in([tmp_path / f"out/images/{stem}.tif"]).values()) == [7] * 4
 
 
+def test_a_waiting_file_is_not_written_again_by_the_next_batch(spark, tmp_path):
+    inbox, places = tmp_path / "inbox", []
+    for name in ("first.dbf", "second.dbf"):
+        made_up.write_folder([(name, None, codecs.dbf_file(DLBM=["7"]))], inbox)
+        rasters.rasterize_shards(stream_folder(spark, str(inbox)), f"{tmp_path}/out").awaitTermination()
+        waiting = Store(spark, f"{tmp_path}/out").read("waiting")
+        places.append(set(waiting.inputFiles()))
+    assert places[0] < places[1] and waiting.count() == 2
+
+
 def test_layer_class_areas(spark, rough_run, table, data_folders):
     stored = rough_run(
         "parcel_edits",

@@ -1,12 +1,16 @@
 """Stored layers, rasters, mosaics and tile sets after edits: equal to ones built afresh."""
 
+import random
+
+import pyarrow.parquet as pq
 import pytest
 
-from landloom.operators import layer
+from landloom.operators import layer, rasterize, tile_cutting
 from landloom.plans import stored_layer, stored_raster, stored_tiles
 from landloom.sources.store import Edition, Store
 from tests.support import made_up
 from tests.support.compare import assert_same_rows
+from tests.support.made_up import blob, edit, parcel, square
 from tests.support.outputs import cells_of
 
 
@@ -33,12 +37,29 @@ def test_a_merge_is_all_or_nothing_and_happens_once(spark, table, tmp_path, stop
     assert once == twice != original
 
 
-def test_one_edit_rewrites_one_bucket(table, tmp_path):
-    old = stored_layer.create(table("parcels"), str(tmp_path))
-    new = stored_layer.apply_edits(table("parcel_edits", made_up.parcel_edits()[:1]), str(tmp_path))
-    assert (
-        len(new.parts("layer").items() - old.parts("layer").items()) == 1 < len(new.parts("layer"))
-    )
+@pytest.mark.parametrize("job", [stored_raster, stored_tiles])
+def test_scattered_edits_cost_the_same_on_a_tenfold_layer(spark, table, tmp_path, monkeypatch, job):
+    def village(number):
+        u, v = 3000 * (number % 10), 3000 * (number // 10)
+        return [parcel(9 * number + i, "11", [square(u + 4 * i, v, 3)]) for i in range(9)]
+
+    def counting(features, *arguments, **options):
+        n_shapes.append(getattr(features, "features", features).count())
+        return original(features, *arguments, **options)
+
+    owner, step = (rasterize, "burn") if job is stored_raster else (tile_cutting, "encoded_cuts")
+    original, n_shapes, n_written = getattr(owner, step), [], []
+    edits = [edit(n, 9 * n, "update", "13", village(n)[0][3]["rings"], 1) for n in range(100)]
+    for n_villages in (100, 1000):
+        folder = f"{tmp_path}/{n_villages}"
+        job.create_from_layer(table("parcels", sum(map(village, range(n_villages)), [])), folder)
+        before = set(tmp_path.rglob("*.parquet"))
+        with monkeypatch.context() as patch:
+            patch.setattr(owner, step, counting)
+            job.refresh(table("parcel_edits", edits), folder)
+        written = set(tmp_path.rglob("*.parquet")) - before
+        n_written.append(sum(pq.read_metadata(file).num_rows for file in written))
+    assert n_shapes[0] == n_shapes[1] and n_written[1] < 1.2 * n_written[0]
 
 
 def test_edits_need_a_stored_layer(table, tmp_path):
@@ -50,6 +71,7 @@ def test_a_refreshed_raster_equals_a_fresh_one(spark, table, tmp_path, stop_at):
     folder, edits = f"{tmp_path}/kept", made_up.parcel_edits()
     old = stored_raster.create_from_layer(table("parcels"), folder)
     stored_raster.refresh(table("parcel_edits", edits[:5]), folder)
+    assert Store(spark, folder).parts("raster")[0] == old.parts("raster")[0]
     with stop_at(Edition, "publish"):
         stored_raster.refresh(table("parcel_edits", edits[5:]), folder)
     stored_raster.refresh(table("parcel_edits", edits[5:]), folder)
@@ -64,14 +86,13 @@ def test_a_refreshed_raster_equals_a_fresh_one(spark, table, tmp_path, stop_at):
     assert_same_rows(
         kept.read("attribute_table").collect(), fresh.read("attribute_table").collect()
     )
-    assert kept.parts("raster").items() & old.parts("raster").items()
 
 
 def test_a_refreshed_tile_set_equals_a_fresh_one(spark, table, tmp_path, stop_at):
     folder, edits = f"{tmp_path}/kept", made_up.parcel_edits()
     old = stored_tiles.create_from_layer(table("parcels"), folder)
     stored_tiles.refresh(table("parcel_edits", edits[:5]), folder)
-    assert Store(spark, folder).parts("tiles").items() & old.parts("tiles").items()
+    assert Store(spark, folder).parts("tiles")[0] == old.parts("tiles")[0]
     with stop_at(Edition, "publish"):
         stored_tiles.refresh(table("parcel_edits", edits[5:]), folder)
     stored_tiles.refresh(table("parcel_edits", edits[5:]), folder)
@@ -84,6 +105,23 @@ def test_a_refreshed_tile_set_equals_a_fresh_one(spark, table, tmp_path, stop_at
         assert_same_rows(kept.read(name).collect(), fresh.read(name).collect())
 
 
+def test_edits_that_split_leaves_and_merge_branches(spark, table, tmp_path):
+    def shape(u, v, n_points):
+        return [blob(rng, u + rng.uniform(0, 90), v + rng.uniform(0, 90), 5, n_points)]
+
+    rng, folder = random.Random(5), f"{tmp_path}/kept"
+    rows = [parcel(i, "1", shape(4000 * (i % 2), 0, 30 + 200 * (i % 2))) for i in range(40)]
+    edits = [edit(i, i, "update", "2", shape(0, 9000 * (i % 3), 230), 1) for i in range(1, 36, 2)]
+    stored_tiles.create_from_layer(table("parcels", rows), folder)
+    actions = stored_tiles.refresh(table("parcel_edits", edits), folder)
+    assert {row.action for row in actions.collect()} == {"add", "remove", "rewrite"}
+
+    kept = Store(spark, folder)
+    fresh = stored_tiles.write_tile_set(layer.valid_features(plain_layer(kept)), folder, "fresh")
+    for name in ("tiles", "index"):
+        assert_same_rows(kept.read(name).collect(), fresh.read(name).collect())
+
+
 def test_deliveries_add_up_to_the_mosaic_of_all_loads(table, tmp_path):
     loads, cells = table("raster_loads"), table("raster_cells")
     for delivery in (loads.where("day(loaded_at) < 17"), loads, loads):
