@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,9 @@ SCREEN_PIXELS_PER_TILE = 512
 # A vertex within this many degrees (a fifth of a millimetre) of a border counts as lying on it.
 ON_BORDER = 2e-9
 
-CROWD = 4096
+# A bucket with more vertices is cut into SPLIT by SPLIT finer ones. That only saves comparisons.
+CROWD = 1024
+SPLIT = 8
 
 _SIMPLIFIED = f"z int, rings {geometry.RINGS}"
 
@@ -52,18 +54,16 @@ def simplify_shared_borders(
        (after Saalfeld, 1999). Shortcuts that sweep no vertex cannot cross anything new.
 
     So neighbours keep one common border, no ring vanishes, no border moves by more than a screen
-    pixel, and no gap, overlap or crossing appears that the layer did not have. Where features are
-    piled up, with more than `crowd` vertices in one pixel of the coarsest level, all borders stay
-    exactly as they are.
+    pixel, and no gap, overlap or crossing appears that the layer did not have.
     """
     allowed = tolerances(scheme, levels)
     coarsest = max(allowed.values())
     features = runtime.checkpoint(layer.without_copies(features))
-    points = _bucketed(runtime.checkpoint(_points(features)), coarsest, crowd)
+    points = runtime.checkpoint(_points(features))
 
     free = points.where("is_free").selectExpr("inline(array(first_use, last_use))")
     marked = runtime.checkpoint(_with_positions(features, free, "free"))
-    blocked = _blocked(_shortcuts(marked, coarsest), points, side=coarsest)
+    blocked = _blocked(_shortcuts(marked, coarsest), points, coarsest, crowd)
     return batches.map_rows(
         _with_positions(marked, blocked, "blocked"),
         partial(arcs.thin_arcs, tolerances=allowed),
@@ -96,17 +96,6 @@ def _points(features: DataFrame) -> DataFrame:
     )
 
 
-def _bucketed(points: DataFrame, side: float, crowd: int) -> DataFrame:
-    """Add each point's square bucket. A crowded bucket becomes one row that has no location."""
-    bucket = ["bucket_x", "bucket_y"]
-    placed = points.selectExpr("*", *(f"floor({a} / {double(side)}) AS bucket_{a}" for a in "xy"))
-    crowded = runtime.checkpoint(
-        placed.groupBy(bucket).count().where(f"count > {crowd}").select(bucket)
-    )
-    sparse = placed.join(runtime.sized_for_join(crowded), bucket, "left_anti")
-    return sparse.unionByName(crowded, allowMissingColumns=True)
-
-
 def _shortcuts(marked: DataFrame, coarsest: float) -> DataFrame:
     columns = """apex int, leaves int, rejoins int, ring_first int, ring_last int,
         x1 double, y1 double, x2 double, y2 double,
@@ -115,11 +104,29 @@ def _shortcuts(marked: DataFrame, coarsest: float) -> DataFrame:
     return batches.map_rows(marked, kernel, ["rings", "free"], columns, keep=["feature_id"])
 
 
-def _blocked(shortcuts: DataFrame, points: DataFrame, side: float) -> DataFrame:
-    """The apexes of the shortcuts whose rectangle holds a foreign vertex or a crowded bucket.
+def _blocked(shortcuts: DataFrame, points: DataFrame, side: float, crowd: int) -> DataFrame:
+    """The apexes of the shortcuts whose rectangle holds a foreign vertex.
 
-    The semi join stops at the first such vertex that it finds.
+    Both meet in square buckets. Crowded ones are split until they are not, or are as small as the
+    distance at which vertices count as being in one place.
     """
+    bucket, near_bucket = ["bucket_x", "bucket_y"], ["near_x", "near_y"]
+    near, found = _in_buckets(shortcuts, side), []
+    while True:
+        points = points.withColumns({f"bucket_{a}": F.floor(F.col(a) / side) for a in "xy"})
+        crowded = runtime.checkpoint(
+            points.groupBy(bucket).count().where(f"count > {crowd}").select(bucket)
+        )
+        if side < ON_BORDER or not (n_crowded := crowded.count()):
+            return reduce(DataFrame.union, found, _obstructed(near, points))
+        crowded, near = runtime.sized_for_join(crowded, n_crowded), runtime.checkpoint(near)
+        found.append(_obstructed(near, points.join(crowded, bucket, "left_anti")))
+        points, side = runtime.checkpoint(points.join(crowded, bucket, "left_semi")), side / SPLIT
+        near = _in_finer_buckets(near.join(crowded.toDF(*near_bucket), near_bucket, "left_semi"), side)
+
+
+def _obstructed(near: DataFrame, points: DataFrame) -> DataFrame:
+    """The test within buckets. The semi join stops at the first obstructing vertex that it finds."""
     slack = double(ON_BORDER)
     is_inside = f"""
             (y - y1) * ux - (x - x1) * uy BETWEEN across_min - {slack} AND across_max + {slack}
@@ -127,8 +134,8 @@ def _blocked(shortcuts: DataFrame, points: DataFrame, side: float) -> DataFrame:
     is_own = f"""x = x1 AND y = y1 OR x = x2 AND y = y2
         OR {_is_skipped("first_use")} OR {_is_skipped("last_use")}"""
     obstructs = F.expr(f"""near_x = bucket_x AND near_y = bucket_y
-        AND (x IS NULL OR {is_inside} AND NOT ({is_own}))""")
-    obstructed = _in_buckets(shortcuts, side).join(points.hint("merge"), obstructs, "left_semi")
+        AND {is_inside} AND NOT ({is_own})""")
+    obstructed = near.join(points.hint("merge"), obstructs, "left_semi")
     return obstructed.selectExpr("feature_id", "apex AS position")
 
 
@@ -170,3 +177,14 @@ def _in_buckets(shortcuts: DataFrame, side: float) -> DataFrame:
         )
         .withColumn("near_y", buckets("y", "enters", "exits"))
     )
+
+
+def _in_finer_buckets(near: DataFrame, side: float) -> DataFrame:
+    """Replace each row's bucket by those of its parts, of this `side`, that the rectangle may touch."""
+    size, margin = double(side), double(0.75 * side + 2 * ON_BORDER)
+    dx, dy = f"((near_x + 0.5D) * {size} - x1)", f"((near_y + 0.5D) * {size} - y1)"
+    for name in ("near_x", "near_y"):
+        near = near.withColumn(name, each(f"{name} * {SPLIT}", f"({name} + 1) * {SPLIT} - 1"))
+    return near.where(f"""
+            {dy} * ux - {dx} * uy BETWEEN across_min - {margin} AND across_max + {margin}
+        AND {dx} * ux + {dy} * uy BETWEEN along_min - {margin} AND along_max + {margin}""")

@@ -116,3 +116,15 @@ def test_a_bay_is_closed_only_if_nothing_lies_in_it(table, with_islet, crowd):
     )
     for row in result.where("feature_id < 3").collect():
         assert (tuple(at(15, 22)) in zip(*row.rings[0])) == with_islet
+
+
+def test_a_dense_ring_is_thinned_alike_for_every_bucket_size(table):
+    angles = [2 * math.pi * i / 4200 for i in range(4200)]
+    dense = ring(*((2 + math.cos(angle), 2 + math.sin(angle)) for angle in angles))
+    rows = [parcel(1, "1", [dense]), parcel(2, "2", [square(2.62, 2.62, 0.03)])]
+    features = layer.valid_features(table("parcels", rows))
+    whole, split = (
+        sorted(simplify.simplify_shared_borders(features, TileScheme(), crowd=crowd).collect())
+        for crowd in (10**6, 50)
+    )
+    assert whole == split and all(len(row.rings[0].xs) < 40 for row in split)
