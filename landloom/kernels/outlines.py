@@ -1,65 +1,73 @@
-"""Tracing the outline of a set of cells that is given as runs."""
+"""Tracing the outlines of regions within one block."""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
+from landloom.functions.masks import BLOCK_CELLS
 from landloom.kernels import ragged
-from landloom.kernels.linking import lowest_linked
-from landloom.kernels.ragged import Rings
+from landloom.kernels.linking import lowest_linked, steps_to_last
+from landloom.kernels.neighbourhoods import cell_key
 from landloom.model import Grid
 
+# The block with a rim of one cell, row by row in one array.
+_WIDTH = BLOCK_CELLS + 2
+# A cell's sides run east, south, west and north, clockwise from these corners.
+_STEPS = np.array([1, _WIDTH, -1, -_WIDTH])
+_CORNERS = np.array([(0, 0), (1, 0), (1, 1), (0, 1)])
+
 
-def trace(column: pa.Array, grid: Grid) -> pa.Array:
-    """For each list of (cy, cx_first, cx_last) runs, the rings around exactly those cells.
+def trace_block(block_x: int, block_y: int, *runs: pa.Array, grid: Grid) -> Iterator[tuple]:
+    """Yield (region, class_code, entry, exit, is_shell, points) for each stretch of outline.
 
-    Shells run clockwise and come before their holes. Where two cells meet only at a corner, the
-    outline goes around the cells that are missing, so no ring touches itself.
+    `runs` are region, class_code, cy, cx_first and cx_last, in the block and its rim. A stretch goes
+    clockwise along its region, from the cell side `entry` to just before the side `exit`, where
+    another begins unless both are equal. `is_shell` marks one stretch of every outer ring. Where two
+    cells meet only at a corner, the outline goes around the missing ones, so no ring touches itself.
     """
-    shape = ragged.owners(ragged.list_sizes(column))
-    cy, first, last = (field.to_numpy() for field in column.flatten().flatten())
-    order = ragged.order_by(shape, cy, first)
-    shape, cy, first, end = shape[order], cy[order], first[order], last[order] + 1
-    opens = (shape != np.roll(shape, 1)) | (cy != np.roll(cy, 1)) | (first != np.roll(end, 1))
-    shape, cy, first, end = shape[opens], cy[opens], first[opens], end[np.roll(opens, -1)]
+    region, codes, cy, first, last = (column.to_numpy() for column in runs)
+    left, top = block_x * BLOCK_CELLS - 1, block_y * BLOCK_CELLS - 1
+    first, end = np.maximum(first - left, 0), np.minimum(last + 1 - left, _WIDTH)
+    regions, first_run, number = np.unique(region, return_index=True, return_inverse=True)
+    canvas = np.full(_WIDTH * _WIDTH, -1)
+    canvas[ragged.ranges((cy - top) * _WIDTH + first, end - first)] = np.repeat(number, end - first)
 
-    # Wall 2i climbs the west end of run i and wall 2i + 1 descends its east end.
-    x = np.column_stack((first, end)).ravel()
-    y_from, y_to = np.column_stack((cy + 1, cy)).ravel(), np.column_stack((cy, cy + 1)).ravel()
-    shape = np.repeat(shape, 2)
-    successor = _successors(shape, x, y_from, y_to)
+    inner = np.arange(len(canvas)).reshape(_WIDTH, _WIDTH)[1:-1, 1:-1].reshape(-1, 1)
+    is_border = (canvas[inner] >= 0) & (canvas[inner] != canvas[inner + np.roll(_STEPS, 1)])
+    place, heading = np.nonzero(is_border)
+    if not len(place):
+        return
+    cell = inner[place, 0]
+    owner, ahead = canvas[cell], cell + _STEPS[heading]
+    options = ahead + _STEPS[heading - 1], ahead, cell
+    turn = np.argmax([canvas[option] == owner for option in options], axis=0)
+    side, next_side = 4 * cell + heading, 4 * np.choose(turn, options) + (heading + turn - 1) % 4
 
-    ring = lowest_linked(len(x), np.arange(len(x)), successor)
-    walk = ragged.order_by(ring, -_steps_to_last(successor, ring))
-    starts, sizes = ragged.groups(ring[walk])
-    steps = Rings(
-        grid.west + np.repeat(x[walk], 2) * grid.cell_size,
-        grid.north - np.column_stack((y_from[walk], y_to[walk])).ravel() * grid.cell_size,
-        2 * sizes,
-        shape[walk[starts]],
-    )
-    # Where one wall continues straight into the next, their common point is not a corner.
-    is_corner = np.ones(len(steps.x), bool)
-    straight = 2 * np.flatnonzero(x[walk] == x[successor[walk]]) + 1
-    is_corner[straight] = is_corner[steps.following[straight]] = False
-    rings = steps.thinned(is_corner)
-    return rings.to_point_lists(np.bincount(rings.owner, minlength=len(column)))
+    successor = np.searchsorted(side, next_side) % len(side)
+    stays = side[successor] == next_side
+    stretch = lowest_linked(len(side), np.flatnonzero(stays), successor[stays])
+    is_last = ~stays | (successor == stretch) & ~np.isin(stretch, stretch[~stays])
+    walk = ragged.order_by(stretch, -steps_to_last(successor, is_last))
+    starts, sizes = ragged.groups(stretch[walk])
 
+    def cells_of(sides: np.ndarray) -> np.ndarray:
+        return np.column_stack((sides // 4 % _WIDTH + left, sides // 4 // _WIDTH + top))
 
-def _successors(shape, x, y_from, y_to) -> np.ndarray:
-    """Along each grid line, the wall ends pair up from west to east: one arrives, one leaves."""
-    wall = np.tile(np.arange(len(x)), 2)
-    order = ragged.order_by(shape[wall], np.concatenate((y_from, y_to)), x[wall], wall & 1)
-    pairs = order.reshape(-1, 2)
-    successor = np.empty(len(x), np.int64)
-    successor[pairs.max(axis=1) - len(x)] = pairs.min(axis=1)
-    return successor
+    def keys(sides: np.ndarray) -> np.ndarray:
+        return 4 * cell_key(*cells_of(sides).T) + sides % 4
 
-
-def _steps_to_last(successor: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """How many walls follow each wall before its ring returns to `first`, by pointer doubling."""
-    is_last = successor == first
-    ahead = np.where(is_last, np.arange(len(first)), successor)
-    steps = (~is_last).astype(np.int64)
-    while (further := steps[ahead]).any():
-        steps, ahead = steps + further, ahead[ahead]
-    return steps
+    # The points are where the first side starts, and where the next does after a turn or at the end.
+    is_point = ((turn != 1) | is_last)[walk]
+    bounds = ragged.offsets(is_point)[np.append(starts, len(walk))]
+    points = np.insert(next_side[walk[is_point]], bounds[:-1], side[walk[starts]])
+    corners = np.column_stack(grid.corner(*(cells_of(points) + _CORNERS[points % 4]).T))
+    opening = walk[starts]
+    yield (
+        regions[owner[opening]],
+        codes[first_run[owner[opening]]],
+        keys(side[opening]),
+        keys(next_side[walk[starts + sizes - 1]]),
+        keys(side[stretch[opening]]) == 4 * regions[owner[opening]],
+        ragged.nest(np.diff(bounds) + 1, ragged.nest(np.full(len(points), 2), corners.ravel())),
+    )

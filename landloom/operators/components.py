@@ -17,15 +17,15 @@ from landloom.operators.joins import salted_join
 LINKS_IN_ONE_TASK = 1_000_000
 
 
-def connected_components(links: DataFrame, links_in_one_task: int = LINKS_IN_ONE_TASK) -> DataFrame:
+def connected_components(links: DataFrame, is_stored: bool = False) -> DataFrame:
     """Label each `node` of the links (a, b) with its `component`, the lowest node linked to it.
 
     The graph is contracted until its counted links fit in one task. In each step every node joins
     the neighbour with the least hash (Lacki, Mirrokni and Wlodarczyk, 2018). That about halves the
     nodes however long the chains are, and a hub costs no more than a partial aggregate.
     """
-    links, steps = runtime.checkpoint(_tidied(links)), []
-    while links.count() > links_in_one_task:
+    links, steps = links if is_stored else runtime.checkpoint(_tidied(links)), []
+    while links.count() > LINKS_IN_ONE_TASK:
         moves = runtime.checkpoint(
             links.selectExpr("a AS node", "b")
             .union(links.select("b", "a"))
@@ -35,19 +35,16 @@ def connected_components(links: DataFrame, links_in_one_task: int = LINKS_IN_ONE
         )
         steps.append(moves)
         for end in ("a", "b"):
-            moved = links.join(moves.toDF(end, "target").hint("merge"), end)
+            moved = salted_join(links, moves.toDF(end, "target"), [end])
             links = moved.withColumn(end, F.col("target")).drop("target")
         links = runtime.checkpoint(_tidied(links))
 
-    remainder = links.withColumn("task", F.lit(0))
-    labels = batches.map_groups(
-        remainder, _label, ["task"], ["a", "b"], "node bigint, component bigint"
-    )
-    labels = labels.drop("task")
+    batches.ship_package(links.sparkSession)
+    labels = links.coalesce(1).mapInArrow(_label, "node bigint, component bigint")
     if not steps:
         return labels
     for moves in reversed(steps):
-        followed = moves.join(labels.toDF("target", "component").hint("merge"), "target", "left")
+        followed = salted_join(moves, labels.toDF("target", "component"), ["target"], "left")
         labels = runtime.checkpoint(
             followed.selectExpr("node", "nvl(component, target) AS component")
         )
@@ -59,6 +56,8 @@ def _tidied(links: DataFrame) -> DataFrame:
     return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _label(_task: int, a: pa.Array, b: pa.Array) -> Iterator[tuple]:
-    nodes, ends = np.unique([a, b], return_inverse=True)
-    yield nodes, nodes[lowest_linked(len(nodes), *ends.reshape(2, -1))]
+def _label(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    links = np.hstack([np.zeros((2, 0), np.int64), *(batch.columns for batch in stream)])
+    nodes, ends = np.unique(links, return_inverse=True)
+    lowest = nodes[lowest_linked(len(nodes), *ends.reshape(2, -1))]
+    yield pa.record_batch([nodes, lowest], ["node", "component"])

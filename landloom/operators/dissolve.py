@@ -11,7 +11,7 @@ from landloom import runtime
 from landloom.functions import geometry
 from landloom.functions.grids import each
 from landloom.model import Grid
-from landloom.operators import components, layer
+from landloom.operators import components, joins, layer
 
 _EDGE = ["label", "x1", "y1", "x2", "y2"]
 
@@ -57,8 +57,8 @@ def dissolve(features: DataFrame, grid: Grid) -> Dissolved:
     # the least alone, so a pile of features gives a star and not all pairs.
     crowded = edges.where("n_uses > 2").select(*_EDGE, "a")
     links = edges.select("a", "b")
-    if n_crowded := crowded.count():
-        stars = uses.join(runtime.sized_for_join(crowded, n_crowded), _EDGE)
+    if not crowded.isEmpty():
+        stars = joins.lookup_join(uses, crowded, _EDGE, "inner")
         links = links.union(stars.select("a", "feature_id"))
     groups = runtime.lookup_side(
         components.connected_components(links).toDF("feature_id", "group_id")

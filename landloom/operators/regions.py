@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,14 +17,11 @@ from pyspark.sql import functions as F
 from landloom import batches, runtime
 from landloom.functions import aggregates, masks
 from landloom.functions.grids import each
-from landloom.functions.masks import BLOCK, BLOCK_CELLS, CELL_BOUNDS
+from landloom.functions.masks import BLOCK, BLOCK_CELLS, BLOCK_LEVEL, CELL_BOUNDS
 from landloom.kernels import neighbourhoods, outlines, pixels
 from landloom.kernels.neighbourhoods import CELL_LIMIT
 from landloom.model import Grid
-from landloom.operators import components, patches
-
-# A region with more runs than this is traced in parts of 4 by 4 blocks.
-RUNS_PER_POLYGON = 500_000
+from landloom.operators import components, joins, patches
 
 _FRAGMENT = """fragment bigint, class_code bigint, n_cells bigint, perimeter bigint,
     cx_min bigint, cy_min bigint, cx_max bigint, cy_max bigint,
@@ -85,39 +82,47 @@ def describe(regions: Regions) -> DataFrame:
     return _named_by_first_cell(totals)
 
 
-def polygons(regions: Regions, grid: Grid, runs_per_polygon: int = RUNS_PER_POLYGON) -> DataFrame:
-    """Each region as a polygon with holes around exactly its cells: first cell, label, part, geom.
+def ring_segments(regions: Regions, grid: Grid) -> DataFrame:
+    """Each region as a polygon with holes around exactly its cells, in segments of its rings.
+
+    A row has the region's first cell and label, then ring, is_hole, position and points. In the order
+    of `position`, each segment of a ring starts where the one before ends. Shells run clockwise.
 
-    Nearly every region is one row, with part 0. One whose outline would outgrow a row comes in
-    several parts that abut along block borders.
+    A block traces its own cells while it sees a rim of its neighbours', so block borders leave no
+    edge, and no row or task grows with the region.
     """
-    columns = ["region", "class_code", "part", "runs"]
-    whole = regions.fragments.where("is_whole").selectExpr("*", "0L AS part").select(columns)
-    spanning = regions.fragments.where("NOT is_whole")
-    vast = (
-        spanning.groupBy("region")
-        .agg(F.expr("sum(size(runs)) AS n_runs"))
-        .where(f"n_runs > {runs_per_polygon}")
-    )
-    gathered = (
-        spanning.join(runtime.lookup_side(vast), "region", "left")
-        .groupBy(
-            "region",
-            "class_code",
-            F.expr("nvl2(n_runs, shiftleft(block_y >> 2, 32) + (block_x >> 2), 0L) AS part"),
+    runs = regions.fragments.selectExpr("region", "class_code", "inline(runs)")
+    for name, low, high in (("block_x", "cx_first", "cx_last"), ("block_y", "cy", "cy")):
+        reached = each(f"(({low} - 1) >> {BLOCK_LEVEL})", f"(({high} + 1) >> {BLOCK_LEVEL})")
+        runs = runs.withColumn(name, reached)
+    segments = runtime.checkpoint(
+        batches.map_groups(
+            runs,
+            partial(outlines.trace_block, grid=grid),
+            BLOCK,
+            ["region", "class_code", "cy", "cx_first", "cx_last"],
+            """region bigint, label bigint, entry bigint, exit bigint, is_shell boolean,
+               points array<array<double>>""",
         )
-        .agg(F.expr("flatten(collect_list(runs)) AS runs"))
     )
-    trace = batches.map_column(
-        whole.sparkSession, partial(outlines.trace, grid=grid), "array<array<array<double>>>"
+    closed = segments.where("entry = exit").selectExpr("*", "entry AS ring", "0L AS steps")
+    spanning = segments.where("entry != exit")
+    placed = spanning.drop("is_shell").join(_along_rings(spanning).hint("merge"), "entry")
+    columns = "region", "label", "ring", "NOT is_shell AS is_hole", "-steps AS position", "points"
+    return _named_by_first_cell(closed.unionByName(placed).selectExpr(*columns))
+
+
+def whole_polygons(segments: DataFrame) -> DataFrame:
+    """One `geom` per region, its shell first, for regions whose outline fits in a row."""
+    region = ["first_cx", "first_cy", "label"]
+    in_order = "sort_array(collect_list(struct(position, slice(points, 2, size(points)) AS rest)))"
+    rings = segments.groupBy(*region, "is_hole", "ring").agg(
+        F.expr(f"flatten({in_order}.rest) AS points")
     )
-    traced = whole.unionByName(gathered).select(
-        "region",
-        F.expr("class_code AS label"),
-        "part",
-        F.struct(trace("runs").alias("rings")).alias("geom"),
+    closed = "struct(is_hole, ring, array_append(points, points[0]) AS closed)"
+    return rings.groupBy(region).agg(
+        F.expr(f"struct(sort_array(collect_list({closed})).closed AS rings) AS geom")
     )
-    return _named_by_first_cell(traced)
 
 
 def sieve(raster: DataFrame, min_cells: int = 8) -> tuple[DataFrame, DataFrame]:
@@ -144,10 +149,36 @@ def sieve(raster: DataFrame, min_cells: int = 8) -> tuple[DataFrame, DataFrame]:
     return cleaned, changed
 
 
+def _along_rings(segments: DataFrame) -> DataFrame:
+    """For each `entry`: the lowest one of its `ring`, the `steps` to it, and if the ring is_shell.
+
+    Every segment knows a stretch of its ring, and doubles that by asking the segment just beyond. It
+    is done when both stretches have the same lowest entry, since then they have gone all around.
+    """
+    state = segments.selectExpr("entry", "exit AS beyond", "entry AS ring", "0L AS steps", "is_shell")
+    done, span = [], 1
+    while not done or not state.isEmpty():
+        further = state.select(F.col("entry").alias("beyond"), F.struct("*").alias("far"))
+        doubled = runtime.checkpoint(
+            state.join(further.hint("merge"), "beyond", "left").selectExpr(
+                "entry",
+                "far.beyond",
+                "least(ring, far.ring) AS ring",
+                f"if(far.ring < ring, {span} + far.steps, steps) AS steps",
+                "is_shell OR far.is_shell IS true AS is_shell",
+                "far IS NULL OR far.ring = ring AS is_done",
+            )
+        )
+        done.append(doubled.where("is_done").drop("beyond", "is_done"))
+        state, span = doubled.where("NOT is_done").drop("is_done"), 2 * span
+    return reduce(DataFrame.union, done)
+
+
 def _with_region_cells(fragments: DataFrame) -> DataFrame:
-    totals = fragments.where("NOT is_whole").groupBy("region").agg(F.sum("n_cells").alias("total"))
-    joined = fragments.join(runtime.lookup_side(totals), "region", "left")
-    return joined.withColumn("region_cells", F.coalesce("total", "n_cells"))
+    spanning = fragments.where("NOT is_whole")
+    totals = spanning.groupBy("region").agg(F.sum("n_cells").alias("region_cells"))
+    whole = fragments.where("is_whole").withColumn("region_cells", F.col("n_cells"))
+    return whole.unionByName(joins.lookup_join(spanning, totals, ["region"], "inner"))
 
 
 def _largest_neighbours(sized: DataFrame, contacts: DataFrame, min_cells: int) -> DataFrame:

@@ -137,15 +137,13 @@ def test_thinning_follows_the_recursive_rule(rng, n_points):
         assert as_points(left) == [direct] * (len(direct) >= 4)
 
 
-@given(
-    st.lists(
-        st.sets(st.tuples(st.integers(0, 5), st.integers(0, 5)), min_size=1), min_size=1, max_size=3
-    )
-)
-def test_outlines_enclose_exactly_their_cells(cell_sets):
-    run = pa.struct(dict.fromkeys(("cy", "cx_first", "cx_last"), pa.int64()))
-    runs = pa.array([[(y, x, x) for x, y in cells] for cells in cell_sets], pa.list_(run))
-    for cells, traced in zip(cell_sets, outlines.trace(runs, UNIT_GRID).to_pylist()):
+@given(st.dictionaries(st.tuples(st.integers(0, 5), st.integers(0, 5)), st.integers(0, 2), min_size=1))
+def test_outlines_enclose_exactly_their_cells(region_of):
+    runs = zip(*((region, region, y, x, x) for (x, y), region in region_of.items()))
+    ((regions, *_, points),) = outlines.trace_block(0, 0, *map(pa.array, runs), grid=UNIT_GRID)
+    for region in set(region_of.values()):
+        cells = {cell for cell in region_of if region_of[cell] == region}
+        traced = points.filter(regions == region).to_pylist()
         assert shapes.covered_cells(traced, 1) == cells
         assert sum(map(shapes.double_area, traced)) == -2 * len(cells)
 

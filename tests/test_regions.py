@@ -4,53 +4,54 @@ import random
 
 import pytest
 
-from landloom import Grid
-from landloom.operators import components, layer, mosaic, regions
+from landloom import Grid, runtime
+from landloom.operators import components, joins, layer, mosaic, regions
 from landloom.plans import derived
+from landloom.queries import layers, mosaics
 from tests.support import shapes
-from tests.support.brute_force import grouped, regions_of
+from tests.support.brute_force import regions_of
 from tests.support.compare import assert_same_rows
 from tests.support.made_up import parcel, square
 from tests.support.outputs import cells_of
 
 
-def test_contraction_handles_long_chains_and_hubs(spark):
+def test_contraction_handles_long_chains_and_hubs(spark, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_IN_ONE_TASK", 40)
+    monkeypatch.setattr(joins, "LANE_ROWS", 100)
     nodes = random.Random(1).sample(range(-(10**6), 10**6), 900)
     chain, star, pairs = nodes[:500], nodes[500:800], [nodes[i : i + 2] for i in range(800, 900, 2)]
     links = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star), *map(tuple, pairs)]
-    found = components.connected_components(
-        spark.createDataFrame(links, "a long, b long"), links_in_one_task=40
-    )
+    found = components.connected_components(spark.createDataFrame(links, "a long, b long"))
     assert_same_rows(
         found.collect(), [(node, min(group)) for group in (chain, star, *pairs) for node in group]
     )
 
 
-@pytest.mark.parametrize("runs_per_polygon", [10**6, 2])
-def test_polygons_cover_exactly_their_regions(table, expected, runs_per_polygon):
-    cells = expected["odd"].mosaic
-    found = regions.polygons(
-        regions.find_regions(mosaic.flatten(table("raster_cells"))), Grid(), runs_per_polygon
-    )
-    parts = grouped(
-        ((row.first_cx, row.first_cy, row.label), row.geom.rings) for row in found.collect()
-    )
-    assert any(len(polygons) > 1 for polygons in parts.values()) == (runs_per_polygon == 2)
+@pytest.mark.parametrize(
+    "query", [layers.dissolve_same_class, mosaics.polygonize_mosaic, mosaics.sieve_small_regions]
+)
+def test_jobs_agree_when_they_contract_and_salt(spark, data_folders, expected, monkeypatch, query):
+    monkeypatch.setattr(components, "LINKS_IN_ONE_TASK", 3)
+    monkeypatch.setattr(joins, "LANE_ROWS", 1)
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 0)
+    wanted = getattr(expected["odd"], query.__name__)()
+    assert_same_rows(query(spark, data_folders["odd"]).collect(), wanted)
+
+
+def test_each_region_is_one_polygon_without_inner_borders(table, expected, tmp_path):
+    rng, around = random.Random(3), range(1024 - 12, 1024 + 12)
+    cells = expected["odd"].mosaic | {(x, y): int(rng.random() < 0.3) for x in around for y in around}
+    cells |= {(x, 2000 + y): 5 for x in range(1400) for y in range(3) if y != 1 or x % 1399 == 0}
+    raster = mosaic.flatten(table("raster_cells", [(1, *cell, code) for cell, code in cells.items()]))
+    found = regions.whole_polygons(derived.polygonize(raster, str(tmp_path)).read("polygons"))
+    polygons = {row[:3]: row.geom.rings for row in found.collect()}
 
     for region in regions_of(cells):
-        polygons = parts.pop((*min(region, key=lambda cell: cell[::-1]), cells[region[0]]))
-        assert (
-            sorted(cell for rings in polygons for cell in shapes.covered_cells(rings))
-            == sorted(region)
-        )
-        if len(polygons) == 1:
-            shell, *holes = polygons[0]
-            assert (
-                shapes.double_area(shell) < 0
-                and all(shapes.double_area(hole) > 0 for hole in holes)
-            )
-            assert all(len(set(map(tuple, ring))) == len(ring) - 1 for ring in polygons[0])
-    assert not parts
+        rings = polygons.pop((*min(region, key=lambda cell: cell[::-1]), cells[region[0]]))
+        assert shapes.covered_cells(rings) == set(region)
+        assert [shapes.double_area(ring) < 0 for ring in rings] == [True] + [False] * len(rings[1:])
+        assert all(len(set(map(tuple, ring))) == len(ring) - 1 for ring in rings)
+    assert not polygons
 
 
 def test_the_sieved_raster_is_the_original_with_the_listed_changes(table, expected, tmp_path):
