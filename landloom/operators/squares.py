@@ -43,6 +43,12 @@ def cut_to_squares(features: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
+def reached_squares(features: DataFrame, grid: Grid) -> DataFrame:
+    """One row per feature and cell (cx, cy) that the box of any of its rings reaches."""
+    placed = _with_panes(features, grid).withColumn("pane", F.explode("panes"))
+    return placed.selectExpr(*features.columns, "pane >> 32 AS cx", "pane << 32 >> 32 AS cy")
+
+
 def cover_fractions(features: DataFrame, grid: Grid) -> DataFrame:
     """The fraction of each cell that each label's polygons cover. Overlaps count each time."""
     return (

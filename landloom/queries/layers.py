@@ -118,6 +118,13 @@ def dissolve_same_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return derived.dissolve_layer(parcel_features(spark, data_dir), folder).summary()
 
 
+def split_layer_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The piece of each feature in each district, with its true area and the whole feature's."""
+    parcels, districts = (read_table(spark, data_dir, name) for name in ("parcels", "districts"))
+    stored = derived.split_layer(parcels, districts, work_folder(spark, "pieces"))
+    return stored.read("pieces").drop("geom")
+
+
 def approx_feature_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of area and vertex count per class, for choosing a cell size and a tile limit."""
     return estimates.size_quantiles(parcel_features(spark, data_dir), GRID)

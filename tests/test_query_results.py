@@ -87,6 +87,7 @@ def test_only_queries_without_one_exact_answer_are_tested_elsewhere():
         "cluster_landscape_squares",
         "generalize_shared_borders",
         "predict_missing_labels",
+        "split_layer_by_district",
     }
 
 
