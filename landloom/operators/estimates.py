@@ -2,52 +2,69 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom import runtime
-from landloom.functions import grids
-from landloom.functions.masks import PATCH_LEVEL
+from landloom.functions import grids, masks
 from landloom.model import Grid, TileScheme
 from landloom.operators import layer, rasterize, spans, summaries, tile_index
 
-# With n cells in whole patches, a share's standard error is at most 0.5 * sqrt(64 / n): here 0.002.
-SAMPLE_CELLS = 4_000_000
-GUESSED_CELLS_PER_FEATURE = 20
+# The cells to aim at. With half as many, a share's standard error is still at most 0.0023.
+SAMPLE_CELLS = 100_000
 
 # 2^14 registers give a distinct count with a standard error of 0.8%.
 SKETCH_BITS = 14
 
 
-def class_cover(
-    features: DataFrame, grid: Grid, n_rows: int, sample_cells: int = SAMPLE_CELLS
-) -> DataFrame:
-    """Estimate each class's share and cell_count in the layer's raster from a sample of patches.
+def class_cover(features: DataFrame, grid: Grid, sample_cells: int = SAMPLE_CELLS) -> DataFrame:
+    """Estimate each class's share and cell_count in the layer's raster from a sample of cells.
 
-    Patches are picked by a hash, so the estimate is repeatable, and a feature that touches none is
-    never scan-converted. `n_rows`, the rough size of the layer, only sets the first rate: while the
-    sample has fewer than `sample_cells`, the rate is raised, if need be to the whole raster.
+    The grid is cut into squares, as many as give `sample_cells` on the area of the distinct features,
+    and a hash picks one cell in each. So the estimate is repeatable and takes one pass, whose shuffle
+    does not grow with the layer. Only if more than half of that area turns out to be overlap is the
+    sample too small, and drawn again for the ground that was found.
     """
-    one_in = max(n_rows * GUESSED_CELLS_PER_FEATURE // sample_cells, 1)
+    areas = layer.measures(features.select("feature_id", "rings"), grid)
+    (ground,) = areas.selectExpr("bigint(nvl(sum(area), 0))").first()
     while True:
-        counts = summaries.class_shares(_sampled_raster(features, grid, one_in))
+        side = max(math.isqrt(ground // sample_cells), 1)
+        counts = summaries.class_shares(_sampled_cells(features, grid, side))
         (found,) = counts.selectExpr("nvl(sum(cell_count), 0)").first()
-        if one_in == 1 or found >= sample_cells:
-            return counts.selectExpr("class_code", "share", f"cell_count * {one_in} AS cell_count")
-        # Aim at twice the cells needed, but do not leap on the word of a nearly empty sample.
-        one_in = max(one_in * found // (2 * sample_cells), one_in // 64, 1)
-
-
-def _sampled_raster(features: DataFrame, grid: Grid, one_in: int) -> DataFrame:
-    if one_in == 1:
-        return rasterize.burn(features, grid)
-    is_picked = f"pmod(xxhash64(px, py), {one_in}) = 0"
-    patch_grid = grid.coarser(PATCH_LEVEL)
-    columns, rows = grids.columns_of_box(patch_grid), grids.rows_of_box(patch_grid)
-    reaches_a_pick = f"exists({columns}, px -> exists({rows}, py -> {is_picked}))"
-    return rasterize.burn(layer.with_box(features).where(reaches_a_pick), grid).where(is_picked)
+        if side == 1 or 2 * found >= sample_cells:
+            return counts.selectExpr("class_code", "share", f"cell_count * {side**2} AS cell_count")
+        ground = (found + 1) * side**2
+
+
+def _sampled_cells(features: DataFrame, grid: Grid, side: int) -> DataFrame:
+    """The picked cell of each square that has data there, as a patch row of its own."""
+
+    def picked(square: str, seed: int) -> str:
+        return f"({square} * {side} + pmod(xxhash64(sx, sy, {seed}), {side}))"
+
+    def squares(first_cell: str, last_cell: str) -> str:
+        return f"sequence(floor(({first_cell}) / {side}), floor(({last_cell}) / {side}))"
+
+    cx, cy = picked("sx", 0), picked("sy", 1)
+    left, right = grids.column_at("xmin", grid), grids.column_at("xmax", grid)
+    top, bottom = grids.row_at("ymax", grid), grids.row_at("ymin", grid)
+    holds_a_pick = f"""exists({squares(left, right)}, sx -> exists({squares(top, bottom)}, sy ->
+        {cx} >= {left} AND {cx} <= {right} AND {cy} >= {top} AND {cy} <= {bottom}))"""
+    reaching = layer.with_box(features).where(holds_a_pick)
+    return (
+        rasterize.patch_runs(reaching, grid, ["feature_id", "label"], solid=False)
+        .selectExpr("*", f"explode({squares('py * 8', 'py * 8 + 7')}) AS sy")
+        .selectExpr("*", f"explode({squares('px_first * 8', 'px_last * 8 + 7')}) AS sx")
+        .selectExpr("*", f"{cx} AS cx", f"{cy} AS cy")
+        .where("cy >> 3 = py AND cx >> 3 BETWEEN px_first AND px_last")
+        .where("getbit(mask, int((cy & 7) * 8 + (cx & 7))) = 1")
+        .groupBy("cx", "cy")
+        .agg(F.expr("max_by(label, feature_id) AS class_code"))
+        .withColumns(masks.patch_of_cell())
+    )
 
 
 def tiles_per_level(features: DataFrame, scheme: TileScheme) -> DataFrame:

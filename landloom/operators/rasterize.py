@@ -25,7 +25,7 @@ def cover(features: DataFrame, grid: Grid, *keep: str) -> DataFrame:
 
     The `keep` columns must identify the feature. Copies of it count once.
     """
-    runs = _patch_runs(features, grid, keep, solid=False).distinct()
+    runs = patch_runs(features, grid, keep, solid=False).distinct()
     return _expanded(runtime.spread(runs, "py", *keep))
 
 
@@ -41,14 +41,15 @@ def burn(
     Where features overlap, the highest `rank` wins; it stays in the result next to class_code.
     If `solid`, every ring is filled, holes too.
     """
-    runs = _patch_runs(features, grid, [*per, rank, "label"], solid)
+    runs = patch_runs(features, grid, [*per, rank, "label"], solid)
     # As in `patches.keep_top`, each input partition first settles its own overlaps.
     laned = runtime.spread(runs.withColumn("lane", F.spark_partition_id()), "py", "lane")
     local = patches.unhidden(_expanded(laned), rank, [*per, "lane"]).drop("lane")
     return patches.unhidden(local, rank, per).withColumnRenamed("label", "class_code")
 
 
-def _patch_runs(features: DataFrame, grid: Grid, keep: Sequence[str], solid: bool) -> DataFrame:
+def patch_runs(features: DataFrame, grid: Grid, keep: Sequence[str], solid: bool) -> DataFrame:
+    """The `keep` columns of each feature with its runs of equal patches, without a shuffle."""
     kernel = partial(scanline.patch_runs, grid=grid, solid=solid)
     columns = "py bigint, px_first bigint, px_last bigint, mask bigint"
     return batches.map_rows(

@@ -32,8 +32,7 @@ def class_cover_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_class_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the raster's class shares and size."""
-    n_rows = read_table(spark, data_dir, "parcels").count()
-    return estimates.class_cover(parcel_features(spark, data_dir), GRID, n_rows)
+    return estimates.class_cover(parcel_features(spark, data_dir), GRID)
 
 
 def layer_to_class_image(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def test_the_preview_of_a_large_striped_layer_is_close_and_repeatable(table):
         table("parcels", [parcel(-1, "9", [square(0, 0, 64)]), *stripes])
     )
     first, second = (
-        estimates.class_cover(rows, Grid(), 10**7).collect()
+        estimates.class_cover(rows, Grid()).collect()
         for rows in (features, features.repartition(3))
     )
 
@@ -42,6 +42,13 @@ def test_the_preview_of_a_large_striped_layer_is_close_and_repeatable(table):
     assert 0 < abs(sum(row.cell_count for row in first) / (6400 * 8000) - 1) < 0.05
 
 
+def test_piled_up_features_do_not_starve_the_preview(table):
+    pile = [parcel(i, "1", [square(0, 0, 1500)]) for i in range(400)]
+    features = layer.valid_features(table("parcels", [*pile, parcel(400, "2", [square(0, 0, 700)])]))
+    shares = {row.class_code: row.share for row in estimates.class_cover(features, Grid()).collect()}
+    assert shares[2] == pytest.approx(49 / 225, abs=0.002)
+
+
 @on_each_data_set
 def test_tile_estimates_are_within_five_percent(spark, data_folders, expected, data_set):
     found = tiles.approx_tiles_per_level(spark, data_folders[data_set]).collect()
