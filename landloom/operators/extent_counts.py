@@ -7,7 +7,7 @@ signed sum of four terms, each "the weight of all box corners south-west of a pr
 
 Each axis is cut into slabs of equal population. A term is then the sum of three parts:
 
-    +-----+-----+-----+      W  the whole slabs before the probe, from a grid of running totals
+    +-----+-----+-----+      W  the whole slabs before the probe, from the totals of occupied cells
     |  R  |  R  | C * |      C  the probe's own column of slabs, compared exactly in one task
     +-----+-----+-----+      R  its own row west of that column, likewise
     |  W  |  W  | C   |
@@ -24,16 +24,21 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landloom import batches, runtime
 from landloom.functions import aggregates
 from landloom.functions.geometry import BOX
-from landloom.functions.literals import double
+from landloom.functions.grids import each
 from landloom.kernels.dominance import dominated_sums
+from landloom.operators import joins
 
 SLAB_ROWS = 2_000_000
+# This bounds the cuts that the driver holds. Beyond 130 billion rows, the slabs grow instead.
+MAX_SLABS = 1 << 16
+# On each tier, 2^4 stretches of columns make one stretch of the next.
+TIER_BITS = 4
 
 _WEIGHTS = ("n_features", "n_vertices")
 # Which of the four terms a row belongs to. A strict axis compares with < and is subtracted.
@@ -52,7 +57,7 @@ def count_meeting(extents: DataFrame, boxes: DataFrame, slab_rows: int = SLAB_RO
     both = points.unionByName(probes, allowMissingColumns=True).fillna(0, list(_WEIGHTS))
     both = runtime.checkpoint(both)
 
-    n_slabs = max(math.ceil(both.count() / slab_rows), 4)
+    n_slabs = min(max(math.ceil(both.count() / slab_rows), 4), MAX_SLABS)
     corners = _corners(both, n_slabs)
     parts = _whole_slabs(corners, 2 * n_slabs).unionByName(_own_slabs(corners))
     signed = (f"if(x_strict = y_strict, {name}, -{name}) AS {name}" for name in _WEIGHTS)
@@ -80,33 +85,45 @@ def _corners(rectangles: DataFrame, n_slabs: int) -> DataFrame:
 
 def _slab_of(value: str, cuts: Sequence[float]) -> Column:
     """A binary search: 2i for a value between cuts i - 1 and i, and 2i + 1 for cut i itself."""
-    table = f"array({', '.join(map(double, [*cuts, math.nan]))})"
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length() + 1)))
-    return F.expr(f"""aggregate(array({steps}), 0,
-        (i, step) -> if(get({table}, i + step - 1) < {value}, i + step, i),
-        i -> 2 * i + int(get({table}, i) = {value}))""")
+    table = F.split(F.lit(",".join(map(repr, [*cuts, math.nan]))), ",").cast("array<double>")
+    return F.aggregate(
+        F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length() + 1))]),
+        F.lit(0),
+        lambda i, step: F.when(F.get(table, i + step - 1) < F.col(value), i + step).otherwise(i),
+        lambda i: 2 * i + (F.get(table, i) == F.col(value)).cast("int"),
+    )
 
 
 def _whole_slabs(corners: DataFrame, size: int) -> DataFrame:
-    """For each probe, the weight in the slabs that lie before it on both axes."""
-    place = [*_TERM, "cols_before", "rows_before"]
-    n_places = 4 * size * size
-    every_place = corners.sparkSession.range(n_places).selectExpr(
-        "id & 1 != 0", "id & 2 != 0", f"(id >> 2) % {size}", f"(id >> 2) div {size}", "0L", "0L"
-    )
-    totals = (
-        corners.where("extent IS NULL")
-        .selectExpr(*_TERM, "col + 1L AS cols_before", "row + 1L AS rows_before", *_WEIGHTS)
-        .union(every_place)
-        .groupBy(place)
-        .agg(*aggregates.sums(*_WEIGHTS))
+    """For each probe, the weight in the slabs that lie before it on both axes, tier by tier.
+
+    The columns before a probe are, for each digit of their count, those that share the higher digits
+    and have a lower one there. So a task sums only the occupied cells of a few columns, and every
+    corner makes at most one row per tier.
+    """
+    place = [*_TERM, "tier", "stretch"]
+
+    def on_tiers(rows: DataFrame, column: str, row: str) -> DataFrame:
+        digits = f"shiftright({column}, {TIER_BITS} * tier)"
+        return rows.withColumn("tier", each(0, (size.bit_length() - 1) // TIER_BITS)).selectExpr(
+            "*",
+            f"{digits} >> {TIER_BITS} AS stretch",
+            f"struct({digits} % {2**TIER_BITS} AS x, {row} AS y) AS cell",
+        )
+
+    cells = on_tiers(corners.where("extent IS NULL"), "col", "row")
+    probes = on_tiers(corners.where("extent IS NOT NULL"), "cols_before", "rows_before")
+    totals = cells.groupBy(*place, "cell.x", "cell.y").agg(*aggregates.sums(*_WEIGHTS))
+    asked = probes.selectExpr(*place, "cell.x - 0.5D AS x", "cell.y - 0.5D AS y", "cell").distinct()
+    sums = batches.map_groups(
+        totals.unionByName(asked, allowMissingColumns=True).fillna(0, list(_WEIGHTS)),
+        _slab_sums,
+        place,
+        ["x", "y", "cell", *_WEIGHTS],
+        "cell struct<x: int, y: int>, n_features bigint, n_vertices bigint",
     )
-    for line, along in (("cols_before", "rows_before"), ("rows_before", "cols_before")):
-        so_far = Window.partitionBy(*_TERM, line).orderBy(along)
-        totals = totals.withColumns({name: F.sum(name).over(so_far) for name in _WEIGHTS})
-
-    probes = corners.where("extent IS NOT NULL").select(*place, "extent")
-    found = probes.join(runtime.sized_for_join(totals, n_places), place)
+    asking = probes.select(*place, "cell", "extent")
+    found = joins.lookup_join(asking, sums, [*place, "cell"], "inner")
     return found.select(*_TERM, "extent", *_WEIGHTS)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landloom import runtime
@@ -21,17 +21,18 @@ UNLISTED_COLOUR = 0x808080
 
 def value_statistics(raster: DataFrame, *keys: str) -> DataFrame:
     """n_cells and the least, greatest, mean and population deviation of the codes of each key."""
-    # Spark's deviation takes no weights, and sums of squares lose all digits on large codes. The
-    # repeated values exist only inside the generated loop of the partial aggregate.
-    values = raster.selectExpr(
-        *keys, "explode_outer(array_repeat(class_code, bit_count(mask))) AS code"
-    )
-    return values.groupBy(*keys).agg(
-        F.expr("count(code) AS n_cells"),
+    # Sums of squares would lose all digits on large codes, so the classes are first centred.
+    totals = Window.partitionBy(*keys or [F.lit(0)])
+    mean = F.try_divide(F.expr("sum(double(class_code) * n)").over(totals), F.sum("n").over(totals))
+    classes = patches.class_counts(raster, *keys).withColumnRenamed("cell_count", "n")
+    centred = classes.withColumns({"mean": mean, "code": F.expr("if(n > 0, class_code, NULL)")})
+    spread = "sqrt(try_divide(sum(n * (code - mean) * (code - mean)), sum(n)))"
+    return centred.groupBy(*keys).agg(
+        F.expr("nvl(sum(n), 0L) AS n_cells"),
         F.expr("min(code) AS min_code"),
         F.expr("max(code) AS max_code"),
-        F.expr("avg(code) AS mean_code"),
-        F.expr("stddev_pop(code) AS stddev_code"),
+        F.expr("max(mean) AS mean_code"),
+        F.expr(f"if(min(code) = max(code), 0D, {spread}) AS stddev_code"),
     )
 
 

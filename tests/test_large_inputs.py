@@ -152,19 +152,30 @@ def test_one_large_image_is_read_by_several_tasks(table):
     values = [[(column + 3 * row) % 250 for column in range(5000)] for row in range(2)]
     image = table("raster_files", [("a.tif", None, codecs.tiff_file(values, at(0, 0), CELL))])
     wanted = {(column, row): values[row][column] for row in range(2) for column in range(5000)}
-    rows = images.read_pixels(image).selectExpr("*", "spark_partition_id() AS task").collect()
+    _, windows = images.scan(image)
+    rows = images.located_pixels(windows).selectExpr("*", "spark_partition_id() AS task").collect()
     assert_same_rows(
         [(row.pixel_col, row.pixel_row, row.x, row.y, row.class_code) for row in rows],
         [(u, v, *at(u + 0.5, v + 0.5), code) for (u, v), code in wanted.items()],
     )
     assert len({row.task for row in rows}) > 1
-    assert cells_of(images.read_patches(image)) == wanted
+    assert cells_of(images.own_patches(windows)) == wanted
     assert (
-        cells_of(images.read_patches(image, Grid()))
+        cells_of(images.grid_patches(windows, Grid()))
         == {(HOME[0] + u, HOME[1] + v): code for (u, v), code in wanted.items()}
     )
 
 
+def test_one_coarse_image_is_resampled_by_several_tasks(table):
+    content = codecs.tiff_file([[1, 2], [255, 4]], at(0, 0), 1500 * CELL)
+    _, windows = images.scan(table("raster_files", [("a.tif", None, content)]), Grid())
+    found = images.grid_patches(windows, Grid()).withColumn("task", F.spark_partition_id())
+    counts = patches.class_counts(found, "task").collect()
+    assert len({row.task for row in counts}) > 3
+    for code in (1, 2, 4):
+        assert sum(row.cell_count for row in counts if row.class_code == code) == 1500**2
+
+
 def test_running_totals_carry_over_between_ranges(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
