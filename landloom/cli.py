@@ -10,8 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from landloom.model import Extent, Grid, TileScheme
+from landloom.plans import derived, imagery, merged_packages, packages, shards
 from landloom.plans import export as exports
-from landloom.plans import imagery, packages, shards
 from landloom.session import build_session
 from landloom.sources.layers import read_json_lines, read_layer
 from landloom.sources.store import Store
@@ -29,6 +29,10 @@ OPTIONS = {
             "help": "coarsest map scale",
         },
         "--max-scale": {"type": float, "default": TileScheme.max_scale, "help": "finest map scale"},
+        "--root-scale": {"type": float, "default": TileScheme.root_scale, "help": "of level 0"},
+        "--root-span": {"type": float, "default": TileScheme.root_span, "help": "in degrees"},
+        "--west": {"type": float, "default": TileScheme.west, "help": "of the tiling's origin"},
+        "--north": {"type": float, "default": TileScheme.north, "help": "of the tiling's origin"},
     },
 }
 
@@ -59,6 +63,13 @@ def declare_srid(
     shards.declare_srid(spark, shard_folder, output_folder, srid, field)
 
 
+def admit_shards(
+    spark: SparkSession, shard_folder: str, output_folder: str, *, field: str, srid: int
+) -> None:
+    """Merge into one layer only the shapefiles whose declared coordinate system fits."""
+    shards.admit_shards(spark, shard_folder, output_folder, srid, field)
+
+
 def convert(
     spark: SparkSession, shard_folder: str, image_folder: str, *, field: str, grid: Grid
 ) -> None:
@@ -93,6 +104,20 @@ def merge_shards(spark: SparkSession, shard_folder: str, target: str, *, field:
     shards.merge_shards(spark, shard_folder, target, field=field)
 
 
+def merge_attributes(spark: SparkSession, shard_folder: str, target: str) -> None:
+    """Concatenate the shapefiles of a folder with every field that any of them has."""
+    shards.merge_with_all_fields(spark, shard_folder, target)
+
+
+def split(
+    spark: SparkSession, layer: str, districts: str, output_folder: str, *, field: str, grid: Grid
+) -> None:
+    """Cut a layer along the borders of districts."""
+    derived.split_layer(
+        read_layer(spark, layer), spark.read.parquet(districts), output_folder, field, grid
+    )
+
+
 def package(
     spark: SparkSession, shard_folder: str, package_folder: str, *, field: str, scheme: TileScheme
 ) -> None:
@@ -100,6 +125,18 @@ def package(
     print(packages.shards_to_package(spark, shard_folder, package_folder, scheme, field).name)
 
 
+def merge_packages(
+    spark: SparkSession, package_folder: str, output_folder: str, *, scheme: TileScheme
+) -> None:
+    """Merge the tile packages of a folder into one."""
+    merged_packages.merge_packages(spark, package_folder, output_folder, scheme)
+
+
+def superseded(spark: SparkSession, output_folder: str) -> None:
+    """Print the directories of an output folder that its current result no longer uses."""
+    print(*Store(spark, output_folder).superseded(), sep="\n")
+
+
 def manifest(spark: SparkSession, package_folder: str, output_folder: str) -> None:
     """List the packages of a folder tree with the properties for publishing them."""
     packages.write_manifest(spark, package_folder, output_folder)
@@ -143,12 +180,17 @@ COMMANDS = (
     ingest,
     export,
     declare_srid,
+    admit_shards,
     convert,
     mosaic,
     merge_images,
     stage_service,
     merge_shards,
+    merge_attributes,
+    split,
     package,
+    merge_packages,
+    superseded,
     manifest,
     layer_to_image,
     layer_to_package,
@@ -167,7 +209,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "cell_size" in given:
         given.grid = Grid(given.cell_size, given.srid)
     if "min_scale" in given:
-        given.scheme = TileScheme(given.min_scale, given.max_scale, srid=given.srid)
+        names = [flag.removeprefix("--").replace("-", "_") for flag in OPTIONS["scheme"]]
+        given.scheme = TileScheme(**{name: getattr(given, name) for name in (*names, "srid")})
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("landloom").setLevel(logging.INFO)

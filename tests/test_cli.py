@@ -1,14 +1,17 @@
 """The commands chained through real folders, as a user would run them."""
 
 import json
+from unittest.mock import ANY, Mock
 
 import pytest
 
+from landloom import TileScheme
 from landloom.cli import main
+from landloom.plans import packages
 from landloom.sources.store import Store
 from tests.support import codecs
 from tests.support.made_up import parcel, square
-from tests.support.outputs import local
+from tests.support.outputs import file_set, local
 
 
 def test_from_a_layer_to_a_staged_service(spark, table, tmp_path):
@@ -38,7 +41,15 @@ def test_ingested_lines_can_be_exported(spark, tmp_path):
     (tmp_path / "lines").write_text(f"{json.dumps(feature)}\nnot a feature\n")
     main(["ingest", f"{tmp_path}/lines", f"{tmp_path}/layer"])
     main(["export", f"{tmp_path}/layer", f"{tmp_path}/shards", "--field", "label"])
-    assert codecs.read_dbf((tmp_path / "shards/source_0.dbf").read_bytes())["LABEL"] == ["11"]
+    shards = file_set(Store(spark, f"{tmp_path}/shards"))
+    assert codecs.read_dbf((shards / "source_0.dbf").read_bytes())["LABEL"] == ["11"]
+
+
+def test_a_tiling_scheme_can_be_given(spark, monkeypatch):
+    monkeypatch.setattr(packages, "shards_to_package", job := Mock())
+    main("package in out --west 100 --north 40 --root-span 45 --root-scale 4e7 --min-scale 1e7".split())
+    scheme = TileScheme(min_scale=1e7, root_scale=4e7, west=100, north=40, root_span=45)
+    job.assert_called_once_with(ANY, "in", "out", scheme, "DLBM")
 
 
 def test_an_inverted_extent_is_a_usage_error(capsys):
