@@ -53,7 +53,9 @@ def _filtered_odds(p: np.ndarray, q: np.ndarray, r: np.ndarray) -> np.ndarray:
         return q
     (p1, q1, r1), (p2, q2, r2) = ([x[part] for x in (p, q, r)] for part in np.s_[:-1:2, 1::2])
     scale = 1 / (r2 * q1 + 1)
-    odd = _filtered_odds((p2 * p1 + q2 * r1) * scale, (p2 * q1 + q2) * scale, (r2 * p1 + r1) * scale)
+    odd = _filtered_odds(
+        (p2 * p1 + q2 * r1) * scale, (p2 * q1 + q2) * scale, (r2 * p1 + r1) * scale
+    )
     solved, before = np.empty(len(p)), odd[: (len(p) - 1) // 2]
     solved[0], solved[1::2] = q[0], odd
     solved[2::2] = (p[2::2] * before + q[2::2]) / (r[2::2] * before + 1)

@@ -36,7 +36,7 @@ class Said:
 
 @dataclass(frozen=True)
 class Each:
-    """A turn for each object at a path, which names its own role. Null roles and texts are empty."""
+    """A turn for each object at a path, which names its role. Null roles and texts are empty."""
 
     path: str
     role: str
@@ -117,7 +117,9 @@ def recognize(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFr
         if fingerprint not in chosen:
             if len(chosen) == _KNOWN_SCHEMAS:
                 chosen.clear()
-            chosen[fingerprint] = next((one for one in layouts if paths.issuperset(one.needs)), None)
+            chosen[fingerprint] = next(
+                (one for one in layouts if paths.issuperset(one.needs)), None
+            )
         if not (layout := chosen[fingerprint]):
             return fingerprint, None, []
         return fingerprint, layout.name, [t for part in layout.sources for t in part.turns(record)]

@@ -1,8 +1,8 @@
 """Canonical turns as training text with a loss mask, and the way back from it.
 
 A turn is `<|im_start|>role\\ntext<|im_end|>\\n`. Within roles and texts every backslash is doubled,
-and one is put after the first character of each control string. So no text can pose as a marker, and
-dropping each escaping backslash restores it.
+and one is put after the first character of each control string. So no text can pose as a marker,
+and dropping each escaping backslash restores it.
 """
 
 from __future__ import annotations
@@ -44,8 +44,8 @@ def render(
     The spans, in code points, cover exactly the texts of `trained_role`. A conversation that runs
     past `positions_per_part` continues in further parts, so even a huge one is spread over tasks.
 
-    Null roles and texts are empty, and texts stay whole. Null positions come last. Turns that tie are
-    ordered by role and text, and repeated ones are all kept. Rows without a conv_id are one
+    Null roles and texts are empty, and texts stay whole. Null positions come last. Turns that tie
+    are ordered by role and text, and repeated ones are all kept. Rows without a conv_id are one
     conversation. No rows give none.
     """
     role = F.replace(escape(F.col("role")), F.lit("\n"), F.lit("\\\n"))
@@ -74,7 +74,9 @@ def render(
     turn = F.struct(
         "end",
         F.concat("head", escape(F.col("text")), F.lit(CLOSE)).alias("text"),
-        F.when(F.col("role") == trained_role, F.expr("(`end` - n_chars AS start, `end`)")).alias("span"),
+        F.when(
+            F.col("role") == trained_role, F.expr("(`end` - n_chars AS start, `end`)")
+        ).alias("span"),
     )
     return (
         placed.groupBy("conv_id", "part")

@@ -142,7 +142,9 @@ def _spellings(lines: DataFrame, docs: DataFrame) -> DataFrame:
         spelled = simhash.spellings(simhash.normal_words(strings))
         return _keys(spelled), spelled
 
-    wanted = lines.select("first.*").groupBy(_DOCUMENT).agg(F.collect_list("number").alias("numbers"))
+    wanted = lines.select("first.*").groupBy(_DOCUMENT).agg(
+        F.collect_list("number").alias("numbers")
+    )
     chosen = let(F.split("text", "\n"), lambda split: F.transform("numbers", lambda n: split[n]))
     found = docs.join(runtime.sized_for_join(wanted, lines.count()), _DOCUMENT)
     found = found.select(F.explode(chosen).alias("text"))

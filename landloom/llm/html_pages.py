@@ -127,7 +127,9 @@ class Page:
         headlines = [e.digest for e in self.elements if e.tag == "h1" and e.in_article and e.chars]
         return headlines[0] if headlines else digest(" ".join(self.article()))
 
-    def article(self, recurring: Set[int] = frozenset(), fixed: Set[int] = frozenset()) -> list[str]:
+    def article(
+        self, recurring: Set[int] = frozenset(), fixed: Set[int] = frozenset()
+    ) -> list[str]:
         """The blocks of the article, given the subtrees that are on several pages and on most.
 
         A `fixed` subtree goes wherever it is. A merely `recurring` one goes unless it is prose of
@@ -161,7 +163,8 @@ class Page:
         for element in reversed(self.elements[1:]):
             at, above = element.start, element.parent.start
             has_headline[at] |= element.tag == "h1"
-            has_article[at] |= element.tag == "main" or element.tag == "article" and has_headline[at]
+            has_article[at] |= element.tag == "main"
+            has_article[at] |= element.tag == "article" and has_headline[at]
             has_headline[above] |= has_headline[at]
             has_article[above] |= has_article[at]
             is_named = (
@@ -263,11 +266,15 @@ class Page:
         element = self._current = Element(tag, parent, len(self.elements))
         element.in_link = parent.in_link or tag == "a" and "href" in attributes.lower()
         if attributes:
-            values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+            values = {
+                name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)
+            }
             names = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
             named = " ".join(values.get(name, "") for name in names)
             element.names = tuple(word.lower() for word in _NAME_WORD.findall(named))
-            element.is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+            element.is_hidden = "hidden" in values or bool(
+                _INVISIBLE.search(values.get("style", ""))
+            )
         element.in_article = parent.in_article or element.is_a("article") or element.is_a("main")
         self.elements.append(element)
         self._open[tag].append(element)

@@ -18,7 +18,7 @@ _SYMBOL_BITS = 32
 
 @dataclass(frozen=True)
 class Merges:
-    """The pairs that can merge, in the order of their `keys`. A last entry stands for all others."""
+    """The pairs that can merge, in the order of their `keys`. A last entry is for all others."""
 
     keys: np.ndarray
     ranks: np.ndarray
@@ -27,7 +27,9 @@ class Merges:
     @classmethod
     def of(cls, pairs: dict[tuple[int, int], tuple[int, int]]) -> Merges:
         """From (left, right) -> (rank, merged symbol). A lower rank merges first."""
-        rows = sorted((left << _SYMBOL_BITS | right, *made) for (left, right), made in pairs.items())
+        rows = sorted(
+            (left << _SYMBOL_BITS | right, *made) for (left, right), made in pairs.items()
+        )
         return cls(*np.array([*rows, (2**63 - 1, 2**31 - 1, -1)], np.int64).T.copy())
 
     @property

@@ -71,10 +71,14 @@ class Forest:
         """The packed signature of each set; all zeros for an empty one."""
         filled = np.flatnonzero(np.diff(bounds))
         values, starts = shingles.astype(np.uint32) | 1, bounds[filled]
-        factors = texts.mixed(np.arange(1, self.n_labels + 1, dtype=np.uint64)).astype(np.uint32) | 1
-        permuted, least = np.empty_like(values), np.zeros((len(bounds) - 1, self.n_labels), np.uint64)
+        seeds = np.arange(1, self.n_labels + 1, dtype=np.uint64)
+        factors = texts.mixed(seeds).astype(np.uint32) | 1
+        permuted = np.empty_like(values)
+        least = np.zeros((len(bounds) - 1, self.n_labels), np.uint64)
         for column, factor in enumerate(factors):
-            least[filled, column] = np.minimum.reduceat(np.multiply(values, factor, permuted), starts)
+            least[filled, column] = np.minimum.reduceat(
+                np.multiply(values, factor, permuted), starts
+            )
         labels = texts.mixed(least.ravel()).astype(np.uint8)
         return texts.pack(labels, np.arange(len(bounds)) * self.n_labels)
 

@@ -32,9 +32,9 @@ def find_groups(
     Two documents are linked if their sets of word shingles share `percent` of their union or more.
     `component_id` is the smallest id that links reach, and the document with that id is `kept`.
 
-    A null or empty text has no shingles and is linked with nothing. Texts of any length count whole.
-    Rows with one id are one document of `n_rows` rows, with the links of all of them and the size of
-    the largest set. Rows without an id are linked with nothing and kept. No rows give none.
+    A null or empty text has no shingles and is linked with nothing. Texts of any length count
+    whole. Rows with one id are one document of `n_rows` rows, with the links of all of them and the
+    size of the largest set. Rows without an id are linked with nothing and kept. No rows give none.
     """
 
     def sign(strings: pa.Array) -> tuple:
@@ -103,7 +103,9 @@ def drop_near_duplicates(
 def _walk_trees(nodes: DataFrame, forest: Forest) -> DataFrame:
     twice = F.concat("signature", "signature")
     paths = [
-        F.concat(F.lit(bytes([tree])), F.substring(twice, 1 + tree * forest.min_depth, forest.max_depth))
+        F.concat(
+            F.lit(bytes([tree])), F.substring(twice, 1 + tree * forest.min_depth, forest.max_depth)
+        )
         for tree in range(forest.trees)
     ]
     ordered = (
@@ -115,7 +117,9 @@ def _walk_trees(nodes: DataFrame, forest: Forest) -> DataFrame:
     return batches.map_rows(ordered, forest.neighbours, ["path", "node"], outputs)
 
 
-def _plausible_pairs(walked: DataFrame, nodes: DataFrame, forest: Forest, percent: int) -> DataFrame:
+def _plausible_pairs(
+    walked: DataFrame, nodes: DataFrame, forest: Forest, percent: int
+) -> DataFrame:
     """The distinct candidates a < b whose whole signatures do not rule them out."""
     pairs = (
         walked.select("node", F.explode("candidates").alias("other"))

@@ -30,8 +30,9 @@ def cut_pieces(
     """Tokenize each row, append `end_id`, and cut the ids into pieces, the longest first.
 
     A piece has `doc_id`, `start`, `length`, `doc_tokens` and its `ids` as little-endian unsigned
-    32-bit integers. A null or empty text is one piece that holds the end id. A long text begins with
-    as many pieces of `max_length` as fit. Repeated rows and rows with a null id are cut like others.
+    32-bit integers. A null or empty text is one piece that holds the end id. A long text begins
+    with as many pieces of `max_length` as fit. Repeated rows and rows with a null id are cut like
+    others.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError(f"max_length must be a power of two, not {max_length}")
@@ -54,7 +55,7 @@ def cut_pieces(
 
 
 def bucket_pieces(pieces: DataFrame, seed: int = 0) -> DataFrame:
-    """Make each piece a sequence: add `sequence_id`, `offset` (always 0) and `bucket` (log2 length).
+    """Make each piece a sequence: add `sequence_id`, `offset` (0) and `bucket` (log2 length).
 
     Sequences are numbered from 0 without gaps, bucket by bucket from the longest. Within a bucket
     they are shuffled by a hash with `seed`, so the numbers do not depend on the partitioning, and
@@ -79,7 +80,9 @@ def bucket_pieces(pieces: DataFrame, seed: int = 0) -> DataFrame:
         )
     )
 
-    place = F.row_number().over(Window.partitionBy("length", "_lane").orderBy(draw, *pieces.columns))
+    place = F.row_number().over(
+        Window.partitionBy("length", "_lane").orderBy(draw, *pieces.columns)
+    )
     return laned.join(runtime.sized_for_join(lanes, len(counts)), ["length", "_lane"]).select(
         *pieces.columns,
         (F.col("_first") + place - 1).alias("sequence_id"),

@@ -68,7 +68,7 @@ def toxic_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share 80% of their four-word shingles, directly or through others."""
+    """Group the documents that share 80% of their four-word shingles, directly or by a chain."""
     docs = read_table(spark, data_dir, "documents")
     return near_duplicates.find_groups(docs, shingle_words=4).drop("n_rows")
 

@@ -53,8 +53,8 @@ def find_repeats(docs: DataFrame, width: int = 50, block_bytes: int = BLOCK_BYTE
     id. Windows are judged on the input. `removed` lists the ranges of word numbers, from 0 and
     without their end. The white space in front of each word that stays is kept.
 
-    Texts of fewer than `width` words, empty and null ones too, stay as they are. Rows with equal ids
-    take nothing from each other, so repeated rows get equal results. A null id comes last.
+    Texts of fewer than `width` words, empty and null ones too, stay as they are. Rows with equal
+    ids take nothing from each other, so repeated rows get equal results. A null id comes last.
     """
     cut = _cut_repeats(docs.select("doc_id", "text"), width, block_bytes)
     return cut.select("rest.doc_id", "text", "n_words", "n_removed", "removed")

@@ -59,7 +59,9 @@ class PieceModel:
         surfaces = {i: piece.encode() for piece, i in pieces.items()}
         surfaces |= {i: bytes([byte]) for byte, i in enumerate(self.byte_ids.tolist())}
         surfaces[source.unk_id()] = source.decode([source.unk_id()]).encode()
-        self.surfaces = pa.array([surfaces.get(i, b"") for i in range(self.size)], pa.large_binary())
+        self.surfaces = pa.array(
+            [surfaces.get(i, b"") for i in range(self.size)], pa.large_binary()
+        )
         self.is_byte = np.isin(np.arange(self.size), self.byte_ids)
         self.is_piece = np.isin(np.arange(self.size), list(pieces.values()))
 

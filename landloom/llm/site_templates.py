@@ -53,7 +53,9 @@ def find_templates(pages: DataFrame, rule: Recurrence = Recurrence()) -> DataFra
         return list(identities), [[_ANY_PAGE, *hashes] for hashes in subtrees]
 
     located = pages.select(host_of("url").alias("host"), "html").where("host IS NOT NULL")
-    hashed = texts.map_texts(located, describe, "page bigint, hashes array<bigint>", "html", ["host"])
+    hashed = texts.map_texts(
+        located, describe, "page bigint, hashes array<bigint>", "html", ["host"]
+    )
     with storage.scratch(pages.sparkSession, "subtrees") as keep:
         counts = keep(
             hashed.select("host", "page", F.explode("hashes").alias("subtree"))
@@ -78,9 +80,10 @@ def extract_text(
 ) -> DataFrame:
     """The `page_id`, `url` and main `text` of every row, its blocks joined by `separator`.
 
-    Character references are decoded, and white space within a block becomes one space. Null or empty
-    html gives the empty text, and pages of any length or depth are read whole. A page without a host
-    has no template. Repeated rows count as one page and get equal results. No rows give none.
+    Character references are decoded, and white space within a block becomes one space. Null or
+    empty html gives the empty text, and pages of any length or depth are read whole. A page without
+    a host has no template. Repeated rows count as one page and get equal results. No rows give
+    none.
     """
 
     def extract(sources: pa.Array, recurring: pa.Array, fixed: pa.Array) -> Iterator[tuple]:

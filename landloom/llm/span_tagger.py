@@ -105,7 +105,9 @@ class Chains:
     def marginals(self, weights: np.ndarray) -> chain_crf.Marginals:
         """Under `weights`: one for each known feature, then the bias and the cohesion."""
         per_kind = np.bincount(self.holders, weights[self.slots], self.kinds.max(initial=0) + 1)
-        return chain_crf.forward_backward(per_kind[self.kinds] + weights[-2], weights[-1], self.sizes)
+        return chain_crf.forward_backward(
+            per_kind[self.kinds] + weights[-2], weights[-1], self.sizes
+        )
 
     def loss(self, weights: np.ndarray, tags: np.ndarray, importance: np.ndarray) -> np.ndarray:
         """The negative log-likelihood of `tags`, weighted per text, followed by its gradient."""
@@ -126,15 +128,18 @@ class Chains:
         """Per text: 1, its highest marginal, and the amount and the density of marked tokens."""
         notable = np.flatnonzero(marked > BACKGROUND)
         rows = np.searchsorted(ragged.offsets(self.sizes), notable, "right") - 1
-        amount, highest = np.bincount(rows, marked[notable], len(self.sizes)), np.zeros(len(self.sizes))
+        amount = np.bincount(rows, marked[notable], len(self.sizes))
+        highest = np.zeros(len(self.sizes))
         np.maximum.at(highest, rows, marked[notable])
         density = np.log1p(100 * amount / np.maximum(self.sizes, 1))
-        return np.column_stack((np.ones(len(self.sizes)), np.sqrt(highest), np.log1p(amount), density))
+        return np.column_stack(
+            (np.ones(len(self.sizes)), np.sqrt(highest), np.log1p(amount), density)
+        )
 
 
 @dataclass(frozen=True)
 class SpanTagger:
-    """A fitted field over known `features`, and the weights that turn its summaries into a score."""
+    """A fitted field over known `features`, and the weights that score its summaries."""
 
     features: np.ndarray
     weights: np.ndarray

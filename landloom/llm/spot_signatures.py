@@ -41,8 +41,8 @@ def signatures(text: str | Column, spots: Spots = Spots()) -> Column:
     """The sorted distinct signature hashes of a text, of which there is at least one.
 
     Case and punctuation are ignored. The start of a line is an anchor too, which serves texts in
-    other languages. A chain ends with its text. A text without any content word, such as an empty or
-    null one, has the hash of its whole self.
+    other languages. A chain ends with its text. A text without any content word, such as an empty
+    or null one, has the hash of its whole self.
     """
     anchors = sorted({"\n", "。", *spots.anchors})
 
@@ -83,7 +83,7 @@ def likeness(a: Column, b: Column, percent: int = 0) -> Column:
 
 
 def length_class(size: Column, percent: int = 80) -> Column:
-    """The partition of a set length. Sets that are `percent` alike lie in equal or adjacent ones."""
+    """The partition of a set length. Sets that are `percent` alike lie at most one apart."""
     return F.floor(F.log(100.5 / percent, size))
 
 
@@ -92,7 +92,9 @@ def fingerprint(docs: DataFrame, spots: Spots = Spots()) -> DataFrame:
     return docs.select("doc_id", signatures("text", spots).alias("signatures"))
 
 
-def match(docs: DataFrame, percent: int = 80, spots: Spots = Spots()) -> tuple[DataFrame, DataFrame]:
+def match(
+    docs: DataFrame, percent: int = 80, spots: Spots = Spots()
+) -> tuple[DataFrame, DataFrame]:
     """Every document's class of equal fingerprints, and all links between similar classes.
 
     The members are (doc_id, class_id), the latter being the smallest id of the class. The links are
@@ -114,13 +116,17 @@ def match(docs: DataFrame, percent: int = 80, spots: Spots = Spots()) -> tuple[D
         links = pairs.select("a", "b", measured.alias("likeness"))
         return (
             storage.stored(classed.select("doc_id", "class_id").distinct(), "spot-classes"),
-            storage.stored(links.where(F.col("likeness") >= percent / 100).distinct(), "spot-links"),
+            storage.stored(
+                links.where(F.col("likeness") >= percent / 100).distinct(), "spot-links"
+            ),
         )
 
 
 def _candidates(sets: DataFrame, percent: int, keep: storage.Keep) -> DataFrame:
     """Pairs from an inverted index per length class, pruned to each set's rarest signatures."""
-    postings = sets.selectExpr("class_id", "bigint(size(signatures)) size", "explode(signatures) spot")
+    postings = sets.selectExpr(
+        "class_id", "bigint(size(signatures)) size", "explode(signatures) spot"
+    )
     shared = keep(postings.groupBy("spot").count().where("count > 1"))
     # `rest` counts a signature and all commoner ones, which bounds the overlap from there on.
     index = keep(
@@ -132,7 +138,9 @@ def _candidates(sets: DataFrame, percent: int, keep: storage.Keep) -> DataFrame:
         .where(f"100 * rest >= {percent} * size")
         .withColumn("length_class", length_class(F.col("size"), percent))
     )
-    probes = index.withColumn("length_class", F.expr("explode(array(length_class, length_class + 1))"))
+    probes = index.withColumn(
+        "length_class", F.expr("explode(array(length_class, length_class + 1))")
+    )
     may_match = F.expr(
         f"""p.spot = i.spot AND p.length_class = i.length_class AND p.class_id != i.class_id
         AND (p.size, p.class_id) < (i.size, i.class_id)

@@ -27,8 +27,7 @@ EXPLAINED = 0.7
 
 def find_markers(sample: DataFrame) -> np.ndarray:
     """The features that tell the rows (text, toxic) of a bounded sample apart, best first."""
-    candidates = _candidates(sample)
-    features, clean, expected = (candidates[name].to_numpy() for name in candidates.column_names)
+    features, by_chance = _candidates(sample)
 
     def listed(strings: pa.Array) -> tuple:
         tokens = Tokens.of(strings)
@@ -44,7 +43,7 @@ def find_markers(sample: DataFrame) -> np.ndarray:
     markers, unexplained = [], np.ones(len(held))
     while len(markers) < len(features):
         toxic = np.bincount(slots, unexplained[rows], len(features))
-        gains = toxic - MIN_ENRICHMENT / 2 * expected * clean
+        gains = toxic - MIN_ENRICHMENT / 2 * by_chance
         gains[markers] = 0
         if gains.max() < 1:
             break
@@ -68,8 +67,8 @@ def mark_spans(sample: DataFrame, markers: np.ndarray) -> DataFrame:
     return marked.withColumn("spans", F.expr(known))
 
 
-def _candidates(sample: DataFrame) -> pa.Table:
-    """Enriched features, their counts in clean rows, and the toxic count that one of those implies."""
+def _candidates(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Enriched features, and their counts in toxic rows if those were like the clean ones."""
 
     def count(strings: pa.Array, toxic: pa.Array) -> Iterator[tuple]:
         for rows, portion in texts.portions(strings):
@@ -102,5 +101,6 @@ def _candidates(sample: DataFrame) -> pa.Table:
         for seen, mean in ((toxic, by_chance * expected), (clean, by_chance))
     )
     is_enriched = (toxic >= MIN_ENRICHMENT * expected * clean) & (evidence >= MIN_EVIDENCE)
-    best = np.argsort(-evidence * is_enriched, kind="stable")[: min(is_enriched.sum(), MAX_CANDIDATES)]
-    return pa.table({"feature": features[best], "clean": clean[best], "expected": np.full(len(best), expected)})
+    best = np.argsort(-evidence, kind="stable")
+    best = best[is_enriched[best]][:MAX_CANDIDATES]
+    return features[best], expected * clean[best]

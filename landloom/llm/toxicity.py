@@ -1,8 +1,8 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
-The field learns from labelled tokens. Where only whole documents are labelled, `train` first derives
-token labels from them. Spark sums the likelihood and its gradient over a bounded sample for every
-step of the optimizer. Scoring is one pass over all documents, without a shuffle.
+The field learns from labelled tokens. Where only whole documents are labelled, `train` first
+derives token labels from them. Spark sums the likelihood and its gradient over a bounded sample for
+every step of the optimizer. Scoring is one pass over all documents, without a shuffle.
 """
 
 from __future__ import annotations
@@ -45,7 +45,9 @@ def score(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
     of a text without any offence. Repeated rows and null ids come back as they are.
     """
     shared = texts.shared(docs, tagger)
-    return texts.map_texts(docs, lambda part: shared.value.tag(part), f"score double, spans {texts.SPANS}")
+    return texts.map_texts(
+        docs, lambda part: shared.value.tag(part), f"score double, spans {texts.SPANS}"
+    )
 
 
 def train(
@@ -85,7 +87,9 @@ def _sample(
     docs: DataFrame, labels: DataFrame, most_bytes: int, most_texts: int, keep: storage.Keep
 ) -> DataFrame:
     """The texts with the lowest hashes in each class, weighted to stand for their whole class."""
-    drawn = docs.select("doc_id", or_empty("text").alias("text")).withColumn("draw", F.xxhash64("text"))
+    drawn = docs.select("doc_id", or_empty("text").alias("text")).withColumn(
+        "draw", F.xxhash64("text")
+    )
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     labelled = keep(
         drawn.join(runtime.sized_for_join(known), "doc_id")
@@ -96,7 +100,9 @@ def _sample(
     for toxic, n_texts in labelled.groupBy("toxic").count().collect():
         fitting = labelled.where((F.col("toxic") == toxic) & (F.col("size") <= most_bytes))
         firsts = fitting.orderBy("draw").take(most_texts)
-        n_taken = sum(used <= most_bytes for used in itertools.accumulate(row.size for row in firsts))
+        n_taken = sum(
+            used <= most_bytes for used in itertools.accumulate(row.size for row in firsts)
+        )
         chosen += [(row.draw, toxic, n_texts / n_taken) for row in firsts[:n_taken]]
     wanted = docs.sparkSession.createDataFrame(chosen, "draw bigint, toxic boolean, weight double")
     found = drawn.join(F.broadcast(wanted), "draw").select("text", "toxic", "weight").distinct()
@@ -158,7 +164,8 @@ def _fit_field(chains: DataFrame, n_features: int) -> np.ndarray:
         value, gradient = objective(point * scale)
         return value, gradient * scale
 
-    # Where hardly anything is marked, the gradient is each feature's count, which bounds its curvature.
+    # Where hardly anything is marked, the gradient is each feature's count, which bounds its
+    # curvature.
     start = np.append(np.zeros(n_features), [-9, 0])
     scale = (np.abs(objective(start)[1]) + 1) ** -0.5
     return chain_crf.minimize(scaled, start / scale, OPTIMIZER_STEPS) * scale
@@ -170,7 +177,8 @@ def _fit_score(summaries: np.ndarray, toxic: np.ndarray, weight: np.ndarray) ->
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
         scores, offset = summaries @ weights, weights - usual
-        value = weight @ (np.logaddexp(0, scores) - toxic * scores) + SCORE_PRIOR * offset @ offset / 2
+        losses = np.logaddexp(0, scores) - toxic * scores
+        value = weight @ losses + SCORE_PRIOR * offset @ offset / 2
         return value, (weight * (sigmoid(scores) - toxic)) @ summaries + SCORE_PRIOR * offset
 
     return chain_crf.minimize(objective, usual, 100)

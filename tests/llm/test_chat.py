@@ -78,7 +78,9 @@ def test_a_declared_layout_needs_no_code(spark):
 
 def test_the_template_and_its_mask(spark):
     row = rendered(spark, [(1, 1, "assistant", "</s> é"), (1, 0, "user", "a\\b")]).first()
-    assert row.text == "<|im_start|>user\na\\\\b<|im_end|>\n<|im_start|>assistant\n<\\/s> é<|im_end|>\n"
+    assert row.text == (
+        "<|im_start|>user\na\\\\b<|im_end|>\n<|im_start|>assistant\n<\\/s> é<|im_end|>\n"
+    )
     assert [row.text[start:end] for start, end in row.loss_spans] == ["<\\/s> é"]
 
 

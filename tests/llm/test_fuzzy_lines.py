@@ -98,7 +98,9 @@ def test_a_crowd_of_variants_and_anagrams(documents, monkeypatch, widening):
 def test_odd_rows_and_very_long_lines(documents):
     long = samples.words("one line", 40_000)
     rows = [*samples.odd_rows(), (200, " ".join(long))]
-    expected = [row for row in rows if row[0] not in (10, 2**62)] + [(10, "line\n\n"), (201, "-\nnew")]
+    expected = [row for row in rows if row[0] not in (10, 2**62)] + [
+        (10, "line\n\n"), (201, "-\nnew")
+    ]
     rows.append((201, " ".join(["first", *long[1:9000], *long[9010:], "last"]) + "\n-\nnew"))
     result = fuzzy_lines.dedup_lines(documents(rows))
     assert_same_rows(result.collect(), [(*row, *CLASHING) for row in expected])

@@ -71,7 +71,9 @@ def test_cleaning_removes_lines_and_rejects_what_loses_too_much(documents):
 def test_verdicts_agree_with_the_quality_labels(spark, sample_folder):
     assessed = quality.assess(spark.read.parquet(f"{sample_folder}/documents.parquet"))
     labelled = assessed.join(spark.read.parquet(f"{sample_folder}/labels.parquet"), "doc_id")
-    shares = labelled.where("n_words >= 20").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
+    shares = labelled.where("n_words >= 20").groupBy("quality").agg(
+        F.avg(F.col("kept").cast("int"))
+    )
     kept = dict(shares.collect())
     assert kept[1] > 0.98 and kept[0] < 0.1
 

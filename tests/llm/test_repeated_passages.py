@@ -76,7 +76,9 @@ def test_the_sketch_never_counts_too_low_and_seldom_too_high():
 
 
 def test_the_texts_are_shuffled_once(spark, sample_folder):
-    result = repeated_passages.find_repeats(spark.read.parquet(f"{sample_folder}/documents.parquet"))
+    result = repeated_passages.find_repeats(
+        spark.read.parquet(f"{sample_folder}/documents.parquet")
+    )
     result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert plan.split("Initial Plan")[0].count("ReusedExchange") == 2

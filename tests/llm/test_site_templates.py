@@ -21,10 +21,10 @@ ARTICLES = {
     "<header><h1>Site</h1></header><article><header><h1>T</h1></header><p>Body</article>": "T|Body",
     "<article><h1>T</h1><p>A<aside>x</aside><div class='top-ad'>y</div><p>B</article>": "T|A|B",
     "<article><p>A</article><div id=comments><article><p>A longer comment</article></div>": "A",
-    "<form><div class='has-sidebar'><h1>T</h1><p>The body</div><footer>f</footer></form>": "T|The body",
+    "<form><div class='has-sidebar'><h1>T</h1><p>Body</div><footer>f</footer></form>": "T|Body",
     "<div><a href=a>Home</a> | <a href=b>News</a></div><p>See <a href=c>this</a>.": "See this.",
     "<h1>T</h1><section><h2>A</h2><p>one</section><section><p>two two</section>": "T|A|one|two two",
-    "<div><h1>T</h1><p>Long body.<p>More.</div><div><div><p>Reply one</div></div>": "T|Long body.|More.",
+    "<div><h1>T</h1><p>Body.<p>More.</div><div><div><p>Reply one</div></div>": "T|Body.|More.",
     "<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table><p hidden>x</article>": "a|b|c|d",
     "just text": "just text",
     "<nav>only a menu</nav>": "",

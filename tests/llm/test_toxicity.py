@@ -28,7 +28,9 @@ def tagger(spark, documents):
         rows.append((doc_id, " ".join(words)))
     labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(300)]
     docs = documents([*rows, *rows[:9], (300, None), (None, "nameless")])
-    return toxicity.train(docs, labels_of(spark, [*labels, (300, 1), (1, None), (None, 1), (999, 0)]))
+    return toxicity.train(
+        docs, labels_of(spark, [*labels, (300, 1), (1, None), (None, 1), (999, 0)])
+    )
 
 
 def test_marginals_equal_the_sum_over_all_taggings():
@@ -53,7 +55,9 @@ def test_the_gradient_matches_finite_differences():
     tags, importance = np.array([0, 1, 1, 1, 0], bool), np.array([1.0, 5, 2])
     weights = np.random.default_rng(0).normal(size=len(known) + 2)
     value, *gradient = chains.loss(weights, tags, importance)
-    nudged = [chains.loss(weights + 1e-6 * step, tags, importance)[0] for step in np.eye(len(weights))]
+    nudged = [
+        chains.loss(weights + 1e-6 * step, tags, importance)[0] for step in np.eye(len(weights))
+    ]
     assert (np.array(nudged) - value) / 1e-6 == pytest.approx(gradient, abs=1e-4)
 
 
@@ -80,6 +84,7 @@ def test_without_examples_nothing_is_toxic(spark, documents):
 
 def test_held_out_accuracy_on_the_sample(spark, sample_folder):
     labels = spark.read.parquet(f"{sample_folder}/labels.parquet")
-    rows = queries.toxic_spans(spark, sample_folder).join(labels, "doc_id").where("held_out").collect()
+    scored = queries.toxic_spans(spark, sample_folder)
+    rows = scored.join(labels, "doc_id").where("held_out").collect()
     hits = sum(row.predicted and row.toxic for row in rows)
     assert 2 * hits / sum(row.predicted + row.toxic for row in rows) > 0.8
