@@ -45,8 +45,8 @@ _STRIP_TARGET_BYTES = 1 << 16
 class Image:
     """Rows of pixels, and where on the ground they lie.
 
-    With `row_at`, row i of the image is `rows[row_at[i]]`. So a file whose empty rows share one strip
-    takes no more memory than it has bytes.
+    With `row_at`, row i of the image is `rows[row_at[i]]`. So a file whose empty rows share one
+    strip takes no more memory than it has bytes.
     """
 
     rows: np.ndarray

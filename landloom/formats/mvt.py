@@ -65,7 +65,7 @@ def encode_tiles(features: pa.Array, resolution: int) -> Iterator[tuple]:
 
 
 def encode_features(features: pa.Array, labels: pa.Array) -> Iterator[tuple]:
-    """Yield (row, n_features, label_sum, bytes) for features of a layer with these sorted labels."""
+    """Yield (row, n_features, label_sum, bytes) for features of a layer with sorted `labels`."""
     sizes, listed = ragged.list_sizes(features), features.flatten()
     tile = ragged.owners(sizes)
     table = pa.table([tile, *listed.flatten()], ["tile", "id", "label", "geometry"])
@@ -79,7 +79,9 @@ def encode_features(features: pa.Array, labels: pa.Array) -> Iterator[tuple]:
     )
     messages = _joined(
         _number_field(_FEATURE_ID, ids.to_numpy()),
-        _bytes_field(_FEATURE_TAGS, _joined(b"\0", _varints(places - ragged.offsets(n_labels)[tile]))),
+        _bytes_field(
+            _FEATURE_TAGS, _joined(b"\0", _varints(places - ragged.offsets(n_labels)[tile]))
+        ),
         _number_field(_FEATURE_TYPE, np.array([_POLYGON]))[0],
         _bytes_field(_FEATURE_GEOMETRY, geometries),
     )
@@ -92,14 +94,17 @@ def frame_layers(labels: pa.Array, sizes: pa.Array, resolution: int) -> Iterator
     values = _number_field(_VALUE_SIGNED, _zigzag(labels.flatten().to_numpy()))
     tails = _joined(
         _bytes_field(_LAYER_KEY, pa.array(["label"]))[0],
-        pc.binary_join(ragged.nest(ragged.list_sizes(labels), _bytes_field(_LAYER_VALUE, values)), b""),
+        pc.binary_join(
+            ragged.nest(ragged.list_sizes(labels), _bytes_field(_LAYER_VALUE, values)), b""
+        ),
         _number_field(_LAYER_EXTENT, np.array([resolution]))[0],
     )
     (opening,) = _joined(
         _number_field(_LAYER_VERSION, np.array([2])), _bytes_field(_LAYER_NAME, pa.array([LAYER]))
     ).to_pylist()
     totals = sizes.to_numpy().astype(np.int64) + pc.binary_length(tails).to_numpy() + len(opening)
-    yield np.arange(len(tails)), _joined(bytes([_TILE_LAYER << 3 | 2]), _varints(totals), opening), tails
+    heads = _joined(bytes([_TILE_LAYER << 3 | 2]), _varints(totals), opening)
+    yield np.arange(len(tails)), heads, tails
 
 
 def decode_features(pages: pa.Array, payloads: pa.Array, labels: pa.Array) -> Iterator[tuple]:

@@ -186,7 +186,9 @@ def encode_records(rings: Rings) -> pa.Array:
     heads = np.zeros(len(first_ring), _POLYGON_HEAD)
     heads["type"], heads["rings"] = POLYGON, n_rings
     heads["points"] = bounds[first_ring + n_rings] - first_point
-    heads["box"] = np.hstack([end.reduceat(points, first_point) for end in (np.minimum, np.maximum)])
+    heads["box"] = np.hstack(
+        [end.reduceat(points, first_point) for end in (np.minimum, np.maximum)]
+    )
     ring_starts = (bounds[:-1] - np.repeat(first_point, n_rings)).astype("<i4")
     return _joined(
         ragged.pack(heads, np.arange(len(heads) + 1)),
@@ -214,7 +216,9 @@ class Writer:
         for stream, content in ((self._shp, content_bytes), (self._shx, 0)):
             stream.write(struct.pack(">i20xi", FILE_CODE, file_bytes(n_records, content) // 2))
             stream.write(struct.pack("<ii4d32x", VERSION, POLYGON, *box))
-        heads = b"".join(_FIELD_HEAD.pack(name.encode(), b"N", _INTEGER_WIDTH, 0) for name in fields)
+        heads = b"".join(
+            _FIELD_HEAD.pack(name.encode(), b"N", _INTEGER_WIDTH, 0) for name in fields
+        )
         sizes = n_records, _TABLE_HEAD.size + len(heads) + 1, 1 + _INTEGER_WIDTH * len(fields)
         self._dbf.write(_TABLE_HEAD.pack(3, 100, 1, 1, *sizes) + heads + b"\r")
 

@@ -35,7 +35,8 @@ class GeographicSystem:
             root, end = _value_at(text, 0)
             system = _members([root], "GEOGCS")
             spheroid = _members(_members(system, "DATUM"), "SPHEROID")
-            numbers = spheroid[1], spheroid[2], *(_members(system, k)[1] for k in ("PRIMEM", "UNIT"))
+            meridian, unit = _members(system, "PRIMEM"), _members(system, "UNIT")
+            numbers = spheroid[1], spheroid[2], meridian[1], unit[1]
         except (ValueError, IndexError, RecursionError):
             raise Unreadable("malformed") from None
         if end < len(text) or list(map(type, (system[0], *numbers))) != [str, *[float] * 4]:

@@ -20,7 +20,6 @@ CELL_BOUNDS = ("cx_min", "cy_min", "cx_max", "cy_max")
 # A patch and a block are the cells of the grids that are this many levels coarser.
 PATCH_LEVEL, BLOCK_LEVEL = 3, 8
 BLOCK_CELLS = 2**BLOCK_LEVEL
-BLOCK_PATCHES = 2 ** (BLOCK_LEVEL - PATCH_LEVEL)
 
 
 def mask_of(columns: Iterable[int] = range(8), rows: Iterable[int] = range(8)) -> str:

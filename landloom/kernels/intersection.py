@@ -36,7 +36,7 @@ class _Crossings:
 
 
 def intersect(shapes: pa.Array, others: pa.Array) -> Iterator[tuple]:
-    """Yield (row, the common area, the first shape's own area, the common rings) for two columns."""
+    """Yield (row, the common area, the first shape's area, the common rings) for two columns."""
     costs = sum(
         np.bincount(rings.owner, rings.sizes, len(shapes)).astype(np.int64)
         for rings in map(Rings.from_arrow, (shapes, others))
@@ -69,7 +69,9 @@ def _intersect(own: Rings, other: Rings) -> tuple:
     rings = _outline(found, walls, in_both[walls], rows[walls])
     moved = rings.owner[rings.ring]
     rings = replace(rings, x=rings.x + x0[moved], y=rings.y + y0[moved])
-    rings = rings.thinned((rings.x != rings.x[rings.following]) | (rings.y != rings.y[rings.following]))
+    rings = rings.thinned(
+        (rings.x != rings.x[rings.following]) | (rings.y != rings.y[rings.following])
+    )
     return (
         *(np.bincount(rows[inside], areas[inside], len(firsts)) for inside in (in_both, in_own)),
         rings.to_arrow(np.bincount(rings.owner, minlength=len(firsts))),

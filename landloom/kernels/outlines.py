@@ -21,10 +21,11 @@ _CORNERS = np.array([(0, 0), (1, 0), (1, 1), (0, 1)])
 def trace_block(block_x: int, block_y: int, *runs: pa.Array, grid: Grid) -> Iterator[tuple]:
     """Yield (region, class_code, entry, exit, is_shell, points) for each stretch of outline.
 
-    `runs` are region, class_code, cy, cx_first and cx_last, in the block and its rim. A stretch goes
-    clockwise along its region, from the cell side `entry` to just before the side `exit`, where
-    another begins unless both are equal. `is_shell` marks one stretch of every outer ring. Where two
-    cells meet only at a corner, the outline goes around the missing ones, so no ring touches itself.
+    `runs` are region, class_code, cy, cx_first and cx_last, in the block and its rim. A stretch
+    goes clockwise along its region, from the cell side `entry` to just before the side `exit`,
+    where another begins unless both are equal. `is_shell` marks one stretch of every outer ring.
+    Where two cells meet only at a corner, the outline goes around the missing ones, so no ring
+    touches itself.
     """
     region, codes, cy, first, last = (column.to_numpy() for column in runs)
     left, top = block_x * BLOCK_CELLS - 1, block_y * BLOCK_CELLS - 1
@@ -57,7 +58,8 @@ def trace_block(block_x: int, block_y: int, *runs: pa.Array, grid: Grid) -> Iter
     def keys(sides: np.ndarray) -> np.ndarray:
         return 4 * cell_key(*cells_of(sides).T) + sides % 4
 
-    # The points are where the first side starts, and where the next does after a turn or at the end.
+    # The points are where the first side starts, and where the next does after a turn or at the
+    # end.
     is_point = ((turn != 1) | is_last)[walk]
     bounds = ragged.offsets(is_point)[np.append(starts, len(walk))]
     points = np.insert(next_side[walk[is_point]], bounds[:-1], side[walk[starts]])

@@ -22,7 +22,8 @@ def connected_components(links: DataFrame, is_stored: bool = False) -> DataFrame
 
     The graph is contracted until its counted links fit in one task. In each step every node joins
     the neighbour with the least hash (Lacki, Mirrokni and Wlodarczyk, 2018). That about halves the
-    nodes however long the chains are, and a hub costs no more than a partial aggregate.
+    nodes however long the chains are, and a hub costs no more than a partial aggregate. If the
+    table of links `is_stored` already, no copy of it is made.
     """
     links, steps = links if is_stored else runtime.checkpoint(_tidied(links)), []
     while links.count() > LINKS_IN_ONE_TASK:

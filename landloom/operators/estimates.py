@@ -23,10 +23,10 @@ SKETCH_BITS = 14
 def class_cover(features: DataFrame, grid: Grid, sample_cells: int = SAMPLE_CELLS) -> DataFrame:
     """Estimate each class's share and cell_count in the layer's raster from a sample of cells.
 
-    The grid is cut into squares, as many as give `sample_cells` on the area of the distinct features,
-    and a hash picks one cell in each. So the estimate is repeatable and takes one pass, whose shuffle
-    does not grow with the layer. Only if more than half of that area turns out to be overlap is the
-    sample too small, and drawn again for the ground that was found.
+    The grid is cut into squares, as many as give `sample_cells` on the area of the distinct
+    features, and a hash picks one cell in each. So the estimate is repeatable and takes one pass,
+    whose shuffle does not grow with the layer. Only if more than half of that area turns out to be
+    overlap is the sample too small, and drawn again for the ground that was found.
     """
     areas = layer.measures(features.select("feature_id", "rings"), grid)
     (ground,) = areas.selectExpr("bigint(nvl(sum(area), 0))").first()

@@ -97,9 +97,9 @@ def _slab_of(value: str, cuts: Sequence[float]) -> Column:
 def _whole_slabs(corners: DataFrame, size: int) -> DataFrame:
     """For each probe, the weight in the slabs that lie before it on both axes, tier by tier.
 
-    The columns before a probe are, for each digit of their count, those that share the higher digits
-    and have a lower one there. So a task sums only the occupied cells of a few columns, and every
-    corner makes at most one row per tier.
+    The columns before a probe are, for each digit of their count, those that share the higher
+    digits and have a lower one there. So a task sums only the occupied cells of a few columns, and
+    every corner makes at most one row per tier.
     """
     place = [*_TERM, "tier", "stretch"]
 

@@ -42,7 +42,8 @@ def rows_at(table: DataFrame, keys: DataFrame, x: str, y: str) -> DataFrame:
         for left, top, right, bottom in rectangles_around(keys.select(x, y))
     ]
     nearby = table.where(" OR ".join(["false", *tests]))
-    return nearby.join(runtime.sized_for_join(keys), keys.columns, "left_semi").select(table.columns)
+    found = nearby.join(runtime.sized_for_join(keys), keys.columns, "left_semi")
+    return found.select(table.columns)
 
 
 def salted_join(

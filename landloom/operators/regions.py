@@ -85,8 +85,9 @@ def describe(regions: Regions) -> DataFrame:
 def ring_segments(regions: Regions, grid: Grid) -> DataFrame:
     """Each region as a polygon with holes around exactly its cells, in segments of its rings.
 
-    A row has the region's first cell and label, then ring, is_hole, position and points. In the order
-    of `position`, each segment of a ring starts where the one before ends. Shells run clockwise.
+    A row has the region's first cell and label, then ring, is_hole, position and points. In the
+    order of `position`, each segment of a ring starts where the one before ends. Shells run
+    clockwise.
 
     A block traces its own cells while it sees a rim of its neighbours', so block borders leave no
     edge, and no row or task grows with the region.
@@ -152,10 +153,12 @@ def sieve(raster: DataFrame, min_cells: int = 8) -> tuple[DataFrame, DataFrame]:
 def _along_rings(segments: DataFrame) -> DataFrame:
     """For each `entry`: the lowest one of its `ring`, the `steps` to it, and if the ring is_shell.
 
-    Every segment knows a stretch of its ring, and doubles that by asking the segment just beyond. It
-    is done when both stretches have the same lowest entry, since then they have gone all around.
+    Every segment knows a stretch of its ring, and doubles that by asking the segment just beyond.
+    It is done when both stretches have the same lowest entry, since then they have gone all around.
     """
-    state = segments.selectExpr("entry", "exit AS beyond", "entry AS ring", "0L AS steps", "is_shell")
+    state = segments.selectExpr(
+        "entry", "exit AS beyond", "entry AS ring", "0L AS steps", "is_shell"
+    )
     done, span = [], 1
     while not done or not state.isEmpty():
         further = state.select(F.col("entry").alias("beyond"), F.struct("*").alias("far"))

@@ -122,11 +122,13 @@ def _blocked(shortcuts: DataFrame, points: DataFrame, side: float, crowd: int) -
         crowded, near = runtime.sized_for_join(crowded, n_crowded), runtime.checkpoint(near)
         found.append(_obstructed(near, points.join(crowded, bucket, "left_anti")))
         points, side = runtime.checkpoint(points.join(crowded, bucket, "left_semi")), side / SPLIT
-        near = _in_finer_buckets(near.join(crowded.toDF(*near_bucket), near_bucket, "left_semi"), side)
+        near = _in_finer_buckets(
+            near.join(crowded.toDF(*near_bucket), near_bucket, "left_semi"), side
+        )
 
 
 def _obstructed(near: DataFrame, points: DataFrame) -> DataFrame:
-    """The test within buckets. The semi join stops at the first obstructing vertex that it finds."""
+    """The test within buckets. The semi join stops at the first obstructing vertex."""
     slack = double(ON_BORDER)
     is_inside = f"""
             (y - y1) * ux - (x - x1) * uy BETWEEN across_min - {slack} AND across_max + {slack}
@@ -180,7 +182,7 @@ def _in_buckets(shortcuts: DataFrame, side: float) -> DataFrame:
 
 
 def _in_finer_buckets(near: DataFrame, side: float) -> DataFrame:
-    """Replace each row's bucket by those of its parts, of this `side`, that the rectangle may touch."""
+    """Replace each row's bucket by the parts of this `side` that the rectangle may touch."""
     size, margin = double(side), double(0.75 * side + 2 * ON_BORDER)
     dx, dy = f"((near_x + 0.5D) * {size} - x1)", f"((near_y + 0.5D) * {size} - y1)"
     for name in ("near_x", "near_y"):

@@ -1,7 +1,7 @@
 """Cutting features along the borders of districts.
 
-Districts are first clipped to the squares of a grid. A feature then meets only the bits of border in
-its own squares, however large the district is, and finding them moves none of its own geometry.
+Districts are first clipped to the squares of a grid. A feature then meets only the bits of border
+in its own squares, however large the district is, and finding them moves none of its own geometry.
 """
 
 from __future__ import annotations
@@ -26,9 +26,9 @@ LEAST_AREA = 1e-7
 def split_by_district(features: DataFrame, districts: DataFrame, grid: Grid) -> DataFrame:
     """The part of each feature in each district (district_id, rings) with which it shares ground.
 
-    Returns district_id, feature_id, label, the piece_area and the feature's shape_area in cells, and
-    the piece's `rings`. Ground that a geometry encloses twice counts once. `features` has one row
-    per feature_id, and should be stored as it is read three times.
+    Returns district_id, feature_id, label, the piece_area and the feature's shape_area in cells,
+    and the piece's `rings`. Ground that a geometry encloses twice counts once. `features` has one
+    row per feature_id, and should be stored as it is read three times.
     """
     zones = districts.selectExpr("district_id AS feature_id", "0L AS label", "rings")
     lattice = _lattice(features, zones)
@@ -57,7 +57,9 @@ def _lattice(features: DataFrame, zones: DataFrame) -> Grid:
     """Squares in proportion to the input. A binary side makes their borders exact."""
     extent = "(array_max(r.xs) - array_min(r.xs)) * (array_max(r.ys) - array_min(r.ys))"
     ground = F.expr(f"aggregate(rings, 0D, (total, r) -> total + {extent}) AS ground")
-    items = features.select(ground, F.lit(1).alias("n")).union(zones.select(ground, geometry.vertex_count()))
+    items = features.select(ground, F.lit(1).alias("n")).union(
+        zones.select(ground, geometry.vertex_count())
+    )
     (per_item,) = items.selectExpr("sum(ground) / sum(n)").first()
     power = round(math.log2(ITEMS_PER_SQUARE * (per_item or 1)) / 2)
     return Grid(cell_size=2.0 ** max(power, -16), west=0.0, north=0.0)

@@ -1,8 +1,8 @@
 """Gathering *cuts*, the encoded geometries of features in tiles, into vector tiles and back.
 
-A tile is one layer with its features in id order. A coarse tile over a vast layer can outgrow a task,
-so past about `PAGE_BYTES` it is stored as *pages*: consecutive byte ranges, each made by another
-task. Joined in order they are exactly the bytes that one task would have made.
+A tile is one layer with its features in id order. A coarse tile over a vast layer can outgrow a
+task, so past about `PAGE_BYTES` it is stored as *pages*: consecutive byte ranges, each made by
+another task. Joined in order they are exactly the bytes that one task would have made.
 """
 
 from __future__ import annotations

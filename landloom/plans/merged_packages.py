@@ -55,7 +55,9 @@ def merge_packages(
     outgrown = rows.where("is_leaf").join(
         runtime.sized_for_join(index.where("NOT is_leaf")), list(TILE), "left_semi"
     )
-    handed_down = joins.lookup_join(own, outgrown.select("path", *TILE), ["path", *TILE], "left_semi")
+    handed_down = joins.lookup_join(
+        own, outgrown.select("path", *TILE), ["path", *TILE], "left_semi"
+    )
     inherited = runtime.checkpoint(_cut_again(handed_down, index, scheme))
     cuts = own.withColumn("is_inherited", F.lit(False)).unionByName(
         inherited.withColumn("is_inherited", F.lit(True))
@@ -113,7 +115,7 @@ def _open_packages(
 
 
 def _merged_index(indexes: DataFrame, scheme: TileScheme) -> DataFrame:
-    """The roots and all children of split tiles, with the weights of the packages that have them."""
+    """The roots and all children of split tiles, with the packages' summed weights."""
     root = indexes.sparkSession.sql("SELECT 0 AS z, 0L AS tx, 0L AS ty")
     further = tile_index.children(indexes.where("NOT is_leaf").select(*TILE))
     return (

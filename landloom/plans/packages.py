@@ -165,7 +165,8 @@ def package_per_source(
         indexed = IndexedLayer.build(features, scheme, per=["source_id"], ranges=ranges)
         _write_source_packages(indexed, missing, folder)
 
-    described = folders.fetch(wanted.drop("is_present", "fingerprint"), folder, {"content": "path"}).selectExpr(
+    listed = wanted.drop("is_present", "fingerprint")
+    described = folders.fetch(listed, folder, {"content": "path"}).selectExpr(
         "* EXCEPT (content)",
         "bigint(length(content)) AS size_bytes",
         f"inline(array(from_json(string(content), '{_TOTALS}')))",

@@ -30,7 +30,8 @@ def declare_srid(
     """Copy the readable shards to `output_folder`, each with a `.prj` file that declares `srid`.
 
     No coordinate moves. The copies are the result's `FILE_SET`. Its table `files` tells for each
-    shard whether it had a declaration before, its bounds, and how many records cannot be in degrees.
+    shard whether it had a declaration before, its bounds, and how many records cannot be in
+    degrees.
     """
     text = well_known_text or shapefiles.WELL_KNOWN_TEXT.get(srid)
     if not text:
@@ -110,8 +111,8 @@ def convert_shards(
 ) -> Store:
     """Write each shard as a GeoTIFF of the same stem, on the grid's cell size and in its SRID.
 
-    The images are the result's `FILE_SET`, which is named after their content. Each appears whole or
-    not at all, and one that is already right is left alone, so a restart completes the set. The
+    The images are the result's `FILE_SET`, which is named after their content. Each appears whole
+    or not at all, and one that is already right is left alone, so a restart completes the set. The
     tables are `shards`, with the outcome for each; `files`; and `skipped`, the invalid records.
     """
     screened = screen(shapefiles.find_shards(spark, shard_folder), field)
@@ -157,9 +158,9 @@ def merge_with_all_fields(
 ) -> Store:
     """Like `merge_shards`, but keep every attribute of every shard, and require none.
 
-    `records` has path, record_no, geom and a column per field: a double if all shards with that field
-    declare a number, else text. `fields` names each field's column, which differs only where Spark
-    could not tell two names apart. `refused` has the shards that were left out.
+    `records` has path, record_no, geom and a column per field: a double if all shards with that
+    field declare a number, else text. `fields` names each field's column, which differs only where
+    Spark could not tell two names apart. `refused` has the shards that were left out.
     """
     name, folder = _target_of(shard_folder, target, output_folder)
     found = shapefiles.find_shards(spark, shard_folder, name, contents=("shp", "dbf", "cpg"))
@@ -172,7 +173,8 @@ def merge_with_all_fields(
         column, value = field or "_", F.col("attributes")[field]
         while column.lower() in map(str.lower, columns):
             column += "_"
-        columns[column] = F.when(value.rlike(_DECIMAL), value.cast("double")) if is_number else value
+        number = F.when(value.rlike(_DECIMAL), value.cast("double"))
+        columns[column] = number if is_number else value
         fields.append((field, "number" if is_number else "text", column))
     return store.save(
         folder,

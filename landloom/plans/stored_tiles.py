@@ -12,7 +12,7 @@ from landloom import runtime
 from landloom.functions import aggregates
 from landloom.functions.geometry import BOX
 from landloom.model import Grid, TileScheme
-from landloom.operators import joins, layer, tile_cutting, tile_index, tile_pages
+from landloom.operators import layer, tile_cutting, tile_index, tile_pages
 from landloom.operators.tile_cutting import IndexedLayer
 from landloom.operators.tile_index import TILE
 from landloom.plans import stored_layer
@@ -75,7 +75,9 @@ def refresh(changes: DataFrame, folder: str) -> DataFrame:
 
         present = actions.where("action != 'remove'").withColumnRenamed("new_weight", "weight")
         features = layer.sound_features(local).select("feature_id", "label", "is_edited", "rings")
-        rewritten = runtime.sized_for_join(actions.where("action = 'rewrite'").select(*TILE, "action"))
+        rewritten = runtime.sized_for_join(
+            actions.where("action = 'rewrite'").select(*TILE, "action")
+        )
         fresh = (
             tile_cutting.encoded_cuts(IndexedLayer(features, ranges, present, scheme))
             .join(rewritten, _TILE, "left")
@@ -83,7 +85,9 @@ def refresh(changes: DataFrame, folder: str) -> DataFrame:
         )
         outdated = edition.read("tiles").join(rewritten, _TILE, "left_semi")
         kept = tile_pages.stored_cuts(outdated).join(ids, "feature_id", "left_anti")
-        tiles = tile_pages.assemble(runtime.checkpoint(kept.union(fresh.select(kept.columns))), scheme)
+        tiles = tile_pages.assemble(
+            runtime.checkpoint(kept.union(fresh.select(kept.columns))), scheme
+        )
         stale = actions.select(*TILE)
         edition.write(
             tiles=_by_level(tiles, stale), index=_by_level(present.select(old_index.columns), stale)
@@ -93,7 +97,9 @@ def refresh(changes: DataFrame, folder: str) -> DataFrame:
 
 def _write_all(edition: Edition, features: DataFrame, scheme: TileScheme) -> None:
     indexed = IndexedLayer.build(features, scheme)
-    edition.write(tiles=_by_level(tile_cutting.encode_tiles(indexed)), index=_by_level(indexed.index))
+    edition.write(
+        tiles=_by_level(tile_cutting.encode_tiles(indexed)), index=_by_level(indexed.index)
+    )
     edition.notes["scheme"] = vars(scheme)
 
 
@@ -142,7 +148,9 @@ def _in_split_leaves(stored: Store, moved: DataFrame, scheme: TileScheme) -> Dat
     reaching = tile_index.reached_tiles(
         _ranges(nearby, scheme), stored.read("index"), scheme, among=leaves
     )
-    return nearby.join(runtime.lookup_side(reaching.select("feature_id")), "feature_id", "left_semi")
+    return nearby.join(
+        runtime.lookup_side(reaching.select("feature_id")), "feature_id", "left_semi"
+    )
 
 
 def _actions(moved: DataFrame, index: DataFrame, local: DataFrame, scheme: TileScheme) -> DataFrame:
@@ -161,7 +169,9 @@ def _actions(moved: DataFrame, index: DataFrame, local: DataFrame, scheme: TileS
         moved.join(orphans, _TILE, "left_anti")
         .unionByName(added.drop("is_leaf"), allowMissingColumns=True)
         .unionByName(dropped, allowMissingColumns=True)
-        .withColumns({"is_leaf": tile_index.is_leaf(scheme), "new_weight": F.expr("nullif(weight, 0)")})
+        .withColumns(
+            {"is_leaf": tile_index.is_leaf(scheme), "new_weight": F.expr("nullif(weight, 0)")}
+        )
         .where("coalesce(old_weight, new_weight) IS NOT NULL")
         .withColumn("action", F.expr(action))
         .drop("weight")

@@ -22,8 +22,8 @@ from landloom.sources.store import Store
 # The path of a folder, or a table with one row per file and its `path` relative to that folder.
 Folder = str | DataFrame
 
-# A job that writes shapefiles or images publishes them together, as the store's folder of this name.
-# So a plain listing of that folder never shows the files of a run on other input.
+# A job that writes shapefiles or images publishes them together, as the store's folder of this
+# name. So a plain listing of that folder never shows the files of a run on other input.
 FILE_SET = "set"
 
 _ENTRIES_AT_ONCE = 10_000

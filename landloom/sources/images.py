@@ -35,8 +35,8 @@ IS_ON_GLOBE = """west < 180 AND west + n_cols * pixel_size > -180
 _CELLS_AT_ONCE = 1 << 22
 _DESCRIPTION = """problem string, pixel_size double, n_cols int, n_rows int, srid int,
     west double, north double"""
-# A window starts at pixel (left, top). It has n_rows by n_cols values of a NumPy type, and a bit for
-# each that tells whether it is data.
+# A window starts at pixel (left, top). It has n_rows by n_cols values of a NumPy type, and a bit
+# for each that tells whether it is data.
 _WINDOW = ["left", "top", "n_cols", "dtype", "values", "has_data"]
 _PATCHES = "px bigint, py bigint, class_code bigint, mask bigint"
 _PAINTED = ["px", "py", "mask", "class_code"]
@@ -64,8 +64,8 @@ def describe(images: DataFrame) -> DataFrame:
 def scan(images: DataFrame, grid: Grid | None = None) -> tuple[DataFrame, DataFrame]:
     """Decode every image once. Return the result of `describe`, and the *windows* with data.
 
-    A window is a rectangle of an image's own pixels. If it is meant for a `grid`, it has the fewer of
-    them the more cells each one covers.
+    A window is a rectangle of an image's own pixels. If it is meant for a `grid`, it has the fewer
+    of them the more cells each one covers.
     """
     outputs = f"{_DESCRIPTION}, left int, top int, dtype string, `values` binary, has_data binary"
     kernel = partial(_scan, cell_size=grid.cell_size if grid else math.inf)
@@ -105,7 +105,9 @@ def grid_patches(windows: DataFrame, grid: Grid, *keep: str) -> DataFrame:
         )
         last = f"floor({last} + 0.001D)"
         windows = windows.withColumn(f"{axis}_min", each(f"ceil({first} - 0.001D)", last, side))
-        windows = windows.withColumn(f"{axis}_max", F.expr(f"least({axis}_min + {side - 1}, {last})"))
+        windows = windows.withColumn(
+            f"{axis}_max", F.expr(f"least({axis}_min + {side - 1}, {last})")
+        )
     inputs = [*CELL_BOUNDS, "west", "north", "pixel_size", *_WINDOW]
     dealt = runtime.spread(windows, *keep, "cx_min", "cy_min")
     return batches.map_rows(dealt, partial(_grid_patches, grid=grid), inputs, _PATCHES, keep)
@@ -133,9 +135,9 @@ def write_blocks(raster: DataFrame, folder: str, name: str, grid: Grid) -> DataF
 def write_images(rasters: DataFrame, folder: str, grid: Grid) -> DataFrame:
     """Write the stored patches of each `stem` as `<stem>.tif`, cropped to the cells with data.
 
-    Rows are streamed into the file, and those without data take no room, so a far stray costs little.
-    Only a raster beyond the format's limit is cut into square sheets. The first keeps the name, and
-    the others, `<stem>.tif.<number>.tif`, sort right after it.
+    Rows are streamed into the file, and those without data take no room, so a far stray costs
+    little. Only a raster beyond the format's limit is cut into square sheets. The first keeps the
+    name, and the others, `<stem>.tif.<number>.tif`, sort right after it.
 
     Returns one row per file: stem, path, n_cells, code_sum and the bounds of its cells.
     """
@@ -239,7 +241,7 @@ def _windows(image: geotiff.Image, side: int) -> Iterator[tuple]:
 
 
 def _unpacked(*columns: pa.Array) -> Iterator[tuple]:
-    """For each row that ends in a window: its number, other values, corner, pixels and data mask."""
+    """For each row that ends in a window: its number, other values, corner, pixels and mask."""
     for row, fields in enumerate(zip(*columns)):
         *others, left, top, width, dtype, content, bits = (field.as_py() for field in fields)
         values = np.frombuffer(content, dtype).reshape(-1, width)
@@ -265,7 +267,8 @@ def _grid_patches(*columns: pa.Array, grid: Grid) -> Iterator[tuple]:
     for row, (*bounds, west, north, size), corner, values, has_data in _unpacked(*columns):
         under, inside = [], []
         for axis, edge, origin in ((1, -north, -grid.north), (0, west, grid.west)):
-            centres = origin + (np.arange(bounds[axis], bounds[axis + 2] + 1) + 0.5) * grid.cell_size
+            numbers = np.arange(bounds[axis], bounds[axis + 2] + 1)
+            centres = origin + (numbers + 0.5) * grid.cell_size
             pixel = np.floor((centres - edge + ROUNDING) / size) - corner[axis]
             under.append(np.clip(pixel, 0, values.shape[1 - axis] - 1).astype(np.int64))
             inside.append(under[-1] == pixel)

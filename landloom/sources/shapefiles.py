@@ -100,7 +100,9 @@ def audit(shards: DataFrame, field: str = "DLBM") -> DataFrame:
     return checked.select(*shards.columns, "found.*")
 
 
-def scan(shards: DataFrame, field: str | None = "DLBM", keep: Sequence[str] = ("path",)) -> DataFrame:
+def scan(
+    shards: DataFrame, field: str | None = "DLBM", keep: Sequence[str] = ("path",)
+) -> DataFrame:
     """Parse every shard once, into a row for itself and one for each record if it is readable.
 
     A shard's row has `status` and `n_records` as in `audit`, and `fields`, which tells whether each
@@ -149,7 +151,7 @@ def read_records(
 
 
 def with_declaration(shards: DataFrame, srid: int) -> DataFrame:
-    """Replace the bytes `prj` by crs_name, semi_major, inverse_flattening and how they `fit` an SRID.
+    """Replace the bytes `prj` by crs_name, semi_major, inverse_flattening and their `fit`.
 
     That is 'undeclared', 'projected', 'malformed', 'matching' or 'foreign'.
     """
@@ -157,12 +159,14 @@ def with_declaration(shards: DataFrame, srid: int) -> DataFrame:
         raise ValueError(f"SRID {srid} is none of {sorted(WELL_KNOWN_TEXT)}")
     kernel = partial(_declarations, wanted=GeographicSystem.parse(WELL_KNOWN_TEXT[srid].encode()))
     outputs = "fit string, crs_name string, semi_major double, inverse_flattening double"
-    read = batches.map_column(shards.sparkSession, kernel, f"struct<{outputs}>").asNondeterministic()
+    read = batches.map_column(
+        shards.sparkSession, kernel, f"struct<{outputs}>"
+    ).asNondeterministic()
     return shards.withColumn("prj", read("prj")).select(*shards.drop("prj").columns, "prj.*")
 
 
 def as_records(features: DataFrame) -> DataFrame:
-    """Replace `rings` by their box and a `record` in which every ring is a solid, clockwise part."""
+    """Replace `rings` by their box and a `record` with every ring a solid, clockwise part."""
     encode = batches.map_column(features.sparkSession, _solid_records, "binary")
     return features.withColumns({**geometry.box(), "record": encode("rings")}).drop("rings")
 
@@ -172,8 +176,9 @@ def write_shards(
 ) -> DataFrame:
     """Write stored records (stem, feature_id, label) as one shapefile per `stem`, in id order.
 
-    The records were encoded all over the cluster; one task merely streams them into their file. Only
-    a stem beyond the format's limit goes on in `<stem>.v00001.shp` and so on, still in id order.
+    The records were encoded all over the cluster; one task merely streams them into their file.
+    Only a stem beyond the format's limit goes on in `<stem>.v00001.shp` and so on, still in id
+    order.
 
     Returns one row per file: stem, volume, path, n_records, n_parts, n_vertices and label_sum.
     """
@@ -266,7 +271,9 @@ def _cut_portions(*columns: pa.Array, field: str | None) -> Iterator[tuple]:
         yield batches.one_row(row, "ok", len(shapes), table.is_number, None, None)
         for first in range(0, len(shapes), PORTION_RECORDS):
             some = slice(first, min(first + PORTION_RECORDS, len(shapes)))
-            values = {} if field else {name: table.texts(name, some, encoding) for name in table.fields}
+            values = {} if field else {
+                name: table.texts(name, some, encoding) for name in table.fields
+            }
             attributes = [dict(zip(values, record)) for record in zip(*values.values())]
             portion = pa.record_batch(
                 [
@@ -318,4 +325,6 @@ def _write(
             writer.add(some["record"], labels, some["feature_id"].to_numpy())
             label_sum += labels.sum()
         writer.finish()
-    yield batches.one_row(f"{name}.shp", writer.n_records, writer.n_rings, writer.n_points, label_sum)
+    yield batches.one_row(
+        f"{name}.shp", writer.n_records, writer.n_rings, writer.n_points, label_sum
+    )

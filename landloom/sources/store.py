@@ -5,8 +5,8 @@ directories that make up each table, and replacing that file publishes the editi
 half way therefore leaves the previous result in place, and a reader never sees a mix.
 
 An update adds a *part* to a table: its new rows, and the keys whose older rows they replace. Parts
-of similar size are folded into one, so a table has a few dozen at most, however it grows. Nothing is
-ever deleted; `Store.superseded` lists what a retention job may remove. One writer at a time.
+of similar size are folded into one, so a table has a few dozen at most, however it grows. Nothing
+is ever deleted; `Store.superseded` lists what a retention job may remove. One writer at a time.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ FOLD = 4
 class Part:
     """Rows to add to a table, in place of the stored rows that match any row of `replacing`.
 
-    Rows that are equal in the expressions `together` share files and lie in that order, so filters on
-    them skip most of a file. The column `by` gets a directory for each of its values.
+    Rows that are equal in the expressions `together` share files and lie in that order, so filters
+    on them skip most of a file. The column `by` gets a directory for each of its values.
     """
 
     rows: DataFrame

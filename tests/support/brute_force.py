@@ -312,7 +312,8 @@ class Expected(Tables):
         for (path, (stored, fields)), name in product(merged.items(), is_number):
             for i, rings in enumerate(stored):
                 text = fields[name][i] or None if name in fields else None
-                kind, *values = ("number", None, text and float(text)) if is_number[name] else ("text", text, None)
+                kind = "number" if is_number[name] else "text"
+                values = (None, text and float(text)) if is_number[name] else (text, None)
                 yield path, i + 1, name, kind, shapes.vertex_count(rings or []), *values
 
     def merge_features(self):
@@ -502,7 +503,10 @@ class Expected(Tables):
                 yield from below(z + 1, 2 * tx + dx, 2 * ty + dy)
 
         def in_degrees(ring, z, tx, ty):
-            return [(-180 + (tx + x / 4096) * 360 / 2**z, 90 - (ty + y / 4096) * 360 / 2**z) for x, y in ring]
+            return [
+                (-180 + (tx + x / 4096) * 360 / 2**z, 90 - (ty + y / 4096) * 360 / 2**z)
+                for x, y in ring
+            ]
 
         packages = {source: tiles for source, (_, tiles) in self.source_packages.items()}
         split = {t for tiles in packages.values() for t in tiles if is_split(t, tiles[t][0])}

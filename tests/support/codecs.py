@@ -26,7 +26,9 @@ def shp_file(shapes: list, shape_type: int = 5) -> bytes:
 
 def dbf_file(**fields: list[str]) -> bytes:
     """A table of text fields."""
-    return typed_dbf_file(*((name, "C", [t.encode() for t in texts]) for name, texts in fields.items()))
+    return typed_dbf_file(
+        *((name, "C", [t.encode() for t in texts]) for name, texts in fields.items())
+    )
 
 
 def typed_dbf_file(*fields: tuple[str, str, list[bytes]]) -> bytes:
@@ -34,7 +36,9 @@ def typed_dbf_file(*fields: tuple[str, str, list[bytes]]) -> bytes:
     columns = [values for *_, values in fields]
     rows = [b" " + b"".join(value.ljust(12) for value in row) for row in zip(*columns)]
     header = struct.pack("<B3xIHH20x", 3, len(rows), 33 + 32 * len(fields), 1 + 12 * len(fields))
-    heads = (struct.pack("<11sc4xB15x", name.encode(), kind.encode(), 12) for name, kind, _ in fields)
+    heads = (
+        struct.pack("<11sc4xB15x", name.encode(), kind.encode(), 12) for name, kind, _ in fields
+    )
     return header + b"".join(heads) + b"\r" + b"".join(rows)
 
 

@@ -88,7 +88,9 @@ def common_area(*shapes: list) -> float:
     """The area in cells that lies in all shapes, summed over thin strips without any vertex."""
     boxes = [box(rings) for rings in shapes]
     (west, south), (east, north) = (
-        [end(bounds[at] for bounds in boxes) for at in axes] for end, axes in ((max, (0, 1)), (min, (2, 3)))
+        [end(bounds[at] for bounds in boxes) for at in axes] for end, axes in (
+            (max, (0, 1)), (min, (2, 3))
+        )
     )
     if west >= east or south >= north:
         return 0.0

@@ -47,7 +47,8 @@ def test_ingested_lines_can_be_exported(spark, tmp_path):
 
 def test_a_tiling_scheme_can_be_given(spark, monkeypatch):
     monkeypatch.setattr(packages, "shards_to_package", job := Mock())
-    main("package in out --west 100 --north 40 --root-span 45 --root-scale 4e7 --min-scale 1e7".split())
+    options = "--west 100 --north 40 --root-span 45 --root-scale 4e7 --min-scale 1e7"
+    main(["package", "in", "out", *options.split()])
     scheme = TileScheme(min_scale=1e7, root_scale=4e7, west=100, north=40, root_span=45)
     job.assert_called_once_with(ANY, "in", "out", scheme, "DLBM")
 

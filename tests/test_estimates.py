@@ -44,8 +44,12 @@ def test_the_preview_of_a_large_striped_layer_is_close_and_repeatable(table):
 
 def test_piled_up_features_do_not_starve_the_preview(table):
     pile = [parcel(i, "1", [square(0, 0, 1500)]) for i in range(400)]
-    features = layer.valid_features(table("parcels", [*pile, parcel(400, "2", [square(0, 0, 700)])]))
-    shares = {row.class_code: row.share for row in estimates.class_cover(features, Grid()).collect()}
+    features = layer.valid_features(
+        table("parcels", [*pile, parcel(400, "2", [square(0, 0, 700)])])
+    )
+    shares = {
+        row.class_code: row.share for row in estimates.class_cover(features, Grid()).collect()
+    }
     assert shares[2] == pytest.approx(49 / 225, abs=0.002)
 
 

@@ -99,7 +99,9 @@ def test_the_raster_branch_resumes_after_its_last_finished_stage(
 
 
 def test_a_restart_on_other_rows_does_not_publish_the_stopped_run(table, tmp_path, stop_at):
-    parcels = table("parcels", [parcel(1, "1", [square(0, 0, 4)]), parcel(2, "2", [square(9, 0, 5)])])
+    parcels = table(
+        "parcels", [parcel(1, "1", [square(0, 0, 4)]), parcel(2, "2", [square(9, 0, 5)])]
+    )
     folders = f"{tmp_path}/draft", f"{tmp_path}/publish", "land"
     with stop_at(imagery, "create_mosaic"):
         imagery.layer_to_image(parcels.where("feature_id = 1"), *folders)

@@ -137,7 +137,9 @@ def test_thinning_follows_the_recursive_rule(rng, n_points):
         assert as_points(left) == [direct] * (len(direct) >= 4)
 
 
-@given(st.dictionaries(st.tuples(st.integers(0, 5), st.integers(0, 5)), st.integers(0, 2), min_size=1))
+@given(
+    st.dictionaries(st.tuples(st.integers(0, 5), st.integers(0, 5)), st.integers(0, 2), min_size=1)
+)
 def test_outlines_enclose_exactly_their_cells(region_of):
     runs = zip(*((region, region, y, x, x) for (x, y), region in region_of.items()))
     ((regions, *_, points),) = outlines.trace_block(0, 0, *map(pa.array, runs), grid=UNIT_GRID)

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from landloom import Grid, runtime
+from landloom import runtime
 from landloom.operators import components, joins, layer, mosaic, regions
 from landloom.plans import derived
 from landloom.queries import layers, mosaics
@@ -40,9 +40,13 @@ def test_jobs_agree_when_they_contract_and_salt(spark, data_folders, expected, m
 
 def test_each_region_is_one_polygon_without_inner_borders(table, expected, tmp_path):
     rng, around = random.Random(3), range(1024 - 12, 1024 + 12)
-    cells = expected["odd"].mosaic | {(x, y): int(rng.random() < 0.3) for x in around for y in around}
+    cells = expected["odd"].mosaic | {
+        (x, y): int(rng.random() < 0.3) for x in around for y in around
+    }
     cells |= {(x, 2000 + y): 5 for x in range(1400) for y in range(3) if y != 1 or x % 1399 == 0}
-    raster = mosaic.flatten(table("raster_cells", [(1, *cell, code) for cell, code in cells.items()]))
+    raster = mosaic.flatten(
+        table("raster_cells", [(1, *cell, code) for cell, code in cells.items()])
+    )
     found = regions.whole_polygons(derived.polygonize(raster, str(tmp_path)).read("polygons"))
     polygons = {row[:3]: row.geom.rings for row in found.collect()}
 

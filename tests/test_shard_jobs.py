@@ -67,13 +67,17 @@ def test_a_rerun_on_other_rows_publishes_only_its_own_files(spark, table, tmp_pa
     for some in (rows, rows[:1]):
         report = export.export_layer(table("parcels", some), str(tmp_path))
     assert [row[:2] for row in exported_rows(file_set(report))] == [(1, 1)]
-    assert shapefiles.find_shards(spark, str(tmp_path)).select("path").collect() == [("source_1.shp",)]
+    found = shapefiles.find_shards(spark, str(tmp_path))
+    assert found.select("path").collect() == [("source_1.shp",)]
 
 
 def test_a_large_source_is_one_file_in_id_order(spark, tmp_path):
     points = "transform(sequence(0, 1000), i -> array(cos(i % 1000 / 160), -sin(i % 1000 / 160)))"
     rows = spark.range(4500).selectExpr(
-        "id * 7 % 4500 AS feature_id", "1L source_id", "'7' dlbm", f"struct(array({points}) AS rings) geom"
+        "id * 7 % 4500 AS feature_id",
+        "1L AS source_id",
+        "'7' AS dlbm",
+        f"struct(array({points}) AS rings) AS geom",
     )
     (shp,) = file_set(export.export_layer(rows, str(tmp_path))).glob("*.shp")
     assert shp.stat().st_size > 64 << 20 and len(Shapes.parse(shp.read_bytes())) == 4500
@@ -84,7 +88,9 @@ def test_a_large_source_is_one_file_in_id_order(spark, tmp_path):
 def test_even_the_copies_of_one_feature_are_split_at_the_limit(table, tmp_path, monkeypatch):
     monkeypatch.setattr(shapefiles, "MAX_FILE_BYTES", 70_000)
     copies = table("parcels", [parcel(1, "7", [square(0, 0, 4)])] * 2000)
-    sizes = [row.n_records for row in export.export_layer(copies, str(tmp_path)).read("files").collect()]
+    sizes = [
+        row.n_records for row in export.export_layer(copies, str(tmp_path)).read("files").collect()
+    ]
     assert len(sizes) == 4 and sum(sizes) == 2000 and max(sizes) < 600
 
 
@@ -185,16 +191,26 @@ def test_a_far_stray_neither_splits_an_image_nor_changes_its_rank(spark, table,
 def test_an_image_is_streamed_across_many_batches(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    cells = {(n * 37 % 90 + 300_000 * (n == 5), n % 43 - 9): n % 4 for n in range(600) if n % 43 != 20}
-    rows = session.createDataFrame([(*c, code) for c, code in cells.items()], "cx long, cy long, class_code long")
+    cells = {
+        (n * 37 % 90 + 300_000 * (n == 5), n % 43 - 9): n % 4 for n in range(600) if n % 43 != 20
+    }
+    rows = session.createDataFrame(
+        [(*c, code) for c, code in cells.items()], "cx long, cy long, class_code long"
+    )
     images.write_images(patches.pack(rows).selectExpr("*", "'a' AS stem"), str(tmp_path), Grid())
     assert cells_in([tmp_path / "a.tif"]) == cells
 
 
 def shard_table(table, **companions):
     """Made-up shards of two records each, with the given files beside them."""
-    usual = {"shp": codecs.shp_file([[square(0, 0, 2)], None]), "dbf": codecs.dbf_file(DLBM=["1", ""])}
-    contents = {f"{stem}.{kind}": data for stem, own in companions.items() for kind, data in (usual | own).items()}
+    usual = {
+        "shp": codecs.shp_file([[square(0, 0, 2)], None]), "dbf": codecs.dbf_file(DLBM=["1", ""])
+    }
+    contents = {
+        f"{stem}.{kind}": data
+        for stem, own in companions.items()
+        for kind, data in (usual | own).items()
+    }
     return table("shard_files", [(path, None, content) for path, content in contents.items()])
 
 
@@ -224,7 +240,9 @@ def test_only_shards_that_fit_the_coordinate_system_are_admitted(spark, table, t
 
 
 def test_a_merge_keeps_every_field_with_its_type_and_encoding(spark, table, tmp_path):
-    first = ("AREA", "N", [b"  1.50", b"***"]), ("CODE", "N", [b"007", b""]), ("AREA", "C", [b"x"] * 2)
+    first = (
+        "AREA", "N", [b"  1.50", b"***"]
+    ), ("CODE", "N", [b"007", b""]), ("AREA", "C", [b"x"] * 2)
     second = ("CODE", "C", ["耕地".encode("gbk"), b"\xff"]), ("area", "F", [b"-2e1", b"NaN"])
     found = shard_table(
         table,
@@ -244,7 +262,8 @@ def test_a_merge_keeps_every_field_with_its_type_and_encoding(spark, table, tmp_
         ("b.shp", 2, None, None, None, None, None),
     ]
     assert merged.read("refused").collect() == [("uneven.shp", "count_mismatch")]
-    assert records.field_values(merged.read("records"), merged.read("fields").collect()).count() == 20
+    listed = records.field_values(merged.read("records"), merged.read("fields").collect())
+    assert listed.count() == 20
 
 
 def test_a_merge_never_reads_its_own_output(spark, expected, shard_folder):

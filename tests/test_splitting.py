@@ -13,11 +13,15 @@ from tests.support.shapes import CELL
 
 # On so small a lattice, rings share vertices and edges and cross themselves all the time.
 corners = st.tuples(st.integers(0, 6), st.integers(0, 6))
-geometries = st.lists(st.lists(corners, min_size=3, max_size=7, unique=True), min_size=1, max_size=3)
+geometries = st.lists(
+    st.lists(corners, min_size=3, max_size=7, unique=True), min_size=1, max_size=3
+)
 
 
 def column(geometries):
-    return pa.array([[dict(zip(("xs", "ys"), zip(*ring))) for ring in rings] for rings in geometries])
+    return pa.array(
+        [[dict(zip(("xs", "ys"), zip(*ring))) for ring in rings] for rings in geometries]
+    )
 
 
 def signed_area(rings):
@@ -34,7 +38,9 @@ def test_the_rings_of_an_intersection_enclose_exactly_the_common_ground(drawn):
     pairs = [[[made_up.ring(*ring) for ring in rings] for rings in pair] for pair in drawn]
     ((_, common, whole, found),) = intersection.intersect(*map(column, zip(*pairs)))
     for (own, other), area, own_area, piece in zip(pairs, common, whole, found.to_pylist()):
-        rings, wanted = [list(zip(*ring.values())) for ring in piece], shapes.common_area(own, other)
+        rings, wanted = [
+            list(zip(*ring.values())) for ring in piece
+        ], shapes.common_area(own, other)
         assert own_area / CELL**2 == close_to(shapes.common_area(own))
         assert area / CELL**2 == close_to(wanted) and signed_area(rings) == close_to(wanted)
         assert not rings or shapes.common_area(rings, own, other) == close_to(wanted)
@@ -59,7 +65,9 @@ def test_every_piece_has_its_true_area(spark, data_folders, expected, data_set):
 
 def test_one_district_is_read_alone_and_rejects_are_listed(table, expected, tmp_path):
     stored = derived.split_layer(table("parcels"), table("districts"), str(tmp_path))
-    pieces = stored.read("pieces").where("district_id = 12").selectExpr("*", "input_file_name() file")
+    pieces = stored.read("pieces").where("district_id = 12").selectExpr(
+        "*", "input_file_name() file"
+    )
     assert {row.file.split("/")[-2] for row in pieces.collect()} == {"district_id=12"}
     assert all(signed_area(row.geom.rings) == close_to(row.piece_area) for row in pieces.collect())
 

@@ -133,7 +133,9 @@ def test_a_tile_too_large_for_one_task_continues_on_pages(table):
 
     in_one_piece = tile_pages.whole_tiles(tile_cutting.encode_tiles(indexed)).collect()
     assert_same_rows(tile_pages.whole_tiles(pages).collect(), in_one_piece)
-    again = tile_pages.assemble(runtime.checkpoint(tile_pages.stored_cuts(pages)), TileScheme(), 700)
+    again = tile_pages.assemble(
+        runtime.checkpoint(tile_pages.stored_cuts(pages)), TileScheme(), 700
+    )
     assert_same_rows(tile_pages.whole_tiles(again).collect(), in_one_piece)
 
 
@@ -218,7 +220,8 @@ def test_only_missing_source_packages_are_built(spark, table, tmp_path, stop_at)
     changed = build(one, parcel(2, "8", [square(0, 0, 900)], 2))
     listed = packages.write_manifest(spark, str(tmp_path), f"{tmp_path}/listed").read("manifest")
     assert sorted(row.path for row in listed.collect()) == [second[-1].path, second[2].path]
-    assert packages.Package.open(spark, f"{tmp_path}/{changed[2].path}").tiles.first().label_sum == 8
+    replaced = packages.Package.open(spark, f"{tmp_path}/{changed[2].path}")
+    assert replaced.tiles.first().label_sum == 8
 
 
 def test_a_merge_inherits_features_and_refuses_unfit_packages(spark, table, tmp_path):
