@@ -5,7 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Set
+from collections.abc import Iterable, Iterator, Set
 from dataclasses import dataclass, field
 
 import xxhash
@@ -43,6 +43,8 @@ FURNITURE_WORDS = set(
     menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies
     reply share sharing sidebar social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# Words that make a header the article's own.
+ARTICLE_WORDS = set("article content entry post story".split())
 
 # A block with two links or more that make up this much of its text is a menu.
 MENU_LINK_SHARE = 0.7
@@ -68,6 +70,8 @@ class Element:
     parent: Element | None
     start: int
     end: int = 0
+    role: str = ""
+    classes: str = ""
     names: tuple[str, ...] = ()
     is_hidden: bool = False
     in_article: bool = False
@@ -80,11 +84,11 @@ class Element:
     def holds(self, other: Element) -> bool:
         return self.start <= other.start < self.end
 
-    def is_a(self, name: str) -> bool:
-        return self.tag == name or name in self.names
+    def is_a(self, kind: str) -> bool:
+        return kind in (self.tag, self.role)
 
     def is_like(self, other: Element) -> bool:
-        return self.tag == other.tag and self.names == other.names
+        return self.tag == other.tag and self.classes == other.classes
 
 
 def digest(text: str) -> int:
@@ -158,22 +162,34 @@ class Page:
 
     def _furniture(self) -> list[bool]:
         """Which elements say that they are no part of the article, and do not enclose it."""
-        has_headline, has_article = [False] * len(self.elements), [False] * len(self.elements)
-        found = [False] * len(self.elements)
-        for element in reversed(self.elements[1:]):
-            at, above = element.start, element.parent.start
-            has_headline[at] |= element.tag == "h1"
-            has_article[at] |= element.tag == "main"
-            has_article[at] |= element.tag == "article" and has_headline[at]
-            has_headline[above] |= has_headline[at]
-            has_article[above] |= has_article[at]
+        mains = [element for element in self.elements if element.is_a("main") and element.chars]
+        has_heading = self._enclosing(e for e in self.elements if e.tag in HEADINGS)
+        has_headline = self._enclosing(e for e in self.elements if e.tag == "h1")
+        has_article = self._enclosing([*mains, *(e for e in has_headline if e.is_a("article"))])
+
+        def is_furniture(element: Element) -> bool:
+            names = {element.tag, *element.names}
+            is_own = element in has_heading and (element.in_article or names & ARTICLE_WORDS)
             is_named = (
                 element.tag in FURNITURE_TAGS
-                or not FURNITURE_WORDS.isdisjoint(element.names)
-                or element.is_a("header") and not (element.in_article and has_headline[at])
+                or not names.isdisjoint(FURNITURE_WORDS)
+                or "header" in names and not is_own
             )
-            is_most = has_headline[at] and 2 * element.chars > self.elements[0].chars
-            found[at] = element.is_hidden or is_named and not (has_article[at] or is_most)
+            is_aside = len(mains) == 1 and not (mains[0].holds(element) or element in has_headline)
+            is_most = element in has_headline and 2 * element.chars > self.elements[0].chars
+            is_suspect = is_named or is_aside and element.tag in BLOCKS
+            return element.is_hidden or is_suspect and not (element in has_article or is_most)
+
+        return [False, *map(is_furniture, self.elements[1:])]
+
+    @staticmethod
+    def _enclosing(elements: Iterable[Element]) -> set[Element]:
+        """Some elements and all their ancestors."""
+        found = set()
+        for element in elements:
+            while element and element not in found:
+                found.add(element)
+                element = element.parent
         return found
 
     def _weigh(self, gone: list[bool], recurring: Set[int]) -> list[float]:
@@ -187,8 +203,8 @@ class Page:
             links[at] += element.tag == "a"
             if element.digest in recurring:
                 weights[at] = chars[at] * RECURRING_WEIGHT
-            if element.tag == "p" or element.tag in HEADINGS:
-                links[at] = min(links[at], 1) if element.in_article else links[at]
+            if element.in_article and (element.tag == "p" or element.tag in HEADINGS):
+                links[at] = linked[at] = 0
             if element.parent and element.tag in BLOCKS:
                 gone[at] |= links[at] > 1 and linked[at] >= MENU_LINK_SHARE * chars[at]
             if element.parent and not gone[at]:
@@ -221,7 +237,7 @@ class Page:
         before = [element for element in headlines if element.start <= paragraph.start]
         headline = before[-1] if before else headlines[0] if headlines else None
         for own in (headline or paragraph, paragraph):
-            if marked := [e for e in left if e.tag == "article" and e.holds(own)]:
+            if marked := [e for e in left if e.is_a("article") and e.holds(own)]:
                 return marked[0], headline
 
         root = paragraph.parent or paragraph
@@ -233,7 +249,8 @@ class Page:
             root = root.parent
         holders = {e.parent for e in left if e.is_like(paragraph) and e.parent} - {root}
         has_twin = any(other.parent is root.parent and other.is_like(root) for other in holders)
-        return root.parent if has_twin else root, headline
+        is_one_section = has_twin and (root.classes or root.tag == "section")
+        return root.parent if is_one_section else root, headline
 
     def _blocks(self, gone: list[bool]) -> Iterator[str]:
         pending: list[str] = []
@@ -269,13 +286,14 @@ class Page:
             values = {
                 name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)
             }
+            element.role, element.classes = values.get("role", "").lower(), values.get("class", "")
             names = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
             named = " ".join(values.get(name, "") for name in names)
             element.names = tuple(word.lower() for word in _NAME_WORD.findall(named))
             element.is_hidden = "hidden" in values or bool(
                 _INVISIBLE.search(values.get("style", ""))
             )
-        element.in_article = parent.in_article or element.is_a("article") or element.is_a("main")
+        element.in_article = parent.in_article or element.is_a("article")
         self.elements.append(element)
         self._open[tag].append(element)
         if tag not in BLOCKS and tag != "a" and attributes.endswith("/"):

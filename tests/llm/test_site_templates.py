@@ -26,6 +26,10 @@ ARTICLES = {
     "<h1>T</h1><section><h2>A</h2><p>one</section><section><p>two two</section>": "T|A|one|two two",
     "<div><h1>T</h1><p>Body.<p>More.</div><div><div><p>Reply one</div></div>": "T|Body.|More.",
     "<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table><p hidden>x</article>": "a|b|c|d",
+    "<div class=post-header><h1>T</h1></div><div><p>Body</div><p class=header>Site": "T|Body",
+    "<div><p>A long text beside</div><div role=main><h2>T</h2><p>Body</div>": "T|Body",
+    "<table><tr><td><p>Left<td><h1>T</h1><p>The body<td><p>Right</table>": "T|The body",
+    "<div class=c1><h1>T</h1><p>The body</div><div class=c2><p>Other</div>": "T|The body",
     "just text": "just text",
     "<nav>only a menu</nav>": "",
 }
