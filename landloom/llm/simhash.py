@@ -72,12 +72,12 @@ def table_masks(radius: int, n_fingerprints: int) -> list[int]:
 
 
 def with_a_neighbour(prints: DataFrame, radius: int) -> DataFrame:
-    """Each distinct `fingerprint` of a stored table that has another `near` it, with some of those."""
+    """Each distinct `fingerprint` of a stored table that has others `near` it, with some of them."""
 
-    def search(keys: np.ndarray, values: np.ndarray) -> tuple:
-        order = np.argsort(keys)
-        starts, sizes = ragged.groups(keys[order])
-        values, firsts = values[order], np.repeat(starts, sizes)
+    def search(masks: np.ndarray, values: np.ndarray) -> tuple:
+        values = values[np.argsort(values & masks[-1])]
+        starts, sizes = ragged.groups(values & masks[-1])
+        firsts = np.repeat(starts, sizes)
         own, other, _ = _scan(values, firsts, firsts + np.repeat(sizes, sizes), radius, limit=1)
         return values[own], values[other]
 
@@ -87,39 +87,49 @@ def with_a_neighbour(prints: DataFrame, radius: int) -> DataFrame:
 def across_components(prints: DataFrame, radius: int, limit: int) -> DataFrame:
     """Close pairs (a, b) of stored (fingerprint, component, node) rows from different components.
 
-    A row stops looking in a table once it has `limit` partners. If any stopped early, some pair has
-    `has_more`; otherwise the pairs are complete. Rows of one component are never compared.
+    A row stops looking in a table once it has `limit` partners, and then reports just one of them,
+    with `has_more`. If none does, the pairs are complete, and each comes only from the first table in
+    which its ends meet. Rows of one component are never compared.
     """
 
-    def search(keys: np.ndarray, values: np.ndarray, groups: np.ndarray, nodes: np.ndarray) -> tuple:
-        order = np.lexsort((values, groups, keys))
-        firsts, ends = (
-            np.repeat(*ragged.groups(*by)) for by in ([keys[order]], [keys[order], groups[order]])
-        )
-        own, other, has_more = _scan(values[order], firsts, ends, radius, limit)
-        return nodes[order[own]], nodes[order[other]], has_more[own]
+    def search(masks: np.ndarray, *columns: np.ndarray) -> tuple:
+        order = np.lexsort((*columns[:2], columns[0] & masks[-1]))
+        values, groups, nodes = (column[order] for column in columns)
+        keys = values & masks[-1]
+        firsts, ends = (np.repeat(*ragged.groups(*by)) for by in ([keys], [keys, groups]))
+        own, other, has_more = _scan(values, firsts, ends, radius, limit)
+
+        is_reported, differences = ~has_more[own], values[own] ^ values[other]
+        for mask in masks[:-1]:
+            is_reported &= differences & mask != 0
+        stopped, first_pair = np.unique(own, return_index=True)
+        is_reported[first_pair[has_more[stopped]]] = True
+        own, other = own[is_reported], other[is_reported]
+        return nodes[own], nodes[other], has_more[own]
 
     chosen = prints.select("fingerprint", "component", "node")
     return _join(chosen, radius, search, "a bigint, b bigint, has_more boolean")
 
 
 def _join(prints: DataFrame, radius: int, search: Callable[..., tuple], outputs: str) -> DataFrame:
-    """Shuffle the rows to every table by their keys, and `search` each shard of each table."""
+    """Shuffle the rows to every table by their keys, and `search` each shard of each table.
+
+    `search` gets the masks of all tables up to its own, then the columns of its rows.
+    """
     n_rows, names = prints.count(), prints.columns
-    masks = np.array(table_masks(radius, n_rows), np.uint64)
+    masks = np.array(table_masks(radius, n_rows), np.uint64).view(np.int64)
     tasks_per_table = runtime.task_count(prints.sparkSession) / len(masks)
     n_shards = np.uint64(math.ceil(max(n_rows / SHARD_SIZE, tasks_per_table)))
 
     def deal(*columns: pa.Array) -> Iterator[tuple]:
         arrays = [column.to_numpy() for column in columns]
         for table, mask in enumerate(masks):
-            hashes = texts.mixed(arrays[0].view(np.uint64) & mask)
+            hashes = texts.mixed((arrays[0] & mask).view(np.uint64))
             shards, *packed = texts.pack_by(hashes % n_shards, *arrays)
             yield np.zeros_like(shards), np.full_like(shards, table), shards, *packed
 
     def search_shard(table: int, _shard: int, *columns: pa.Array) -> Iterator[tuple]:
-        arrays = [texts.unpack(column, np.int64)[0] for column in columns]
-        yield search(arrays[0].view(np.uint64) & masks[table], *arrays)
+        yield search(masks[: table + 1], *(texts.unpack(column, np.int64)[0] for column in columns))
 
     packed = ", ".join(f"{name} binary" for name in names)
     dealt = batches.map_rows(prints, deal, names, f"table bigint, shard bigint, {packed}")
