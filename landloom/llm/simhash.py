@@ -76,10 +76,19 @@ def with_a_neighbour(prints: DataFrame, radius: int) -> DataFrame:
 
     def search(masks: np.ndarray, values: np.ndarray) -> tuple:
         values = values[np.argsort(values & masks[-1])]
+        partner = np.full(len(values), -1)
+        # Shifting the whole order against itself settles all usual buckets without any gathering.
+        for shift in range(1, 2 * BUCKET_SIZE):
+            differences = (values[:-shift] ^ values[shift:]).view(np.uint64)
+            close = np.flatnonzero(np.bitwise_count(differences) <= radius)
+            partner[close], partner[close + shift] = close + shift, close
+
         starts, sizes = ragged.groups(values & masks[-1])
+        unsearched = np.repeat(sizes * (sizes > 2 * BUCKET_SIZE), sizes) * (partner < 0)
         firsts = np.repeat(starts, sizes)
-        own, other, _ = _scan(values, firsts, firsts + np.repeat(sizes, sizes), radius, limit=1)
-        return values[own], values[other]
+        own, other, _ = _scan(values, firsts, firsts + unsearched, radius, limit=1)
+        partner[own] = other
+        return values[partner >= 0], values[partner[partner >= 0]]
 
     return _join(prints.select("fingerprint"), radius, search, "fingerprint bigint, near bigint")
 
