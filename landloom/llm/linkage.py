@@ -20,8 +20,8 @@ from landloom.operators.components import connected_components
 
 
 def ends(pairs: DataFrame) -> DataFrame:
-    """Each `node` that is an end of a pair (a, b)."""
-    return pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    """Both ends of every pair (a, b), each as a `node`."""
+    return pairs.select(F.explode(F.array("a", "b")).alias("node"))
 
 
 def with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
@@ -62,5 +62,6 @@ class Linkage:
             keep=["in_a", "in_b"],
         )
         links = passed.where("is_link").select("in_a", "in_b").union(self._groups)
-        self._groups = self._keep(connected_components(links.toDF("a", "b")))
+        links = self._keep(links.toDF("a", "b"))
+        self._groups = self._keep(connected_components(links, is_stored=True))
         self._n_grouped = self._groups.count()
