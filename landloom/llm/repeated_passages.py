@@ -31,9 +31,10 @@ from landloom.kernels import ragged
 from landloom.llm import texts
 from landloom.llm.expressions import id_order
 
-# A task needs about twenty times this much memory. Raise it with the executors' memory: the fewer
-# the blocks, the more windows share each shuffled row.
-BLOCK_BYTES = 4 << 20
+# Blocks grow with the corpus, so that each has about this much text per shard and its windows
+# need no shuffled row each. A task takes about twenty times its block's size in memory.
+BYTES_PER_ROW = 256
+MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 4 << 20, 64 << 20
 
 SKETCH_DEPTH = 3
 # With this many counters per window in each row, about 1% of the unique windows seem repeated.
@@ -43,10 +44,10 @@ _SKETCH_PARTS = "shard bigint, codes binary, counts binary, block bigint"
 _ESTIMATES = "block bigint, shard bigint, is_repeated binary"
 _SUSPECTS = "shard bigint, high binary, low binary, ids binary, starts binary, block bigint"
 _REPEATS = "block bigint, starts binary"
-_REPORT = "text string, n_words bigint, n_removed bigint, removed array<struct<start:int,end:int>>"
+_REPORT = f"text string, n_words bigint, n_removed bigint, removed {texts.SPANS}"
 
 
-def find_repeats(docs: DataFrame, width: int = 50, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def find_repeats(docs: DataFrame, width: int = 50, block_bytes: int | None = None) -> DataFrame:
     """For every row: `doc_id`, the `text` that is left, `n_words`, `n_removed` and `removed`.
 
     A word goes if a window of `width` words covers it that also starts in a document with a smaller
@@ -55,26 +56,26 @@ def find_repeats(docs: DataFrame, width: int = 50, block_bytes: int = BLOCK_BYTE
 
     Texts of fewer than `width` words, empty and null ones too, stay as they are. Rows with equal
     ids take nothing from each other, so repeated rows get equal results. A null id comes last.
+    The result does not depend on `block_bytes`.
     """
     cut = _cut_repeats(docs.select("doc_id", "text"), width, block_bytes)
     return cut.select("rest.doc_id", "text", "n_words", "n_removed", "removed")
 
 
-def remove_repeats(docs: DataFrame, width: int = 50, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, width: int = 50, block_bytes: int | None = None) -> DataFrame:
     """The rows with the texts of `find_repeats`. A row that loses all its words goes."""
     cut = _cut_repeats(docs, width, block_bytes).where("n_removed = 0 OR n_removed < n_words")
     return cut.select(F.col("rest").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _cut_repeats(docs: DataFrame, width: int, block_bytes: int) -> DataFrame:
+def _cut_repeats(docs: DataFrame, width: int, block_bytes: int | None) -> DataFrame:
     if width < 1:
         raise ValueError("a window has at least one word")
     batches.ship_package(docs.sparkSession)
     n_rows, n_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    n_blocks = max(
-        math.ceil(((n_bytes or 0) + 16 * n_rows) / block_bytes),
-        runtime.task_count(docs.sparkSession),
-    )
+    size = (n_bytes or 0) + 16 * n_rows
+    fitting = min(max(math.isqrt(size * BYTES_PER_ROW), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
+    n_blocks = max(size // (block_bytes or fitting) + 1, runtime.task_count(docs.sparkSession))
     steps = _Steps(width, n_shards=n_blocks)
     rest = F.struct("*").withField("text", F.lit(None).cast("string")).alias("rest")
 
