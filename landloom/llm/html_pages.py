@@ -38,10 +38,15 @@ FURNITURE_TAGS = set(
     "aside audio button canvas dialog footer form menu nav object select svg video".split()
 )
 FURNITURE_WORDS = set(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies dialog footer gdpr masthead
-    menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies
-    reply share sharing sidebar social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs
+    comment comments complementary consent contentinfo cookie cookies copyright dialog foot footer
+    gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination paywall
+    popup promo recommended related replies reply respond share sharing sidebar signup social
+    sponsor sponsored subscribe teaser toolbar topbar trending widget""".split()
+)
+FURNITURE_HEADING = re.compile(
+    r"[\W\d]*((reader )?comments?|replies|leave a \w+|related (articles|posts|stories))[\W\d]*",
+    re.IGNORECASE,
 )
 # Words that make a header the article's own.
 ARTICLE_WORDS = set("article content entry post story".split())
@@ -166,6 +171,12 @@ class Page:
         has_heading = self._enclosing(e for e in self.elements if e.tag in HEADINGS)
         has_headline = self._enclosing(e for e in self.elements if e.tag == "h1")
         has_article = self._enclosing([*mains, *(e for e in has_headline if e.is_a("article"))])
+        announced = {
+            heading.parent
+            for heading in has_heading
+            if heading.tag in HEADINGS and heading.start == heading.parent.start + 1
+            if FURNITURE_HEADING.fullmatch(" ".join(heading.parts))
+        }
 
         def is_furniture(element: Element) -> bool:
             names = {element.tag, *element.names}
@@ -174,6 +185,8 @@ class Page:
                 element.tag in FURNITURE_TAGS
                 or not names.isdisjoint(FURNITURE_WORDS)
                 or "header" in names and not is_own
+                or element.is_a("article") and element.parent.in_article
+                or element in announced
             )
             is_aside = len(mains) == 1 and not (mains[0].holds(element) or element in has_headline)
             is_most = element in has_headline and 2 * element.chars > self.elements[0].chars

@@ -30,6 +30,7 @@ ARTICLES = {
     "<div><p>A long text beside</div><div role=main><h2>T</h2><p>Body</div>": "T|Body",
     "<table><tr><td><p>Left<td><h1>T</h1><p>The body<td><p>Right</table>": "T|The body",
     "<div class=c1><h1>T</h1><p>The body</div><div class=c2><p>Other</div>": "T|The body",
+    "<article><h1>T</h1><p>A<div><h3>2 Comments</h3><p>x</div><article>y</article>": "T|A",
     "just text": "just text",
     "<nav>only a menu</nav>": "",
 }
