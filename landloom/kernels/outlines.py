@@ -58,8 +58,7 @@ def trace_block(block_x: int, block_y: int, *runs: pa.Array, grid: Grid) -> Iter
     def keys(sides: np.ndarray) -> np.ndarray:
         return 4 * cell_key(*cells_of(sides).T) + sides % 4
 
-    # The points are where the first side starts, and where the next does after a turn or at the
-    # end.
+    # There is a point where the first side starts, after each turn, and at the end.
     is_point = ((turn != 1) | is_last)[walk]
     bounds = ragged.offsets(is_point)[np.append(starts, len(walk))]
     points = np.insert(next_side[walk[is_point]], bounds[:-1], side[walk[starts]])

@@ -35,7 +35,7 @@ from landloom.kernels.dominance import dominated_sums
 from landloom.operators import joins
 
 SLAB_ROWS = 2_000_000
-# This bounds the cuts that the driver holds. Beyond 130 billion rows, the slabs grow instead.
+# This bounds the cuts that travel with the plan. Beyond 130 billion rows, slabs grow instead.
 MAX_SLABS = 1 << 16
 # On each tier, 2^4 stretches of columns make one stretch of the next.
 TIER_BITS = 4

@@ -1,7 +1,7 @@
 """Merging tile packages whose indexes stop at different levels, from the packages alone.
 
-There may be very many packages, so executors open their descriptors and files, and the driver never
-holds a list of them.
+There may be very many packages, so executors open their descriptors and files, and no list of them
+is ever collected.
 """
 
 from __future__ import annotations

@@ -159,10 +159,9 @@ def with_declaration(shards: DataFrame, srid: int) -> DataFrame:
         raise ValueError(f"SRID {srid} is none of {sorted(WELL_KNOWN_TEXT)}")
     kernel = partial(_declarations, wanted=GeographicSystem.parse(WELL_KNOWN_TEXT[srid].encode()))
     outputs = "fit string, crs_name string, semi_major double, inverse_flattening double"
-    read = batches.map_column(
-        shards.sparkSession, kernel, f"struct<{outputs}>"
-    ).asNondeterministic()
-    return shards.withColumn("prj", read("prj")).select(*shards.drop("prj").columns, "prj.*")
+    read = batches.map_column(shards.sparkSession, kernel, f"struct<{outputs}>")
+    declared = shards.withColumn("prj", read.asNondeterministic()("prj"))
+    return declared.select(*shards.drop("prj").columns, "prj.*")
 
 
 def as_records(features: DataFrame) -> DataFrame:
@@ -271,9 +270,8 @@ def _cut_portions(*columns: pa.Array, field: str | None) -> Iterator[tuple]:
         yield batches.one_row(row, "ok", len(shapes), table.is_number, None, None)
         for first in range(0, len(shapes), PORTION_RECORDS):
             some = slice(first, min(first + PORTION_RECORDS, len(shapes)))
-            values = {} if field else {
-                name: table.texts(name, some, encoding) for name in table.fields
-            }
+            names = () if field else table.fields
+            values = {name: table.texts(name, some, encoding) for name in names}
             attributes = [dict(zip(values, record)) for record in zip(*values.values())]
             portion = pa.record_batch(
                 [
