@@ -83,25 +83,28 @@ def line_fault(line: Column, rules: Rules = Rules()) -> Column:
     def count(pattern: str) -> Column:
         return F.regexp_count(line, F.lit(pattern))
 
-    def judge(n_words: Column) -> Column:
-        is_menu = let(
-            count(MENU_SEPARATOR),
-            lambda n: (n >= 2) & (n_words - n <= rules.max_menu_item_words * (n + 1)),
-        )
-        most_symbols = F.greatest(F.lit(2), rules.max_symbol_share * F.length(line))
-        most_shouts = F.greatest(F.lit(1), rules.max_shouted_share * n_words)
-        phrases = F.array(*map(F.lit, rules.boilerplate))
-        has_phrase = let(F.lower(line), lambda low: F.exists(phrases, lambda p: low.contains(p)))
-        return (
-            F.when(n_words == 0, None)
-            .when(is_menu, "navigation")
-            .when(count(SYMBOL) > most_symbols, "symbols")
-            .when(count(REPEATED_MARKS) > most_shouts, "shouting")
-            .when((n_words <= rules.max_notice_words) & has_phrase, "boilerplate")
-            .when((n_words <= rules.max_fragment_words) & ~line.rlike(SENTENCE_END), "fragment")
-        )
+    def has_at_most(n_words: int) -> Column:
+        return ~line.rlike(rf"\A(?:\s*+\S++){{{n_words + 1}}}")
 
-    return let(count(WORD), judge)
+    # All words of a line are counted only once something rarer has been found in it.
+    is_menu = let(
+        count(MENU_SEPARATOR),
+        lambda n: (n >= 2) & (count(WORD) - n <= rules.max_menu_item_words * (n + 1)),
+    )
+    is_shouted = let(
+        count(REPEATED_MARKS), lambda n: (n >= 2) & (n > rules.max_shouted_share * count(WORD))
+    )
+    is_noise = let(count(SYMBOL), lambda n: (n > 2) & (n > rules.max_symbol_share * F.length(line)))
+    phrases = F.array(*map(F.lit, rules.boilerplate))
+    has_phrase = let(F.lower(line), lambda low: F.exists(phrases, lambda one: low.contains(one)))
+    return (
+        F.when(has_at_most(0), None)
+        .when(is_menu, "navigation")
+        .when(is_noise, "symbols")
+        .when(is_shouted, "shouting")
+        .when(has_at_most(rules.max_notice_words) & has_phrase, "boilerplate")
+        .when(has_at_most(rules.max_fragment_words) & ~line.rlike(SENTENCE_END), "fragment")
+    )
 
 
 def repeated_words(tokens: Column, width: int) -> Column:
@@ -125,9 +128,19 @@ def repeated_words(tokens: Column, width: int) -> Column:
         has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
         return F.when(has_repeats, let(starts, covered)).otherwise(0)
 
-    firsts = F.sequence(F.lit(1), F.size(tokens) - width + 1)
-    keys = F.transform(firsts, lambda first: F.xxhash64(F.slice(tokens, first, width)))
-    return F.when(F.size(tokens) > width, let(keys, count)).otherwise(0)
+    return F.when(F.size(tokens) > width, let(_window_hashes(tokens, width), count)).otherwise(0)
+
+
+def _window_hashes(tokens: Column, width: int) -> Column:
+    """A hash of every `width` consecutive words, from those of its two overlapping halves."""
+    if width == 1:
+        return F.transform(tokens, lambda word: F.xxhash64(word))
+
+    def joined(halves: Column) -> Column:
+        seconds = F.slice(halves, width // 2 + 1, F.size(halves))
+        return F.transform(seconds, lambda second, i: F.xxhash64(halves[i], second))
+
+    return let(_window_hashes(tokens, width - width // 2), joined)
 
 
 def _assessment(text: Column, rules: Rules) -> Column:
