@@ -95,13 +95,13 @@ class Words:
     per_text: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Words:
-        """Split texts without nulls. `starts` and `ends` count the bytes of the whole batch."""
+    def of(cls, texts: pa.Array, cuts: np.ndarray | int = 0) -> Words:
+        """Split texts without nulls, also before any `cuts`. Places count the bytes of the batch."""
         data, bounds = unpack(texts)
         inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
         is_edge = np.zeros(len(data) + 1, bool)
         is_edge[1:-1] = inside[1:] != inside[:-1]
-        is_edge[bounds] = True
+        is_edge[bounds] = is_edge[cuts] = True
         starts = np.flatnonzero(is_edge[:-1] & inside)
         ends = np.flatnonzero(is_edge[1:] & inside) + 1
         values = pack(data[inside], ragged.offsets(ends - starts))

@@ -16,14 +16,14 @@ ID_TYPE = np.dtype("<u4")
 # About 60 MB in each Python worker. The frequent words are among the first that it meets.
 REMEMBERED_WORDS = 400_000
 _WORDS_PER_CALL = 2_000
-_PROBE = " It's\tone  test,\r\n\x0b\x0ć of 12 words. "
+_PROBE = " It's\tone  test,\r\n\x0b\x0ć of 12 WORDS. So.,to.speak... it's, e.g.5"
 
 
 class WordTokenizer:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
-    A tokenizer that drops white space treats every word alone, so the ids of a word can be reused.
-    Any other tokenizer is given the whole texts.
+    A tokenizer that drops white space and parts letters from punctuation treats every word alone,
+    so the ids of a word can be reused. Any other tokenizer is given the whole texts.
     """
 
     def __init__(self, path: str | Path) -> None:
@@ -31,16 +31,20 @@ class WordTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
-        word_by_word = [i for word in _PROBE.split() for i in self._ids(word)]
-        self._drops_white_space = word_by_word == self._ids(_PROBE)
+        self._is_wordwise = self._word_by_word(pa.array([_PROBE]))[0].tolist() == self._ids(_PROBE)
 
     def encode(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of each text in it."""
-        if not self._drops_white_space:
-            packed = [np.array(self._ids(text), ID_TYPE).tobytes() for text in strings.to_pylist()]
-            return texts.unpack(pa.array(packed, pa.large_binary()), ID_TYPE)
+        if self._is_wordwise:
+            return self._word_by_word(strings)
+        packed = [np.array(self._ids(text), ID_TYPE).tobytes() for text in strings.to_pylist()]
+        return texts.unpack(pa.array(packed, pa.large_binary()), ID_TYPE)
 
-        words = texts.Words.of(strings)
+    def _word_by_word(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, _ = texts.unpack(strings)
+        stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+        follows_letter = (data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))
+        words = texts.Words.of(strings, stops[follows_letter])
         coded = words.values.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         packed = np.fromiter(map(self._known.get, distinct), object, len(distinct))

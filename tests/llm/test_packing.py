@@ -1,7 +1,6 @@
 """Power-of-two packing against the tokenizer itself."""
 
 import zlib
-from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +39,8 @@ def expected_pieces(rows, path, max_length=4096):
             start += length
 
 
-@settings(max_examples=150)
-@given(st.lists(st.text() | st.text(" \n ́'sΣé1.,"), min_size=1, max_size=5))
+@settings(max_examples=500)
+@given(st.lists(st.text() | st.text(" \n ́'sSJ\u030cΣé1.,"), min_size=1, max_size=5))
 def test_reused_words_give_the_tokenizers_own_ids(tokenizers, texts):
     ids, bounds = tokenizers[0].encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [
