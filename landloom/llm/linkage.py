@@ -35,7 +35,9 @@ class Linkage:
     """The groups of the nodes in stored (node, content) rows, under a test of two contents."""
 
     def __init__(
-        self, contents: DataFrame, are_linked: Callable[[pa.Array, pa.Array], np.ndarray], keep: Keep
+        self, contents: DataFrame, are_linked: Callable[
+            [pa.Array, pa.Array], np.ndarray
+        ], keep: Keep
     ) -> None:
         self._contents, self._are_linked, self._keep = contents, are_linked, keep
         self._n_grouped = 0

@@ -80,13 +80,13 @@ class Forest:
                 np.multiply(values, factor, permuted), starts
             )
         labels = texts.mixed(least.ravel()).astype(np.uint8)
-        return texts.pack(labels, np.arange(len(bounds)) * self.n_labels)
+        return ragged.pack(labels, np.arange(len(bounds)) * self.n_labels)
 
     def plausible(self, left: pa.Array, right: pa.Array, percent: int) -> Iterator[tuple]:
         """The pairs of signatures within five deviations of `percent`, and their equal labels."""
         share = percent / 100
         least = self.n_labels * share - 5 * math.sqrt(self.n_labels * share * (1 - share))
-        is_equal = texts.unpack(left)[0] == texts.unpack(right)[0]
+        is_equal = ragged.unpack(left)[0] == ragged.unpack(right)[0]
         agreement = is_equal.reshape(-1, self.n_labels).sum(axis=1)
         yield np.flatnonzero(agreement >= least), agreement[agreement >= least]
 
@@ -100,7 +100,7 @@ class Forest:
         Yield each node that has candidates or lies in an open region, with both. A region is open
         if it had to be split, or if it may go on beyond this stretch.
         """
-        labels, nodes = texts.unpack(paths)[0].reshape(len(paths), -1), nodes.to_numpy()
+        labels, nodes = ragged.unpack(paths)[0].reshape(len(paths), -1), nodes.to_numpy()
         common = np.logical_and.accumulate(labels[1:] == labels[:-1], axis=1).sum(axis=1) - 1
         common, places = np.append(common, -1), np.arange(len(nodes))
 

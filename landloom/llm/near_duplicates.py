@@ -39,12 +39,12 @@ def find_groups(
 
     def sign(strings: pa.Array) -> tuple:
         shingles, bounds = minhash.shingle_sets(strings, shingle_words)
-        digests = texts.digests(texts.pack(shingles, bounds))
-        packed = texts.pack(digests.ravel(), 2 * np.arange(len(bounds)))
+        digests = texts.digests(ragged.pack(shingles, bounds))
+        packed = ragged.pack(digests.ravel(), 2 * np.arange(len(bounds)))
         return np.diff(bounds), packed, forest.signatures(shingles, bounds)
 
     def full_sets(strings: pa.Array) -> tuple:
-        return (texts.pack(*minhash.shingle_sets(strings, shingle_words)),)
+        return (ragged.pack(*minhash.shingle_sets(strings, shingle_words)),)
 
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     with storage.scratch(docs.sparkSession, "forest") as keep:
@@ -149,7 +149,7 @@ def _remaining_pairs(suspects: DataFrame, percent: int, keep: Keep) -> DataFrame
     """
 
     def listed(packed: pa.Array) -> tuple:
-        shingles, bounds = texts.unpack(packed, np.int64)
+        shingles, bounds = ragged.unpack(packed, np.int64)
         return np.diff(bounds), ragged.nest(np.diff(bounds), shingles)
 
     own = ["node", "component"]

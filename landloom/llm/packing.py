@@ -48,7 +48,7 @@ def cut_pieces(
             lengths = np.repeat(np.tile(powers, len(rows)), digits.ravel())
             owners, cuts = ragged.owners(digits.sum(axis=1)), ragged.offsets(lengths)
             starts = cuts[:-1] - ragged.offsets(totals)[owners]
-            yield rows[owners], starts, lengths, totals[owners], texts.pack(ids, cuts)
+            yield rows[owners], starts, lengths, totals[owners], ragged.pack(ids, cuts)
 
     outputs = "start bigint, length bigint, doc_tokens bigint, ids binary"
     return batches.map_rows(docs, cut, ["text"], outputs, ["doc_id"])

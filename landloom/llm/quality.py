@@ -62,8 +62,8 @@ def assess(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     - text: the lines that pass
     - kept: it neither failed the base measures nor lost too much
 
-    A null or empty text has no words and is rejected. Texts of any length are judged whole. Rows are
-    independent: repeated rows and null ids come back as they are, and no rows give none.
+    A null or empty text has no words and is rejected. Texts of any length are judged whole. Rows
+    are independent: repeated rows and null ids come back as they are, and no rows give none.
     """
     return docs.select("doc_id", F.inline(F.array(_assessment(or_empty("text"), rules))))
 

@@ -113,7 +113,7 @@ def merge_sketches(parts: pa.Table) -> pa.Table:
     """Merge the blocks' parts of one shard. Answer each part with a flag per entry."""
     codes, bounds = _flat(parts, "codes", np.uint32)
     is_repeated = estimate_counts(codes, _flat(parts, "counts", np.uint8)[0]) >= 2
-    flags = texts.pack(is_repeated.view(np.uint8), bounds).cast(pa.binary())
+    flags = ragged.pack(is_repeated.view(np.uint8), bounds).cast(pa.binary())
     return parts.select(["block", "shard"]).append_column("is_repeated", flags)
 
 
@@ -222,7 +222,7 @@ def _without(
     strings: pa.Array, words: texts.Words, rows: np.ndarray, first: np.ndarray, end: np.ndarray
 ) -> pa.Array:
     """Cut out runs of words with the space before them, or after them where they open a text."""
-    data, bounds = texts.unpack(strings.fill_null(""))
+    data, bounds = ragged.unpack(strings.fill_null(""))
     word_bounds = ragged.offsets(words.per_text)
     opens, closes = first == word_bounds[rows], end == word_bounds[rows + 1]
     next_word = np.where(closes, bounds[rows + 1], words.starts.take(end, mode="clip"))
@@ -232,12 +232,12 @@ def _without(
     edges = np.concatenate(([0], np.column_stack((cut_from, cut_to)).ravel(), [len(data)]))
     stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
     lost = np.bincount(rows, cut_to - cut_from, len(strings)).astype(np.int64)
-    left = texts.pack(data[stays], bounds - ragged.offsets(lost)).cast(strings.type)
+    left = ragged.pack(data[stays], bounds - ragged.offsets(lost)).cast(strings.type)
     return pc.if_else(strings.is_valid(), left, None)
 
 
 def _flat(table: pa.Table, name: str, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    return texts.unpack(table[name].combine_chunks(), dtype)
+    return ragged.unpack(table[name].combine_chunks(), dtype)
 
 
 def _table(names: tuple[str, ...], columns: tuple) -> pa.Table:

@@ -65,7 +65,7 @@ class PieceModel:
         self.is_byte = np.isin(np.arange(self.size), self.byte_ids)
         self.is_piece = np.isin(np.arange(self.size), list(pieces.values()))
 
-        ids, _ = texts.unpack(self.encode(pa.array([_PROBE])), ID_TYPE)
+        ids, _ = ragged.unpack(self.encode(pa.array([_PROBE])), ID_TYPE)
         if ids.tolist() != source.encode(_PROBE, add_bos=True, add_eos=True):
             raise ValueError(f"{path} is not a BPE model with byte fallback and no normalization")
 
@@ -73,7 +73,7 @@ class PieceModel:
         """The packed ids of each text, from the begin id to the end id."""
         spaced = pc.replace_substring(strings, SPACE_MARK, " ")
         led = pc.if_else(pc.equal(spaced, ""), spaced, pc.binary_replace_slice(spaced, 0, 0, " "))
-        data, bounds = texts.unpack(led)
+        data, bounds = ragged.unpack(led)
 
         # No piece holds a space after anything else, so no merge crosses such a place.
         is_space = data == 0x20
@@ -81,19 +81,19 @@ class PieceModel:
         is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = texts.pack(data, cuts).dictionary_encode()
+        words = ragged.pack(data, cuts).dictionary_encode()
 
         symbols, sizes = merge_words(*self._letters(words.dictionary), self.merges)
-        per_word = texts.pack(symbols.astype(ID_TYPE), ragged.offsets(sizes))
-        ids, word_bounds = texts.unpack(per_word.take(words.indices), ID_TYPE)
+        per_word = ragged.pack(symbols.astype(ID_TYPE), ragged.offsets(sizes))
+        ids, word_bounds = ragged.unpack(per_word.take(words.indices), ID_TYPE)
         bounds = word_bounds[np.searchsorted(cuts, bounds)]
         marks = np.tile([self.begin, self.end], len(strings))
         marked = np.insert(ids, np.repeat(bounds, 2)[1:-1], marks)
-        return texts.pack(marked, bounds + 2 * np.arange(len(bounds)))
+        return ragged.pack(marked, bounds + 2 * np.arange(len(bounds)))
 
     def _letters(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A symbol for each character, or for each byte of a character that has no piece."""
-        data, bounds = texts.unpack(words)
+        data, bounds = ragged.unpack(words)
         points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
         is_first = data & 0xC0 != 0x80
         known = self.symbol_of.take(points, mode="clip")[np.cumsum(is_first) - 1]
@@ -103,9 +103,9 @@ class PieceModel:
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """The text of each list of packed ids. A byte that fits no character gives U+FFFD."""
-        ids, bounds = texts.unpack(packed, ID_TYPE)
-        data, id_bounds = texts.unpack(self.surfaces.take(ids))
-        joined = texts.pack(data, id_bounds[bounds]).to_numpy(zero_copy_only=False)
+        ids, bounds = ragged.unpack(packed, ID_TYPE)
+        data, id_bounds = ragged.unpack(self.surfaces.take(ids))
+        joined = ragged.pack(data, id_bounds[bounds]).to_numpy(zero_copy_only=False)
         first_shown = np.searchsorted(id_bounds, id_bounds[bounds[:-1]], "right") - 1
 
         # An id without text ends a run of bytes, even in the middle of a character.

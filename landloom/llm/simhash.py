@@ -35,14 +35,16 @@ _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 def normal_words(lines: pa.Array) -> texts.Words:
     """The words of lines in lower case, with punctuation and symbols read as spaces."""
     lines = pc.replace_substring_regex(pc.utf8_lower(lines), _OTHER_PUNCTUATION, " ")
-    data, bounds = texts.unpack(pc.replace_substring_regex(lines, _UNSPACED, r" \0 "))
+    data, bounds = ragged.unpack(pc.replace_substring_regex(lines, _UNSPACED, r" \0 "))
     plain = np.frombuffer(data.tobytes().translate(_ASCII_TO_WORDS), np.uint8)
-    return texts.Words.of(texts.pack(plain, bounds))
+    return texts.Words.of(ragged.pack(plain, bounds))
 
 
 def spellings(words: texts.Words) -> pa.Array:
     """Each line's words joined by one space."""
-    return pc.binary_join(ragged.nest(words.per_text, words.values), pa.scalar(b" ", pa.large_binary()))
+    return pc.binary_join(
+        ragged.nest(words.per_text, words.values), pa.scalar(b" ", pa.large_binary())
+    )
 
 
 def fingerprints(words: texts.Words) -> np.ndarray:
@@ -72,7 +74,7 @@ def table_masks(radius: int, n_fingerprints: int) -> list[int]:
 
 
 def with_a_neighbour(prints: DataFrame, radius: int) -> DataFrame:
-    """Each distinct `fingerprint` of a stored table that has others `near` it, with some of them."""
+    """Each distinct `fingerprint` of a stored table that has others `near` it, with a few."""
 
     def search(masks: np.ndarray, values: np.ndarray) -> tuple:
         values = values[np.argsort(values & masks[-1])]
@@ -97,8 +99,8 @@ def across_components(prints: DataFrame, radius: int, limit: int) -> DataFrame:
     """Close pairs (a, b) of stored (fingerprint, component, node) rows from different components.
 
     A row stops looking in a table once it has `limit` partners, and then reports just one of them,
-    with `has_more`. If none does, the pairs are complete, and each comes only from the first table in
-    which its ends meet. Rows of one component are never compared.
+    with `has_more`. If none does, the pairs are complete, and each comes only from the first table
+    in which its ends meet. Rows of one component are never compared.
     """
 
     def search(masks: np.ndarray, *columns: np.ndarray) -> tuple:
@@ -138,7 +140,9 @@ def _join(prints: DataFrame, radius: int, search: Callable[..., tuple], outputs:
             yield np.zeros_like(shards), np.full_like(shards, table), shards, *packed
 
     def search_shard(table: int, _shard: int, *columns: pa.Array) -> Iterator[tuple]:
-        yield search(masks[: table + 1], *(texts.unpack(column, np.int64)[0] for column in columns))
+        yield search(
+            masks[: table + 1], *(ragged.unpack(column, np.int64)[0] for column in columns)
+        )
 
     packed = ", ".join(f"{name} binary" for name in names)
     dealt = batches.map_rows(prints, deal, names, f"table bigint, shard bigint, {packed}")

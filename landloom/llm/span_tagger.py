@@ -36,7 +36,7 @@ class Tokens:
         coded = words.values.dictionary_encode()
         lowered = pc.utf8_lower(coded.dictionary.view(pa.large_string()))
         bare = pc.utf8_trim(lowered, _PUNCTUATION).view(pa.large_binary()).dictionary_encode()
-        data, bounds = texts.unpack(bare.dictionary)
+        data, bounds = ragged.unpack(bare.dictionary)
         data, sizes = np.append(data, np.zeros(STEM_BYTES[-1], np.uint8)), np.diff(bounds)
 
         stems, features = np.zeros(len(sizes), np.uint64), [texts.digests(bare.dictionary)[:, 0]]
@@ -85,7 +85,7 @@ class Tokens:
 
     def _in_code_points(self, *places: np.ndarray) -> list[np.ndarray]:
         """The bounds of the texts, then `places`, counted in code points instead of bytes."""
-        data, bounds = texts.unpack(self.strings)
+        data, bounds = ragged.unpack(self.strings)
         trailing = np.flatnonzero(data & 0xC0 == 0x80)
         return [some - np.searchsorted(trailing, some) for some in (bounds, *places)]
 

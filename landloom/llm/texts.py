@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from numpy.typing import DTypeLike
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
@@ -56,23 +55,6 @@ def shared(frame: DataFrame, model: object) -> Broadcast:
     return frame.sparkSession.sparkContext.broadcast(model)
 
 
-def unpack(values: pa.Array, dtype: DTypeLike = np.uint8) -> tuple[np.ndarray, np.ndarray]:
-    """Strings or binary values as one flat array of `dtype`, and the bounds of each in it."""
-    values = values.cast(pa.large_binary())
-    _, bounds, data = values.buffers()
-    bounds = np.frombuffer(bounds, np.int64)[values.offset : values.offset + len(values) + 1]
-    flat = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(dtype)
-    return flat, (bounds - bounds[0]) // flat.itemsize
-
-
-def pack(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The stretches of `flat` between consecutive `bounds`, each as one binary value."""
-    buffers = [bounds.astype(np.int64) * flat.itemsize, np.ascontiguousarray(flat)]
-    return pa.Array.from_buffers(
-        pa.large_binary(), len(bounds) - 1, [None, *map(pa.py_buffer, buffers)]
-    )
-
-
 def pack_by(destinations: np.ndarray, *columns: np.ndarray) -> tuple:
     """One row per destination: its number, and its elements of each column as a binary value.
 
@@ -81,7 +63,7 @@ def pack_by(destinations: np.ndarray, *columns: np.ndarray) -> tuple:
     narrow = destinations.astype(np.min_scalar_type(int(destinations.max(initial=0))))
     order = np.argsort(narrow, kind="stable")
     starts, sizes = ragged.groups(narrow[order])
-    packed = (pack(column[order], ragged.offsets(sizes)) for column in columns)
+    packed = (ragged.pack(column[order], ragged.offsets(sizes)) for column in columns)
     return narrow[order[starts]].astype(np.int64), *packed
 
 
@@ -96,15 +78,15 @@ class Words:
 
     @classmethod
     def of(cls, texts: pa.Array, cuts: np.ndarray | int = 0) -> Words:
-        """Split texts without nulls, also before any `cuts`. Places count the bytes of the batch."""
-        data, bounds = unpack(texts)
+        """Split texts without nulls, also before any `cuts`. Places count the batch's bytes."""
+        data, bounds = ragged.unpack(texts)
         inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
         is_edge = np.zeros(len(data) + 1, bool)
         is_edge[1:-1] = inside[1:] != inside[:-1]
         is_edge[bounds] = is_edge[cuts] = True
         starts = np.flatnonzero(is_edge[:-1] & inside)
         ends = np.flatnonzero(is_edge[1:] & inside) + 1
-        values = pack(data[inside], ragged.offsets(ends - starts))
+        values = ragged.pack(data[inside], ragged.offsets(ends - starts))
         return cls(values, starts, ends, np.diff(np.searchsorted(starts, bounds)))
 
     def hashes(self, lanes: int = 1) -> list[np.ndarray]:

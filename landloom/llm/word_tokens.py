@@ -38,10 +38,10 @@ class WordTokenizer:
         if self._is_wordwise:
             return self._word_by_word(strings)
         packed = [np.array(self._ids(text), ID_TYPE).tobytes() for text in strings.to_pylist()]
-        return texts.unpack(pa.array(packed, pa.large_binary()), ID_TYPE)
+        return ragged.unpack(pa.array(packed, pa.large_binary()), ID_TYPE)
 
     def _word_by_word(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, _ = texts.unpack(strings)
+        data, _ = ragged.unpack(strings)
         stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
         follows_letter = (data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))
         words = texts.Words.of(strings, stops[follows_letter])
@@ -54,7 +54,9 @@ class WordTokenizer:
             packed[some] = self._encode_words(distinct[some])
             if len(self._known) < REMEMBERED_WORDS:
                 self._known.update(zip(distinct[some], packed[some]))
-        ids, bounds = texts.unpack(pa.array(packed, pa.large_binary()).take(coded.indices), ID_TYPE)
+        ids, bounds = ragged.unpack(
+            pa.array(packed, pa.large_binary()).take(coded.indices), ID_TYPE
+        )
         return ids, bounds[ragged.offsets(words.per_text)]
 
     def _ids(self, text: str) -> list[int]:
@@ -65,4 +67,4 @@ class WordTokenizer:
             [word.decode() for word in words], is_pretokenized=True, add_special_tokens=False
         )
         bounds = np.searchsorted(found.word_ids, np.arange(len(words) + 1))
-        return texts.pack(np.array(found.ids, ID_TYPE), bounds).to_numpy(zero_copy_only=False)
+        return ragged.pack(np.array(found.ids, ID_TYPE), bounds).to_numpy(zero_copy_only=False)

@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from landloom.llm import minhash, near_duplicates, texts
+from landloom.kernels import ragged
+from landloom.llm import minhash, near_duplicates
 from landloom.llm.minhash import Forest
 from tests.llm import samples
 from tests.llm.conftest import CLASHING
@@ -73,7 +74,7 @@ def test_labels_agree_as_often_as_the_sets_do():
         words = [f"w{seed}.{n}" for n in range(100)]
         halves += [" ".join(words[:90]), " ".join(words[10:])]
     signatures = Forest().signatures(*minhash.shingle_sets(pa.array(halves), 1))
-    labels = texts.unpack(signatures)[0].reshape(200, 2, -1)
+    labels = ragged.unpack(signatures)[0].reshape(200, 2, -1)
     agreement = (labels[:, 0] == labels[:, 1]).mean(axis=1)
     assert agreement.mean() == pytest.approx(0.8, abs=0.01) and agreement.std() < 0.04
 
