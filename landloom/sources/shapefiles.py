@@ -176,8 +176,7 @@ def write_shards(
     """Write stored records (stem, feature_id, label) as one shapefile per `stem`, in id order.
 
     The records were encoded all over the cluster; one task merely streams them into their file.
-    Only a stem beyond the format's limit goes on in `<stem>.v00001.shp` and so on, still in id
-    order.
+    Only a stem beyond the format's limit goes on in `<stem>.v<number>.shp`, still in id order.
 
     Returns one row per file: stem, volume, path, n_records, n_parts, n_vertices and label_sum.
     """

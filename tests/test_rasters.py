@@ -71,7 +71,9 @@ def test_edges_through_cell_centres_follow_the_rule_despite_rounding(table, digi
 def test_a_cell_centre_on_a_pixel_corner_takes_the_pixel_to_the_south_east(table):
     pixels = [[row % 2 * 2 + column % 2 for column in range(200)] for row in range(200)]
     image = codecs.tiff_file(pixels, made_up.at(0, 0), shapes.CELL / 2)
-    found = images.read_patches(table("raster_files", [("a.tif", None, image)]), Grid())
+    found = images.grid_patches(
+        images.scan(table("raster_files", [("a.tif", None, image)]))[1], Grid()
+    )
     assert Counter(cells_of(found).values()) == {3: 100 * 100}
 
 

@@ -43,7 +43,8 @@ def test_shards_hold_exactly_the_valid_rows_with_solid_rings(
     assert in_file_order == sorted((*row[:3], shapes.clockwise(row[3])) for row in valid)
     sizes = {path.name: path.stat().st_size for path in folder.glob("*.shp")}
     assert {row.path for row in report.read("files").collect()} == sizes.keys()
-    assert max(sizes.values()) <= limit and ("source_1.v00001.shp" in sizes) == (limit == 25_000)
+    assert max(sizes.values()) <= limit
+    assert any(name.startswith("source_1.v") for name in sizes) == (limit == 25_000)
     reasons = Counter(row.reason for row in report.read("quarantine").collect())
     assert (
         reasons.keys() == {"unsound", "no_label"}
