@@ -13,6 +13,7 @@ levels are taken in several passes, each continuing only inside the tiles that w
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -178,6 +179,10 @@ def reached_tiles(
 
 
 def _end_of_pass(ranges: DataFrame, scheme: TileScheme, first: int) -> int:
+    # No level has more pairs than the last, so that one alone usually settles it.
+    finest = replace(scheme, min_scale=scheme.max_scale)
+    if all(level.is_affordable for level in pair_counts(ranges, finest).collect()):
+        return scheme.last_level
     too_deep = [row.z for row in pair_counts(ranges, scheme).where("NOT is_affordable").collect()]
     return max(first, min(too_deep) - 1) if too_deep else scheme.last_level
 
