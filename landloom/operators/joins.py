@@ -11,6 +11,8 @@ from landloom import runtime
 from landloom.functions.grids import each
 
 LANE_ROWS = 1_000_000
+# A row that carries a whole document, or that meets many others, costs about this many plain ones.
+HEAVY_ROW_COST = 50
 # This bounds the broadcast. Any further key holds less than a ten-thousandth of the rows.
 HOTTEST_KEYS = 10_000
 
@@ -19,12 +21,41 @@ MAX_RECTANGLES = 32
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join `rows` to a narrow `lookup`: broadcast if its counted rows are few, else salted."""
-    lookup = runtime.checkpoint(lookup)
-    if (n_rows := lookup.count()) > runtime.MAX_BROADCAST_ROWS:
-        return salted_join(rows, lookup, keys, how)
+    return stored_lookup_join(rows, runtime.checkpoint(lookup), keys, how)
+
+
+def stored_lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
+    n_rows: int | None = None,
+) -> DataFrame:
+    """Like `lookup_join`, for a `lookup` that is stored already and has `n_rows`, if known."""
+    n_rows = lookup.count() if n_rows is None else n_rows
+    if n_rows > runtime.MAX_BROADCAST_ROWS:
+        return salted_join(rows, lookup, keys, how, counts)
     return rows.join(runtime.sized_for_join(lookup, n_rows), list(keys), how)
 
 
+def with_both_ends(pairs: DataFrame, values: DataFrame, max_degree: int) -> DataFrame:
+    """Add `of_a` and `of_b` to pairs (a, b) from stored (node, value) rows, which may be wide.
+
+    No node is in more than `max_degree` pairs. If that many overfill a lane, the pairs are read
+    once more for each end to find the hubs, and these are salted.
+    """
+    joined = pairs
+    for end in ("a", "b"):
+        of_end = values.toDF(end, f"of_{end}")
+        if max_degree * HEAVY_ROW_COST <= LANE_ROWS:
+            joined = joined.join(of_end.hint("merge"), end)
+        else:
+            degrees = pairs.groupBy(end).count()
+            joined = salted_join(joined, of_end, [end], counts=degrees, row_cost=HEAVY_ROW_COST)
+    return joined
+
+
 def rectangles_around(cells: DataFrame) -> list[tuple[int, int, int, int]]:
     """A few (left, top, right, bottom) that hold all rows (column, row), however many there are.
 
@@ -52,6 +83,7 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     counts: DataFrame | None = None,
+    row_cost: int = 1,
 ) -> DataFrame:
     """Join `rows` to a `lookup` that has few rows per key; inner, left, semi or anti.
 
@@ -60,12 +92,13 @@ def salted_join(
     Neither side is ever broadcast on an estimate of its size.
 
     Finding the hot keys reads `rows` once more, unless `counts` already has each key's `count`.
+    A lane holds fewer rows the higher their `row_cost`. Null keys match nothing and take any lane.
     """
     keys = list(keys)
     counts = rows.groupBy(keys).count() if counts is None else counts
     hottest = (
-        counts.where(f"count > {LANE_ROWS}")
-        .selectExpr(*keys, f"ceil(count / {LANE_ROWS}) AS _lanes")
+        counts.where(f"count > {LANE_ROWS // row_cost}")
+        .selectExpr(*keys, f"ceil(count * {row_cost} / {LANE_ROWS}) AS _lanes")
         .orderBy(F.desc("_lanes"))
     )
     found = hottest.take(HOTTEST_KEYS)
@@ -73,7 +106,8 @@ def salted_join(
         return rows.join(lookup.hint("merge"), keys, how)
 
     hot = F.broadcast(rows.sparkSession.createDataFrame(found, hottest.schema))
-    own_lane = F.pmod(F.xxhash64(*rows.columns), F.expr("nvl(_lanes, 1)"))
+    draw, has_null = F.xxhash64(*rows.columns), F.array_max(F.array(*map(F.isnull, keys)))
+    own_lane = F.when(has_null, draw).otherwise(F.pmod(draw, F.expr("nvl(_lanes, 1)")))
     dealt = rows.join(hot, keys, "left").withColumn("_lane", own_lane)
     repeated = lookup.join(hot, keys, "left").withColumn("_lane", each(0, "nvl(_lanes, 1) - 1"))
     joined = dealt.join(repeated.drop("_lanes").hint("merge"), [*keys, "_lane"], how)

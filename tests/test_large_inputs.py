@@ -92,6 +92,28 @@ def test_a_salted_join_equals_the_plain_one(spark, monkeypatch, how):
     assert_same_rows(salted.collect(), rows.join(lookup, "key", how).collect())
 
 
+def test_rows_with_a_null_key_are_spread_over_the_tasks(skew_sensitive, monkeypatch):
+    monkeypatch.setattr(joins, "LANE_ROWS", 50)
+    skew_sensitive.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = skew_sensitive.range(900).selectExpr("if(id < 800, NULL, id) AS key", "id")
+    joined = joins.salted_join(rows, skew_sensitive.range(900).toDF("key"), ["key"], "left")
+    assert max(rows_per_task(joined)) < 300
+
+
+def test_the_pairs_of_a_hub_are_spread_over_the_tasks(skew_sensitive, monkeypatch):
+    monkeypatch.setattr(joins, "LANE_ROWS", 10 * joins.HEAVY_ROW_COST)
+    skew_sensitive.conf.set("spark.sql.adaptive.enabled", "false")
+    pairs = skew_sensitive.range(1, 900).selectExpr("id AS a", "id div 890 AS b")
+    values = skew_sensitive.range(900).selectExpr("id", "-id")
+    joined = joins.with_both_ends(pairs, values, max_degree=899)
+    assert max(rows_per_task(joined)) < 300
+    assert joined.where("of_a = -a AND of_b = -b").count() == joined.count() == 899
+
+
+def rows_per_task(frame):
+    return Counter(frame.select(F.spark_partition_id(), "*").toArrow()[0].to_pylist()).values()
+
+
 @pytest.fixture
 def skew_sensitive(spark):
     """A session in which a few kilobytes already count as a skewed partition."""
