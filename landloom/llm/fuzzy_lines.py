@@ -24,6 +24,7 @@ from landloom.llm import edit_distance, simhash, storage, texts
 from landloom.llm.expressions import WORD, id_order, let
 from landloom.llm.linkage import Linkage
 from landloom.llm.storage import Keep
+from landloom.operators.joins import HEAVY_ROW_COST, salted_join, stored_lookup_join
 
 # Each search for further links lets a line have this many times the partners of the one before.
 WIDENING = 8
@@ -97,15 +98,15 @@ def _group_similar(
         .where("n_lines > 1 OR near IS NOT NULL")
         .drop("n_lines")
     )
-    involved = keep(lines.join(runtime.sized_for_join(busy), "fingerprint"))
+    involved = keep(stored_lookup_join(lines, busy, ["fingerprint"]))
 
     def are_similar(left: pa.Array, right: pa.Array) -> list[bool]:
         pairs = zip(left, right)
         return [edit_distance.are_similar(a.as_py(), b.as_py(), percent) for a, b in pairs]
 
     groups = Linkage(keep(_spellings(involved, docs)), are_similar, keep)
-    pivots = runtime.sized_for_join(busy.selectExpr("fingerprint AS near", "pivot AS b"))
-    between_pivots = busy.join(pivots, "near").selectExpr("pivot AS a", "b")
+    pivots = busy.selectExpr("fingerprint AS near", "pivot AS b")
+    between_pivots = stored_lookup_join(busy, pivots, ["near"]).selectExpr("pivot AS a", "b")
     groups.confirm(between_pivots.union(involved.select("pivot", "node")))
     _link_the_rest(involved.select("node", "fingerprint"), groups, radius, keep)
     return groups.label(involved.select("node", "first"))
@@ -120,7 +121,7 @@ def _link_the_rest(lines: DataFrame, groups: Linkage, radius: int, keep: Keep) -
     limit = WIDENING
     while True:
         labelled, same = groups.label(lines), ["fingerprint", "component"]
-        prints = keep(labelled.groupBy(same).agg(F.min("node").alias("node")))
+        prints = keep(labelled.groupBy(same).agg(F.expr("min(node) node"), F.expr("count(*) count")))
         found = simhash.across_components(prints, radius, limit)
         pairs = keep(found.groupBy("a", "b").agg(F.max("has_more").alias("has_more")))
         if pairs.where("has_more").isEmpty():
@@ -128,10 +129,16 @@ def _link_the_rest(lines: DataFrame, groups: Linkage, radius: int, keep: Keep) -
         groups.confirm(pairs)
         limit *= WIDENING
 
-    members = labelled.withColumnRenamed("node", "line").join(runtime.sized_for_join(prints), same)
+    if pairs.isEmpty():
+        return
+    members = stored_lookup_join(
+        labelled.withColumnRenamed("node", "line"), prints, same, counts=prints
+    )
     for end in ("a", "b"):
-        lines_of = members.select(F.col("node").alias(end), "line").hint("merge")
-        pairs = pairs.join(lines_of, end).withColumn(end, F.col("line")).drop("line")
+        lines_of = members.selectExpr(f"node AS {end}", "line")
+        counts = prints.withColumnRenamed("node", end)
+        expanded = salted_join(lines_of, pairs, [end], counts=counts, row_cost=HEAVY_ROW_COST)
+        pairs = expanded.withColumn(end, F.col("line")).drop("line")
     groups.confirm(pairs)
 
 

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from landloom import batches, runtime
 from landloom.llm.storage import Keep
 from landloom.operators.components import connected_components
+from landloom.operators.joins import stored_lookup_join, with_both_ends
+
+PairTest = Callable[[pa.Array, pa.Array], np.ndarray]
 
 
 def ends(pairs: DataFrame) -> DataFrame:
@@ -24,29 +27,19 @@ def ends(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.explode(F.array("a", "b")).alias("node"))
 
 
-def with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Add `of_a` and `of_b` from stored (node, value) rows. Adaptive execution splits hubs."""
-    for end in ("a", "b"):
-        pairs = pairs.join(values.toDF(end, f"of_{end}").hint("merge"), end)
-    return pairs
-
-
 class Linkage:
     """The groups of the nodes in stored (node, content) rows, under a test of two contents."""
 
-    def __init__(
-        self, contents: DataFrame, are_linked: Callable[
-            [pa.Array, pa.Array], np.ndarray
-        ], keep: Keep
-    ) -> None:
+    def __init__(self, contents: DataFrame, are_linked: PairTest, keep: Keep) -> None:
         self._contents, self._are_linked, self._keep = contents, are_linked, keep
         self._n_grouped = 0
         self._groups = contents.select("node", F.col("node").alias("component")).limit(0)
 
     def label(self, rows: DataFrame, node: str = "node", name: str = "component") -> DataFrame:
         """Add the lowest node of the group of each row's `node`, which may be that node itself."""
-        groups = runtime.sized_for_join(self._groups.toDF(node, name), self._n_grouped)
-        return rows.join(groups, node, "left").withColumn(name, F.coalesce(name, node))
+        groups = self._groups.toDF(node, name)
+        joined = stored_lookup_join(rows, groups, [node], "left", n_rows=self._n_grouped)
+        return joined.withColumn(name, F.coalesce(name, node))
 
     def confirm(self, candidates: DataFrame) -> None:
         """Test the pairs (a, b) that would join two groups, and join those that pass."""
@@ -54,10 +47,10 @@ class Linkage:
         pairs = self._keep(labelled.where("in_a != in_b"))
         if not (n_pairs := pairs.count()):
             return
-        wanted = runtime.sized_for_join(ends(pairs), 2 * n_pairs)
+        wanted = runtime.sized_for_join(ends(pairs).distinct(), 2 * n_pairs)
         are_linked = self._are_linked
         passed = batches.map_rows(
-            with_both(pairs, self._contents.join(wanted, "node", "left_semi")),
+            with_both_ends(pairs, self._contents.join(wanted, "node", "left_semi"), n_pairs),
             lambda left, right: [(np.arange(len(left)), are_linked(left, right))],
             ["of_a", "of_b"],
             "is_link boolean",

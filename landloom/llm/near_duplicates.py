@@ -22,6 +22,7 @@ from landloom.llm import linkage, minhash, storage, texts
 from landloom.llm.linkage import Linkage
 from landloom.llm.minhash import Forest
 from landloom.llm.storage import Keep
+from landloom.operators.joins import HEAVY_ROW_COST, salted_join, stored_lookup_join, with_both_ends
 
 
 def find_groups(
@@ -72,10 +73,8 @@ def find_groups(
             suspects = sets.join(runtime.sized_for_join(unsettled, n_unsettled), "node")
             groups.confirm(_remaining_pairs(suspects, percent, keep))
 
-        copied = runtime.sized_for_join(nodes.where("copies > 1").select("digest", "node"))
-        own_node = F.when(F.col("doc_id").isNotNull(), F.coalesce("node", "doc_id"))
         result = (
-            groups.label(signed.join(copied, "digest", "left").withColumn("node", own_node))
+            groups.label(_with_node(signed, nodes))
             .groupBy("doc_id")
             .agg(
                 F.max("n_shingles").alias("n_shingles"),
@@ -100,6 +99,14 @@ def drop_near_duplicates(
     return single.select("row.*").union(once.select("row.*"))
 
 
+def _with_node(signed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each row's `doc_id`, `n_shingles` and `node`: the smallest id that has the same set."""
+    copied = nodes.where("copies > 1").selectExpr("digest", "node", "copies AS count")
+    joined = stored_lookup_join(signed.drop("signature"), copied, ["digest"], "left", counts=copied)
+    node = F.when(F.col("doc_id").isNotNull(), F.coalesce("node", "doc_id"))
+    return joined.select("doc_id", "n_shingles", node.alias("node"))
+
+
 def _walk_trees(nodes: DataFrame, forest: Forest) -> DataFrame:
     twice = F.concat("signature", "signature")
     paths = [
@@ -126,8 +133,9 @@ def _plausible_pairs(
         .selectExpr("least(node, other) AS a", "greatest(node, other) AS b")
         .distinct()
     )
+    max_degree = 2 * forest.trees * forest.leaf_size
     return batches.map_rows(
-        linkage.with_both(pairs, nodes.select("node", "signature")),
+        with_both_ends(pairs, nodes.select("node", "signature"), max_degree),
         lambda left, right: forest.plausible(left, right, percent),
         ["of_a", "of_b"],
         "agreement bigint",
@@ -136,9 +144,13 @@ def _plausible_pairs(
 
 def _in_mixed_regions(members: DataFrame, keep: Keep) -> DataFrame:
     """The (node, component) of the regions that hold more than one component."""
-    mixed = members.groupBy("region").agg(F.expr("min(component) < max(component) AS is_mixed"))
-    regions = runtime.sized_for_join(keep(mixed.where("is_mixed")))
-    return members.join(regions, "region", "left_semi").select("node", "component").distinct()
+    mixed = keep(
+        members.groupBy("region")
+        .agg(F.expr("min(component) < max(component) AS is_mixed"), F.expr("count(*) AS count"))
+        .where("is_mixed")
+    )
+    inside = stored_lookup_join(members, mixed, ["region"], "left_semi", counts=mixed)
+    return inside.select("node", "component").distinct()
 
 
 def _remaining_pairs(suspects: DataFrame, percent: int, keep: Keep) -> DataFrame:
@@ -159,7 +171,7 @@ def _remaining_pairs(suspects: DataFrame, percent: int, keep: Keep) -> DataFrame
 
     # `rest` counts a shingle and all that follow it, which bounds the overlap from there on.
     early = keep(
-        postings.join(runtime.sized_for_join(shared), "shingle")
+        stored_lookup_join(postings, shared, ["shingle"], counts=shared)
         .groupBy(*own, "size")
         .agg(F.expr("sort_array(collect_list((count, shingle))).shingle AS ordered"))
         .withColumn("n_early", F.expr(f"size(ordered) - (size * {percent} + 99) div 100 + 1"))
@@ -172,18 +184,21 @@ def _remaining_pairs(suspects: DataFrame, percent: int, keep: Keep) -> DataFrame
         early.groupBy("shingle", "component")
         .count()
         .groupBy("shingle")
-        .agg(F.max_by("component", "count").alias("commonest"), F.count("*").alias("n"))
-        .where("n > 1")
+        .agg(
+            F.max_by("component", "count").alias("commonest"),
+            F.count("*").alias("n_components"),
+            F.sum("count").alias("count"),
+        )
+        .where("n_components > 1")
     )
-    early = early.join(runtime.sized_for_join(contested), "shingle")
-    probes = early.where("component != commonest")
-    may_link = F.expr(
-        f"""p.shingle = e.shingle AND p.component != e.component
-        AND {100 + percent} * least(p.rest, e.rest) >= {percent} * (p.size + e.size)"""
+    early = stored_lookup_join(early, contested, ["shingle"], counts=contested)
+    probes = early.where("component != commonest").select(
+        "shingle", F.struct(*own, "size", "rest").alias("probe")
     )
     return (
-        probes.alias("p")
-        .join(early.alias("e").hint("merge"), may_link)
-        .selectExpr("least(p.node, e.node) AS a", "greatest(p.node, e.node) AS b")
+        salted_join(early, probes, ["shingle"], counts=contested, row_cost=HEAVY_ROW_COST)
+        .where("probe.component != component")
+        .where(f"{100 + percent} * least(probe.rest, rest) >= {percent} * (probe.size + size)")
+        .selectExpr("least(probe.node, node) AS a", "greatest(probe.node, node) AS b")
         .distinct()
     )

@@ -5,6 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from landloom import runtime
+from landloom.operators import joins
+
 # Names that the operators use for columns of their own.
 CLASHING = "row rest block id ids key line kept verdict n_words length start a b count x.y".split()
 
@@ -23,3 +26,10 @@ def documents(spark):
 @pytest.fixture(scope="session")
 def sample_folder():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture
+def at_scale(monkeypatch):
+    """The plans of a large corpus: no table is broadcast, and a hundred rows make a key hot."""
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "LANE_ROWS", 100)

@@ -79,9 +79,8 @@ def test_normal_forms_and_fingerprints():
     assert simhash.fingerprints(words).view(np.uint64).tolist() == list(map(fingerprint, spelled))
 
 
-@pytest.mark.parametrize("widening", [2, 8])
-def test_a_crowd_of_variants_and_anagrams(documents, monkeypatch, widening):
-    monkeypatch.setattr(fuzzy_lines, "WIDENING", widening)
+def crowd():
+    """Variants and anagrams of three lines, and one line that makes up a third of all."""
     draw, lines = random.Random(0), [samples.sentence(n) for n in range(150)]
     for n in range(500):
         words = samples.words(f"base{n % 3}", 40)
@@ -91,7 +90,18 @@ def test_a_crowd_of_variants_and_anagrams(documents, monkeypatch, widening):
         lines.append(" ".join(words[turn:] + words[:turn]))
     lines += [draw.choice(["Common line.", "COMMON, line!"]) for _ in range(310)]
     draw.shuffle(lines)
-    rows = [(draw.getrandbits(40), "\n".join(some)) for some in itertools.batched(lines, 4)]
+    return [(draw.getrandbits(40), "\n".join(some)) for some in itertools.batched(lines, 4)]
+
+
+@pytest.mark.parametrize("widening", [2, 8])
+def test_a_crowd_of_variants_and_anagrams(documents, monkeypatch, widening):
+    monkeypatch.setattr(fuzzy_lines, "WIDENING", widening)
+    rows = crowd()
+    assert_same_rows(fuzzy_lines.dedup_lines(documents(rows)).collect(), brute_force(rows))
+
+
+def test_salted_joins_keep_the_same_lines(documents, at_scale):
+    rows = crowd()
     assert_same_rows(fuzzy_lines.dedup_lines(documents(rows)).collect(), brute_force(rows))
 
 

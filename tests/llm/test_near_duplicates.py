@@ -57,6 +57,12 @@ def test_crowded_regions_lose_no_link(documents, forest):
     assert_same_rows(groups.collect(), brute_force(rows, 4))
 
 
+def test_salted_joins_give_the_same_groups(documents, at_scale):
+    rows = crowd()
+    groups = near_duplicates.find_groups(documents(rows), 4)
+    assert_same_rows(groups.collect(), brute_force(rows, 4))
+
+
 def test_one_row_of_each_group_stays_with_its_columns(documents):
     rows = [*samples.odd_rows(), (500, samples.prose("long", 1500) + " and more")]
     kept = set(rows) - {rows[-1], (2**62, samples.prose("same"))}
