@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landloom import runtime
 from landloom.llm import (
     fuzzy_lines,
     near_duplicates,
@@ -17,6 +16,7 @@ from landloom.llm import (
 )
 from landloom.llm.expressions import or_empty, words
 from landloom.llm.tables import read_table, tokenizer_file
+from landloom.operators.joins import lookup_join
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -49,7 +49,7 @@ def spot_signature_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of equal fingerprints, and how many others are 80% like that."""
     members, links = spot_signatures.match(read_table(spark, data_dir, "documents"))
     counts = links.selectExpr("explode(array(a, b)) AS class_id").groupBy("class_id").count()
-    counted = members.join(runtime.lookup_side(counts), "class_id", "left")
+    counted = lookup_join(members, counts, ["class_id"], "left")
     return counted.selectExpr("doc_id", "class_id", "nvl(count, 0) AS n_links")
 
 

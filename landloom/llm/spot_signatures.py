@@ -6,6 +6,7 @@ word with a short chain of the content words after it, and a fingerprint is a te
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from landloom import runtime
 from landloom.llm import storage
 from landloom.llm.expressions import let, or_empty
+from landloom.operators.joins import HEAVY_ROW_COST, salted_join, stored_lookup_join, with_both_ends
 
 # The commonest words of English, German, French and Spanish, a line for each.
 ANCHORS = tuple(
@@ -92,6 +94,32 @@ def fingerprint(docs: DataFrame, spots: Spots = Spots()) -> DataFrame:
     return docs.select("doc_id", signatures("text", spots).alias("signatures"))
 
 
+def compare(
+    docs: DataFrame,
+    versions: Sequence[str],
+    keep: Sequence[str] = ("doc_id",),
+    percent: int = 0,
+    spots: Spots = Spots(),
+) -> DataFrame:
+    """Compare each row's `text` with other texts of that row, in the columns named `versions`.
+
+    Returns the `keep` columns, `fingerprint` and `length_class`, and for each version
+    `<name>_fingerprint` and `near_<name>`: its likeness to the text, or null if their sizes alone
+    rule out `percent`.
+
+    Null texts are empty, and texts of any length count whole. Rows are independent: repeated rows
+    and null ids come back as they are, other columns are ignored, and no rows give none.
+    """
+    signed = docs.select(*keep, *(signatures(t, spots).alias(t) for t in ["text", *versions]))
+    return signed.select(
+        *keep,
+        spelled("text").alias("fingerprint"),
+        *(spelled(name).alias(f"{name}_fingerprint") for name in versions),
+        *(likeness(signed.text, signed[name], percent).alias(f"near_{name}") for name in versions),
+        length_class(F.size("text")).alias("length_class"),
+    )
+
+
 def match(
     docs: DataFrame, percent: int = 80, spots: Spots = Spots()
 ) -> tuple[DataFrame, DataFrame]:
@@ -105,13 +133,18 @@ def match(
         prints = keep(fingerprint(docs.where(F.col("doc_id").isNotNull()), spots))
         halves = F.xxhash64("signatures"), F.xxhash64(F.lit(1), "signatures")
         prints = prints.withColumn("digest", F.struct(*halves).cast("struct<a:bigint,b:bigint>"))
-        classes = keep(prints.groupBy("digest").agg(F.min("doc_id").alias("class_id")))
-        classed = prints.join(runtime.sized_for_join(classes), "digest")
-        sets = classed.where("doc_id = class_id").select("class_id", "signatures")
+        classes = keep(
+            prints.groupBy("digest").agg(F.expr("min(doc_id) class_id"), F.expr("count(*) count"))
+        )
+        classed = stored_lookup_join(prints.drop("signatures"), classes, ["digest"], counts=classes)
+        sets = (
+            prints.withColumnRenamed("doc_id", "class_id")
+            .join(runtime.sized_for_join(classes), ["digest", "class_id"], "left_semi")
+            .select("class_id", "signatures")
+        )
 
-        pairs = _candidates(sets, percent, keep)
-        for end in ("a", "b"):
-            pairs = pairs.join(sets.toDF(end, f"of_{end}").hint("merge"), end)
+        candidates = keep(_candidates(sets, percent, keep))
+        pairs = with_both_ends(candidates, sets, max_degree=candidates.count())
         measured = F.explode(F.array(likeness(F.col("of_a"), F.col("of_b"), percent)))
         links = pairs.select("a", "b", measured.alias("likeness"))
         return (
@@ -130,7 +163,7 @@ def _candidates(sets: DataFrame, percent: int, keep: storage.Keep) -> DataFrame:
     shared = keep(postings.groupBy("spot").count().where("count > 1"))
     # `rest` counts a signature and all commoner ones, which bounds the overlap from there on.
     index = keep(
-        postings.join(runtime.sized_for_join(shared), "spot")
+        stored_lookup_join(postings, shared, ["spot"], counts=shared)
         .groupBy("class_id", "size")
         .agg(F.expr("sort_array(collect_set((count, spot))).spot AS ordered"))
         .selectExpr("class_id", "size", "bigint(size(ordered)) AS n", "posexplode(ordered)")
@@ -138,17 +171,16 @@ def _candidates(sets: DataFrame, percent: int, keep: storage.Keep) -> DataFrame:
         .where(f"100 * rest >= {percent} * size")
         .withColumn("length_class", length_class(F.col("size"), percent))
     )
-    probes = index.withColumn(
-        "length_class", F.expr("explode(array(length_class, length_class + 1))")
-    )
-    may_match = F.expr(
-        f"""p.spot = i.spot AND p.length_class = i.length_class AND p.class_id != i.class_id
-        AND (p.size, p.class_id) < (i.size, i.class_id)
-        AND {100 + percent} * least(p.rest, i.rest) >= {percent} * (p.size + i.size)"""
+    probes = index.selectExpr(
+        "spot",
+        "explode(array(length_class, length_class + 1)) AS length_class",
+        "struct(class_id, size, rest) AS probe",
     )
     return (
-        probes.alias("p")
-        .join(index.alias("i").hint("merge"), may_match)
-        .selectExpr("least(p.class_id, i.class_id) AS a", "greatest(p.class_id, i.class_id) AS b")
+        salted_join(index, probes, ["spot", "length_class"], row_cost=HEAVY_ROW_COST)
+        .where("(probe.size, probe.class_id) < (size, class_id)")
+        .where("probe.class_id != class_id")
+        .where(f"{100 + percent} * least(probe.rest, rest) >= {percent} * (probe.size + size)")
+        .selectExpr("least(probe.class_id, class_id) a", "greatest(probe.class_id, class_id) b")
         .distinct()
     )

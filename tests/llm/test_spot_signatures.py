@@ -44,8 +44,32 @@ def test_likeness_ignores_case_and_is_pruned_by_size(spark):
     assert tuple(measured.first()) == (1.0, 0.5, None)
 
 
+def test_versions_of_odd_rows_are_compared_whole(documents):
+    rows = samples.odd_rows()
+    versions = {"cut": F.substring("text", 1, 200), "nothing": F.lit(None).cast("string")}
+    compared = spot_signatures.compare(documents(rows).withColumns(versions), list(versions))
+
+    def jaccard(a, b):
+        return len(signatures(a) & signatures(b)) / len(signatures(a) | signatures(b))
+
+    assert_same_rows(
+        compared.select("doc_id", "near_cut", "near_nothing").collect(),
+        [(i, jaccard(text, text and text[:200]), jaccard(text, "")) for i, text in rows],
+    )
+    assert compared.where("(near_cut = 1) != (fingerprint = cut_fingerprint)").isEmpty()
+    assert spot_signatures.compare(documents([]).withColumns(versions), ["cut"]).isEmpty()
+
+
 @pytest.mark.parametrize("percent", [44, 80])
 def test_matching_finds_every_link_between_classes(documents, percent):
+    assert_matches_like_all_pairs(documents, percent)
+
+
+def test_salted_joins_find_the_same_links(documents, at_scale):
+    assert_matches_like_all_pairs(documents, 80)
+
+
+def assert_matches_like_all_pairs(documents, percent):
     draw, stream = random.Random(0), samples.words("stream", 600)
     starts = [draw.randrange(400) for _ in range(150)]
     texts = [" ".join(stream[at : at + draw.randrange(60, 200)]) for at in starts]
