@@ -15,6 +15,7 @@ from landloom.llm.expressions import WORD, let, or_empty, total, words
 SYMBOL = r"[#*$%&|<>]"
 SENTENCE_END = r"""[.!?…:;]["'”’»)\]]*(?:\s|\z)|[。！？।؟]"""
 REPEATED_MARKS = r"[!?]{2,}"
+ECHOED_WORD = r"(?<!\S)(\S++)(?=\s++\1(?!\S))"
 MENU_SEPARATOR = r"\s[|>»›·•/]\s"
 
 # Phrases of legal footers, consent banners and page furniture, in lower case.
@@ -43,6 +44,7 @@ class Rules:
 
     max_symbol_share: float = 0.1
     max_shouted_share: float = 0.25
+    max_echoed_share: float = 0.4
     max_menu_item_words: int = 4
     max_fragment_words: int = 9
     max_notice_words: int = 30
@@ -94,6 +96,9 @@ def line_fault(line: Column, rules: Rules = Rules()) -> Column:
     is_shouted = let(
         count(REPEATED_MARKS), lambda n: (n >= 2) & (n > rules.max_shouted_share * count(WORD))
     )
+    is_stuttered = let(
+        count(ECHOED_WORD), lambda n: (n > 3) & (n > rules.max_echoed_share * count(WORD))
+    )
     is_noise = let(count(SYMBOL), lambda n: (n > 2) & (n > rules.max_symbol_share * F.length(line)))
     phrases = F.array(*map(F.lit, rules.boilerplate))
     has_phrase = let(F.lower(line), lambda low: F.exists(phrases, lambda one: low.contains(one)))
@@ -102,6 +107,7 @@ def line_fault(line: Column, rules: Rules = Rules()) -> Column:
         .when(is_menu, "navigation")
         .when(is_noise, "symbols")
         .when(is_shouted, "shouting")
+        .when(is_stuttered, "stutter")
         .when(has_at_most(rules.max_notice_words) & has_phrase, "boilerplate")
         .when(has_at_most(rules.max_fragment_words) & ~line.rlike(SENTENCE_END), "fragment")
     )

@@ -18,6 +18,8 @@ LINES = {
     "Buy### now$$$ for%%% less&&& today.": "symbols",
     "WOW!! THIS!! IS!! BIG!!": "shouting",
     "© 2020 Example. All Rights Reserved.": "boilerplate",
+    "It It It is is is so so so.": "stutter",
+    "No, no, no, that that is is what he had had in the theatre.": None,
     "Read more": "fragment",
     "Yes.": None,
     "It costs $5 & tax.": None,
