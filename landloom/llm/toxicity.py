@@ -92,8 +92,9 @@ def _sample(
     )
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     labelled = keep(
-        drawn.join(runtime.sized_for_join(known), "doc_id")
-        .select("draw", "toxic", F.octet_length("text").alias("size"))
+        drawn.select("doc_id", "draw", F.octet_length("text").alias("size"))
+        .join(runtime.sized_for_join(known), "doc_id")
+        .drop("doc_id")
         .distinct()
     )
     chosen = []
