@@ -60,12 +60,14 @@ LINE_QUALITY = rf"""
         FROM (SELECT doc_id, unnest(range(first, first + 8)) AS place FROM windows) GROUP BY doc_id
     ),
     lines AS (
-        SELECT doc_id, line, len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS n,
+        SELECT doc_id, line, regexp_extract_all(line, '[^\x20\x09-\x0D]+') AS own, len(own) AS n,
+            len(list_filter(list_zip(own, own[2:]), lambda pair: pair[1] = pair[2])) AS echoes,
             len(regexp_extract_all(line, '{quality.MENU_SEPARATOR}')) AS bars,
             n > 0 AND (
                 bars >= 2 AND n - bars <= 4 * (bars + 1)
                 OR len(regexp_extract_all(line, '[#*$%&|<>]')) > greatest(2, 1e-1 * length(line))
                 OR len(regexp_extract_all(line, '{quality.REPEATED_MARKS}')) > greatest(1, n / 4)
+                OR echoes > greatest(3, 4e-1 * n)
                 OR n <= 30 AND regexp_matches(lower(line), '{"|".join(quality.BOILERPLATE)}')
                 OR n <= 9 AND NOT regexp_matches(line, $${quality.SENTENCE_END}$$)
             ) AS fails
