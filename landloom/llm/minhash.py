@@ -25,12 +25,7 @@ def shingle_sets(strings: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     (padded[ragged.ranges(firsts[:-1], words.per_text)],) = words.hashes()
     sizes = np.maximum(words.per_text - width + 1, words.per_text > 0)
     shingles = texts.window_hashes(padded, width)[ragged.ranges(firsts[:-1], sizes)].view(np.int64)
-
-    bounds = ragged.offsets(sizes)
-    for start, end in zip(bounds.tolist(), bounds[1:].tolist()):
-        shingles[start:end].sort()
-    distinct, _ = ragged.groups(ragged.owners(sizes), shingles)
-    return shingles[distinct], np.searchsorted(distinct, bounds)
+    return texts.sorted_sets(shingles, sizes)
 
 
 def are_similar(left: pa.Array, right: pa.Array, percent: int) -> np.ndarray:

@@ -34,8 +34,14 @@ _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 
 def normal_words(lines: pa.Array) -> texts.Words:
     """The words of lines in lower case, with punctuation and symbols read as spaces."""
-    lines = pc.replace_substring_regex(pc.utf8_lower(lines), _OTHER_PUNCTUATION, " ")
-    data, bounds = ragged.unpack(pc.replace_substring_regex(lines, _UNSPACED, r" \0 "))
+    lines = pc.utf8_lower(lines)
+    data, _ = ragged.unpack(lines)
+    # Neither pattern matches ASCII, so the other characters tell whether a pass is needed.
+    beyond_ascii = data[data > 127].tobytes().decode()
+    for pattern, replacement in ((_OTHER_PUNCTUATION, " "), (_UNSPACED, r" \0 ")):
+        if pc.match_substring_regex(beyond_ascii, pattern).as_py():
+            lines = pc.replace_substring_regex(lines, pattern, replacement)
+    data, bounds = ragged.unpack(lines)
     plain = np.frombuffer(data.tobytes().translate(_ASCII_TO_WORDS), np.uint8)
     return texts.Words.of(ragged.pack(plain, bounds))
 
@@ -49,11 +55,9 @@ def spellings(words: texts.Words) -> pa.Array:
 
 def fingerprints(words: texts.Words) -> np.ndarray:
     """For each line, the bits that most of its distinct words have in their hashes."""
-    coded = words.values.dictionary_encode()
-    pairs = np.sort(ragged.owners(words.per_text) << 32 | coded.indices.to_numpy())
-    pairs = pairs[ragged.groups(pairs)[0]]
-    hashes = texts.digests(coded.dictionary)[:, 0].take(pairs & 0xFFFFFFFF)
-    starts, sizes = ragged.groups(pairs >> 32)
+    hashes, bounds = texts.sorted_sets(*words.hashes(), words.per_text)
+    filled = np.flatnonzero(words.per_text)
+    starts, sizes = bounds[filled], np.diff(bounds)[filled]
 
     # Shifted and masked, a hash is two 32-bit counters, so one sum counts two of its bits.
     found, two_bits = np.zeros(len(starts), np.uint64), np.uint64(1 << 32 | 1)
@@ -61,7 +65,7 @@ def fingerprints(words: texts.Words) -> np.ndarray:
         votes = np.add.reduceat(hashes >> bit & two_bits, starts).view(np.uint32)
         found |= (votes > np.repeat(sizes // 2, 2)).astype(np.uint32).view(np.uint64) << bit
     result = np.zeros(len(words.per_text), np.uint64)
-    result[pairs[starts] >> 32] = found
+    result[filled] = found
     return result.view(np.int64)
 
 

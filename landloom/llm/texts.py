@@ -21,6 +21,8 @@ PORTION_BYTES = 1 << 20
 # Ranges within a text, each from its start to just before its end.
 SPANS = "array<struct<start:int,end:int>>"
 
+# Masks for the first 0 to 8 bytes of a little-endian integer.
+_FIRST_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 # The two multipliers of the SplitMix64 finalizer.
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -90,10 +92,26 @@ class Words:
         return cls(values, starts, ends, np.diff(np.searchsorted(starts, bounds)))
 
     def hashes(self, lanes: int = 1) -> list[np.ndarray]:
-        """One or two independent 64-bit hashes of every word."""
-        coded = self.values.dictionary_encode()
-        halves = digests(coded.dictionary)
-        return [halves[:, lane].take(coded.indices.to_numpy()) for lane in range(lanes)]
+        """One or two independent 64-bit hashes of every word.
+
+        Up to 16 bytes, a word is fully told by its size and its first and last eight bytes, which
+        are mixed as integers for all words at once. Only longer words are digested one by one.
+        """
+        data, bounds = ragged.unpack(self.values)
+        sizes = np.diff(bounds)
+        eight_bytes_at = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
+        heads = eight_bytes_at[bounds[:-1]] & _FIRST_BYTES.take(sizes, mode="clip")
+        with_tail, long = np.flatnonzero(sizes > 8), np.flatnonzero(sizes > 16)
+        tails, digested = eight_bytes_at[bounds[with_tail + 1] - 8], digests(self.values.take(long))
+
+        def in_lane(lane: int) -> np.ndarray:
+            seed_of_size = mixed(np.arange(17, dtype=np.uint64) + (lane << 8))
+            found = mixed(heads ^ seed_of_size.take(sizes, mode="clip"))
+            found[with_tail] = mixed(found[with_tail] ^ tails)
+            found[long] = digested[:, lane]
+            return found
+
+        return [in_lane(lane) for lane in range(lanes)]
 
 
 def digests(values: pa.Array) -> np.ndarray:
@@ -120,3 +138,12 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
         hashes = mixed(hashes[:-step] * _ODD + hashes[step:])
         covered += step
     return hashes
+
+
+def sorted_sets(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort consecutive lists of `sizes` in place. Return their distinct hashes, and new bounds."""
+    bounds = ragged.offsets(sizes)
+    for start, end in zip(bounds.tolist(), bounds[1:].tolist()):
+        hashes[start:end].sort()
+    distinct, _ = ragged.groups(ragged.owners(sizes), hashes)
+    return hashes[distinct], np.searchsorted(distinct, bounds)

@@ -6,13 +6,13 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from landloom.llm import edit_distance, fuzzy_lines, simhash
 from tests.llm import samples
 from tests.llm.conftest import CLASHING
+from tests.llm.test_texts import word_hash
 from tests.support.compare import assert_same_rows
 
 
@@ -30,8 +30,7 @@ def normalised(line):
 
 
 def fingerprint(line):
-    digests = [xxhash.xxh3_128_digest(word.encode()) for word in set(line.split())]
-    hashes = [int.from_bytes(digest[:8], "little") for digest in digests]
+    hashes = [word_hash(word.encode()) for word in set(line.split())]
     return sum((2 * sum(h >> bit & 1 for h in hashes) > len(hashes)) << bit for bit in range(64))
 
 
