@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 _ANCHOR = 16
+_PIECE = 4
 
 
 def are_similar(a: str, b: str, percent: int) -> bool:
@@ -12,7 +13,9 @@ def are_similar(a: str, b: str, percent: int) -> bool:
     allowed = max(len(a), len(b)) * (100 - percent) // 100
     if abs(len(a) - len(b)) > allowed:
         return False
-    return _upper_bound(a, b) <= allowed or distance(a, b) <= allowed
+    if _upper_bound(a, b) <= allowed:
+        return True
+    return _broken_pieces(a, b, allowed) <= allowed and distance(a, b) <= allowed
 
 
 def distance(a: str, b: str) -> int:
@@ -32,6 +35,13 @@ def distance(a: str, b: str) -> int:
     return len(short) + rises.bit_count() - falls.bit_count()
 
 
+def _broken_pieces(a: str, b: str, allowed: int) -> int:
+    """How many pieces of a are nowhere in b that `allowed` edits reach. Each costs an edit."""
+    back, ahead = (allowed + len(a) - len(b)) // 2, (allowed + len(b) - len(a)) // 2 + _PIECE
+    starts = range(0, len(a), _PIECE)
+    return sum(a[at : at + _PIECE] not in b[max(at - back, 0) : at + ahead] for at in starts)
+
+
 def _upper_bound(a: str, b: str) -> int:
     """The cost of one alignment, found by splitting at stretches that both texts hold."""
     a, b = _without_common_ends(a, b)

@@ -1,8 +1,11 @@
 """Keep one occurrence of every line in a corpus, where nearly equal lines count as one.
 
 Lines are normalised: lower case, and only their letters and digits as words. Two lines are linked
-if their 64-bit SimHashes differ in at most `radius` bits and their edit similarity is at least
-`percent`. Of each connected group, the first occurrence by id and line number stays.
+if their edit similarity is at least `percent`. Of each connected group, the first occurrence by id
+and line number stays.
+
+Two searches offer the pairs to compare. SimHashes within `radius` bits join the closest copies, and
+`line_grams` finds the lines that are alike however far apart their SimHashes are.
 
 Equal lines are merged by a partial aggregate before anything else, and documents learn which lines
 stay, not which go. So a line in a third of all documents is one row in every join.
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from landloom import batches, runtime
 from landloom.kernels import ragged
-from landloom.llm import edit_distance, simhash, storage, texts
+from landloom.llm import edit_distance, line_grams, simhash, storage, texts
 from landloom.llm.expressions import WORD, id_order, let
 from landloom.llm.linkage import Linkage
 from landloom.llm.storage import Keep
@@ -40,8 +43,9 @@ def dedup_lines(docs: DataFrame, radius: int = 5, percent: int = 80) -> DataFram
     are one document and get one result; other rows with one id are ordered by a hash of their text,
     and a null id comes last. No rows give none.
 
-    The join has 21 tables at radius 5 up to ten million distinct lines, and 252 at a hundred
-    billion. For such a corpus radius 3, with 20 tables, is the usual choice.
+    `radius` divides the work between the searches. The first has 21 tables at radius 5 up to ten
+    million distinct lines, and 252 at a hundred billion, where radius 3 has 20. The second is
+    random, and may miss a pair near `percent` that has typos in most of its words.
     """
     rows = docs.select(
         id_order().alias("id"), F.xxhash64("text").alias("version"), F.struct("*").alias("row")
@@ -85,12 +89,10 @@ def _staying_lines(docs: DataFrame, radius: int, percent: int) -> DataFrame:
 def _group_similar(
     lines: DataFrame, docs: DataFrame, radius: int, percent: int, keep: Keep
 ) -> DataFrame:
-    """The distinct lines that have another within `radius`, each with its `component`."""
-    prints = keep(
-        lines.where("fingerprint IS NOT NULL")
-        .groupBy("fingerprint")
-        .agg(F.min("node").alias("pivot"), F.count("*").alias("n_lines"))
-    )
+    """The distinct lines that have words, each with its `component`."""
+    lines = lines.where("fingerprint IS NOT NULL")
+    by_print = lines.groupBy("fingerprint")
+    prints = keep(by_print.agg(F.min("node").alias("pivot"), F.count("*").alias("n_lines")))
     neighbours = simhash.with_a_neighbour(prints, radius)
     nearest = keep(neighbours.groupBy("fingerprint").agg(F.min("near").alias("near")))
     busy = keep(
@@ -104,12 +106,14 @@ def _group_similar(
         pairs = zip(left, right)
         return [edit_distance.are_similar(a.as_py(), b.as_py(), percent) for a, b in pairs]
 
-    groups = Linkage(keep(_spellings(involved, docs)), are_similar, keep)
+    spelled = keep(_spellings(lines, docs).withColumn("serial", F.monotonically_increasing_id()))
+    groups = Linkage(spelled.drop("serial"), are_similar, keep)
     pivots = busy.selectExpr("fingerprint AS near", "pivot AS b")
     between_pivots = stored_lookup_join(busy, pivots, ["near"]).selectExpr("pivot AS a", "b")
     groups.confirm(between_pivots.union(involved.select("pivot", "node")))
     _link_the_rest(involved.select("node", "fingerprint"), groups, radius, keep)
-    return groups.label(involved.select("node", "first"))
+    _link_by_grams(spelled, groups, percent, keep)
+    return groups.label(lines.select("node", "first"))
 
 
 def _link_the_rest(lines: DataFrame, groups: Linkage, radius: int, keep: Keep) -> None:
@@ -142,6 +146,21 @@ def _link_the_rest(lines: DataFrame, groups: Linkage, radius: int, keep: Keep) -
     groups.confirm(pairs)
 
 
+def _link_by_grams(spelled: DataFrame, groups: Linkage, percent: int, keep: Keep) -> None:
+    """Search between the groups in every shared bucket, ever wider in those left unfinished."""
+    lines = keep(line_grams.in_shared_buckets(spelled, percent))
+    members = lines.select("node", "size", "sketch", F.explode("buckets").alias("bucket"))
+    limit = WIDENING**2
+    while True:
+        pairs = keep(line_grams.across_components(groups.label(members), percent, limit).distinct())
+        groups.confirm(pairs.select("a", "b").distinct())
+        unfinished = keep(pairs.selectExpr("unfinished AS bucket").dropna().distinct())
+        if unfinished.isEmpty():
+            return
+        members = keep(stored_lookup_join(members, unfinished, ["bucket"], "left_semi"))
+        limit *= WIDENING**2
+
+
 def _spellings(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """The normalised text of some distinct lines, read from their first occurrences."""
 
@@ -154,8 +173,8 @@ def _spellings(lines: DataFrame, docs: DataFrame) -> DataFrame:
     )
     chosen = let(F.split("text", "\n"), lambda split: F.transform("numbers", lambda n: split[n]))
     found = docs.join(runtime.sized_for_join(wanted, lines.count()), _DOCUMENT)
-    found = found.select(F.explode(chosen).alias("text"))
-    return texts.map_texts(found, spell, "node bigint, spelling string", keep=()).distinct()
+    found = found.dropDuplicates(_DOCUMENT).select(F.explode(chosen).alias("text"))
+    return texts.map_texts(found, spell, "node bigint, spelling string", keep=())
 
 
 def _describe_lines(strings: pa.Array) -> Iterator[tuple]:

@@ -92,7 +92,7 @@ def with_a_neighbour(prints: DataFrame, radius: int) -> DataFrame:
         starts, sizes = ragged.groups(values & masks[-1])
         unsearched = np.repeat(sizes * (sizes > 2 * BUCKET_SIZE), sizes) * (partner < 0)
         firsts = np.repeat(starts, sizes)
-        own, other, _ = _scan(values, firsts, firsts + unsearched, radius, limit=1)
+        own, other, _ = scan(_within(values, radius), firsts, firsts + unsearched, limit=1)
         partner[own] = other
         return values[partner >= 0], values[partner[partner >= 0]]
 
@@ -112,7 +112,7 @@ def across_components(prints: DataFrame, radius: int, limit: int) -> DataFrame:
         values, groups, nodes = (column[order] for column in columns)
         keys = values & masks[-1]
         firsts, ends = (np.repeat(*ragged.groups(*by)) for by in ([keys], [keys, groups]))
-        own, other, has_more = _scan(values, firsts, ends, radius, limit)
+        own, other, has_more = scan(_within(values, radius), firsts, ends, limit)
 
         is_reported, differences = ~has_more[own], values[own] ^ values[other]
         for mask in masks[:-1]:
@@ -153,21 +153,26 @@ def _join(prints: DataFrame, radius: int, search: Callable[..., tuple], outputs:
     return batches.map_groups(dealt, search_shard, ["table", "shard"], names, outputs)
 
 
-def _scan(
-    values: np.ndarray, firsts: np.ndarray, ends: np.ndarray, radius: int, limit: int
+def _within(values: np.ndarray, radius: int) -> Callable[..., np.ndarray]:
+    bits = values.view(np.uint64)
+    return lambda own, other: np.bitwise_count(bits[own] ^ bits[other]) <= radius
+
+
+def scan(
+    are_close: Callable[..., np.ndarray], firsts: np.ndarray, ends: np.ndarray, limit: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Compare each value with those from its `firsts` to its `ends`, until `limit` are close.
+    """Compare each place with those from its `firsts` to its `ends`, until `limit` are close.
 
-    Return both places of each close pair, and for each value whether it stopped early.
+    Return both places of each close pair, and for each place whether it stopped early.
     """
-    values, next_place = values.view(np.uint64), firsts.copy()
-    n_found, pairs = np.zeros(len(values), np.int64), [np.zeros((2, 0), np.int64)]
+    next_place = firsts.copy()
+    n_found, pairs = np.zeros(len(firsts), np.int64), [np.zeros((2, 0), np.int64)]
     active = np.flatnonzero(firsts < ends)
     while len(active):
         stride = max(1, min(_COMPARISONS_AT_ONCE // len(active), len(pairs) * limit))
         counts = np.minimum(ends[active] - next_place[active], stride)
         own, other = np.repeat(active, counts), ragged.ranges(next_place[active], counts)
-        is_close = (np.bitwise_count(values[own] ^ values[other]) <= radius) & (own != other)
+        is_close = are_close(own, other) & (own != other)
         pairs.append(np.stack((own[is_close], other[is_close])))
         np.add.at(n_found, own[is_close], 1)
         next_place[active] += counts

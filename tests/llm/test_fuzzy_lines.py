@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from landloom.llm import edit_distance, fuzzy_lines, simhash
+from landloom.llm import edit_distance, fuzzy_lines, line_grams, simhash
 from tests.llm import samples
 from tests.llm.conftest import CLASHING
 from tests.llm.test_texts import word_hash
@@ -39,12 +39,10 @@ def brute_force(rows):
     for doc_id, text in sorted(rows):
         for number, line in enumerate(text.split("\n")):
             first.setdefault(normalised(line), (doc_id, number))
-    prints = {line: fingerprint(line) for line in first}
     links = [
         (first[a], first[b])
         for a, b in itertools.combinations(first, 2)
-        if (prints[a] ^ prints[b]).bit_count() <= 5
-        and 5 * edit_distance.distance(a, b) <= max(len(a), len(b))
+        if 5 * edit_distance.distance(a, b) <= max(len(a), len(b))
     ]
     staying = set(samples.lowest_linked(first.values(), links).values())
     for doc_id, text in rows:
@@ -104,6 +102,36 @@ def test_salted_joins_keep_the_same_lines(documents, at_scale):
     assert_same_rows(fuzzy_lines.dedup_lines(documents(rows)).collect(), brute_force(rows))
 
 
+def with_typos(line, n_typos):
+    """A line that is corrupted on purpose for the test: letters changed, dropped or added."""
+    draw, letters = random.Random(line), list(line)
+    for place in draw.sample(range(len(line)), n_typos):
+        letters[place] = draw.choice(["x", "", f"x{line[place]}"])
+    return "".join(letters)
+
+
+def test_edited_lines_go_however_far_their_simhashes_are(documents):
+    lines = []
+    for n_words, seed in itertools.product([2, 4, 6, 10, 20, 40], range(8)):
+        words, other, third = (samples.words(f"{n_words}/{seed}/{n}", n_words) for n in range(3))
+        lines += [" ".join(words), " ".join(other), " ".join(third)]
+        words[seed % n_words] = "edit"
+        shifted = " ".join(third[n_words // 6 :])
+        lines += [" ".join(words), with_typos(lines[-2], 1 + len(lines[-2]) // 12), shifted]
+    rows = list(enumerate(lines))
+    assert_same_rows(fuzzy_lines.dedup_lines(documents(rows)).collect(), brute_force(rows))
+
+
+@pytest.mark.parametrize("size", [10, 16, 40, 80, 100, 240, 1000])
+def test_lines_with_a_tenth_of_their_letters_wrong_are_candidates(size):
+    for seed in range(50):
+        line = " ".join(samples.words(seed, size))[:size]
+        pair = [line, with_typos(line, size // 10)]
+        keys = [{k for _, some in line_grams.keys([one], 80) for k in some} for one in pair]
+        assert keys[0] & keys[1]
+        assert line_grams.sketches_agree(*np.split(line_grams.sketches(pair, 80), 2), size).all()
+
+
 def test_odd_rows_and_very_long_lines(documents):
     long = samples.words("one line", 40_000)
     rows = [*samples.odd_rows(), (200, " ".join(long))]
