@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 from landloom import batches, runtime
 from landloom.llm import storage, texts
 from landloom.llm.html_pages import Page
-from landloom.operators.joins import salted_join
+from landloom.llm.storage import Keep
+from landloom.operators.joins import HEAVY_ROW_COST, salted_join, stored_lookup_join
+
+# Subtrees on this share of a host's pages go to all of them as one list, which the share keeps
+# short. Rarer ones go only to the pages that hold them. The texts do not depend on it.
+LISTED_SHARE = 0.01
 
 # Every page also counts for this hash, which no subtree has.
 _ANY_PAGE = 0
@@ -27,13 +32,11 @@ _ANY_PAGE = 0
 class Recurrence:
     """When a subtree belongs to its host's template. Versions of one article are one page.
 
-    It is recurring, like a rotating advert, on `min_pages` pages that are `min_share` of the host.
-    That share also bounds a template at 1 / `min_share` times the subtrees of an average page.
+    It is recurring, like a rotating advert, on `min_pages` pages, however large the host is.
     It is fixed if it still has `fixed_share` after `chance_pages` of its pages are discounted.
     """
 
     min_pages: int = 3
-    min_share: float = 0.01
     fixed_share: float = 0.5
     chance_pages: int = 2
 
@@ -46,33 +49,8 @@ def host_of(url: str | Column) -> Column:
 
 def find_templates(pages: DataFrame, rule: Recurrence = Recurrence()) -> DataFrame:
     """Each recurring `subtree` of each `host`, with `n_pages`, `host_pages` and `is_fixed`."""
-
-    def describe(sources: pa.Array) -> tuple:
-        parsed = map(Page, sources.to_pylist())
-        identities, subtrees = zip(*((page.identity(), page.subtrees()) for page in parsed))
-        return list(identities), [[_ANY_PAGE, *hashes] for hashes in subtrees]
-
-    located = pages.select(host_of("url").alias("host"), "html").where("host IS NOT NULL")
-    hashed = texts.map_texts(
-        located, describe, "page bigint, hashes array<bigint>", "html", ["host"]
-    )
     with storage.scratch(pages.sparkSession, "subtrees") as keep:
-        counts = keep(
-            hashed.select("host", "page", F.explode("hashes").alias("subtree"))
-            .groupBy("host", "subtree")
-            .agg(F.count_distinct("page").alias("n_pages"))
-            .where(F.col("n_pages") >= rule.min_pages)
-        )
-        is_total = F.col("subtree") == _ANY_PAGE
-        totals = counts.where(is_total).select("host", F.col("n_pages").alias("host_pages"))
-        n_pages, host_pages = F.col("n_pages"), F.col("host_pages")
-        templates = (
-            counts.where(~is_total)
-            .join(runtime.sized_for_join(totals), "host")
-            .where(n_pages >= rule.min_share * host_pages)
-            .withColumn("is_fixed", n_pages - rule.chance_pages >= rule.fixed_share * host_pages)
-        )
-        return storage.stored(templates, "templates")
+        return _templates(_hashed(pages), rule, keep)
 
 
 def extract_text(
@@ -95,15 +73,72 @@ def extract_text(
         for rows, portion in texts.portions(sources):
             yield rows, list(map(article, rows.tolist(), portion.to_pylist()))
 
-    subtrees = find_templates(pages, rule)
-    templates = subtrees.groupBy("host").agg(
+    is_listed = F.col("is_fixed") | (F.col("n_pages") >= LISTED_SHARE * F.col("host_pages"))
+    with storage.scratch(pages.sparkSession, "subtrees") as keep:
+        hashed = keep(_hashed(pages))
+        subtrees = _templates(hashed, rule, keep)
+        own = storage.stored(_held_by_pages(hashed, subtrees.where(~is_listed)), "rare-subtrees")
+    listed = subtrees.where(is_listed)
+    templates = listed.groupBy("host").agg(
         F.collect_list("subtree").alias("recurring"),
         F.collect_list(F.when(F.col("is_fixed"), F.col("subtree"))).alias("fixed"),
     )
-    located = pages.select("page_id", "url", "html", host_of("url").alias("host"))
-    if subtrees.count() <= runtime.MAX_BROADCAST_ROWS:
-        joined = located.join(F.broadcast(templates), "host", "left")
+
+    located = _located(pages, "page_id", "url")
+    if own.select(F.explode("rare")).count() <= runtime.MAX_BROADCAST_ROWS:
+        joined = located.join(F.broadcast(own), "source", "left")
+    else:
+        joined = salted_join(located, own, ["source"], "left", row_cost=HEAVY_ROW_COST)
+    if listed.count() <= runtime.MAX_BROADCAST_ROWS:
+        joined = joined.join(F.broadcast(templates), "host", "left")
     else:
-        joined = salted_join(located.fillna("", "host"), templates, ["host"], "left")
-    inputs = ["html", "recurring", "fixed"]
+        counts = located.fillna("", "host").groupBy("host").count()
+        joined = salted_join(joined.fillna("", "host"), templates, ["host"], "left", counts)
+    both = F.flatten(F.array_compact(F.array("recurring", "rare")))
+    joined, inputs = joined.withColumn("recurring", both), ["html", "recurring", "fixed"]
     return batches.map_rows(joined, extract, inputs, "text string", ["page_id", "url"])
+
+
+def _located(pages: DataFrame, *others: str) -> DataFrame:
+    """Pages with their `host`, and a hash of host and html as their `source`."""
+    located = pages.select(*others, "html", host_of("url").alias("host"))
+    return located.withColumn("source", F.xxhash64("host", "html"))
+
+
+def _hashed(pages: DataFrame) -> DataFrame:
+    """The `host`, `source`, identity as a `page` and subtree `hashes` of the pages with a host."""
+
+    def describe(sources: pa.Array) -> tuple:
+        parsed = map(Page, sources.to_pylist())
+        identities, subtrees = zip(*((page.identity(), page.subtrees()) for page in parsed))
+        return list(identities), [[_ANY_PAGE, *hashes] for hashes in subtrees]
+
+    located = _located(pages).where("host IS NOT NULL")
+    return texts.map_texts(
+        located, describe, "page bigint, hashes array<bigint>", "html", ["host", "source"]
+    )
+
+
+def _templates(hashed: DataFrame, rule: Recurrence, keep: Keep) -> DataFrame:
+    counts = keep(
+        hashed.select("host", "page", F.explode("hashes").alias("subtree"))
+        .groupBy("host", "subtree")
+        .agg(F.count_distinct("page").alias("n_pages"))
+        .where(F.col("n_pages") >= rule.min_pages)
+    )
+    is_total = F.col("subtree") == _ANY_PAGE
+    totals = counts.where(is_total).select("host", F.col("n_pages").alias("host_pages"))
+    n_pages, host_pages = F.col("n_pages"), F.col("host_pages")
+    templates = (
+        counts.where(~is_total)
+        .join(runtime.sized_for_join(totals), "host")
+        .withColumn("is_fixed", n_pages - rule.chance_pages >= rule.fixed_share * host_pages)
+    )
+    return storage.stored(templates, "templates")
+
+
+def _held_by_pages(hashed: DataFrame, subtrees: DataFrame) -> DataFrame:
+    """For each `source` that holds any of some stored subtrees, those as the list `rare`."""
+    held = hashed.select("host", "source", F.explode("hashes").alias("subtree"))
+    found = stored_lookup_join(held, subtrees.select("host", "subtree"), ["host", "subtree"])
+    return found.groupBy("source").agg(F.collect_set("subtree").alias("rare"))

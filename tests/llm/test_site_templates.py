@@ -86,6 +86,20 @@ def test_recurring_subtrees_go_and_shared_prose_stays(spark, monkeypatch, is_bro
     assert_same_rows(extracted(spark, [row[:3] for row in rows]), [(*r[:2], r[3]) for r in rows])
 
 
+@pytest.mark.parametrize("is_broadcast", [True, False])
+def test_a_notice_on_few_pages_of_a_large_host_goes(spark, request, is_broadcast):
+    if not is_broadcast:
+        request.getfixturevalue("at_scale")
+    rows = []
+    for n in range(400):
+        source, text = site_page("a.example", n)
+        if n < 3:
+            source = source.replace("</h1>", "</h1><div><p>Rare notice</p></div><p>Rare prose.</p>")
+            text = text.replace(f"Story {n}", f"Story {n} Rare prose.")
+        rows.append((n, f"http://a.example/{n}", source, text))
+    assert_same_rows(extracted(spark, [row[:3] for row in rows]), [(*r[:2], r[3]) for r in rows])
+
+
 def test_odd_rows(spark):
     long = samples.prose("long", 5000).split("\n")
     rows = [
