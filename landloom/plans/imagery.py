@@ -13,7 +13,7 @@ from landloom import runtime
 from landloom.functions import masks
 from landloom.functions.geometry import BOX
 from landloom.functions.literals import double
-from landloom.functions.masks import PATCH
+from landloom.functions.masks import BLOCK, PATCH
 from landloom.model import TOP_LEVEL, Extent, ExtentLike, Grid
 from landloom.operators import layer, mosaic, patches, pyramids, rasterize, summaries
 from landloom.operators.joins import salted_join
@@ -214,15 +214,21 @@ def _write_merged_tables(edition: Edition, intake: Intake, grid: Grid, top_level
 def _rasterize_sources(
     spark: SparkSession, shard_folder: str, field: str, grid: Grid, image_folder: str
 ) -> None:
-    """One raster per source of an export. Stored ids keep the order across a source's volumes."""
+    """One raster per source of an export, as `<source_id>_<block_x>_<block_y>.tif` per block.
+
+    A source may be scattered over the whole land. In one file, each of its rows would be that wide.
+    Stored ids keep the order across a source's volumes.
+    """
     shards = export.exported_shards(spark, shard_folder)
     features = layer.valid_features(shapefiles.read_records(shards, field, ["source_id"]), "code")
     burnt = rasterize.burn(features, grid, per=["source_id"], rank="stored_id", solid=True)
-    rasters = burnt.selectExpr("string(source_id) AS stem", *PATCH, "class_code", "mask")
+    stem = F.concat_ws("_", "source_id", *BLOCK).alias("stem")
+    rasters = burnt.withColumns(masks.block_of_patch()).select(stem, *PATCH, "class_code", "mask")
     with store.replace(spark, image_folder) as edition:
         folder = edition.new_folder(folders.FILE_SET)
         written = images.write_images(runtime.checkpoint(rasters), folder, grid)
-        edition.write(files=written.selectExpr("*", "bigint(stem) AS priority"))
+        source_of_stem = "bigint(substring_index(stem, '_', 1)) AS priority"
+        edition.write(files=written.selectExpr("*", source_of_stem))
 
 
 def _level_extents(levels: DataFrame, grid: Grid) -> DataFrame:
