@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from landloom.llm import edit_distance, fuzzy_lines, line_grams, simhash
+from landloom.llm import edit_distance, fuzzy_lines, line_grams, simhash, storage
 from tests.llm import samples
 from tests.llm.conftest import CLASHING
 from tests.llm.test_texts import word_hash
@@ -145,3 +145,35 @@ def test_odd_rows_and_very_long_lines(documents):
 
 def test_an_empty_table(documents):
     assert fuzzy_lines.dedup_lines(documents([])).collect() == []
+
+
+def test_a_large_bucket_gives_all_its_close_pairs():
+    lines = [samples.sentence(n % 200)[: 20 + n % 70] for n in range(400)]
+    nodes, sizes = np.arange(400), np.array(list(map(len, lines)))
+    rows, (a, b) = line_grams.sketches(lines, 80), np.triu_indices(400, 1)
+    shorter, longer = np.sort([sizes[a], sizes[b]], axis=0)
+    is_close = line_grams.sketches_agree(rows[a], rows[b], shorter) & (5 * shorter >= 4 * longer)
+    is_close &= a // 2 != b // 2
+    found = line_grams.close_pairs(0 * nodes, nodes // 2, nodes, sizes, rows, 80, 400)
+    pairs = sorted(pair for *ends, _ in found for pair in zip(*ends))
+    assert pairs and pairs == list(zip(a[is_close], b[is_close]))
+
+
+def test_passes_over_the_buckets_lose_no_candidate(spark, monkeypatch):
+    lines = [(n, n, with_typos(samples.sentence(n // 2), n % 2)) for n in range(40)]
+    spelled = spark.createDataFrame(lines, "serial bigint, node bigint, spelling string")
+    with storage.scratch(spark, "passes") as keep:
+        shared = line_grams.in_shared_buckets(keep(spelled), 80, keep)
+        shared = keep(shared.selectExpr("*", "node AS component"))
+        (at_once,) = line_grams.across_components(shared, 80, 64)
+        monkeypatch.setattr(simhash, "SHARD_SIZE", 5000)
+        passes = [found.collect() for found in line_grams.across_components(shared, 80, 64)]
+        assert len(passes) > 1 and all(passes)
+        assert_same_rows(list(itertools.chain(*passes)), at_once.collect())
+
+
+def test_slices_of_candidates_keep_the_same_lines(documents, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "MIN_SLICE_PAIRS", 12)
+    lines = [" ".join(samples.words(n // 2, 8)) for n in range(40)]
+    rows = [(n, with_typos(line, 3 * (n % 2))) for n, line in enumerate(lines)]
+    assert_same_rows(fuzzy_lines.dedup_lines(documents(rows)).collect(), brute_force(rows))
