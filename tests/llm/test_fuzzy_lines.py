@@ -147,6 +147,22 @@ def test_an_empty_table(documents):
     assert fuzzy_lines.dedup_lines(documents([])).collect() == []
 
 
+@pytest.mark.parametrize("percent", [0, 50, 80, 100])
+def test_pairs_side_by_side_are_judged_as_one_by_one(monkeypatch, percent):
+    draw, pairs = random.Random(percent), [("", ""), ("", "a"), ("\0", ""), ("a" * 64, "a" * 64)]
+    for _ in range(600):
+        letters = draw.choice(["ab", "abcdefgh ", "a\u0161\u6f61\U00010061"])
+        line = "".join(draw.choices(letters, k=draw.randrange(1, 330)))
+        edited = with_typos(line, draw.randrange(len(line) // 3 + 1))
+        cut = draw.choice([0, 0, len(line) // 10, len(line) // 5, len(line) // 2])
+        pairs.append((line, edited[cut:] + draw.choice(["", edited[:cut]])))
+    expected = [edit_distance.are_similar(*pair, percent) for pair in pairs]
+    monkeypatch.setattr(edit_distance, "MIN_SIDE_BY_SIDE", 1)
+    assert edit_distance.each_similar(*zip(*pairs), percent).tolist() == expected
+    alone = [edit_distance.each_similar([a], [b], percent)[0] for a, b in pairs[:100]]
+    assert alone == expected[:100]
+
+
 def test_a_large_bucket_gives_all_its_close_pairs():
     lines = [samples.sentence(n % 200)[: 20 + n % 70] for n in range(400)]
     nodes, sizes = np.arange(400), np.array(list(map(len, lines)))
