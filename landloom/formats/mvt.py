@@ -51,26 +51,50 @@ def encode_geometry(shapes: Shapes) -> pa.Array:
     return _varints(numbers, bounds[first_ring])
 
 
-def encode_tiles(features: pa.Array, resolution: int) -> Iterator[tuple]:
-    """Yield (row, n_features, label_sum, tile) for lists of (feature_id, label, geometry)."""
-    tile = ragged.owners(ragged.list_sizes(features))
-    values = features.flatten().field("label").to_numpy()
-    order = ragged.order_by(tile, values)
-    firsts, _ = ragged.groups(tile, values[order])
-    labels = ragged.nest(np.bincount(tile[firsts], minlength=len(features)), values[order[firsts]])
-
-    ((*totals, bodies),) = encode_features(features, labels)
-    ((_, heads, tails),) = frame_layers(labels, pc.binary_length(bodies), resolution)
-    yield *totals, _joined(heads, bodies, tails)
-
-
-def encode_features(features: pa.Array, labels: pa.Array) -> Iterator[tuple]:
-    """Yield (row, n_features, label_sum, bytes) for features of a layer with sorted `labels`."""
-    sizes, listed = ragged.list_sizes(features), features.flatten()
-    tile = ragged.owners(sizes)
-    table = pa.table([tile, *listed.flatten()], ["tile", "id", "label", "geometry"])
-    order = pc.sort_indices(table, [(name, "ascending") for name in table.column_names])
-    ids, values, geometries = listed.take(order).flatten()
+def encode_tiles(parts: list[pa.Array], resolution: int) -> tuple:
+    """(n_features, label_sum, tile) for ordered lists of (feature_id, label, geometry).
+
+    Each of the `parts` goes on with the lists of the one before. They are used up one by one.
+    """
+    labels = _labels(parts)
+    *totals, bodies = _encode_parts(parts, labels)
+    sizes = pa.array(sum(pc.binary_length(body).to_numpy().astype(np.int64) for body in bodies))
+    ((_, heads, tails),) = frame_layers(labels, sizes, resolution)
+    return *totals, _joined(heads, *bodies, tails)
+
+
+def encode_features(parts: list[pa.Array]) -> tuple:
+    """Like `encode_tiles`, but unframed. A row without geometry names a label of the same layer."""
+    *totals, bodies = _encode_parts(parts, _labels(parts))
+    return *totals, _joined(*bodies)
+
+
+def _labels(parts: list[pa.Array]) -> pa.Array:
+    """The sorted, distinct labels of each list."""
+
+    def distinct(pairs: np.ndarray) -> np.ndarray:
+        pairs = pairs[:, ragged.order_by(*pairs)]
+        return pairs[:, ragged.groups(*pairs)[0]]
+
+    listed = (
+        np.array([ragged.owners(ragged.list_sizes(part)), part.flatten().field("label").to_numpy()])
+        for part in parts
+    )
+    tile, values = distinct(np.hstack([distinct(pairs) for pairs in listed]))
+    return ragged.nest(np.bincount(tile), values)
+
+
+def _encode_parts(parts: list[pa.Array], labels: pa.Array) -> tuple:
+    counts, sums, bodies = zip(*(_encode_part(parts.pop(0), labels) for _ in range(len(parts))))
+    return sum(counts), sum(sums), bodies
+
+
+def _encode_part(features: pa.Array, labels: pa.Array) -> tuple:
+    listed = features.flatten()
+    is_drawn = listed.field("geometry").is_valid().to_numpy(zero_copy_only=False)
+    tile = ragged.owners(ragged.list_sizes(features))[is_drawn]
+    sizes = np.bincount(tile, minlength=len(features))
+    ids, values, geometries = listed.filter(is_drawn).flatten()
 
     known, ranks = np.unique(labels.flatten(), return_inverse=True)
     n_labels, values = ragged.list_sizes(labels), values.to_numpy()
@@ -86,7 +110,7 @@ def encode_features(features: pa.Array, labels: pa.Array) -> Iterator[tuple]:
         _bytes_field(_FEATURE_GEOMETRY, geometries),
     )
     bodies = pc.binary_join(ragged.nest(sizes, _bytes_field(_LAYER_FEATURE, messages)), b"")
-    yield np.arange(len(sizes)), sizes, np.add.reduceat(values, ragged.offsets(sizes)[:-1]), bodies
+    return sizes, np.diff(ragged.offsets(values)[ragged.offsets(sizes)]), bodies
 
 
 def frame_layers(labels: pa.Array, sizes: pa.Array, resolution: int) -> Iterator[tuple]:

@@ -25,6 +25,7 @@ PAGE_BYTES = 64 << 20
 # After the tile's own columns. The pages of a tile with several each list all its `labels`.
 PAGE_COLUMNS = "page int, n_features bigint, label_sum bigint, payload binary, labels array<bigint>"
 
+_CUT = ["feature_id", "label", "geometry"]
 # About what a feature takes in a tile.
 _CUT_BYTES = "length(geometry) + 16"
 
@@ -42,13 +43,15 @@ def assemble(cuts: DataFrame, scheme: TileScheme, page_bytes: int = PAGE_BYTES)
 
 def single_pages(cuts: DataFrame, keys: Sequence[str], scheme: TileScheme) -> DataFrame:
     """One page for each tile, named by `keys`, of cuts that are known to fit one."""
-    encoded = batches.map_rows(
-        _listed(cuts, keys).withColumn("page", F.lit(0)),
+    encoded = batches.reduce_groups(
+        cuts,
         partial(mvt.encode_tiles, resolution=scheme.resolution),
-        ["features"],
+        keys,
+        _CUT,
         "n_features bigint, label_sum bigint, payload binary",
     )
-    return encoded.withColumn("labels", F.lit(None).cast("array<bigint>"))
+    no_labels = "CAST(NULL AS array<bigint>) AS labels"
+    return encoded.selectExpr(*keys, "0 AS page", "n_features", "label_sum", "payload", no_labels)
 
 
 def several_pages(
@@ -56,20 +59,27 @@ def several_pages(
 ) -> DataFrame:
     """The pages of stored cuts of any number. A tile's first and last page also frame its layer."""
     keys = list(keys)
-    placed = ordering.with_total_before(
-        cuts, "offset", F.expr(_CUT_BYTES), ["feature_id", "label", "geometry"], keys
-    )
-    paged = placed.withColumn("page", F.expr(f"int(offset div {page_bytes})"))
-    labels = cuts.groupBy(keys).agg(F.expr("sort_array(collect_set(label)) AS labels"))
-    bodies = runtime.checkpoint(
-        batches.map_rows(
-            _listed(paged, [*keys, "page"]).join(runtime.lookup_side(labels), keys),
-            mvt.encode_features,
-            ["features", "labels"],
-            "n_features bigint, label_sum bigint, body binary",
-            keep=[*keys, "page", "labels"],
+    placed = ordering.with_total_before(cuts, "offset", F.expr(_CUT_BYTES), _CUT, keys)
+    paged = placed.selectExpr(*keys, f"int(offset div {page_bytes}) AS page", *_CUT)
+    tiles = runtime.checkpoint(
+        cuts.groupBy(keys).agg(
+            F.expr("sort_array(collect_set(label)) AS labels"),
+            F.expr(f"sequence(0, int(sum({_CUT_BYTES}) div {page_bytes})) AS pages"),
         )
     )
+    # Every page learns all labels of its tile, from rows without a geometry.
+    legends = tiles.select(*keys, "labels", F.explode("pages").alias("page"))
+    legends = legends.select(*keys, "page", F.explode("labels").alias("label"))
+    bodies = batches.reduce_groups(
+        paged.unionByName(legends, allowMissingColumns=True),
+        mvt.encode_features,
+        [*keys, "page"],
+        _CUT,
+        "n_features bigint, label_sum bigint, body binary",
+    )
+    bodies = runtime.checkpoint(bodies.where("n_features > 0")).join(
+        runtime.sized_for_join(tiles.drop("pages")), keys
+    )
     frames = batches.map_rows(
         bodies.groupBy(*keys, "labels").agg(
             F.expr("sum(length(body)) AS size"), F.expr("max(page) AS last_page")
@@ -101,8 +111,3 @@ def stored_cuts(pages: DataFrame, *keep: str) -> DataFrame:
         "feature_id bigint, label bigint, geometry binary",
         keep=[*keep, *TILE],
     )
-
-
-def _listed(cuts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    features = F.expr("collect_list(struct(feature_id, label, geometry)) AS features")
-    return runtime.spread(cuts, *keys).groupBy(*keys).agg(features)
