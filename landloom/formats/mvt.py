@@ -4,6 +4,7 @@ A feature's geometry is encoded where it is cut, so that only compact bytes are
 task that assembles its tile.
 """
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +17,8 @@ from landloom.kernels.tiling import Shapes
 
 LAYER = "features"
 
+FIELDS_AT_ONCE = 1 << 12
+
 # Drawing commands, the polygon geometry type, and the protobuf field numbers of each message.
 _MOVE_TO, _LINE_TO, _CLOSE_PATH = 1, 2, 7
 _POLYGON = 3
@@ -135,19 +138,23 @@ def decode_features(pages: pa.Array, payloads: pa.Array, labels: pa.Array) -> It
     """Yield (row, id, label, geometry) for tiles, or for byte ranges of tiles with these labels."""
     for row, (page, payload, listed) in enumerate(zip(pages, payloads, labels)):
         content = payload.as_py()
-        fields = list(_fields(content, 0 if page.as_py() else _varint_at(content, 1)[1]))
-        values = listed.as_py() or [
-            _unzigzag(dict(_fields(value))[_VALUE_SIGNED])
-            for field, value in fields
-            if field == _LAYER_VALUE
-        ]
-        features = [dict(_fields(value)) for field, value in fields if field == _LAYER_FEATURE]
-        yield (
-            np.full(len(features), row),
-            np.array([feature[_FEATURE_ID] for feature in features], np.uint64).view(np.int64),
-            [values[_varint_at(feature[_FEATURE_TAGS], 1)[0]] for feature in features],
-            [feature[_FEATURE_GEOMETRY] for feature in features],
-        )
+        fields = _fields(content, 0 if page.as_py() else _varint_at(content, 1)[1])
+        # A layer names its labels after its features, which wait for them as compact arrays.
+        values, waiting = [], []
+        for some in itertools.batched(fields, FIELDS_AT_ONCE):
+            values += [
+                _unzigzag(dict(_fields(value))[_VALUE_SIGNED])
+                for field, value in some
+                if field == _LAYER_VALUE
+            ]
+            features = [dict(_fields(value)) for field, value in some if field == _LAYER_FEATURE]
+            ids = np.array([feature[_FEATURE_ID] for feature in features], np.uint64)
+            tags = np.array([_varint_at(feature[_FEATURE_TAGS], 1)[0] for feature in features], int)
+            drawn = pa.array([feature[_FEATURE_GEOMETRY] for feature in features], pa.binary())
+            waiting.append((ids.view(np.int64), tags, drawn))
+        values = np.array(listed.as_py() or values, np.int64)
+        for ids, tags, drawn in waiting:
+            yield np.full(len(ids), row), ids, values[tags], drawn
 
 
 def decode_geometry(geometries: pa.Array) -> Rings:

@@ -32,6 +32,8 @@ from landloom.sources.store import Store
 
 _ROWS = f"z int, tx bigint, ty bigint, weight bigint, is_leaf boolean, {tile_pages.PAGE_COLUMNS}"
 _ROWS_AT_ONCE = 256
+# Without a buffer, the tiles of a whole row group are read at once.
+_READ_OPTIONS = {"buffer_size": 1 << 20, "pre_buffer": False}
 
 
 def merge_packages(
@@ -51,7 +53,8 @@ def merge_packages(
     rows, refused = _open_packages(spark, package_folder, scheme, target)
 
     index = runtime.checkpoint(_merged_index(rows.where("weight IS NOT NULL"), scheme))
-    own = runtime.checkpoint(tile_pages.stored_cuts(rows.where("page IS NOT NULL"), "path"))
+    with runtime.configured(spark, batches.SMALL_BATCHES):
+        own = runtime.checkpoint(tile_pages.stored_cuts(rows.where("page IS NOT NULL"), "path"))
     outgrown = rows.where("is_leaf").join(
         runtime.sized_for_join(index.where("NOT is_leaf")), list(TILE), "left_semi"
     )
@@ -183,7 +186,8 @@ def _read_files(locations: pa.Array) -> Iterator[tuple]:
         key, _, value = posixpath.basename(posixpath.dirname(location)).partition("=")
         with files.open_file(location) as source:
             try:
-                stored = pq.ParquetFile(source).iter_batches(_ROWS_AT_ONCE, use_threads=False)
+                opened = pq.ParquetFile(source, **_READ_OPTIONS)
+                stored = opened.iter_batches(_ROWS_AT_ONCE, use_threads=False)
             except pa.ArrowInvalid:
                 continue
             for batch in stored:
