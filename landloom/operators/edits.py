@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landloom import runtime
 from landloom.operators import layer
 
 
 def editable(rows: DataFrame) -> DataFrame:
     """A layer as it is before any edit."""
-    return layer.without_copies(rows).selectExpr(
+    return _without_copies(rows).selectExpr(
         "*",
         "bigint(NULL) AS last_edit_id",
         "CAST(NULL AS timestamp_ntz) AS edited_at",
@@ -53,3 +54,16 @@ def apply_edits(current: DataFrame, latest: DataFrame) -> DataFrame:
         )
         .select(*current.columns)
     )
+
+
+def _without_copies(rows: DataFrame) -> DataFrame:
+    """One row per feature_id. If few ids are repeated, their rows alone are shuffled."""
+    counts = rows.groupBy(F.col("feature_id").alias("_repeated")).count()
+    repeated = runtime.checkpoint(counts.where("count > 1").drop("count"))
+    if repeated.count() > runtime.MAX_BROADCAST_ROWS:
+        return layer.without_copies(rows)
+    single, copies = (
+        rows.join(F.broadcast(repeated), F.expr("feature_id <=> _repeated"), how)
+        for how in ("left_anti", "left_semi")
+    )
+    return single.unionByName(layer.without_copies(copies))

@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -166,16 +167,45 @@ def reached_tiles(
         last = passes[len(candidates)] if passes else _end_of_pass(ranges, scheme, first)
         candidates.append(tiles_on_levels(ranges, scheme, first, last))
         first = last + 1
-    pairs, keys = reduce(DataFrame.unionByName, candidates), [*per, *TILE]
-
-    wanted = (index if among is None else among).select(keys)
-    if wanted.count() <= runtime.MAX_BROADCAST_ROWS:
-        reached = pairs.join(F.broadcast(wanted), keys, "left_semi")
-    else:
-        # Every feature reaches the root. The index already knows which tiles are that hot.
-        counts = index.withColumnRenamed("n_features", "count")
-        reached = salted_join(pairs, wanted, keys, "left_semi", counts)
-    return reached.select(*columns, *TILE)
+    pairs = reduce(DataFrame.unionByName, candidates)
+
+    # Every feature reaches the root. The index already knows which tiles are that hot.
+    counts = index.withColumnRenamed("n_features", "count")
+    return in_tiles(pairs, index if among is None else among, per, counts).select(*columns, *TILE)
+
+
+def in_tiles(
+    rows: DataFrame, tiles: DataFrame, per: Sequence[str] = (), counts: DataFrame | None = None
+) -> DataFrame:
+    """The rows whose tile is among stored `tiles`. `counts` are as for `salted_join`.
+
+    Tiles that are too many to broadcast go as one bit each, in masks of 8 by 8. If those are still
+    too many, the rows of the fullest levels alone are shuffled.
+    """
+    keys = [*per, *TILE]
+    tiles = tiles.select(keys)
+    if tiles.count() <= runtime.MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(tiles), keys, "left_semi")
+
+    square = {"_column": F.expr("tx >> 3"), "_row": F.expr("ty >> 3")}
+    bit, place = "shiftleft(1L, int((ty & 7) * 8 + (tx & 7)))", [*per, "z", *square]
+    masks = runtime.checkpoint(
+        tiles.withColumns(square).groupBy(place).agg(F.expr(f"bit_or({bit}) AS _mask"))
+    )
+    levels = sorted(masks.groupBy("z").count().collect(), key=lambda level: level[::-1])
+    totals = accumulate(level["count"] for level in levels)
+    fullest = [level.z for level, n in zip(levels, totals) if n > runtime.MAX_BROADCAST_ROWS]
+    is_shuffled = F.col("z").isin(fullest)
+    found = (
+        rows.withColumns(square)
+        .join(F.broadcast(masks.where(~is_shuffled)), place)
+        .where(f"_mask & {bit} != 0")
+        .select(rows.columns)
+    )
+    if not fullest:
+        return found
+    rest = salted_join(rows.where(is_shuffled), tiles.where(is_shuffled), keys, "left_semi", counts)
+    return found.unionByName(rest)
 
 
 def _end_of_pass(ranges: DataFrame, scheme: TileScheme, first: int) -> int:

@@ -79,9 +79,7 @@ def merge_edits(edition: Edition, changes: DataFrame) -> Edited:
     """Merge edits into the table `layer` of an edition."""
     latest = runtime.checkpoint(_measured(edits.last_edits(changes), edition))
     ids = latest.select("feature_id")
-    before = runtime.checkpoint(
-        edition.read("layer").join(runtime.sized_for_join(ids), "feature_id", "left_semi")
-    )
+    before = runtime.checkpoint(joins.with_keys(edition.read("layer"), ids))
     after = runtime.checkpoint(edits.apply_edits(before, latest))
     edition.write(layer=Part(after, replacing=ids, together=_LOCATION))
     return Edited(before, after)

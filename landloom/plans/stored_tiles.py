@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom import runtime
+from landloom import batches, runtime
 from landloom.functions import aggregates
 from landloom.functions.geometry import BOX
 from landloom.model import Grid, TileScheme
-from landloom.operators import layer, tile_cutting, tile_index, tile_pages
+from landloom.operators import joins, layer, tile_cutting, tile_index, tile_pages
 from landloom.operators.tile_cutting import IndexedLayer
 from landloom.operators.tile_index import TILE
 from landloom.plans import stored_layer
@@ -61,10 +61,12 @@ def refresh(changes: DataFrame, folder: str) -> DataFrame:
     with store.update(changes.sparkSession, folder) as edition:
         edited = stored_layer.merge_edits(edition, changes)
         scheme, old_index = TileScheme(**edition.notes["scheme"]), edition.read("index")
-        ids = runtime.sized_for_join(edited.after.select("feature_id"))
+        ids = edited.after.select("feature_id")
 
         moved = runtime.checkpoint(_moved_weights(edited, old_index, scheme))
-        unedited = _in_split_leaves(edition, moved, scheme).join(ids, "feature_id", "left_anti")
+        unedited = _in_split_leaves(edition, moved, scheme).join(
+            runtime.sized_for_join(ids), "feature_id", "left_anti"
+        )
         local = runtime.checkpoint(
             stored_layer.valid(edited.after)
             .withColumn("is_edited", F.lit(True))
@@ -75,36 +77,34 @@ def refresh(changes: DataFrame, folder: str) -> DataFrame:
 
         present = actions.where("action != 'remove'").withColumnRenamed("new_weight", "weight")
         features = layer.sound_features(local).select("feature_id", "label", "is_edited", "rings")
-        rewritten = runtime.sized_for_join(
-            actions.where("action = 'rewrite'").select(*TILE, "action")
-        )
+        rewritten = actions.where("action = 'rewrite'").select(*TILE, "action")
         fresh = (
             tile_cutting.encoded_cuts(IndexedLayer(features, ranges, present, scheme))
-            .join(rewritten, _TILE, "left")
+            .join(runtime.sized_for_join(rewritten), _TILE, "left")
             .where("is_edited OR action IS NULL")
         )
-        outdated = edition.read("tiles").join(rewritten, _TILE, "left_semi")
-        kept = tile_pages.stored_cuts(outdated).join(ids, "feature_id", "left_anti")
-        tiles = tile_pages.assemble(
-            runtime.checkpoint(kept.union(fresh.select(kept.columns))), scheme
-        )
+        outdated = tile_index.in_tiles(edition.read("tiles"), rewritten)
+        with runtime.configured(edition.spark, batches.SMALL_BATCHES):
+            kept = joins.stored_without_keys(tile_pages.stored_cuts(outdated), ids)
+        cuts = kept.union(runtime.checkpoint(fresh.select(kept.columns)))
+        tiles = tile_pages.assemble(cuts, scheme)
         stale = actions.select(*TILE)
         edition.write(
-            tiles=_by_level(tiles, stale), index=_by_level(present.select(old_index.columns), stale)
+            tiles=_by_level(tiles, stale, is_spread=True),
+            index=_by_level(present.select(old_index.columns), stale),
         )
     return actions.select(*TILE, "action", "old_weight", "new_weight")
 
 
 def _write_all(edition: Edition, features: DataFrame, scheme: TileScheme) -> None:
     indexed = IndexedLayer.build(features, scheme)
-    edition.write(
-        tiles=_by_level(tile_cutting.encode_tiles(indexed)), index=_by_level(indexed.index)
-    )
+    tiles = _by_level(tile_cutting.encode_tiles(indexed), is_spread=True)
+    edition.write(tiles=tiles, index=_by_level(indexed.index))
     edition.notes["scheme"] = vars(scheme)
 
 
-def _by_level(rows: DataFrame, replacing: DataFrame | None = None) -> Part:
-    return Part(rows, replacing, together=_BUNDLE, by="z")
+def _by_level(rows: DataFrame, replacing: DataFrame | None = None, is_spread: bool = False) -> Part:
+    return Part(rows, replacing, together=_BUNDLE, by="z", is_spread=is_spread)
 
 
 def _ranges(stored_rows: DataFrame, scheme: TileScheme) -> DataFrame:
@@ -148,9 +148,7 @@ def _in_split_leaves(stored: Store, moved: DataFrame, scheme: TileScheme) -> Dat
     reaching = tile_index.reached_tiles(
         _ranges(nearby, scheme), stored.read("index"), scheme, among=leaves
     )
-    return nearby.join(
-        runtime.lookup_side(reaching.select("feature_id")), "feature_id", "left_semi"
-    )
+    return joins.with_keys(nearby, runtime.checkpoint(reaching.select("feature_id").distinct()))
 
 
 def _actions(moved: DataFrame, index: DataFrame, local: DataFrame, scheme: TileScheme) -> DataFrame:

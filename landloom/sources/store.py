@@ -35,13 +35,15 @@ class Part:
     """Rows to add to a table, in place of the stored rows that match any row of `replacing`.
 
     Rows that are equal in the expressions `together` share files and lie in that order, so filters
-    on them skip most of a file. The column `by` gets a directory for each of its values.
+    on them skip most of a file. The column `by` gets a directory for each of its values. A part
+    that `is_spread` evenly over its tasks already is only put in order, not shuffled again.
     """
 
     rows: DataFrame
     replacing: DataFrame | None = None
     together: Sequence[str] = ()
     by: str | None = None
+    is_spread: bool = False
 
 
 class Store:
@@ -163,7 +165,8 @@ class Edition(Store):
         table, rows = self._tables[name], part.rows
         if part.together:
             order = {f"_order{i}": F.expr(key) for i, key in enumerate(part.together)}
-            rows = rows.withColumns(order).hint("rebalance", *order)
+            rows = rows.withColumns(order)
+            rows = rows if part.is_spread else rows.hint("rebalance", *order)
             rows = rows.sortWithinPartitions(*filter(None, [part.by]), *order).drop(*order)
         written = {"rows": f"{self._name}/{directory}"}
         rows.write.parquet(f"{self.folder}/{written['rows']}", partitionBy=part.by)
