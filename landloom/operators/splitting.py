@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from landloom import batches
 from landloom.functions import geometry
+from landloom.functions.geometry import BOX
 from landloom.kernels import intersection
 from landloom.model import Grid
 from landloom.operators import squares
@@ -32,13 +33,15 @@ def split_by_district(features: DataFrame, districts: DataFrame, grid: Grid) ->
     """
     zones = districts.selectExpr("district_id AS feature_id", "0L AS label", "rings")
     lattice = _lattice(features, zones)
-    bits = squares.cut_to_squares(zones, lattice).selectExpr(
-        "feature_id AS district_id", "cx", "cy", "rings AS bit"
+    bits = squares.cut_to_squares(zones, lattice).withColumns(geometry.box()).selectExpr(
+        "feature_id AS district_id", "cx", "cy", "rings AS bit", *(f"{b} AS bit_{b}" for b in BOX)
     )
+    boxes_meet = "xmin <= bit_xmax AND bit_xmin <= xmax AND ymin <= bit_ymax AND bit_ymin <= ymax"
     borders = (
-        squares.reached_squares(features, lattice)
-        .select("feature_id", "cx", "cy")
+        squares.reached_squares(features.withColumns(geometry.box()), lattice)
+        .select("feature_id", "cx", "cy", *BOX)
         .join(bits.hint("merge"), ["cx", "cy"])
+        .where(boxes_meet)
         .groupBy("feature_id", "district_id")
         .agg(F.expr("flatten(sort_array(collect_list(struct(cx, cy, bit))).bit) AS border"))
     )

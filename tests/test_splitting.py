@@ -1,5 +1,7 @@
 """Cutting a layer along district borders, against areas summed strip by strip."""
 
+import itertools
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -74,3 +76,14 @@ def test_one_district_is_read_alone_and_rejects_are_listed(table, expected, tmp_
     invalid = {row[0] for row in made_up.parcels()} - {row[0] for row in expected["odd"].features}
     assert {row.feature_id for row in stored.read("invalid_features").collect()} == invalid
     assert sorted(stored.read("unsound_districts").collect()) == [(n,) for n in range(13, 18)]
+
+
+def test_many_districts_share_files_and_each_lies_in_one(table, tmp_path):
+    squares = [[made_up.square(10 * n, 0, 4)] for n in range(300)]
+    parcels = table("parcels", [made_up.parcel(n, "11", rings) for n, rings in enumerate(squares)])
+    districts = parcels.selectExpr("feature_id AS district_id", "geom")
+    pieces = derived.split_layer(parcels, districts, str(tmp_path)).read("pieces")
+    rows = sorted(pieces.selectExpr("district_id", "piece_area", "input_file_name() file").collect())
+    assert [row[:2] for row in rows] == [(n, close_to(16)) for n in range(300)]
+    n_stretches = 1 + sum(row.file != before.file for before, row in itertools.pairwise(rows))
+    assert n_stretches == len(pieces.inputFiles()) <= 8
