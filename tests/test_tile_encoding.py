@@ -35,3 +35,11 @@ def test_tiles_have_the_same_bytes_in_any_batches_and_pages(spark):
             pages = runtime.checkpoint(tile_pages.assemble(cuts, TileScheme(), page_bytes))
             assert sorted(tile_pages.whole_tiles(pages).collect()) == whole
             assert sorted(tile_pages.stored_cuts(pages).collect()) == sorted(cuts.collect())
+
+
+def test_repeated_features_stream_into_their_tile(spark):
+    cuts = cuts_of(spark).union(cuts_of(spark))
+    pages = tile_pages.single_pages(cuts, TILE, TileScheme())
+    assert "collect_list" not in pages._jdf.queryExecution().analyzed().toString()
+    with runtime.configured(spark, FEW_ROWS):
+        assert sorted(tile_pages.stored_cuts(pages).collect()) == sorted(cuts.collect())
