@@ -43,3 +43,12 @@ def test_repeated_features_stream_into_their_tile(spark):
     assert "collect_list" not in pages._jdf.queryExecution().analyzed().toString()
     with runtime.configured(spark, FEW_ROWS):
         assert sorted(tile_pages.stored_cuts(pages).collect()) == sorted(cuts.collect())
+
+
+def test_each_source_streams_into_tiles_of_its_own(spark):
+    cuts = cuts_of(spark).selectExpr("feature_id % 3 AS source_id", "*")
+    pages = tile_pages.single_pages(cuts, ["source_id", *TILE], TileScheme())
+    assert "collect_list" not in pages._jdf.queryExecution().analyzed().toString()
+    with runtime.configured(spark, FEW_ROWS):
+        found = tile_pages.stored_cuts(pages, "source_id").collect()
+    assert sorted(found) == sorted(cuts.collect())
