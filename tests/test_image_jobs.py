@@ -147,6 +147,6 @@ def test_a_scattered_source_costs_its_cells_and_not_its_width(table, tmp_path):
     rows = [parcel(n, "11", [square(100_000 * n, 0, 20)], 1) for n in range(3)]
     rows.append(parcel(9, "13", [square(100_000, 0, 10)], 2))
     draft = tmp_path / "draft"
-    published = imagery.layer_to_image(table("parcels", rows), str(draft), f"{tmp_path}/out", "land")
+    published = imagery.layer_to_image(table("parcels", rows), str(draft), str(tmp_path), "land")
     assert sorted(published.read("attribute_table").collect()) == [(11, 1100), (13, 100)]
     assert 0 < sum(file.stat().st_size for file in draft.rglob("*.tif")) < 20_000

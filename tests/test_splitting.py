@@ -83,7 +83,8 @@ def test_many_districts_share_files_and_each_lies_in_one(table, tmp_path):
     parcels = table("parcels", [made_up.parcel(n, "11", rings) for n, rings in enumerate(squares)])
     districts = parcels.selectExpr("feature_id AS district_id", "geom")
     pieces = derived.split_layer(parcels, districts, str(tmp_path)).read("pieces")
-    rows = sorted(pieces.selectExpr("district_id", "piece_area", "input_file_name() file").collect())
+    placed = pieces.selectExpr("district_id", "piece_area", "input_file_name() file")
+    rows = sorted(placed.collect())
     assert [row[:2] for row in rows] == [(n, close_to(16)) for n in range(300)]
     n_stretches = 1 + sum(row.file != before.file for before, row in itertools.pairwise(rows))
     assert n_stretches == len(pieces.inputFiles()) <= 8

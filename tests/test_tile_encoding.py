@@ -9,7 +9,7 @@ FEW_ROWS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
 
 
 def cuts_of(spark):
-    """One large tile and many small ones. The geometries are made-up bytes, not drawing commands."""
+    """One large tile and many small ones. The geometries are made-up bytes."""
     tile = "3 AS z", "if(id < 100, 0, id div 3) AS tx", "0L AS ty"
     cut = "id * 37 % 211 AS feature_id", "id % 11 - 3 AS label", "binary(string(id)) AS geometry"
     return spark.range(200).selectExpr(*tile, *cut)
@@ -23,7 +23,8 @@ def test_no_part_of_a_group_is_larger_than_a_batch(spark):
     found = batches.reduce_groups(cuts_of(spark), sizes, TILE, ["label"], "n int, widest int")
     with runtime.configured(spark, FEW_ROWS):
         rows = found.collect()
-    assert sorted(row[:4] for row in rows) == sorted(cuts_of(spark).groupBy(*TILE).count().collect())
+    counts = cuts_of(spark).groupBy(*TILE).count().collect()
+    assert sorted(row[:4] for row in rows) == sorted(counts)
     assert max(row.widest for row in rows) == 7
 
 
