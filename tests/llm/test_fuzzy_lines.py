@@ -193,3 +193,30 @@ def test_slices_of_candidates_keep_the_same_lines(documents, monkeypatch):
     lines = [" ".join(samples.words(n // 2, 8)) for n in range(40)]
     rows = [(n, with_typos(line, 3 * (n % 2))) for n, line in enumerate(lines)]
     assert_same_rows(fuzzy_lines.dedup_lines(documents(rows)).collect(), brute_force(rows))
+
+
+def test_separate_searches_keep_the_same_lines(documents, monkeypatch):
+    searched, search = [], line_grams.in_shared_buckets
+
+    def noted(lines, percent, keep, shapes):
+        searched.append(shapes)
+        return search(lines, percent, keep, shapes)
+
+    monkeypatch.setattr(line_grams, "in_shared_buckets", noted)
+    monkeypatch.setattr(line_grams, "MIN_LINES_TO_SEPARATE", 0)
+    lines = [" ".join(samples.words(size, size))[:size] for size in range(14, 320, 7)]
+    rows = list(enumerate(lines + [with_typos(line, len(line) // 12) for line in lines]))
+    assert_same_rows(fuzzy_lines.dedup_lines(documents(rows)).collect(), brute_force(rows))
+    assert len(searched) == 2 and searched[0] + searched[1] == line_grams.KEY_SHAPES
+
+
+@pytest.mark.parametrize("percent", [1, 50, 80, 100])
+def test_only_lines_too_unlike_in_length_stay_out_of_a_bucket(percent):
+    shorter = np.arange(1, 100_000)
+
+    def have_peers(longer):
+        grades = line_grams._grades(np.append(shorter, longer))
+        return line_grams._has_peer(np.tile(shorter, 2), grades, percent).reshape(2, -1)
+
+    assert have_peers(100 * shorter // percent).all()
+    assert not have_peers(200 * shorter // percent)[:, :200].any()
