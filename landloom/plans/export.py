@@ -83,10 +83,10 @@ def export_layer(
 
 
 def exported_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The shards of the last finished export to `folder`: source_id, path, shp and dbf."""
+    """The shards of the last finished export to `folder`: source_id, path and their locations."""
     exported = Store(spark, folder)
     names = exported.read("files").select("source_id", "path")
-    return shapefiles.load_shards(names, exported.path(FILE_SET))
+    return shapefiles.locate_shards(names, exported.path(FILE_SET))
 
 
 def export_totals(report: Store, key: str) -> DataFrame:

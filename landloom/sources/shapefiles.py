@@ -83,10 +83,15 @@ def find_shards(
     return folders.fetch(names, folder, {kind: kind for kind in contents})
 
 
-def load_shards(names: DataFrame, folder: str) -> DataFrame:
-    """Add the bytes `shp` and `dbf` to rows that name a shard of `folder` in `path`."""
-    paired = names.selectExpr("*", "left(path, length(path) - 3) || 'dbf' AS dbf")
-    return folders.fetch(paired, folder, {"shp": "path", "dbf": "dbf"})
+def locate_shards(names: DataFrame, folder: str) -> DataFrame:
+    """Add the locations `shp` and `dbf` to rows that name a shard of `folder` in `path`.
+
+    `scan` takes these in place of bytes and opens the files itself, so no file becomes one row.
+    """
+    root = F.lit(f"{files.qualified(names.sparkSession, folder)}/")
+    stem = F.concat(root, F.expr("left(path, length(path) - 3)"))
+    locations = {kind: F.concat(stem, F.lit(kind)) for kind in ("shp", "dbf")}
+    return runtime.spread(names, "path").withColumns(locations)
 
 
 def audit(shards: DataFrame, field: str = "DLBM") -> DataFrame:
@@ -260,6 +265,8 @@ def _declarations(contents: pa.Array, wanted: GeographicSystem) -> pa.Array:
 def _cut_portions(*columns: pa.Array, field: str | None) -> Iterator[tuple]:
     for row, contents in enumerate(zip(*columns)):
         shp, dbf, *cpg = (content.as_py() for content in contents)
+        if isinstance(shp, str):
+            shp, dbf = files.mapped(shp), files.mapped(dbf)
         encoding = shapefile.encoding_of(*cpg) if cpg else "utf-8"
         try:
             shapes, table = shapefile.parse(shp, dbf, field, encoding)
