@@ -18,6 +18,7 @@ from landloom.kernels.tiling import Shapes
 LAYER = "features"
 
 FIELDS_AT_ONCE = 1 << 12
+_LARGE_TILE_BYTES = 1 << 20
 
 # Drawing commands, the polygon geometry type, and the protobuf field numbers of each message.
 _MOVE_TO, _LINE_TO, _CLOSE_PATH = 1, 2, 7
@@ -63,13 +64,14 @@ def encode_tiles(parts: list[pa.Array], resolution: int) -> tuple:
     *totals, bodies = _encode_parts(parts, labels)
     sizes = pa.array(sum(pc.binary_length(body).to_numpy().astype(np.int64) for body in bodies))
     ((_, heads, tails),) = frame_layers(labels, sizes, resolution)
-    return *totals, _joined(heads, *bodies, tails)
+    bodies[:] = heads, *bodies, tails
+    return *totals, _drained(bodies)
 
 
 def encode_features(parts: list[pa.Array]) -> tuple:
     """Like `encode_tiles`, but unframed. A row without geometry names a label of the same layer."""
     *totals, bodies = _encode_parts(parts, _labels(parts))
-    return *totals, _joined(*bodies)
+    return *totals, _drained(bodies)
 
 
 def _labels(parts: list[pa.Array]) -> pa.Array:
@@ -89,7 +91,7 @@ def _labels(parts: list[pa.Array]) -> pa.Array:
 
 def _encode_parts(parts: list[pa.Array], labels: pa.Array) -> tuple:
     counts, sums, bodies = zip(*(_encode_part(parts.pop(0), labels) for _ in range(len(parts))))
-    return sum(counts), sum(sums), bodies
+    return sum(counts), sum(sums), list(bodies)
 
 
 def _encode_part(features: pa.Array, labels: pa.Array) -> tuple:
@@ -235,6 +237,18 @@ def _joined(*parts) -> pa.Array:
     return pc.binary_join_element_wise(*parts, b"")
 
 
+def _drained(parts: list[pa.Array]) -> pa.Array:
+    """Like `_joined`. The many parts of a large tile are used up, so that it never exists twice."""
+    if len(parts[0]) > 1 or sum(part.nbytes for part in parts) < _LARGE_TILE_BYTES:
+        return _joined(*parts)
+    whole = bytearray()
+    while parts:
+        whole += memoryview(parts.pop(0)[0].as_buffer())
+        pa.default_memory_pool().release_unused()
+    buffers = np.array([0, len(whole)], np.int32), whole
+    return pa.Array.from_buffers(pa.binary(), 1, [None, *map(pa.py_buffer, buffers)])
+
+
 def _number_field(field: int, numbers: np.ndarray) -> pa.Array:
     return _joined(bytes([field << 3]), _varints(numbers))
 

@@ -1,6 +1,9 @@
 """Tiles are encoded a batch of features at a time, however large they are."""
 
+import pyarrow as pa
+
 from landloom import batches, runtime
+from landloom.formats import mvt
 from landloom.model import TileScheme
 from landloom.operators import tile_pages
 from landloom.operators.tile_index import TILE
@@ -53,3 +56,25 @@ def test_each_source_streams_into_tiles_of_its_own(spark):
     with runtime.configured(spark, FEW_ROWS):
         found = tile_pages.stored_cuts(pages, "source_id").collect()
     assert sorted(found) == sorted(cuts.collect())
+
+
+def test_a_large_tile_is_held_once_while_it_is_joined():
+    def part(first):
+        """Features whose geometries are made-up bytes."""
+        cuts = [(n, n % 7, bytes([n % 256]) * 200) for n in range(first, first + 500)]
+        cut = pa.struct({"feature_id": pa.int64(), "label": pa.int64(), "geometry": pa.binary()})
+        return pa.array([cuts], pa.list_(cut))
+
+    parts = [part(first) for first in range(0, 10_000, 500)]
+    whole = pa.ListArray.from_arrays([0, 10_000], pa.concat_arrays(parts).flatten())
+    *_, expected = mvt.encode_tiles([whole.take([0, 0])], 4096)
+    held = pa.total_allocated_bytes()
+    *_, tile = mvt.encode_tiles(parts, 4096)
+    assert tile[0] == expected[0]
+    assert pa.total_allocated_bytes() < held - 0.9 * tile.nbytes
+
+
+def test_a_large_tile_is_not_copied_into_a_bundle():
+    small, large = (pa.record_batch([[bytes(n)]], ["tile"]) for n in (9, batches.BUNDLE_BYTES))
+    sent = list(batches._bundled(iter([small, small, large, small])))
+    assert list(map(len, sent)) == [2, 1, 1] and sent[1] is large
