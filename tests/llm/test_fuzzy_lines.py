@@ -220,3 +220,12 @@ def test_only_lines_too_unlike_in_length_stay_out_of_a_bucket(percent):
 
     assert have_peers(100 * shorter // percent).all()
     assert not have_peers(200 * shorter // percent)[:, :200].any()
+
+
+def test_an_unfinished_bucket_names_all_its_lines(spark):
+    spellings = [samples.sentence(0)] * 20 + [samples.sentence(n) for n in range(1, 6)]
+    sketches = line_grams.sketches(spellings, 80)
+    rows = [(n, n, len(line), sketches[n].tobytes(), [7]) for n, line in enumerate(spellings)]
+    schema = "component bigint, node bigint, size int, sketch binary, buckets array<bigint>"
+    (found,) = line_grams.across_components(spark.createDataFrame(rows, schema), 80, 2)
+    assert {row.node for row in found.where("unfinished = 7").collect()} == set(range(25))
