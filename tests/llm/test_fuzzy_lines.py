@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from landloom.llm import edit_distance, fuzzy_lines, line_grams, simhash, storage
+from landloom.llm import edit_distance, fuzzy_lines, line_grams, simhash, storage, texts
 from tests.llm import samples
 from tests.llm.conftest import CLASHING
 from tests.llm.test_texts import word_hash
@@ -229,3 +230,81 @@ def test_an_unfinished_bucket_names_all_its_lines(spark):
     schema = "component bigint, node bigint, size int, sketch binary, buckets array<bigint>"
     (found,) = line_grams.across_components(spark.createDataFrame(rows, schema), 80, 2)
     assert {row.node for row in found.where("unfinished = 7").collect()} == set(range(25))
+
+
+def test_lines_that_bring_their_sketches_are_not_sketched_again(spark):
+    # The sketches are made up for the test, so that one made from the line would show.
+    line = samples.sentence(0)
+    rows = [(n, n, line, len(line), bytes([n] * 64)) for n in range(3)]
+    schema = "serial bigint, node bigint, spelling string, size int, sketch binary"
+    with storage.scratch(spark, "sketches") as keep:
+        lines = keep(spark.createDataFrame(rows, schema))
+        found = line_grams.in_shared_buckets(lines, 80, keep).collect()
+    assert {row.node: bytes(row.sketch) for row in found} == {row[1]: row[4] for row in rows}
+
+
+def test_pairs_of_all_lengths_are_compared_together(monkeypatch):
+    draw, pairs = random.Random(0), []
+    for size in [*range(60, 70), *range(100, 2500, 60)]:
+        line = "".join(draw.choices("abcdefgh ", k=size))
+        pairs.append((line, with_typos(line, draw.randrange(size // 7, size // 4))))
+    expected = [5 * edit_distance.distance(*pair) <= max(map(len, pair)) for pair in pairs]
+    alone, distance = [], edit_distance.distance
+    monkeypatch.setattr(edit_distance, "distance", lambda a, b: alone.append(a) or distance(a, b))
+    assert edit_distance.each_similar(*zip(*pairs), 80).tolist() == expected
+    assert 0 < sum(expected) < len(pairs) and len(alone) < 10
+
+
+def test_tiles_give_the_exact_distance(monkeypatch):
+    monkeypatch.setattr(edit_distance, "MIN_SIDE_BY_SIDE", 1)
+    draw, pairs = random.Random(0), []
+    for size, cut in itertools.product([0, 1, 63, 64, 65, 128, 300, 700], [0, 1, 63, 64, 65, 200]):
+        line = "".join(draw.choices("ab \u0161", k=size))
+        edited = with_typos(line, size // 10)
+        others = line[cut:], edited[: size - cut], edited[cut:] + edited[:cut]
+        pairs += [sorted((line, other), key=len) for other in others]
+    distances = np.array([edit_distance.distance(*pair) for pair in pairs])
+    assert edit_distance._within_edits(*zip(*pairs), distances)[0].all()
+    assert not edit_distance._within_edits(*zip(*pairs), distances - 1)[0].any()
+
+
+def test_a_long_near_copy_with_an_edit_in_its_middle_needs_no_table(monkeypatch):
+    line = " ".join(samples.words("long", 2000))[:4000]
+    monkeypatch.delattr(edit_distance, "distance")
+    assert edit_distance.each_similar([line], [f"#{line[1:2005]}#{line[2006:-1]}#"], 80).all()
+
+
+def plain_min_hashes(line, width, n_bins):
+    edge = "\0" * (min(width, line_grams.SKETCH_WIDTH) - 1)
+    codes = np.array(list(map(ord, f"{edge}{line}{edge}".ljust(width, "\0"))), np.uint64)
+    grams = texts.window_hashes(texts.mixed(codes), width).tolist()
+    step = 2**32 // (len(grams) // 3 + 32)
+    zoned = Counter((gram + place * step) % 2**64 >> 32 for place, gram in enumerate(grams))
+    dealt = np.array([gram << 32 | n for gram in zoned for n in range(zoned[gram])], np.uint64)
+    least, turn = {}, 0
+    while len(least) < n_bins:
+        dealt = texts.mixed(dealt + (turn + 1))
+        for value in sorted(dealt.tolist()):
+            least.setdefault((value & 0xFFFF) * n_bins >> 16, turn << 48 | value >> 16)
+        turn += 1
+    return [least[place] for place in range(n_bins)]
+
+
+@pytest.mark.parametrize("width, n_bins", [(1, 128), (4, 128), (14, 64)])
+def test_min_hashes_do_not_depend_on_the_other_lines(width, n_bins):
+    lines = ["", "a", "a", "a" * 90, "a" * 90, "ab" * 47, "漢 字"]
+    lines += [" ".join(samples.words(size, size))[:size] for size in range(1, 900, 13)]
+    expected = [plain_min_hashes(line, width, n_bins) for line in lines]
+    assert line_grams.min_hashes(lines, width, n_bins).tolist() == expected
+
+
+def test_small_buckets_give_all_their_close_pairs():
+    lines = [samples.sentence(n % 3)[: 20 + n % 70] for n in range(400)]
+    nodes, sizes = np.arange(400), np.array(list(map(len, lines)))
+    rows, (a, b) = line_grams.sketches(lines, 80), np.triu_indices(400, 1)
+    shorter, longer = np.sort([sizes[a], sizes[b]], axis=0)
+    is_close = line_grams.sketches_agree(rows[a], rows[b], shorter) & (5 * shorter >= 4 * longer)
+    is_close &= (a % 13 == b % 13) & (a // 50 != b // 50)
+    found = line_grams.close_pairs(nodes % 13, nodes // 50, nodes, sizes, rows, 80, 64)
+    pairs = sorted(pair for *ends, _ in found for pair in zip(*ends))
+    assert pairs and pairs == list(zip(a[is_close], b[is_close]))
